@@ -1,0 +1,202 @@
+"""Exact searches for sets that overlap: reference lists, co-cited papers and titles.
+
+None of them compares everything that shares some member. The thresholded searches use prefix
+filtering (Bayardo et al., 2007; Xiao et al., 2008): with the members of all sets in one order from
+rare to common, two sets can overlap enough only if they meet among their first few members.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from citeloom.operators.citations import distinct_pairs, made_by_stored
+from citeloom.runtime.ordering import top_per_group
+from citeloom.runtime.scratch import materialize, materialize_counting
+from citeloom.runtime.skew import spread_join, tiled_join
+
+# Longer reference lists are never expanded into pairs of papers.
+LONG_LIST = 500
+
+# Sets of up to this many words are looked up by triples of words, larger ones by single words.
+MAX_WORDS_FOR_TRIPLES = 40
+
+# Keeps a rounding error in a filter from losing a pair that lies exactly on the threshold.
+_SLACK = 1e-9
+
+
+def fingerprint(*member: str) -> Column:
+    """An aggregate of 128 bits and a `size` that identifies a set of distinct members in any order."""
+    halves = (f"bit_xor(xxhash64({seed}, {', '.join(member)}))" for seed in (1, 2))
+    return F.expr(f"struct(count(*) AS size, {', '.join(halves)}) AS fingerprint")
+
+
+def shared_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per pair of sets (`smaller`, `larger`) and `member` that both hold.
+
+    `members` has two columns, set and member. Only the smaller set is listed, and each of its
+    members is looked up in the other, so the cost does not depend on the larger.
+    """
+    listed = tiled_join(pairs, members.toDF("smaller", "member"), "smaller")
+    return spread_join(listed, members.toDF("larger", "member"), ["larger", "member"], "left_semi")
+
+
+def coupled_papers(papers: DataFrame, references: DataFrame, min_shared: int = 3, threshold: float = 0.5) -> DataFrame:
+    """The pairs of stored papers whose sets of references have a Jaccard `similarity` of at least `threshold`.
+
+    No reference list is gathered in one place. A paper's prefix is cut from a histogram of how
+    common its targets are, which has under sqrt(2N) rows for N references.
+    """
+    members = materialize(made_by_stored(papers, distinct_pairs(references.where("id <> ref_id"))).select("id", "ref_id"))
+    ranked = spread_join(members, members.groupBy("ref_id").agg(F.expr("count(*) AS n_citing")), "ref_id")
+    histogram = (
+        ranked.groupBy("id", "n_citing")
+        .count()
+        .selectExpr(
+            "id",
+            "n_citing",
+            "sum(count) OVER (PARTITION BY id) AS size",
+            "sum(count) OVER (PARTITION BY id ORDER BY n_citing DESC) AS from_here",
+        )
+    )
+    early = histogram.where(f"n_citing > 1 AND from_here >= greatest({min_shared}, {threshold}D * size - {_SLACK})")
+    prefixes = materialize(spread_join(ranked, early, ["id", "n_citing"]).select("ref_id", "id", "size", "from_here"))
+
+    # Two sets must share this part of their summed sizes, so the smaller needs a shorter prefix.
+    part = f"{threshold / (1 + threshold)}D"
+    smaller = prefixes.where(f"from_here >= 2 * {part} * size - {_SLACK}").toDF("ref_id", "smaller", "size_a", "left_a")
+    candidates = (
+        tiled_join(smaller, prefixes.toDF("ref_id", "larger", "size_b", "left_b"), "ref_id")
+        .where("size_a < size_b OR (size_a = size_b AND smaller < larger)")
+        .where(f"least(left_a, left_b) >= {part} * (size_a + size_b) - {_SLACK}")
+        .selectExpr("smaller", "larger", "size_a + size_b AS sizes")
+        .distinct()
+    )
+    overlaps = shared_members(materialize(candidates), members).groupBy("smaller", "larger", "sizes").count()
+    return overlaps.selectExpr(
+        "least(smaller, larger) AS id_a",
+        "greatest(smaller, larger) AS id_b",
+        "count AS n_shared",
+        "count / (sizes - count) AS similarity",
+    ).where(f"n_shared >= {min_shared} AND similarity >= {threshold}D")
+
+
+def cocited_papers(citations: DataFrame, n: int = 10, min_together: int = 2, long_list: int = LONG_LIST) -> DataFrame:
+    """For each paper, the `n` others that the most papers cite together with it.
+
+    Pairs are counted directly only from lists of up to `long_list` references, which keeps that
+    work linear in the citations. Longer lists count in full too, by `_count_with_long_lists`.
+    """
+    often_cited = citations.groupBy("ref_id").count().where(f"count >= {min_together}")
+    useful = spread_join(citations, often_cited, "ref_id", "left_semi").select("id", "ref_id")
+    long_lists, n_long = materialize_counting(citations.groupBy("id").count().where(f"count > {long_list}"))
+    if n_long:
+        short, long = (materialize(spread_join(useful, long_lists, "id", how)) for how in ("left_anti", "left_semi"))
+        counts = _count_with_long_lists(short, long, n, min_together)
+    else:
+        counts = _both_ways(_count_together(materialize(useful)).where(f"n_together >= {min_together}"))
+    return top_per_group(counts, "id", "n_together DESC, other_id", n)
+
+
+def _count_together(citations: DataFrame) -> DataFrame:
+    one, other = citations.selectExpr("id AS list", "ref_id AS id"), citations.selectExpr("id AS list", "ref_id AS other_id")
+    together = tiled_join(one, other, "list").where("id < other_id")
+    return together.groupBy("id", "other_id").agg(F.expr("count(*) AS n_together"))
+
+
+def _both_ways(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "n_together")
+
+
+def _count_with_long_lists(short: DataFrame, long: DataFrame, n: int, min_together: int) -> DataFrame:
+    """Exact counts of all pairs that can be among a paper's first `n`.
+
+    A pair that some short list holds has the long lists that it shares looked up. Any other pair
+    scores by long lists alone. There, papers on the very same long lists are alike, so one of them
+    stands for its kind, and only the first `n` + 1 ids of a kind can win a tie.
+    """
+    kinds = materialize(long.groupBy(F.expr("ref_id AS paper")).agg(fingerprint("id")))
+    sizes = kinds.select("paper", "fingerprint.size")
+
+    on_short = materialize(_count_together(short))
+    sized = spread_join(spread_join(on_short, sizes.toDF("id", "size"), "id"), sizes.toDF("other_id", "other_size"), "other_id")
+    by_size = sized.selectExpr(
+        "id", "other_id", "IF(size < other_size, id, other_id) AS smaller", "IF(size < other_size, other_id, id) AS larger"
+    )
+    also_on_long = shared_members(materialize(by_size), long.select("ref_id", "id")).selectExpr("id", "other_id", "1L")
+    mixed = on_short.union(also_on_long).groupBy("id", "other_id").agg(F.expr("sum(n_together) AS n_together"))
+
+    firsts = materialize(top_per_group(kinds.where(f"fingerprint.size >= {min_together}"), "fingerprint", "paper", n + 1))
+    leaders = firsts.where("place = 1").selectExpr("fingerprint", "paper AS leader")
+    between = _count_together(materialize(spread_join(long, leaders.selectExpr("leader AS ref_id"), "ref_id", "left_semi")))
+    kind_pairs = _both_ways(between).union(leaders.select("leader", "leader", "fingerprint.size"))
+    contenders = spread_join(
+        kind_pairs.where(f"n_together >= {min_together}"),
+        firsts.join(leaders, "fingerprint").selectExpr("leader AS other_id", "paper"),
+        "other_id",
+    )
+    best = top_per_group(contenders, "id", "n_together DESC, paper", n + 1).join(leaders.toDF("fingerprint", "id"), "id")
+    only_long = spread_join(kinds, best.selectExpr("fingerprint", "paper AS other_id", "n_together"), "fingerprint")
+
+    return (
+        _both_ways(mixed.where(f"n_together >= {min_together}"))
+        .union(only_long.where("paper <> other_id").select("paper", "other_id", "n_together"))
+        .groupBy("id", "other_id")
+        .agg(F.expr("max(n_together) AS n_together"))
+    )
+
+
+def best_matches(wanted: DataFrame, offered: DataFrame, threshold: float, min_words: int) -> DataFrame:
+    """For each wanted set of distinct `words`, the offered set with the greatest Jaccard `similarity`.
+
+    Returns `id`, `match_id` and `similarity` where that reaches `threshold`; ties go to the least
+    id. Words that only one side uses count for a set's size alone. Sets that differ in nothing
+    else are searched for once, so copies and near copies of one title cost no more than one.
+    """
+    both = wanted.selectExpr("true AS wanted", "id", "words").union(offered.selectExpr("false", "id", "words"))
+    uses = both.selectExpr("wanted", "id", "size(words) AS size", "explode(words) AS word")
+    uses = materialize(uses).where(f"size >= {min_words}")
+    common = uses.groupBy("word").agg(F.expr("double(count_if(wanted)) * count_if(NOT wanted) AS n_pairs"))
+    sets = materialize(
+        spread_join(uses, common.where("n_pairs > 0"), "word")
+        .groupBy("wanted", "id", "size")
+        .agg(F.expr("sort_array(collect_list(struct(n_pairs, word))).word AS words"))
+        .where(f"size(words) >= {threshold}D * size - {_SLACK}")
+    )
+    kinds = materialize(sets.groupBy("wanted", "size", "words").agg(F.expr("min(id) AS id")))
+    sought, on_offer = kinds.where("wanted").drop("wanted"), kinds.where("NOT wanted").drop("wanted")
+
+    width = min(3, math.ceil(threshold * min_words - _SLACK))
+    sought_widths = f"array(IF(size <= {MAX_WORDS_FOR_TRIPLES}, {width}, 1))"
+    partner_sizes = f"array(size * {threshold}D - {_SLACK}, size / {threshold}D + {_SLACK})"
+    offered_widths = f"array_distinct(transform({partner_sizes}, s -> IF(s <= {MAX_WORDS_FOR_TRIPLES}, {width}, 1)))"
+    candidates = tiled_join(
+        _signatures(sought, threshold, sought_widths),
+        _signatures(on_offer, threshold, offered_widths).toDF("match_id", "signature"),
+        "signature",
+    )
+    pairs = spread_join(materialize(candidates.select("id", "match_id").distinct()), sought, "id")
+    pairs = spread_join(pairs, on_offer.toDF("match_size", "match_words", "match_id"), "match_id")
+    n_shared = "size(array_intersect(words, match_words))"
+    best = (
+        pairs.selectExpr("size", "words", "match_id", f"{n_shared} / (size + match_size - {n_shared}) AS similarity")
+        .where(f"similarity >= {threshold}D")
+        .groupBy("size", "words")
+        .agg(F.expr("min_by(match_id, struct(-similarity, match_id)) AS match_id"), F.expr("max(similarity) AS similarity"))
+    )
+    return spread_join(sets.where("wanted"), best, ["size", "words"]).select("id", "match_id", "similarity")
+
+
+def _signatures(sets: DataFrame, threshold: float, widths: str) -> DataFrame:
+    """`id` and a `signature` for every choice of `width` words that could be a match's first shared ones.
+
+    A set that can spare d words has its first `width` shared ones among its first d + `width`.
+    """
+    spare = f"int(size(words) - ceil({threshold}D * size - {_SLACK})) AS spare"
+    choices = sets.selectExpr("id", "words", spare, "-1 AS at", "0L AS signature", f"explode({widths}) AS width")
+    for nth in range(3):
+        following = f"explode(IF({nth} < width, sequence(at + 1, spare + {nth}), array(at))) AS at"
+        choices = choices.selectExpr("* EXCEPT (at)", following).selectExpr(
+            "* EXCEPT (signature)", "xxhash64(signature, words[at]) AS signature"
+        )
+    return choices.select("id", "signature")
