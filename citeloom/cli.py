@@ -1,0 +1,464 @@
+"""The command line: one subcommand per job. `python -m citeloom --help` lists them."""
+
+import argparse
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from citeloom.feeds import ARXIV, Feed, inspire_feed
+from citeloom.functions.filenames import DEFAULT_CATEGORY
+from citeloom.operators import listings, lookups
+from citeloom.operators.inspire import THEORY_SUBJECTS
+from citeloom.operators.oai import delivered
+from citeloom.plans import bundles, harvest, load, pdfs, records, reports, snapshots, sync
+from citeloom.queries import authors, catalog, citations, corpus, feeds, files, learning, streams
+from citeloom.runtime.session import get_session
+from citeloom.sources import servers
+from citeloom.sources.chunks import ChunkFiles, ChunkSource, ChunkTable
+from citeloom.sources.corpus import Corpus
+from citeloom.sources.folders import id_table, read_listing, read_pages
+from citeloom.sources.ledger import Ledger
+from citeloom.sources.sqlite import read_sqlite
+from citeloom.sources.tables import CORPUS_COLUMNS, SCHEMAS, read_table
+from citeloom.streaming import figures, metadata
+from citeloom.streaming import files as file_streams
+from citeloom.streaming.batches import Watch
+
+Arguments = Callable[[ArgumentParser], object]
+Job = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
+
+QUERIES = {
+    name: query
+    for module in (authors, catalog, citations, corpus, feeds, files, learning, streams)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_COMMANDS: dict[str, tuple[Job, Sequence[Arguments]]] = {}
+
+
+def _command(name: str, *arguments: Arguments) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, arguments
+        return job
+
+    return register
+
+
+def _argument(name: str, meaning: str, **options: object) -> Arguments:
+    return lambda parser: parser.add_argument(name, help=meaning, **options)
+
+
+def _switch(name: str, meaning: str) -> Arguments:
+    return _argument(name, meaning, action="store_true")
+
+
+def _one_of(*choices: Arguments, required: bool = True) -> Arguments:
+    def add(parser: ArgumentParser) -> None:
+        group = parser.add_mutually_exclusive_group(required=required)
+        for choice in choices:
+            choice(group)
+
+    return add
+
+
+def _subject(text: str) -> tuple[str, str]:
+    scheme, colon, term = text.partition(":")
+    if not colon:
+        raise argparse.ArgumentTypeError("a subject looks like SCHEME:TERM")
+    return scheme, term
+
+
+CORPUS = _argument("corpus", "the corpus folder")
+FEED = _argument("--feed", "the feed to work on", choices=("arxiv", "inspire"), required=True)
+SUBJECTS = _argument(
+    "--subjects", "the MARC subjects to admit", type=_subject, nargs="+", default=THEORY_SUBJECTS, metavar="SCHEME:TERM"
+)
+CATEGORY = _argument("--category", "the e-print category to keep (%(default)s)", default=DEFAULT_CATEGORY)
+IDS = _one_of(_argument("--id", "one paper id"), _argument("--id-file", "a text file with an id per line"))
+PARALLEL = _argument("--max-parallel", "requests to a live server at a time (%(default)s)", type=int, default=1)
+NEW_FOLDER = _argument("folder", "a new folder to write to")
+OWN_LISTING = _argument("listing", "a text listing of the own store")
+SOURCE_LISTING = _argument("listing", "a text listing of the source store")
+RECORD_SOURCE = (
+    _one_of(
+        _argument("--url", "a live record URL with {id} in it"),
+        _argument("--log", "a Parquet log of fetches to replay"),
+    ),
+    PARALLEL,
+    SUBJECTS,
+)
+PUBLISHING = (
+    _argument("destination", "the folder for the PDFs and their ledger"),
+    _one_of(
+        _argument("--mirror", "a folder that holds the chunks, in place of their URLs"),
+        _argument("--chunk-table", "a Parquet table that holds the chunks"),
+        required=False,
+    ),
+    CATEGORY,
+)
+SAVE_LOCALLY = _switch("--save-locally", "keep the month folders, ready for bundling")
+BUNDLING = (
+    _argument("working_folder", "the folder with the month folders"),
+    _argument("destination", "the folder for the archives"),
+    _argument("--store-listing", "a text listing that shows earlier bundles"),
+)
+WATCH = (
+    _argument("watched", "the growing folder"),
+    _argument("checkpoint", "the folder in which the stream saves its progress"),
+    _switch("--once", "catch up and end"),
+    _argument("--interval", "seconds between looks (%(default)s)", type=int, default=Watch.interval_seconds),
+    _argument("--files-per-batch", "the most files in one batch", type=int),
+)
+
+
+def _feed(args: Namespace) -> Feed:
+    return ARXIV if args.feed == "arxiv" else inspire_feed(args.subjects)
+
+
+def _parquet(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def _page_source(
+    spark: SparkSession, url: str | None, log: str | None, max_parallel: int, **windows: object
+) -> servers.PageSource:
+    if url:
+        return servers.OaiServer(url, servers.Client(max_parallel), **windows)
+    return servers.LoggedPages(_parquet(spark, "oai_pages", log))
+
+
+def _record_source(spark: SparkSession, args: Namespace) -> servers.RecordSource:
+    if args.url:
+        return servers.RecordServer(args.url, servers.Client(args.max_parallel))
+    return servers.LoggedRecords(_parquet(spark, "marc_docs", args.log))
+
+
+def _chunk_source(spark: SparkSession, args: Namespace) -> ChunkSource:
+    return ChunkTable(_parquet(spark, "pdf_chunks", args.chunk_table)) if args.chunk_table else ChunkFiles(args.mirror)
+
+
+def _stored(spark: SparkSession, args: Namespace) -> Corpus:
+    return Corpus(spark, args.corpus).require()
+
+
+def _store_listing(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_listing(spark, args.store_listing) if args.store_listing else None
+
+
+def _watch(args: Namespace) -> Watch:
+    return Watch(args.watched, args.checkpoint, args.once, args.interval, args.files_per_batch)
+
+
+@_command(
+    "create",
+    CORPUS,
+    _one_of(
+        _argument("--from-tables", "a folder with the five tables as Parquet"),
+        _argument("--from-sqlite", "a SQLite file with the five tables"),
+        required=False,
+    ),
+)
+def _create(spark: SparkSession, args: Namespace) -> None:
+    """Create a corpus unless the folder holds one."""
+    tables = None
+    if args.from_tables:
+        tables = {table: read_table(spark, args.from_tables, table) for table in CORPUS_COLUMNS}
+    elif args.from_sqlite:
+        tables = {table: read_sqlite(spark, args.from_sqlite, table) for table in CORPUS_COLUMNS}
+    snapshots.create_corpus(spark, args.corpus, tables)
+
+
+@_command(
+    "harvest",
+    CORPUS,
+    FEED,
+    _one_of(_argument("--url", "a live OAI-PMH endpoint"), _argument("--log", "a Parquet log of responses to replay")),
+    _argument("--set", "the OAI-PMH set, if not the feed's usual one"),
+    _argument("--until", "the last day to ask a live server for"),
+    _argument(
+        "--window-days",
+        "days per chain of live requests (%(default)s)",
+        type=int,
+        default=servers.OaiServer.window_days,
+    ),
+    PARALLEL,
+    SUBJECTS,
+)
+def _harvest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring one feed's tables up to date, and list the harvests that failed."""
+    source = _page_source(
+        spark, args.url, args.log, args.max_parallel, window_days=args.window_days, until_day=args.until
+    )
+    return harvest.harvest(spark, args.corpus, _feed(args), source, args.set)
+
+
+@_command(
+    "load",
+    CORPUS,
+    _argument("pages", "a saved response or a folder of them"),
+    FEED,
+    SUBJECTS,
+    _switch("--dry-run", "store nothing"),
+)
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the unknown papers in saved responses, and tell each record's outcome."""
+    report = load.load_files(spark, args.pages, args.corpus, _feed(args), args.dry_run)
+    return report.select(
+        "file_path", "pos", "id", "outcome", "created" if args.feed == "arxiv" else "publication_date", "title"
+    )
+
+
+@_command("merge", CORPUS, _argument("pages", "a saved response or a folder of them"), FEED, SUBJECTS)
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply the revisions and deletion notices in saved responses."""
+    return load.merge_revisions(
+        spark, read_pages(spark, args.pages), args.corpus, _feed(args)
+    ).groupBy("outcome").count()
+
+
+@_command("add", CORPUS, IDS, *RECORD_SOURCE)
+def _add(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch catalogue records and add the unknown ones; list the failed fetches."""
+    return records.add_records(spark, args.corpus, _record_source(spark, args), args.id, args.id_file, args.subjects)
+
+
+@_command("refresh", CORPUS, IDS, *RECORD_SOURCE)
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace catalogue papers by a new download; list the failed fetches."""
+    return records.refresh_papers(spark, args.corpus, _record_source(spark, args), args.id, args.id_file, args.subjects)
+
+
+@_command("delete", CORPUS, IDS)
+def _delete(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove catalogue papers; list the ids that were not found."""
+    return records.delete_papers(spark, args.corpus, args.id, args.id_file)
+
+
+@_command("repair-dateless", CORPUS, NEW_FOLDER, *RECORD_SOURCE)
+def _repair_dateless(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the papers without a publication date and download them anew."""
+    return records.repair_dateless_papers(spark, args.corpus, _record_source(spark, args), args.folder, args.subjects)
+
+
+@_command("crawl", CORPUS, *RECORD_SOURCE)
+def _crawl(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the cited papers that the corpus lacks, until none is added."""
+    added = records.crawl_missing_citations(spark, args.corpus, _record_source(spark, args), args.subjects)
+    return added.select("id", "round_no", "title")
+
+
+@_command("compact", CORPUS)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the corpus's tables sorted and without removed rows."""
+    _stored(spark, args).compact()
+
+
+@_command("export", CORPUS, NEW_FOLDER)
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a compressed snapshot of the corpus."""
+    snapshots.export_snapshot(spark, args.corpus, args.folder)
+
+
+@_command("restore", _argument("snapshot", "the snapshot's folder"), CORPUS)
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Create a corpus from a snapshot."""
+    snapshots.restore_snapshot(spark, args.snapshot, args.corpus)
+
+
+@_command("lookup", CORPUS, IDS)
+def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the stored rows of e-prints."""
+    ids = id_table(spark, id_file=args.id_file) if args.id_file else args.id
+    return lookups.lookup_papers(_stored(spark, args).table("arxiv_papers"), ids)
+
+
+@_command("sql", CORPUS, _argument("statement", "Spark SQL over the five tables"))
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query the corpus."""
+    _stored(spark, args).register_views()
+    return spark.sql(args.statement)
+
+
+@_command("dateless", CORPUS, NEW_FOLDER)
+def _dateless(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the papers without a publication date, as an id file."""
+    return reports.write_dateless_list(spark, args.corpus, args.folder)
+
+
+@_command("stale", CORPUS, _argument("log", "a Parquet log of responses"), NEW_FOLDER)
+def _stale(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the stored papers that the feeds have revised or deleted, as id files."""
+    return reports.write_stale_lists(spark, delivered(_parquet(spark, "oai_pages", args.log)), args.corpus, args.folder)
+
+
+@_command("unify", CORPUS, NEW_FOLDER)
+def _unify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write one wide table of the papers of both catalogues."""
+    return reports.write_unified_catalog(spark, args.corpus, args.folder)
+
+
+@_command(
+    "publish", CORPUS, SOURCE_LISTING, *PUBLISHING, SAVE_LOCALLY, _argument("--ledger", "a ledger kept elsewhere")
+)
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take the category's PDFs out of all pending chunks; list the unreadable chunks."""
+    source, papers = _chunk_source(spark, args), _stored(spark, args).table("arxiv_papers")
+    return pdfs.publish_pdfs(
+        spark, args.listing, source, papers, args.destination, args.category, args.save_locally, args.ledger
+    )
+
+
+@_command(
+    "keep",
+    CORPUS,
+    _argument("folder", "a folder of PDFs"),
+    CATEGORY,
+    _argument("--only-in", "a new folder for the category's files alone"),
+)
+def _keep(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell which files of a folder are of the category."""
+    return pdfs.keep_category_files(
+        spark, args.folder, _stored(spark, args).table("arxiv_papers"), args.category, args.only_in
+    )
+
+
+@_command("bundle", _argument("ledger", "the ledger folder"), *BUNDLING, _switch("--all", "the last month too"))
+def _bundle(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Pack each closed month's PDFs into one archive."""
+    return bundles.bundle_months(
+        spark, args.ledger, args.working_folder, args.destination, args.all, _store_listing(spark, args)
+    )
+
+
+@_command(
+    "import-ledger",
+    _argument("text", "a file with a finished chunk's URL per line"),
+    _argument("ledger", "the ledger folder"),
+)
+def _import_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Append a text list of finished chunks to a ledger."""
+    Ledger(spark, args.ledger).import_text(args.text)
+
+
+@_command("pdf-catalog", OWN_LISTING, NEW_FOLDER)
+def _pdf_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the lines, public URLs and ids of the published PDFs."""
+    return reports.write_pdf_catalog(spark, args.listing, args.folder)
+
+
+@_command("usage", OWN_LISTING)
+def _usage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the objects and bytes under each top-level entry of the store."""
+    return listings.storage_usage(read_listing(spark, args.listing, ordered=True))
+
+
+@_command(
+    "sync",
+    CORPUS,
+    SOURCE_LISTING,
+    *PUBLISHING,
+    _one_of(
+        _argument("--arxiv-url", "the e-print feed's endpoint"), _argument("--arxiv-log", "a log to replay instead")
+    ),
+    _one_of(
+        _argument("--inspire-url", "the catalogue feed's endpoint"),
+        _argument("--inspire-log", "a log to replay instead"),
+    ),
+    PARALLEL,
+)
+def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Harvest both feeds and then publish the pending PDFs."""
+    arxiv = _page_source(spark, args.arxiv_url, args.arxiv_log, args.max_parallel)
+    inspire = _page_source(spark, args.inspire_url, args.inspire_log, args.max_parallel)
+    return sync.sync_corpus(
+        spark, args.corpus, arxiv, inspire, args.listing, _chunk_source(spark, args), args.destination, args.category
+    )
+
+
+@_command("watch-pages", *WATCH, CORPUS, FEED, SUBJECTS)
+def _watch_pages(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Load logged responses as they land."""
+    return metadata.stream_ingest(spark, _watch(args), args.corpus, _feed(args))
+
+
+@_command("watch-requests", *WATCH, CORPUS, *RECORD_SOURCE)
+def _watch_requests(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Serve a queue of add, refresh and delete requests."""
+    return metadata.stream_paper_changes(spark, _watch(args), args.corpus, _record_source(spark, args), args.subjects)
+
+
+@_command("watch-listings", *WATCH, CORPUS, *PUBLISHING, SAVE_LOCALLY)
+def _watch_listings(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish PDFs as listings of the source store land."""
+    source, papers = _chunk_source(spark, args), _stored(spark, args).table("arxiv_papers")
+    return file_streams.stream_publish_pdfs(
+        spark, _watch(args), source, papers, args.destination, args.category, args.save_locally
+    )
+
+
+@_command("watch-ledger", *WATCH, *BUNDLING)
+def _watch_ledger(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Pack each month as soon as the ledger closes it."""
+    return file_streams.stream_bundles(
+        spark, _watch(args), args.working_folder, args.destination, _store_listing(spark, args)
+    )
+
+
+@_command("watch-references", *WATCH, CORPUS, _argument("figures", "the folder of the stored counts"))
+def _watch_references(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep citation counts current while reference rows land."""
+    return figures.stream_citation_counts(
+        spark, _watch(args), _stored(spark, args).table("inspire_papers"), args.figures
+    )
+
+
+@_command("watch-health", *WATCH, _argument("figures", "the folder of the stored daily figures"))
+def _watch_health(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep daily figures on throttling, failures and records while responses land."""
+    return figures.stream_feed_health(spark, _watch(args), args.figures)
+
+
+@_command(
+    "query",
+    _argument("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="name"),
+    _argument("data_dir", "a folder of Parquet tables"),
+)
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of tables."""
+    return QUERIES[args.name](spark, args.data_dir)
+
+
+def parse(argv: Sequence[str] | None = None) -> Namespace:
+    parser = ArgumentParser("citeloom", description="Build, maintain and analyse a corpus of scholarly papers.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (job, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for add in arguments:
+            add(command)
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument(
+                "--output", help="write the whole result to this new Parquet folder instead of showing its top"
+            )
+        command.set_defaults(job=job)
+    return parser.parse_args(argv)
+
+
+def run(spark: SparkSession, args: Namespace) -> None:
+    result = args.job(spark, args)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(truncate=False, vertical=len(result.columns) > 8)
+
+
+def main() -> None:
+    args = parse()
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    run(get_session(), args)

@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.learning.linear import with_margin
 from citeloom.operators.citations import citations_per_year, paper_years, times_cited
 from citeloom.operators.communities import find_communities
 from citeloom.runtime.ordering import top_per_group, with_position
@@ -48,11 +49,11 @@ def forecast_citations(papers: DataFrame, references: DataFrame, last_year: int,
     present = histories.where(f"now = {last_year}")
     if n_train:
         train = histories.where(f"now < {last_year}").selectExpr("features", "log1p(n_future) AS label")
-        present = LinearRegression(solver="normal", regParam=1e-3).fit(train).transform(present)
+        present = with_margin(present, LinearRegression(solver="normal", regParam=1e-3).fit(train))
     else:
-        present = present.selectExpr("*", "lately AS prediction")
+        present = present.selectExpr("*", "lately AS margin")
     # Rounding hides the order in which tasks summed; the upper bound keeps any forecast finite.
-    predicted = "round(expm1(least(greatest(prediction, 0), 40)), 6) AS predicted"
+    predicted = "round(expm1(least(greatest(margin, 0), 40)), 6) AS predicted"
     return present.selectExpr("id", "n_past", "n_future", predicted)
 
 
@@ -89,13 +90,17 @@ def recommend_references(papers: DataFrame, citations: DataFrame, ids: DataFrame
         .union(overall.selectExpr("'overall'", "ref_id", "score"))
     )
     slots = materialize(
-        with_position(rankings.selectExpr("*", "struct(ranking, -score AS loss, ref_id) AS rank"), "rank", "slot").drop("rank")
+        with_position(
+            rankings.selectExpr("*", "struct(ranking, -score AS loss, ref_id) AS rank"), "rank", "slot"
+        ).drop("rank")
     )
     extents = slots.groupBy("ranking").agg(F.expr("min(slot) AS first"), F.expr("max(slot) AS last"))
 
     askers = citations.groupBy("id").count().join(ids, "id", "left_semi").join(members, "id")
     asked = askers.selectExpr("id", "count", "explode(array(string(community), 'overall')) AS ranking")
-    stretches = spread_join(asked, extents, "ranking").selectExpr("id", "first", f"least(last, first + count + {n}) AS last")
+    stretches = spread_join(asked, extents, "ranking").selectExpr(
+        "id", "first", f"least(last, first + count + {n}) AS last"
+    )
     looked_at = stretches.selectExpr("id", "last", "explode(sequence(first, last, 1000)) AS start").selectExpr(
         "id", "explode(sequence(start, least(last, start + 999))) AS slot"
     )

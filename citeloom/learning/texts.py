@@ -7,38 +7,43 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions import marc
 from citeloom.functions.text import words
+from citeloom.learning.linear import with_margin
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects, identified
 from citeloom.operators.versions import first_seen
 from citeloom.runtime.ordering import top_per_group
 from citeloom.runtime.scratch import materialize, materialize_counting
 from citeloom.runtime.skew import widen
 
-N_FEATURES = 1 << 16
+CLASSIFIER_FEATURES = 1 << 16
+TOPIC_FEATURES = 1 << 13
 
 # A fifth of the labelled papers is held out by the last digit of its id, to measure the model on.
-_SPLIT = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN right(id, 1) IN ('0', '1') THEN 'test' ELSE 'train' END AS split"
+_SPLIT = """CASE WHEN label IS NULL THEN 'unlabelled'
+                 WHEN right(id, 1) IN ('0', '1') THEN 'test'
+                 ELSE 'train' END AS split"""
 
 
 def _with_words(papers: DataFrame) -> DataFrame:
     """Replace `title` and `abstract` by the distinct `words` of both."""
-    return papers.withColumn("words", F.array_distinct(words(F.concat_ws(" ", "title", "abstract")))).drop("title", "abstract")
+    return papers.withColumn("words", F.array_distinct(words(F.concat_ws(" ", "title", "abstract")))).drop(
+        "title", "abstract"
+    )
 
 
-def _hashed(texts: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="words", outputCol="terms", numFeatures=N_FEATURES, binary=True).transform(texts)
+def _hashed(texts: DataFrame, n_features: int) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="terms", numFeatures=n_features, binary=True).transform(texts)
 
 
 def _examples(papers: DataFrame) -> tuple[DataFrame, int]:
     """The papers' `id`, `split`, `label` and hashed `terms`, and how many there are to train on."""
     texts = _with_words(widen(papers.selectExpr("id", _SPLIT, "label", "title", "abstract"), "id"))
     texts, n_train = materialize_counting(texts, "split = 'train'")
-    return _hashed(texts), n_train
+    return _hashed(texts, CLASSIFIER_FEATURES), n_train
 
 
 def predict_subject(payloads: DataFrame, subjects: Subjects = THEORY_SUBJECTS) -> DataFrame:
@@ -61,9 +66,9 @@ def predict_subject(payloads: DataFrame, subjects: Subjects = THEORY_SUBJECTS) -
     regression = LogisticRegression(
         labelCol="target", family="binomial", regParam=0.1 / n_train, standardization=False, maxIter=20, tol=1e-3
     )
-    learner = Pipeline(stages=[Normalizer(inputCol="terms", outputCol="features"), regression])
-    model = learner.fit(examples.where("split = 'train'").selectExpr("terms", "double(label) AS target"))
-    return model.transform(examples).select("id", "split", "label", vector_to_array("probability")[1].alias("score"))
+    examples = Normalizer(inputCol="terms", outputCol="features").transform(examples)
+    model = regression.fit(examples.where("split = 'train'").selectExpr("features", "double(label) AS target"))
+    return with_margin(examples, model).selectExpr("id", "split", "label", "1 / (1 + exp(-margin)) AS score")
 
 
 def predict_category(inspire_papers: DataFrame) -> DataFrame:
@@ -92,12 +97,14 @@ def abstract_topics(papers: DataFrame, n_topics: int = 20, n_words: int = 10, se
         return texts.selectExpr("id", "int(NULL) AS topic", "CAST(NULL AS array<string>) AS top_words")
 
     # The floor gives a direction to a paper all of whose words are too common to have any weight.
-    hashed = _hashed(texts.where("size(words) > 0")).withColumn("floor", F.lit(1e-6))
+    hashed = _hashed(texts.where("size(words) > 0"), TOPIC_FEATURES).withColumn("floor", F.lit(1e-6))
     learner = Pipeline(
         stages=[
             IDF(inputCol="terms", outputCol="weights", minDocFreq=2),
             VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-            KMeans(k=n_topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed),
+            KMeans(
+                k=n_topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed
+            ),
         ]
     )
     assigned = materialize(learner.fit(hashed).transform(hashed).select("id", "topic", "words"))

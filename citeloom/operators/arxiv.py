@@ -28,7 +28,9 @@ def arxiv_entries(pages: DataFrame, keep_broken: bool = False) -> DataFrame:
     Of several DOIs only the first is kept, since later ones tend to be errata.
     """
     authors = f"authors array<struct<author array<struct<{_declare(*_AUTHOR_VALUES.values())}>>>>"
-    records = split_records(pages, f"arXiv array<struct<{_declare('id', *_VALUES)}, {authors}>>", keep_broken=keep_broken)
+    records = split_records(
+        pages, f"arXiv array<struct<{_declare('id', *_VALUES)}, {authors}>>", keep_broken=keep_broken
+    )
     entries = records.selectExpr(
         "* EXCEPT (metadata, datestamp, set_specs)",
         "nullif(metadata.arXiv[0].id[0], '') AS id",

@@ -71,7 +71,7 @@ def citation_neighbors(papers: DataFrame, references: DataFrame, ids: DataFrame)
     both_ways = references.where("ref_id IS NOT NULL").selectExpr(
         "stack(2, id, 'cites', ref_id, ref_id, 'cited_by', id) AS (id, direction, other_id)"
     )
-    neighbors = spread_join(both_ways.distinct(), ids.select("id"), "id", "left_semi")
+    neighbors = spread_join(both_ways, ids.select("id"), "id", "left_semi").distinct()
     titled = spread_join(neighbors, papers.selectExpr("id AS other_id", "title"), "other_id", "left")
     return titled.select("id", "direction", "other_id", "title")
 
@@ -96,7 +96,9 @@ def citations_per_year(papers: DataFrame, references: DataFrame) -> DataFrame:
     """How often other stored papers of each `citing_year` cite each `id`, be it stored or not."""
     dated = paper_years(papers).where("pub_year IS NOT NULL")
     pairs = spread_join(distinct_pairs(references.where("id <> ref_id")), dated, "id")
-    return pairs.groupBy(F.expr("ref_id AS id"), F.expr("pub_year AS citing_year")).agg(F.expr("count(*) AS n_citations"))
+    return pairs.groupBy(F.expr("ref_id AS id"), F.expr("pub_year AS citing_year")).agg(
+        F.expr("count(*) AS n_citations")
+    )
 
 
 def citation_history(papers: DataFrame, references: DataFrame) -> DataFrame:
@@ -131,7 +133,9 @@ def citation_components(papers: DataFrame, citations: DataFrame) -> DataFrame:
 
 def citation_ancestry(papers: DataFrame, citations: DataFrame, ids: DataFrame) -> DataFrame:
     """All that the stored papers among `ids` build on: each `distance`, and the nearest `start_id`."""
-    starts = papers.join(ids, "id", "left_semi").selectExpr("id AS node", "struct(0 AS distance, id AS start_id) AS label")
+    starts = papers.join(ids, "id", "left_semi").selectExpr(
+        "id AS node", "struct(0 AS distance, id AS start_id) AS label"
+    )
     one_further = "struct(label.distance + 1 AS distance, label.start_id)"
     return graphs.spread_least(citations.toDF("src", "dst"), starts, one_further).selectExpr("node AS id", "label.*")
 

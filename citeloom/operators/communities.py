@@ -29,50 +29,56 @@ def find_communities(citations: DataFrame, moves: int = 3, merges: int = 2) -> D
     total = measured["total"] or 1
     nodes = papers.select("src", "degree")
     edges = ends.selectExpr("xxhash64(id) AS src", "xxhash64(other) AS dst", "1L AS weight")
-    with slice_rows(_with_own_links(edges, nodes), "src").pinned() as links:
-        seeds = links.join(nodes).groupBy(F.expr("dst AS src")).agg(
-            F.expr("max(IF(src = dst, degree, 0)) AS degree"),
-            F.expr(f"max_by(src, struct(IF(degree <= 2 * sqrt({total}), degree, 0), src)) AS community"),
-        )
-        state = _move(links, materialize(seeds), total, range(moves))
+    with slice_rows(_links(edges, nodes), "src").pinned() as links:
+        anchor = f"max_by(dst, IF(degree <= 2 * sqrt({total}), degree, 0) + {_tie_break('dst')}) AS community"
+        state = links.rows.groupBy("src").agg(F.expr("max(IF(src = dst, degree, 0)) AS volume"), F.expr(anchor))
+        state = _move(links, materialize(state), total, range(moves))
         for merge in range(1, merges + 1):
             seeds = range(merge * moves, (merge + 1) * moves)
             state = _move(links, _merge(links, state, total, seeds[1:]), total, seeds)
     return papers.join(state, "src").select("id", "community")
 
 
-def _with_own_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges plus a weightless one from each node to itself, by which it can vote to stay."""
-    return materialize(edges.union(nodes.selectExpr("src", "src AS dst", "0L AS weight")))
+def _tie_break(node: str) -> str:
+    """A tiny number that differs from node to node, so that no choice depends on the order of rows."""
+    return f"{node} * 1e-25D"
+
+
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges with the `degree` of their `dst`, and for each node a weightless one by which it can stay."""
+    own = nodes.selectExpr("src", "src AS dst", "0L AS weight")
+    return materialize(spread_join(edges.union(own), nodes.toDF("dst", "degree"), "dst"))
 
 
 def _move(links: SlicedRows, state: DataFrame, total: int, seeds: range) -> DataFrame:
-    """Once per seed, let each node join the neighbouring community that gains most modularity."""
-    gain = f"weight - degree / {total} * (volume - IF(own, degree, 0))"
+    """Once per seed, let each node join the neighbouring community that gains most modularity.
+
+    `state` has each node as `src`, its `community`, and the `volume` of link ends that it brings.
+    """
+    gain = f"weight - degree / {total} * (volume - IF(own, degree, 0)) + {_tie_break('community')}"
     for seed in seeds:
-        ties = links.join(state).groupBy(F.expr("dst AS src"), "community")
+        ties = links.join(state.drop("volume")).groupBy("dst", "degree", "community")
         ties = ties.agg(F.expr("sum(weight) AS weight"), F.expr("max(src = dst) AS own"))
-        volumes = state.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-        options = spread_join(spread_join(ties, volumes, "community"), state.drop("community"), "src")
-        waits = f"pmod(xxhash64(src, {seed}), 1000) < {WAITING_SHARE * 1000}"
-        choice = f"max_by(community, struct(own AND {waits}, {gain}, own, community)) AS community"
-        state = materialize(options.groupBy("src", "degree").agg(F.expr(choice)))
+        options = spread_join(ties, state.groupBy("community").agg(F.expr("sum(volume) AS volume")), "community")
+        waits = f"pmod(xxhash64(dst, '{seed}'), 1000) < {WAITING_SHARE * 1000}"
+        choice = f"max_by(community, IF(own AND {waits}, double('inf'), {gain})) AS community"
+        state = materialize(options.groupBy("dst", "degree").agg(F.expr(choice)).toDF("src", "volume", "community"))
     return state
 
 
 def _merge(links: SlicedRows, state: DataFrame, total: int, seeds: range) -> DataFrame:
     """Let whole communities move, as the nodes of the graph of the links between them."""
-    towards = links.join(state).groupBy("dst", "community").agg(F.expr("sum(weight) AS weight"))
     between = (
-        spread_join(towards, state.selectExpr("src AS dst", "community AS other"), "dst")
+        spread_join(links.join(state), state.selectExpr("src AS dst", "community AS other"), "dst")
         .where("community <> other")
-        .groupBy(F.expr("community AS src"), F.expr("other AS dst"))
-        .agg(F.expr("sum(weight) AS weight"))
+        .groupBy("community", "other")
+        .agg(F.expr("sum(weight)"))
+        .toDF("src", "dst", "weight")
     )
-    wholes = state.groupBy("community").agg(F.expr("community AS src"), F.expr("sum(degree) AS degree"))
-    moved = _move(slice_rows(_with_own_links(between, wholes), "src"), wholes, total, seeds)
+    wholes = state.groupBy("community").agg(F.expr("community AS src"), F.expr("sum(volume) AS volume"))
+    moved = _move(slice_rows(_links(between, wholes.drop("community")), "src"), wholes, total, seeds)
     merged = spread_join(state, moved.selectExpr("src AS community", "community AS merged"), "community")
-    return materialize(merged.selectExpr("src", "degree", "merged AS community"))
+    return materialize(merged.selectExpr("src", "volume", "merged AS community"))
 
 
 def citation_communities(papers: DataFrame, citations: DataFrame) -> DataFrame:

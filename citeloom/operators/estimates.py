@@ -17,7 +17,7 @@ def approx_authors_per_year(papers: DataFrame, authors: DataFrame) -> DataFrame:
     """About how many different authors publish in each year, and have published up to it."""
     named = authors.where("last_name <> ''").selectExpr("paper_id AS id", "xxhash64(last_name, first_name) AS author")
     yearly = (
-        spread_join(named.distinct(), paper_years(papers).dropna(), "id")
+        spread_join(named, paper_years(papers).dropna(), "id")
         .groupBy("pub_year")
         .agg(F.expr(f"hll_sketch_agg(author, {YEAR_SKETCH_BITS}) AS authors"))
     )
@@ -54,8 +54,11 @@ def approx_most_referenced(references: DataFrame, share: float = 0.001) -> DataF
         .groupBy(F.expr("spark_partition_id() DIV 256"))
         .agg(F.expr(f"approx_top_k_accumulate(ref_id, {5 * reported}) AS sketch"), F.expr("count(*) AS n"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {5 * reported}) AS sketch"), F.expr("sum(n) AS n"))
-    frequent = merged.where("n > 0").selectExpr("n", f"inline(approx_top_k_estimate(sketch, {reported}))")
+    # Grouping by a constant gives no row for an empty table, where Spark fails to merge no sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {5 * reported}) AS sketch"), F.expr("sum(n) AS n")
+    )
+    frequent = merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {reported}))")
     return frequent.where(f"count > {share} * n").selectExpr("item AS ref_id", "count AS n_rows")
 
 

@@ -9,17 +9,6 @@ from citeloom.runtime.ordering import with_previous
 from citeloom.runtime.skew import spread_join
 
 
-def pdf_members(index: DataFrame) -> DataFrame:
-    """The members of indexed archives whose path holds `.pdf` anywhere."""
-    return index.where("contains(file_path, '.pdf')").drop("problem")
-
-
-def archive_states(chunks: DataFrame, index: DataFrame) -> DataFrame:
-    """`chunk_url` of each chunk, and the `problem` with its archive if it has one."""
-    opened = index.where("member_no IS NULL").selectExpr("chunk_url", "problem", "true AS found")
-    return chunks.join(opened, "chunk_url", "left").selectExpr("chunk_url", "IF(found, problem, 'missing') AS problem")
-
-
 def classify_files(files: DataFrame, papers: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Add whether each `file_path` is `in_category`, and what that was `decided_by`.
 

@@ -74,7 +74,10 @@ def spread_least(edges: DataFrame, labels: DataFrame, passed_on: str = "label")
                     links.join(state)
                     .where("changed OR src = dst")
                     .groupBy(F.expr("dst AS src"))
-                    .agg(F.expr(f"{least} AS label"), F.expr(f"NOT {least} <=> min(IF(src = dst, label, NULL)) AS changed"))
+                    .agg(
+                        F.expr(f"{least} AS label"),
+                        F.expr(f"NOT {least} <=> min(IF(src = dst, label, NULL)) AS changed"),
+                    )
                 )
             state, n_changed = materialize_counting(state, "changed")
             if not n_changed:

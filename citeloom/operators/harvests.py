@@ -67,7 +67,9 @@ def settle_fetches(ids: DataFrame, attempts: DataFrame) -> DataFrame:
     """The outcome of fetching each `id`: the answer, its body if the status is 200, and the effort."""
     answer = ["fetch_id", "http_status", "IF(http_status = 200, body, NULL) AS body"]
     settled = settle_attempts(attempts, ["record_id"], "fetch_id", answer).drop("last_attempt")
-    return ids.selectExpr("id AS record_id").join(settled, "record_id", "left").fillna(0, ["n_attempts", "wait_seconds"])
+    return ids.selectExpr("id AS record_id").join(settled, "record_id", "left").fillna(
+        0, ["n_attempts", "wait_seconds"]
+    )
 
 
 def follow_chains(
@@ -92,9 +94,12 @@ def follow_chains(
     entries = materialize(_reached(starts, requests).join(requests, ["harvest_id", "request"], "left"))
 
     # A run is entered at most twice: the second time, the chain has run into itself.
-    entered = entries.where("run IS NOT NULL").groupBy("run").agg(F.expr("collect_list(struct(step, to_exit)) AS entries"))
+    entered = entries.where("run IS NOT NULL").groupBy("run").agg(
+        F.expr("collect_list(struct(step, to_exit)) AS entries")
+    )
     logged = requests.join(entered, "run").withColumn(
-        "step", F.expr("array_min(transform(filter(entries, e -> e.to_exit >= to_exit), e -> e.step + e.to_exit - to_exit))")
+        "step",
+        F.expr("array_min(transform(filter(entries, e -> e.to_exit >= to_exit), e -> e.step + e.to_exit - to_exit))"),
     )
     columns = ["harvest_id", "step", "request", "page_id", "state", "token", "error_code", "wait_seconds"]
     steps = logged.where("step IS NOT NULL").select(columns).union(entries.where("run IS NULL").select(columns))
@@ -122,7 +127,9 @@ def _request(token: str) -> str:
 def _settled_requests(judged: DataFrame, sent_before: DataFrame | None) -> DataFrame:
     """One row per logged request with its answer, and the request that comes `next` if any does."""
     answer = ["page_id", "state", "token", "error_code"]
-    attempts = judged.selectExpr("harvest_id", f"{_request('sent_token')} AS request", "http_status", "retry_after", *answer)
+    attempts = judged.selectExpr(
+        "harvest_id", f"{_request('sent_token')} AS request", "http_status", "retry_after", *answer
+    )
     requests = settle_attempts(attempts, ["harvest_id", "request"], "page_id", answer)
     if sent_before is None:
         return requests.selectExpr("*", "concat('=', token) AS next")

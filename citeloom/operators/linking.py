@@ -42,7 +42,10 @@ def unified_catalog(
     def facts(papers: DataFrame, authors: DataFrame, date: str, source: str) -> DataFrame:
         counted = papers.join(authors.groupBy("paper_id").count().toDF("id", "n_authors"), "id", "left")
         values = F.struct(
-            non_empty("title").alias("title"), non_empty("doi").alias("doi"), year_of(date).alias("pub_year"), "n_authors"
+            non_empty("title").alias("title"),
+            non_empty("doi").alias("doi"),
+            year_of(date).alias("pub_year"),
+            "n_authors",
         )
         return counted.select(F.expr(f"id AS {source}_id"), values.alias(source))
 
@@ -60,7 +63,9 @@ def unified_catalog(
     )
 
 
-def link_by_title(inspire_papers: DataFrame, arxiv_papers: DataFrame, threshold: float = 0.8, min_words: int = 4) -> DataFrame:
+def link_by_title(
+    inspire_papers: DataFrame, arxiv_papers: DataFrame, threshold: float = 0.8, min_words: int = 4
+) -> DataFrame:
     """For each catalogue paper that names no e-print, the e-print whose title has the most similar words.
 
     Titles with fewer than `min_words` different words, such as "Erratum", match nothing.
@@ -70,7 +75,9 @@ def link_by_title(inspire_papers: DataFrame, arxiv_papers: DataFrame, threshold:
         return widen(papers.select("id", "title"), "id").select("id", F.array_distinct(words("title")).alias("words"))
 
     unlinked = inspire_papers.where("coalesce(arxiv_id, '') = ''")
-    return best_matches(titles(unlinked), titles(arxiv_papers), threshold, min_words).toDF("inspire_id", "arxiv_id", "similarity")
+    return best_matches(titles(unlinked), titles(arxiv_papers), threshold, min_words).toDF(
+        "inspire_id", "arxiv_id", "similarity"
+    )
 
 
 def resolve_references(payloads: DataFrame, papers: DataFrame) -> DataFrame:
@@ -84,7 +91,9 @@ def resolve_references(payloads: DataFrame, papers: DataFrame) -> DataFrame:
         exists({marc.subfields("f", "0")}, value -> value <> '') AS has_id,
         {marc.first_subfield("f", "r")} AS eprint,
         {marc.first_subfield("f", "a")} AS doi))"""
-    records = identified(payloads).selectExpr("id", "page_id", "pos", f"filter({described}, r -> NOT r.has_id) AS fields")
+    records = identified(payloads).selectExpr(
+        "id", "page_id", "pos", f"filter({described}, r -> NOT r.has_id) AS fields"
+    )
     cited = materialize(first_seen(records).selectExpr("id", "inline(fields)")).withColumns(
         {"eprint": non_empty(eprint_id("eprint")), "doi": doi_key(drop_prefix("doi", "doi:"))}
     )

@@ -43,7 +43,11 @@ def paper_authors(papers: DataFrame, authors: DataFrame) -> DataFrame:
     lists = (
         spread_join(names, papers.select("id"), "id", "left_semi")
         .groupBy("id")
-        .agg(F.expr("sort_array(flatten(collect_list(array_repeat(struct(last_name, first_name), int(count))))) AS authors"))
+        .agg(
+            F.expr(
+                "sort_array(flatten(collect_list(array_repeat(struct(last_name, first_name), int(count))))) AS authors"
+            )
+        )
     )
     return papers.join(lists, "id", "left").selectExpr(
         "id", "title", "coalesce(authors, array()) AS authors", "bigint(coalesce(array_size(authors), 0)) AS n_authors"
@@ -58,8 +62,6 @@ def papers_by_author(papers: DataFrame, authors: DataFrame, names: DataFrame) ->
     """
     key = ["last_name", "given"]
     asked = names.selectExpr("last_name", "coalesce(concat('=', first_name), '') AS given").distinct()
-    offered = authors.selectExpr(
-        "last_name", "explode(array('', concat('=', first_name))) AS given", "paper_id AS id"
-    ).distinct()
-    matches = spread_join(spread_join(offered, asked, key, "left_semi"), papers.select("id", "title"), "id")
+    offered = authors.selectExpr("last_name", "explode(array('', concat('=', first_name))) AS given", "paper_id AS id")
+    matches = spread_join(spread_join(offered, asked, key, "left_semi").distinct(), papers.select("id", "title"), "id")
     return matches.selectExpr("last_name", "substr(nullif(given, ''), 2) AS first_name", "id", "title")

@@ -21,12 +21,9 @@ _UNREAD = "array<struct<_unread string>>"
 
 _HEADER = "array<struct<_status string, identifier array<string>, datestamp array<string>, setSpec array<string>>>"
 
-# `from_xml` stops reading where the root element ends. Only white space, comments and processing
-# instructions may follow, which a document's first and last tags are enough to tell.
+# White space, comments and processing instructions: all that may follow a root element.
 _MISC = r"(?:\s|<!--.*?-->|<\?.*?\?>)*+"
-_ENDS_WITH_ROOT = sql_literal(
-    rf"(?s)^\x{{FEFF}}?{_MISC}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_MISC})?<([^\s/>]++).*(?:</\1\s*|/)>{_MISC}\z"
-)
+_PROLOG = rf"\x{{FEFF}}?{_MISC}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_MISC})?"
 
 
 def parse_xml(documents: DataFrame, schema: str, xml: str = "body") -> DataFrame:
@@ -35,10 +32,16 @@ def parse_xml(documents: DataFrame, schema: str, xml: str = "body") -> DataFrame
     `xml` is the SQL for the text to parse. The parse sits in a generator because Catalyst would
     copy a plain projection into every filter on its result.
     """
-    parsed = f"from_xml({xml}, '{schema}, _raw string', {_XML_OPTIONS})"
-    outline = "concat(substring_index(body, '</', 1), '</', substring_index(body, '</', -1))"
-    checked = f"IF({outline} RLIKE {_ENDS_WITH_ROOT}, {parsed}, NULL)"
-    return documents.selectExpr("*", f"explode_outer(filter(array({checked}), r -> r._raw IS NULL)) AS root")
+    parsed = f"IF({_ends_with_root()}, from_xml({xml}, '{schema}, _raw string', {_XML_OPTIONS}), NULL)"
+    return documents.selectExpr("*", f"explode_outer(filter(array({parsed}), r -> r._raw IS NULL)) AS root")
+
+
+def _ends_with_root() -> str:
+    """SQL for whether neither junk nor a second document follows the root, where `from_xml` stops reading."""
+    closing = rf"concat('</', regexp_extract(body, r'(?s)^{_PROLOG}<([^\s/>]+)', 1))"
+    ends_there = rf"substring_index(body, {closing}, -1) RLIKE r'(?s)^(?:\s*|{_PROLOG}<[^<]*/)>{_MISC}\z'"
+    starts_again = rf"substring_index(body, {closing}, -2) RLIKE r'^\s*>\s*<\?xml\s'"
+    return f"{ends_there} AND NOT {starts_again}"
 
 
 def delivered(responses: DataFrame, feed: str | None = None) -> DataFrame:
@@ -54,7 +57,8 @@ def page_status(responses: DataFrame) -> DataFrame:
     other document), `more` (a page with a token to go on with) or `done` (the last page). Telling
     them apart keeps a failure from passing for the end of the data.
     """
-    schema = f"error array<struct<_code string>>, ListRecords array<struct<record {_UNREAD}, resumptionToken array<string>>>"
+    listed = f"record {_UNREAD}, resumptionToken array<string>"
+    schema = f"error array<struct<_code string>>, ListRecords array<struct<{listed}>>"
     token = "nullif(root.ListRecords[0].resumptionToken[0], '')"
     return parse_xml(responses, schema, "IF(http_status = 200, body, NULL)").selectExpr(
         *responses.columns,

@@ -59,9 +59,13 @@ def corpus_audit(
 
 def _author_findings(source: str, papers: DataFrame, authors: DataFrame) -> DataFrame:
     stored = papers.selectExpr("id AS paper_id", "true AS stored")
-    unmatched = authors.groupBy("paper_id").count().join(stored, "paper_id", "full").where("stored IS NULL OR count IS NULL")
+    unmatched = authors.groupBy("paper_id").count().join(stored, "paper_id", "full").where(
+        "stored IS NULL OR count IS NULL"
+    )
     return unmatched.selectExpr(
-        f"IF(stored, '{source}_no_author', '{source}_orphan_author') AS finding", "paper_id", "coalesce(count, 1) AS n_rows"
+        f"IF(stored, '{source}_no_author', '{source}_orphan_author') AS finding",
+        "paper_id",
+        "coalesce(count, 1) AS n_rows",
     )
 
 
@@ -75,9 +79,12 @@ def _reference_findings(papers: DataFrame, references: DataFrame) -> DataFrame:
     stored = papers.selectExpr("id", "true AS stored")
     pairs = spread_join(references.groupBy("id", "ref_id").count(), stored.toDF("ref_id", "stored"), "ref_id", "left")
     per_paper = pairs.groupBy("id").agg(
-        F.expr("sum(count) AS n_rows"), *(F.expr(f"sum({rows}) AS {finding}") for finding, rows in rows_at_fault.items())
+        F.expr("sum(count) AS n_rows"),
+        *(F.expr(f"sum({rows}) AS {finding}") for finding, rows in rows_at_fault.items()),
     )
     findings = per_paper.join(stored, "id", "left").selectExpr(
         "id AS paper_id", "IF(stored, 0, n_rows) AS orphan_reference", *rows_at_fault
     )
-    return findings.unpivot("paper_id", None, "finding", "n_rows").where("n_rows > 0").select("finding", "paper_id", "n_rows")
+    return findings.unpivot("paper_id", None, "finding", "n_rows").where("n_rows > 0").select(
+        "finding", "paper_id", "n_rows"
+    )

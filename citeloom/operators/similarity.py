@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.citations import distinct_pairs, made_by_stored
-from citeloom.runtime.ordering import top_per_group
+from citeloom.runtime.ordering import top_per_group, with_position
 from citeloom.runtime.scratch import materialize, materialize_counting
 from citeloom.runtime.skew import spread_join, tiled_join
 
@@ -47,8 +47,10 @@ def coupled_papers(papers: DataFrame, references: DataFrame, min_shared: int = 3
     No reference list is gathered in one place. A paper's prefix is cut from a histogram of how
     common its targets are, which has under sqrt(2N) rows for N references.
     """
-    members = materialize(made_by_stored(papers, distinct_pairs(references.where("id <> ref_id"))).select("id", "ref_id"))
-    ranked = spread_join(members, members.groupBy("ref_id").agg(F.expr("count(*) AS n_citing")), "ref_id")
+    # Any order of the targets is exact, so raw row counts will do to tell the rare ones.
+    n_citing = references.groupBy("ref_id").agg(F.expr("count(*) AS n_citing"))
+    members = made_by_stored(papers, distinct_pairs(references.where("id <> ref_id")))
+    ranked = materialize(spread_join(members, n_citing, "ref_id"))
     histogram = (
         ranked.groupBy("id", "n_citing")
         .count()
@@ -72,7 +74,9 @@ def coupled_papers(papers: DataFrame, references: DataFrame, min_shared: int = 3
         .selectExpr("smaller", "larger", "size_a + size_b AS sizes")
         .distinct()
     )
-    overlaps = shared_members(materialize(candidates), members).groupBy("smaller", "larger", "sizes").count()
+    overlaps = shared_members(materialize(candidates), ranked.select("id", "ref_id")).groupBy(
+        "smaller", "larger", "sizes"
+    ).count()
     return overlaps.selectExpr(
         "least(smaller, larger) AS id_a",
         "greatest(smaller, larger) AS id_b",
@@ -99,7 +103,9 @@ def cocited_papers(citations: DataFrame, n: int = 10, min_together: int = 2, lon
 
 
 def _count_together(citations: DataFrame) -> DataFrame:
-    one, other = citations.selectExpr("id AS list", "ref_id AS id"), citations.selectExpr("id AS list", "ref_id AS other_id")
+    one, other = citations.selectExpr("id AS list", "ref_id AS id"), citations.selectExpr(
+        "id AS list", "ref_id AS other_id"
+    )
     together = tiled_join(one, other, "list").where("id < other_id")
     return together.groupBy("id", "other_id").agg(F.expr("count(*) AS n_together"))
 
@@ -119,23 +125,34 @@ def _count_with_long_lists(short: DataFrame, long: DataFrame, n: int, min_togeth
     sizes = kinds.select("paper", "fingerprint.size")
 
     on_short = materialize(_count_together(short))
-    sized = spread_join(spread_join(on_short, sizes.toDF("id", "size"), "id"), sizes.toDF("other_id", "other_size"), "other_id")
+    sized = spread_join(
+        spread_join(on_short, sizes.toDF("id", "size"), "id"), sizes.toDF("other_id", "other_size"), "other_id"
+    )
     by_size = sized.selectExpr(
-        "id", "other_id", "IF(size < other_size, id, other_id) AS smaller", "IF(size < other_size, other_id, id) AS larger"
+        "id",
+        "other_id",
+        "IF(size < other_size, id, other_id) AS smaller",
+        "IF(size < other_size, other_id, id) AS larger",
     )
     also_on_long = shared_members(materialize(by_size), long.select("ref_id", "id")).selectExpr("id", "other_id", "1L")
     mixed = on_short.union(also_on_long).groupBy("id", "other_id").agg(F.expr("sum(n_together) AS n_together"))
 
-    firsts = materialize(top_per_group(kinds.where(f"fingerprint.size >= {min_together}"), "fingerprint", "paper", n + 1))
+    firsts = materialize(
+        top_per_group(kinds.where(f"fingerprint.size >= {min_together}"), "fingerprint", "paper", n + 1)
+    )
     leaders = firsts.where("place = 1").selectExpr("fingerprint", "paper AS leader")
-    between = _count_together(materialize(spread_join(long, leaders.selectExpr("leader AS ref_id"), "ref_id", "left_semi")))
+    between = _count_together(
+        materialize(spread_join(long, leaders.selectExpr("leader AS ref_id"), "ref_id", "left_semi"))
+    )
     kind_pairs = _both_ways(between).union(leaders.select("leader", "leader", "fingerprint.size"))
     contenders = spread_join(
         kind_pairs.where(f"n_together >= {min_together}"),
         firsts.join(leaders, "fingerprint").selectExpr("leader AS other_id", "paper"),
         "other_id",
     )
-    best = top_per_group(contenders, "id", "n_together DESC, paper", n + 1).join(leaders.toDF("fingerprint", "id"), "id")
+    best = top_per_group(contenders, "id", "n_together DESC, paper", n + 1).join(
+        leaders.toDF("fingerprint", "id"), "id"
+    )
     only_long = spread_join(kinds, best.selectExpr("fingerprint", "paper AS other_id", "n_together"), "fingerprint")
 
     return (
@@ -154,13 +171,16 @@ def best_matches(wanted: DataFrame, offered: DataFrame, threshold: float, min_wo
     else are searched for once, so copies and near copies of one title cost no more than one.
     """
     both = wanted.selectExpr("true AS wanted", "id", "words").union(offered.selectExpr("false", "id", "words"))
-    uses = both.selectExpr("wanted", "id", "size(words) AS size", "explode(words) AS word")
-    uses = materialize(uses).where(f"size >= {min_words}")
-    common = uses.groupBy("word").agg(F.expr("double(count_if(wanted)) * count_if(NOT wanted) AS n_pairs"))
+    sized = materialize(both.selectExpr("*", "size(words) AS size")).where(f"size >= {min_words}")
+    uses = sized.selectExpr("wanted", "id", "size", "explode(words) AS word")
+    vocabulary = uses.groupBy("word").agg(F.expr("double(count_if(wanted)) * count_if(NOT wanted) AS n_pairs"))
+    shared = vocabulary.where("n_pairs > 0").selectExpr("word", "struct(n_pairs, word) AS rarity")
+    ranks = with_position(shared, "rarity", "rank").drop("rarity")
     sets = materialize(
-        spread_join(uses, common.where("n_pairs > 0"), "word")
+        spread_join(uses, ranks, "word")
+        .repartition("wanted", "id")
         .groupBy("wanted", "id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(n_pairs, word))).word AS words"))
+        .agg(F.expr("sort_array(collect_list(rank)) AS words"))
         .where(f"size(words) >= {threshold}D * size - {_SLACK}")
     )
     kinds = materialize(sets.groupBy("wanted", "size", "words").agg(F.expr("min(id) AS id")))
@@ -182,7 +202,10 @@ def best_matches(wanted: DataFrame, offered: DataFrame, threshold: float, min_wo
         pairs.selectExpr("size", "words", "match_id", f"{n_shared} / (size + match_size - {n_shared}) AS similarity")
         .where(f"similarity >= {threshold}D")
         .groupBy("size", "words")
-        .agg(F.expr("min_by(match_id, struct(-similarity, match_id)) AS match_id"), F.expr("max(similarity) AS similarity"))
+        .agg(
+            F.expr("min_by(match_id, struct(-similarity, match_id)) AS match_id"),
+            F.expr("max(similarity) AS similarity"),
+        )
     )
     return spread_join(sets.where("wanted"), best, ["size", "words"]).select("id", "match_id", "similarity")
 

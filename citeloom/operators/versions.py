@@ -47,7 +47,9 @@ def with_outcome(entries: DataFrame, papers: DataFrame, dry_run: bool = False) -
     known = papers.selectExpr("id", "true AS _known", "NULL AS _since")
     if not dry_run:
         candidates = admitted(entries).selectExpr("id", "false AS _known", "_arrival AS _since")
-        known = known.union(candidates).groupBy("id").agg(F.expr("max(_known) AS _known"), F.expr("min(_since) AS _since"))
+        known = known.union(candidates).groupBy("id").agg(
+            F.expr("max(_known) AS _known"), F.expr("min(_since) AS _since")
+        )
     outcome = """CASE WHEN rejection IN ('deleted', 'malformed') THEN rejection
                       WHEN _known OR _since < _arrival THEN 'known'
                       ELSE coalesce(rejection, 'added') END AS outcome"""

@@ -52,7 +52,7 @@ def _first_cursors(corpus: Corpus, feed: Feed, source: PageSource, set_spec: str
 def _fetch_leg(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFrame) -> None:
     going = cursors.where("failure IS NULL").withColumn("feed", F.lit(feed.name))
     earlier = corpus.table(feed.table("steps")) if corpus.n_writes(feed.table("steps")) else None
-    change = corpus.begin()
+    change = corpus.begin_feed(feed.name)
     judged = change.append(feed.table("responses"), page_status(source.fetch(_with_format(going, [feed]))))
     steps = change.append(feed.table("steps"), harvests.follow_chains(judged, going, earlier, source.pages_per_leg))
     change.clear(feed.table("cursors"))
@@ -64,7 +64,7 @@ def _fetch_leg(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFram
 def _load_fetched_pages(corpus: Corpus, feed: Feed) -> None:
     answers = corpus.table(feed.table("steps")).select("page_id")
     pages = delivered(corpus.table(feed.table("responses"))).join(answers, "page_id", "left_semi")
-    change = corpus.begin()
+    change = corpus.begin_feed(feed.name)
     append_new_papers(change, corpus.table(feed.table("papers")), feed, pages)
     change.clear(feed.table("responses"), feed.table("steps"))
     change.commit()
@@ -91,7 +91,9 @@ def fetch_windows(windows: DataFrame, source: PageSource, page_folder: str) -> D
             return walked
         walked = materialize(walked)
         steps = walked if steps is None else materialize(steps.union(walked))
-        cursors = materialize(harvests.advance_cursors(cursors, walked).where("failure IS NULL").join(feeds, "harvest_id"))
+        cursors = materialize(
+            harvests.advance_cursors(cursors, walked).where("failure IS NULL").join(feeds, "harvest_id")
+        )
         if cursors.isEmpty():
             return steps
         leg += 1

@@ -26,7 +26,7 @@ def load_files(
     papers = corpus.table(feed.table("papers"))
     if dry_run:
         return with_outcome(materialize(feed.entries(pages)), papers, dry_run=True)
-    change = corpus.begin()
+    change = corpus.begin_feed(feed.name)
     entries = append_new_papers(change, papers, feed, pages)
     change.commit()
     return with_outcome(entries, papers)
@@ -64,7 +64,7 @@ def merge_revisions(spark: SparkSession, pages: DataFrame, corpus_folder: str, f
     corpus = Corpus(spark, corpus_folder)
     since, before = corpus.version, corpus.table(feed.table("papers"))
     newest = materialize(superseding_entries(feed.entries(pages), before))
-    change = corpus.begin()
+    change = corpus.begin_feed(feed.name)
     change.append_all(feed.table_rows(admitted(newest)) | {feed.table("removed"): newest})
     change.commit()
     outcome = F.expr("CASE WHEN NOT added THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END")

@@ -9,6 +9,7 @@ A destination holds the files together with the state of the download:
 """
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ from citeloom.functions.filenames import DEFAULT_CATEGORY
 from citeloom.operators import files
 from citeloom.operators.listings import chunk_manifest, mark_pending
 from citeloom.runtime import storage
-from citeloom.runtime.scratch import materialize, materialize_counting
+from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring
+from citeloom.runtime.session import side_by_side
 from citeloom.sources.chunks import EXTRACTED_SCHEMA, ChunkSource, extract_members, index_archives
 from citeloom.sources.folders import copy_files, list_files, read_listing
 from citeloom.sources.ledger import Ledger
@@ -25,6 +27,46 @@ from citeloom.sources.tables import read_if_present
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ChunkIndex:
+    """What opening some chunks has found."""
+
+    rows: DataFrame
+    n_readable: int
+    n_unreadable: int
+
+    @classmethod
+    def of(cls, chunks: DataFrame, source: ChunkSource, checksums: bool = False) -> "ChunkIndex":
+        rows, counts = materialize_measuring(
+            index_archives(source.locate(chunks), checksums),
+            n_readable="count(*) - count(member_no) - count(problem)",
+            n_unreadable="count(problem)",
+        )
+        return cls(rows, **counts)
+
+    @property
+    def pdfs(self) -> DataFrame:
+        """The members whose path holds `.pdf` anywhere."""
+        return self.rows.where("contains(file_path, '.pdf')").drop("problem")
+
+    @property
+    def readable(self) -> DataFrame:
+        return self.rows.where("member_no IS NULL AND problem IS NULL").select("chunk_url")
+
+    @property
+    def unreadable(self) -> DataFrame:
+        return self.rows.where("problem IS NOT NULL").select("chunk_url", "problem")
+
+    def report_unreadable(self, report_folder: str | None = None) -> None:
+        """Warn of unreadable archives, and append them to a report if one is kept."""
+        if self.n_unreadable:
+            log.warning("%d archives are unreadable.", self.n_unreadable)
+            if report_folder:
+                self.unreadable.selectExpr("*", "current_timestamp() AS tried_at").write.mode("append").parquet(
+                    report_folder
+                )
+
+
 def publish_pdfs(
     spark: SparkSession,
     listing: str | DataFrame,
@@ -47,14 +89,20 @@ def publish_pdfs(
     destination = storage.qualify(spark, destination)
     storage.make_folder(f"{destination}/pdfs")
     ledger = Ledger(spark, ledger_folder or f"{destination}/ledger")
-    index, states = _open_pending(spark, listing, source, ledger, checksums=False)
-    routed = files.route_files(files.pdf_members(index), papers, category, keep_folders=save_locally)
-    wanted, n_wanted = materialize_counting(files.wanted_members(routed, _extracted(spark, destination)))
-    if n_wanted:
-        extracted = extract_members(source.locate(wanted), f"{destination}/pdfs", f"{destination}/_staging")
-        extracted.write.mode("append").parquet(f"{destination}/published")
-    ledger.enter(states.where("problem IS NULL"))
-    return report_unreadable(states, f"{destination}/unreadable")
+    index = ChunkIndex.of(_unfinished_chunks(spark, listing, ledger), source)
+
+    def write_files() -> None:
+        routed = files.route_files(index.pdfs, papers, category, keep_folders=save_locally)
+        wanted, n_wanted = materialize_counting(files.wanted_members(routed, _extracted(spark, destination)))
+        if n_wanted:
+            extracted = extract_members(source.locate(wanted), f"{destination}/pdfs", f"{destination}/_staging")
+            extracted.write.mode("append").parquet(f"{destination}/published")
+
+    index.report_unreadable(f"{destination}/unreadable")
+    if index.n_readable:
+        _, new_lines = side_by_side(spark, [write_files, lambda: materialize(ledger.next_lines(index.readable))])
+        ledger.append(new_lines)
+    return index.unreadable
 
 
 def published_files(spark: SparkSession, destination: str) -> DataFrame:
@@ -71,43 +119,36 @@ def pending_chunks(spark: SparkSession, listing: str, ledger_lines: DataFrame) -
     return mark_pending(chunk_manifest(read_listing(spark, listing)), ledger_lines)
 
 
-def record_done_chunks(spark: SparkSession, listing: str | DataFrame, source: ChunkSource, ledger_folder: str) -> DataFrame:
+def record_done_chunks(
+    spark: SparkSession, listing: str | DataFrame, source: ChunkSource, ledger_folder: str
+) -> DataFrame:
     """Enter every pending chunk all of whose members can be read. Returns the unreadable chunks."""
     ledger = Ledger(spark, ledger_folder)
-    _, states = _open_pending(spark, listing, source, ledger, checksums=True)
-    ledger.enter(states.where("problem IS NULL"))
-    return report_unreadable(states)
+    index = ChunkIndex.of(_unfinished_chunks(spark, listing, ledger), source, checksums=True)
+    index.report_unreadable()
+    if index.n_readable:
+        ledger.append(ledger.next_lines(index.readable))
+    return index.unreadable
 
 
 def index_pdf_members(chunks: DataFrame, source: ChunkSource, report_folder: str | None = None) -> DataFrame:
     """Size and checksum of every PDF member of the chunks. Unreadable ones are reported and give no rows."""
-    index = materialize(index_archives(source.locate(chunks), checksums=True))
-    report_unreadable(files.archive_states(chunks, index), report_folder)
-    return files.pdf_members(index)
+    index = ChunkIndex.of(chunks, source, checksums=True)
+    index.report_unreadable(report_folder)
+    return index.pdfs
 
 
-def _open_pending(
-    spark: SparkSession, listing: str | DataFrame, source: ChunkSource, ledger: Ledger, checksums: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The index of the pending chunks, and their states. Finished chunks are not opened."""
+def _unfinished_chunks(spark: SparkSession, listing: str | DataFrame, ledger: Ledger) -> DataFrame:
     lines = listing if isinstance(listing, DataFrame) else read_listing(spark, listing)
-    pending = materialize(ledger.unfinished(chunk_manifest(lines).select("chunk_url")))
-    index = materialize(index_archives(source.locate(pending), checksums))
-    return index, files.archive_states(pending, index)
-
-
-def report_unreadable(states: DataFrame, report_folder: str | None = None) -> DataFrame:
-    """Warn of the chunks that have a `problem`, append them to a report if one is kept, and return them."""
-    unreadable = states.where("problem IS NOT NULL")
-    if n_unreadable := unreadable.count():
-        log.warning("%d archives are unreadable and stay pending.", n_unreadable)
-        if report_folder:
-            unreadable.selectExpr("*", "current_timestamp() AS tried_at").write.mode("append").parquet(report_folder)
-    return unreadable
+    return ledger.unfinished(chunk_manifest(lines).select("chunk_url"))
 
 
 def keep_category_files(
-    spark: SparkSession, folder: str, papers: DataFrame, category: str = DEFAULT_CATEGORY, keep_only_in: str | None = None
+    spark: SparkSession,
+    folder: str,
+    papers: DataFrame,
+    category: str = DEFAULT_CATEGORY,
+    keep_only_in: str | None = None,
 ) -> DataFrame:
     """Tell for every file below a folder whether it belongs to the category.
 

@@ -7,6 +7,7 @@ References *to* a paper belong to the citing papers and are never touched.
 
 import logging
 from collections.abc import Mapping
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from citeloom.runtime.skew import spread_join, widen
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.folders import id_table, write_lines
 from citeloom.sources.servers import RecordSource
+from citeloom.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +81,9 @@ def delete_papers(
     spark: SparkSession, corpus_folder: str, ids: str | DataFrame | None = None, id_file: str | None = None
 ) -> DataFrame:
     """Remove papers with their authors and outgoing references. Returns the ids that were not found."""
-    corpus = Corpus(spark, corpus_folder)
+    corpus = Corpus(spark, corpus_folder).require()
     ids, papers = id_table(spark, ids, id_file), corpus.table("inspire_papers")
-    change = corpus.begin()
+    change = corpus.begin_feed("inspire")
     change.append("inspire_removed", papers.join(ids, "id", "left_semi"))
     change.commit()
     return ids.join(papers, "id", "left_anti")
@@ -102,8 +104,12 @@ def apply_requests(
     )
     downloads = requests.where("kind <> 'delete'")
     fetched = _fetch_entries(downloads.selectExpr("record_id AS id").distinct(), source, subjects)
-    answered = spread_join(downloads, fetched.where("id IS NOT NULL").select("record_id", "id", "rejection"), "record_id")
-    removals = requests.where("kind = 'delete'").unionByName(answered.where("kind = 'refresh'").select(requests.columns))
+    answered = spread_join(
+        downloads, fetched.where("id IS NOT NULL").select("record_id", "id", "rejection"), "record_id"
+    )
+    removals = requests.where("kind = 'delete'").unionByName(
+        answered.where("kind = 'refresh'").select(requests.columns)
+    )
     removed, winners = net_changes(
         removals.selectExpr("record_id AS id", "request_id"),
         admitted(answered).select("id", "request_id", "record_id"),
@@ -113,10 +119,14 @@ def apply_requests(
 
 
 def repair_dateless_papers(
-    spark: SparkSession, corpus_folder: str, source: RecordSource, list_folder: str, subjects: Subjects = THEORY_SUBJECTS
+    spark: SparkSession,
+    corpus_folder: str,
+    source: RecordSource,
+    list_folder: str,
+    subjects: Subjects = THEORY_SUBJECTS,
 ) -> DataFrame:
     """List the papers without a publication date, refresh them, and tell each one's `outcome`."""
-    ids = dateless_papers(Corpus(spark, corpus_folder).table("inspire_papers"))
+    ids = dateless_papers(Corpus(spark, corpus_folder).require().table("inspire_papers"))
     write_lines(ids, list_folder)
     failed = refresh_papers(spark, corpus_folder, source, ids, subjects=subjects)
     after = ids.join(failed.selectExpr("record_id AS id", "true AS failed"), "id", "left").join(
@@ -141,28 +151,25 @@ def crawl_missing_citations(
     """Fetch the cited papers that the corpus lacks, then those that they cite, until none is added.
 
     Each wave is one commit and looks only at the references of the papers that the last one added.
-    No id is asked for twice, and failures go to the table `failed_fetches`. Returns the added
-    papers with the number of their wave as `round_no`.
+    No id is asked for twice, and failures go to the table `inspire_failed_fetches`. Returns the
+    added papers with the number of their wave as `round_no`.
     """
-    corpus = Corpus(spark, corpus_folder)
-    start = corpus.version
-    citing, asked = corpus.table("inspire_papers"), []
-    while True:
-        papers = corpus.table("inspire_papers").select("id")
-        cited = spread_join(corpus.table("inspire_references").distinct(), citing.select("id"), "id", "left_semi")
-        missing = id_table(spark, cited.select("ref_id"))
-        for known in (papers, *asked):
-            missing = missing.join(known, "id", "left_anti")
-        missing, n_missing = materialize_counting(missing)
+    corpus = Corpus(spark, corpus_folder).require()
+    start, citing = corpus.version, corpus.table("inspire_papers")
+    asked, waves = empty_table(spark, "id string"), empty_table(spark, "id string, round_no int")
+    for wave in count(1):
+        papers = corpus.table("inspire_papers")
+        cited = spread_join(corpus.table("inspire_references"), citing.select("id"), "id", "left_semi").select("ref_id")
+        missing, n_missing = materialize_counting(
+            id_table(spark, cited).join(asked.union(papers.select("id")), "id", "left_anti")
+        )
         if not n_missing:
             break
         fetched = _fetch_entries(missing, source, subjects)
         citing, n_added = _commit(corpus, fetched, new_entries(fetched, papers))
         if not n_added:
             break
-        asked = [materialize(asked[0].union(missing)) if asked else missing]
-    added = corpus.current_rows("inspire_papers").where(f"version > {start}")
-    waves = added.selectExpr("id", f"CAST(version - {start} AS int) AS round_no")
+        asked, waves = asked.union(missing), waves.union(citing.selectExpr("id", str(wave)))
     return waves.join(corpus.overview("inspire", start).where("added"), "id").drop("added")
 
 
@@ -185,14 +192,14 @@ def _commit(
 ) -> tuple[DataFrame, int]:
     """Store removals, new entries and failed fetches as one change; return the entries and their number."""
     appended, n_appended = materialize_counting(appended)
-    tables = {"failed_fetches": _failed(fetched)}
+    tables = {"inspire_failed_fetches": _failed(fetched)}
     if n_appended:
         tables |= inspire.table_rows(appended)
     if removed is not None:
         tables["inspire_removed"] = removed
-    change = corpus.begin()
+    change = corpus.begin_feed("inspire")
     change.append_all(tables)
     change.commit(notes)
-    if n_failed := change.n_rows["failed_fetches"]:
-        log.warning("%d records could not be fetched; the table failed_fetches lists them.", n_failed)
+    if n_failed := change.n_rows["inspire_failed_fetches"]:
+        log.warning("%d records could not be fetched; the table inspire_failed_fetches lists them.", n_failed)
     return appended, n_appended

@@ -21,25 +21,28 @@ def write_pdf_catalog(
     catalog = listings.pdf_catalog(read_listing(spark, listing), public_prefix)
     lists = {"lines": "line_text", "urls": "url", "ids": "id"}
     side_by_side(
-        spark, [partial(write_lines, catalog.select(column), f"{output_folder}/{name}") for name, column in lists.items()]
+        spark,
+        [partial(write_lines, catalog.select(column), f"{output_folder}/{name}") for name, column in lists.items()],
     )
     return catalog
 
 
 def write_dateless_list(spark: SparkSession, corpus_folder: str, output_folder: str) -> DataFrame:
     """List the catalogue papers without a publication date, as the `id_file` of a refresh."""
-    ids = lookups.dateless_papers(Corpus(spark, corpus_folder).table("inspire_papers"))
+    ids = lookups.dateless_papers(Corpus(spark, corpus_folder).require().table("inspire_papers"))
     write_lines(ids, output_folder)
     return ids
 
 
 def write_stale_lists(spark: SparkSession, pages: DataFrame, corpus_folder: str, output_folder: str) -> DataFrame:
     """List the stored papers that `pages` revise or delete, in `<feed>/refresh` and `<feed>/delete`."""
-    corpus = Corpus(spark, corpus_folder)
+    corpus = Corpus(spark, corpus_folder).require()
     stored = lookups.by_source({feed.name: corpus.table(feed.table("papers")) for feed in FEEDS}, "id", "datestamp")
     stale = materialize(versions.stale_papers(split_records(pages), stored.withColumnRenamed("source", "feed")))
     lists = {
-        f"{output_folder}/{feed.name}/{step}": stale.where(f"feed = '{feed.name}' AND next_step = '{step}'").select("id")
+        f"{output_folder}/{feed.name}/{step}": stale.where(
+            f"feed = '{feed.name}' AND next_step = '{step}'"
+        ).select("id")
         for feed in FEEDS
         for step in ("refresh", "delete")
     }
@@ -49,5 +52,7 @@ def write_stale_lists(spark: SparkSession, pages: DataFrame, corpus_folder: str,
 
 def write_unified_catalog(spark: SparkSession, corpus_folder: str, output_folder: str) -> DataFrame:
     """Write the one wide Parquet table of both catalogues' papers, and return it as read back."""
-    corpus = Corpus(spark, corpus_folder)
-    return write_and_read(linking.unified_catalog(**{name: corpus.table(name) for name in CORPUS_COLUMNS}), output_folder)
+    corpus = Corpus(spark, corpus_folder).require()
+    return write_and_read(
+        linking.unified_catalog(**{name: corpus.table(name) for name in CORPUS_COLUMNS}), output_folder
+    )

@@ -30,9 +30,7 @@ def create_corpus(spark: SparkSession, corpus_folder: str, tables: Mapping[str,
 
 def export_snapshot(spark: SparkSession, corpus_folder: str, snapshot_folder: str) -> dict[str, int]:
     """Write one consistent version of all five tables to a new folder; return their row counts."""
-    corpus, folder = Corpus(spark, corpus_folder), storage.qualify(spark, snapshot_folder)
-    if not corpus.exists:
-        raise FileNotFoundError(f"There is no corpus in {corpus_folder}.")
+    corpus, folder = Corpus(spark, corpus_folder).require(), storage.qualify(spark, snapshot_folder)
 
     def export(table: str) -> int:
         rows, counted = observed(widen(corpus.table(table)), n="count(*)")

@@ -1,19 +1,20 @@
 """The full update: both metadata feeds, then the PDFs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.feeds import ARXIV, INSPIRE
+from citeloom.feeds import ARXIV, INSPIRE, Feed
 from citeloom.functions.filenames import DEFAULT_CATEGORY, pdf_name
 from citeloom.functions.identifiers import eprint_id
 from citeloom.plans.harvest import harvest
 from citeloom.plans.pdfs import publish_pdfs, published_files
+from citeloom.runtime.session import side_by_side
 from citeloom.sources.chunks import ChunkSource
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.servers import PageSource
 
-_PROGRESS = "sync"
-
 
 def sync_corpus(
     spark: SparkSession,
@@ -34,22 +35,27 @@ def sync_corpus(
     (`n_inspire`), and the `pdf_sha256` of its published file.
     """
 
-    def note(progress: dict | None) -> None:
-        Corpus(spark, corpus_folder).begin().commit({_PROGRESS: progress})
+    def note(**notes: object) -> None:
+        Corpus(spark, corpus_folder).begin(tables=()).commit(notes)
 
-    corpus = Corpus(spark, corpus_folder)
-    progress = corpus.notes.get(_PROGRESS) or {"since": corpus.version, "harvested": []}
-    note(progress)
-    for feed, source in ((ARXIV, arxiv_source), (INSPIRE, inspire_source)):
-        if feed.name not in progress["harvested"]:
+    def update(feed: Feed, source: PageSource) -> None:
+        stage = f"sync_harvested_{feed.name}"
+        if before.notes.get(stage) != since:
             harvest(spark, corpus_folder, feed, source)
-            progress["harvested"].append(feed.name)
-            note(progress)
+            note(**{stage: since})
+
+    # A run is known by the version of the corpus that it started from.
+    before = Corpus(spark, corpus_folder)
+    since = before.notes.get("sync_since")
+    if since is None:
+        since = before.version
+        note(sync_since=since)
+    side_by_side(spark, [partial(update, ARXIV, arxiv_source), partial(update, INSPIRE, inspire_source)])
 
     corpus = Corpus(spark, corpus_folder)
     publish_pdfs(spark, listing, chunk_source, corpus.table("arxiv_papers"), destination, category)
-    note(None)
-    return _summary(corpus, progress["since"], published_files(spark, destination))
+    note(sync_since=None)
+    return _summary(corpus, since, published_files(spark, destination))
 
 
 def _summary(corpus: Corpus, since: int, published: DataFrame) -> DataFrame:

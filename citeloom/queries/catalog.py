@@ -28,7 +28,9 @@ DATELESS_PAPERS_SQL = "SELECT id FROM inspire_papers WHERE publication_date IS N
 
 def dateless_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue papers without a publication date, also written as a list for the refresh job."""
-    return reports.write_dateless_list(spark, inputs.starting_corpus(spark, data_dir).folder, new_folder(spark, "dateless"))
+    return reports.write_dateless_list(
+        spark, inputs.starting_corpus(spark, data_dir).folder, new_folder(spark, "dateless")
+    )
 
 
 _BOTH_CATALOGUES_SQL = """papers AS (
@@ -107,7 +109,9 @@ FROM links l LEFT JOIN arxiv_papers a ON a.id = l.arxiv_id LEFT JOIN inspire_pap
 
 def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table of the papers of both catalogues, written and read back."""
-    return reports.write_unified_catalog(spark, inputs.starting_corpus(spark, data_dir).folder, new_folder(spark, "catalog"))
+    return reports.write_unified_catalog(
+        spark, inputs.starting_corpus(spark, data_dir).folder, new_folder(spark, "catalog")
+    )
 
 
 LINK_BY_TITLE_SQL = """

@@ -167,7 +167,8 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots.export_snapshot(spark, inputs.starting_corpus(spark, data_dir).folder, snapshot)
     restored = snapshots.restore_snapshot(spark, snapshot, new_folder(spark, "corpus"))
     rows = (
-        restored.table(table).selectExpr(f"'{table}' AS table_name", "array(*) AS row_values") for table in CORPUS_COLUMNS
+        restored.table(table).selectExpr(f"'{table}' AS table_name", "array(*) AS row_values")
+        for table in CORPUS_COLUMNS
     )
     return reduce(DataFrame.union, rows)
 

@@ -123,7 +123,9 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered record of both feeds, whether a load adds it or why it does not."""
     reports = []
     for feed in FEEDS:
-        entries = feed.entries(inputs.pages(spark, data_dir, feed.name)).select("feed", "page_id", "pos", "id", "rejection")
+        entries = feed.entries(inputs.pages(spark, data_dir, feed.name)).select(
+            "feed", "page_id", "pos", "id", "rejection"
+        )
         reports.append(versions.with_outcome(materialize(entries), read_table(spark, data_dir, feed.table("papers"))))
     return reduce(DataFrame.union, reports).select("feed", "page_id", "pos", "id", "outcome")
 

@@ -36,7 +36,7 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every PDF member of the source archives, whether it is wanted, why, and the name it would be published under."""
+    """For every PDF member of the source archives, whether it is wanted, why, and its published name."""
     papers = read_table(spark, data_dir, "arxiv_papers")
     return files.route_files(archive_members(spark, data_dir), papers, DEFAULT_CATEGORY, keep_folders=False)
 
@@ -45,7 +45,9 @@ def record_done_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after entering every pending chunk that can be read in full."""
     ledger = Ledger(spark, f"{inputs.destination_with_ledger(spark, data_dir)}/ledger")
     last_seq = ledger.last_seq()
-    pdfs.record_done_chunks(spark, inputs.listing(spark, data_dir, "source"), inputs.chunk_source(spark, data_dir), ledger.folder)
+    pdfs.record_done_chunks(
+        spark, inputs.listing(spark, data_dir, "source"), inputs.chunk_source(spark, data_dir), ledger.folder
+    )
     return ledger.lines().selectExpr("*", f"seq > {last_seq} AS added")
 
 
@@ -64,7 +66,9 @@ def _publish(spark: SparkSession, data_dir: str, save_locally: bool) -> DataFram
 
 def publish_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in one flat folder after publishing the category's PDFs from all pending chunks."""
-    return _publish(spark, data_dir, save_locally=False).selectExpr("target AS file_name", "chunk_url", "n_bytes", "sha256")
+    return _publish(spark, data_dir, save_locally=False).selectExpr(
+        "target AS file_name", "chunk_url", "n_bytes", "sha256"
+    )
 
 
 def save_pdfs_locally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,9 @@ FROM pdf_files
 
 def classify_by_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each PDF is of the category, by the stamp in the text of its first page."""
-    return files.classify_by_stamp(read_table(spark, data_dir, "pdf_files")).select("file_path", "stamp_line", "in_category")
+    return files.classify_by_stamp(read_table(spark, data_dir, "pdf_files")).select(
+        "file_path", "stamp_line", "in_category"
+    )
 
 
 CLOSED_MONTHS_SQL = r"""
@@ -116,7 +122,8 @@ def closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MONTH_FILES_SQL = r"""bundled AS (
-    SELECT regexp_extract(line_text, '/compressed_pdfs/([0-9]+)\.tbz$', 1) AS month FROM store_listing WHERE store = 'own'
+    SELECT regexp_extract(line_text, '/compressed_pdfs/([0-9]+)\.tbz$', 1) AS month
+    FROM store_listing WHERE store = 'own'
 ), month_files AS (
     SELECT string_split(file_path, '/')[1] AS month, file_path, octet_length(file_bytes) AS n_bytes,
            sha256(file_bytes) AS sha256
@@ -126,13 +133,16 @@ _MONTH_FILES_SQL = r"""bundled AS (
 
 CLOSED_BUNDLE_MEMBERS_SQL = f"""
 WITH {_MONTH_FILES_SQL}
-SELECT month || '.tbz' AS archive_name, file_path, n_bytes, sha256 FROM month_files JOIN ({CLOSED_MONTHS_SQL}) USING (month)
+SELECT month || '.tbz' AS archive_name, file_path, n_bytes, sha256
+FROM month_files JOIN ({CLOSED_MONTHS_SQL}) USING (month)
 """
 
 
 def _bundle(spark: SparkSession, data_dir: str, destination: str, all_months: bool) -> DataFrame:
     ledger, own_store = read_table(spark, data_dir, "chunk_ledger"), inputs.listing(spark, data_dir, "own")
-    return bundles.bundle_months(spark, ledger, inputs.working_folder(spark, data_dir), destination, all_months, own_store)
+    return bundles.bundle_months(
+        spark, ledger, inputs.working_folder(spark, data_dir), destination, all_months, own_store
+    )
 
 
 def bundle_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +189,8 @@ def pdf_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 STORAGE_USAGE_SQL = """
 WITH lines AS (
     SELECT line_no,
-           unnest(regexp_extract(line_text, '(?s)^ *[^ ]+ +[^ ]+ +([0-9]{1,15}) +s3://([^/]+)/(.+)$', ['size', 'bucket', 'key']))
+           unnest(regexp_extract(line_text, '(?s)^ *[^ ]+ +[^ ]+ +([0-9]{1,15}) +s3://([^/]+)/(.+)$',
+                                 ['size', 'bucket', 'key']))
     FROM store_listing WHERE store = 'own'
 ), objects AS (
     SELECT regexp_extract(key, '^[^/]*/?') AS prefix, arg_max(size, line_no)::BIGINT AS size

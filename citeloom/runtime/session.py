@@ -13,13 +13,15 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Loops and streams repeat more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def get_session(settings: dict[str, str] | None = None) -> SparkSession:
+def get_session() -> SparkSession:
     """A session for the command line. Master, memory and partitions come from `spark-submit`."""
-    return SparkSession.builder.appName("citeloom").config(map=SETTINGS | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName("citeloom").config(map=SETTINGS).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

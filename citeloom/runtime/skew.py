@@ -1,7 +1,7 @@
 """Keeping tasks even when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, which is
-not the case when one of them is an aggregate. The joins here split hot keys themselves.
+`spread_join` serves a join that runs once, `slice_rows` one that is repeated against the same
+rows, and `tiled_join` one in which a key can be frequent on both sides.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 100_000
 
 SMALL_SCAN_BYTES_PER_CORE = 16 << 20
 
+_ADAPTIVE_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables that a DataFrame reads."""
@@ -91,6 +93,8 @@ class SlicedRows:
             return
         rows = self.rows.repartition(*self.key).sortWithinPartitions(*self.key).persist()
         try:
+            # Only a filled cache tells the planner how it is partitioned.
+            rows.count()
             yield replace(self, rows=rows)
         finally:
             rows.unpersist()
@@ -122,13 +126,23 @@ def slice_rows(
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """`rows.join(lookup, on, how)` for rows in which a key, or null, may be very frequent.
+    """An inner, left, semi or anti join that splits a hot key of `rows`, or null, over many tasks.
+
+    Adaptive execution splits an oversized partition only if both sides come straight from a
+    shuffle and nothing later relies on their partitioning. An aggregate on the same key, before or
+    after the join, silently rules that out. Joining on the key's hash as well gives the join
+    shuffles of its own, so it always applies, and a small lookup is still broadcast. A session
+    without adaptive execution gets the hot keys salted instead.
 
-    The lookup has few rows per key. A small one is left to Spark to broadcast.
+    The key must have the same type on both sides.
     """
-    if is_small(lookup):
-        return rows.join(lookup, _names(on), how)
-    return slice_rows(rows, on).join(lookup, how)
+    on = _names(on)
+    if any(rows.sparkSession.conf.get(setting).lower() != "true" for setting in _ADAPTIVE_SPLITTING):
+        return rows.join(lookup, on, how) if is_small(lookup) else slice_rows(rows, on).join(lookup, how)
+    key_hash = f"hash({', '.join(on)}) AS _key_hash"
+    return rows.selectExpr("*", key_hash).join(
+        lookup.selectExpr("*", key_hash), [*on, "_key_hash"], how
+    ).drop("_key_hash")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

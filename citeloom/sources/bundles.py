@@ -65,9 +65,13 @@ def write_bundles(files: DataFrame, total_bytes: int, working_folder: str, desti
 
         stretches = files.select("month", "file_path").repartitionByRange(n_tasks, "file_path")
         parts = materialize(
-            map_rows(stretches.sortWithinPartitions("file_path"), compress, "month string, last_path string, uri string")
+            map_rows(
+                stretches.sortWithinPartitions("file_path"), compress, "month string, last_path string, uri string"
+            )
+        )
+        materialize(
+            map_rows(deal_out(parts, "month").sortWithinPartitions("month", "last_path"), concatenate, "month string")
         )
-        materialize(map_rows(deal_out(parts, "month").sortWithinPartitions("month", "last_path"), concatenate, "month string"))
 
 
 def _write_entry(entries: bz2.BZ2File, name: str, uri: str) -> None:

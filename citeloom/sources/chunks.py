@@ -29,7 +29,7 @@ class ChunkSource(Protocol):
     """Where the archives behind chunk URLs are."""
 
     def locate(self, chunks: DataFrame) -> DataFrame:
-        """Add either `tar_bytes` or `tar_uri` to rows with a unique `chunk_url`; unknown ones may drop out."""
+        """Add either `tar_bytes` or `tar_uri` to rows with a unique `chunk_url`."""
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,9 @@ class ChunkTable:
     archives: DataFrame
 
     def locate(self, chunks: DataFrame) -> DataFrame:
-        return widen(self.archives, "chunk_url").join(chunks, "chunk_url")
+        # As an outer join this could not broadcast the chunks, and would always move the archives.
+        absent = chunks.join(self.archives.select("chunk_url"), "chunk_url", "left_anti")
+        return widen(self.archives, "chunk_url").join(chunks, "chunk_url").unionByName(absent, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,9 @@ def index_archives(located: DataFrame, checksums: bool = False) -> DataFrame:
                     for number, member in enumerate(archive.getmembers()):
                         if member.isreg():
                             digest = storage.sha256(archive.extractfile(member)) if checksums else None
-                            yield chunk | {"member_no": number, "file_path": member.name, "n_bytes": member.size, "sha256": digest}
+                            yield chunk | {
+                                "member_no": number, "file_path": member.name, "n_bytes": member.size, "sha256": digest
+                            }
                 yield chunk
             except UnreadableArchive as problem:
                 yield chunk | {"problem": str(problem)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeloom.runtime.session import side_by_side
 from citeloom.runtime.skew import spread_join
 from citeloom.sources.tables import CORPUS_COLUMNS, CORPUS_SCHEMAS, SCHEMAS
-from citeloom.sources.versioned import VersionedTables
+from citeloom.sources.versioned import Change, VersionedTables
 
 # For each feed, its tables and the column by which a row belongs to a paper.
 PAPER_COLUMN = {
@@ -38,7 +38,7 @@ _BOOKKEEPING_PER_FEED = {
 _SCHEMAS = {
     **CORPUS_SCHEMAS,
     **{f"{feed}_{table}": schema for feed in PAPER_COLUMN for table, schema in _BOOKKEEPING_PER_FEED.items()},
-    "failed_fetches": "record_id string, http_status int, reason string",
+    "inspire_failed_fetches": "record_id string, http_status int, reason string",
 }
 
 
@@ -52,6 +52,12 @@ class Corpus(VersionedTables):
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         super().__init__(spark, folder, _SCHEMAS, version)
 
+    def require(self) -> "Corpus":
+        """This corpus, for a job that makes no sense without one."""
+        if not self.exists:
+            raise FileNotFoundError(f"There is no corpus in {self.folder}.")
+        return self
+
     def create(self, tables: Mapping[str, DataFrame], expected_rows: Mapping[str, int] | None = None) -> bool:
         """Write a new corpus from the given tables; the others start empty.
 
@@ -62,8 +68,9 @@ class Corpus(VersionedTables):
         if self.exists:
             return False
         change = self.begin()
-        checks = [partial(_refuse_repeats, name, rows) for name, rows in tables.items() if name.endswith("_papers")]
-        side_by_side(self.spark, [*checks, partial(change.append_all, tables)])
+        written = change.append_all(tables)
+        checks = [partial(_refuse_repeats, name, rows) for name, rows in written.items() if name.endswith("_papers")]
+        side_by_side(self.spark, checks)
         if expected_rows is not None and change.n_rows != expected_rows:
             raise ValueError(f"Expected {expected_rows} rows but read {change.n_rows}.")
         change.commit()
@@ -79,6 +86,10 @@ class Corpus(VersionedTables):
         change.commit()
         return True
 
+    def begin_feed(self, feed: str) -> Change:
+        """Start a change of one feed's tables, which may run beside a change of the other's."""
+        return self.begin(table for table in self.schemas if table.startswith(f"{feed}_"))
+
     def table(self, name: str) -> DataFrame:
         """The present rows of a table."""
         return self.current_rows(name).drop("version")

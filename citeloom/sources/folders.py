@@ -7,7 +7,6 @@ from itertools import islice
 import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,9 +14,10 @@ from citeloom.functions.filenames import inside_path
 from citeloom.functions.text import sql_literal
 from citeloom.runtime import storage
 from citeloom.runtime.scratch import materialize, materialize_counting
-from citeloom.runtime.skew import widen
+from citeloom.runtime.skew import input_bytes, widen
 
 ROWS_PER_BATCH = 2_000
+XML_BYTES_PER_TASK = 64 << 20
 
 
 def map_rows(
@@ -103,9 +103,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     The last number in a file's name is its `page_id`, which is the order of arrival. Files with
     the same number, or with none, follow the order of their paths.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select("value", "_metadata")
+    # Spark would start a task for every few files, however small they are.
+    n_tasks = max(2 * spark.sparkContext.defaultParallelism, input_bytes(files) // XML_BYTES_PER_TASK)
     last_number = sql_literal(r"((?:^-)?[0-9]+)[^0-9]*(?:\.bz2)?\z")
-    return files.selectExpr(
+    return files.coalesce(n_tasks).selectExpr(
         f"try_cast(regexp_extract(_metadata.file_name, {last_number}, 1) AS bigint) AS page_id",
         "_metadata.file_path",
         "value AS body",
@@ -120,9 +122,10 @@ def write_pages(pages: DataFrame, folder: str) -> None:
     write_files(files, folder)
 
 
-def read_listing(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of an object-store listing, as `line_text`."""
-    return spark.read.text(path, lineSep="\n").toDF("line_text")
+def read_listing(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+    """The lines of a text listing as `line_text`, and if `ordered`, a `line_no` that sorts them as they stand."""
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS n) AS line_no"
+    return spark.read.text(path, lineSep="\n").selectExpr("value AS line_text", *([place] if ordered else []))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

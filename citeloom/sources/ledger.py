@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.runtime.ordering import with_position
-from citeloom.runtime.scratch import materialize, materialize_counting
+from citeloom.runtime.scratch import materialize
+from citeloom.sources.folders import read_listing
 from citeloom.sources.tables import SCHEMAS, read_if_present
 
 
@@ -24,12 +25,12 @@ class Ledger:
         """The chunks whose `chunk_url` has no line."""
         return chunks.join(self.lines().select("chunk_url").distinct(), "chunk_url", "left_anti")
 
-    def enter(self, chunks: DataFrame) -> int:
-        """Append each `chunk_url` that has no line yet, in the order of the URLs; return how many."""
-        new, n_new = materialize_counting(self.unfinished(chunks.select("chunk_url").distinct()))
-        if n_new:
-            self._append_in_order(new, "chunk_url")
-        return n_new
+    def next_lines(self, chunks: DataFrame, order: str = "chunk_url") -> DataFrame:
+        """The lines that would enter some chunks, numbered on from the last line along a unique column."""
+        return with_position(chunks, order, "seq").selectExpr(f"seq + {self.last_seq()} AS seq", "chunk_url")
+
+    def append(self, lines: DataFrame) -> None:
+        lines.write.mode("append").parquet(self.folder)
 
     def import_lines(self, lines: DataFrame) -> None:
         """Start a new ledger from existing lines, unchanged."""
@@ -37,10 +38,5 @@ class Ledger:
 
     def import_text(self, path: str) -> None:
         """Append the lines of a text file with one URL per line, keeping their order."""
-        place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS n) AS place"
-        lines = self.spark.read.text(path).selectExpr("value AS chunk_url", place)
-        self._append_in_order(materialize(lines).where("chunk_url <> ''"), "place")
-
-    def _append_in_order(self, lines: DataFrame, order: str) -> None:
-        numbered = with_position(lines, order, "seq").selectExpr(f"seq + {self.last_seq()} AS seq", "chunk_url")
-        numbered.write.mode("append").parquet(self.folder)
+        lines = materialize(read_listing(self.spark, path, ordered=True).toDF("chunk_url", "line_no"))
+        self.append(self.next_lines(lines.where("chunk_url <> ''"), "line_no"))

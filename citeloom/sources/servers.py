@@ -10,6 +10,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.parse import quote, urlencode
@@ -130,23 +131,6 @@ class Client:
             self.sleep(DEFAULT_WAIT_SECONDS if response.retry_after is None else response.retry_after)
 
 
-def _log_ids() -> Iterator[int]:
-    """Ids that rise with the time of arrival and differ between tasks."""
-    task, micros = TaskContext.get().partitionId(), 0
-    while True:
-        micros = max(micros + 1, time.time_ns() // 1_000)
-        yield micros * MAX_PARALLEL + task
-
-
-def _offered_token(attempt: dict) -> str | None:
-    if attempt["http_status"] != 200:
-        return None
-    try:
-        return ElementTree.fromstring(attempt["body"] or "").findtext("{*}ListRecords/{*}resumptionToken") or None
-    except ElementTree.ParseError:
-        return None
-
-
 @dataclass(frozen=True)
 class OaiServer:
     """A live OAI-PMH endpoint.
@@ -178,29 +162,12 @@ class OaiServer:
 
     def fetch(self, cursors: DataFrame) -> DataFrame:
         lanes = cursors.repartition(self.client.max_parallel).sortWithinPartitions("from_day")
-        return map_rows(lanes, self._walk, SCHEMAS["oai_pages"], _PAGES_PER_BATCH)
-
-    def _walk(self, cursors: Iterator[dict]) -> Iterator[dict]:
-        page_ids = _log_ids()
-        for cursor in cursors:
-            token, sent = cursor["sent_token"], set()
-            while token not in sent and len(sent) != self.pages_per_leg:
-                sent.add(token)
-                for attempt in self.client.attempts(self._url(cursor, token)):
-                    yield cursor | attempt | {"page_id": next(page_ids), "sent_token": token}
-                if (token := _offered_token(attempt)) is None:
-                    break
-
-    def _url(self, cursor: dict, token: str | None) -> str:
-        """The opening request names format, set and window. Later ones may carry only the token."""
-        opening = {
-            "metadataPrefix": cursor["metadata_prefix"],
-            "set": cursor["set_spec"],
-            "from": cursor["from_day"],
-            "until": cursor["until_day"],
-        }
-        arguments = {"verb": "ListRecords"} | (opening if token is None else {"resumptionToken": token})
-        return f"{self.base_url}?{urlencode({name: value for name, value in arguments.items() if value})}"
+        return map_rows(
+            lanes,
+            partial(_walk, self.base_url, self.client, self.pages_per_leg),
+            SCHEMAS["oai_pages"],
+            _PAGES_PER_BATCH,
+        )
 
 
 @dataclass(frozen=True)
@@ -211,10 +178,53 @@ class RecordServer:
     client: Client = Client()
 
     def fetch(self, ids: DataFrame) -> DataFrame:
-        return materialize(map_rows(ids.repartition(self.client.max_parallel), self._download, SCHEMAS["marc_docs"]))
+        lanes = ids.repartition(self.client.max_parallel)
+        return materialize(map_rows(lanes, partial(_download, self.url_template, self.client), SCHEMAS["marc_docs"]))
+
+
+def _walk(base_url: str, client: Client, max_pages: int | None, cursors: Iterator[dict]) -> Iterator[dict]:
+    page_ids = _log_ids()
+    for cursor in cursors:
+        token, sent = cursor["sent_token"], set()
+        while token not in sent and len(sent) != max_pages:
+            sent.add(token)
+            for attempt in client.attempts(f"{base_url}?{_arguments(cursor, token)}"):
+                yield cursor | attempt | {"page_id": next(page_ids), "sent_token": token}
+            if (token := _offered_token(attempt)) is None:
+                break
+
+
+def _arguments(cursor: dict, token: str | None) -> str:
+    """The opening request names format, set and window. Later ones may carry only the token."""
+    opening = {
+        "metadataPrefix": cursor["metadata_prefix"],
+        "set": cursor["set_spec"],
+        "from": cursor["from_day"],
+        "until": cursor["until_day"],
+    }
+    arguments = {"verb": "ListRecords"} | (opening if token is None else {"resumptionToken": token})
+    return urlencode({name: value for name, value in arguments.items() if value})
 
-    def _download(self, ids: Iterator[dict]) -> Iterator[dict]:
-        fetch_ids = _log_ids()
-        for row in ids:
-            for attempt in self.client.attempts(self.url_template.format(id=quote(row["id"], safe=""))):
-                yield attempt | {"fetch_id": next(fetch_ids), "record_id": row["id"]}
+
+def _offered_token(attempt: dict) -> str | None:
+    if attempt["http_status"] != 200:
+        return None
+    try:
+        return ElementTree.fromstring(attempt["body"] or "").findtext("{*}ListRecords/{*}resumptionToken") or None
+    except ElementTree.ParseError:
+        return None
+
+
+def _download(url_template: str, client: Client, ids: Iterator[dict]) -> Iterator[dict]:
+    fetch_ids = _log_ids()
+    for row in ids:
+        for attempt in client.attempts(url_template.format(id=quote(row["id"], safe=""))):
+            yield attempt | {"fetch_id": next(fetch_ids), "record_id": row["id"]}
+
+
+def _log_ids() -> Iterator[int]:
+    """Ids that rise with the time of arrival and differ between tasks."""
+    task, micros = TaskContext.get().partitionId(), 0
+    while True:
+        micros = max(micros + 1, time.time_ns() // 1_000)
+        yield micros * MAX_PARALLEL + task

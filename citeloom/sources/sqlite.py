@@ -1,0 +1,32 @@
+"""Moving in from a SQLite file that holds the five tables."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from citeloom.sources.folders import map_rows
+from citeloom.sources.tables import CORPUS_COLUMNS, CORPUS_SCHEMAS
+
+ROW_IDS_PER_READ = 100_000
+
+
+def read_sqlite(spark: SparkSession, file: str, table: str, row_ids_per_read: int = ROW_IDS_PER_READ) -> DataFrame:
+    """One corpus table, read by ranges of row ids. Every executor must see the file under the same path."""
+    uri, columns = f"{Path(file).resolve().as_uri()}?mode=ro", CORPUS_COLUMNS[table]
+    with closing(sqlite3.connect(uri, uri=True)) as database:
+        first, last = (
+            database.execute(f"SELECT coalesce({end}(rowid), 0) FROM {table}").fetchone()[0] for end in ("min", "max")
+        )
+    as_text = ", ".join(f"CAST({column} AS text)" for column in columns)
+    select = f"SELECT {as_text} FROM {table} WHERE rowid >= ? AND rowid < ?"
+
+    def read(ranges: Iterator[dict]) -> Iterator[dict]:
+        with closing(sqlite3.connect(uri, uri=True)) as database:
+            for start in ranges:
+                for values in database.execute(select, (start["id"], start["id"] + row_ids_per_read)):
+                    yield dict(zip(columns, values))
+
+    return map_rows(spark.range(first, last + 1, row_ids_per_read), read, CORPUS_SCHEMAS[table])

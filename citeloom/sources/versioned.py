@@ -4,13 +4,15 @@
     <folder>/versions/<n>.json                               the row folders that make up version n
 
 A change writes its rows first and its version file last. Readers follow the newest version file,
-so a job that stops half way leaves nothing visible. One job writes to a folder at a time.
+so a job that stops half way leaves nothing visible. One application writes to a folder at a time;
+its jobs may change different tables side by side.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from copy import deepcopy
 from functools import partial, reduce
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -21,9 +23,11 @@ from citeloom.runtime.scratch import observed, write_and_read
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.tables import empty_table
 
+_COMMITTING = Lock()
+
 
 class ConcurrentChange(RuntimeError):
-    """Another job committed to the folder after this one had read it."""
+    """Another job changed a table after this one had read it."""
 
 
 class VersionedTables:
@@ -37,7 +41,7 @@ class VersionedTables:
             stems = (file.base_name.removesuffix(".json") for file in storage.children(f"{self.folder}/versions"))
             version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         self.version = version
-        self.contents: dict[str, dict[str, Any]] = {"written": {}, "adopted": {}, "notes": {}}
+        self.contents: dict[str, dict[str, Any]] = {"tables": {}, "notes": {}}
         if version:
             self.contents = json.loads(storage.read_bytes(self.version_file(version)))
 
@@ -53,32 +57,38 @@ class VersionedTables:
         """Small values that jobs commit along with their rows, such as how far they got."""
         return self.contents["notes"]
 
+    def location(self, table: str) -> dict[str, Any]:
+        """Where a table's rows are: at an `adopted` path, if any, and in the folders of its `writes`."""
+        return self.contents["tables"].get(table, {"adopted": None, "writes": []})
+
     def n_writes(self, table: str) -> int:
         """The number of folders that hold the table's rows; 0 for an empty table."""
-        return len(self.contents["written"].get(table, ())) + (table in self.contents["adopted"])
+        return len(self.location(table)["writes"]) + bool(self.location(table)["adopted"])
 
     def rows(self, table: str) -> DataFrame:
         """The table's rows, each with the `version` that wrote it; adopted rows have version 0."""
         schema, parts = self.schemas[table], []
-        if path := self.contents["adopted"].get(table):
+        if path := self.location(table)["adopted"]:
             parts.append(self.spark.read.schema(schema).parquet(path).selectExpr("*", "0L AS version"))
-        if writes := self.contents["written"].get(table):
+        if writes := self.location(table)["writes"]:
             base = f"{self.folder}/{table}"
             reader = self.spark.read.schema(f"{schema}, version bigint, write string").option("basePath", base)
             parts.append(reader.parquet(*(f"{base}/{write}" for write in writes)).drop("write"))
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, f"{schema}, version bigint")
 
-    def begin(self) -> "Change":
-        return Change(self)
+    def begin(self, tables: Iterable[str] | None = None) -> "Change":
+        """Start a change that reads and writes the given tables, or else all of them."""
+        return Change(self, self.schemas if tables is None else tables)
 
 
 class Change:
     """The next version in the making. Nothing of it is visible before `commit`."""
 
-    def __init__(self, tables: VersionedTables):
+    def __init__(self, tables: VersionedTables, names: Iterable[str]):
         self._tables = tables
         self._version = tables.version + 1
-        self._contents = deepcopy(tables.contents)
+        self._before = {name: tables.location(name) for name in names}
+        self._after = deepcopy(self._before)
         self.n_rows: dict[str, int] = {}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -91,27 +101,31 @@ class Change:
         n_written = counted.get["n"]
         self.n_rows[table] = self.n_rows.get(table, 0) + n_written
         if n_written:
-            self._contents["written"].setdefault(table, []).append(write)
+            self._after[table]["writes"].append(write)
         return written
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        side_by_side(self._tables.spark, [partial(self.append, table, rows) for table, rows in tables.items()])
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`append` to several tables side by side."""
+        appends = [partial(self.append, table, rows) for table, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self._tables.spark, appends)))
 
     def adopt(self, table: str, path: str) -> None:
         """Let existing Parquet files be a table's oldest rows, without copying or ever changing them."""
-        self._contents["adopted"][table] = storage.qualify(self._tables.spark, path)
+        self._after[table]["adopted"] = storage.qualify(self._tables.spark, path)
 
     def clear(self, *tables: str) -> None:
         """Leave the tables' rows so far out of the new version. Older versions keep them."""
         for table in tables:
-            self._contents["written"].pop(table, None)
-            self._contents["adopted"].pop(table, None)
+            self._after[table].update(adopted=None, writes=[])
 
     def commit(self, notes: Mapping[str, Any] | None = None) -> None:
         """Make the change visible, together with updated notes."""
-        self._contents["notes"].update(notes or {})
-        file = self._tables.version_file(self._version)
-        if storage.exists(file):
-            raise ConcurrentChange(f"{file} was written by another job.")
-        storage.write_bytes(file, json.dumps(self._contents, indent=1).encode(), f"{self._tables.folder}/_staging")
-        self._tables.version, self._tables.contents = self._version, self._contents
+        own = self._tables
+        with _COMMITTING:
+            newest = VersionedTables(own.spark, own.folder, own.schemas)
+            if changed := [name for name, location in self._before.items() if newest.location(name) != location]:
+                raise ConcurrentChange(f"Another job has changed {', '.join(changed)} in {own.folder}.")
+            contents = {"tables": newest.contents["tables"] | self._after, "notes": {**newest.notes, **(notes or {})}}
+            file = own.version_file(newest.version + 1)
+            storage.write_bytes(file, json.dumps(contents).encode(), staging=f"{own.folder}/_staging")
+            own.version, own.contents = newest.version + 1, contents

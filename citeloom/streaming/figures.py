@@ -24,7 +24,9 @@ _SCHEMAS = {
 }
 
 
-def stream_citation_counts(spark: SparkSession, references: Watch, papers: DataFrame, table_folder: str) -> StreamingQuery:
+def stream_citation_counts(
+    spark: SparkSession, references: Watch, papers: DataFrame, table_folder: str
+) -> StreamingQuery:
     """Count each stored paper's distinct citing papers while reference rows keep arriving.
 
     The stream's state is keyed by the pair of papers, so a much-cited one spreads over all state

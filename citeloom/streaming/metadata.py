@@ -24,7 +24,7 @@ def stream_ingest(spark: SparkSession, responses: Watch, corpus_folder: str, fee
     def load(batch: DataFrame, batch_id: int) -> None:
         corpus = Corpus(batch.sparkSession, corpus_folder)
         if note := unapplied_note(corpus, batch_id):
-            change = corpus.begin()
+            change = corpus.begin_feed(feed.name)
             append_new_papers(change, corpus.table(feed.table("papers")), feed, delivered(batch, feed.name))
             change.commit(note)
 
@@ -37,7 +37,7 @@ def stream_paper_changes(
     """Serve a queue of add, refresh and delete requests in the order of their `request_id`.
 
     Each batch is one commit that also notes the batch, so none is applied twice. Failed fetches go
-    to the corpus table `failed_fetches`.
+    to the corpus table `inspire_failed_fetches`.
     """
 
     def serve(batch: DataFrame, batch_id: int) -> None:
