@@ -11,10 +11,14 @@ from tests.support import builders as b
 TEXTS = [None, "", " ", "\n", "plain", " padded \n", "a & b < c 'q' \\", "two\r\nlines", "\u00e9\U0001d4a9"]
 DATES = [None, "", " ", "19uu", "2001", "2005-03", "2006-01-02", "2008", "2009-12-31", "2010", "2012x", "2013", "0999"]
 STAMPS = [None, "", "2015-12-31", "2016-01-01", "2016-01-01T08:00:00Z", "2017-01-01T23:00:00Z", "2017-01-02"]
-DOIS = [None, "", " ", "10.1/a", "10.1/A", "10.1/b 10.1/c", "\t10.1/d", "doi:10.1/a", "10.1/\u00c9", "10.1/\u00e9", "oai:x"]
+DOIS = [
+    None, "", " ", "10.1/a", "10.1/A", "10.1/b 10.1/c", "\t10.1/d", "doi:10.1/a", "10.1/\u00c9", "10.1/\u00e9", "oai:x"
+]
 LAST_NAMES = ["Vale", "Vale", "Vale", "vale", "Vale ", "Orm", "\u00d6rm", "\u00d6rm", "Pike", "Quill", "Ash", "As", ""]
 FIRST_NAMES = ["Ida", "Ida", "I.", "", "hIda", "Bo", "Bo, Jr.", "\uff5e", "\U0001d4a9"]
-FULL_NAMES = [None, "", " ", "Vale, Ida", "Vale,Ida, Jr.", "Orm", ", Bo", " , Bo", "Pike,\n Bo \nrest", "Ash,", "A\nB, C\rD"]
+FULL_NAMES = [
+    None, "", " ", "Vale, Ida", "Vale,Ida, Jr.", "Orm", ", Bo", " , Bo", "Pike,\n Bo \nrest", "Ash,", "A\nB, C\rD"
+]
 WORDS = "alpha beta gamma delta eps zeta eta theta the of".split()
 MONTHS = ["9912", "0001", "001", "0002", "0704", "0705"]
 
@@ -37,7 +41,9 @@ class _Maker(random.Random):
         return "7" if self.random() < 0.25 else self.choice(self.numbers)
 
     def eprint_mention(self) -> str | None:
-        return self.mostly(self.choice(["", "arXiv:"]) + self.choice(self.eprints), None, "", "arXiv:", "arXiv:arXiv:a:b")
+        return self.mostly(
+            self.choice(["", "arXiv:"]) + self.choice(self.eprints), None, "", "arXiv:", "arXiv:arXiv:a:b"
+        )
 
     def title(self) -> str | None:
         words = self.sample(WORDS[: self.choice([5, 10])], self.randint(3, 5)) + WORDS[: self.choice([0, 0, 9])]
@@ -45,7 +51,11 @@ class _Maker(random.Random):
 
     def marc(self, record_id: str | None) -> str:
         def field(tag, **values):
-            subfields = [(code.strip("_"), self.choice(texts)) for code, texts in values.items() for _ in range(self.mostly(1, 2))]
+            subfields = [
+                (code.strip("_"), self.choice(texts))
+                for code, texts in values.items()
+                for _ in range(self.mostly(1, 2))
+            ]
             return tag, self.sample(subfields, len(subfields))
 
         fields = [
@@ -57,17 +67,31 @@ class _Maker(random.Random):
             *self.some(lambda: field("520", a=TEXTS), 1),
             *self.some(lambda: field("024", a=DOIS), 2),
             *self.some(lambda: field("037", _9=["arXiv", "arXiv", "x", None], a=[self.eprint_mention()], c=TEXTS), 2),
-            *self.some(lambda: field(self.choice(["961", "502", "269", "260", "773"]), x=DATES, d=DATES, c=DATES, y=DATES), 2),
-            *self.some(lambda: field("999", _0=[self.number(), self.number(), None, ""], r=[self.eprint_mention()], a=DOIS), 4),
+            *self.some(
+                lambda: field(self.choice(["961", "502", "269", "260", "773"]), x=DATES, d=DATES, c=DATES, y=DATES), 2
+            ),
+            *self.some(
+                lambda: field("999", _0=[self.number(), self.number(), None, ""], r=[self.eprint_mention()], a=DOIS), 4
+            ),
         ]
-        return b.marc(self.mostly(record_id, self.number(), None, ""), *self.sample(fields, len(fields)), prefix=self.mostly("", "m:"))
+        return b.marc(
+            self.mostly(record_id, self.number(), None, ""),
+            *self.sample(fields, len(fields)),
+            prefix=self.mostly("", "m:"),
+        )
 
     def eprint(self, paper_id: str) -> str:
         def author():
-            return "".join(b.element(name, self.choice(TEXTS)) for name in ("keyname", "forenames", "affiliation", "affiliation"))
+            return "".join(
+                b.element(name, self.choice(TEXTS)) for name in ("keyname", "forenames", "affiliation", "affiliation")
+            )
 
-        values = {name: self.choice(TEXTS) for name in ("title", "abstract", "comments", "categories", "created", "other")}
-        return b.eprint(self.mostly(paper_id, paper_id, None, ""), *self.some(author, 3), doi=self.choice(DOIS), **values)
+        values = {
+            name: self.choice(TEXTS) for name in ("title", "abstract", "comments", "categories", "created", "other")
+        }
+        return b.eprint(
+            self.mostly(paper_id, paper_id, None, ""), *self.some(author, 3), doi=self.choice(DOIS), **values
+        )
 
     def record(self, feed: str) -> str:
         paper = self.choice(self.eprints) if feed == "arxiv" else self.number()
@@ -75,7 +99,9 @@ class _Maker(random.Random):
             self.mostly(self.eprint(paper) if feed == "arxiv" else self.marc(paper), None, "", self.eprint(paper)),
             identifier=self.mostly(f"oai:example:{paper}", None, "", f"oai:{paper}"),
             datestamp=self.choice(STAMPS),
-            sets=self.some(lambda: self.choice(["physics:hep-th", "physics:hep-thx", "INSPIRE:HEP", "INSPIRE:HEP:a", ""]), 2),
+            sets=self.some(
+                lambda: self.choice(["physics:hep-th", "physics:hep-thx", "INSPIRE:HEP", "INSPIRE:HEP:a", ""]), 2
+            ),
             status=self.mostly(None, "deleted", "deleted", "Deleted"),
         )
 
@@ -92,19 +118,30 @@ class _Maker(random.Random):
             chain = []
             for sent, offered in zip(tokens, [*tokens[1:], self.choice([None, "", None, "lost", *tokens[-3:]])]):
                 body = b.page(*self.some(lambda: self.record(feed), 4), token=offered)
-                broken = [None, body[:-20], body + "x", "<html><p>busy</p></html>", b.error_page("badResumptionToken", "x")]
+                broken = [
+                    None, body[:-20], body + "x", "<html><p>busy</p></html>", b.error_page("badResumptionToken", "x")
+                ]
                 attempts = self.some(lambda: (503, self.mostly(None, body)), self.mostly(0, 3))
                 if harvest >= 2 and self.random() < 0.25:
-                    attempts.append(self.choice([(500, body), (200, b.error_page("noRecordsMatch")), (200, self.choice(broken))]))
-                attempts += [(200, body), *self.some(lambda: (self.choice([200, 503]), self.choice([body, *broken])), self.mostly(0, 2))]
+                    attempts.append(
+                        self.choice([(500, body), (200, b.error_page("noRecordsMatch")), (200, self.choice(broken))])
+                    )
+                attempts += [
+                    (200, body),
+                    *self.some(lambda: (self.choice([200, 503]), self.choice([body, *broken])), self.mostly(0, 2)),
+                ]
                 chain += [(sent, status, text) for status, text in attempts]
             for _ in range(self.randint(0, 4)):
                 chain.insert(self.randrange(len(chain)), chain.pop())
             for nth, (sent, status, text) in enumerate(chain):
                 page_id = (nth << 22) + harvest - 3
-                columns = {"feed": feed, "harvest_id": harvest, "http_status": status, "retry_after": self.choice([None, 0, 7])}
+                columns = {
+                    "feed": feed, "harvest_id": harvest, "http_status": status, "retry_after": self.choice([None, 0, 7])
+                }
                 fetched_at = datetime(2016, 1, 29, 23) + timedelta(hours=nth)
-                rows.append(b.logged(page_id, text, sent, fetched_at=fetched_at, **columns, **(window if nth < 2 else {})))
+                rows.append(
+                    b.logged(page_id, text, sent, fetched_at=fetched_at, **columns, **(window if nth < 2 else {}))
+                )
         return self.sample(rows, len(rows))
 
     def fetches(self) -> list[tuple]:
@@ -113,11 +150,21 @@ class _Maker(random.Random):
             asked = self.number()
             body = b.document(self.marc(asked), *self.some(lambda: self.marc("8"), 1))
             body = self.mostly(body, body, None, body[:-9], b.document())
-            rows.append((fetch_id, asked, datetime(2017, 1, 1), self.mostly(200, 503, 503, 404), self.choice([None, 5]), body))
+            rows.append(
+                (fetch_id, asked, datetime(2017, 1, 1), self.mostly(200, 503, 503, 404), self.choice([None, 5]), body)
+            )
         return rows
 
     def file_name(self) -> str:
-        stem = self.mostly(self.choice(self.eprints).replace("/", ""), "hep-ph9912001", "hep-thx1", "HEP-TH1", "._0704.0001", "_x", "\u00e9 %41")
+        stem = self.mostly(
+            self.choice(self.eprints).replace("/", ""),
+            "hep-ph9912001",
+            "hep-thx1",
+            "HEP-TH1",
+            "._0704.0001",
+            "_x",
+            "\u00e9 %41",
+        )
         return stem + self.mostly(".pdf", "v2.pdf", ".pdf.bak", ".PDF", ".pdf.pdf", ".txt")
 
     def archive(self, month: str) -> bytes | None:
@@ -126,7 +173,9 @@ class _Maker(random.Random):
             return folder + self.file_name(), self.mostly(self.randbytes(self.randint(1, 700)), b"", None)
 
         whole = b.tar((f"{month}/", None), *self.some(member, 9))
-        return self.mostly(whole, None, b"", b"<Error/>", b.tar((f"{month}/hep-th1.pdf", b"1"), ("x.pdf", bytes(900)))[:1700])
+        return self.mostly(
+            whole, None, b"", b"<Error/>", b.tar((f"{month}/hep-th1.pdf", b"1"), ("x.pdf", bytes(900)))[:1700]
+        )
 
     def files(self) -> dict[str, list]:
         chunks = [(b.chunk_url(month, number), month) for month in MONTHS for number in range(4)]
@@ -134,20 +183,35 @@ class _Maker(random.Random):
         source = [f"2017-01-01 10:00   5  {url}{self.mostly('', '.md5', chr(13))}" for url in self.choices(urls, k=40)]
         source += ["", "WARNING: restart", "  DIR s3://bulk.example/pdf/", "s3://x/odd.tar", f"s3://a.tar {urls[0]}"]
         own = [
-            f"{self.mostly('', ' ')}2017-01-01 10:00 {self.mostly(self.randint(0, 99), '9' * 16, '007')}  s3://{self.mostly('own', 'b')}/"
-            f"{self.mostly('pdfs/', '', '/', 'pdfs/old pdfs/', 'in/')}{self.file_name()}{self.mostly('', '', chr(13))}"
+            f"{self.mostly('', ' ')}2017-01-01 10:00 {self.mostly(self.randint(0, 99), '9' * 16, '007')}"
+            f"  s3://{self.mostly('own', 'b')}/{self.mostly('pdfs/', '', '/', 'pdfs/old pdfs/', 'in/')}"
+            f"{self.file_name()}{self.mostly('', '', chr(13))}"
             for _ in range(60)
         ]
-        own += ["  DIR s3://own/pdfs/", "bare.pdf", f"2017-01-01 10:00 9 s3://own/compressed_pdfs/{self.choice(MONTHS)}.tbz"]
+        own += [
+            "  DIR s3://own/pdfs/", "bare.pdf", f"2017-01-01 10:00 9 s3://own/compressed_pdfs/{self.choice(MONTHS)}.tbz"
+        ]
         lines = [("source", line) for line in source] + [("own", line) for line in own] + [("other", own[0])]
         folders = [f"{month}/" for month in MONTHS[:5]] * 2 + ["", "inbox/", "0001/old/"]
-        stamps = ["arXiv:1 [hep-th] x", "xarXiv:1 hep-th", "arXiv:hep-th/1\r", "\u00e9arXiv: hep-th\u00e9", "arXiv:2 [hep-thx]", "a\rb", ""]
+        stamps = [
+            "arXiv:1 [hep-th] x",
+            "xarXiv:1 hep-th",
+            "arXiv:hep-th/1\r",
+            "\u00e9arXiv: hep-th\u00e9",
+            "arXiv:2 [hep-thx]",
+            "a\rb",
+            "",
+        ]
         return {
             "store_listing": [(3 * n, *line) for n, line in enumerate(self.sample(lines, len(lines)))],
             "pdf_chunks": [(url, self.archive(month)) for url, month in self.sample(chunks, 22)],
             "chunk_ledger": list(zip(self.sample(range(-5, 99), 10), self.choices(urls, k=10))),
             "pdf_files": [
-                (path, self.randbytes(self.choice([0, 5, 512, 999])), self.mostly("\n".join(self.sample(stamps, 2)), None, ""))
+                (
+                    path,
+                    self.randbytes(self.choice([0, 5, 512, 999])),
+                    self.mostly("\n".join(self.sample(stamps, 2)), None, ""),
+                )
                 for path in sorted({self.choice(folders) + self.file_name() for _ in range(70)})
             ],
         }
@@ -157,29 +221,63 @@ class _Maker(random.Random):
         created = [None, "", "2007-13-01", "2007-04-02", "2007-05", "2008-03-31", "2008-04-01", "2008-05-01"]
         categories = [None, "", "hep-th", " hep-th gr-qc\nhep-th", "gr-qc hep-th", "HEP-TH"]
         places = [None, "", " ", "Made-up U", " made-up  u\n", "\u00c9cole X", "\u00e9cole x"]
-        references = [(self.number(), self.mostly(self.number(), None, "900", "901", self.number())) for _ in range(130)]
-        references += [(citing, cited) for citing in self.sample(self.numbers, 14) for cited in self.sample(self.numbers[:7], 5)]
+        references = [
+            (self.number(), self.mostly(self.number(), None, "900", "901", self.number())) for _ in range(130)
+        ]
+        references += [
+            (citing, cited) for citing in self.sample(self.numbers, 14) for cited in self.sample(self.numbers[:7], 5)
+        ]
         kinds = ["add", "refresh", "delete"] * 4 + ["lookup", "author"] * 2 + ["neighbors"]
         requests = [
-            (request_id, kind, self.mostly(pick(self.eprints) if kind == "lookup" else self.number(), None, "", "3", "4"))
+            (
+                request_id,
+                kind,
+                self.mostly(pick(self.eprints) if kind == "lookup" else self.number(), None, "", "3", "4"),
+            )
             for request_id, kind in zip(self.sample(range(999), 140), self.choices(kinds, k=140))
         ]
         return self.files() | {
             "oai_pages": self.responses(),
             "marc_docs": self.fetches(),
             "arxiv_papers": [
-                (paper, pick(TEXTS), self.title(), pick(STAMPS[:5]), pick(TEXTS), pick(categories), pick(created), pick(DOIS), pick(TEXTS))
+                (
+                    paper,
+                    pick(TEXTS),
+                    self.title(),
+                    pick(STAMPS[:5]),
+                    pick(TEXTS),
+                    pick(categories),
+                    pick(created),
+                    pick(DOIS),
+                    pick(TEXTS),
+                )
                 for paper in self.sample(self.eprints, 18)
             ],
             "arxiv_authors": [
-                (pick([None, *FIRST_NAMES]), pick([None, *LAST_NAMES]), pick(places), self.mostly(pick(self.eprints), self.eprints[0]))
+                (
+                    pick([None, *FIRST_NAMES]),
+                    pick([None, *LAST_NAMES]),
+                    pick(places),
+                    self.mostly(pick(self.eprints), self.eprints[0]),
+                )
                 for _ in range(80)
             ],
             "inspire_papers": [
-                (paper, pick([None, self.eprint_mention()]), pick(categories), self.title(), pick(STAMPS[:5]), pick(TEXTS), pick(DATES), pick(DOIS))
+                (
+                    paper,
+                    pick([None, self.eprint_mention()]),
+                    pick(categories),
+                    self.title(),
+                    pick(STAMPS[:5]),
+                    pick(TEXTS),
+                    pick(DATES),
+                    pick(DOIS),
+                )
                 for paper in self.sample(self.numbers, 42)
             ],
             "inspire_authors": [(pick(FIRST_NAMES), pick(LAST_NAMES), self.number()) for _ in range(150)],
             "inspire_references": references,
-            "paper_requests": [(*request, pick([None, *LAST_NAMES]), pick([None, None, *FIRST_NAMES])) for request in requests],
+            "paper_requests": [
+                (*request, pick([None, *LAST_NAMES]), pick([None, None, *FIRST_NAMES])) for request in requests
+            ],
         }

@@ -35,7 +35,9 @@ def citation_pagerank(rows, truth: ByHand):
 
 
 def approx_authors_per_year(rows, truth: ByHand):
-    yearly = grouped((truth.years[paper], author) for author, paper in truth.authorships if truth.years[paper] is not None)
+    yearly = grouped(
+        (truth.years[paper], author) for author, paper in truth.authorships if truth.years[paper] is not None
+    )
     so_far = set()
     for year, row in sorted(_one_row_each(rows, yearly).items()):
         so_far.update(yearly[year])
@@ -78,10 +80,14 @@ def approx_citation_reach(rows, truth: ByHand):
 def citation_communities(rows, truth: ByHand):
     community = {paper: row.community for paper, row in _one_row_each(rows, truth.years).items()}
     members = grouped((name, paper) for paper, name in community.items())
-    assert all((row.community, row.n_papers) == (min(members[row.community]), len(members[row.community])) for row in rows)
+    assert all(
+        (row.community, row.n_papers) == (min(members[row.community]), len(members[row.community])) for row in rows
+    )
     if (n := len(truth.citations)) > 5000:
         inside = sum(community[citing] == community[cited] for citing, cited in truth.citations) / n
-        by_chance = sum((ends / 2 / n) ** 2 for ends in Counter(community[end] for pair in truth.citations for end in pair).values())
+        by_chance = sum(
+            (ends / 2 / n) ** 2 for ends in Counter(community[end] for pair in truth.citations for end in pair).values()
+        )
         assert inside > 0.5 and inside - by_chance > 0.4
 
 
@@ -107,7 +113,9 @@ def predict_category(rows, truth: ByHand):
     labels = {row[0]: row[2] or None for row in truth.table("inspire_papers")}
     trained = Counter(row.label for row in rows if row.split == "train")
     for paper, row in _one_row_each(rows, labels).items():
-        assert (row.split, row.label) == (_split(paper, labels[paper]), labels[paper]) and row.predicted in (trained or [None])
+        assert (row.split, row.label) == (_split(paper, labels[paper]), labels[paper]) and row.predicted in (
+            trained or [None]
+        )
     held_out = [row for row in rows if row.split == "test"]
     if len(held_out) >= 80:
         commonest = trained.most_common(1)[0][0]
@@ -131,8 +139,12 @@ def abstract_topics(rows, truth: ByHand):
 
 
 def forecast_citations(rows, truth: ByHand):
-    citing_years = grouped((cited, truth.years[citing]) for citing, cited in truth.citations if truth.years[citing] is not None)
-    for paper, row in _one_row_each(rows, [p for p, year in truth.years.items() if year is not None and year <= 2009]).items():
+    citing_years = grouped(
+        (cited, truth.years[citing]) for citing, cited in truth.citations if truth.years[citing] is not None
+    )
+    for paper, row in _one_row_each(
+        rows, [p for p, year in truth.years.items() if year is not None and year <= 2009]
+    ).items():
         assert row.n_past == sum(year <= 2009 for year in citing_years[paper])
         assert row.n_future == sum(2010 <= year <= 2012 for year in citing_years[paper])
         assert 0 <= row.predicted < math.inf

@@ -27,7 +27,9 @@ def arrow_table(schema: str, rows) -> pa.Table:
     """Rows given as dicts or as tuples; columns that a row leaves out are null."""
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS.get(schema, schema).split(", "))]
     names = [name for name, _ in fields]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], pa.schema(fields))
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], pa.schema(fields)
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -50,7 +52,9 @@ def element(name: str, text: str | None, attributes: str = "") -> str:
 
 def marc(record_id: str | None, *fields, prefix: str = "") -> str:
     """A MARC record from (tag, [(code, text), ...]) fields."""
-    content = element(f"{prefix}controlfield", "x", ' tag="005"') + element(f"{prefix}controlfield", record_id, ' tag="001"')
+    content = element(f"{prefix}controlfield", "x", ' tag="005"') + element(
+        f"{prefix}controlfield", record_id, ' tag="001"'
+    )
     for tag, subfields in fields:
         inner = "".join(element(f"{prefix}subfield", text, f' code="{code}"') for code, text in subfields)
         content += f'\n<{prefix}datafield tag="{tag}" ind1=" ">{inner}</{prefix}datafield>'
@@ -72,7 +76,8 @@ def record(payload: str | None, identifier="oai:example:0", datestamp="2020-01-0
     header = element("identifier", identifier) + element("datestamp", datestamp)
     header += "".join(element("setSpec", name) for name in sets)
     marked = f' status="{status}"' if status else ""
-    return f"<record><header{marked}>{header}</header>{'' if payload is None else f'<metadata>{payload}</metadata>'}</record>"
+    metadata = "" if payload is None else f"<metadata>{payload}</metadata>"
+    return f"<record><header{marked}>{header}</header>{metadata}</record>"
 
 
 def response(content: str) -> str:
@@ -93,8 +98,12 @@ def document(*records: str) -> str:
 
 def logged(page_id: int, body: str | None, sent_token: str | None = None, **columns) -> dict:
     """A row of `oai_pages`."""
-    defaults = {"feed": "inspire", "harvest_id": 1, "set_spec": "INSPIRE:HEP", "from_day": "2020-01-01", "http_status": 200}
-    return defaults | {"fetched_at": datetime(2020, 2, 1), "page_id": page_id, "body": body, "sent_token": sent_token} | columns
+    defaults = {
+        "feed": "inspire", "harvest_id": 1, "set_spec": "INSPIRE:HEP", "from_day": "2020-01-01", "http_status": 200
+    }
+    return defaults | {
+        "fetched_at": datetime(2020, 2, 1), "page_id": page_id, "body": body, "sent_token": sent_token
+    } | columns
 
 
 def chunk_url(month: str, number: int = 1) -> str:

@@ -155,7 +155,10 @@ class Record:
     def authors(self) -> list[tuple]:
         if self.feed == "arxiv":
             listed = children(self.payload, "authors", "author")
-            return [tuple(self._stored(author, name) for name in ("forenames", "keyname", "affiliation")) for author in listed]
+            return [
+                tuple(self._stored(author, name) for name in ("forenames", "keyname", "affiliation"))
+                for author in listed
+            ]
         names = [name for author in self.fields("100")[:1] + self.fields("700") for name in coded(author, "a")[:1]]
         parts = [(name, "", "") if name.startswith(",") else name.partition(",") for name in names]
         return [(rest.lstrip().split("\n")[0].strip(), surname.strip()) for surname, _, rest in parts]
@@ -234,7 +237,12 @@ class _Feeds(_Tables):
             row["error"] = first(e.get("code") for e in children(root, "error") if row["state"] == "no_list")
             row["wait"] = (30 if row["retry_after"] is None else row["retry_after"]) * (row["http_status"] == 503)
             row["records"] = [
-                Record(row["feed"], (row["page_id"], pos), first(children(node, "header")), first(children(node, "metadata")))
+                Record(
+                    row["feed"],
+                    (row["page_id"], pos),
+                    first(children(node, "header")),
+                    first(children(node, "metadata")),
+                )
                 for pos, node in enumerate(children(root, "ListRecords", "record"))
             ]
         return log
@@ -250,10 +258,14 @@ class _Feeds(_Tables):
         return [record for record in self._records(feed) if record.id and not record.deleted]
 
     def _first_versions(self) -> list[Record]:
-        return [versions[0] for versions in grouped((record.id, record) for record in self._identified("inspire")).values()]
+        return [
+            versions[0] for versions in grouped((record.id, record) for record in self._identified("inspire")).values()
+        ]
 
     def _marc_records(self) -> list[tuple[str, Record]]:
-        documents = [Record("inspire", (row[0], 0), None, parse(row[5])) for row in self._rows("marc_docs") if row[3] == 200]
+        documents = [
+            Record("inspire", (row[0], 0), None, parse(row[5])) for row in self._rows("marc_docs") if row[3] == 200
+        ]
         both = [("page", record) for record in self._records("inspire")] + [("doc", record) for record in documents]
         return [(origin, record) for origin, record in both if record.payload is not None]
 
@@ -321,14 +333,18 @@ class _Feeds(_Tables):
             opening, end = rows[0], self._walk(rows)[-1][0]
             until = str(opening["fetched_at"].date()) if opening["until_day"] is None else opening["until_day"]
             try:
-                days = range(date.fromisoformat(opening["from_day"]).toordinal(), date.fromisoformat(until).toordinal() + 1)
+                days = range(
+                    date.fromisoformat(opening["from_day"]).toordinal(), date.fromisoformat(until).toordinal() + 1
+                )
             except ValueError:
                 continue
             spanned[opening["feed"]].update(days)
             if end["state"] == "done" or end["error"] == "noRecordsMatch":
                 covered[opening["feed"]].update(days)
         for feed, days in spanned.items():
-            for is_covered, run in groupby(range(min(days, default=1), max(days, default=0) + 1), covered[feed].__contains__):
+            for is_covered, run in groupby(
+                range(min(days, default=1), max(days, default=0) + 1), covered[feed].__contains__
+            ):
                 if not is_covered:
                     start, *rest = map(date.fromordinal, run)
                     yield feed, start, start + timedelta(len(rest)), len(rest) + 1
@@ -336,7 +352,9 @@ class _Feeds(_Tables):
     def stream_feed_health(self):
         def figures(row):
             status = row["http_status"]
-            return 1, status == 503, row["wait"], status not in (200, 503), row["state"] == "corrupt", len(row["records"])
+            return 1, status == 503, row["wait"], status not in (200, 503), row["state"] == "corrupt", len(
+                row["records"]
+            )
 
         days = grouped(((row["feed"], row["fetched_at"].date()), figures(row)) for row in self._log)
         return [(*day, *map(sum, zip(*rows))) for day, rows in days.items()]
@@ -365,7 +383,9 @@ class _Feeds(_Tables):
                 stored = row[DATESTAMP_AT[feed]]
                 if newer := [r for r in delivered[paper] if (r.head("datestamp") or "") > (stored or "")]:
                     last = max(newer, key=lambda r: (r.head("datestamp"), r.place))
-                    yield feed, paper, stored, last.head("datestamp"), len(newer), "delete" if last.deleted else "refresh"
+                    yield feed, paper, stored, last.head(
+                        "datestamp"
+                    ), len(newer), "delete" if last.deleted else "refresh"
 
     def arxiv_paper_rows(self):
         return [(*r.place, *r.paper) for r in self._identified("arxiv")]
@@ -391,7 +411,14 @@ class _Feeds(_Tables):
 
     def publication_dates(self):
         return [
-            (origin, *r.place, r.id, r.head("datestamp"), first(r.values(*DATE_PATHS)), first(filter(r.values, DATE_PATHS)))
+            (
+                origin,
+                *r.place,
+                r.id,
+                r.head("datestamp"),
+                first(r.values(*DATE_PATHS)),
+                first(filter(r.values, DATE_PATHS)),
+            )
             for origin, r in self._marc_records()
         ]
 
@@ -404,7 +431,9 @@ class _Feeds(_Tables):
         )
         for path, found in uses.items():
             per_record, values = Counter(place for place, _ in found), [value for _, value in found]
-            yield *path, len(per_record), len(values), values.count(None), len(set(values) - {None}), max(per_record.values())
+            yield *path, len(per_record), len(values), values.count(None), len(set(values) - {None}), max(
+                per_record.values()
+            )
 
     def top_cited_from_pages(self):
         shelf = Shelf("inspire", {}, Counter(), grouped([])).offer_all(self._records("inspire"))
@@ -414,11 +443,15 @@ class _Feeds(_Tables):
 
     def resolve_references(self):
         papers = sorted(self._rows("inspire_papers"))
-        by_eprint, by_doi = grouped((bare(row[1]), row[0]) for row in papers), grouped((fold(row[7]), row[0]) for row in papers)
+        by_eprint, by_doi = grouped((bare(row[1]), row[0]) for row in papers), grouped(
+            (fold(row[7]), row[0]) for row in papers
+        )
         for record in self._first_versions():
             for number, cited in enumerate(record.fields("999")):
                 eprint, doi = bare(first(coded(cited, "r"))), fold(first(coded(cited, "a"), "").removeprefix("doi:"))
-                matches = [(paper, "eprint") for paper in by_eprint[eprint] if eprint] + [(paper, "doi") for paper in by_doi[doi] if doi]
+                matches = [(paper, "eprint") for paper in by_eprint[eprint] if eprint] + [
+                    (paper, "doi") for paper in by_doi[doi] if doi
+                ]
                 if not any(coded(cited, "0")):
                     yield record.id, number, *first(matches, (None, None))
 
@@ -434,12 +467,16 @@ class _Changes(_Feeds):
             for rows in self._harvests.values()
             if rows[0]["feed"] == feed and (rows[0]["until_day"] is None or rows[0]["until_day"] >= start)
         ]
-        return self._shelf(feed).offer_all(record for rows in due for answer, *_ in self._walk(rows) for record in answer["records"])
+        return self._shelf(feed).offer_all(
+            record for rows in due for answer, *_ in self._walk(rows) for record in answer["records"]
+        )
 
     @cached_property
     def _fetchable(self) -> dict:
         answers = {row[1]: row for row in sorted(self._rows("marc_docs"), reverse=True) if row[3] != 503}
-        records = {asked: Record("inspire", (row[0],), None, parse(row[5])) for asked, row in answers.items() if row[3] == 200}
+        records = {
+            asked: Record("inspire", (row[0],), None, parse(row[5])) for asked, row in answers.items() if row[3] == 200
+        }
         return {asked: record for asked, record in records.items() if record.id}
 
     def _fetch(self, ids) -> list[Record]:
@@ -486,7 +523,9 @@ class _Changes(_Feeds):
         shelf = self._refreshed(self._shelf("inspire"), dateless)
         for paper in dateless:
             if row := shelf.papers.get(paper):
-                outcome = "fetch_failed" if paper not in self._fetchable else "still_dateless" if row[6] is None else "dated"
+                outcome = "fetch_failed" if paper not in self._fetchable else "still_dateless" if row[
+                    6
+                ] is None else "dated"
                 yield paper, outcome, row[6], row[4], *shelf.counts(paper)
             else:
                 yield paper, "removed", None, None, 0, 0
@@ -498,7 +537,9 @@ class _Changes(_Feeds):
             missing = {target for paper in stored for target in shelf.references[paper]} - stored - asked
             asked |= missing
             added = set(shelf.offer_all(self._fetch(missing)).papers) - stored
-            yield from ((paper, wave, shelf.papers[paper][3], shelf.papers[paper][6], shelf.counts(paper)[1]) for paper in added)
+            yield from (
+                (paper, wave, shelf.papers[paper][3], shelf.papers[paper][6], shelf.counts(paper)[1]) for paper in added
+            )
 
     def _merged(self, feed):
         shelf = self._shelf(feed)
@@ -508,7 +549,10 @@ class _Changes(_Feeds):
             if (newest.head("datestamp") or "") >= stored.get(paper, ""):
                 shelf.remove(paper, even_unstored=True)
                 shelf.offer(newest)
-        return [(*row, "kept" if not added else "updated" if row[0] in stored else "inserted") for *row, added in shelf.overview()]
+        return [
+            (*row, "kept" if not added else "updated" if row[0] in stored else "inserted")
+            for *row, added in shelf.overview()
+        ]
 
     def upsert_arxiv_revisions(self):
         return self._merged("arxiv")
@@ -533,7 +577,9 @@ class _Files(_Changes):
         for url, packed in sorted(self._rows("pdf_chunks")):
             try:
                 with tarfile.open(fileobj=io.BytesIO(packed or b"")) as archive:
-                    members = [(nth, m.name, archive.extractfile(m).read()) for nth, m in enumerate(archive) if m.isfile()]
+                    members = [
+                        (nth, m.name, archive.extractfile(m).read()) for nth, m in enumerate(archive) if m.isfile()
+                    ]
             except tarfile.TarError:
                 continue
             readable[url] = [member for member in members if ".pdf" in member[1]]
@@ -545,7 +591,11 @@ class _Files(_Changes):
         return sorted(listed.intersection(self._archives) - {url for _, url in self._rows("chunk_ledger")})
 
     def archive_members(self):
-        return [(url, nth, path, *digest(content)) for url, members in self._archives.items() for nth, path, content in members]
+        return [
+            (url, nth, path, *digest(content))
+            for url, members in self._archives.items()
+            for nth, path, content in members
+        ]
 
     def route_files(self, eprints=None):
         eprints = eprints or self._shelf("arxiv").papers
@@ -557,7 +607,11 @@ class _Files(_Changes):
 
     def _kept(self, eprints=None) -> list[tuple]:
         pending = set(self._newly_finished())
-        return [(path, name, url, size, sha) for url, _, path, size, sha, _, _, name in self.route_files(eprints) if name and url in pending]
+        return [
+            (path, name, url, size, sha)
+            for url, _, path, size, sha, _, _, name in self.route_files(eprints)
+            if name and url in pending
+        ]
 
     def publish_pdfs(self, eprints=None):
         return list({name: (name, *origin) for _, name, *origin in self._kept(eprints)}.values())
@@ -577,14 +631,20 @@ class _Files(_Changes):
         eprints = self._harvested("arxiv")
         named = Counter(bare(row[1]) for row in self._harvested("inspire").papers.values())
         published = {row[0]: row[-1] for row in self.publish_pdfs(eprints.papers)}
-        return [(paper, paper in eprints.written, named[paper], published.get(paper.replace("/", "") + ".pdf")) for paper in eprints.papers]
+        return [
+            (paper, paper in eprints.written, named[paper], published.get(paper.replace("/", "") + ".pdf"))
+            for paper in eprints.papers
+        ]
 
 
 class _Graphs(_Tables):
     @cached_property
     def years(self) -> dict:
         """The publication year, or None, of every stored catalogue paper."""
-        return {row[0]: int(row[6][:4]) if re.match("[0-9]{4}", row[6] or "") else None for row in self._rows("inspire_papers")}
+        return {
+            row[0]: int(row[6][:4]) if re.match("[0-9]{4}", row[6] or "") else None
+            for row in self._rows("inspire_papers")
+        }
 
     @cached_property
     def citations(self) -> set:
@@ -592,7 +652,11 @@ class _Graphs(_Tables):
 
     @cached_property
     def authorships(self) -> set:
-        return {((last, given), paper) for given, last, paper in self._rows("inspire_authors") if last and paper in self.years}
+        return {
+            ((last, given), paper)
+            for given, last, paper in self._rows("inspire_authors")
+            if last and paper in self.years
+        }
 
     def citation_components(self):
         return [(paper, min(island), len(island)) for paper, island in islands(self.years, self.citations).items()]

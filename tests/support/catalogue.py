@@ -1,24 +1,17 @@
 """Every query of the library, and the way in which its result is checked."""
 
-import inspect
 from functools import cache
 from pathlib import Path
 
 import duckdb
 
-from citeloom.queries import authors, catalog, citations, corpus, feeds, files, learning, streams
+from citeloom.cli import QUERIES
+from citeloom.queries import authors, catalog, citations, corpus, feeds, files, streams
 from citeloom.sources.tables import SCHEMAS
 from tests.support import bounds
 from tests.support.by_hand import ByHand
 from tests.support.sessions import assert_same_rows
 
-QUERIES = {
-    name: function
-    for module in (authors, catalog, citations, corpus, feeds, files, learning, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 SQL = {
     authors.affiliation_impact: authors.AFFILIATION_IMPACT_SQL,
     authors.author_metrics: authors.AUTHOR_METRICS_SQL,

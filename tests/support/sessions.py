@@ -12,7 +12,10 @@ def local_session(shared_folder: Path) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
+        # The tests are short, so the optimizing compiler would cost more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.sql.codegen.cache.maxEntries": "5000",
         CHECKPOINT_DIR: str(shared_folder),
     }
@@ -21,11 +24,11 @@ def local_session(shared_folder: Path) -> SparkSession:
     return spark
 
 
-def without_broadcasts(spark: SparkSession) -> SparkSession:
+def without_broadcasts(spark: SparkSession, adaptive: bool = False) -> SparkSession:
     """A session in which small tables take the paths of large ones: no broadcasts, and nearly every key hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set(ROWS_PER_SLICE, "3")
     return session
