@@ -216,9 +216,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("merge", CORPUS, _argument("pages", "a saved response or a folder of them"), FEED, SUBJECTS)
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the revisions and deletion notices in saved responses."""
-    return load.merge_revisions(
-        spark, read_pages(spark, args.pages), args.corpus, _feed(args)
-    ).groupBy("outcome").count()
+    papers = load.merge_revisions(spark, read_pages(spark, args.pages), args.corpus, _feed(args))
+    return papers.groupBy("outcome").count()
 
 
 @_command("add", CORPUS, IDS, *RECORD_SOURCE)
@@ -345,6 +344,17 @@ def _import_ledger(spark: SparkSession, args: Namespace) -> None:
     Ledger(spark, args.ledger).import_text(args.text)
 
 
+@_command(
+    "list",
+    _argument("store", "the folder or bucket to list"),
+    NEW_FOLDER,
+    _argument("--url-prefix", "what the listed URLs start with, such as s3://bucket/pdf"),
+)
+def _list(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a text listing of a store."""
+    return reports.write_listing(spark, args.store, args.folder, args.url_prefix)
+
+
 @_command("pdf-catalog", OWN_LISTING, NEW_FOLDER)
 def _pdf_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the lines, public URLs and ids of the published PDFs."""

@@ -57,5 +57,5 @@ def non_empty(text: Column | str) -> Column:
 
 
 def sql_literal(value: str) -> str:
-    """A Python string as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a Spark SQL string literal, in which not even a `${variable}` is replaced."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"

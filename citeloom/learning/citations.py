@@ -1,6 +1,6 @@
 """Learning from the citation graph."""
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,10 @@ from citeloom.operators.citations import citations_per_year, paper_years, times_
 from citeloom.operators.communities import find_communities
 from citeloom.runtime.ordering import top_per_group, with_position
 from citeloom.runtime.scratch import materialize, materialize_counting
-from citeloom.runtime.skew import spread_join
+from citeloom.runtime.skew import deal_out, spread_join
+
+# A paper with a huge reference list looks far down a ranking, which many tasks then share.
+_SLOTS_PER_ROW = 1_000
 
 
 def forecast_citations(papers: DataFrame, references: DataFrame, last_year: int, horizon: int = 3) -> DataFrame:
@@ -20,43 +23,47 @@ def forecast_citations(papers: DataFrame, references: DataFrame, last_year: int,
     a forecast. It is a linear regression on logarithms, which one much-cited paper cannot bend.
     `n_past` and `n_future` are the true counts, to judge the forecast by.
     """
-
-    def cited(first: str, last: str) -> str:
-        return f"coalesce(sum(n_citations) FILTER (WHERE citing_year BETWEEN {first} AND {last}), 0)"
-
-    features = {
-        "overall": f"log1p({cited('0', 'now')})",
-        "lately": f"log1p({cited(f'now - {horizon - 1}', 'now')})",
-        "before": f"log1p({cited(f'now - {2 * horizon - 1}', f'now - {horizon}')})",
-        "latest": f"log1p({cited('now', 'now')})",
-        "per_year": f"log1p({cited('0', 'now')} / (now - pub_year + 1))",
-        "age": "log1p(now - pub_year)",
-        "youth": "1 / (now - pub_year + 1)",
-    }
-    standpoints = paper_years(papers).join(citations_per_year(papers, references), "id", "left")
-    standpoints = standpoints.selectExpr("*", f"explode(array({last_year - horizon}, {last_year})) AS now")
-    histories, n_train = materialize_counting(
-        standpoints.where("pub_year <= now")
-        .groupBy("id", "pub_year", "now")
-        .agg(
-            F.expr(f"{cited('0', 'now')} AS n_past"),
-            F.expr(f"{cited('now + 1', f'now + {horizon}')} AS n_future"),
-            *(F.expr(f"{feature} AS {name}") for name, feature in features.items()),
-        ),
-        f"now < {last_year}",
-    )
-    histories = VectorAssembler(inputCols=list(features), outputCol="features").transform(histories)
+    histories = _histories(papers, references, [last_year - horizon, last_year], horizon)
+    histories, n_train = materialize_counting(histories, f"now < {last_year}")
+    histories = histories.withColumn("features", array_to_vector(F.col("features")))
     present = histories.where(f"now = {last_year}")
     if n_train:
         train = histories.where(f"now < {last_year}").selectExpr("features", "log1p(n_future) AS label")
         present = with_margin(present, LinearRegression(solver="normal", regParam=1e-3).fit(train))
     else:
-        present = present.selectExpr("*", "lately AS margin")
+        present = present.selectExpr("*", "log1p(n_past) AS margin")
     # Rounding hides the order in which tasks summed; the upper bound keeps any forecast finite.
     predicted = "round(expm1(least(greatest(margin, 0), 40)), 6) AS predicted"
     return present.selectExpr("id", "n_past", "n_future", predicted)
 
 
+def _histories(papers: DataFrame, references: DataFrame, years: list[int], horizon: int) -> DataFrame:
+    """Each paper as seen from each of the years (`now`): what was known as `features`, and what came next."""
+
+    def cited(first_year: str, last_year: str) -> str:
+        return f"coalesce(sum(n_citations) FILTER (WHERE citing_year BETWEEN {first_year} AND {last_year}), 0)"
+
+    so_far = cited("0", "now")
+    recent_periods = [
+        cited("now", "now"),
+        cited(f"now - {horizon - 1}", "now"),
+        cited(f"now - {2 * horizon - 1}", f"now - {horizon}"),
+    ]
+    logarithms = [f"log1p({value})" for value in (so_far, *recent_periods, f"{so_far} / (age + 1)", "age")]
+    yearly = paper_years(papers).join(citations_per_year(papers, references), "id", "left")
+    return (
+        yearly.withColumn("now", F.explode(F.lit(years)))
+        .selectExpr("*", "now - pub_year AS age")
+        .where("age >= 0")
+        .groupBy("id", "age", "now")
+        .agg(
+            F.expr(f"{so_far} AS n_past"),
+            F.expr(f"{cited('now + 1', f'now + {horizon}')} AS n_future"),
+            F.expr(f"array({', '.join(logarithms)}, 1 / (age + 1)) AS features"),
+        )
+    )
+
+
 def hold_out(citations: DataFrame, min_citations: int = 5) -> tuple[DataFrame, DataFrame]:
     """Hide one citation of each paper that makes enough, to measure recommendations by.
 
@@ -79,36 +86,38 @@ def recommend_references(papers: DataFrame, citations: DataFrame, ids: DataFrame
     community, so there is one ranking per community and one overall. A paper that cites k others
     finds its exact best `n` in the first k + `n` + 1 places of the two, and no more is looked at.
     """
-    members = materialize(find_communities(citations, moves=4, merges=0))
-    overall = papers.join(times_cited(citations), "id", "left").selectExpr(
-        "id AS ref_id", "coalesce(n_citations / (n_citations + 1), 0) AS score"
-    )
-    within = spread_join(citations, members, "id").groupBy("community", "ref_id").count()
-    rankings = (
-        spread_join(within, overall, "ref_id")
-        .selectExpr("string(community) AS ranking", "ref_id", "count + score AS score")
-        .union(overall.selectExpr("'overall'", "ref_id", "score"))
-    )
-    slots = materialize(
-        with_position(
-            rankings.selectExpr("*", "struct(ranking, -score AS loss, ref_id) AS rank"), "rank", "slot"
-        ).drop("rank")
-    )
-    extents = slots.groupBy("ranking").agg(F.expr("min(slot) AS first"), F.expr("max(slot) AS last"))
-
+    members = find_communities(citations, moves=4, merges=0)
+    slots = _rankings(papers, citations, members)
     askers = citations.groupBy("id").count().join(ids, "id", "left_semi").join(members, "id")
-    asked = askers.selectExpr("id", "count", "explode(array(string(community), 'overall')) AS ranking")
-    stretches = spread_join(asked, extents, "ranking").selectExpr(
-        "id", "first", f"least(last, first + count + {n}) AS last"
-    )
-    looked_at = stretches.selectExpr("id", "last", "explode(sequence(first, last, 1000)) AS start").selectExpr(
-        "id", "explode(sequence(start, least(last, start + 999))) AS slot"
-    )
+    wanted = askers.selectExpr("id", f"count + {n + 1} AS depth", "explode(array(string(community), 'all')) AS ranking")
     candidates = (
-        spread_join(looked_at, slots, "slot")
+        spread_join(_first_slots(wanted, slots), slots, "slot")
         .where("id <> ref_id")
         .groupBy("id", "ref_id")
         .agg(F.expr("max(score) AS score"))
         .join(citations, ["id", "ref_id"], "left_anti")
     )
     return top_per_group(candidates, "id", "score DESC, ref_id", n).select("id", "place", "ref_id", "score")
+
+
+def _rankings(papers: DataFrame, citations: DataFrame, members: DataFrame) -> DataFrame:
+    """Every `ranking` of `ref_id` by `score`, laid end to end in consecutively numbered `slot`s."""
+    counted = papers.join(times_cited(citations), "id", "left")
+    overall = counted.selectExpr("id AS ref_id", "coalesce(n_citations / (n_citations + 1), 0) AS score")
+    within = spread_join(citations, members, "id").groupBy("community", "ref_id").count()
+    scores = (
+        spread_join(within, overall, "ref_id")
+        .selectExpr("string(community) AS ranking", "ref_id", "count + score AS score")
+        .union(overall.selectExpr("'all'", "ref_id", "score"))
+    )
+    ordered = scores.selectExpr("*", "struct(ranking, -score AS loss, ref_id) AS rank")
+    return materialize(with_position(ordered, "rank", "slot").drop("rank"))
+
+
+def _first_slots(wanted: DataFrame, slots: DataFrame) -> DataFrame:
+    """One row per `id` and `slot` among the first `depth` of its `ranking`."""
+    extents = slots.groupBy("ranking").agg(F.expr("min(slot) AS first"), F.expr("max(slot) AS last"))
+    stretches = spread_join(wanted, extents, "ranking").withColumn("last", F.expr("least(last, first + depth - 1)"))
+    pieces = stretches.selectExpr("id", "last", f"explode(sequence(first, last, {_SLOTS_PER_ROW})) AS start")
+    every_slot = f"explode(sequence(start, least(last, start + {_SLOTS_PER_ROW - 1}))) AS slot"
+    return deal_out(pieces, "id", "start").selectExpr("id", every_slot)

@@ -3,10 +3,9 @@
 Words are hashed into a fixed number of features, so a model's size does not grow with the corpus.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,28 +21,26 @@ from citeloom.runtime.skew import widen
 CLASSIFIER_FEATURES = 1 << 16
 TOPIC_FEATURES = 1 << 13
 
+# Bounds the category model to the commonest labels. The e-print server has fewer than this.
+MAX_CATEGORIES = 256
+
 # A fifth of the labelled papers is held out by the last digit of its id, to measure the model on.
 _SPLIT = """CASE WHEN label IS NULL THEN 'unlabelled'
                  WHEN right(id, 1) IN ('0', '1') THEN 'test'
                  ELSE 'train' END AS split"""
 
 
-def _with_words(papers: DataFrame) -> DataFrame:
-    """Replace `title` and `abstract` by the distinct `words` of both."""
-    return papers.withColumn("words", F.array_distinct(words(F.concat_ws(" ", "title", "abstract")))).drop(
-        "title", "abstract"
-    )
-
-
-def _hashed(texts: DataFrame, n_features: int) -> DataFrame:
-    return HashingTF(inputCol="words", outputCol="terms", numFeatures=n_features, binary=True).transform(texts)
+def _with_terms(papers: DataFrame, n_features: int) -> DataFrame:
+    """Replace `title` and `abstract` by the distinct `words` of both, and by those hashed as `terms`."""
+    texts = widen(papers, "id").withColumn("words", F.array_distinct(words(F.concat_ws(" ", "title", "abstract"))))
+    hashing = HashingTF(inputCol="words", outputCol="terms", numFeatures=n_features, binary=True)
+    return hashing.transform(texts).drop("title", "abstract")
 
 
 def _examples(papers: DataFrame) -> tuple[DataFrame, int]:
-    """The papers' `id`, `split`, `label` and hashed `terms`, and how many there are to train on."""
-    texts = _with_words(widen(papers.selectExpr("id", _SPLIT, "label", "title", "abstract"), "id"))
-    texts, n_train = materialize_counting(texts, "split = 'train'")
-    return _hashed(texts, CLASSIFIER_FEATURES), n_train
+    """The papers' `id`, `split`, `label` and `terms`, and how many there are to train on."""
+    examples = _with_terms(papers.selectExpr("id", _SPLIT, "label", "title", "abstract"), CLASSIFIER_FEATURES)
+    return materialize_counting(examples.drop("words"), "split = 'train'")
 
 
 def predict_subject(payloads: DataFrame, subjects: Subjects = THEORY_SUBJECTS) -> DataFrame:
@@ -74,16 +71,19 @@ def predict_subject(payloads: DataFrame, subjects: Subjects = THEORY_SUBJECTS) -
 def predict_category(inspire_papers: DataFrame) -> DataFrame:
     """The `predicted` e-print category of every catalogue paper, also of those that name none.
 
-    Naive Bayes learns in one aggregation over the training papers.
+    Naive Bayes learns in one aggregation over the training papers. Its complement form (Rennie et
+    al., 2003) keeps the dominant category from swallowing the small ones.
     """
     examples, n_train = _examples(inspire_papers.selectExpr("*", "nullif(arxiv_category, '') AS label"))
     if not n_train:
         return examples.selectExpr("id", "split", "label", "string(NULL) AS predicted")
     train = examples.where("split = 'train'")
-    classes = StringIndexer(inputCol="label", outputCol="target").fit(train)
-    model = NaiveBayes(featuresCol="terms", labelCol="target", smoothing=0.05).fit(classes.transform(train))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    return naming.transform(model.transform(examples)).select("id", "split", "label", "predicted")
+    commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").head(MAX_CATEGORIES)
+    labels = F.lit([row.label for row in commonest])
+    numbered = train.withColumn("target", F.array_position(labels, F.col("label")) - 1).where("target >= 0")
+    model = NaiveBayes(featuresCol="terms", labelCol="target", modelType="complement", smoothing=0.03).fit(numbered)
+    predicted = F.get(labels, F.expr("int(prediction)")).alias("predicted")
+    return model.transform(examples).select("id", "split", "label", predicted)
 
 
 def abstract_topics(papers: DataFrame, n_topics: int = 20, n_words: int = 10, seed: int = 1) -> DataFrame:
@@ -91,23 +91,17 @@ def abstract_topics(papers: DataFrame, n_topics: int = 20, n_words: int = 10, se
 
     Topics are the clusters of spherical k-means on TF-IDF vectors.
     """
-    texts = _with_words(widen(papers.select("id", "title", "abstract"), "id"))
+    texts = _with_terms(papers.select("id", "title", "abstract"), TOPIC_FEATURES)
     texts, n_worded = materialize_counting(texts, "size(words) > 0")
     if not n_worded:
         return texts.selectExpr("id", "int(NULL) AS topic", "CAST(NULL AS array<string>) AS top_words")
 
-    # The floor gives a direction to a paper all of whose words are too common to have any weight.
-    hashed = _hashed(texts.where("size(words) > 0"), TOPIC_FEATURES).withColumn("floor", F.lit(1e-6))
-    learner = Pipeline(
-        stages=[
-            IDF(inputCol="terms", outputCol="weights", minDocFreq=2),
-            VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-            KMeans(
-                k=n_topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed
-            ),
-        ]
-    )
-    assigned = materialize(learner.fit(hashed).transform(hashed).select("id", "topic", "words"))
+    # A least weight gives a direction even to a paper whose words all occur everywhere or nowhere else.
+    worded = texts.where("size(words) > 0")
+    weights = IDF(inputCol="terms", minDocFreq=2).fit(worded).idf + 1e-6
+    vectors = ElementwiseProduct(scalingVec=weights, inputCol="terms", outputCol="features").transform(worded)
+    means = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed)
+    assigned = materialize(means.fit(vectors).transform(vectors).selectExpr("id", "prediction AS topic", "words"))
     # There is one list of words per topic.
     described = assigned.join(F.broadcast(_top_words(assigned, n_words)), "topic")
     return described.select("id", "topic", "top_words").unionByName(

@@ -96,9 +96,7 @@ def citations_per_year(papers: DataFrame, references: DataFrame) -> DataFrame:
     """How often other stored papers of each `citing_year` cite each `id`, be it stored or not."""
     dated = paper_years(papers).where("pub_year IS NOT NULL")
     pairs = spread_join(distinct_pairs(references.where("id <> ref_id")), dated, "id")
-    return pairs.groupBy(F.expr("ref_id AS id"), F.expr("pub_year AS citing_year")).agg(
-        F.expr("count(*) AS n_citations")
-    )
+    return pairs.groupBy("ref_id", "pub_year").count().toDF("id", "citing_year", "n_citations")
 
 
 def citation_history(papers: DataFrame, references: DataFrame) -> DataFrame:

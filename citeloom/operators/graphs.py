@@ -122,9 +122,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for attempt in count():
         ranked = [f"concat(lpad(hex(hash({end}, {attempt})), 8, '0'), {end})" for end in ("src", "dst")]
         oriented = edges.selectExpr(f"greatest({', '.join(ranked)}) AS high", f"least({', '.join(ranked)}) AS low")
+        # The full sort makes a repeated task merge the very same edges together.
         merged = (
             oriented.repartitionByRange("high", "low")
-            .sortWithinPartitions("high")
+            .sortWithinPartitions("high", "low")
             .mapInArrow(_merge_locally, "node string, root string")
         )
         # A node has at most one root per merge in which it took part.

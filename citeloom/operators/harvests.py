@@ -1,27 +1,15 @@
-"""Reading a log of requests: answers, token chains, where to go on, and what is still uncovered."""
-
-from collections.abc import Sequence
+"""The state of harvests: where they start, how they go on, what they leave uncovered, and how the servers behave."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.identifiers import calendar_day, day_of
 from citeloom.functions.text import non_empty
-from citeloom.runtime.scratch import materialize, materialize_measuring
-from citeloom.runtime.skew import spread_join
-
-# The status with which a server asks for a pause, and the pause if it names none.
-THROTTLED = 503
-DEFAULT_WAIT_SECONDS = 30
-
-WAIT_SECONDS = f"IF(http_status = {THROTTLED}, coalesce(retry_after, {DEFAULT_WAIT_SECONDS}), 0)"
+from citeloom.operators.attempts import THROTTLED, WAIT_SECONDS
 
 # A chain has delivered its whole window if it ends on a last page, or the window was empty.
 FINISHED = "(state = 'done' OR error_code <=> 'noRecordsMatch')"
 
-# Page ids are unique, so a window over this many consecutive ids cannot outgrow a task.
-PAGE_IDS_PER_BLOCK = 1 << 24
-
 
 def start_day(papers: DataFrame, earliest_day: str) -> DataFrame:
     """One row with the `start_day` of the next harvest: the day of the newest stored datestamp.
@@ -42,149 +30,6 @@ def opening_cursors(windows: DataFrame) -> DataFrame:
     return windows.selectExpr("*", "1 AS step", "CAST(NULL AS string) AS sent_token")
 
 
-def settle_attempts(attempts: DataFrame, request: Sequence[str], order: str, answer: Sequence[str]) -> DataFrame:
-    """One row per request: the `answer` columns of its first unthrottled attempt, null without one.
-
-    `n_attempts`, `wait_seconds` and `last_attempt` describe the attempts up to there.
-    """
-    is_answer = f"http_status <> {THROTTLED}"
-    answered = attempts.where(is_answer).groupBy(*request).agg(F.min(order).alias("_answered"))
-    return (
-        spread_join(attempts, answered, request, "left")
-        .where(f"_answered IS NULL OR {order} <= _answered")
-        .groupBy(*request)
-        .agg(
-            F.expr(f"first(struct({', '.join(answer)})) FILTER (WHERE {is_answer}) AS _answer"),
-            F.expr("count(*) AS n_attempts"),
-            F.expr(f"sum({WAIT_SECONDS}) AS wait_seconds"),
-            F.expr(f"max({order}) AS last_attempt"),
-        )
-        .select(*request, "_answer.*", "n_attempts", "wait_seconds", "last_attempt")
-    )
-
-
-def settle_fetches(ids: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The outcome of fetching each `id`: the answer, its body if the status is 200, and the effort."""
-    answer = ["fetch_id", "http_status", "IF(http_status = 200, body, NULL) AS body"]
-    settled = settle_attempts(attempts, ["record_id"], "fetch_id", answer).drop("last_attempt")
-    return ids.selectExpr("id AS record_id").join(settled, "record_id", "left").fillna(
-        0, ["n_attempts", "wait_seconds"]
-    )
-
-
-def follow_chains(
-    judged: DataFrame,
-    cursors: DataFrame,
-    sent_before: DataFrame | None = None,
-    max_steps: int | None = None,
-    page_ids_per_block: int = PAGE_IDS_PER_BLOCK,
-) -> DataFrame:
-    """One row per request on the chain of tokens that leads on from each cursor.
-
-    `judged` is a stored log with the columns of `page_status`. `cursors` holds one `sent_token`
-    and `step` per `harvest_id`, and `sent_before` the tokens sent ahead of them. A chain ends at
-    an answer without a token, at an `unanswered` request, or in a `loop` at a token sent already.
-    With `max_steps`, it pauses after that many requests, in state `more`.
-
-    No chain is walked row by row, since one may hold most of the log. Requests that follow each
-    other in the log form runs, and the few jumps between runs are resolved by pointer doubling.
-    """
-    requests = materialize(_in_runs(_settled_requests(judged, sent_before), page_ids_per_block))
-    starts = cursors.selectExpr("harvest_id", f"{_request('sent_token')} AS request", "step")
-    entries = materialize(_reached(starts, requests).join(requests, ["harvest_id", "request"], "left"))
-
-    # A run is entered at most twice: the second time, the chain has run into itself.
-    entered = entries.where("run IS NOT NULL").groupBy("run").agg(
-        F.expr("collect_list(struct(step, to_exit)) AS entries")
-    )
-    logged = requests.join(entered, "run").withColumn(
-        "step",
-        F.expr("array_min(transform(filter(entries, e -> e.to_exit >= to_exit), e -> e.step + e.to_exit - to_exit))"),
-    )
-    columns = ["harvest_id", "step", "request", "page_id", "state", "token", "error_code", "wait_seconds"]
-    steps = logged.where("step IS NOT NULL").select(columns).union(entries.where("run IS NULL").select(columns))
-    ends = steps.groupBy("harvest_id").agg(F.max("step").alias("step"), F.lit(True).alias("is_last"))
-    if max_steps is not None:
-        pauses = cursors.selectExpr("harvest_id", f"step + {max_steps} AS pause")
-        steps = spread_join(steps, pauses, "harvest_id").where("step < pause")
-    return steps.join(ends, ["harvest_id", "step"], "left").selectExpr(
-        "harvest_id",
-        "CAST(step AS int) AS step",
-        "IF(request = '', NULL, substr(request, 2)) AS sent_token",
-        "page_id",
-        "IF(is_last AND state = 'more', 'loop', coalesce(state, 'unanswered')) AS state",
-        "token",
-        "error_code",
-        "coalesce(wait_seconds, 0) AS wait_seconds",
-    )
-
-
-def _request(token: str) -> str:
-    """A join key for the request that sends a token, or sends none."""
-    return f"coalesce(concat('=', {token}), '')"
-
-
-def _settled_requests(judged: DataFrame, sent_before: DataFrame | None) -> DataFrame:
-    """One row per logged request with its answer, and the request that comes `next` if any does."""
-    answer = ["page_id", "state", "token", "error_code"]
-    attempts = judged.selectExpr(
-        "harvest_id", f"{_request('sent_token')} AS request", "http_status", "retry_after", *answer
-    )
-    requests = settle_attempts(attempts, ["harvest_id", "request"], "page_id", answer)
-    if sent_before is None:
-        return requests.selectExpr("*", "concat('=', token) AS next")
-    spent = sent_before.selectExpr("harvest_id", "sent_token AS token", "true AS spent")
-    marked = spread_join(requests, spent, ["harvest_id", "token"], "left")
-    return marked.selectExpr("* EXCEPT (spent)", "IF(spent, NULL, concat('=', token)) AS next")
-
-
-def _in_runs(requests: DataFrame, page_ids_per_block: int) -> DataFrame:
-    """Add each request's `run`, the request at the run's `exit`, and the steps `to_exit`."""
-    backwards = f"(PARTITION BY harvest_id, last_attempt DIV {page_ids_per_block} ORDER BY last_attempt DESC)"
-    marked = requests.selectExpr(
-        "*", f"row_number() OVER {backwards} AS place", f"next = lag(request) OVER {backwards} AS goes_on"
-    )
-    run_end = "IF(goes_on, NULL, struct(last_attempt, next, place))"
-    return marked.selectExpr("*", f"last({run_end}, true) OVER {backwards} AS run_end").selectExpr(
-        *requests.columns,
-        "run_end.last_attempt AS run",
-        "run_end.next AS exit",
-        "CAST(place - run_end.place + 1 AS bigint) AS to_exit",
-    )
-
-
-def _reached(starts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests at which the chains enter a run or leave the log, with the `step` of the first visit.
-
-    `paths` holds two kinds of rows: from the start of a harvest (a null `origin`) to every such
-    request found so far, and from each run entry to the one 2^k jumps on. Each pass extends both.
-    """
-    exits = requests.where("to_exit = 1 AND exit IS NOT NULL").selectExpr("harvest_id", "exit AS request")
-    jumps = requests.where("exit IS NOT NULL").join(
-        exits.union(starts.drop("step")).distinct(), ["harvest_id", "request"], "left_semi"
-    )
-    paths = jumps.selectExpr("harvest_id", "request AS origin", "exit AS request", "to_exit AS step").unionByName(
-        starts, allowMissingColumns=True
-    )
-    n_reached = None
-    while True:
-        paths, found = materialize_measuring(paths, n_paths="count(*)", n_jumps="count(origin)")
-        if not found["n_jumps"] or found["n_paths"] - found["n_jumps"] == n_reached:
-            return paths.where("origin IS NULL").drop("origin")
-        n_reached = found["n_paths"] - found["n_jumps"]
-        onward = paths.where("origin IS NOT NULL").selectExpr(
-            "harvest_id", "origin AS request", "request AS target", "step AS length"
-        )
-        longer = spread_join(paths, onward, ["harvest_id", "request"]).selectExpr(
-            "harvest_id", "origin", "target AS request", "step + length AS step"
-        )
-        paths = (
-            longer.unionByName(paths.where("origin IS NULL"))
-            .groupBy("harvest_id", "origin", "request")
-            .agg(F.min("step").alias("step"))
-        )
-
-
 def last_steps(steps: DataFrame) -> DataFrame:
     """The step at which each chain stands."""
     last = F.expr("max_by(struct(* EXCEPT (harvest_id)), step) AS last")

@@ -9,7 +9,7 @@ from citeloom.functions.text import drop_prefix, non_empty, words
 from citeloom.operators.citations import distinct_pairs, made_by_stored, times_cited
 from citeloom.operators.graphs import cluster
 from citeloom.operators.inspire import identified
-from citeloom.operators.similarity import best_matches
+from citeloom.operators.titles import best_matches
 from citeloom.operators.versions import first_seen
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import spread_join, widen
@@ -50,9 +50,8 @@ def unified_catalog(
         return counted.select(F.expr(f"id AS {source}_id"), values.alias(source))
 
     cited = times_cited(made_by_stored(inspire_papers, distinct_pairs(inspire_references)))
-    catalogued = facts(inspire_papers, inspire_authors, "publication_date", "inspire").join(
-        cited.toDF("inspire_id", "n_citations"), "inspire_id", "left"
-    )
+    catalogued = facts(inspire_papers, inspire_authors, "publication_date", "inspire")
+    catalogued = catalogued.join(cited.toDF("inspire_id", "n_citations"), "inspire_id", "left")
     rows = spread_join(link_sources(inspire_papers, arxiv_papers), catalogued, "inspire_id", "left")
     return spread_join(rows, facts(arxiv_papers, arxiv_authors, "created", "arxiv"), "arxiv_id", "left").selectExpr(
         "inspire_id",
@@ -75,9 +74,8 @@ def link_by_title(
         return widen(papers.select("id", "title"), "id").select("id", F.array_distinct(words("title")).alias("words"))
 
     unlinked = inspire_papers.where("coalesce(arxiv_id, '') = ''")
-    return best_matches(titles(unlinked), titles(arxiv_papers), threshold, min_words).toDF(
-        "inspire_id", "arxiv_id", "similarity"
-    )
+    matches = best_matches(titles(unlinked), titles(arxiv_papers), threshold, min_words)
+    return matches.toDF("inspire_id", "arxiv_id", "similarity")
 
 
 def resolve_references(payloads: DataFrame, papers: DataFrame) -> DataFrame:

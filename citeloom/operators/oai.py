@@ -9,7 +9,6 @@ skips the rest.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citeloom.functions.text import sql_literal
 from citeloom.runtime.skew import widen
@@ -106,9 +105,8 @@ def split_records(
 def record_headers(pages: DataFrame) -> DataFrame:
     """The header of every record, whatever its format, and whether it `has_payload`."""
     records = split_records(pages, f"arXiv {_UNREAD}, record {_UNREAD}")
-    return records.withColumn("has_payload", F.expr("coalesce(metadata.arXiv, metadata.record) IS NOT NULL")).drop(
-        "metadata"
-    )
+    has_payload = "metadata.arXiv IS NOT NULL OR metadata.record IS NOT NULL AS has_payload"
+    return records.selectExpr("* EXCEPT (metadata)", has_payload)
 
 
 def select_records(records: DataFrame, sets: Mapping[str, str], from_day: str, until_day: str) -> DataFrame:

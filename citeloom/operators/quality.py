@@ -59,9 +59,8 @@ def corpus_audit(
 
 def _author_findings(source: str, papers: DataFrame, authors: DataFrame) -> DataFrame:
     stored = papers.selectExpr("id AS paper_id", "true AS stored")
-    unmatched = authors.groupBy("paper_id").count().join(stored, "paper_id", "full").where(
-        "stored IS NULL OR count IS NULL"
-    )
+    counted = authors.groupBy("paper_id").count()
+    unmatched = counted.join(stored, "paper_id", "full").where("stored IS NULL OR count IS NULL")
     return unmatched.selectExpr(
         f"IF(stored, '{source}_no_author', '{source}_orphan_author') AS finding",
         "paper_id",
@@ -85,6 +84,5 @@ def _reference_findings(papers: DataFrame, references: DataFrame) -> DataFrame:
     findings = per_paper.join(stored, "id", "left").selectExpr(
         "id AS paper_id", "IF(stored, 0, n_rows) AS orphan_reference", *rows_at_fault
     )
-    return findings.unpivot("paper_id", None, "finding", "n_rows").where("n_rows > 0").select(
-        "finding", "paper_id", "n_rows"
-    )
+    one_per_row = findings.unpivot("paper_id", None, "finding", "n_rows")
+    return one_per_row.where("n_rows > 0").select("finding", "paper_id", "n_rows")

@@ -7,15 +7,17 @@ stays put until the end, and a run that is stopped anywhere ends like an unbroke
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.feeds import FEEDS, Feed
 from citeloom.operators import harvests
+from citeloom.operators.chains import follow_chains
 from citeloom.operators.oai import delivered, page_status
 from citeloom.plans.load import append_new_papers
-from citeloom.runtime.scratch import materialize, write_and_read
+from citeloom.runtime.scratch import materialize, materialize_counting, write_and_read
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.servers import PageSource
 
@@ -53,8 +55,8 @@ def _fetch_leg(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFram
     going = cursors.where("failure IS NULL").withColumn("feed", F.lit(feed.name))
     earlier = corpus.table(feed.table("steps")) if corpus.n_writes(feed.table("steps")) else None
     change = corpus.begin_feed(feed.name)
-    judged = change.append(feed.table("responses"), page_status(source.fetch(_with_format(going, [feed]))))
-    steps = change.append(feed.table("steps"), harvests.follow_chains(judged, going, earlier, source.pages_per_leg))
+    judged = change.append(feed.table("responses"), page_status(source.fetch(_with_format(going, feed))))
+    steps = change.append(feed.table("steps"), follow_chains(judged, going, earlier, source.pages_per_leg))
     change.clear(feed.table("cursors"))
     ahead = harvests.advance_cursors(going, steps).unionByName(cursors.where("failure IS NOT NULL"))
     change.append(feed.table("cursors"), ahead)
@@ -70,7 +72,7 @@ def _load_fetched_pages(corpus: Corpus, feed: Feed) -> None:
     change.commit()
 
 
-def _with_format(cursors: DataFrame, feeds: list[Feed]) -> DataFrame:
+def _with_format(cursors: DataFrame, *feeds: Feed) -> DataFrame:
     formats = " ".join(f"WHEN '{feed.name}' THEN '{feed.metadata_prefix}'" for feed in feeds)
     return cursors.selectExpr("*", f"CASE feed {formats} END AS metadata_prefix")
 
@@ -82,18 +84,15 @@ def fetch_windows(windows: DataFrame, source: PageSource, page_folder: str) -> D
     written to `<page_folder>/leg=<n>`, and the result has one row per request made.
     """
     feeds = windows.select("harvest_id", "feed")
-    cursors, steps, leg = harvests.opening_cursors(windows), None, 1
-    while True:
-        responses = page_status(source.fetch(_with_format(cursors, list(FEEDS))))
+    cursors, steps = harvests.opening_cursors(windows), None
+    for leg in count(1):
+        responses = page_status(source.fetch(_with_format(cursors, *FEEDS)))
         judged = write_and_read(responses, f"{page_folder}/leg={leg}")
-        walked = harvests.follow_chains(judged, cursors, steps, source.pages_per_leg)
+        walked = follow_chains(judged, cursors, steps, source.pages_per_leg)
         if source.pages_per_leg is None:
             return walked
-        walked = materialize(walked)
-        steps = walked if steps is None else materialize(steps.union(walked))
-        cursors = materialize(
-            harvests.advance_cursors(cursors, walked).where("failure IS NULL").join(feeds, "harvest_id")
-        )
-        if cursors.isEmpty():
+        steps = materialize(walked if steps is None else steps.union(walked))
+        going_on = harvests.advance_cursors(cursors, walked).where("failure IS NULL")
+        cursors, n_open = materialize_counting(going_on.join(feeds, "harvest_id"))
+        if not n_open:
             return steps
-        leg += 1

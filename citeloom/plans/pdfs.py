@@ -62,9 +62,8 @@ class ChunkIndex:
         if self.n_unreadable:
             log.warning("%d archives are unreadable.", self.n_unreadable)
             if report_folder:
-                self.unreadable.selectExpr("*", "current_timestamp() AS tried_at").write.mode("append").parquet(
-                    report_folder
-                )
+                stamped = self.unreadable.selectExpr("*", "current_timestamp() AS tried_at")
+                stamped.write.mode("append").parquet(report_folder)
 
 
 def publish_pdfs(
@@ -95,8 +94,9 @@ def publish_pdfs(
         routed = files.route_files(index.pdfs, papers, category, keep_folders=save_locally)
         wanted, n_wanted = materialize_counting(files.wanted_members(routed, _extracted(spark, destination)))
         if n_wanted:
-            extracted = extract_members(source.locate(wanted), f"{destination}/pdfs", f"{destination}/_staging")
-            extracted.write.mode("append").parquet(f"{destination}/published")
+            with storage.temporary_folder(destination) as staging:
+                extracted = extract_members(source.locate(wanted), f"{destination}/pdfs", staging)
+                extracted.write.mode("append").parquet(f"{destination}/published")
 
     index.report_unreadable(f"{destination}/unreadable")
     if index.n_readable:
@@ -157,7 +157,7 @@ def keep_category_files(
     """
     if keep_only_in and storage.children(storage.qualify(spark, keep_only_in)):
         raise FileExistsError(f"{keep_only_in} is not a new folder.")
-    classified = files.classify_files(list_files(spark, folder), papers, category)
+    classified = files.classify_files(list_files(spark, folder).select("file_path"), papers, category)
     if keep_only_in:
         copy_files(classified.where("in_category"), folder, keep_only_in)
     return classified

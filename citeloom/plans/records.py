@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators import inspire
-from citeloom.operators.harvests import settle_fetches
+from citeloom.operators.attempts import settle_fetches
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
 from citeloom.operators.lookups import dateless_papers
 from citeloom.operators.versions import admitted, net_changes, new_entries
@@ -97,11 +97,8 @@ def apply_requests(
     notes: Mapping[str, Any] | None = None,
 ) -> None:
     """Make the one change that equals serving `add`, `refresh` and `delete` requests in their order."""
-    requests = materialize(
-        requests.where("kind IN ('add', 'refresh', 'delete') AND paper_id IS NOT NULL").selectExpr(
-            "request_id", "kind", "paper_id AS record_id"
-        )
-    )
+    requests = requests.where("kind IN ('add', 'refresh', 'delete') AND paper_id IS NOT NULL")
+    requests = materialize(requests.selectExpr("request_id", "kind", "paper_id AS record_id"))
     downloads = requests.where("kind <> 'delete'")
     fetched = _fetch_entries(downloads.selectExpr("record_id AS id").distinct(), source, subjects)
     answered = spread_join(
@@ -129,9 +126,8 @@ def repair_dateless_papers(
     ids = dateless_papers(Corpus(spark, corpus_folder).require().table("inspire_papers"))
     write_lines(ids, list_folder)
     failed = refresh_papers(spark, corpus_folder, source, ids, subjects=subjects)
-    after = ids.join(failed.selectExpr("record_id AS id", "true AS failed"), "id", "left").join(
-        Corpus(spark, corpus_folder).overview("inspire", since=0), "id", "left"
-    )
+    papers = Corpus(spark, corpus_folder).overview("inspire", since=0)
+    after = ids.join(failed.selectExpr("record_id AS id", "true AS failed"), "id", "left").join(papers, "id", "left")
     return after.selectExpr(
         "id",
         """CASE WHEN failed THEN 'fetch_failed'

@@ -5,15 +5,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.feeds import FEEDS
+from citeloom.functions.text import sql_literal
 from citeloom.operators import linking, listings, lookups, versions
 from citeloom.operators.oai import split_records
 from citeloom.runtime.scratch import materialize, write_and_read
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.folders import read_listing, write_lines
+from citeloom.sources.folders import list_files, read_listing, write_lines
 from citeloom.sources.tables import CORPUS_COLUMNS
 
 
+def write_listing(spark: SparkSession, folder: str, output_folder: str, url_prefix: str | None = None) -> DataFrame:
+    """List the files below a folder as the text that the PDF jobs read.
+
+    URLs start with the folder's path, or with `url_prefix` if it mirrors a store elsewhere.
+    """
+    prefix = sql_literal((url_prefix or folder).rstrip("/"))
+    line = f"format_string('%s %12d  %s/%s', date_format(modified, 'yyyy-MM-dd HH:mm'), n_bytes, {prefix}, file_path)"
+    lines = list_files(spark, folder).selectExpr(f"{line} AS line_text")
+    write_lines(lines, output_folder)
+    return lines
+
+
 def write_pdf_catalog(
     spark: SparkSession, listing: str, output_folder: str, public_prefix: str = listings.PUBLIC_PREFIX
 ) -> DataFrame:
@@ -39,14 +52,12 @@ def write_stale_lists(spark: SparkSession, pages: DataFrame, corpus_folder: str,
     corpus = Corpus(spark, corpus_folder).require()
     stored = lookups.by_source({feed.name: corpus.table(feed.table("papers")) for feed in FEEDS}, "id", "datestamp")
     stale = materialize(versions.stale_papers(split_records(pages), stored.withColumnRenamed("source", "feed")))
-    lists = {
-        f"{output_folder}/{feed.name}/{step}": stale.where(
-            f"feed = '{feed.name}' AND next_step = '{step}'"
-        ).select("id")
-        for feed in FEEDS
-        for step in ("refresh", "delete")
-    }
-    side_by_side(spark, [partial(write_lines, ids, folder) for folder, ids in lists.items()])
+
+    def write(feed: str, step: str) -> None:
+        ids = stale.where(f"feed = '{feed}' AND next_step = '{step}'").select("id")
+        write_lines(ids, f"{output_folder}/{feed}/{step}")
+
+    side_by_side(spark, [partial(write, feed.name, step) for feed in FEEDS for step in ("refresh", "delete")])
     return stale
 
 

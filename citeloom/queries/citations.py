@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.feeds import INSPIRE
-from citeloom.operators import citations, communities, estimates, similarity, versions
+from citeloom.operators import citations, communities, estimates, related, versions
 from citeloom.queries import inputs
 from citeloom.queries.inputs import CITATIONS_SQL
 from citeloom.sources.tables import read_table, read_tables
@@ -113,7 +113,7 @@ QUALIFY place <= 10
 def cocited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paper, the ten papers most often cited together with it."""
     _, edges = inputs.citation_graph(spark, data_dir)
-    return similarity.cocited_papers(edges)
+    return related.cocited_papers(edges)
 
 
 COUPLED_PAPERS_SQL = """
@@ -130,7 +130,7 @@ GROUP BY a.id, b.id, a.size, b.size HAVING n_shared >= 3 AND similarity >= 0.5
 
 def coupled_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of papers whose reference lists largely coincide."""
-    return similarity.coupled_papers(*_papers_and_references(spark, data_dir))
+    return related.coupled_papers(*_papers_and_references(spark, data_dir))
 
 
 def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

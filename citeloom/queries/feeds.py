@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.feeds import ARXIV, FEEDS, INSPIRE
-from citeloom.operators import arxiv, harvests, inspire, oai, versions
+from citeloom.operators import arxiv, chains, harvests, inspire, oai, versions
 from citeloom.plans.harvest import fetch_windows
 from citeloom.plans.records import download_records
 from citeloom.plans.reports import write_stale_lists
@@ -98,12 +98,10 @@ START_DAYS_SQL = "\nUNION ALL\n".join(
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day from which the next harvest of each feed starts."""
-    days = (
-        harvests.start_day(read_table(spark, data_dir, feed.table("papers")), feed.earliest_day).selectExpr(
-            f"'{feed.name}' AS feed", "start_day"
-        )
-        for feed in FEEDS
-    )
+    days = []
+    for feed in FEEDS:
+        day = harvests.start_day(read_table(spark, data_dir, feed.table("papers")), feed.earliest_day)
+        days.append(day.selectExpr(f"'{feed.name}' AS feed", "start_day"))
     return reduce(DataFrame.union, days)
 
 
@@ -115,7 +113,7 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that no finished harvest covers and that should be fetched again."""
     windows = _windows(spark, data_dir)
-    steps = harvests.follow_chains(materialize(_judged(spark, data_dir)), harvests.opening_cursors(windows))
+    steps = chains.follow_chains(materialize(_judged(spark, data_dir)), harvests.opening_cursors(windows))
     return harvests.coverage_gaps(windows, steps)
 
 
@@ -123,10 +121,9 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered record of both feeds, whether a load adds it or why it does not."""
     reports = []
     for feed in FEEDS:
-        entries = feed.entries(inputs.pages(spark, data_dir, feed.name)).select(
-            "feed", "page_id", "pos", "id", "rejection"
-        )
-        reports.append(versions.with_outcome(materialize(entries), read_table(spark, data_dir, feed.table("papers"))))
+        entries = feed.entries(inputs.pages(spark, data_dir, feed.name))
+        entries = materialize(entries.select("feed", "page_id", "pos", "id", "rejection"))
+        reports.append(versions.with_outcome(entries, read_table(spark, data_dir, feed.table("papers"))))
     return reduce(DataFrame.union, reports).select("feed", "page_id", "pos", "id", "outcome")
 
 

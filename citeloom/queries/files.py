@@ -88,7 +88,7 @@ FROM named
 def keep_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file of the working folder is of the category. Those that are go to a new folder."""
     folder, papers = inputs.working_folder(spark, data_dir), read_table(spark, data_dir, "arxiv_papers")
-    return pdfs.keep_category_files(spark, folder, papers, keep_only_in=new_folder(spark, "kept")).drop("n_bytes")
+    return pdfs.keep_category_files(spark, folder, papers, keep_only_in=new_folder(spark, "kept"))
 
 
 STAMPS_SQL = r"""
@@ -101,9 +101,8 @@ FROM pdf_files
 
 def classify_by_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each PDF is of the category, by the stamp in the text of its first page."""
-    return files.classify_by_stamp(read_table(spark, data_dir, "pdf_files")).select(
-        "file_path", "stamp_line", "in_category"
-    )
+    texts = read_table(spark, data_dir, "pdf_files").select("file_path", "page_text")
+    return files.classify_by_stamp(texts).drop("page_text")
 
 
 CLOSED_MONTHS_SQL = r"""

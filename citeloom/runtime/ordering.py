@@ -44,6 +44,5 @@ def top_per_group(rows: DataFrame, group: str, order: str, n: int) -> DataFrame:
     Spark plans this shape with a group limit ahead of the shuffle, so each task sends on at most
     `n` rows of a group, however large that is.
     """
-    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place").where(
-        f"place <= {n}"
-    )
+    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place"
+    return rows.selectExpr("*", place).where(f"place <= {n}")

@@ -49,15 +49,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Gather the scratch output of a block in one new folder, and remove that folder afterwards."""
-    folder = storage.qualify(spark, new_folder(spark, "scope"))
-    system, path = storage.resolve(folder)
-    system.create_dir(path)
-    token = _enclosing_scope.set(folder)
-    try:
-        yield
-    finally:
-        _enclosing_scope.reset(token)
-        system.delete_dir(path)
+    with storage.temporary_folder(storage.qualify(spark, shared_folder(spark))) as folder:
+        token = _enclosing_scope.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_scope.reset(token)
 
 
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:

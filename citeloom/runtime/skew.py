@@ -139,10 +139,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     on = _names(on)
     if any(rows.sparkSession.conf.get(setting).lower() != "true" for setting in _ADAPTIVE_SPLITTING):
         return rows.join(lookup, on, how) if is_small(lookup) else slice_rows(rows, on).join(lookup, how)
-    key_hash = f"hash({', '.join(on)}) AS _key_hash"
-    return rows.selectExpr("*", key_hash).join(
-        lookup.selectExpr("*", key_hash), [*on, "_key_hash"], how
-    ).drop("_key_hash")
+    rows, lookup = (side.selectExpr("*", f"hash({', '.join(on)}) AS _key_hash") for side in (rows, lookup))
+    return rows.join(lookup, [*on, "_key_hash"], how).drop("_key_hash")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -39,6 +39,19 @@ def make_folder(uri: str) -> None:
     system.create_dir(path)
 
 
+@contextmanager
+def temporary_folder(parent: str) -> Iterator[str]:
+    """A new hidden folder inside `parent`. That new folder, and nothing else, is removed afterwards."""
+    folder = f"{parent}/_temporary-{uuid4().hex}"
+    system, path = resolve(folder)
+    system.create_dir(path)
+    try:
+        yield folder
+    finally:
+        with suppress(OSError):
+            system.delete_dir(path)
+
+
 def children(uri: str) -> list[fs.FileInfo]:
     """The files and folders directly inside a folder; none if it is missing."""
     system, path = resolve(uri)

@@ -11,6 +11,7 @@ import json
 import shutil
 import tarfile
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -18,12 +19,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.runtime import storage
-from citeloom.runtime.scratch import materialize, new_folder, scope
+from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import deal_out
-from citeloom.sources.folders import list_folders, map_rows
+from citeloom.runtime.tasks import for_rows, map_rows
+from citeloom.sources.folders import list_folders
 
 BYTES_PER_TASK = 256 << 20
 
+_PART_SCHEMA = "month string, last_path string, uri string"
 _END_OF_TAR = bytes(2 * tarfile.BLOCKSIZE)
 _COPY_BYTES = 1 << 20
 
@@ -39,39 +42,33 @@ def write_bundles(files: DataFrame, total_bytes: int, working_folder: str, desti
     spark = files.sparkSession
     working_folder, destination = storage.qualify(spark, working_folder), storage.qualify(spark, destination)
     n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    with scope(spark):
-        part_folder = new_folder(spark, "parts")
-        staging = f"{destination}/_staging"
-
-        def compress(rows: Iterator[dict]) -> Iterator[dict]:
-            for month, members in groupby(rows, itemgetter("month")):
-                uri = f"{part_folder}/{uuid4().hex}"
-                with storage.whole_file(uri, part_folder) as part, bz2.open(part, "wb") as entries:
-                    for member in members:
-                        _write_entry(entries, member["file_path"], f"{working_folder}/{member['file_path']}")
-                yield {"month": month, "last_path": member["file_path"], "uri": uri}
-
-        def concatenate(rows: Iterator[dict]) -> Iterator[dict]:
-            for month, parts in groupby(rows, itemgetter("month")):
-                with storage.whole_file(f"{destination}/{month}.tbz", staging) as archive:
-                    lengths = []
-                    for part in parts:
-                        with storage.open_file(part["uri"]) as compressed:
-                            lengths.append(compressed.size())
-                            shutil.copyfileobj(compressed, archive, _COPY_BYTES)
-                    archive.write(bz2.compress(_END_OF_TAR))
-                    storage.write_bytes(f"{destination}/_parts/{month}.json", json.dumps(lengths).encode(), staging)
-                yield {"month": month}
-
-        stretches = files.select("month", "file_path").repartitionByRange(n_tasks, "file_path")
-        parts = materialize(
-            map_rows(
-                stretches.sortWithinPartitions("file_path"), compress, "month string, last_path string, uri string"
-            )
-        )
-        materialize(
-            map_rows(deal_out(parts, "month").sortWithinPartitions("month", "last_path"), concatenate, "month string")
-        )
+    stretches = files.select("month", "file_path").repartitionByRange(n_tasks, "file_path")
+    with storage.temporary_folder(destination) as staging:
+        compress = partial(_compress, working_folder, staging)
+        parts = materialize(map_rows(stretches.sortWithinPartitions("file_path"), compress, _PART_SCHEMA))
+        in_order = deal_out(parts, "month").sortWithinPartitions("month", "last_path")
+        for_rows(in_order, partial(_concatenate, destination, staging))
+
+
+def _compress(working_folder: str, staging: str, files: Iterator[dict]) -> Iterator[dict]:
+    for month, members in groupby(files, itemgetter("month")):
+        uri = f"{staging}/{uuid4().hex}"
+        with storage.whole_file(uri, staging) as part, bz2.open(part, "wb") as entries:
+            for member in members:
+                _write_entry(entries, member["file_path"], f"{working_folder}/{member['file_path']}")
+        yield {"month": month, "last_path": member["file_path"], "uri": uri}
+
+
+def _concatenate(destination: str, staging: str, all_parts: Iterator[dict]) -> None:
+    for month, parts in groupby(all_parts, itemgetter("month")):
+        with storage.whole_file(f"{destination}/{month}.tbz", staging) as archive:
+            lengths = []
+            for part in parts:
+                with storage.open_file(part["uri"]) as compressed:
+                    lengths.append(compressed.size())
+                    shutil.copyfileobj(compressed, archive, _COPY_BYTES)
+            archive.write(bz2.compress(_END_OF_TAR))
+            storage.write_bytes(f"{destination}/_parts/{month}.json", json.dumps(lengths).encode(), staging)
 
 
 def _write_entry(entries: bz2.BZ2File, name: str, uri: str) -> None:

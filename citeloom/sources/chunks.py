@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.filenames import base_name
 from citeloom.runtime import storage
 from citeloom.runtime.skew import deal_out, widen
-from citeloom.sources.folders import map_rows
+from citeloom.runtime.tasks import map_rows
 
 EXTRACTED_SCHEMA = "target string, file_path string, chunk_url string, member_no int, n_bytes bigint, sha256 string"
 

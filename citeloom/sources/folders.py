@@ -1,47 +1,27 @@
 """Folders of plain files and text lists, read and written by the executors."""
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import islice
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from citeloom.functions.filenames import inside_path
 from citeloom.functions.text import sql_literal
 from citeloom.runtime import storage
-from citeloom.runtime.scratch import materialize, materialize_counting
-from citeloom.runtime.skew import input_bytes, widen
+from citeloom.runtime.scratch import materialize_counting
+from citeloom.runtime.skew import deal_out, input_bytes, widen
+from citeloom.runtime.tasks import for_rows, map_rows
 
-ROWS_PER_BATCH = 2_000
 XML_BYTES_PER_TASK = 64 << 20
 
-
-def map_rows(
-    rows: DataFrame,
-    work: Callable[[Iterator[dict]], Iterable[dict]],
-    schema: str,
-    rows_per_batch: int = ROWS_PER_BATCH,
-) -> DataFrame:
-    """Run I/O that Spark has no operator for over each partition, moving rows in Arrow batches."""
-    declared = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(declared)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(work(row for batch in batches for row in batch.to_pylist()))
-        while some := list(islice(results, rows_per_batch)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    return rows.mapInArrow(run, declared)
+_ENTRY_SCHEMA = "file_path string, n_bytes bigint, modified timestamp_ntz, is_folder boolean"
 
 
 def list_folders(folders: DataFrame, root: str) -> DataFrame:
     """What lies directly in the folders named by `file_path`, relative to `root`, hidden files included.
 
-    Returns `file_path`, `n_bytes` and `is_folder`. A missing folder gives nothing.
+    Returns `file_path`, `n_bytes`, `modified` (UTC) and `is_folder`. A missing folder gives nothing.
     """
     root = storage.qualify(folders.sparkSession, root)
 
@@ -49,14 +29,18 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
         for row in rows:
             for entry in storage.children(f"{root}/{row['file_path']}"):
                 if entry.type in (FileType.File, FileType.Directory):
-                    path = f"{row['file_path']}/{entry.base_name}".lstrip("/")
-                    yield {"file_path": path, "n_bytes": entry.size, "is_folder": not entry.is_file}
+                    yield {
+                        "file_path": f"{row['file_path']}/{entry.base_name}".lstrip("/"),
+                        "n_bytes": entry.size,
+                        "modified": entry.mtime,
+                        "is_folder": not entry.is_file,
+                    }
 
-    return map_rows(folders.select("file_path"), look, "file_path string, n_bytes bigint, is_folder boolean")
+    return map_rows(folders.select("file_path"), look, _ENTRY_SCHEMA)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`file_path` and `n_bytes` of every file below a folder, listed level by level in parallel.
+    """`file_path`, `n_bytes` and `modified` of every file below a folder, listed level by level in parallel.
 
     Spark's own file sources gather the listing in one process and skip names that start with a dot.
     """
@@ -65,36 +49,33 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     folders, n_folders, levels = spark.sql("SELECT '' AS file_path"), 1, []
     while n_folders:
         level, n_folders = materialize_counting(list_folders(folders, root), "is_folder")
-        folders = widen(level.where("is_folder"), "file_path")
+        folders = deal_out(level.where("is_folder"), "file_path")
         levels.append(level)
     return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
-def _put_files(files: DataFrame, root: str, content: Callable[[dict], bytes]) -> DataFrame:
+def _put_files(files: DataFrame, root: str, content: Callable[[dict], bytes]) -> None:
     root = storage.qualify(files.sparkSession, root)
-    storage.make_folder(root)
 
-    def put(rows: Iterator[dict]) -> Iterator[dict]:
+    def put(staging: str, rows: Iterator[dict]) -> None:
         for row in rows:
             if row["target"] is None:
                 raise ValueError(f"{row['file_path']!r} does not lie inside {root}.")
-            data = content(row)
-            storage.write_bytes(f"{root}/{row['target']}", data, staging=f"{root}.staging")
-            yield {"file_path": row["file_path"], "n_bytes": len(data)}
+            storage.write_bytes(f"{root}/{row['target']}", content(row), staging)
 
-    targets = widen(files, "file_path").withColumn("target", inside_path("file_path"))
-    return materialize(map_rows(targets, put, "file_path string, n_bytes bigint"))
+    with storage.temporary_folder(root) as staging:
+        for_rows(widen(files, "file_path").withColumn("target", inside_path("file_path")), partial(put, staging))
 
 
-def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's `file_bytes` whole to its `file_path` below `root`; return paths and sizes."""
-    return _put_files(files.select("file_path", "file_bytes"), root, lambda row: row["file_bytes"])
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row's `file_bytes` whole to its `file_path` below `root`."""
+    _put_files(files.select("file_path", "file_bytes"), root, lambda row: row["file_bytes"])
 
 
-def copy_files(files: DataFrame, source: str, root: str) -> DataFrame:
-    """Copy each `file_path` from below `source` to below `root`; return paths and sizes."""
+def copy_files(files: DataFrame, source: str, root: str) -> None:
+    """Copy each `file_path` from below `source` to below `root`."""
     source = storage.qualify(files.sparkSession, source)
-    return _put_files(files.select("file_path"), root, lambda row: storage.read_bytes(f"{source}/{row['file_path']}"))
+    _put_files(files.select("file_path"), root, lambda row: storage.read_bytes(f"{source}/{row['file_path']}"))
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from citeloom.feeds import Feed
 from citeloom.functions.text import sql_literal
-from citeloom.operators.harvests import DEFAULT_WAIT_SECONDS, THROTTLED, harvest_windows
+from citeloom.operators.attempts import DEFAULT_WAIT_SECONDS, THROTTLED
+from citeloom.operators.harvests import harvest_windows
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import spread_join, widen
-from citeloom.sources.folders import map_rows
+from citeloom.runtime.tasks import map_rows
 from citeloom.sources.tables import SCHEMAS
 
 # The status logged for a request that got no HTTP response at all.

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.sources.folders import map_rows
+from citeloom.runtime.tasks import map_rows
 from citeloom.sources.tables import CORPUS_COLUMNS, CORPUS_SCHEMAS
 
 ROW_IDS_PER_READ = 100_000

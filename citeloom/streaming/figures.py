@@ -1,5 +1,8 @@
 """Streams that keep stored tables of figures current. No row is ever dropped as late."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +18,9 @@ from citeloom.streaming.batches import Watch, unapplied_note
 # A batch writes only what it adds to the counts. After this many writes they are folded into one.
 WRITES_BEFORE_FOLDING = 32
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _SCHEMAS = {
     "citation_counts": "id string, n_citations bigint",
     "feed_health": (
@@ -45,7 +51,20 @@ def stream_citation_counts(
             change.commit(note)
 
     pairs = references.read(spark, SCHEMAS["inspire_references"]).dropna().dropDuplicates()
-    return references.start(pairs, count)
+    with _state_on_disk(spark):
+        return references.start(pairs, count)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts here keep its state in RocksDB and not on the heap, unless the session has chosen."""
+    chosen = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, chosen or _ROCKS_DB)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(_STATE_STORE)
 
 
 def stored_citation_counts(spark: SparkSession, table_folder: str) -> DataFrame:

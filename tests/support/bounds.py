@@ -113,9 +113,8 @@ def predict_category(rows, truth: ByHand):
     labels = {row[0]: row[2] or None for row in truth.table("inspire_papers")}
     trained = Counter(row.label for row in rows if row.split == "train")
     for paper, row in _one_row_each(rows, labels).items():
-        assert (row.split, row.label) == (_split(paper, labels[paper]), labels[paper]) and row.predicted in (
-            trained or [None]
-        )
+        assert (row.split, row.label) == (_split(paper, labels[paper]), labels[paper])
+        assert row.predicted in (trained or [None])
     held_out = [row for row in rows if row.split == "test"]
     if len(held_out) >= 80:
         commonest = trained.most_common(1)[0][0]
@@ -142,9 +141,8 @@ def forecast_citations(rows, truth: ByHand):
     citing_years = grouped(
         (cited, truth.years[citing]) for citing, cited in truth.citations if truth.years[citing] is not None
     )
-    for paper, row in _one_row_each(
-        rows, [p for p, year in truth.years.items() if year is not None and year <= 2009]
-    ).items():
+    old_enough = [paper for paper, year in truth.years.items() if year is not None and year <= 2009]
+    for paper, row in _one_row_each(rows, old_enough).items():
         assert row.n_past == sum(year <= 2009 for year in citing_years[paper])
         assert row.n_future == sum(2010 <= year <= 2012 for year in citing_years[paper])
         assert 0 <= row.predicted < math.inf

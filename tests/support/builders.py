@@ -98,12 +98,18 @@ def document(*records: str) -> str:
 
 def logged(page_id: int, body: str | None, sent_token: str | None = None, **columns) -> dict:
     """A row of `oai_pages`."""
-    defaults = {
-        "feed": "inspire", "harvest_id": 1, "set_spec": "INSPIRE:HEP", "from_day": "2020-01-01", "http_status": 200
+    row = {
+        "page_id": page_id,
+        "feed": "inspire",
+        "harvest_id": 1,
+        "set_spec": "INSPIRE:HEP",
+        "from_day": "2020-01-01",
+        "sent_token": sent_token,
+        "fetched_at": datetime(2020, 2, 1),
+        "http_status": 200,
+        "body": body,
     }
-    return defaults | {
-        "fetched_at": datetime(2020, 2, 1), "page_id": page_id, "body": body, "sent_token": sent_token
-    } | columns
+    return row | columns
 
 
 def chunk_url(month: str, number: int = 1) -> str:

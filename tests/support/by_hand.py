@@ -352,9 +352,8 @@ class _Feeds(_Tables):
     def stream_feed_health(self):
         def figures(row):
             status = row["http_status"]
-            return 1, status == 503, row["wait"], status not in (200, 503), row["state"] == "corrupt", len(
-                row["records"]
-            )
+            failed, corrupt = status not in (200, 503), row["state"] == "corrupt"
+            return 1, status == 503, row["wait"], failed, corrupt, len(row["records"])
 
         days = grouped(((row["feed"], row["fetched_at"].date()), figures(row)) for row in self._log)
         return [(*day, *map(sum, zip(*rows))) for day, rows in days.items()]
@@ -383,9 +382,8 @@ class _Feeds(_Tables):
                 stored = row[DATESTAMP_AT[feed]]
                 if newer := [r for r in delivered[paper] if (r.head("datestamp") or "") > (stored or "")]:
                     last = max(newer, key=lambda r: (r.head("datestamp"), r.place))
-                    yield feed, paper, stored, last.head(
-                        "datestamp"
-                    ), len(newer), "delete" if last.deleted else "refresh"
+                    next_step = "delete" if last.deleted else "refresh"
+                    yield feed, paper, stored, last.head("datestamp"), len(newer), next_step
 
     def arxiv_paper_rows(self):
         return [(*r.place, *r.paper) for r in self._identified("arxiv")]
@@ -431,9 +429,8 @@ class _Feeds(_Tables):
         )
         for path, found in uses.items():
             per_record, values = Counter(place for place, _ in found), [value for _, value in found]
-            yield *path, len(per_record), len(values), values.count(None), len(set(values) - {None}), max(
-                per_record.values()
-            )
+            n_distinct = len(set(values) - {None})
+            yield *path, len(per_record), len(values), values.count(None), n_distinct, max(per_record.values())
 
     def top_cited_from_pages(self):
         shelf = Shelf("inspire", {}, Counter(), grouped([])).offer_all(self._records("inspire"))
@@ -443,15 +440,13 @@ class _Feeds(_Tables):
 
     def resolve_references(self):
         papers = sorted(self._rows("inspire_papers"))
-        by_eprint, by_doi = grouped((bare(row[1]), row[0]) for row in papers), grouped(
-            (fold(row[7]), row[0]) for row in papers
-        )
+        by_eprint = grouped((bare(row[1]), row[0]) for row in papers)
+        by_doi = grouped((fold(row[7]), row[0]) for row in papers)
         for record in self._first_versions():
             for number, cited in enumerate(record.fields("999")):
                 eprint, doi = bare(first(coded(cited, "r"))), fold(first(coded(cited, "a"), "").removeprefix("doi:"))
-                matches = [(paper, "eprint") for paper in by_eprint[eprint] if eprint] + [
-                    (paper, "doi") for paper in by_doi[doi] if doi
-                ]
+                matches = [(paper, "eprint") for paper in by_eprint[eprint] if eprint]
+                matches += [(paper, "doi") for paper in by_doi[doi] if doi]
                 if not any(coded(cited, "0")):
                     yield record.id, number, *first(matches, (None, None))
 
@@ -523,9 +518,9 @@ class _Changes(_Feeds):
         shelf = self._refreshed(self._shelf("inspire"), dateless)
         for paper in dateless:
             if row := shelf.papers.get(paper):
-                outcome = "fetch_failed" if paper not in self._fetchable else "still_dateless" if row[
-                    6
-                ] is None else "dated"
+                outcome = "still_dateless" if row[6] is None else "dated"
+                if paper not in self._fetchable:
+                    outcome = "fetch_failed"
                 yield paper, outcome, row[6], row[4], *shelf.counts(paper)
             else:
                 yield paper, "removed", None, None, 0, 0

@@ -48,6 +48,5 @@ def test_a_paper_that_everybody_cites_does_not_merge_communities(spark):
     citations = [pair for field in fields for pair in combinations([*field, "hub"], 2)]
     papers = b.frame(spark, "inspire_papers", [(paper,) for paper in [*sum(fields, []), "hub", "alone"]])
     found = citation_communities(papers, b.frame(spark, "inspire_references", citations)).where("id <> 'hub'").collect()
-    assert sorted(map(sorted, grouped((row.community, row.id) for row in found).values())) == sorted(
-        [*fields, ["alone"]]
-    )
+    communities = grouped((row.community, row.id) for row in found).values()
+    assert sorted(map(sorted, communities)) == sorted([*fields, ["alone"]])

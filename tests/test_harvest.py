@@ -10,7 +10,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from citeloom.feeds import INSPIRE
-from citeloom.operators import harvests
+from citeloom.operators import chains, harvests
 from citeloom.operators.oai import page_status
 from citeloom.plans.harvest import fetch_windows, harvest
 from citeloom.runtime.scratch import materialize
@@ -122,15 +122,14 @@ def test_chains_are_followed_when_no_two_requests_share_a_block(spark, tmp_path)
     rows = awkward_tables(seed=3)["oai_pages"]
     log = b.frame(spark, "oai_pages", rows)
     cursors = harvests.opening_cursors(harvests.harvest_windows(log))
-    steps = harvests.follow_chains(materialize(page_status(log)), cursors, page_ids_per_block=1)
+    steps = chains.follow_chains(materialize(page_status(log)), cursors, page_ids_per_block=1)
     expected = ByHand(b.write_tables(tmp_path, {"oai_pages": rows})).follow_token_chains()
     assert_same_rows(steps.select("harvest_id", "step", "page_id", "state", "wait_seconds"), expected)
 
 
 def test_last_live_window_is_open(spark):
-    windows = OaiServer("http://oai.example/", window_days=1000).windows(
-        spark, INSPIRE, "other", "2020-01-01"
-    ).collect()
+    server = OaiServer("http://oai.example/", window_days=1000)
+    windows = server.windows(spark, INSPIRE, "other", "2020-01-01").collect()
     assert windows[0][1:] == ("other", "2020-01-01", "2022-09-26")
     assert windows[1].from_day == "2022-09-27" and windows[-1].until_day is None
 

@@ -115,9 +115,8 @@ def test_a_month_packed_by_many_tasks_is_one_ordinary_archive(spark, tmp_path):
     ledger, destination = Ledger(spark, str(tmp_path / "ledger")), tmp_path / "bundles"
     ledger.import_text(str(tmp_path / "done.txt"))
 
-    assert dict(bundle_months(spark, ledger.folder, working, str(destination)).collect()) == {
-        "9911": "no_files", "9912": "bundled"
-    }
+    outcomes = dict(bundle_months(spark, ledger.folder, working, str(destination)).collect())
+    assert outcomes == {"9911": "no_files", "9912": "bundled"}
     assert len(json.loads((destination / "_parts" / "9912.json").read_text())) > 1
     with tarfile.open(destination / "9912.tbz", "r:bz2") as archive:
         assert [(member.name, archive.extractfile(member).read()) for member in archive] == sorted(big_month.items())

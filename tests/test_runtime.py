@@ -35,9 +35,8 @@ def test_a_scope_removes_only_its_own_tables(spark):
 
 def test_a_failed_write_leaves_the_old_file_and_no_draft(tmp_path):
     (tmp_path / "file").write_bytes(b"old")
-    with pytest.raises(KeyboardInterrupt), storage.whole_file(
-        f"file:{tmp_path}/file", f"file:{tmp_path}/drafts"
-    ) as writer:
+    target, drafts = f"file:{tmp_path}/file", f"file:{tmp_path}/drafts"
+    with pytest.raises(KeyboardInterrupt), storage.whole_file(target, drafts) as writer:
         writer.write(b"half")
         raise KeyboardInterrupt
     assert b.files_in(tmp_path) == {"file": b"old"}

@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from citeloom.operators import similarity
+from citeloom.operators import related, titles
 from tests.support import builders as b
 from tests.support.by_hand import grouped
 from tests.support.sessions import assert_same_rows
@@ -26,7 +26,7 @@ def test_long_reference_lists_count_in_full(spark):
     citations = b.frame(
         spark, "inspire_references", [(paper, target) for paper, cited in lists.items() for target in cited]
     )
-    assert_same_rows(similarity.cocited_papers(citations, long_list=12), expected)
+    assert_same_rows(related.cocited_papers(citations, long_list=12), expected)
 
 
 @pytest.mark.parametrize(("threshold", "min_words"), [(0.8, 4), (0.6, 2)])
@@ -56,4 +56,4 @@ def test_no_title_match_is_missed_at_any_length(spark, threshold, min_words):
         if -score >= threshold and len(words) >= min_words:
             expected.append((name, match, -score))
     frames = [spark.createDataFrame(list(sets.items()), "id string, words array<string>") for sets in (wanted, offered)]
-    assert_same_rows(similarity.best_matches(*frames, threshold, min_words), expected)
+    assert_same_rows(titles.best_matches(*frames, threshold, min_words), expected)
