@@ -405,9 +405,8 @@ def _watch_requests(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("watch-listings", *WATCH, CORPUS, *PUBLISHING, SAVE_LOCALLY)
 def _watch_listings(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish PDFs as listings of the source store land."""
-    source, papers = _chunk_source(spark, args), _stored(spark, args).table("arxiv_papers")
     return file_streams.stream_publish_pdfs(
-        spark, _watch(args), source, papers, args.destination, args.category, args.save_locally
+        spark, _watch(args), _chunk_source(spark, args), args.corpus, args.destination, args.category, args.save_locally
     )
 
 

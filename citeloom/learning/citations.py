@@ -12,6 +12,10 @@ from citeloom.runtime.ordering import top_per_group, with_position
 from citeloom.runtime.scratch import materialize, materialize_counting
 from citeloom.runtime.skew import deal_out, spread_join
 
+# A community counts as if it had made this many more citations, spread as in the whole corpus.
+# That steadies the ranking of a small one.
+PRIOR_CITATIONS = 100
+
 # A paper with a huge reference list looks far down a ranking, which many tasks then share.
 _SLOTS_PER_ROW = 1_000
 
@@ -82,7 +86,7 @@ def recommend_references(papers: DataFrame, citations: DataFrame, ids: DataFrame
     """For each citing paper in `ids`, the `n` stored papers that it should cite and does not yet.
 
     Communities are learned from the citations. A candidate's `score` is how often the paper's
-    community cites it, plus a fraction below 1 for its overall citations. Scores depend only on the
+    community cites it, plus its share of `PRIOR_CITATIONS`. Scores depend only on the
     community, so there is one ranking per community and one overall. A paper that cites k others
     finds its exact best `n` in the first k + `n` + 1 places of the two, and no more is looked at.
     """
@@ -103,7 +107,8 @@ def recommend_references(papers: DataFrame, citations: DataFrame, ids: DataFrame
 def _rankings(papers: DataFrame, citations: DataFrame, members: DataFrame) -> DataFrame:
     """Every `ranking` of `ref_id` by `score`, laid end to end in consecutively numbered `slot`s."""
     counted = papers.join(times_cited(citations), "id", "left")
-    overall = counted.selectExpr("id AS ref_id", "coalesce(n_citations / (n_citations + 1), 0) AS score")
+    prior = f"coalesce(n_citations, 0) * {PRIOR_CITATIONS} / {max(citations.count(), 1)} AS score"
+    overall = counted.selectExpr("id AS ref_id", prior)
     within = spread_join(citations, members, "id").groupBy("community", "ref_id").count()
     scores = (
         spread_join(within, overall, "ref_id")

@@ -26,17 +26,22 @@ def best_matches(wanted: DataFrame, offered: DataFrame, threshold: float, min_wo
     """For each wanted `id` with its distinct `words`, the offered one with the greatest Jaccard similarity.
 
     Returns `id`, `match_id` and `similarity` where that reaches `threshold`; ties go to the least
-    id. Titles that differ only in words which the other side never uses are searched for once, so
-    copies and near copies of a stock title cost no more than one.
+    id. Titles that differ only in words which the other side never uses are searched for once, and
+    one with an exact twin not at all, so a stock title or a numbered series costs next to nothing.
     """
     titles = wanted.selectExpr("true AS wanted", "id", "words").union(offered.selectExpr("false", "id", "words"))
     titles = materialize(titles.selectExpr("*", "size(words) AS size")).where(f"size >= {min_words}")
     titles = materialize(_with_ranked_words(titles).where(f"size(words) >= {threshold}D * size - {SLACK}"))
 
-    kinds = materialize(titles.groupBy("wanted", "size", "words").agg(F.expr("min(id) AS id")))
-    sought, on_offer = kinds.where("wanted"), kinds.where("NOT wanted")
+    least_ids = F.expr("min(IF(wanted, id, NULL)) AS id"), F.expr("min(IF(wanted, NULL, id)) AS match_id")
+    kinds = materialize(titles.groupBy("size", "words").agg(*least_ids))
+    has_twin = "match_id IS NOT NULL AND size(words) = size"
+    twins = kinds.where(f"id IS NOT NULL AND {has_twin}").selectExpr("size", "words", "match_id", "1D AS similarity")
+    sought = kinds.where(f"id IS NOT NULL AND NOT ({has_twin})").drop("match_id")
+    on_offer = kinds.where("match_id IS NOT NULL").selectExpr("size", "words", "match_id AS id")
+
     candidates = materialize(_candidates(sought, on_offer, threshold, min_words))
-    best = _best_of(candidates, sought, on_offer).where(f"similarity >= {threshold}D")
+    best = _best_of(candidates, sought, on_offer).where(f"similarity >= {threshold}D").union(twins)
     return spread_join(titles.where("wanted"), best, ["size", "words"]).select("id", "match_id", "similarity")
 
 

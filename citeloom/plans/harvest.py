@@ -83,8 +83,8 @@ def fetch_windows(windows: DataFrame, source: PageSource, page_folder: str) -> D
     `windows` has `harvest_id`, `feed`, `set_spec`, `from_day` and `until_day`. The responses are
     written to `<page_folder>/leg=<n>`, and the result has one row per request made.
     """
-    feeds = windows.select("harvest_id", "feed")
-    cursors, steps = harvests.opening_cursors(windows), None
+    cursors, steps = materialize(harvests.opening_cursors(windows)), None
+    feeds = cursors.select("harvest_id", "feed")
     for leg in count(1):
         responses = page_status(source.fetch(_with_format(cursors, *FEEDS)))
         judged = write_and_read(responses, f"{page_folder}/leg={leg}")

@@ -36,9 +36,9 @@ class ChunkIndex:
     n_unreadable: int
 
     @classmethod
-    def of(cls, chunks: DataFrame, source: ChunkSource, checksums: bool = False) -> "ChunkIndex":
+    def of(cls, located: DataFrame, checksums: bool = False) -> "ChunkIndex":
         rows, counts = materialize_measuring(
-            index_archives(source.locate(chunks), checksums),
+            index_archives(located, checksums),
             n_readable="count(*) - count(member_no) - count(problem)",
             n_unreadable="count(problem)",
         )
@@ -88,7 +88,7 @@ def publish_pdfs(
     destination = storage.qualify(spark, destination)
     storage.make_folder(f"{destination}/pdfs")
     ledger = Ledger(spark, ledger_folder or f"{destination}/ledger")
-    index = ChunkIndex.of(_unfinished_chunks(spark, listing, ledger), source)
+    index = ChunkIndex.of(source.locate(_unfinished_chunks(spark, listing, ledger)))
 
     def write_files() -> None:
         routed = files.route_files(index.pdfs, papers, category, keep_folders=save_locally)
@@ -124,23 +124,26 @@ def record_done_chunks(
 ) -> DataFrame:
     """Enter every pending chunk all of whose members can be read. Returns the unreadable chunks."""
     ledger = Ledger(spark, ledger_folder)
-    index = ChunkIndex.of(_unfinished_chunks(spark, listing, ledger), source, checksums=True)
+    index = ChunkIndex.of(source.locate(_unfinished_chunks(spark, listing, ledger)), checksums=True)
     index.report_unreadable()
     if index.n_readable:
         ledger.append(ledger.next_lines(index.readable))
     return index.unreadable
 
 
-def index_pdf_members(chunks: DataFrame, source: ChunkSource, report_folder: str | None = None) -> DataFrame:
-    """Size and checksum of every PDF member of the chunks. Unreadable ones are reported and give no rows."""
-    index = ChunkIndex.of(chunks, source, checksums=True)
+def index_pdf_members(archives: DataFrame, report_folder: str | None = None) -> DataFrame:
+    """Size and checksum of every PDF member of some archives. Unreadable ones are reported and give no rows.
+
+    `archives` has `chunk_url`, and `tar_bytes` or `tar_uri`.
+    """
+    index = ChunkIndex.of(archives, checksums=True)
     index.report_unreadable(report_folder)
     return index.pdfs
 
 
 def _unfinished_chunks(spark: SparkSession, listing: str | DataFrame, ledger: Ledger) -> DataFrame:
     lines = listing if isinstance(listing, DataFrame) else read_listing(spark, listing)
-    return ledger.unfinished(chunk_manifest(lines).select("chunk_url"))
+    return materialize(ledger.unfinished(chunk_manifest(lines).select("chunk_url")))
 
 
 def keep_category_files(

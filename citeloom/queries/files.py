@@ -7,7 +7,7 @@ from citeloom.operators import files, listings
 from citeloom.plans import bundles, pdfs, reports
 from citeloom.queries import inputs
 from citeloom.runtime.scratch import new_folder
-from citeloom.runtime.skew import spread_join
+from citeloom.runtime.skew import spread_join, widen
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.tables import read_table
 
@@ -31,8 +31,8 @@ def pending_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and checksum of every PDF member of every readable source archive."""
-    chunks = read_table(spark, data_dir, "pdf_chunks").select("chunk_url")
-    return pdfs.index_pdf_members(chunks, inputs.chunk_source(spark, data_dir), new_folder(spark, "unreadable"))
+    archives = widen(read_table(spark, data_dir, "pdf_chunks"), "chunk_url")
+    return pdfs.index_pdf_members(archives, new_folder(spark, "unreadable"))
 
 
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:

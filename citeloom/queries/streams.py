@@ -43,11 +43,11 @@ def stream_paper_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files published while the source store's listing arrives as a stream of text."""
     destination = inputs.destination_with_ledger(spark, data_dir)
-    source, papers = inputs.chunk_source(spark, data_dir), read_table(spark, data_dir, "arxiv_papers")
+    source, corpus = inputs.chunk_source(spark, data_dir), inputs.starting_corpus(spark, data_dir)
     backfill(
         inputs.listing(spark, data_dir, "source"),
         "line_no",
-        lambda watch: files.stream_publish_pdfs(spark, watch, source, papers, destination),
+        lambda watch: files.stream_publish_pdfs(spark, watch, source, corpus.folder, destination),
         write=lambda lines, folder: lines.select("line_text").write.mode("append").text(folder),
     )
     return published_files(spark, destination).selectExpr("target AS file_name", "chunk_url", "n_bytes", "sha256")

@@ -1,7 +1,7 @@
 """The tar chunks in which PDFs are shipped: finding them, indexing them and extracting from them.
 
 Only names, sizes and checksums ever become rows. A wanted member goes straight from its archive
-to its destination, so the contents of PDFs are never shuffled.
+to its destination, so choosing among files moves none of their contents.
 """
 
 import hashlib
@@ -34,7 +34,10 @@ class ChunkSource(Protocol):
 
 @dataclass(frozen=True)
 class ChunkTable:
-    """Archives held in a table of `chunk_url` and `tar_bytes`."""
+    """Archives held in a table of `chunk_url` and `tar_bytes`.
+
+    They stay in place while the list of chunks is small enough to broadcast, and are shuffled beyond that.
+    """
 
     archives: DataFrame
 

@@ -85,6 +85,7 @@ class Change:
     """The next version in the making. Nothing of it is visible before `commit`."""
 
     def __init__(self, tables: VersionedTables, names: Iterable[str]):
+        self.folder = tables.folder
         self._tables = tables
         self._version = tables.version + 1
         self._before = {name: tables.location(name) for name in names}
@@ -97,7 +98,7 @@ class Change:
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared))
         rows, counted = observed(rows, n="count(*)")
         write = f"version={self._version}/write={uuid4().hex}"
-        written = write_and_read(rows, f"{self._tables.folder}/{table}/{write}")
+        written = write_and_read(rows, f"{self.folder}/{table}/{write}")
         n_written = counted.get["n"]
         self.n_rows[table] = self.n_rows.get(table, 0) + n_written
         if n_written:
@@ -122,10 +123,10 @@ class Change:
         """Make the change visible, together with updated notes."""
         own = self._tables
         with _COMMITTING:
-            newest = VersionedTables(own.spark, own.folder, own.schemas)
+            newest = VersionedTables(own.spark, self.folder, own.schemas)
             if changed := [name for name, location in self._before.items() if newest.location(name) != location]:
-                raise ConcurrentChange(f"Another job has changed {', '.join(changed)} in {own.folder}.")
+                raise ConcurrentChange(f"Another job has changed {', '.join(changed)} in {self.folder}.")
             contents = {"tables": newest.contents["tables"] | self._after, "notes": {**newest.notes, **(notes or {})}}
             file = own.version_file(newest.version + 1)
-            storage.write_bytes(file, json.dumps(contents).encode(), staging=f"{own.folder}/_staging")
+            storage.write_bytes(file, json.dumps(contents).encode(), staging=f"{self.folder}/_staging")
             own.version, own.contents = newest.version + 1, contents

@@ -36,7 +36,8 @@ def stream_citation_counts(
     """Count each stored paper's distinct citing papers while reference rows keep arriving.
 
     The stream's state is keyed by the pair of papers, so a much-cited one spreads over all state
-    partitions, and a pair counts once however far apart its repeats are.
+    partitions, and a pair counts once however far apart its repeats are. `papers` stays as it is
+    when the stream starts.
     """
 
     def count(new_pairs: DataFrame, batch_id: int) -> None:

@@ -8,6 +8,7 @@ from citeloom.functions.filenames import DEFAULT_CATEGORY
 from citeloom.plans.bundles import bundle_months
 from citeloom.plans.pdfs import publish_pdfs
 from citeloom.sources.chunks import ChunkSource
+from citeloom.sources.corpus import Corpus
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.tables import SCHEMAS
 from citeloom.streaming.batches import Watch
@@ -17,14 +18,18 @@ def stream_publish_pdfs(
     spark: SparkSession,
     listings: Watch,
     source: ChunkSource,
-    papers: DataFrame,
+    corpus_folder: str,
     destination: str,
     category: str = DEFAULT_CATEGORY,
     save_locally: bool = False,
 ) -> StreamingQuery:
-    """Publish the PDFs of source chunks as text listings that name them land in a folder."""
+    """Publish the PDFs of source chunks as text listings that name them land in a folder.
+
+    Each batch is judged by the e-prints that the corpus holds by then.
+    """
 
     def publish(lines: DataFrame, _: int) -> None:
+        papers = Corpus(lines.sparkSession, corpus_folder).require().table("arxiv_papers")
         publish_pdfs(lines.sparkSession, lines, source, papers, destination, category, save_locally)
 
     return listings.start(listings.read(spark, "line_text string", "text", lineSep="\n"), publish)

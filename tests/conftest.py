@@ -1,9 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from citeloom.cli import QUERIES
+from tests.support.awkward import awkward_tables
+from tests.support.builders import write_tables
 from tests.support.sessions import local_session, without_broadcasts
 
 
@@ -21,3 +25,31 @@ def spread_spark(spark) -> SparkSession:
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def table_folders(data_root, tmp_path_factory) -> dict[str, Path]:
+    awkward = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    empty = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return {"sample": data_root / "sf0.01", "awkward": awkward, "sliced": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark):
+    """The selected cases of `test_queries`, run in the background since each mostly waits for small Spark jobs."""
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
+    folders = request.getfixturevalue("table_folders") if cases else {}
+
+    def run(tables, name):
+        session = without_broadcasts(spark) if tables == "sliced" else spark.newSession()
+        result = QUERIES[name](session, str(folders[tables]))
+        return result.columns, result.collect()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    """Let the other tests run while the query results are being computed."""
+    items.sort(key=lambda item: item.originalname == "test_query")

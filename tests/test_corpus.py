@@ -17,6 +17,7 @@ from citeloom.sources.tables import CORPUS_COLUMNS, table_path
 from citeloom.sources.versioned import Change, ConcurrentChange
 from tests.support import builders as b
 from tests.support.sessions import assert_same_rows, bag
+from tests.support.stops import stopped_at
 
 STORED = {
     "inspire_papers": [{"id": "1", "title": "old"}, {"id": "2", "title": "old"}, {"id": "3", "publication_date": ""}],
@@ -108,13 +109,9 @@ def test_refresh_reads_the_dateless_list_and_keeps_papers_whose_fetch_fails(spar
     assert_same_rows(corpus.table("inspire_references"), [("1", "3"), ("2", "3"), ("2", None)])
 
 
-def test_a_stop_before_the_commit_leaves_the_old_corpus(spark, folder, monkeypatch):
-    def stop(change, notes=None):
-        raise KeyboardInterrupt
-
+def test_a_stop_before_the_commit_leaves_the_old_corpus(spark, tmp_path, folder):
     before, source = contents(spark, folder), server(record_1=b.document(b.theory_paper("1", "new")))
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Change, "commit", stop)
+    with stopped_at(Change, "commit", tmp_path):
         records.refresh_papers(spark, folder, source, "1")
     records.delete_papers(spark, folder, "unknown")
     assert contents(spark, folder) == before

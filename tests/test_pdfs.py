@@ -6,14 +6,17 @@ import tarfile
 import pytest
 from pyspark.errors import PySparkException
 
+from citeloom.operators.listings import storage_usage
 from citeloom.plans import pdfs, sync
 from citeloom.plans.bundles import bundle_months, bundle_sizes
-from citeloom.plans.reports import write_pdf_catalog
+from citeloom.plans.reports import write_listing, write_pdf_catalog
 from citeloom.sources.chunks import ChunkFiles
+from citeloom.sources.folders import read_listing
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.servers import LoggedPages
 from tests.support import builders as b
 from tests.support.sessions import assert_same_rows
+from tests.support.stops import stopped_at
 
 
 @pytest.fixture
@@ -65,17 +68,13 @@ def test_publishing_goes_on_with_the_chunks_that_were_unreadable(spark, tmp_path
     assert_same_rows(ledger.lines(), [(1, urls[1]), (2, urls[2]), (3, urls[0])])
 
 
-def test_saving_locally_stays_inside_and_survives_a_stop(spark, tmp_path, papers, monkeypatch):
-    def stop(ledger, lines):
-        raise KeyboardInterrupt
-
+def test_saving_locally_stays_inside_and_survives_a_stop(spark, tmp_path, papers):
     paths = [
         "9901/hep-th1.pdf", "./9902//hep-th1.pdf", "../hep-th2.pdf", f"{tmp_path}/hep-th3.pdf", "9901/../../hep-th4.pdf"
     ]
     listing, source = mirror(tmp_path, {b.chunk_url("9901"): b.tar(*((path, b"x") for path in paths))})
     store = tmp_path / "store"
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Ledger, "append", stop)
+    with stopped_at(Ledger, "append", tmp_path):
         pdfs.publish_pdfs(spark, listing, source, papers, str(store), save_locally=True)
     pdfs.publish_pdfs(spark, listing, source, papers, str(store), save_locally=True)
     assert sorted(tmp_path.rglob("*.pdf")) == [store / "pdfs" / month / "hep-th1.pdf" for month in ("9901", "9902")]
@@ -157,3 +156,10 @@ def test_pdf_catalog_writes_three_lists(spark, tmp_path):
         "urls": ["https://files.example/own/in/a.pdf", "https://files.example/own/pdfs/hep-th1.pdf"],
         "ids": ["hep-th1"],
     }
+
+
+def test_a_written_listing_tells_the_usage_of_its_store(spark, tmp_path):
+    store = write(tmp_path / "store", {"pdfs/a.pdf": b"12", "pdfs/old one/.b.pdf": b"345", "top.txt": b""})
+    write_listing(spark, store, str(tmp_path / "listing"), "s3://own/")
+    usage = storage_usage(read_listing(spark, str(tmp_path / "listing"), ordered=True))
+    assert_same_rows(usage, [("pdfs/", 2, 5), ("top.txt", 1, 0), (None, 3, 5)])

@@ -47,7 +47,7 @@ def test_a_write_gets_three_attempts(tmp_path, monkeypatch, n_failures, written)
     failures, whole_file = [OSError("busy")] * n_failures, storage.whole_file
 
     def flaky(uri, staging):
-        if failures:
+        if failures and str(tmp_path) in uri:
             raise failures.pop()
         return whole_file(uri, staging)
 

@@ -4,7 +4,6 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.servers import LoggedRecords
@@ -13,6 +12,7 @@ from citeloom.streaming import figures, metadata
 from citeloom.streaming.batches import Watch
 from tests.support import builders as b
 from tests.support.sessions import assert_same_rows
+from tests.support.stops import stopped_at
 
 
 @pytest.fixture
@@ -28,17 +28,11 @@ def land(watch):
 
 
 @pytest.fixture
-def run_twice(monkeypatch):
+def run_twice(tmp_path):
     """Runs a stream until it has committed a batch but not yet its checkpoint, and then runs it again."""
-    commit = Change.commit
-
-    def commit_and_stop(change, notes=None):
-        commit(change, notes)
-        raise RuntimeError("stopped")
 
     def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Change, "commit", commit_and_stop)
+        with stopped_at(Change, "commit", tmp_path, afterwards=True):
             start().awaitTermination()
         start().awaitTermination()
 
