@@ -53,13 +53,17 @@ def _first_cursors(corpus: Corpus, feed: Feed, source: PageSource, set_spec: str
 
 def _fetch_leg(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFrame) -> None:
     going = cursors.where("failure IS NULL").withColumn("feed", F.lit(feed.name))
-    earlier = corpus.table(feed.table("steps")) if corpus.n_writes(feed.table("steps")) else None
+    if source.windows_per_leg:
+        going = materialize(going.orderBy("from_day", "harvest_id").limit(source.windows_per_leg))
+    sent_before = corpus.table(feed.table("steps")) if corpus.n_writes(feed.table("steps")) else None
+    responses = page_status(source.fetch(_with_format(going, feed)))
+
     change = corpus.begin_feed(feed.name)
-    judged = change.append(feed.table("responses"), page_status(source.fetch(_with_format(going, feed))))
-    steps = change.append(feed.table("steps"), follow_chains(judged, going, earlier, source.pages_per_leg))
+    judged = change.append(feed.table("responses"), responses, large_values=True)
+    steps = change.append(feed.table("steps"), follow_chains(judged, going, sent_before, source.pages_per_leg))
+    waiting = cursors.join(going, "harvest_id", "left_anti")
     change.clear(feed.table("cursors"))
-    ahead = harvests.advance_cursors(going, steps).unionByName(cursors.where("failure IS NOT NULL"))
-    change.append(feed.table("cursors"), ahead)
+    change.append(feed.table("cursors"), harvests.advance_cursors(going, steps).unionByName(waiting))
     change.commit()
 
 
@@ -87,7 +91,7 @@ def fetch_windows(windows: DataFrame, source: PageSource, page_folder: str) -> D
     feeds = cursors.select("harvest_id", "feed")
     for leg in count(1):
         responses = page_status(source.fetch(_with_format(cursors, *FEEDS)))
-        judged = write_and_read(responses, f"{page_folder}/leg={leg}")
+        judged = write_and_read(responses, f"{page_folder}/leg={leg}", large_values=True)
         walked = follow_chains(judged, cursors, steps, source.pages_per_leg)
         if source.pages_per_leg is None:
             return walked

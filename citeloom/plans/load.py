@@ -40,11 +40,12 @@ def append_new_papers(change: Change, papers: DataFrame, feed: Feed, pages: Data
     """
     parsed = materialize(feed.entries(pages, keep_broken=True))
     fresh = materialize(new_entries(parsed, papers))
-    change.append_all(feed.table_rows(fresh) | {feed.table("set_aside"): _set_aside(parsed)})
+    change.append_all(feed.table_rows(fresh) | {feed.table("set_aside"): set_aside(parsed)})
     return parsed.where("pos IS NOT NULL").drop("broken_body")
 
 
-def _set_aside(parsed: DataFrame) -> DataFrame:
+def set_aside(parsed: DataFrame) -> DataFrame:
+    """What cannot be loaded among entries that were read with `keep_broken`, and the `reason`."""
     return parsed.where("rejection = 'malformed'").selectExpr(
         "page_id",
         "file_path" if "file_path" in parsed.columns else "NULL AS file_path",

@@ -35,7 +35,7 @@ _FAILURE = """CASE WHEN http_status IS NULL THEN 'unanswered'
 def download_records(ids: DataFrame, source: RecordSource, document_folder: str) -> DataFrame:
     """Fetch each id's document once into a new Parquet folder, without touching any corpus."""
     ids = id_table(ids.sparkSession, ids)
-    return write_and_read(settle_fetches(ids, source.fetch(ids)), document_folder)
+    return write_and_read(settle_fetches(ids, source.fetch(ids)), document_folder, large_values=True)
 
 
 def add_records(

@@ -4,7 +4,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.feeds import ARXIV, INSPIRE, Feed
+from citeloom.feeds import ARXIV, FEEDS, INSPIRE, Feed
+from citeloom.operators.lookups import by_source
 from citeloom.operators.quality import column_profile, id_usage
 from citeloom.plans import load, records, snapshots, sync
 from citeloom.plans.harvest import harvest
@@ -47,6 +48,14 @@ def inspire_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _harvest(spark, data_dir, INSPIRE)
 
 
+def failed_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The harvests of the MARC feed that fail, why, and the request with which the next run takes each up."""
+    failed = harvest(
+        spark, inputs.starting_corpus(spark, data_dir).folder, INSPIRE, inputs.page_source(spark, data_dir)
+    )
+    return failed.select("harvest_id", "from_day", "until_day", "failure", "step", "sent_token")
+
+
 def _saved_pages(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     folder = new_folder(spark, "pages")
     write_pages(inputs.pages(spark, data_dir, feed.name), folder)
@@ -69,6 +78,13 @@ def inspire_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_files(spark, data_dir, INSPIRE)
 
 
+def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ill-formed pages and the records without an id that a load of both feeds sets aside."""
+    parsed = {feed.name: feed.entries(inputs.pages(spark, data_dir, feed.name), keep_broken=True) for feed in FEEDS}
+    faults = {feed: load.set_aside(entries) for feed, entries in parsed.items()}
+    return by_source(faults, "page_id", "pos", "identifier", "reason")
+
+
 def inspire_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the saved MARC pages would do with each record, with date and title of those it would add."""
     corpus = inputs.starting_corpus(spark, data_dir)

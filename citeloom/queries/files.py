@@ -6,7 +6,7 @@ from citeloom.functions.filenames import DEFAULT_CATEGORY
 from citeloom.operators import files, listings
 from citeloom.plans import bundles, pdfs, reports
 from citeloom.queries import inputs
-from citeloom.runtime.scratch import new_folder
+from citeloom.runtime.scratch import materialize, new_folder
 from citeloom.runtime.skew import spread_join, widen
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.tables import read_table
@@ -35,6 +35,12 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdfs.index_pdf_members(archives, new_folder(spark, "unreadable"))
 
 
+def unreadable_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed chunks whose archive is missing, no tar or cut off, and that need to be fetched again."""
+    listed = listings.chunk_manifest(inputs.listing(spark, data_dir, "source")).select("chunk_url")
+    return pdfs.ChunkIndex.of(inputs.chunk_source(spark, data_dir).locate(materialize(listed))).unreadable
+
+
 def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every PDF member of the source archives, whether it is wanted, why, and its published name."""
     papers = read_table(spark, data_dir, "arxiv_papers")

@@ -21,6 +21,8 @@ from citeloom.runtime import storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 _enclosing_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,9 +59,12 @@ def scope(spark: SparkSession) -> Iterator[None]:
             _enclosing_scope.reset(token)
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows as Parquet to a new folder and read them back."""
-    rows.write.parquet(folder)
+def write_and_read(rows: DataFrame, folder: str, large_values: bool = False) -> DataFrame:
+    """Write rows as Parquet to a new folder and read them back.
+
+    Spark reads thousands of rows of a row group at once, so `large_values` keeps the groups small.
+    """
+    rows.write.options(**(_SMALL_ROW_GROUPS if large_values else {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -35,14 +35,16 @@ NO_RESPONSE = 0
 # Log ids end in the number of the task that made the request.
 MAX_PARALLEL = 1_000
 
+_WINDOWS_PER_TASK = 12
 _PAGES_PER_BATCH = 8
 
 
 class PageSource(Protocol):
     """Where the pages of a feed come from."""
 
-    # How many requests a chain may make before its progress is saved; None for no limit.
+    # How many requests per chain, and how many chains, go by before progress is saved; None for all.
     pages_per_leg: int | None
+    windows_per_leg: int | None
 
     def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
         """The harvests that reach from `start_day` to now: `harvest_id`, `set_spec`, `from_day`, `until_day`."""
@@ -64,6 +66,7 @@ class LoggedPages:
 
     log: DataFrame
     pages_per_leg: int | None = None
+    windows_per_leg: int | None = None
 
     def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
         of_set = f"set_spec = {sql_literal(set_spec)}" if set_spec else "true"
@@ -144,7 +147,11 @@ class OaiServer:
     client: Client = Client()
     window_days: int = 30
     until_day: str | None = None
-    pages_per_leg: int | None = 200
+    pages_per_leg: int | None = 50
+
+    @property
+    def windows_per_leg(self) -> int:
+        return _WINDOWS_PER_TASK * self.client.max_parallel
 
     def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
         first = f"DATE {sql_literal(start_day)}"

@@ -92,13 +92,13 @@ class Change:
         self._after = deepcopy(self._before)
         self.n_rows: dict[str, int] = {}
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, large_values: bool = False) -> DataFrame:
         """Write the table's declared columns of `rows`, and return them as read back."""
         declared = (column.split(" ", 1) for column in self._tables.schemas[table].split(", "))
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared))
         rows, counted = observed(rows, n="count(*)")
         write = f"version={self._version}/write={uuid4().hex}"
-        written = write_and_read(rows, f"{self.folder}/{table}/{write}")
+        written = write_and_read(rows, f"{self.folder}/{table}/{write}", large_values)
         n_written = counted.get["n"]
         self.n_rows[table] = self.n_rows.get(table, 0) + n_written
         if n_written:

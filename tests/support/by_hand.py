@@ -455,16 +455,35 @@ class _Feeds(_Tables):
 
 
 class _Changes(_Feeds):
-    def _harvested(self, feed) -> Shelf:
+    def _due(self, feed) -> list:
         start = self._start_day(feed)
-        due = [
+        return [
             rows
             for rows in self._harvests.values()
             if rows[0]["feed"] == feed and (rows[0]["until_day"] is None or rows[0]["until_day"] >= start)
         ]
-        return self._shelf(feed).offer_all(
-            record for rows in due for answer, *_ in self._walk(rows) for record in answer["records"]
-        )
+
+    def _harvested(self, feed) -> Shelf:
+        answers = [answer for rows in self._due(feed) for answer, *_ in self._walk(rows)]
+        return self._shelf(feed).offer_all(record for answer in answers for record in answer["records"])
+
+    def failed_harvests(self):
+        for rows in self._due("inspire"):
+            *earlier, (answer, state, _) = self._walk(rows)
+            failure = answer["error"] or state
+            if failure in ("loop", "badResumptionToken"):
+                earlier = []
+            if failure not in ("done", "noRecordsMatch"):
+                window = rows[0]["harvest_id"], rows[0]["from_day"], rows[0]["until_day"]
+                yield *window, failure, len(earlier) + 1, earlier[-1][0]["token"] if earlier else None
+
+    def set_aside_records(self):
+        for row in self._log:
+            if row["feed"] in EARLIEST and row["state"] == "corrupt":
+                yield row["feed"], row["page_id"], None, None, "ill_formed_page"
+        for record in self._records("arxiv") + self._records("inspire"):
+            if record.rejection == "malformed":
+                yield record.feed, *record.place, record.head("identifier"), "no_payload_or_id"
 
     @cached_property
     def _fetchable(self) -> dict:
@@ -580,10 +599,17 @@ class _Files(_Changes):
             readable[url] = [member for member in members if ".pdf" in member[1]]
         return readable
 
+    def _listed(self) -> set[str]:
+        lines = [line for _, store, line in self._rows("store_listing") if store == "source"]
+        return {line[line.index("s3:") : line.rindex("tar") + 3] for line in lines if "tar" in line.partition("s3:")[2]}
+
     def _newly_finished(self) -> list[str]:
-        lines = [line for _, store, line in self._rows("store_listing") if store == "source" and "s3:" in line]
-        listed = {line[line.index("s3:") : line.rfind("tar") + 3] for line in lines}
-        return sorted(listed.intersection(self._archives) - {url for _, url in self._rows("chunk_ledger")})
+        return sorted(self._listed().intersection(self._archives) - {url for _, url in self._rows("chunk_ledger")})
+
+    def unreadable_chunks(self):
+        held = dict(self._rows("pdf_chunks"))
+        for url in self._listed() - set(self._archives):
+            yield url, "missing" if held.get(url) is None else "cut_off" if b"ustar" in held[url] else "not_a_tar"
 
     def archive_members(self):
         return [

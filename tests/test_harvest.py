@@ -80,13 +80,13 @@ def test_live_harvest_waits_reports_failures_and_takes_them_up_again(spark, tmp_
 
 
 @dataclass(frozen=True)
-class StopsAtToken(LoggedPages):
-    """A log that cannot be asked for one token, or with None for the opening of a chain."""
+class StopsAt(LoggedPages):
+    """A log that cannot be asked for one token of the first harvest, or with None for its opening."""
 
     token: str | None = None
 
     def fetch(self, cursors):
-        if self.token in [cursor.sent_token for cursor in cursors.collect()]:
+        if (1, self.token) in cursors.select("harvest_id", "sent_token").collect():
             raise KeyboardInterrupt
         return super().fetch(cursors)
 
@@ -96,17 +96,18 @@ LOOPING_LOG = [
     b.logged(2, paper_page("2", "first to arrive", token="b"), "a"),
     b.logged(3, paper_page("2", "fetched in the first leg"), harvest_id=2, until_day="2020-01-02"),
     b.logged(4, paper_page("3", token="a"), "b"),
+    b.logged(5, paper_page("4"), harvest_id=3, from_day="2020-01-03"),
 ]
 
 
 def test_stopped_harvest_resumes_from_its_tokens_and_ends_like_an_unbroken_one(spark, tmp_path):
     folder, log = str(tmp_path), b.frame(spark, "oai_pages", LOOPING_LOG)
     with pytest.raises(KeyboardInterrupt):
-        harvest(spark, folder, INSPIRE, StopsAtToken(log, pages_per_leg=1, token="a"))
+        harvest(spark, folder, INSPIRE, StopsAt(log, pages_per_leg=1, windows_per_leg=2, token="a"))
     assert titles(spark, folder) == {}
 
-    (failed,) = harvest(spark, folder, INSPIRE, StopsAtToken(log, token=None)).collect()
-    assert titles(spark, folder) == {"1": "A title", "2": "first to arrive", "3": "A title"}
+    (failed,) = harvest(spark, folder, INSPIRE, StopsAt(log, token=None)).collect()
+    assert titles(spark, folder) == {"1": "A title", "2": "first to arrive", "3": "A title", "4": "A title"}
     assert (failed.harvest_id, failed.failure, failed.sent_token) == (1, "loop", None)
 
 
@@ -114,7 +115,8 @@ def test_a_loop_is_found_across_legs(spark, tmp_path):
     log = b.frame(spark, "oai_pages", LOOPING_LOG)
     steps = fetch_windows(harvests.harvest_windows(log), LoggedPages(log, pages_per_leg=2), str(tmp_path))
     assert_same_rows(
-        steps.select("harvest_id", "step", "state"), [(1, 1, "more"), (1, 2, "more"), (1, 3, "loop"), (2, 1, "done")]
+        steps.select("harvest_id", "step", "state"),
+        [(1, 1, "more"), (1, 2, "more"), (1, 3, "loop"), (2, 1, "done"), (3, 1, "done")],
     )
 
 
