@@ -302,13 +302,19 @@ def _unify(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_command(
-    "publish", CORPUS, SOURCE_LISTING, *PUBLISHING, SAVE_LOCALLY, _argument("--ledger", "a ledger kept elsewhere")
+    "publish",
+    CORPUS,
+    SOURCE_LISTING,
+    *PUBLISHING,
+    SAVE_LOCALLY,
+    _argument("--ledger", "a ledger kept elsewhere"),
+    _argument("--wave", "chunks between entries in the ledger (%(default)s)", type=int, default=pdfs.CHUNKS_PER_WAVE),
 )
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take the category's PDFs out of all pending chunks; list the unreadable chunks."""
     source, papers = _chunk_source(spark, args), _stored(spark, args).table("arxiv_papers")
     return pdfs.publish_pdfs(
-        spark, args.listing, source, papers, args.destination, args.category, args.save_locally, args.ledger
+        spark, args.listing, source, papers, args.destination, args.category, args.save_locally, args.ledger, args.wave
     )
 
 

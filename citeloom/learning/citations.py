@@ -25,7 +25,7 @@ def forecast_citations(papers: DataFrame, references: DataFrame, last_year: int,
 
     The model learns the same task `horizon` years earlier, so nothing after `last_year` goes into
     a forecast. It is a linear regression on logarithms, which one much-cited paper cannot bend.
-    `n_past` and `n_future` are the true counts, to judge the forecast by.
+    `n_past` and `n_future` are the true counts, to measure the forecast by.
     """
     histories = _histories(papers, references, [last_year - horizon, last_year], horizon)
     histories, n_train = materialize_counting(histories, f"now < {last_year}")

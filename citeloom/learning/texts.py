@@ -104,9 +104,8 @@ def abstract_topics(papers: DataFrame, n_topics: int = 20, n_words: int = 10, se
     assigned = materialize(means.fit(vectors).transform(vectors).selectExpr("id", "prediction AS topic", "words"))
     # There is one list of words per topic.
     described = assigned.join(F.broadcast(_top_words(assigned, n_words)), "topic")
-    return described.select("id", "topic", "top_words").unionByName(
-        texts.where("size(words) = 0").select("id"), allowMissingColumns=True
-    )
+    wordless = texts.where("size(words) = 0").select("id")
+    return described.select("id", "topic", "top_words").unionByName(wordless, allowMissingColumns=True)
 
 
 def _top_words(assigned: DataFrame, n: int) -> DataFrame:

@@ -20,7 +20,7 @@ _ANSWER = ["page_id", "state", "token", "error_code"]
 
 
 def follow_chains(
-    judged: DataFrame,
+    statuses: DataFrame,
     cursors: DataFrame,
     sent_before: DataFrame | None = None,
     max_steps: int | None = None,
@@ -28,12 +28,12 @@ def follow_chains(
 ) -> DataFrame:
     """One row per request on the chain of tokens that leads on from each cursor.
 
-    `judged` is a stored log with the columns of `page_status`. `cursors` holds one `sent_token`
+    `statuses` is a stored log with the columns of `page_status`. `cursors` holds one `sent_token`
     and `step` per `harvest_id`, and `sent_before` the tokens sent ahead of them. A chain ends at
     an answer without a token, at an `unanswered` request, or in a `loop` at a token sent already.
     With `max_steps`, it pauses after that many requests, in state `more`.
     """
-    requests = materialize(_in_runs(_settled_requests(judged, sent_before), page_ids_per_block))
+    requests = materialize(_in_runs(_settled_requests(statuses, sent_before), page_ids_per_block))
     starts = cursors.selectExpr("harvest_id", f"{_request('sent_token')} AS request", "step")
     steps = materialize(_steps(_entry_points(starts, requests), requests))
 
@@ -59,9 +59,9 @@ def _request(token: str) -> str:
     return f"coalesce(concat('=', {token}), '')"
 
 
-def _settled_requests(judged: DataFrame, sent_before: DataFrame | None) -> DataFrame:
+def _settled_requests(statuses: DataFrame, sent_before: DataFrame | None) -> DataFrame:
     """One row per logged request with its answer, and the request that comes `next` if any does."""
-    attempts = judged.selectExpr("*", f"{_request('sent_token')} AS request")
+    attempts = statuses.selectExpr("*", f"{_request('sent_token')} AS request")
     requests = settle_attempts(attempts, _REQUEST, "page_id", _ANSWER)
     if sent_before is None:
         return requests.selectExpr("*", "concat('=', token) AS next")

@@ -34,8 +34,8 @@ def find_communities(citations: DataFrame, moves: int = 3, merges: int = 2) -> D
         state = links.rows.groupBy("src").agg(F.expr("max(IF(src = dst, degree, 0)) AS volume"), F.expr(anchor))
         state = _move(links, materialize(state), total, range(moves))
         for merge in range(1, merges + 1):
-            seeds = range(merge * moves, (merge + 1) * moves)
-            state = _move(links, _merge(links, state, total, seeds[1:]), total, seeds)
+            steps = range(merge * moves, (merge + 1) * moves)
+            state = _move(links, _merge(links, state, total, steps[1:]), total, steps)
     return papers.join(state, "src").select("id", "community")
 
 
@@ -50,23 +50,23 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(spread_join(edges.union(own), nodes.toDF("dst", "degree"), "dst"))
 
 
-def _move(links: SlicedRows, state: DataFrame, total: int, seeds: range) -> DataFrame:
-    """Once per seed, let each node join the neighbouring community that gains most modularity.
+def _move(links: SlicedRows, state: DataFrame, total: int, steps: range) -> DataFrame:
+    """In each of the numbered steps, let each node join the neighbouring community that gains most modularity.
 
     `state` has each node as `src`, its `community`, and the `volume` of link ends that it brings.
     """
     gain = f"weight - degree / {total} * (volume - IF(own, degree, 0)) + {_tie_break('community')}"
-    for seed in seeds:
+    for step in steps:
         ties = links.join(state.drop("volume")).groupBy("dst", "degree", "community")
         ties = ties.agg(F.expr("sum(weight) AS weight"), F.expr("max(src = dst) AS own"))
         options = spread_join(ties, state.groupBy("community").agg(F.expr("sum(volume) AS volume")), "community")
-        waits = f"pmod(xxhash64(dst, '{seed}'), 1000) < {WAITING_SHARE * 1000}"
+        waits = f"pmod(xxhash64(dst, '{step}'), 1000) < {WAITING_SHARE * 1000}"
         choice = f"max_by(community, IF(own AND {waits}, double('inf'), {gain})) AS community"
         state = materialize(options.groupBy("dst", "degree").agg(F.expr(choice)).toDF("src", "volume", "community"))
     return state
 
 
-def _merge(links: SlicedRows, state: DataFrame, total: int, seeds: range) -> DataFrame:
+def _merge(links: SlicedRows, state: DataFrame, total: int, steps: range) -> DataFrame:
     """Let whole communities move, as the nodes of the graph of the links between them."""
     between = (
         spread_join(links.join(state), state.selectExpr("src AS dst", "community AS other"), "dst")
@@ -76,7 +76,7 @@ def _merge(links: SlicedRows, state: DataFrame, total: int, seeds: range) -> Dat
         .toDF("src", "dst", "weight")
     )
     wholes = state.groupBy("community").agg(F.expr("community AS src"), F.expr("sum(volume) AS volume"))
-    moved = _move(slice_rows(_links(between, wholes.drop("community")), "src"), wholes, total, seeds)
+    moved = _move(slice_rows(_links(between, wholes.drop("community")), "src"), wholes, total, steps)
     merged = spread_join(state, moved.selectExpr("src AS community", "community AS merged"), "community")
     return materialize(merged.selectExpr("src", "volume", "merged AS community"))
 

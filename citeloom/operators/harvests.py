@@ -55,7 +55,7 @@ def advance_cursors(cursors: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def resume_points(judged: DataFrame, start_days: DataFrame) -> DataFrame:
+def resume_points(statuses: DataFrame, start_days: DataFrame) -> DataFrame:
     """How each logged harvest goes on, by its latest response that decides anything.
 
     It can `resume` from a token, `restart` its window, or `advance` to its feed's start day.
@@ -63,7 +63,7 @@ def resume_points(judged: DataFrame, start_days: DataFrame) -> DataFrame:
     """
     decisive = f"state = 'more' OR {FINISHED} OR error_code = 'badResumptionToken'"
     next_step = f"CASE WHEN state = 'more' THEN 'resume' WHEN {FINISHED} THEN 'advance' END"
-    harvests = judged.groupBy("harvest_id").agg(
+    harvests = statuses.groupBy("harvest_id").agg(
         F.expr("min_by(feed, page_id) AS feed"),
         F.expr("min_by(from_day, page_id) AS from_day"),
         F.expr(f"coalesce(max_by({next_step}, page_id) FILTER (WHERE {decisive}), 'restart') AS next_step"),
@@ -113,9 +113,9 @@ def coverage_gaps(windows: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def daily_health(judged: DataFrame) -> DataFrame:
+def daily_health(statuses: DataFrame) -> DataFrame:
     """Per feed and day: how often the server throttled or failed, and how many records it delivered."""
-    return judged.groupBy("feed", F.expr("CAST(fetched_at AS date) AS fetch_day")).agg(
+    return statuses.groupBy("feed", F.expr("CAST(fetched_at AS date) AS fetch_day")).agg(
         F.expr("count(*) AS n_responses"),
         F.expr(f"count_if(http_status = {THROTTLED}) AS n_throttled"),
         F.expr(f"sum({WAIT_SECONDS}) AS wait_seconds"),

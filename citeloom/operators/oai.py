@@ -1,4 +1,4 @@
-"""OAI-PMH responses: judging pages and splitting them into records.
+"""OAI-PMH responses: checking pages and splitting them into records.
 
 XML is read by `from_xml` with declared schemas, so ids and tags stay text. Every element is
 declared as an array: a repeated element counts by its first occurrence, and a missing one (null)

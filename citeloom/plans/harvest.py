@@ -59,8 +59,8 @@ def _fetch_leg(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFram
     responses = page_status(source.fetch(_with_format(going, feed)))
 
     change = corpus.begin_feed(feed.name)
-    judged = change.append(feed.table("responses"), responses, large_values=True)
-    steps = change.append(feed.table("steps"), follow_chains(judged, going, sent_before, source.pages_per_leg))
+    statuses = change.append(feed.table("responses"), responses, large_values=True)
+    steps = change.append(feed.table("steps"), follow_chains(statuses, going, sent_before, source.pages_per_leg))
     waiting = cursors.join(going, "harvest_id", "left_anti")
     change.clear(feed.table("cursors"))
     change.append(feed.table("cursors"), harvests.advance_cursors(going, steps).unionByName(waiting))
@@ -91,8 +91,8 @@ def fetch_windows(windows: DataFrame, source: PageSource, page_folder: str) -> D
     feeds = cursors.select("harvest_id", "feed")
     for leg in count(1):
         responses = page_status(source.fetch(_with_format(cursors, *FEEDS)))
-        judged = write_and_read(responses, f"{page_folder}/leg={leg}", large_values=True)
-        walked = follow_chains(judged, cursors, steps, source.pages_per_leg)
+        statuses = write_and_read(responses, f"{page_folder}/leg={leg}", large_values=True)
+        walked = follow_chains(statuses, cursors, steps, source.pages_per_leg)
         if source.pages_per_leg is None:
             return walked
         steps = materialize(walked if steps is None else steps.union(walked))

@@ -10,13 +10,15 @@ A destination holds the files together with the state of the download:
 
 import logging
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.functions.filenames import DEFAULT_CATEGORY
 from citeloom.operators import files
 from citeloom.operators.listings import chunk_manifest, mark_pending
-from citeloom.runtime import storage
+from citeloom.runtime.ordering import with_position
+from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.chunks import EXTRACTED_SCHEMA, ChunkSource, extract_members, index_archives
@@ -26,6 +28,8 @@ from citeloom.sources.tables import read_if_present
 
 log = logging.getLogger(__name__)
 
+CHUNKS_PER_WAVE = 25_000
+
 
 @dataclass(frozen=True)
 class ChunkIndex:
@@ -75,6 +79,7 @@ def publish_pdfs(
     category: str = DEFAULT_CATEGORY,
     save_locally: bool = False,
     ledger_folder: str | None = None,
+    chunks_per_wave: int = CHUNKS_PER_WAVE,
 ) -> DataFrame:
     """Unpack the listed chunks that the ledger lacks, write the category's PDFs and enter the chunks.
 
@@ -82,27 +87,39 @@ def publish_pdfs(
     `<destination>/pdfs`; with `save_locally` they keep their month folders there, ready for
     bundling. Of several files with one name the latest issue wins, whichever run brought it.
 
-    Files are written first and the ledger last, so a stopped run only repeats writes. Returns the
-    unreadable chunks, which stay pending.
+    Chunks are taken in waves, in the order of their URLs. A wave writes its files first and the
+    ledger last, so a stop costs at most that wave. Returns the unreadable chunks, which stay pending.
     """
-    destination = storage.qualify(spark, destination)
-    storage.make_folder(f"{destination}/pdfs")
+    SharedPath(spark, f"{destination}/pdfs").make_folder()
     ledger = Ledger(spark, ledger_folder or f"{destination}/ledger")
-    index = ChunkIndex.of(source.locate(_unfinished_chunks(spark, listing, ledger)))
-
-    def write_files() -> None:
-        routed = files.route_files(index.pdfs, papers, category, keep_folders=save_locally)
-        wanted, n_wanted = materialize_counting(files.wanted_members(routed, _extracted(spark, destination)))
-        if n_wanted:
-            with storage.temporary_folder(destination) as staging:
-                extracted = extract_members(source.locate(wanted), f"{destination}/pdfs", staging)
-                extracted.write.mode("append").parquet(f"{destination}/published")
-
-    index.report_unreadable(f"{destination}/unreadable")
-    if index.n_readable:
-        _, new_lines = side_by_side(spark, [write_files, lambda: materialize(ledger.next_lines(index.readable))])
-        ledger.append(new_lines)
-    return index.unreadable
+    unreadable = []
+    for chunks in _in_waves(_unfinished_chunks(spark, listing, ledger), chunks_per_wave):
+        index = ChunkIndex.of(source.locate(chunks))
+        index.report_unreadable(f"{destination}/unreadable")
+        unreadable.append(index.unreadable)
+        if index.n_readable:
+            routed = files.route_files(index.pdfs, papers, category, keep_folders=save_locally)
+            steps = partial(_write_files, routed, source, destination), partial(ledger.next_lines, index.readable)
+            _, new_lines = side_by_side(spark, steps)
+            ledger.append(new_lines)
+    return reduce(DataFrame.union, unreadable)
+
+
+def _in_waves(chunks: DataFrame, size: int) -> list[DataFrame]:
+    chunks, n_chunks = materialize_counting(chunks)
+    if n_chunks <= size:
+        return [chunks]
+    numbered = materialize(with_position(chunks, "chunk_url", "nth"))
+    return [numbered.where(f"nth > {done} AND nth <= {done + size}").drop("nth") for done in range(0, n_chunks, size)]
+
+
+def _write_files(routed: DataFrame, source: ChunkSource, destination: str) -> None:
+    folder = SharedPath(routed.sparkSession, destination)
+    wanted, n_wanted = materialize_counting(files.wanted_members(routed, _extracted(routed.sparkSession, destination)))
+    if n_wanted:
+        with folder.temporary_folder() as staging:
+            extracted = extract_members(source.locate(wanted), f"{folder.uri}/pdfs", staging)
+            extracted.write.mode("append").parquet(f"{destination}/published")
 
 
 def published_files(spark: SparkSession, destination: str) -> DataFrame:
@@ -124,7 +141,8 @@ def record_done_chunks(
 ) -> DataFrame:
     """Enter every pending chunk all of whose members can be read. Returns the unreadable chunks."""
     ledger = Ledger(spark, ledger_folder)
-    index = ChunkIndex.of(source.locate(_unfinished_chunks(spark, listing, ledger)), checksums=True)
+    pending = materialize(_unfinished_chunks(spark, listing, ledger))
+    index = ChunkIndex.of(source.locate(pending), checksums=True)
     index.report_unreadable()
     if index.n_readable:
         ledger.append(ledger.next_lines(index.readable))
@@ -143,7 +161,7 @@ def index_pdf_members(archives: DataFrame, report_folder: str | None = None) ->
 
 def _unfinished_chunks(spark: SparkSession, listing: str | DataFrame, ledger: Ledger) -> DataFrame:
     lines = listing if isinstance(listing, DataFrame) else read_listing(spark, listing)
-    return materialize(ledger.unfinished(chunk_manifest(lines).select("chunk_url")))
+    return ledger.unfinished(chunk_manifest(lines).select("chunk_url"))
 
 
 def keep_category_files(
@@ -158,7 +176,7 @@ def keep_category_files(
     With `keep_only_in`, the other files are dropped: only the category's files are copied to that
     new folder. The input is never changed, and no file is opened to decide.
     """
-    if keep_only_in and storage.children(storage.qualify(spark, keep_only_in)):
+    if keep_only_in and SharedPath(spark, keep_only_in).has_entries():
         raise FileExistsError(f"{keep_only_in} is not a new folder.")
     classified = files.classify_files(list_files(spark, folder).select("file_path"), papers, category)
     if keep_only_in:

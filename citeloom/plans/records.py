@@ -101,12 +101,10 @@ def apply_requests(
     requests = materialize(requests.selectExpr("request_id", "kind", "paper_id AS record_id"))
     downloads = requests.where("kind <> 'delete'")
     fetched = _fetch_entries(downloads.selectExpr("record_id AS id").distinct(), source, subjects)
-    answered = spread_join(
-        downloads, fetched.where("id IS NOT NULL").select("record_id", "id", "rejection"), "record_id"
-    )
-    removals = requests.where("kind = 'delete'").unionByName(
-        answered.where("kind = 'refresh'").select(requests.columns)
-    )
+    answers = fetched.where("id IS NOT NULL").select("record_id", "id", "rejection")
+    answered = spread_join(downloads, answers, "record_id")
+    refreshed = answered.where("kind = 'refresh'").select(requests.columns)
+    removals = requests.where("kind = 'delete'").union(refreshed)
     removed, winners = net_changes(
         removals.selectExpr("record_id AS id", "request_id"),
         admitted(answered).select("id", "request_id", "record_id"),
@@ -126,12 +124,12 @@ def repair_dateless_papers(
     ids = dateless_papers(Corpus(spark, corpus_folder).require().table("inspire_papers"))
     write_lines(ids, list_folder)
     failed = refresh_papers(spark, corpus_folder, source, ids, subjects=subjects)
-    papers = Corpus(spark, corpus_folder).overview("inspire", since=0)
+    papers = Corpus(spark, corpus_folder).overview("inspire").selectExpr("*", "true AS stored")
     after = ids.join(failed.selectExpr("record_id AS id", "true AS failed"), "id", "left").join(papers, "id", "left")
     return after.selectExpr(
         "id",
         """CASE WHEN failed THEN 'fetch_failed'
-                WHEN added IS NULL THEN 'removed'
+                WHEN stored IS NULL THEN 'removed'
                 WHEN publication_date IS NULL THEN 'still_dateless'
                 ELSE 'dated' END AS outcome""",
         "publication_date",
@@ -156,9 +154,8 @@ def crawl_missing_citations(
     for wave in count(1):
         papers = corpus.table("inspire_papers")
         cited = spread_join(corpus.table("inspire_references"), citing.select("id"), "id", "left_semi").select("ref_id")
-        missing, n_missing = materialize_counting(
-            id_table(spark, cited).join(asked.union(papers.select("id")), "id", "left_anti")
-        )
+        known = asked.union(papers.select("id"))
+        missing, n_missing = materialize_counting(id_table(spark, cited).join(known, "id", "left_anti"))
         if not n_missing:
             break
         fetched = _fetch_entries(missing, source, subjects)

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.runtime import storage
+from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import observed
 from citeloom.runtime.session import side_by_side
 from citeloom.runtime.skew import widen
@@ -30,21 +30,21 @@ def create_corpus(spark: SparkSession, corpus_folder: str, tables: Mapping[str,
 
 def export_snapshot(spark: SparkSession, corpus_folder: str, snapshot_folder: str) -> dict[str, int]:
     """Write one consistent version of all five tables to a new folder; return their row counts."""
-    corpus, folder = Corpus(spark, corpus_folder).require(), storage.qualify(spark, snapshot_folder)
+    corpus = Corpus(spark, corpus_folder).require()
 
     def export(table: str) -> int:
         rows, counted = observed(widen(corpus.table(table)), n="count(*)")
-        rows.write.json(f"{folder}/{table}", compression="bzip2")
+        rows.write.json(f"{snapshot_folder}/{table}", compression="bzip2")
         return counted.get["n"]
 
     n_rows = dict(zip(CORPUS_SCHEMAS, side_by_side(spark, [partial(export, table) for table in CORPUS_SCHEMAS])))
-    storage.write_bytes(f"{folder}/{_MANIFEST}", json.dumps(n_rows, indent=1).encode(), staging=folder)
+    SharedPath(spark, f"{snapshot_folder}/{_MANIFEST}").write_new(json.dumps(n_rows, indent=1))
     return n_rows
 
 
 def restore_snapshot(spark: SparkSession, snapshot_folder: str, corpus_folder: str) -> Corpus:
     """Create a corpus from a snapshot alone. An incomplete or damaged snapshot creates nothing."""
-    n_rows = json.loads(storage.read_bytes(f"{storage.qualify(spark, snapshot_folder)}/{_MANIFEST}"))
+    n_rows = json.loads(SharedPath(spark, f"{snapshot_folder}/{_MANIFEST}").read_text())
     tables = {
         table: spark.read.json(f"{snapshot_folder}/{table}", schema, mode="FAILFAST")
         for table, schema in CORPUS_SCHEMAS.items()

@@ -82,7 +82,7 @@ def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ill-formed pages and the records without an id that a load of both feeds sets aside."""
     parsed = {feed.name: feed.entries(inputs.pages(spark, data_dir, feed.name), keep_broken=True) for feed in FEEDS}
     faults = {feed: load.set_aside(entries) for feed, entries in parsed.items()}
-    return by_source(faults, "page_id", "pos", "identifier", "reason")
+    return by_source(faults, "page_id", "pos", "identifier", "reason").withColumnRenamed("source", "feed")
 
 
 def inspire_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ SELECTED_DAYS = ("2016-01-01", "2017-01-01")
 MARC_PATHS = ("024$a", "245$a", "700$u", "773$p")
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return oai.page_status(widen(read_table(spark, data_dir, "oai_pages"), "page_id")).drop("body")
 
 
@@ -48,7 +48,7 @@ def oai_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oai_page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is a data page, a last page, a protocol error, broken XML or an HTTP failure."""
-    return _judged(spark, data_dir).select("feed", "page_id", "state", "n_records", "token", "error_code")
+    return _statuses(spark, data_dir).select("feed", "page_id", "state", "n_records", "token", "error_code")
 
 
 def follow_token_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +107,13 @@ def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each harvest goes on after a stop: from a token, from its window's start, or from the feed's start day."""
-    return harvests.resume_points(_judged(spark, data_dir), high_watermark(spark, data_dir))
+    return harvests.resume_points(_statuses(spark, data_dir), high_watermark(spark, data_dir))
 
 
 def harvest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that no finished harvest covers and that should be fetched again."""
     windows = _windows(spark, data_dir)
-    steps = chains.follow_chains(materialize(_judged(spark, data_dir)), harvests.opening_cursors(windows))
+    steps = chains.follow_chains(materialize(_statuses(spark, data_dir)), harvests.opening_cursors(windows))
     return harvests.coverage_gaps(windows, steps)
 
 

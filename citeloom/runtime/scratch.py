@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.runtime import storage
+from citeloom.runtime.paths import SharedPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -51,7 +51,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Gather the scratch output of a block in one new folder, and remove that folder afterwards."""
-    with storage.temporary_folder(storage.qualify(spark, shared_folder(spark))) as folder:
+    with SharedPath(spark, shared_folder(spark)).temporary_folder() as folder:
         token = _enclosing_scope.set(folder)
         try:
             yield

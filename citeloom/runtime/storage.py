@@ -1,24 +1,18 @@
-"""Single files on shared storage, reachable both from a job and from inside its tasks."""
+"""Single files as a Python task sees them. URIs are qualified, as `SharedPath.uri` is."""
 
 import hashlib
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from typing import BinaryIO
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
 
 WRITE_ATTEMPTS = 3
 
-
-def qualify(spark: SparkSession, path: str) -> str:
-    """The full URI under which Spark knows `path`, so that it means the same on every machine."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -26,7 +20,12 @@ def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    authority, _, path = rest.removeprefix("//").partition("/")
+    store = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(store)
+    system, root = _connections[store]
+    return system, f"{root.rstrip('/')}/{path}"
 
 
 def exists(uri: str) -> bool:
@@ -34,24 +33,6 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def make_folder(uri: str) -> None:
-    system, path = resolve(uri)
-    system.create_dir(path)
-
-
-@contextmanager
-def temporary_folder(parent: str) -> Iterator[str]:
-    """A new hidden folder inside `parent`. That new folder, and nothing else, is removed afterwards."""
-    folder = f"{parent}/_temporary-{uuid4().hex}"
-    system, path = resolve(folder)
-    system.create_dir(path)
-    try:
-        yield folder
-    finally:
-        with suppress(OSError):
-            system.delete_dir(path)
-
-
 def children(uri: str) -> list[fs.FileInfo]:
     """The files and folders directly inside a folder; none if it is missing."""
     system, path = resolve(uri)

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.runtime import storage
+from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import deal_out
 from citeloom.runtime.tasks import for_rows, map_rows
@@ -40,10 +41,10 @@ def bundled_months(spark: SparkSession, destination: str) -> DataFrame:
 def write_bundles(files: DataFrame, total_bytes: int, working_folder: str, destination: str) -> None:
     """Pack the files (`month`, `file_path`) of a working folder. An archive appears only when complete."""
     spark = files.sparkSession
-    working_folder, destination = storage.qualify(spark, working_folder), storage.qualify(spark, destination)
+    working_folder, destination = SharedPath(spark, working_folder).uri, SharedPath(spark, destination).uri
     n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
     stretches = files.select("month", "file_path").repartitionByRange(n_tasks, "file_path")
-    with storage.temporary_folder(destination) as staging:
+    with SharedPath(spark, destination).temporary_folder() as staging:
         compress = partial(_compress, working_folder, staging)
         parts = materialize(map_rows(stretches.sortWithinPartitions("file_path"), compress, _PART_SCHEMA))
         in_order = deal_out(parts, "month").sortWithinPartitions("month", "last_path")
@@ -82,7 +83,7 @@ def _write_entry(entries: bz2.BZ2File, name: str, uri: str) -> None:
 
 def read_bundles(months: DataFrame, destination: str) -> DataFrame:
     """`month`, `file_path`, `n_bytes` and `sha256` of every member of the given months' archives."""
-    destination = storage.qualify(months.sparkSession, destination)
+    destination = SharedPath(months.sparkSession, destination).uri
 
     def find_parts(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.filenames import base_name
 from citeloom.runtime import storage
+from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.skew import deal_out, widen
 from citeloom.runtime.tasks import map_rows
 
@@ -59,7 +60,7 @@ class ChunkFiles:
     def locate(self, chunks: DataFrame) -> DataFrame:
         uri = F.col("chunk_url")
         if self.mirror:
-            uri = F.concat(F.lit(storage.qualify(chunks.sparkSession, self.mirror) + "/"), base_name(uri))
+            uri = F.concat(F.lit(SharedPath(chunks.sparkSession, self.mirror).uri + "/"), base_name(uri))
         return deal_out(chunks, "chunk_url").withColumn("tar_uri", uri)
 
 

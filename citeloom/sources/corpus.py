@@ -109,7 +109,7 @@ class Corpus(VersionedTables):
         for name in CORPUS_COLUMNS:
             self.table(name).createOrReplaceTempView(name)
 
-    def overview(self, feed: str, since: int) -> DataFrame:
+    def overview(self, feed: str, since: int = 0) -> DataFrame:
         """A feed's papers with the number of their rows in each other table (`n_authors`, ...).
 
         `added` tells whether a paper's row was written after version `since`.

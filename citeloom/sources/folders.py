@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citeloom.functions.filenames import inside_path
 from citeloom.functions.text import sql_literal
 from citeloom.runtime import storage
+from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize_counting
 from citeloom.runtime.skew import deal_out, input_bytes, widen
 from citeloom.runtime.tasks import for_rows, map_rows
@@ -23,7 +24,7 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
 
     Returns `file_path`, `n_bytes`, `modified` (UTC) and `is_folder`. A missing folder gives nothing.
     """
-    root = storage.qualify(folders.sparkSession, root)
+    root = SharedPath(folders.sparkSession, root).uri
 
     def look(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
@@ -44,7 +45,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's own file sources gather the listing in one process and skip names that start with a dot.
     """
-    if not storage.exists(storage.qualify(spark, root)):
+    if not SharedPath(spark, root).exists():
         raise FileNotFoundError(root)
     folders, n_folders, levels = spark.sql("SELECT '' AS file_path"), 1, []
     while n_folders:
@@ -55,7 +56,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _put_files(files: DataFrame, root: str, content: Callable[[dict], bytes]) -> None:
-    root = storage.qualify(files.sparkSession, root)
+    root = SharedPath(files.sparkSession, root).uri
 
     def put(staging: str, rows: Iterator[dict]) -> None:
         for row in rows:
@@ -63,7 +64,7 @@ def _put_files(files: DataFrame, root: str, content: Callable[[dict], bytes]) ->
                 raise ValueError(f"{row['file_path']!r} does not lie inside {root}.")
             storage.write_bytes(f"{root}/{row['target']}", content(row), staging)
 
-    with storage.temporary_folder(root) as staging:
+    with SharedPath(files.sparkSession, root).temporary_folder() as staging:
         for_rows(widen(files, "file_path").withColumn("target", inside_path("file_path")), partial(put, staging))
 
 
@@ -74,7 +75,7 @@ def write_files(files: DataFrame, root: str) -> None:
 
 def copy_files(files: DataFrame, source: str, root: str) -> None:
     """Copy each `file_path` from below `source` to below `root`."""
-    source = storage.qualify(files.sparkSession, source)
+    source = SharedPath(files.sparkSession, source).uri
     _put_files(files.select("file_path"), root, lambda row: storage.read_bytes(f"{source}/{row['file_path']}"))
 
 

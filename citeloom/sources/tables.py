@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.runtime import storage
+from citeloom.runtime.paths import SharedPath
 
 CORPUS_COLUMNS = {
     "arxiv_papers": ("id", "oai_id", "title", "datestamp", "abstract", "categories", "created", "doi", "comments"),
@@ -54,6 +54,6 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def read_if_present(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A Parquet folder that jobs append to, which is empty until the first of them has."""
-    if storage.exists(storage.qualify(spark, folder)):
+    if SharedPath(spark, folder).exists():
         return spark.read.schema(schema).parquet(folder)
     return empty_table(spark, schema)

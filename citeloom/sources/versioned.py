@@ -18,7 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.runtime import storage
+from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import observed, write_and_read
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.tables import empty_table
@@ -35,18 +35,25 @@ class VersionedTables:
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str], version: int | None = None):
         self.spark = spark
-        self.folder = storage.qualify(spark, folder)
+        self.folder = SharedPath(spark, folder).uri
         self.schemas = schemas
-        if version is None:
-            stems = (file.base_name.removesuffix(".json") for file in storage.children(f"{self.folder}/versions"))
-            version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
-        self.version = version
+        self.version = self.newest_version() if version is None else version
         self.contents: dict[str, dict[str, Any]] = {"tables": {}, "notes": {}}
-        if version:
-            self.contents = json.loads(storage.read_bytes(self.version_file(version)))
-
-    def version_file(self, version: int) -> str:
-        return f"{self.folder}/versions/{version:010d}.json"
+        if self.version:
+            self.contents = json.loads(self.version_file(self.version).read_text())
+
+    def version_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/versions/{version:010d}.json")
+
+    def newest_version(self, known: int = 0) -> int:
+        """Versions are consecutive, so a few probes find the last one without listing them all."""
+        stride = 1
+        while stride:
+            if self.version_file(known + stride).exists():
+                known, stride = known + stride, stride * 2
+            else:
+                stride //= 2
+        return known
 
     @property
     def exists(self) -> bool:
@@ -112,7 +119,7 @@ class Change:
 
     def adopt(self, table: str, path: str) -> None:
         """Let existing Parquet files be a table's oldest rows, without copying or ever changing them."""
-        self._after[table]["adopted"] = storage.qualify(self._tables.spark, path)
+        self._after[table]["adopted"] = SharedPath(self._tables.spark, path).uri
 
     def clear(self, *tables: str) -> None:
         """Leave the tables' rows so far out of the new version. Older versions keep them."""
@@ -123,10 +130,9 @@ class Change:
         """Make the change visible, together with updated notes."""
         own = self._tables
         with _COMMITTING:
-            newest = VersionedTables(own.spark, self.folder, own.schemas)
+            newest = VersionedTables(own.spark, self.folder, own.schemas, own.newest_version(own.version))
             if changed := [name for name, location in self._before.items() if newest.location(name) != location]:
                 raise ConcurrentChange(f"Another job has changed {', '.join(changed)} in {self.folder}.")
             contents = {"tables": newest.contents["tables"] | self._after, "notes": {**newest.notes, **(notes or {})}}
-            file = own.version_file(newest.version + 1)
-            storage.write_bytes(file, json.dumps(contents).encode(), staging=f"{self.folder}/_staging")
+            own.version_file(newest.version + 1).write_new(json.dumps(contents))
             own.version, own.contents = newest.version + 1, contents

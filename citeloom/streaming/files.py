@@ -25,7 +25,7 @@ def stream_publish_pdfs(
 ) -> StreamingQuery:
     """Publish the PDFs of source chunks as text listings that name them land in a folder.
 
-    Each batch is judged by the e-prints that the corpus holds by then.
+    Each batch goes by the e-prints that the corpus holds by then.
     """
 
     def publish(lines: DataFrame, _: int) -> None:
@@ -40,7 +40,7 @@ def stream_bundles(
 ) -> StreamingQuery:
     """Watch a ledger and pack each month as soon as a later line closes it.
 
-    The closing line may come in another batch than the month's own, so each batch is judged
+    The closing line may come in another batch than the month's own, so each batch is read
     together with the lines before it.
     """
 

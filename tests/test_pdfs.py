@@ -1,4 +1,4 @@
-"""Publishing and bundling, judged by the files on disk. The archives are made up, and some are damaged on purpose."""
+"""Publishing and bundling, checked by the files on disk. The archives are made up, and some are damaged on purpose."""
 
 import json
 import tarfile
@@ -55,7 +55,7 @@ def test_publishing_goes_on_with_the_chunks_that_were_unreadable(spark, tmp_path
         urls[5]: late[:520],
     }
     store, ledger = tmp_path / "store", Ledger(spark, str(tmp_path / "store" / "ledger"))
-    unreadable = pdfs.publish_pdfs(spark, *mirror(tmp_path, archives), papers, str(store))
+    unreadable = pdfs.publish_pdfs(spark, *mirror(tmp_path, archives), papers, str(store), chunks_per_wave=2)
     assert dict(unreadable.collect()) == {
         urls[0]: "cut_off", urls[3]: "missing", urls[4]: "not_a_tar", urls[5]: "cut_off"
     }

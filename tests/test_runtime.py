@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.runtime import ordering, scratch, skew, storage
+from citeloom.sources.versioned import VersionedTables
 from tests.support import builders as b
 from tests.support.sessions import assert_same_rows, without_broadcasts
 
@@ -97,3 +98,18 @@ def test_positions_and_neighbours_carry_across_ranges(spread_spark):
     rows = spread_spark.range(50).selectExpr("id * id - 7 AS seq", "IF(id % 9 = 0, NULL, id) AS value")
     found = ordering.with_previous(ordering.with_position(rows, "seq", "nth"), "seq", "value", "before")
     assert_same_rows(found, rows.selectExpr("*", "row_number() OVER (ORDER BY seq)", "lag(value) OVER (ORDER BY seq)"))
+
+
+def test_tables_work_on_a_file_system_that_only_spark_knows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    session.conf.set("fs.viewfs.impl.disable.cache", "true")
+    schemas = {"numbers": "id bigint"}
+    for version in range(1, 12):
+        change = VersionedTables(session, "viewfs://cluster/shared/tables", schemas).begin()
+        if version == 5:
+            change.append("numbers", session.range(2))
+        change.commit()
+    tables = VersionedTables(session, "viewfs://cluster/shared/tables", schemas)
+    assert tables.version == 11
+    assert_same_rows(tables.rows("numbers"), [(0, 5), (1, 5)])
