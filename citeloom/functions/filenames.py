@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.text import non_empty
 
+# The e-print category of theoretical high-energy physics.
 DEFAULT_CATEGORY = "hep-th"
 
 # How the bulk store names a chunk: month, then number within the month.

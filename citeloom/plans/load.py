@@ -10,6 +10,9 @@ from citeloom.sources.corpus import Corpus
 from citeloom.sources.folders import read_pages
 from citeloom.sources.versioned import Change
 
+# What a report on entries can do without.
+_BULKY = ("abstract", "authors", "ref_ids")
+
 
 def load_files(
     spark: SparkSession, page_folder: str | None, corpus_folder: str, feed: Feed, dry_run: bool = False
@@ -25,11 +28,11 @@ def load_files(
     corpus, pages = Corpus(spark, corpus_folder), read_pages(spark, page_folder)
     papers = corpus.table(feed.table("papers"))
     if dry_run:
-        return with_outcome(materialize(feed.entries(pages)), papers, dry_run=True)
+        return with_outcome(materialize(feed.entries(pages).drop(*_BULKY)), papers, dry_run=True)
     change = corpus.begin_feed(feed.name)
     entries = append_new_papers(change, papers, feed, pages)
     change.commit()
-    return with_outcome(entries, papers)
+    return with_outcome(entries.drop(*_BULKY), papers)
 
 
 def append_new_papers(change: Change, papers: DataFrame, feed: Feed, pages: DataFrame) -> DataFrame:

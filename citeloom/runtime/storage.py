@@ -10,6 +10,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 
+# How often writing a file is tried before its task fails.
 WRITE_ATTEMPTS = 3
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}

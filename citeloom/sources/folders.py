@@ -80,19 +80,17 @@ def copy_files(files: DataFrame, source: str, root: str) -> None:
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved responses, one per file, as `page_id`, `file_path` and `body`.
+    """Saved responses, one per UTF-8 file, as `page_id`, `file_path` and `body`.
 
     The last number in a file's name is its `page_id`, which is the order of arrival. Files with
     the same number, or with none, follow the order of their paths.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select("value", "_metadata")
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     # Spark would start a task for every few files, however small they are.
     n_tasks = max(2 * spark.sparkContext.defaultParallelism, input_bytes(files) // XML_BYTES_PER_TASK)
-    last_number = sql_literal(r"((?:^-)?[0-9]+)[^0-9]*(?:\.bz2)?\z")
+    last_number = r"regexp_extract(substring_index(path, '/', -1), r'((?:^-)?[0-9]+)[^0-9]*\z', 1)"
     return files.coalesce(n_tasks).selectExpr(
-        f"try_cast(regexp_extract(_metadata.file_name, {last_number}, 1) AS bigint) AS page_id",
-        "_metadata.file_path",
-        "value AS body",
+        f"try_cast({last_number} AS bigint) AS page_id", "path AS file_path", "CAST(content AS string) AS body"
     )
 
 
