@@ -7,7 +7,6 @@ reads the state once, several steps form one linear plan, and only every few of
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring
 from citeloom.runtime.skew import slice_rows, spread_join
+from citeloom.sources.tables import empty_table
 
 STEPS_PER_WRITE = 6
 
@@ -53,7 +53,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
                     .groupBy(F.expr("dst AS src"))
                     .agg(F.expr("1 + sum(share * score) AS score"), F.expr("sum(IF(src = dst, score, 0)) AS before"))
                 )
-            scores, measured = materialize_measuring(scores, rise="max(score - before)", mean="avg(score)")
+            # The last digits of a huge score vary with the order of summing, and are no rise.
+            rise = "max(score * (1 - 1e-12D) - before)"
+            scores, measured = materialize_measuring(scores, rise=rise, mean="avg(score)")
             if not n_nodes or measured["rise"] <= tolerance or steps >= steps_at_worst:
                 return scores.selectExpr("src AS node", f"score / {measured['mean'] or 1}D AS score")
 
@@ -94,20 +96,25 @@ def strong_components(edges: DataFrame, first_order: str = "node") -> DataFrame:
     `first_order` is SQL for a unique label of `node`. Any gives the right answer. If most edges
     run from greater to smaller labels, few labels travel and the first pass settles nearly all.
     """
-    groups = [edges.selectExpr("src AS node", "'' AS group").where("false")]
+    groups = empty_table(edges.sparkSession, "node string, group string")
     for attempt in count():
         label = f"concat(xxhash64(node, {attempt}), ' ', node)" if attempt else first_order
-        for direction in ("forward", "backward"):
-            labels = _nodes(edges).distinct().selectExpr("node", f"{label} AS label")
-            least = spread_least(edges if direction == "forward" else reverse(edges), labels)
-            at_src = spread_join(edges, least.toDF("src", direction), "src")
-            alike = spread_join(at_src, least.toDF("dst", direction), ["dst", direction], "left_semi")
-            edges, n_open = materialize_counting(alike, "true" if direction == "forward" else "forward <> backward")
-            if direction == "backward":
-                groups.append(edges.where("forward = backward").select("src", "forward").distinct())
-                edges = edges.where("forward <> backward").select("src", "dst")
-            if not n_open:
-                return reduce(DataFrame.union, groups)
+        edges, n_edges = materialize_counting(_between_equals(edges, edges, label, "forward"))
+        if not n_edges:
+            return groups
+        edges = _between_equals(edges, reverse(edges), label, "backward")
+        edges, n_unsettled = materialize_counting(edges, "forward <> backward")
+        groups = groups.union(edges.where("forward = backward").select("src", "forward").distinct())
+        if not n_unsettled:
+            return groups
+        edges = edges.where("forward <> backward").select("src", "dst")
+
+
+def _between_equals(edges: DataFrame, routes: DataFrame, label: str, name: str) -> DataFrame:
+    """The edges at both ends of which the same least label, added as `name`, arrives along `routes`."""
+    least = spread_least(routes, _nodes(routes).distinct().selectExpr("node", f"{label} AS label"))
+    at_src = spread_join(edges, least.toDF("src", name), "src")
+    return spread_join(at_src, least.toDF("dst", name), ["dst", name], "left_semi")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -120,16 +127,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     layers = []
     for attempt in count():
-        ranked = [f"concat(lpad(hex(hash({end}, {attempt})), 8, '0'), {end})" for end in ("src", "dst")]
-        oriented = edges.selectExpr(f"greatest({', '.join(ranked)}) AS high", f"least({', '.join(ranked)}) AS low")
-        # The full sort makes a repeated task merge the very same edges together.
-        merged = (
-            oriented.repartitionByRange("high", "low")
-            .sortWithinPartitions("high", "low")
-            .mapInArrow(_merge_locally, "node string, root string")
-        )
-        # A node has at most one root per merge in which it took part.
-        roots = merged.groupBy(F.expr("substr(node, 9) AS node")).agg(F.expr("collect_set(substr(root, 9)) AS roots"))
+        roots = _local_roots(edges, seed=attempt)
         layer, n_split = materialize_counting(roots.selectExpr("*", "array_min(roots) AS group"), "size(roots) > 1")
         layers.append(layer.select("node", "group"))
         if not n_split:
@@ -143,6 +141,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return groups
 
 
+def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, its `roots`: at most one from each merge in which it took part."""
+    # Eight hex digits in front of a node give it its random rank.
+    ends = ", ".join(f"concat(lpad(hex(xxhash64({end}, {seed})), 8, '0'), {end})" for end in ("src", "dst"))
+    oriented = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
+    # The full sort makes a repeated task merge the very same edges together.
+    ranges = oriented.repartitionByRange("high", "low").sortWithinPartitions("high", "low")
+    merged = ranges.mapInArrow(_merge_locally, "node string, root string")
+    return merged.groupBy(F.expr("substr(node, 9) AS node")).agg(F.expr("collect_set(substr(root, 9)) AS roots"))
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, n_held = [], 0
     for batch in batches:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.identifiers import oai_paper_id
+from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import spread_join
 
 # What can place a record in the order of arrival, most significant first.
@@ -106,10 +107,11 @@ def net_changes(removals: DataFrame, offers: DataFrame, papers: DataFrame) -> tu
     Within one request the removal comes first. Only an id's last removal matters, and it takes
     effect if the paper was stored by then. The first offer from there on is the one that stays.
     """
-    history = (
-        removals.groupBy("id")
-        .agg(F.max("request_id").alias("_removed_at"))
-        .join(offers.groupBy("id").agg(F.min("request_id").alias("_offered_at")), "id", "full")
+    events = removals.selectExpr("id", "request_id AS removal", "NULL AS offer")
+    events = events.union(offers.selectExpr("id", "NULL", "request_id"))
+    history = materialize(
+        events.groupBy("id")
+        .agg(F.expr("max(removal) AS _removed_at"), F.expr("min(offer) AS _offered_at"))
         .join(papers.selectExpr("id", "true AS _stored"), "id", "left")
     )
     removed = history.where("_removed_at IS NOT NULL AND (_stored OR _offered_at < _removed_at)").select("id")

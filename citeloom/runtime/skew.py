@@ -146,7 +146,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join in which a key may be frequent on both sides. Its matches are cut into tiles."""
     if is_small(right):
-        return deal_out(left, *left.columns).join(right, _names(on))
+        # Spark broadcasts one of the sides, and whichever it leaves is then spread evenly.
+        return deal_out(left, *left.columns).join(deal_out(right, *right.columns), _names(on))
     columns = slice_rows(right, on, ROWS_PER_TILE_SIDE, "_column")
     rows = slice_rows(left, on, ROWS_PER_TILE_SIDE, "_row")
     tile = list(dict.fromkeys(rows.key + columns.key))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from citeloom.cli import QUERIES
+from citeloom.queries.index import QUERIES
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
 from tests.support.sessions import local_session, without_broadcasts

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import duckdb
 
-from citeloom.cli import QUERIES
 from citeloom.queries import authors, catalog, citations, corpus, feeds, files, streams
+from citeloom.queries.index import QUERIES
 from citeloom.sources.tables import SCHEMAS
 from tests.support import bounds
 from tests.support.by_hand import ByHand
