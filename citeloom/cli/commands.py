@@ -156,9 +156,11 @@ def _crawl(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_command("compact", CORPUS)
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the corpus's tables sorted and without removed rows."""
-    chosen.corpus(spark, args).compact()
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the corpus's tables sorted and without removed rows; list the folders it no longer needs."""
+    corpus = chosen.corpus(spark, args)
+    corpus.compact()
+    return corpus.unused_folders()
 
 
 @_command("export", CORPUS, NEW_FOLDER)
@@ -309,10 +311,10 @@ def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@_command("watch-pages", *WATCH, CORPUS, FEED, SUBJECTS)
+@_command("watch-pages", *WATCH, CORPUS, FEED, SUBJECTS, switch("--xml", "XML files land, and no Parquet log"))
 def _watch_pages(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Load logged responses as they land."""
-    return metadata.stream_ingest(spark, chosen.watch(args), args.corpus, chosen.feed(args))
+    """Load responses as they land."""
+    return metadata.stream_ingest(spark, chosen.watch(args), args.corpus, chosen.feed(args), args.xml)
 
 
 @_command("watch-requests", *WATCH, CORPUS, *RECORD_SOURCE)

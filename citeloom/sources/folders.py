@@ -16,6 +16,9 @@ from citeloom.runtime.tasks import for_rows, map_rows
 
 XML_BYTES_PER_TASK = 64 << 20
 
+# What Spark's source of whole files delivers.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _ENTRY_SCHEMA = "file_path string, n_bytes bigint, modified timestamp_ntz, is_folder boolean"
 
 
@@ -80,14 +83,19 @@ def copy_files(files: DataFrame, source: str, root: str) -> None:
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved responses, one per UTF-8 file, as `page_id`, `file_path` and `body`.
+    """The saved responses below a folder, as `as_pages` returns them."""
+    files = spark.read.load(folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    return as_pages(files)
+
+
+def as_pages(files: DataFrame) -> DataFrame:
+    """Responses saved one per UTF-8 file, as `page_id`, `file_path` and `body`.
 
     The last number in a file's name is its `page_id`, which is the order of arrival. Files with
     the same number, or with none, follow the order of their paths.
     """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     # Spark would start a task for every few files, however small they are.
-    n_tasks = max(2 * spark.sparkContext.defaultParallelism, input_bytes(files) // XML_BYTES_PER_TASK)
+    n_tasks = max(2 * files.sparkSession.sparkContext.defaultParallelism, input_bytes(files) // XML_BYTES_PER_TASK)
     last_number = r"regexp_extract(substring_index(path, '/', -1), r'((?:^-)?[0-9]+)[^0-9]*\z', 1)"
     return files.coalesce(n_tasks).selectExpr(
         f"try_cast({last_number} AS bigint) AS page_id", "path AS file_path", "CAST(content AS string) AS body"

@@ -17,6 +17,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import observed, write_and_read
@@ -83,6 +84,16 @@ class VersionedTables:
             parts.append(reader.parquet(*(f"{base}/{write}" for write in writes)).drop("write"))
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, f"{schema}, version bigint")
 
+    def unused_folders(self) -> DataFrame:
+        """Each row `folder` that this version does not read, with its size.
+
+        Its owner may delete these once no job is running and no older version is wanted.
+        """
+        used = [f"{table}/{write}" for table in self.schemas for write in self.location(table)["writes"]]
+        files = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        folder = F.regexp_substr("path", F.lit("[^/]+/version=[0-9]+/write=[0-9a-f]+")).alias("folder")
+        return files.groupBy(folder).agg(F.expr("sum(length) AS n_bytes")).where(~F.col("folder").isin(used))
+
     def begin(self, tables: Iterable[str] | None = None) -> "Change":
         """Start a change that reads and writes the given tables, or else all of them."""
         return Change(self, self.schemas if tables is None else tables)

@@ -13,22 +13,30 @@ from citeloom.operators.oai import delivered
 from citeloom.plans.load import append_new_papers
 from citeloom.plans.records import apply_requests
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.folders import FILE_SCHEMA, as_pages
 from citeloom.sources.servers import RecordSource
 from citeloom.sources.tables import SCHEMAS
 from citeloom.streaming.batches import Watch, unapplied_note
 
 
-def stream_ingest(spark: SparkSession, responses: Watch, corpus_folder: str, feed: Feed) -> StreamingQuery:
-    """Load a feed's logged responses as they land, one commit per batch. A replayed batch adds nothing."""
+def stream_ingest(
+    spark: SparkSession, responses: Watch, corpus_folder: str, feed: Feed, xml_files: bool = False
+) -> StreamingQuery:
+    """Load a feed's responses as they land, one commit per batch. A replayed batch adds nothing.
+
+    They land as a Parquet log shaped like `oai_pages`, or with `xml_files` as one file each.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         corpus = Corpus(batch.sparkSession, corpus_folder)
         if note := unapplied_note(corpus, batch_id):
+            pages = as_pages(batch) if xml_files else delivered(batch, feed.name)
             change = corpus.begin_feed(feed.name)
-            append_new_papers(change, corpus.table(feed.table("papers")), feed, delivered(batch, feed.name))
+            append_new_papers(change, corpus.table(feed.table("papers")), feed, pages)
             change.commit(note)
 
-    return responses.start(responses.read(spark, SCHEMAS["oai_pages"]), load)
+    schema, file_format = (FILE_SCHEMA, "binaryFile") if xml_files else (SCHEMAS["oai_pages"], "parquet")
+    return responses.start(responses.read(spark, schema, file_format), load)
 
 
 def stream_paper_changes(

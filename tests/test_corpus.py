@@ -97,6 +97,9 @@ def test_delete_keeps_incoming_references_and_reports_unknown_ids(spark, tmp_pat
     assert contents(spark, folder, version=1)[2] == bag(STORED["inspire_references"])
     Corpus(spark, folder).compact()
     assert contents(spark, folder) == after
+    unused = {row.folder.rpartition("/")[0] for row in Corpus(spark, folder).unused_folders().collect()}
+    written_empty = {"arxiv_papers/version=3", "arxiv_authors/version=3"}
+    assert unused == {"inspire_removed/version=2"} | written_empty
 
 
 def test_refresh_reads_the_dateless_list_and_keeps_papers_whose_fetch_fails(spark, tmp_path, folder):

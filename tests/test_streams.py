@@ -1,10 +1,13 @@
 """Streams that are stopped at the worst moment, or fed in awkward batches. All rows are made up."""
 
+import os
+import time
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
+from citeloom.feeds import INSPIRE
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.servers import LoggedRecords
 from citeloom.sources.versioned import Change
@@ -39,6 +42,20 @@ def run_twice(tmp_path):
     return run
 
 
+def test_xml_files_are_loaded_as_they_land_however_late(spark, tmp_path, watch, run_twice):
+    folder, landing = str(tmp_path / "corpus"), tmp_path / "landing"
+    (landing / "1.xml").write_text(
+        b.page(b.record(b.marc("1")), b.record(b.theory_paper("2", "first")), b.record(None))
+    )
+    late = [b.record(b.theory_paper(paper, "late"), datestamp="1990-01-01") for paper in "12"]
+    (landing / "2.xml").write_text(b.page(*late))
+    os.utime(landing / "1.xml", (time.time() - 60,) * 2)
+    run_twice(lambda: metadata.stream_ingest(spark, watch, folder, INSPIRE, xml_files=True))
+    corpus = Corpus(spark, folder)
+    assert_same_rows(corpus.table("inspire_papers").select("id", "title"), [("1", "late"), ("2", "first")])
+    assert_same_rows(corpus.table("inspire_set_aside").select("page_id", "pos"), [(1, 2)])
+
+
 def test_a_replayed_batch_of_requests_is_not_applied_again(spark, tmp_path, watch, land, run_twice):
     folder = str(tmp_path / "corpus")
     source = LoggedRecords(b.frame(spark, "marc_docs", [(1, "5", None, 200, None, b.document(b.theory_paper("5")))]))
