@@ -23,7 +23,8 @@ _BLANK_MARK = "\ufdd0"
 def keep_blank_values(xml: str) -> str:
     """The XML with a mark in every value of only white space, which `from_xml` would else drop."""
     blank_value = sql_literal(r"field(\s[^<>]*+)(?<!/)>(\s++)</")
-    return f"regexp_replace({xml}, {blank_value}, 'field$1>$2{_BLANK_MARK}</')"
+    marked = f"regexp_replace({xml}, {blank_value}, 'field$1>$2{_BLANK_MARK}</')"
+    return f"IF({xml} RLIKE {blank_value}, {marked}, {xml})"
 
 
 def _text(element: str) -> str:

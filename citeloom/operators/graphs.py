@@ -5,7 +5,6 @@ is shuffled. Each node also has an edge to itself, which carries its old value a
 reads the state once, several steps form one linear plan, and only every few of them are written.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring
-from citeloom.runtime.skew import slice_rows, spread_join
+from citeloom.runtime.skew import SlicedRows, slice_rows, spread_join
 from citeloom.sources.tables import empty_table
 
 STEPS_PER_WRITE = 6
@@ -38,26 +37,40 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     Nodes without edges of their own would hand their score to all nodes alike, which only scales
     the solution. So that share is left out of the steps and restored at the end. Once no score
-    rises by more than `tolerance` in a step, every score is within that relative error.
+    changes by more than `tolerance` in a step, every score is within about that relative error.
+
+    With few cycles, errors soon drain out of the graph. Where they keep circling instead, the
+    scores are scaled to the total that they are heading for, which removes the slowest error.
     """
-    degrees = edges.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS share"))
+    shares = edges.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS share"))
     own = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    links, n_nodes = materialize_counting(spread_join(edges, degrees, "src").unionByName(own), "src = dst")
-    steps_at_worst = math.log(tolerance / max(n_nodes, 1), damping)
-    scores = nodes.selectExpr("node AS src", "1D AS score")
-    with slice_rows(links, "src").pinned() as fixed_links:
-        for steps in count(STEPS_PER_WRITE, STEPS_PER_WRITE):
-            for _ in range(STEPS_PER_WRITE):
-                scores = (
-                    fixed_links.join(scores)
-                    .groupBy(F.expr("dst AS src"))
-                    .agg(F.expr("1 + sum(share * score) AS score"), F.expr("sum(IF(src = dst, score, 0)) AS before"))
-                )
-            # The last digits of a huge score vary with the order of summing, and are no rise.
-            rise = "max(score * (1 - 1e-12D) - before)"
-            scores, measured = materialize_measuring(scores, rise=rise, mean="avg(score)")
-            if not n_nodes or measured["rise"] <= tolerance or steps >= steps_at_worst:
-                return scores.selectExpr("src AS node", f"score / {measured['mean'] or 1}D AS score")
+    scores, last_gain, circling = nodes.selectExpr("node AS src", "1D AS score"), 1.0, False
+    with slice_rows(materialize(spread_join(edges, shares, "src").unionByName(own)), "src").pinned() as links:
+        while True:
+            scores, measured = materialize_measuring(
+                _pass_scores_on(links, scores),
+                # The last digits of a huge score vary with the order of summing, and are no change.
+                change="coalesce(max(abs(score - before) - 1e-11D * score), 0)",
+                gain="avg(score - before)",
+                mean="coalesce(avg(score), 1)",
+            )
+            if measured["change"] <= tolerance:
+                return scores.selectExpr("src AS node", f"score / {measured['mean']}D AS score")
+            circling = circling or measured["gain"] > last_gain * damping**STEPS_PER_WRITE / 2
+            last_gain = measured["gain"]
+            if circling:
+                scores = scores.selectExpr("src", f"1 + (score - 1) / {1 - last_gain}D AS score")
+
+
+def _pass_scores_on(links: SlicedRows, scores: DataFrame) -> DataFrame:
+    """The `score` some steps later, and that one step `before` it."""
+    for _ in range(STEPS_PER_WRITE):
+        scores = (
+            links.join(scores)
+            .groupBy(F.expr("dst AS src"))
+            .agg(F.expr("1 + sum(share * score) AS score"), F.expr("sum(IF(src = dst, score, 0)) AS before"))
+        )
+    return scores
 
 
 def spread_least(edges: DataFrame, labels: DataFrame, passed_on: str = "label") -> DataFrame:

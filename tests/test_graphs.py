@@ -3,6 +3,8 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
+
 from citeloom.operators import graphs
 from citeloom.operators.communities import citation_communities
 from tests.support import builders as b
@@ -36,6 +38,16 @@ def test_strong_components_in_an_unhelpful_order(spark):
     assert_same_rows(found, [(node, min(circle), len(circle)) for node, circle in circles.items() if len(circle) > 1])
 
 
+def test_pagerank_where_no_score_drains_away(spark):
+    spokes = [f"s{n}" for n in range(9)]
+    edges = [*((spoke, "hub") for spoke in spokes), *(("hub", spoke) for spoke in spokes), *pairwise([*spokes, "s0"])]
+    nodes = b.frame(spark, "node string", [(node,) for node in ["hub", *spokes]])
+    scores = dict(graphs.pagerank(nodes, b.frame(spark, EDGES, edges)).collect())
+    # The ten scores sum to 10, and the hub gets half of what the spokes pass on.
+    hub = (0.15 + 0.85 * 10 / 2) / (1 + 0.85 / 2)
+    assert scores == pytest.approx({"hub": hub} | dict.fromkeys(spokes, (10 - hub) / 9), rel=2e-7)
+
+
 def test_labels_travel_further_than_one_write(spark):
     chain = [str(n) for n in range(2 * graphs.STEPS_PER_WRITE + 2)]
     starts = b.frame(spark, "node string, label int", [("0", 0), ("alone", 0)])
