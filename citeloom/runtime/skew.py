@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.runtime.scratch import materialize_counting
+from citeloom.runtime.session import task_count
 
 # A key with more rows than this setting is hot.
 ROWS_PER_SLICE = "spark.citeloom.rowsPerSlice"
@@ -56,9 +57,7 @@ def deal_out(rows: DataFrame, *key: str) -> DataFrame:
 
     The number of partitions is explicit, since adaptive execution would merge them by their bytes.
     """
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *key)
+    return rows.repartition(task_count(rows.sparkSession), *key)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,5 @@
 """Streams that keep stored tables of figures current. No row is ever dropped as late."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +8,7 @@ from citeloom.operators.citations import count_stored_pairs
 from citeloom.operators.harvests import daily_health
 from citeloom.operators.oai import page_status
 from citeloom.runtime.scratch import materialize
+from citeloom.runtime.session import SHUFFLE_PARTITIONS, task_count, with_defaults
 from citeloom.sources.tables import SCHEMAS
 from citeloom.sources.versioned import VersionedTables
 from citeloom.streaming.batches import Watch, unapplied_note
@@ -52,22 +50,11 @@ def stream_citation_counts(
             change.commit(note)
 
     pairs = references.read(spark, SCHEMAS["inspire_references"]).dropna().dropDuplicates()
-    with _state_on_disk(spark):
+    # The state grows with the citations, so it is kept on disk and not on the heap.
+    with with_defaults(spark, {_STATE_STORE: _ROCKS_DB, SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return references.start(pairs, count)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a stream that starts here keep its state in RocksDB and not on the heap, unless the session has chosen."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKS_DB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
-
-
 def stored_citation_counts(spark: SparkSession, table_folder: str) -> DataFrame:
     """`id` and `n_citations` of every cited paper, as of the stream's last batch."""
     return _totals(VersionedTables(spark, table_folder, _SCHEMAS).rows("citation_counts"))
@@ -86,7 +73,9 @@ def stream_feed_health(spark: SparkSession, responses: Watch, table_folder: str)
         change.append("feed_health", days)
         change.commit()
 
-    return responses.start(daily_health(page_status(responses.read(spark, SCHEMAS["oai_pages"]))), store, "complete")
+    figures = daily_health(page_status(responses.read(spark, SCHEMAS["oai_pages"])))
+    with with_defaults(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+        return responses.start(figures, store, "complete")
 
 
 def stored_feed_health(spark: SparkSession, table_folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.runtime import ordering, scratch, skew, storage
+from citeloom.runtime.session import with_defaults
 from citeloom.sources.versioned import VersionedTables
 from tests.support import builders as b
 from tests.support.sessions import assert_same_rows, without_broadcasts
@@ -26,6 +27,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.new_folder(named, "table").startswith("hdfs://cluster/shared/table-")
 
 
+def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
+    session = spark.newSession()
+    session.conf.set("chosen", "own")
+    with with_defaults(session, {"chosen": "default", "unchosen": "default"}):
+        assert (session.conf.get("chosen"), session.conf.get("unchosen")) == ("own", "default")
+    assert (session.conf.get("chosen"), session.conf.get("unchosen", None)) == ("own", None)
+
+
 def test_a_scope_removes_only_its_own_tables(spark):
     outside = scratch.materialize(spark.range(2))
     with scratch.scope(spark):
