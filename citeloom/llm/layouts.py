@@ -2,7 +2,7 @@
 
 A record is JSON text. The paths of its nested fields, such as `messages[].role`, are hashed to a
 fingerprint. Each distinct fingerprint is matched once against declarative layouts, and the chosen
-layout converts all records that have it.
+layout converts all records that have it. The helpers return Spark SQL, in which lambdas nest readably.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.text import sql_literal
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import spread_join
 
@@ -81,12 +82,13 @@ def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
 
     Paths are followed as deep as any layout needs. Null and ill-formed records have none.
     """
-    fitting = [F.when(F.size(F.array_except(F.lit(list(one.needs)), "paths")) == 0, one.name) for one in layouts]
+    needs = {layout.name: ", ".join(map(sql_literal, layout.needs)) for layout in layouts}
+    fits = (f"WHEN size(array_except(array({needs[name]}), paths)) = 0 THEN {sql_literal(name)}" for name in needs)
     return (
         _fingerprinted(records.select("record"), layouts)
         .groupBy("fingerprint", "paths")
         .agg(F.expr("count(*) AS n_records"))
-        .withColumn("layout", F.coalesce(*fitting))
+        .withColumn("layout", F.expr(f"CASE {' '.join(fits)} END"))
     )
 
 
@@ -99,59 +101,55 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """
     chosen = materialize(schema_census(records, layouts).select("fingerprint", "layout"))
     rows = spread_join(_fingerprinted(records.select("conv_id", "turn", "record"), layouts), chosen, "fingerprint")
-    converted = [F.when(F.col("layout") == one.name, F.concat(*map(_convert, one.turns))) for one in layouts]
-    turns = rows.select("conv_id", "turn", F.posexplode(F.coalesce(*converted)).alias("position", "said"))
+    converted = (f"WHEN {sql_literal(one.name)} THEN concat({', '.join(map(_convert, one.turns))})" for one in layouts)
+    turns = rows.selectExpr("conv_id", "turn", f"posexplode(CASE layout {' '.join(converted)} END) AS (position, said)")
     return turns.select("conv_id", "turn", "position", "said.role", "said.text")
 
 
 def _fingerprinted(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     depth = max(path.count(".") + path.count("[]") + 1 for layout in layouts for path in layout.needs)
-    paths = F.transform(_leaf_paths(F.lit(""), F.col("value"), depth), lambda path: F.substr(path, F.lit(2)))
+    paths = f"transform({_leaf_paths(sql_literal(''), 'value', depth)}, path -> TRIM(LEADING '.' FROM path))"
     return (
-        records.withColumn("value", F.try_parse_json("record"))
-        .withColumn("paths", F.sort_array(F.array_remove(paths, "")))
-        .withColumn("fingerprint", F.xxhash64("paths"))
+        records.selectExpr("*", "try_parse_json(record) AS value")
+        .selectExpr("*", f"sort_array(array_remove({paths}, '')) AS paths")
+        .selectExpr("*", "xxhash64(paths) AS fingerprint")
     )
 
 
-def _leaf_paths(path: Column, value: Column, depth: int) -> Column:
+def _leaf_paths(path: str, value: str, depth: int) -> str:
+    """The distinct paths, at most `depth` steps longer, of the leaves below a value."""
     if not depth:
-        return F.array(path)
+        return f"array({path})"
+    fields = f"map_entries(try_variant_get({value}, '$', 'map<string, variant>'))"
+    items = f"try_variant_get({value}, '$', 'array<variant>')"
+    children = f"""coalesce(
+        transform({fields}, entry -> named_struct('path', {path} || '.' || entry.key, 'value', entry.value)),
+        transform({items}, item -> named_struct('path', {path} || '[]', 'value', item)))"""
+    below = _leaf_paths(f"child{depth}.path", f"child{depth}.value", depth - 1)
+    return f"coalesce(array_distinct(flatten(transform({children}, child{depth} -> {below}))), array({path}))"
 
-    def child(step: Column, value: Column) -> Column:
-        return F.struct(F.concat(path, step).alias("path"), value.alias("value"))
 
-    fields = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-    children = F.coalesce(
-        F.transform(fields, lambda entry: child(F.concat(F.lit("."), entry["key"]), entry["value"])),
-        F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda item: child(F.lit("[]"), item)),
-    )
-    below = F.transform(children, lambda one: _leaf_paths(one["path"], one["value"], depth - 1))
-    return F.coalesce(F.array_distinct(F.flatten(below)), F.array(path))
-
-
-def _values(value: Column, path: str) -> Column:
+def _values(value: str, path: str) -> str:
     """All values at a path, in which `[]` stands for each item of an array."""
     head, is_array, rest = path.partition("[]")
-    location = "$" + "".join(f"['{name}']" for name in head.split(".") if name)
+    location = sql_literal("$" + "".join(f'["{name}"]' for name in head.split(".") if name))
     if not is_array:
-        return F.array(F.try_variant_get(value, location, "variant"))
-    items = F.coalesce(F.try_variant_get(value, location, "array<variant>"), F.array())
-    return F.flatten(F.transform(items, lambda item: _values(item, rest)))
-
+        return f"array(try_variant_get({value}, {location}, 'variant'))"
+    items = f"coalesce(try_variant_get({value}, {location}, 'array<variant>'), array())"
+    return f"flatten(transform({items}, item -> {_values('item', rest)}))"
 
-def _text(value: Column, paths: Sequence[str]) -> Column:
-    values = F.concat(*(_values(value, path) for path in paths))
-    plain = F.filter(values, lambda one: F.isnull(F.try_variant_get(one, "$", "array<variant>")))
-    strings = F.transform(plain, lambda one: F.try_variant_get(one, "$", "string"))
-    return F.array_join(F.array_remove(strings, ""), "\n\n")
 
+def _text(value: str, paths: Sequence[str]) -> str:
+    values = f"concat({', '.join(_values(value, path) for path in paths)})"
+    plain = f"filter({values}, one -> try_variant_get(one, '$', 'array<variant>') IS NULL)"
+    return rf"array_join(array_remove(transform({plain}, one -> try_variant_get(one, '$', 'string')), ''), '\n\n')"
 
-def _convert(rule: Turns) -> Column:
-    def turn(value: Column) -> Column:
-        role = F.lit(rule.role) if rule.role else _text(value, [rule.role_path])
-        translated = F.coalesce(*(F.when(role == alias, name) for alias, name in rule.aliases.items()), role)
-        return F.struct(translated.alias("role"), _text(value, rule.text).alias("text"))
 
-    turns = F.transform(_values(F.col("value"), rule.each), turn)
-    return F.filter(turns, lambda one: one["text"] != "") if rule.optional else turns
+def _convert(rule: Turns) -> str:
+    role = sql_literal(rule.role) if rule.role else _text("message", [rule.role_path])
+    if rule.aliases:
+        pairs = ", ".join(sql_literal(name) for pair in rule.aliases.items() for name in pair)
+        role = f"coalesce(try_element_at(map({pairs}), {role}), {role})"
+    turn = f"named_struct('role', {role}, 'text', {_text('message', rule.text)})"
+    turns = f"transform({_values('value', rule.each)}, message -> {turn})"
+    return f"filter({turns}, said -> said.text <> '')" if rule.optional else turns
