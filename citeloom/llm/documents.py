@@ -14,7 +14,8 @@ WORD = f"[^{WHITE_SPACE}]+"
 
 
 def document_key() -> Column:
-    return F.expr("struct(CAST(doc_id AS bigint) AS doc_id, xxhash64(text) AS text_hash) AS document")
+    """Its type is the one it has when read back from a table, so that two joins can share one shuffle of the texts."""
+    return F.expr("CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, text_hash: bigint>) AS document")
 
 
 def words(text: Column | str) -> Column:
