@@ -45,7 +45,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, windows_per_slic
     carried = Carried(docs)
     runs = _packed(carried.with_findings(_shared_runs(docs, window, windows_per_slice)), window)
     for hand_on in (True, False):
-        in_buckets = runs.repartition("minimiser", "slice").sortWithinPartitions("minimiser", "slice")
+        # Settled runs only pass through, in whichever task.
+        dealt = runs.repartition("minimiser", F.expr("IF(packed IS NULL, hash(document), slice)"))
+        in_buckets = dealt.sortWithinPartitions("minimiser", "slice")
         runs = in_buckets.mapInArrow(partial(_judge_buckets, window=window, hand_on=hand_on), runs.schema)
     spans = merge_spans(runs.selectExpr("document", "start", f"start + n_windows + {window - 1} AS end"))
 
