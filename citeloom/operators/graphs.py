@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring
+from citeloom.runtime.scratch import Tables, materialize, materialize_counting, materialize_measuring, tidy
 from citeloom.runtime.skew import SlicedRows, slice_rows, spread_join
 from citeloom.sources.tables import empty_table
 
@@ -32,6 +32,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(src, dst)) AS node")
 
 
+@tidy
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The PageRank `score` of each `node`, scaled to average 1.
 
@@ -45,7 +46,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     shares = edges.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS share"))
     own = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
     scores, last_gain, circling = nodes.selectExpr("node AS src", "1D AS score"), 1.0, False
-    with slice_rows(materialize(spread_join(edges, shares, "src").unionByName(own)), "src").pinned() as links:
+    weighted = materialize(spread_join(edges, shares, "src").unionByName(own))
+    with slice_rows(weighted, "src").pinned() as links, Tables() as states:
         while True:
             scores, measured = materialize_measuring(
                 _pass_scores_on(links, scores),
@@ -54,6 +56,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
                 gain="avg(score - before)",
                 mean="coalesce(avg(score), 1)",
             )
+            states.keep_only(scores)
             if measured["change"] <= tolerance:
                 return scores.selectExpr("src AS node", f"score / {measured['mean']}D AS score")
             circling = circling or measured["gain"] > last_gain * damping**STEPS_PER_WRITE / 2
@@ -73,6 +76,7 @@ def _pass_scores_on(links: SlicedRows, scores: DataFrame) -> DataFrame:
     return scores
 
 
+@tidy
 def spread_least(edges: DataFrame, labels: DataFrame, passed_on: str = "label") -> DataFrame:
     """The least `label` that reaches each `node` along the edges from the labelled nodes.
 
@@ -82,7 +86,7 @@ def spread_least(edges: DataFrame, labels: DataFrame, passed_on: str = "label")
     own = _nodes(edges).union(labels.select("node")).distinct().selectExpr("node AS src", "node AS dst")
     state = labels.selectExpr("node AS src", "label", "true AS changed")
     least = f"min(IF(src = dst, label, {passed_on}))"
-    with slice_rows(materialize(edges.select("src", "dst").union(own)), "src").pinned() as links:
+    with slice_rows(materialize(edges.select("src", "dst").union(own)), "src").pinned() as links, Tables() as states:
         while True:
             for _ in range(STEPS_PER_WRITE):
                 state = (
@@ -95,10 +99,12 @@ def spread_least(edges: DataFrame, labels: DataFrame, passed_on: str = "label")
                     )
                 )
             state, n_changed = materialize_counting(state, "changed")
+            states.keep_only(state)
             if not n_changed:
                 return state.selectExpr("src AS node", "label")
 
 
+@tidy
 def strong_components(edges: DataFrame, first_order: str = "node") -> DataFrame:
     """The `node`s that lie on a cycle, with a `group` shared by all that can reach each other.
 
@@ -130,6 +136,7 @@ def _between_equals(edges: DataFrame, routes: DataFrame, label: str, name: str)
     return spread_join(at_src, least.toDF("dst", name), ["dst", name], "left_semi")
 
 
+@tidy
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with an edge, and a `group` shared by all that edges in any direction connect.
 

@@ -20,6 +20,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._location)
+
     def has_entries(self) -> bool:
         return self.exists() and len(self._system.listStatus(self._location)) > 0
 
@@ -39,6 +42,10 @@ class SharedPath:
             self._system.delete(draft, False)
             raise FileExistsError(self.uri)
 
+    def remove_scratch(self) -> None:
+        """Remove this folder, which the running job must have made itself under a random name."""
+        self._system.delete(self._location, True)
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """A new hidden folder inside this one. That new folder, and nothing else, is removed afterwards."""
@@ -47,4 +54,4 @@ class SharedPath:
         try:
             yield own.uri
         finally:
-            self._system.delete(own._location, True)
+            own.remove_scratch()

@@ -7,10 +7,10 @@ broadcasts such a table only while it really is small.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from typing import Any
 from uuid import uuid4
 
@@ -24,6 +24,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 _enclosing_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_enclosing_tables: ContextVar["Tables | None"] = ContextVar("scratch_tables", default=None)
 
 
 @cache
@@ -68,9 +69,56 @@ def write_and_read(rows: DataFrame, folder: str, large_values: bool = False) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, large_values: bool = False) -> DataFrame:
     """Compute rows once, into a scratch table."""
-    return write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    folder = new_folder(rows.sparkSession, "table")
+    if tables := _enclosing_tables.get():
+        tables.written[folder] = rows.sparkSession
+    return write_and_read(rows, folder, large_values)
+
+
+class Tables:
+    """The scratch tables that `materialize` writes within a `with` block."""
+
+    def __init__(self) -> None:
+        self.written: dict[str, SparkSession] = {}
+
+    def __enter__(self) -> "Tables":
+        self._token = _enclosing_tables.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _enclosing_tables.reset(self._token)
+        if outer := _enclosing_tables.get():
+            outer.written |= self.written
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the tables written so far that none of the given rows reads."""
+        read = {path.rpartition("/")[2] for rows in needed for path in _scanned_paths(rows)}
+        for folder in [folder for folder in self.written if folder.rpartition("/")[2] not in read]:
+            SharedPath(self.written.pop(folder), folder).remove_scratch()
+
+
+def tidy[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Make a job remove, when it is done, those of its scratch tables that its result does not read."""
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> R:
+        with Tables() as tables:
+            result = job(*arguments, **options)
+            tables.keep_only(*([] if result is None else [result]))
+        return result
+
+    return run
+
+
+def _scanned_paths(rows: DataFrame) -> Iterator[str]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            yield from leaf.relation().location().rootPaths().mkString("\n").split("\n")
+        elif leaf.nodeName() == "DataSourceV2Relation":
+            yield leaf.table().name()
 
 
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:

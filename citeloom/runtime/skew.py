@@ -4,6 +4,7 @@
 rows, and `tiled_join` one in which a key can be frequent on both sides.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -21,9 +22,6 @@ DEFAULT_ROWS_PER_SLICE = 250_000
 # In a many-to-many join a task's output is the product of two slices, so they are much smaller.
 ROWS_PER_TILE_SIDE = 1_000
 
-# Bounds the broadcast list of hot keys to about 1 MB. Cooler keys are joined unsplit.
-MAX_HOT_KEYS = 100_000
-
 SMALL_SCAN_BYTES_PER_CORE = 16 << 20
 
 _ADAPTIVE_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
@@ -36,9 +34,11 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything behind the rows fits under the session's broadcast threshold."""
+    """Whether the rows are sure to be few: their tables fit under the broadcast threshold, and none is exploded."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    if input_bytes(rows) > settings.autoBroadcastJoinThreshold():
+        return False
+    return not re.search(r"(?m)^[ :+-]*Generate ", rows._jdf.queryExecution().analyzed().treeString())
 
 
 def widen(rows: DataFrame, *key: str) -> DataFrame:
@@ -115,8 +115,6 @@ def slice_rows(
         rows.groupBy(F.xxhash64(*on).alias("_key"))
         .agg(F.expr(f"CAST(ceil(count(*) / {min(max_slice or configured, configured)}) AS int) AS _slices"))
         .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_key")
-        .limit(MAX_HOT_KEYS)
     )
     if not n_hot:
         return SlicedRows(rows, on)
@@ -159,4 +157,5 @@ def _names(on: str | Sequence[str]) -> list[str]:
 
 
 def _with_slice_count(rows: DataFrame, on: list[str], hot_keys: DataFrame) -> DataFrame:
-    return rows.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key", "left").fillna({"_slices": 1})
+    """The hot keys are a written table, which Spark broadcasts as long as it is small."""
+    return rows.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left").fillna({"_slices": 1})

@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citeloom.runtime.storage import access_settings, use_settings
+
 ROWS_PER_BATCH = 2_000
 
 
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str, rows_per_batch: int = ROWS_PER_BATCH
 ) -> DataFrame:
-    """The rows that `work` yields for each partition. Columns that it leaves out are null."""
+    """The rows that `work` yields for each partition. Columns that it leaves out are null.
+
+    Files that it opens through `storage` are reached with the session's access settings.
+    """
+    settings = access_settings(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_settings(settings)
         for results in batched(work(row for batch in batches for row in batch.to_pylist()), rows_per_batch):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citeloom.runtime import ordering, scratch, skew, storage
 from citeloom.runtime.session import with_defaults
+from citeloom.runtime.tasks import map_rows
 from citeloom.sources.versioned import VersionedTables
 from tests.support import builders as b
 from tests.support.sessions import assert_same_rows, without_broadcasts
@@ -43,6 +44,42 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert not storage.exists(inside) and outside.count() == 2
 
 
+def test_a_tidy_job_leaves_only_the_tables_that_its_result_reads(spark):
+    earlier, passing = scratch.materialize(spark.range(3)), []
+
+    @scratch.tidy
+    def job():
+        step = scratch.materialize(earlier.where("id > 0"))
+        passing.extend(step.inputFiles())
+        return scratch.materialize(step.where("id > 1")).union(spark.range(1))
+
+    assert_same_rows(job(), [(2,), (0,)])
+    assert passing and not any(map(storage.exists, passing)) and earlier.count() == 3
+
+
+def test_tasks_reach_a_bucket_with_the_settings_of_the_session(spark):
+    session = spark.newSession()
+    # These credentials are made up for the test.
+    session.conf.set("fs.s3a.access.key", "general")
+    session.conf.set("fs.s3a.bucket.bulk.access.key", "own")
+    session.conf.set("fs.s3a.secret.key", "secret")
+    session.conf.set("fs.s3a.endpoint.region", "eu-west-3")
+
+    def look(_):
+        for bucket in ("bulk", "other"):
+            system, path = storage.resolve(f"s3a://{bucket}/a/b")
+            options = system.__reduce__()[1][0]
+            yield {"path": path, "key": options["access_key"], "region": system.region}
+
+    found = map_rows(session.range(0, 1, 1, 1), look, "path string, key string, region string")
+    assert_same_rows(found, [("bulk/a/b", "own", "eu-west-3"), ("other/a/b", "general", "eu-west-3")])
+
+
+def test_exploded_rows_never_count_as_small(spark):
+    rows = scratch.materialize(spark.range(3))
+    assert skew.is_small(rows) and not skew.is_small(rows.selectExpr("explode(sequence(1, 1000000))"))
+
+
 def test_a_failed_write_leaves_the_old_file_and_no_draft(tmp_path):
     (tmp_path / "file").write_bytes(b"old")
     target, drafts = f"file:{tmp_path}/file", f"file:{tmp_path}/drafts"
