@@ -1,9 +1,9 @@
 """Learning from titles and abstracts.
 
-Words are hashed into a fixed number of features, so a model's size does not grow with the corpus.
+Where a model is a vector, words are hashed into `n_features`, so its size does not grow with the corpus.
 """
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.sql import DataFrame
@@ -15,14 +15,11 @@ from citeloom.learning.linear import with_margin
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects, identified
 from citeloom.operators.versions import first_seen
 from citeloom.runtime.ordering import top_per_group
-from citeloom.runtime.scratch import materialize, materialize_counting
-from citeloom.runtime.skew import widen
+from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring, tidy
+from citeloom.runtime.skew import spread_join, widen
 
-CLASSIFIER_FEATURES = 1 << 16
-TOPIC_FEATURES = 1 << 13
-
-# Bounds the category model to the commonest labels. The e-print server has fewer than this.
-MAX_CATEGORIES = 256
+# A fit ends by its tolerance alone.
+_UNLIMITED_STEPS = 2**31 - 1
 
 # A fifth of the labelled papers is held out by the last digit of its id, to measure the model on.
 _SPLIT = """CASE WHEN label IS NULL THEN 'unlabelled'
@@ -30,20 +27,26 @@ _SPLIT = """CASE WHEN label IS NULL THEN 'unlabelled'
                  ELSE 'train' END AS split"""
 
 
+def _with_words(papers: DataFrame) -> DataFrame:
+    """Replace `title` and `abstract` by the distinct `words` of both."""
+    distinct_words = F.array_distinct(words(F.concat_ws(" ", "title", "abstract")))
+    return widen(papers, "id").withColumn("words", distinct_words).drop("title", "abstract")
+
+
 def _with_terms(papers: DataFrame, n_features: int) -> DataFrame:
-    """Replace `title` and `abstract` by the distinct `words` of both, and by those hashed as `terms`."""
-    texts = widen(papers, "id").withColumn("words", F.array_distinct(words(F.concat_ws(" ", "title", "abstract"))))
-    hashing = HashingTF(inputCol="words", outputCol="terms", numFeatures=n_features, binary=True)
-    return hashing.transform(texts).drop("title", "abstract")
+    """Add the `words` hashed as `terms`."""
+    return HashingTF(inputCol="words", outputCol="terms", numFeatures=n_features, binary=True).transform(papers)
 
 
 def _examples(papers: DataFrame) -> tuple[DataFrame, int]:
-    """The papers' `id`, `split`, `label` and `terms`, and how many there are to train on."""
-    examples = _with_terms(papers.selectExpr("id", _SPLIT, "label", "title", "abstract"), CLASSIFIER_FEATURES)
-    return materialize_counting(examples.drop("words"), "split = 'train'")
+    """The papers' `id`, `split`, `label` and `words`, and how many there are to train on."""
+    examples = _with_words(papers.selectExpr("id", _SPLIT, "label", "title", "abstract"))
+    return materialize_counting(examples, "split = 'train'")
 
 
-def predict_subject(payloads: DataFrame, subjects: Subjects = THEORY_SUBJECTS) -> DataFrame:
+def predict_subject(
+    payloads: DataFrame, subjects: Subjects = THEORY_SUBJECTS, n_features: int = 1 << 16, tolerance: float = 1e-6
+) -> DataFrame:
     """For the first version of each record, the chance (`score`) that it is of the wanted subjects.
 
     A load drops records without any subject field. Logistic regression on those that have one
@@ -60,38 +63,55 @@ def predict_subject(payloads: DataFrame, subjects: Subjects = THEORY_SUBJECTS) -
     examples, n_train = _examples(first_seen(records))
     if not n_train:
         return examples.selectExpr("id", "split", "label", "0.5D AS score")
-    regression = LogisticRegression(
-        labelCol="target", family="binomial", regParam=0.1 / n_train, standardization=False, maxIter=20, tol=1e-3
-    )
-    examples = Normalizer(inputCol="terms", outputCol="features").transform(examples)
+    regression = LogisticRegression(labelCol="target", family="binomial", regParam=0.1 / n_train, standardization=False)
+    regression.setParams(maxIter=_UNLIMITED_STEPS, tol=tolerance)
+    examples = Normalizer(inputCol="terms", outputCol="features").transform(_with_terms(examples, n_features))
     model = regression.fit(examples.where("split = 'train'").selectExpr("features", "double(label) AS target"))
     return with_margin(examples, model).selectExpr("id", "split", "label", "1 / (1 + exp(-margin)) AS score")
 
 
-def predict_category(inspire_papers: DataFrame) -> DataFrame:
+@tidy
+def predict_category(inspire_papers: DataFrame, smoothing: float = 0.03) -> DataFrame:
     """The `predicted` e-print category of every catalogue paper, also of those that name none.
 
-    Naive Bayes learns in one aggregation over the training papers. Its complement form (Rennie et
-    al., 2003) keeps the dominant category from swallowing the small ones.
+    This is naive Bayes in its complement form (Rennie et al., 2003), which keeps the dominant
+    category from swallowing the small ones: a word speaks for a label by how rare it is under all
+    others. The model is a table of the labels and words seen together, so it has room for any
+    number of both, and papers are scored by a join.
     """
     examples, n_train = _examples(inspire_papers.selectExpr("*", "nullif(arxiv_category, '') AS label"))
     if not n_train:
         return examples.selectExpr("id", "split", "label", "string(NULL) AS predicted")
-    train = examples.where("split = 'train'")
-    commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").head(MAX_CATEGORIES)
-    labels = F.lit([row.label for row in commonest])
-    numbered = train.withColumn("target", F.array_position(labels, F.col("label")) - 1).where("target >= 0")
-    model = NaiveBayes(featuresCol="terms", labelCol="target", modelType="complement", smoothing=0.03).fit(numbered)
-    predicted = F.get(labels, F.expr("int(prediction)")).alias("predicted")
-    return model.transform(examples).select("id", "split", "label", predicted)
-
-
-def abstract_topics(papers: DataFrame, n_topics: int = 20, n_words: int = 10, seed: int = 1) -> DataFrame:
+    # Every paper also has the empty word, which brings it together with every label.
+    uses = examples.selectExpr("id", "split", "label", "explode(array_append(words, '')) AS word")
+    counts = materialize(uses.where("split = 'train'").groupBy("label", "word").count())
+    of_word, total = materialize_measuring(
+        counts.groupBy("word").agg(F.expr(f"sum(count) + {smoothing}D AS overall")), n="sum(overall)"
+    )
+    gains = spread_join(counts, of_word, "word").selectExpr("word", "label", "ln(overall / (overall - count)) AS gain")
+    of_label = counts.groupBy("label").agg(F.expr(f"ln({total['n']}D - sum(count)) AS per_word"))
+
+    met = spread_join(uses.select("id", "word"), materialize(gains), "word").groupBy("id", "label").sum("gain")
+    n_known = spread_join(uses, of_word, "word", "left_semi").groupBy("id").count()
+    scored = spread_join(met.toDF("id", "label", "gain"), materialize(of_label), "label").join(n_known, "id")
+    # Rounding hides the order in which tasks summed.
+    best = F.expr("min_by(label, struct(-round(gain + count * per_word, 8), label)) AS predicted")
+    return examples.select("id", "split", "label").join(scored.groupBy("id").agg(best), "id")
+
+
+def abstract_topics(
+    papers: DataFrame,
+    n_topics: int = 20,
+    n_words: int = 10,
+    seed: int = 1,
+    n_features: int = 1 << 14,
+    tolerance: float = 1e-4,
+) -> DataFrame:
     """Each paper's `topic` and that topic's `top_words`; both are null for a paper without words.
 
     Topics are the clusters of spherical k-means on TF-IDF vectors.
     """
-    texts = _with_terms(papers.select("id", "title", "abstract"), TOPIC_FEATURES)
+    texts = _with_terms(_with_words(papers.select("id", "title", "abstract")), n_features)
     texts, n_worded = materialize_counting(texts, "size(words) > 0")
     if not n_worded:
         return texts.selectExpr("id", "int(NULL) AS topic", "CAST(NULL AS array<string>) AS top_words")
@@ -100,7 +120,8 @@ def abstract_topics(papers: DataFrame, n_topics: int = 20, n_words: int = 10, se
     worded = texts.where("size(words) > 0")
     weights = IDF(inputCol="terms", minDocFreq=2).fit(worded).idf + 1e-6
     vectors = ElementwiseProduct(scalingVec=weights, inputCol="terms", outputCol="features").transform(worded)
-    means = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed)
+    means = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", seed=seed)
+    means.setParams(maxIter=_UNLIMITED_STEPS, tol=tolerance)
     assigned = materialize(means.fit(vectors).transform(vectors).selectExpr("id", "prediction AS topic", "words"))
     # There is one list of words per topic.
     described = assigned.join(F.broadcast(_top_words(assigned, n_words)), "topic")

@@ -5,37 +5,39 @@ deciding at once. Modularity discounts a link by the sizes of both its ends, so
 everybody cites does not pull the corpus into one community, as it would in label propagation.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.graphs import name_groups
-from citeloom.runtime.scratch import materialize, materialize_measuring
+from citeloom.runtime.scratch import Tables, materialize, materialize_measuring, tidy
 from citeloom.runtime.skew import SlicedRows, slice_rows, spread_join
 
 # In each step this share of the nodes waits, or two neighbours would swap places for ever.
 WAITING_SHARE = 0.2
 
 
-def find_communities(citations: DataFrame, moves: int = 3, merges: int = 2) -> DataFrame:
+@tidy
+def find_communities(citations: DataFrame, tolerance: float = 0.005, merge: bool = True) -> DataFrame:
     """The `community` number of each paper `id` that takes part in a citation.
 
-    Papers start with their best-connected neighbour short of the hubs, and make `moves` steps.
-    Then, `merges` times, whole communities move in the same way and papers move again.
+    Papers start alone and move until a step raises the modularity by no more than `tolerance`.
+    With `merge`, whole communities then move in the same way and papers move again, for as long as
+    that raises it by more.
     """
     ends = citations.selectExpr("stack(2, id, ref_id, ref_id, id) AS (id, other)")
     papers, measured = materialize_measuring(
         ends.groupBy("id").agg(F.expr("xxhash64(id) AS src"), F.expr("count(*) AS degree")), total="sum(degree)"
     )
     total = measured["total"] or 1
-    nodes = papers.select("src", "degree")
     edges = ends.selectExpr("xxhash64(id) AS src", "xxhash64(other) AS dst", "1L AS weight")
-    with slice_rows(_links(edges, nodes), "src").pinned() as links:
-        anchor = f"max_by(dst, IF(degree <= 2 * sqrt({total}), degree, 0) + {_tie_break('dst')}) AS community"
-        state = links.rows.groupBy("src").agg(F.expr("max(IF(src = dst, degree, 0)) AS volume"), F.expr(anchor))
-        state = _move(links, materialize(state), total, range(moves))
-        for merge in range(1, merges + 1):
-            steps = range(merge * moves, (merge + 1) * moves)
-            state = _move(links, _merge(links, state, total, steps[1:]), total, steps)
+    with slice_rows(_links(edges, papers.select("src", "degree")), "src").pinned() as links:
+        state, gained = _move(links, papers.selectExpr("src", "degree AS volume", "src AS community"), total, tolerance)
+        while merge and gained > tolerance:
+            state, gained = _merge(links, state, total, tolerance)
+            if gained > tolerance:
+                state, _ = _move(links, state, total, tolerance)
     return papers.join(state, "src").select("id", "community")
 
 
@@ -50,23 +52,32 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(spread_join(edges.union(own), nodes.toDF("dst", "degree"), "dst"))
 
 
-def _move(links: SlicedRows, state: DataFrame, total: int, steps: range) -> DataFrame:
-    """In each of the numbered steps, let each node join the neighbouring community that gains most modularity.
+def _move(links: SlicedRows, state: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
+    """Step by step, let each node join the neighbouring community that gains most. Returns the gain in modularity too.
 
     `state` has each node as `src`, its `community`, and the `volume` of link ends that it brings.
+    A step measures the modularity of the state that it starts from, and the best state is returned.
     """
     gain = f"weight - degree / {total} * (volume - IF(own, degree, 0)) + {_tie_break('community')}"
-    for step in steps:
-        ties = links.join(state.drop("volume")).groupBy("dst", "degree", "community")
-        ties = ties.agg(F.expr("sum(weight) AS weight"), F.expr("max(src = dst) AS own"))
-        options = spread_join(ties, state.groupBy("community").agg(F.expr("sum(volume) AS volume")), "community")
-        waits = f"pmod(xxhash64(dst, '{step}'), 1000) < {WAITING_SHARE * 1000}"
-        choice = f"max_by(community, IF(own AND {waits}, double('inf'), {gain})) AS community"
-        state = materialize(options.groupBy("dst", "degree").agg(F.expr(choice)).toDF("src", "volume", "community"))
-    return state
-
-
-def _merge(links: SlicedRows, state: DataFrame, total: int, steps: range) -> DataFrame:
+    share = F.expr(f"sum(IF(own, weight - degree / {total} * volume, 0)) / {total} AS share")
+    modularities, before = [], state
+    with Tables() as states:
+        for step in count():
+            ties = links.join(state.select("src", "community")).groupBy("dst", "degree", "community")
+            ties = ties.agg(F.expr("sum(weight) AS weight"), F.expr("max(src = dst) AS own"))
+            options = spread_join(ties, state.groupBy("community").agg(F.expr("sum(volume) AS volume")), "community")
+            waits = f"pmod(xxhash64(dst, '{step}'), 1000) < {WAITING_SHARE * 1000}"
+            choice = F.expr(f"max_by(community, IF(own AND {waits}, double('inf'), {gain}))")
+            moved = options.groupBy("dst", "degree").agg(choice, share).toDF("src", "volume", "community", "share")
+            moved, measured = materialize_measuring(moved, modularity="coalesce(sum(share), 0)")
+            modularities.append(measured["modularity"])
+            if step and (rise := modularities[-1] - modularities[-2]) <= tolerance:
+                return state if rise > 0 else before, max(modularities) - modularities[0]
+            before, state = state, moved
+            states.keep_only(before, state)
+
+
+def _merge(links: SlicedRows, state: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
     """Let whole communities move, as the nodes of the graph of the links between them."""
     between = (
         spread_join(links.join(state), state.selectExpr("src AS dst", "community AS other"), "dst")
@@ -76,9 +87,9 @@ def _merge(links: SlicedRows, state: DataFrame, total: int, steps: range) -> Dat
         .toDF("src", "dst", "weight")
     )
     wholes = state.groupBy("community").agg(F.expr("community AS src"), F.expr("sum(volume) AS volume"))
-    moved = _move(slice_rows(_links(between, wholes.drop("community")), "src"), wholes, total, steps)
+    moved, gained = _move(slice_rows(_links(between, wholes.drop("community")), "src"), wholes, total, tolerance)
     merged = spread_join(state, moved.selectExpr("src AS community", "community AS merged"), "community")
-    return materialize(merged.selectExpr("src", "volume", "merged AS community"))
+    return materialize(merged.selectExpr("src", "volume", "merged AS community")), gained
 
 
 def citation_communities(papers: DataFrame, citations: DataFrame) -> DataFrame:

@@ -16,6 +16,12 @@ def test_held_out_labels_change_no_predicted_category(spark, data_root):
     assert_same_rows(*(texts.predict_category(rows).select("id", "predicted") for rows in (papers, relabelled)))
 
 
+def test_every_one_of_many_categories_can_be_predicted(spark):
+    rows = [{"id": f"{n}{end}", "title": f"on w{n}", "arxiv_category": f"c{n}"} for n in range(300) for end in "05"]
+    predicted = texts.predict_category(b.frame(spark, "inspire_papers", rows)).collect()
+    assert len(predicted) == 600 and all(row.predicted == row.label for row in predicted)
+
+
 def test_later_papers_change_no_forecast(spark, data_root):
     papers, references = read_tables(spark, str(data_root / "sf0.001"), "inspire_papers", "inspire_references")
     earlier = papers.join(paper_years(papers).where("pub_year <= 2009"), "id", "left_semi")
