@@ -1,20 +1,29 @@
 """Related papers: those that cite the same works, and those that are cited together.
 
-Both searches are exact. Neither pairs up everything under a much-cited paper or a huge review.
+Both searches are exact. Neither shuffles all the pairs under a much-cited paper or a huge review.
 """
 
+from math import ceil, isqrt
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.citations import distinct_pairs, made_by_stored
 from citeloom.operators.overlaps import SLACK, fingerprint, members_also_in_larger, shared_members
 from citeloom.runtime.ordering import top_per_group
-from citeloom.runtime.scratch import materialize, materialize_counting
-from citeloom.runtime.skew import spread_join, tiled_join
+from citeloom.runtime.scratch import materialize, materialize_counting, tidy
+from citeloom.runtime.session import task_count
+from citeloom.runtime.skew import deal_out, spread_join, tiled_join
 
 # Longer reference lists are not expanded into pairs of papers.
 LONG_LIST = 500
 
+# How many entries of long lists make up one side of a tile.
+ENTRIES_PER_BLOCK = 200_000
+
 
 def coupled_papers(papers: DataFrame, references: DataFrame, min_shared: int = 3, threshold: float = 0.5) -> DataFrame:
     """The pairs of stored papers whose sets of references have a Jaccard `similarity` of at least `threshold`.
@@ -76,6 +85,7 @@ def _meeting_early(prefixes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+@tidy
 def cocited_papers(citations: DataFrame, n: int = 10, min_together: int = 2, long_list: int = LONG_LIST) -> DataFrame:
     """For each paper `id`, the `n` others that the most papers cite together with it.
 
@@ -91,7 +101,7 @@ def cocited_papers(citations: DataFrame, n: int = 10, min_together: int = 2, lon
         long = materialize(spread_join(useful, long_lists, "id", "left_semi"))
         counts = (
             _both_ways(_with_long_lists(_count_together(short), long))
-            .union(_best_by_long_lists(long, n, min_together, long_list))
+            .union(_best_by_long_lists(long, n, min_together))
             .where(f"n_together >= {min_together}")
             .groupBy("id", "other_id")
             .agg(F.expr("max(n_together) AS n_together"))
@@ -118,21 +128,53 @@ def _with_long_lists(counts: DataFrame, long: DataFrame) -> DataFrame:
     return both.groupBy("id", "other_id").agg(F.expr("sum(n_together) AS n_together"))
 
 
-def _best_by_long_lists(long: DataFrame, n: int, min_together: int, long_list: int) -> DataFrame:
+def _best_by_long_lists(long: DataFrame, n: int, min_together: int) -> DataFrame:
     """Each paper's best `n` partners, and perhaps one more, if only the long lists counted.
 
     Papers on the very same long lists are of one kind. They have the same partners, and only the
-    first `n` + 1 of them can be anyone's. The lists shrink to these, and the search runs again on
-    what is left. Its limit for a long list doubles each time, so it ends.
+    first `n` + 1 of them can be anyone's. The lists shrink to these before they are searched.
     """
     kinds = long.groupBy("ref_id").agg(fingerprint("id"))
     kinds = materialize(kinds.where(f"fingerprint.size >= {min_together}"))
     firsts = materialize(top_per_group(kinds, "fingerprint", "ref_id", n + 1))
-    shrunk = materialize(spread_join(long, firsts, "ref_id", "left_semi"))
-    found = cocited_papers(shrunk, n, min_together, 2 * long_list)
+    found = _best_in_tiles(spread_join(long, firsts, "ref_id", "left_semi"), n, min_together)
 
     leaders = firsts.where("place = 1").selectExpr("fingerprint", "ref_id AS id")
     partners = leaders.join(found, "id").select("fingerprint", "other_id", "n_together")
     partners = partners.union(leaders.select("fingerprint", "id", "fingerprint.size"))
     per_paper = spread_join(kinds, partners, "fingerprint").where("ref_id <> other_id")
     return per_paper.selectExpr("ref_id AS id", "other_id", "n_together")
+
+
+def _best_in_tiles(citations: DataFrame, n: int, min_together: int) -> DataFrame:
+    """Each paper's best `n` partners, without any pair leaving the task that counts it.
+
+    Papers are dealt into blocks, and a tile holds the list entries of two blocks. So it knows the
+    whole count of each of its pairs, and passes on only each paper's best.
+    """
+    entries, n_entries = materialize_counting(citations.selectExpr("id AS list", "ref_id AS paper"))
+    n_blocks = max(ceil(n_entries / ENTRIES_PER_BLOCK), isqrt(task_count(citations.sparkSession) - 1) + 1)
+    entries = entries.selectExpr("*", f"pmod(xxhash64(paper), {n_blocks}) AS own")
+    copies = spread_join(entries, entries.selectExpr("list", "own AS other").distinct(), "list")
+    sides = copies.selectExpr("list", "paper", "stack(2, true, own, other, false, other, own) AS (asks, row, column)")
+    tiles = deal_out(sides, "row", "column").groupBy("row", "column")
+    best = tiles.applyInArrow(
+        lambda tile: _best_in_tile(tile, n, min_together), "id string, other_id string, n_together bigint"
+    )
+    return top_per_group(best, "id", "n_together DESC, other_id", n)
+
+
+def _best_in_tile(tile: pa.Table, n: int, min_together: int) -> pa.Table:
+    papers = tile["paper"].unique().sort()
+    numbered = tile.append_column("number", pc.index_in(tile["paper"], papers))
+    offers = numbered.filter(~pc.field("asks")).group_by("list").aggregate([("number", "list")])
+    asked = numbered.filter(pc.field("asks")).group_by("number").aggregate([("list", "list")])
+    offered = dict(zip(offers["list"].to_pylist(), offers["number_list"].to_numpy()))
+    found = []
+    for paper, lists in zip(asked["number"].to_pylist(), asked["list_list"].to_pylist()):
+        others, counts = np.unique(np.concatenate([offered[name] for name in lists]), return_counts=True)
+        eligible = np.flatnonzero((counts >= min_together) & (others != paper))
+        best = eligible[np.argsort(-counts[eligible], kind="stable")[:n]]
+        found.append([np.full(len(best), paper), others[best], counts[best]])
+    own, other, n_together = np.hstack(found)
+    return pa.table({"id": papers.take(own), "other_id": papers.take(other), "n_together": n_together})

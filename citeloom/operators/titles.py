@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.overlaps import SLACK
 from citeloom.runtime.ordering import with_position
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime.scratch import materialize, materialize_counting, tidy
 from citeloom.runtime.skew import spread_join, tiled_join
 
 SIGNATURE_WORDS = 3
@@ -22,6 +22,7 @@ SIGNATURE_WORDS = 3
 LONG_TITLE = 40
 
 
+@tidy
 def best_matches(wanted: DataFrame, offered: DataFrame, threshold: float, min_words: int) -> DataFrame:
     """For each wanted `id` with its distinct `words`, the offered one with the greatest Jaccard similarity.
 
@@ -40,8 +41,7 @@ def best_matches(wanted: DataFrame, offered: DataFrame, threshold: float, min_wo
     sought = kinds.where(f"id IS NOT NULL AND NOT ({has_twin})").drop("match_id")
     on_offer = kinds.where("match_id IS NOT NULL").selectExpr("size", "words", "match_id AS id")
 
-    candidates = materialize(_candidates(sought, on_offer, threshold, min_words))
-    best = _best_of(candidates, sought, on_offer).where(f"similarity >= {threshold}D").union(twins)
+    best = _search(sought, on_offer, threshold, min_words).union(twins)
     return spread_join(titles.where("wanted"), best, ["size", "words"]).select("id", "match_id", "similarity")
 
 
@@ -55,8 +55,12 @@ def _with_ranked_words(titles: DataFrame) -> DataFrame:
     return ranked.groupBy("wanted", "id", "size").agg(F.expr("sort_array(collect_list(rank)) AS words"))
 
 
-def _candidates(sought: DataFrame, on_offer: DataFrame, threshold: float, min_words: int) -> DataFrame:
-    """The pairs of `id` and `match_id` that share a signature.
+def _search(sought: DataFrame, on_offer: DataFrame, threshold: float, min_words: int) -> DataFrame:
+    """The `size`, `words`, best `match_id` and `similarity` of each sought title that has a match.
+
+    Titles that share its rarest word are tried first, then those that share the next, then the rest.
+    The best match so far replaces the threshold, so later words, which may be those of a stock
+    title, are only asked for if they could still do as well.
 
     The sought title's size sets how many words a signature has. An offered title is filed for
     both the smallest and the largest title that it could match.
@@ -67,32 +71,49 @@ def _candidates(sought: DataFrame, on_offer: DataFrame, threshold: float, min_wo
         return f"IF({size} <= {LONG_TITLE}, {min(SIGNATURE_WORDS, surely_shared)}, 1)"
 
     for_smallest, for_largest = width(f"size * {threshold}D - {SLACK}"), width(f"size / {threshold}D + {SLACK}")
-    filed = _signatures(on_offer, threshold, f"array_distinct(array({for_smallest}, {for_largest}))")
-    asked = _signatures(sought, threshold, f"array({width('size')})")
-    return tiled_join(asked, filed.toDF("match_id", "signature"), "signature").select("id", "match_id").distinct()
+    filed = materialize(_signatures(on_offer, f"{threshold}D", f"array_distinct(array({for_smallest}, {for_largest}))"))
+    sought = sought.selectExpr("id", "size", "words", "string(NULL) AS match_id", f"{threshold}D AS similarity")
+    for place, first_word in enumerate(("at = 0", "at = 1", "at >= 2")):
+        asked = materialize(_signatures(sought, "similarity", f"array({width('size')})", first_word))
+        met = tiled_join(asked, filed.toDF("match_id", "signature"), "signature")
+        improved = _best_of(materialize(met.select("id", "match_id").distinct()), sought, on_offer)
+        sought, n_open = materialize_counting(improved, f"{_spare('similarity')} > {place}")
+        if not n_open:
+            break
+    return sought.where("match_id IS NOT NULL").select("size", "words", "match_id", "similarity")
+
+
+def _spare(similarity: str) -> str:
+    """How many of a title's ranked words a match may lack and still reach the similarity."""
+    return f"int(size(words) - ceil({similarity} * size - {SLACK}))"
 
 
-def _signatures(titles: DataFrame, threshold: float, widths: str) -> DataFrame:
+def _signatures(titles: DataFrame, similarity: str, widths: str, first_word: str = "true") -> DataFrame:
     """`id` and a `signature` for every choice of `width` words that could be a match's first shared ones.
 
     A title that can spare d words has its first `width` shared ones among its first d + `width`.
+    `first_word` is a condition on the place `at` which a choice begins.
     """
-    spare = f"int(size(words) - ceil({threshold}D * size - {SLACK})) AS spare"
+    spare = f"{_spare(similarity)} AS spare"
     choices = titles.selectExpr("id", "words", spare, "-1 AS at", "0L AS signature", f"explode({widths}) AS width")
     for nth in range(SIGNATURE_WORDS):
         next_word = f"explode(IF({nth} < width, sequence(at + 1, spare + {nth}), array(at))) AS at"
-        choices = choices.selectExpr("* EXCEPT (at)", next_word)
+        choices = choices.selectExpr("* EXCEPT (at)", next_word).where("true" if nth else first_word)
         choices = choices.withColumn("signature", F.expr("xxhash64(signature, words[at])"))
     return choices.select("id", "signature")
 
 
 def _best_of(candidates: DataFrame, sought: DataFrame, on_offer: DataFrame) -> DataFrame:
-    """For the `size` and `words` of each sought title, its most similar candidate."""
+    """The sought titles, each with the better of its match so far and its most similar candidate."""
     matches = on_offer.selectExpr("id AS match_id", "size AS match_size", "words AS match_words")
-    pairs = spread_join(spread_join(candidates, sought, "id"), matches, "match_id")
+    pairs = spread_join(spread_join(candidates, sought.select("id", "size", "words"), "id"), matches, "match_id")
     n_shared = "size(array_intersect(words, match_words))"
-    scored = pairs.selectExpr("*", f"{n_shared} / (size + match_size - {n_shared}) AS similarity")
-    return scored.groupBy("size", "words").agg(
-        F.expr("min_by(match_id, struct(-similarity, match_id)) AS match_id"),
-        F.expr("max(similarity) AS similarity"),
+    scored = pairs.withColumn("similarity", F.expr(f"{n_shared} / (size + match_size - {n_shared})"))
+    return (
+        sought.union(scored.select(sought.columns))
+        .groupBy("id", "size", "words")
+        .agg(
+            F.expr("min_by(match_id, struct(-similarity, match_id IS NULL, match_id)) AS match_id"),
+            F.expr("max(similarity) AS similarity"),
+        )
     )

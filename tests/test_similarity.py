@@ -57,3 +57,17 @@ def test_no_title_match_is_missed_at_any_length(spark, threshold, min_words):
             expected.append((name, match, -score))
     frames = [spark.createDataFrame(list(sets.items()), "id string, words array<string>") for sets in (wanted, offered)]
     assert_same_rows(titles.best_matches(*frames, threshold, min_words), expected)
+
+
+def test_a_numbered_series_of_a_stock_title_is_not_compared_in_all_pairs(spark, monkeypatch):
+    stock, n_compared, best_of = [f"w{n}" for n in range(12)], [], titles._best_of
+
+    def counting(candidates, *others):
+        n_compared.append(candidates.where("startswith(id, 'series')").count())
+        return best_of(candidates, *others)
+
+    monkeypatch.setattr(titles, "_best_of", counting)
+    sides = ([(f"{side} {n}", [*stock, str(n), side]) for n in range(300)] for side in ("series", "eprint"))
+    found = titles.best_matches(*(spark.createDataFrame(rows, ["id", "words"]) for rows in sides), 0.8, 4)
+    assert_same_rows(found, [(f"series {n}", f"eprint {n}", 13 / 15) for n in range(300)])
+    assert sum(n_compared) == 300
