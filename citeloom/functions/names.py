@@ -34,6 +34,11 @@ def name_parts(name: Column | str) -> Column:
     return F.regexp_extract_all(F.regexp_replace(plain, r"\p{M}", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def without_transliteration(plain_name: Column) -> Column:
+    """A name without accents in which the usual spelled-out forms, as in Mueller for Müller, are undone too."""
+    return F.regexp_replace(F.replace(plain_name, F.lit("ß"), F.lit("ss")), "(?<=[aou])e+", "")
+
+
 def affiliation_key(affiliation: Column | str) -> Column:
     """An affiliation in lower case and with single blanks; null if nothing is left."""
     return non_empty(F.lower(squeeze(affiliation)))

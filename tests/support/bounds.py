@@ -98,6 +98,9 @@ def disambiguate_authors(rows, truth: ByHand):
         mentions |= {(source, row[-1], row[1], row[0]) for row in truth.table(f"{source}_authors") if row[-1] in stored}
     assert Counter(tuple(row[:4]) for row in rows) == Counter(mentions)
     assert all((row.person_id is None) == (not re.search(r"\w", row.last_name or "")) for row in rows)
+    plain = [row for row in rows if re.match("[A-Z].*,[A-Z]", f"{row.last_name or ''},{row.first_name or ''}")]
+    initials = grouped((row.person_id, row.last_name[0] + row.first_name[0]) for row in plain)
+    assert all(len(set(found)) == 1 for found in initials.values())
 
 
 def predict_subject(rows, truth: ByHand):
