@@ -40,11 +40,6 @@ def times_cited(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(F.expr("ref_id AS id")).agg(F.expr("count(*) AS n_citations"))
 
 
-def count_stored_pairs(papers: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each stored target of distinct pairs, how many stored papers cite it, itself included."""
-    return times_cited(made_by_stored(papers, pairs)).join(papers, "id", "left_semi")
-
-
 def citation_counts(papers: DataFrame, references: DataFrame) -> DataFrame:
     """`id`, `title` and `n_citations` of every paper: the distinct stored papers citing it, itself included."""
     counts = times_cited(made_by_stored(papers, distinct_pairs(references)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citeloom.operators.citations import count_stored_pairs
+from citeloom.operators.citations import times_cited
 from citeloom.operators.harvests import daily_health
 from citeloom.operators.oai import page_status
 from citeloom.runtime.scratch import materialize
@@ -13,8 +13,8 @@ from citeloom.sources.tables import SCHEMAS
 from citeloom.sources.versioned import VersionedTables
 from citeloom.streaming.batches import Watch, unapplied_note
 
-# A batch writes only what it adds to the counts. After this many writes they are folded into one.
-WRITES_BEFORE_FOLDING = 32
+# A batch writes only what it adds to the counts. After this many writes they are summed up in one.
+WRITES_BEFORE_FOLDING = 12
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,14 +42,18 @@ def stream_citation_counts(
         new_pairs = materialize(new_pairs)
         tables = VersionedTables(new_pairs.sparkSession, table_folder, _SCHEMAS)
         if note := unapplied_note(tables, batch_id):
-            change, gained = tables.begin(), count_stored_pairs(papers, new_pairs)
+            change, gained = tables.begin(), times_cited(new_pairs)
             if tables.n_writes("citation_counts") >= WRITES_BEFORE_FOLDING:
                 gained = _totals(gained.union(tables.rows("citation_counts").drop("version")))
                 change.clear("citation_counts")
             change.append("citation_counts", gained)
             change.commit(note)
 
-    pairs = references.read(spark, SCHEMAS["inspire_references"]).dropna().dropDuplicates()
+    # Pairs that can never count are dropped first, or the state would hold them for ever.
+    rows = references.read(spark, SCHEMAS["inspire_references"])
+    for end in ("id", "ref_id"):
+        rows = rows.join(papers.selectExpr(f"id AS {end}"), end, "left_semi")
+    pairs = rows.select("id", "ref_id").dropDuplicates()
     # The state grows with the citations, so it is kept on disk and not on the heap.
     with with_defaults(spark, {_STATE_STORE: _ROCKS_DB, SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return references.start(pairs, count)
