@@ -25,8 +25,8 @@ class Feed:
 def inspire_feed(subjects: inspire.Subjects = inspire.THEORY_SUBJECTS) -> Feed:
     """The citation catalogue, admitting the records of the given (scheme, term) subjects."""
 
-    def entries(pages: DataFrame, keep_broken: bool = False) -> DataFrame:
-        return inspire.inspire_entries(inspire.page_payloads(pages, keep_broken), subjects)
+    def entries(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
+        return inspire.inspire_entries(inspire.page_payloads(pages, keep_pages), subjects)
 
     # The server's record format, its literature set and its oldest datestamp.
     return Feed("inspire", "marcxml", "INSPIRE:HEP", "1934-10-31", entries, inspire.table_rows)

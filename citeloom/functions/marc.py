@@ -9,6 +9,7 @@ and a whole record mapping reaches Spark in one call.
 
 from collections.abc import Iterable
 
+from citeloom.functions import xml
 from citeloom.functions.text import sql_literal
 
 SCHEMA = (
@@ -16,19 +17,16 @@ SCHEMA = (
     "datafield array<struct<_tag string, subfield array<struct<_code string, _VALUE string>>>>"
 )
 
-# A Unicode noncharacter, set aside by the standard for a program's internal use.
-_BLANK_MARK = "\ufdd0"
+_VALUE_START = r"""<(?:[\w.-]++:)?(?:sub|control)field(?:\s(?:[^"'<>/]++|"[^"]*+"|'[^']*+')*+)?(>)"""
 
 
-def keep_blank_values(xml: str) -> str:
-    """The XML with a mark in every value of only white space, which `from_xml` would else drop."""
-    blank_value = sql_literal(r"field(\s[^<>]*+)(?<!/)>(\s++)</")
-    marked = f"regexp_replace({xml}, {blank_value}, 'field$1>$2{_BLANK_MARK}</')"
-    return f"IF({xml} RLIKE {blank_value}, {marked}, {xml})"
+def with_marked_values(text: str) -> str:
+    """The XML with a second `>` at the start of every value, since `from_xml` drops those of only white space."""
+    return xml.replace_all(text, f"{_VALUE_START}|{xml.CDATA}", "$0$1")
 
 
 def _text(element: str) -> str:
-    return f"replace(coalesce({element}._VALUE, ''), '{_BLANK_MARK}')"
+    return f"coalesce(substr({element}._VALUE, 2), '')"
 
 
 def record_id() -> str:

@@ -22,15 +22,13 @@ def _stored(text: str) -> str:
     return f"IF({text} IS NULL, '', nullif({text}, ''))"
 
 
-def arxiv_entries(pages: DataFrame, keep_broken: bool = False) -> DataFrame:
+def arxiv_entries(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """One entry per record: its paper columns, its `authors`, and a `rejection` unless it may be stored.
 
     Of several DOIs only the first is kept, since later ones tend to be errata.
     """
     authors = f"authors array<struct<author array<struct<{_declare(*_AUTHOR_VALUES.values())}>>>>"
-    records = split_records(
-        pages, f"arXiv array<struct<{_declare('id', *_VALUES)}, {authors}>>", keep_broken=keep_broken
-    )
+    records = split_records(pages, f"arXiv array<struct<{_declare('id', *_VALUES)}, {authors}>>", keep_pages=keep_pages)
     entries = records.selectExpr(
         "* EXCEPT (metadata, datestamp, set_specs)",
         "nullif(metadata.arXiv[0].id[0], '') AS id",

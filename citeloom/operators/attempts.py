@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.runtime.skew import spread_join
+from citeloom.runtime.scratch import materialize
+from citeloom.runtime.skew import spread_join, widen
 
 # The status with which a server asks for a pause, and the pause if it names none.
 THROTTLED = 503
@@ -36,8 +37,17 @@ def settle_attempts(attempts: DataFrame, request: Sequence[str], order: str, ans
 
 
 def settle_fetches(ids: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The outcome of fetching each `id`: the answer, its body if the status is 200, and the effort."""
-    answer = ["fetch_id", "http_status", "IF(http_status = 200, body, NULL) AS body"]
-    settled = settle_attempts(attempts, ["record_id"], "fetch_id", answer).drop("last_attempt")
-    outcomes = ids.selectExpr("id AS record_id").join(settled, "record_id", "left")
-    return outcomes.fillna(0, ["n_attempts", "wait_seconds"])
+    """The outcome of fetching each `id`: the answer, its body if the status is 200, and the effort.
+
+    Attempts are settled without their bodies, and each winning body is then looked up once.
+    """
+    asked = ids.selectExpr("id AS record_id")
+    tried = spread_join(attempts.drop("body"), asked, "record_id", "left_semi")
+    settled = settle_attempts(tried, ["record_id"], "fetch_id", ["fetch_id", "http_status"]).drop("last_attempt")
+    outcomes = materialize(asked.join(settled, "record_id", "left").fillna(0, ["n_attempts", "wait_seconds"]))
+    bodies = widen(attempts.where("http_status = 200").select("fetch_id", "body"), "fetch_id")
+    return (
+        bodies.join(outcomes.where("http_status = 200"), "fetch_id")
+        .unionByName(outcomes.where("NOT http_status <=> 200"), allowMissingColumns=True)
+        .select("record_id", "fetch_id", "http_status", "body", "n_attempts", "wait_seconds")
+    )

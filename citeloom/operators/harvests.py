@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.identifiers import calendar_day, day_of
 from citeloom.functions.text import non_empty
 from citeloom.operators.attempts import THROTTLED, WAIT_SECONDS
+from citeloom.runtime.skew import spread_join
 
 # A chain has delivered its whole window if it ends on a last page, or the window was empty.
 FINISHED = "(state = 'done' OR error_code <=> 'noRecordsMatch')"
@@ -26,8 +27,8 @@ def harvest_windows(responses: DataFrame) -> DataFrame:
 
 
 def opening_cursors(windows: DataFrame) -> DataFrame:
-    """For each window, the request that opens its chain: `step` 1, without a `sent_token`."""
-    return windows.selectExpr("*", "1 AS step", "CAST(NULL AS string) AS sent_token")
+    """For each window, the request that opens its chain: `step` 1, without a `sent_token` or `failure`."""
+    return windows.selectExpr("*", "1 AS step", "string(NULL) AS sent_token", "string(NULL) AS failure")
 
 
 def last_steps(steps: DataFrame) -> DataFrame:
@@ -36,22 +37,31 @@ def last_steps(steps: DataFrame) -> DataFrame:
     return steps.groupBy("harvest_id").agg(last).select("harvest_id", "last.*")
 
 
+def steps_before(steps: DataFrame, page_id: int) -> DataFrame:
+    """Each chain's steps ahead of its first answer with at least that `page_id`."""
+    stops = steps.where(f"page_id >= {page_id}").groupBy("harvest_id").agg(F.expr("min(step) AS stop"))
+    return spread_join(steps, stops, "harvest_id", "left").where("stop IS NULL OR step < stop").drop("stop")
+
+
 def advance_cursors(cursors: DataFrame, steps: DataFrame) -> DataFrame:
     """The next request of every harvest that `steps` did not finish, and its `failure` if it had one.
 
-    A failed request is the one to make again, unless the token itself is no good. Then the window
-    starts anew.
+    That request sends the token received last, or is the failed one again. If the server has
+    refused the token, the window starts anew. A harvest without steps stays where it is.
     """
-    ends = last_steps(steps).where(f"NOT {FINISHED}")
-    anew = "state = 'loop' OR error_code = 'badResumptionToken'"
-    return ends.join(cursors.drop("step", "sent_token", "failure"), "harvest_id").selectExpr(
+    expired = "error_code = 'badResumptionToken'"
+    ends = last_steps(steps).selectExpr(
         "harvest_id",
-        "set_spec",
-        "from_day",
-        "until_day",
-        f"CASE WHEN state = 'more' THEN step + 1 WHEN {anew} THEN 1 ELSE step END AS step",
-        f"CASE WHEN state = 'more' THEN token WHEN {anew} THEN NULL ELSE sent_token END AS sent_token",
-        "coalesce(error_code, nullif(state, 'more')) AS failure",
+        f"{FINISHED} AS finished",
+        f"""struct(CASE WHEN {expired} THEN 1 WHEN token IS NULL THEN step ELSE step + 1 END AS step,
+                   IF({expired}, NULL, coalesce(token, sent_token)) AS sent_token,
+                   coalesce(error_code, nullif(state, 'more')) AS failure) AS moved""",
+    )
+    return (
+        cursors.join(ends, "harvest_id", "left")
+        .where("finished IS NOT true")
+        .withColumn("moved", F.expr("coalesce(moved, struct(step, sent_token, failure))"))
+        .select("harvest_id", "set_spec", "from_day", "until_day", "moved.*")
     )
 
 

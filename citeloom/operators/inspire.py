@@ -28,9 +28,9 @@ WITHDRAWN_TITLE = "withdrawn or canceled"
 _RECORD = f"record array<struct<{marc.SCHEMA}>>"
 
 
-def page_payloads(pages: DataFrame, keep_broken: bool = False) -> DataFrame:
+def page_payloads(pages: DataFrame, keep_pages: bool = False) -> DataFrame:
     """One row per record of feed pages: its header, its MARC `payload` if it has one, and its `id`."""
-    records = split_records(pages, _RECORD, marc.keep_blank_values("body"), keep_broken)
+    records = split_records(pages, _RECORD, marc.with_marked_values, keep_pages)
     payloads = records.selectExpr("* EXCEPT (metadata, set_specs)", "metadata.record[0] AS payload")
     return payloads.selectExpr("*", f"{marc.record_id()} AS id")
 
@@ -40,7 +40,7 @@ def document_payloads(documents: DataFrame) -> DataFrame:
 
     Such a document has no header, and therefore no datestamp.
     """
-    payloads = parse_xml(documents, _RECORD, marc.keep_blank_values("body")).selectExpr(
+    payloads = parse_xml(documents, _RECORD, marc.with_marked_values).selectExpr(
         "* EXCEPT (body, root)",
         "root IS NOT NULL AS well_formed",
         "CAST(NULL AS string) AS datestamp",

@@ -6,41 +6,45 @@ stays apart from an empty one (''). Each operator declares only what it reads, a
 skips the rest.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from citeloom.functions.text import sql_literal
+from citeloom.functions.xml import parsed_root
 from citeloom.runtime.skew import widen
 
-_XML_OPTIONS = "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_raw')"
-
 # Stands for an element whose presence matters but whose content does not.
 _UNREAD = "array<struct<_unread string>>"
 
 _HEADER = "array<struct<_status string, identifier array<string>, datestamp array<string>, setSpec array<string>>>"
 
-# White space, comments and processing instructions: all that may follow a root element.
-_MISC = r"(?:\s|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"\x{{FEFF}}?{_MISC}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_MISC})?"
+_TOKEN = "nullif(root.ListRecords[0].resumptionToken[0], '')"
+_STATUS = {
+    "state": f"""CASE WHEN root IS NULL THEN 'corrupt'
+                      WHEN root.ListRecords IS NULL THEN 'no_list'
+                      WHEN {_TOKEN} IS NOT NULL THEN 'more'
+                      ELSE 'done' END""",
+    "token": _TOKEN,
+    "error_code": "IF(root.ListRecords IS NULL, root.error[0]._code, NULL)",
+}
+
+# What only a response with status 200 has, and the state of any other.
+DELIVERED_BODY = "IF(http_status = 200, body, NULL) AS body"
+RESPONSE_STATE = "IF(http_status = 200, state, 'http_error') AS state"
 
 
-def parse_xml(documents: DataFrame, schema: str, xml: str = "body") -> DataFrame:
-    """Add `root`: the children of the root element of `body`, or null if it is not well-formed XML.
+def parse_xml(documents: DataFrame, schema: str, prepare: Callable[[str], str] = str, text: str = "body") -> DataFrame:
+    """Add `root`: the children of the root element of `text`, or null if it is not well-formed XML.
 
-    `xml` is the SQL for the text to parse. The parse sits in a generator because Catalyst would
-    copy a plain projection into every filter on its result.
+    The parse sits in a generator because Catalyst would copy a plain projection into every filter on its result.
     """
-    parsed = f"IF({_ends_with_root()}, from_xml({xml}, '{schema}, _raw string', {_XML_OPTIONS}), NULL)"
-    return documents.selectExpr("*", f"explode_outer(filter(array({parsed}), r -> r._raw IS NULL)) AS root")
+    return documents.selectExpr("*", f"explode_outer({parsed_root(text, schema, prepare)}) AS root")
 
 
-def _ends_with_root() -> str:
-    """SQL for whether neither junk nor a second document follows the root, where `from_xml` stops reading."""
-    closing = rf"concat('</', regexp_extract(body, r'(?s)^{_PROLOG}<([^\s/>]+)', 1))"
-    ends_there = rf"substring_index(body, {closing}, -1) RLIKE r'(?s)^(?:\s*|{_PROLOG}<[^<]*/)>{_MISC}\z'"
-    starts_again = rf"substring_index(body, {closing}, -2) RLIKE r'^\s*>\s*<\?xml\s'"
-    return f"{ends_there} AND NOT {starts_again}"
+def _page_schema(records: str) -> str:
+    listed = f"record {records}, resumptionToken array<string>"
+    return f"error array<struct<_code string>>, ListRecords array<struct<{listed}>>"
 
 
 def delivered(responses: DataFrame, feed: str | None = None) -> DataFrame:
@@ -56,38 +60,32 @@ def page_status(responses: DataFrame) -> DataFrame:
     other document), `more` (a page with a token to go on with) or `done` (the last page). Telling
     them apart keeps a failure from passing for the end of the data.
     """
-    listed = f"record {_UNREAD}, resumptionToken array<string>"
-    schema = f"error array<struct<_code string>>, ListRecords array<struct<{listed}>>"
-    token = "nullif(root.ListRecords[0].resumptionToken[0], '')"
-    return parse_xml(responses, schema, "IF(http_status = 200, body, NULL)").selectExpr(
+    parsed = parse_xml(responses, _page_schema(_UNREAD), text="IF(http_status = 200, body, NULL)")
+    return parsed.selectExpr("*", *(f"{value} AS {name}" for name, value in _STATUS.items())).selectExpr(
         *responses.columns,
-        f"""CASE WHEN http_status <> 200 THEN 'http_error'
-                 WHEN root IS NULL THEN 'corrupt'
-                 WHEN root.ListRecords IS NULL THEN 'no_list'
-                 WHEN {token} IS NOT NULL THEN 'more'
-                 ELSE 'done' END AS state""",
+        RESPONSE_STATE,
         "CAST(coalesce(array_size(root.ListRecords[0].record), 0) AS bigint) AS n_records",
-        f"{token} AS token",
-        "IF(root.ListRecords IS NULL, root.error[0]._code, NULL) AS error_code",
+        "token",
+        "error_code",
     )
 
 
 def split_records(
-    pages: DataFrame, metadata: str = "_unread string", xml: str = "body", keep_broken: bool = False
+    pages: DataFrame, metadata: str = "_unread string", prepare: Callable[[str], str] = str, keep_pages: bool = False
 ) -> DataFrame:
     """One row per record of each page: the page's other columns, `pos`, the header and `metadata`.
 
-    `metadata` declares the payload elements to read. With `keep_broken`, an ill-formed page leaves
-    one row with a null `pos` and its text in `broken_body`, so that one parse finds both.
+    `metadata` declares the payload elements to read. With `keep_pages`, the same parse also tells
+    each page's `state`, `token` and `error_code`. A page without records then leaves one row with a
+    null `pos`, and if it is ill-formed its text in `broken_body`.
     """
-    record = f"header {_HEADER}, metadata array<struct<{metadata}>>"
+    schema = _page_schema(f"array<struct<header {_HEADER}, metadata array<struct<{metadata}>>>>")
     carried = [column for column in pages.columns if column != "body"]
-    records = parse_xml(pages, f"ListRecords array<struct<record array<struct<{record}>>>>", xml).selectExpr(
-        *carried,
-        "IF(root IS NULL, coalesce(body, ''), NULL) AS broken_body",
-        "root.ListRecords[0].record AS records",
+    of_page = _STATUS | {"broken_body": "IF(root IS NULL, coalesce(body, ''), NULL)"} if keep_pages else {}
+    parsed = parse_xml(pages, schema, prepare).selectExpr(
+        *carried, *(f"{value} AS {name}" for name, value in of_page.items()), "root.ListRecords[0].record AS records"
     )
-    rows = records.selectExpr(*carried, "broken_body", "posexplode_outer(records) AS (pos, record)").selectExpr(
+    rows = parsed.selectExpr(*carried, *of_page, "posexplode_outer(records) AS (pos, record)").selectExpr(
         *carried,
         "pos",
         "record.header[0].identifier[0] AS identifier",
@@ -95,11 +93,9 @@ def split_records(
         "coalesce(record.header[0].setSpec, array()) AS set_specs",
         "record.header[0]._status <=> 'deleted' AS is_deleted",
         "record.metadata[0] AS metadata",
-        "broken_body",
+        *of_page,
     )
-    if keep_broken:
-        return rows.where("pos IS NOT NULL OR broken_body IS NOT NULL")
-    return rows.where("pos IS NOT NULL").drop("broken_body")
+    return rows if keep_pages else rows.where("pos IS NOT NULL")
 
 
 def record_headers(pages: DataFrame) -> DataFrame:

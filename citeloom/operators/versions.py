@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.identifiers import oai_paper_id
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime.scratch import materialize, materialize_counting
 from citeloom.runtime.skew import spread_join
 
 # What can place a record in the order of arrival, most significant first.
 _ARRIVAL = ("request_id", "fetch_id", "page_id", "file_path", "pos")
 
+# The columns that only the entries to be stored need.
+BULKY = ("abstract", "authors", "ref_ids")
+
 
 def arrival(records: DataFrame) -> Column:
     """A value that sorts records in the order in which they arrived."""
@@ -30,12 +33,21 @@ def admitted(entries: DataFrame) -> DataFrame:
     return entries.where("rejection IS NULL")
 
 
-def new_entries(entries: DataFrame, papers: DataFrame) -> DataFrame:
-    """What an insert-only load stores: the first admitted entry of each id that `papers` lacks.
+def stored_entries(entries: DataFrame) -> DataFrame:
+    """The entries as a scratch table, each with a unique `entry_no`. Rejected ones lose their `BULKY` columns."""
+    slim = {name: F.expr(f"IF(rejection IS NULL, {name}, NULL)") for name in BULKY if name in entries.columns}
+    return materialize(entries.withColumns(slim | {"entry_no": F.monotonically_increasing_id()}))
+
+
+def new_entries(entries: DataFrame, papers: DataFrame) -> tuple[DataFrame, int]:
+    """What an insert-only load stores, and how many: the first admitted entry of each id that `papers` lacks.
 
-    Rejected versions are dropped first, so they block no later one.
+    Rejected versions are dropped first, so they block no later one. The entries come from
+    `stored_entries`, and are chosen by their numbers before any of their other columns moves.
     """
-    return first_seen(admitted(entries)).join(papers.select("id"), "id", "left_anti")
+    firsts = admitted(entries).groupBy("id").agg(F.min_by("entry_no", arrival(entries)).alias("entry_no"))
+    chosen, n_chosen = materialize_counting(firsts.join(papers.select("id"), "id", "left_anti").select("entry_no"))
+    return admitted(entries).join(chosen, "entry_no", "left_semi"), n_chosen
 
 
 def with_outcome(entries: DataFrame, papers: DataFrame, dry_run: bool = False) -> DataFrame:

@@ -1,9 +1,8 @@
 """Bringing a feed's tables up to date from its server.
 
-A run has two phases. It first fetches in legs, and each leg commits its pages together with the
-tokens to go on from, so a token is never saved ahead of its page. It then loads all fetched pages
-in one change. Papers are thus chosen in the order of arrival across all windows, the start day
-stays put until the end, and a run that is stopped anywhere ends like an unbroken one.
+A run goes in legs. Each leg fetches some pages, parses them once, and commits their new papers
+together with the tokens to go on from. So papers can be read while a long run is still going, a
+token is never saved ahead of its page, and a run that is stopped anywhere ends like an unbroken one.
 """
 
 import logging
@@ -15,65 +14,100 @@ from pyspark.sql import functions as F
 from citeloom.feeds import FEEDS, Feed
 from citeloom.operators import harvests
 from citeloom.operators.chains import follow_chains
-from citeloom.operators.oai import delivered, page_status
-from citeloom.plans.load import append_new_papers
-from citeloom.runtime.scratch import materialize, materialize_counting, write_and_read
+from citeloom.operators.oai import DELIVERED_BODY, RESPONSE_STATE, page_status
+from citeloom.operators.versions import new_entries, stored_entries
+from citeloom.plans.load import rows_to_append
+from citeloom.runtime.scratch import materialize, materialize_counting, tidy, write_and_read
+from citeloom.runtime.session import side_by_side
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.servers import PageSource
 
 log = logging.getLogger(__name__)
 
+_ATTEMPT = ("page_id", "harvest_id", "sent_token", "http_status", "retry_after")
 
+
+@tidy
 def harvest(
-    spark: SparkSession, corpus_folder: str, feed: Feed, source: PageSource, set_spec: str | None = None
+    spark: SparkSession,
+    corpus_folder: str,
+    feed: Feed,
+    source: PageSource,
+    set_spec: str | None = None,
+    retry_only: bool = False,
 ) -> DataFrame:
     """Fetch what the feed has had since the newest stored paper, and append the new papers.
 
     Returns the harvests that failed, with their `failure`. They keep the pages they got and stop
-    no other harvest, and the next run takes them up again where they stand.
+    no other harvest, and the next run takes them up again where they stand. With `retry_only`, a
+    run does just that. A run after a stop goes on with the windows of the stopped one.
     """
     corpus = Corpus(spark, corpus_folder)
-    interrupted = corpus.n_writes(feed.table("steps")) > 0
-    if not interrupted:
-        _fetch_leg(corpus, feed, source, materialize(_first_cursors(corpus, feed, source, set_spec)))
-    while not (cursors := corpus.table(feed.table("cursors"))).where("failure IS NULL").isEmpty():
-        _fetch_leg(corpus, feed, source, cursors)
-    _load_fetched_pages(corpus, feed)
+    if not _is_under_way(corpus, feed):
+        cursors = corpus.table(feed.table("cursors")).withColumn("failure", F.expr("string(NULL)"))
+        if not retry_only:
+            day = harvests.start_day(corpus.table(feed.table("papers")), feed.earliest_day).first()[0]
+            windows = source.windows(spark, feed, set_spec, day).join(cursors, "harvest_id", "left_anti")
+            cursors = materialize(harvests.opening_cursors(windows).unionByName(cursors))
+        _run_leg(corpus, feed, source, cursors)
+    while _is_under_way(corpus, feed):
+        _run_leg(corpus, feed, source, corpus.table(feed.table("cursors")))
     if corpus.n_writes(feed.table("cursors")):
         log.warning("Some %s harvests failed; the table %s lists them.", feed.name, feed.table("cursors"))
-    return cursors
-
+    return corpus.table(feed.table("cursors"))
+
+
+def harvest_report(corpus: Corpus, feed: Feed, since: int = 0) -> DataFrame:
+    """For each harvest walked after version `since`: its last `state`, whether it is `complete`, and `n_added`."""
+    walks = corpus.current_rows(feed.table("walks")).where(f"version > {since}")
+    return walks.groupBy("harvest_id").agg(
+        F.expr("max_by(state, version) AS state"),
+        F.expr(f"max_by({harvests.FINISHED}, version) AS complete"),
+        F.expr("sum(n_added) AS n_added"),
+    )
+
+
+def _is_under_way(corpus: Corpus, feed: Feed) -> bool:
+    return corpus.notes.get(feed.table("harvest_under_way"), False)
+
+
+@tidy
+def _run_leg(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFrame) -> None:
+    parsed, steps = _walk(corpus, feed, source, cursors)
+    reached = parsed.where("http_status = 200").join(steps.select("page_id"), "page_id", "left_semi")
+    (fresh, _), (cursors, n_going) = side_by_side(
+        corpus.spark,
+        [
+            lambda: new_entries(reached, corpus.table(feed.table("papers"))),
+            lambda: materialize_counting(harvests.advance_cursors(cursors, steps), "failure IS NULL"),
+        ],
+    )
+    n_added = fresh.groupBy("harvest_id").agg(F.expr("count(*) AS n_added"))
+    walks = harvests.last_steps(steps).join(n_added, "harvest_id", "left").fillna({"n_added": 0})
+    progress = {feed.table("cursors"): cursors, feed.table("walks"): walks}
 
-def _first_cursors(corpus: Corpus, feed: Feed, source: PageSource, set_spec: str | None) -> DataFrame:
-    day = harvests.start_day(corpus.table(feed.table("papers")), feed.earliest_day).first()[0]
-    retried = corpus.table(feed.table("cursors")).drop("failure")
-    windows = source.windows(corpus.spark, feed, set_spec, day).join(retried, "harvest_id", "left_anti")
-    return harvests.opening_cursors(windows).unionByName(retried).selectExpr("*", "CAST(NULL AS string) AS failure")
+    change = corpus.begin_feed(feed.name)
+    change.clear(feed.table("cursors"))
+    # The steps of a run are kept only until it ends, to tell when a chain runs in a circle.
+    if n_going:
+        progress[feed.table("steps")] = steps
+    else:
+        change.clear(feed.table("steps"))
+    change.append_all(rows_to_append(corpus, feed, fresh, reached) | progress)
+    change.commit({feed.table("harvest_under_way"): n_going > 0})
 
 
-def _fetch_leg(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFrame) -> None:
+def _walk(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fetch one leg. Returns the entries of all its responses, and the steps that the chains took."""
     going = cursors.where("failure IS NULL").withColumn("feed", F.lit(feed.name))
     if source.windows_per_leg:
         going = materialize(going.orderBy("from_day", "harvest_id").limit(source.windows_per_leg))
+    responses = source.fetch(_with_format(going, feed)).selectExpr(*_ATTEMPT, DELIVERED_BODY)
+    parsed = stored_entries(feed.entries(responses, keep_pages=True))
+    statuses = parsed.where("coalesce(pos, 0) = 0").selectExpr(*_ATTEMPT, RESPONSE_STATE, "token", "error_code")
     sent_before = corpus.table(feed.table("steps")) if corpus.n_writes(feed.table("steps")) else None
-    responses = page_status(source.fetch(_with_format(going, feed)))
-
-    change = corpus.begin_feed(feed.name)
-    statuses = change.append(feed.table("responses"), responses, large_values=True)
-    steps = change.append(feed.table("steps"), follow_chains(statuses, going, sent_before, source.pages_per_leg))
-    waiting = cursors.join(going, "harvest_id", "left_anti")
-    change.clear(feed.table("cursors"))
-    change.append(feed.table("cursors"), harvests.advance_cursors(going, steps).unionByName(waiting))
-    change.commit()
-
-
-def _load_fetched_pages(corpus: Corpus, feed: Feed) -> None:
-    answers = corpus.table(feed.table("steps")).select("page_id")
-    pages = delivered(corpus.table(feed.table("responses"))).join(answers, "page_id", "left_semi")
-    change = corpus.begin_feed(feed.name)
-    append_new_papers(change, corpus.table(feed.table("papers")), feed, pages)
-    change.clear(feed.table("responses"), feed.table("steps"))
-    change.commit()
+    steps = materialize(follow_chains(statuses, going, sent_before, source.pages_per_leg))
+    return parsed, steps if source.horizon is None else materialize(harvests.steps_before(steps, source.horizon))
 
 
 def _with_format(cursors: DataFrame, *feeds: Feed) -> DataFrame:
@@ -81,6 +115,7 @@ def _with_format(cursors: DataFrame, *feeds: Feed) -> DataFrame:
     return cursors.selectExpr("*", f"CASE feed {formats} END AS metadata_prefix")
 
 
+@tidy
 def fetch_windows(windows: DataFrame, source: PageSource, page_folder: str) -> DataFrame:
     """Walk the token chain of each window to its end, without touching any corpus.
 

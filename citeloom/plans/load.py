@@ -1,19 +1,21 @@
 """Loading feed pages into the corpus."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.feeds import Feed
-from citeloom.operators.versions import admitted, new_entries, superseding_entries, with_outcome
-from citeloom.runtime.scratch import materialize
+from citeloom.operators.versions import BULKY, admitted, new_entries, stored_entries, superseding_entries, with_outcome
+from citeloom.runtime.scratch import materialize, tidy
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.folders import read_pages
-from citeloom.sources.versioned import Change
+from citeloom.sources.pages import read_pages
 
-# What a report on entries can do without.
-_BULKY = ("abstract", "authors", "ref_ids")
+_OF_PAGE = ("state", "token", "error_code", "broken_body")
 
 
+@tidy
 def load_files(
     spark: SparkSession, page_folder: str | None, corpus_folder: str, feed: Feed, dry_run: bool = False
 ) -> DataFrame:
@@ -28,28 +30,31 @@ def load_files(
     corpus, pages = Corpus(spark, corpus_folder), read_pages(spark, page_folder)
     papers = corpus.table(feed.table("papers"))
     if dry_run:
-        return with_outcome(materialize(feed.entries(pages).drop(*_BULKY)), papers, dry_run=True)
-    change = corpus.begin_feed(feed.name)
-    entries = append_new_papers(change, papers, feed, pages)
-    change.commit()
-    return with_outcome(entries.drop(*_BULKY), papers)
+        return with_outcome(materialize(feed.entries(pages).drop(*BULKY)), papers, dry_run=True)
+    parsed = load_pages(corpus, feed, pages)
+    return with_outcome(parsed.where("pos IS NOT NULL").drop(*BULKY, *_OF_PAGE, "entry_no"), papers)
 
 
-def append_new_papers(change: Change, papers: DataFrame, feed: Feed, pages: DataFrame) -> DataFrame:
-    """Put the papers on `pages` that `papers` lacks into a change, each with its other rows.
+def load_pages(corpus: Corpus, feed: Feed, pages: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
+    """Add the unknown papers on `pages` in one change, and return all entries. The XML is parsed once."""
+    parsed = stored_entries(feed.entries(pages, keep_pages=True))
+    fresh, _ = new_entries(parsed, corpus.table(feed.table("papers")))
+    change = corpus.begin_feed(feed.name)
+    change.append_all(rows_to_append(corpus, feed, fresh, parsed))
+    change.commit(notes)
+    return parsed
 
-    Ill-formed pages and records without an id go to the feed's `set_aside` table and stop nothing.
-    Returns the entries of all records. The XML is parsed once.
-    """
-    parsed = materialize(feed.entries(pages, keep_broken=True))
-    fresh = materialize(new_entries(parsed, papers))
-    change.append_all(feed.table_rows(fresh) | {feed.table("set_aside"): set_aside(parsed)})
-    return parsed.where("pos IS NOT NULL").drop("broken_body")
+
+def rows_to_append(corpus: Corpus, feed: Feed, fresh: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
+    """The rows of the `fresh` entries for each table, and the faults among `parsed` that are not yet set aside."""
+    faults, known = set_aside(parsed), corpus.table(feed.table("set_aside"))
+    same_fault = [faults[name].eqNullSafe(known[name]) for name in ("page_id", "file_path", "pos")]
+    return feed.table_rows(fresh) | {feed.table("set_aside"): faults.join(known, same_fault, "left_anti")}
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
-    """What cannot be loaded among entries that were read with `keep_broken`, and the `reason`."""
-    return parsed.where("rejection = 'malformed'").selectExpr(
+    """The ill-formed pages and the records without an id among entries read with `keep_pages`, and the `reason`."""
+    return parsed.where("IF(pos IS NULL, state = 'corrupt', rejection = 'malformed')").selectExpr(
         "page_id",
         "file_path" if "file_path" in parsed.columns else "NULL AS file_path",
         "pos",
@@ -59,6 +64,7 @@ def set_aside(parsed: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def merge_revisions(spark: SparkSession, pages: DataFrame, corpus_folder: str, feed: Feed) -> DataFrame:
     """Apply the revisions and deletion notices on `pages`, which a plain load passes over.
 

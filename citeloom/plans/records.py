@@ -16,9 +16,9 @@ from citeloom.operators import inspire
 from citeloom.operators.attempts import settle_fetches
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
 from citeloom.operators.lookups import dateless_papers
-from citeloom.operators.versions import admitted, net_changes, new_entries
-from citeloom.runtime.scratch import materialize, materialize_counting, write_and_read
-from citeloom.runtime.skew import spread_join, widen
+from citeloom.operators.versions import admitted, net_changes, new_entries, stored_entries
+from citeloom.runtime.scratch import materialize, materialize_counting, tidy, write_and_read
+from citeloom.runtime.skew import spread_join
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.folders import id_table, write_lines
 from citeloom.sources.servers import RecordSource
@@ -32,12 +32,14 @@ _FAILURE = """CASE WHEN http_status IS NULL THEN 'unanswered'
                    ELSE 'no_record' END"""
 
 
+@tidy
 def download_records(ids: DataFrame, source: RecordSource, document_folder: str) -> DataFrame:
     """Fetch each id's document once into a new Parquet folder, without touching any corpus."""
     ids = id_table(ids.sparkSession, ids)
     return write_and_read(settle_fetches(ids, source.fetch(ids)), document_folder, large_values=True)
 
 
+@tidy
 def add_records(
     spark: SparkSession,
     corpus_folder: str,
@@ -52,10 +54,12 @@ def add_records(
     """
     corpus = Corpus(spark, corpus_folder)
     fetched = _fetch_entries(id_table(spark, ids, id_file), source, subjects)
-    _commit(corpus, fetched, new_entries(fetched, corpus.table("inspire_papers")))
+    appended, _ = new_entries(fetched, corpus.table("inspire_papers"))
+    _commit(corpus, fetched, appended)
     return _failed(fetched)
 
 
+@tidy
 def refresh_papers(
     spark: SparkSession,
     corpus_folder: str,
@@ -72,7 +76,7 @@ def refresh_papers(
     fetched = _fetch_entries(id_table(spark, ids, id_file), source, subjects)
     papers = corpus.table("inspire_papers")
     answered = fetched.where("id IS NOT NULL").selectExpr("record_id AS id")
-    appended = new_entries(fetched, papers.join(answered, "id", "left_anti"))
+    appended, _ = new_entries(fetched, papers.join(answered, "id", "left_anti"))
     _commit(corpus, fetched, appended, removed=answered.join(papers, "id", "left_semi"))
     return _failed(fetched)
 
@@ -89,6 +93,7 @@ def delete_papers(
     return ids.join(papers, "id", "left_anti")
 
 
+@tidy
 def apply_requests(
     corpus: Corpus,
     requests: DataFrame,
@@ -110,7 +115,7 @@ def apply_requests(
         admitted(answered).select("id", "request_id", "record_id"),
         corpus.table("inspire_papers"),
     )
-    _commit(corpus, fetched, fetched.join(winners, "record_id", "left_semi"), removed, notes)
+    _commit(corpus, fetched, fetched.join(materialize(winners), "record_id", "left_semi"), removed, notes)
 
 
 def repair_dateless_papers(
@@ -139,6 +144,7 @@ def repair_dateless_papers(
     )
 
 
+@tidy
 def crawl_missing_citations(
     spark: SparkSession, corpus_folder: str, source: RecordSource, subjects: Subjects = THEORY_SUBJECTS
 ) -> DataFrame:
@@ -159,7 +165,8 @@ def crawl_missing_citations(
         if not n_missing:
             break
         fetched = _fetch_entries(missing, source, subjects)
-        citing, n_added = _commit(corpus, fetched, new_entries(fetched, papers))
+        citing, n_added = new_entries(fetched, papers)
+        _commit(corpus, fetched, citing)
         if not n_added:
             break
         asked, waves = asked.union(missing), waves.union(citing.selectExpr("id", str(wave)))
@@ -169,7 +176,7 @@ def crawl_missing_citations(
 def _fetch_entries(ids: DataFrame, source: RecordSource, subjects: Subjects) -> DataFrame:
     """One entry per asked `record_id`. Its `id` is null exactly if the fetch failed."""
     documents = settle_fetches(ids, source.fetch(ids)).select("record_id", "fetch_id", "http_status", "body")
-    return materialize(inspire.inspire_entries(inspire.document_payloads(widen(documents)), subjects))
+    return stored_entries(inspire.inspire_entries(inspire.document_payloads(documents), subjects))
 
 
 def _failed(fetched: DataFrame) -> DataFrame:
@@ -182,12 +189,9 @@ def _commit(
     appended: DataFrame,
     removed: DataFrame | None = None,
     notes: Mapping[str, Any] | None = None,
-) -> tuple[DataFrame, int]:
-    """Store removals, new entries and failed fetches as one change; return the entries and their number."""
-    appended, n_appended = materialize_counting(appended)
-    tables = {"inspire_failed_fetches": _failed(fetched)}
-    if n_appended:
-        tables |= inspire.table_rows(appended)
+) -> None:
+    """Store removals, new entries and failed fetches as one change."""
+    tables = inspire.table_rows(appended) | {"inspire_failed_fetches": _failed(fetched)}
     if removed is not None:
         tables["inspire_removed"] = removed
     change = corpus.begin_feed("inspire")
@@ -195,4 +199,3 @@ def _commit(
     change.commit(notes)
     if n_failed := change.n_rows["inspire_failed_fetches"]:
         log.warning("%d records could not be fetched; the table inspire_failed_fetches lists them.", n_failed)
-    return appended, n_appended

@@ -1,6 +1,6 @@
 """Creating, loading and changing the stored corpus."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,12 +8,15 @@ from citeloom.feeds import ARXIV, FEEDS, INSPIRE, Feed
 from citeloom.operators.lookups import by_source
 from citeloom.operators.quality import column_profile, id_usage
 from citeloom.plans import load, records, snapshots, sync
-from citeloom.plans.harvest import harvest
+from citeloom.plans.harvest import harvest, harvest_report
 from citeloom.queries import inputs
-from citeloom.runtime.scratch import new_folder
+from citeloom.runtime.ordering import with_position
+from citeloom.runtime.scratch import materialize, materialize_counting, new_folder
+from citeloom.runtime.session import side_by_side
 from citeloom.sources.corpus import PAPER_COLUMN, Corpus
-from citeloom.sources.folders import write_pages
-from citeloom.sources.tables import CORPUS_COLUMNS, read_table
+from citeloom.sources.pages import write_pages
+from citeloom.sources.servers import LoggedPages, PausedPages
+from citeloom.sources.tables import CORPUS_COLUMNS, empty_table, read_table
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {number} AS column_no, count(*) AS n_rows,
@@ -56,6 +59,67 @@ def failed_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed.select("harvest_id", "from_day", "until_day", "failure", "step", "sent_token")
 
 
+def harvest_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each harvest of an update of both feeds: how it ends, and what a second run over `oai_retries` adds."""
+    folder = inputs.starting_corpus(spark, data_dir).folder
+
+    def run(feed: Feed, log: str, retry_only: bool) -> DataFrame:
+        since, source = Corpus(spark, folder).version, LoggedPages(read_table(spark, data_dir, log))
+        failed = harvest(spark, folder, feed, source, retry_only=retry_only)
+        return harvest_report(Corpus(spark, folder), feed, since).join(failed, "harvest_id", "left")
+
+    def run_twice(feed: Feed) -> DataFrame:
+        first = run(feed, "oai_pages", retry_only=False)
+        second = run(feed, "oai_retries", retry_only=True).selectExpr("harvest_id", "struct(*) AS second")
+        return first.join(second, "harvest_id", "left").selectExpr(
+            "harvest_id",
+            f"'{feed.name}' AS feed",
+            "sent_token AS saved_token",
+            "state AS first_state",
+            "second.state AS second_state",
+            "CASE WHEN complete THEN 'complete' WHEN second.complete THEN 'closed' ELSE 'open' END AS outcome",
+            "n_added AS n_first",
+            "coalesce(second.n_added, 0) AS n_second",
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, [partial(run_twice, feed) for feed in FEEDS]))
+
+
+def live_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The papers of a first harvest of both feeds, and which of them a reader finds while each server stalls.
+
+    A server stalls at the middle one of its logged responses to a token.
+    """
+    folder, log = new_folder(spark, "corpus"), read_table(spark, data_dir, "oai_pages")
+    snapshots.create_corpus(spark, folder)
+
+    def run(feed: Feed) -> DataFrame:
+        readings = [empty_table(spark, "id string")]
+
+        def read() -> None:
+            readings.append(materialize(Corpus(spark, folder).table(feed.table("papers")).select("id")))
+
+        stall = _lower_median(log.where(f"feed = '{feed.name}' AND sent_token IS NOT NULL").select("page_id"))
+        source = LoggedPages(log) if stall is None else PausedPages(log, stall, meanwhile=read)
+        harvest(spark, folder, feed, source)
+        if source.horizon is not None:
+            # No chain was waiting for a held answer, so the stall came after all pages.
+            read()
+        papers = Corpus(spark, folder).overview(feed.name)
+        return papers.join(readings[-1].selectExpr("id", "true AS seen"), "id", "left").selectExpr(
+            *(f"'{feed.name}' AS feed", "id", "seen IS NOT NULL AS seen_early", "n_authors"),
+            "n_references" if "n_references" in papers.columns else "0L AS n_references",
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, [partial(run, feed) for feed in FEEDS]))
+
+
+def _lower_median(page_ids: DataFrame) -> int | None:
+    page_ids, n_pages = materialize_counting(page_ids)
+    middle = with_position(page_ids, "page_id", "nth").where(f"nth = {(n_pages + 1) // 2}").first()
+    return middle.page_id if middle else None
+
+
 def _saved_pages(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     folder = new_folder(spark, "pages")
     write_pages(inputs.pages(spark, data_dir, feed.name), folder)
@@ -80,7 +144,7 @@ def inspire_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ill-formed pages and the records without an id that a load of both feeds sets aside."""
-    parsed = {feed.name: feed.entries(inputs.pages(spark, data_dir, feed.name), keep_broken=True) for feed in FEEDS}
+    parsed = {feed.name: feed.entries(inputs.pages(spark, data_dir, feed.name), keep_pages=True) for feed in FEEDS}
     faults = {feed: load.set_aside(entries) for feed, entries in parsed.items()}
     return by_source(faults, "page_id", "pos", "identifier", "reason").withColumnRenamed("source", "feed")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citeloom.runtime.session import side_by_side
 from citeloom.runtime.skew import spread_join
-from citeloom.sources.tables import CORPUS_COLUMNS, CORPUS_SCHEMAS, SCHEMAS
+from citeloom.sources.tables import CORPUS_COLUMNS, CORPUS_SCHEMAS
 from citeloom.sources.versioned import Change, VersionedTables
 
 # For each feed, its tables and the column by which a row belongs to a paper.
@@ -24,7 +24,7 @@ PAPER_COLUMN = {
 _BOOKKEEPING_PER_FEED = {
     "removed": "id string",
     "set_aside": "page_id bigint, file_path string, pos int, identifier string, reason string, body string",
-    "responses": f"{SCHEMAS['oai_pages']}, state string, token string, error_code string",
+    "walks": "harvest_id bigint, state string, error_code string, n_added bigint",
     "steps": (
         "harvest_id bigint, step int, sent_token string, page_id bigint, state string, token string, "
         "error_code string, wait_seconds bigint"

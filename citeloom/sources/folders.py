@@ -11,14 +11,9 @@ from citeloom.functions.text import sql_literal
 from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize_counting
-from citeloom.runtime.skew import deal_out, input_bytes, widen
+from citeloom.runtime.skew import deal_out, widen
 from citeloom.runtime.tasks import for_rows, map_rows
 
-XML_BYTES_PER_TASK = 64 << 20
-
-# What Spark's source of whole files delivers.
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 _ENTRY_SCHEMA = "file_path string, n_bytes bigint, modified timestamp_ntz, is_folder boolean"
 
 
@@ -58,7 +53,21 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
-def _put_files(files: DataFrame, root: str, content: Callable[[dict], bytes]) -> None:
+def checksums(files: DataFrame, root: str) -> DataFrame:
+    """`file_path`, `n_bytes` and `sha256` of files below a folder, as their contents are now."""
+    root = SharedPath(files.sparkSession, root).uri
+
+    def measure(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            with storage.open_file(f"{root}/{row['file_path']}") as file:
+                yield row | {"n_bytes": file.size(), "sha256": storage.sha256(file)}
+
+    paths = deal_out(files.select("file_path"), "file_path")
+    return map_rows(paths, measure, "file_path string, n_bytes bigint, sha256 string")
+
+
+def put_files(files: DataFrame, root: str, content: Callable[[dict], bytes]) -> None:
+    """Write what `content` makes of each row whole to its `file_path` below `root`."""
     root = SharedPath(files.sparkSession, root).uri
 
     def put(staging: str, rows: Iterator[dict]) -> None:
@@ -73,41 +82,13 @@ def _put_files(files: DataFrame, root: str, content: Callable[[dict], bytes]) ->
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's `file_bytes` whole to its `file_path` below `root`."""
-    _put_files(files.select("file_path", "file_bytes"), root, lambda row: row["file_bytes"])
+    put_files(files.select("file_path", "file_bytes"), root, lambda row: row["file_bytes"])
 
 
 def copy_files(files: DataFrame, source: str, root: str) -> None:
     """Copy each `file_path` from below `source` to below `root`."""
     source = SharedPath(files.sparkSession, source).uri
-    _put_files(files.select("file_path"), root, lambda row: storage.read_bytes(f"{source}/{row['file_path']}"))
-
-
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved responses below a folder, as `as_pages` returns them."""
-    files = spark.read.load(folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-    return as_pages(files)
-
-
-def as_pages(files: DataFrame) -> DataFrame:
-    """Responses saved one per UTF-8 file, as `page_id`, `file_path` and `body`.
-
-    The last number in a file's name is its `page_id`, which is the order of arrival. Files with
-    the same number, or with none, follow the order of their paths.
-    """
-    # Spark would start a task for every few files, however small they are.
-    n_tasks = max(2 * files.sparkSession.sparkContext.defaultParallelism, input_bytes(files) // XML_BYTES_PER_TASK)
-    last_number = r"regexp_extract(substring_index(path, '/', -1), r'((?:^-)?[0-9]+)[^0-9]*\z', 1)"
-    return files.coalesce(n_tasks).selectExpr(
-        f"try_cast({last_number} AS bigint) AS page_id", "path AS file_path", "CAST(content AS string) AS body"
-    )
-
-
-def write_pages(pages: DataFrame, folder: str) -> None:
-    """Save the non-null bodies of responses as the files that `read_pages` reads."""
-    files = pages.where("body IS NOT NULL").selectExpr(
-        "concat(page_id, '.xml') AS file_path", "CAST(body AS binary) AS file_bytes"
-    )
-    write_files(files, folder)
+    put_files(files.select("file_path"), root, lambda row: storage.read_bytes(f"{source}/{row['file_path']}"))
 
 
 def read_listing(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -27,6 +28,7 @@ from citeloom.operators.harvests import harvest_windows
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import spread_join, widen
 from citeloom.runtime.tasks import map_rows
+from citeloom.sources.pages import decode_xml
 from citeloom.sources.tables import SCHEMAS
 
 # The status logged for a request that got no HTTP response at all.
@@ -46,6 +48,9 @@ class PageSource(Protocol):
     pages_per_leg: int | None
     windows_per_leg: int | None
 
+    # The `page_id` from which the answers of the last `fetch` have not arrived yet; None if all have.
+    horizon: int | None
+
     def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
         """The harvests that reach from `start_day` to now: `harvest_id`, `set_spec`, `from_day`, `until_day`."""
 
@@ -57,7 +62,7 @@ class RecordSource(Protocol):
     """Where single catalogue records come from."""
 
     def fetch(self, ids: DataFrame) -> DataFrame:
-        """The attempts, shaped like `marc_docs`, at each `id`. Reading them twice fetches nothing twice."""
+        """The attempts, shaped like `marc_docs`, at each `id` and perhaps others. They may be read twice."""
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,7 @@ class LoggedPages:
     log: DataFrame
     pages_per_leg: int | None = None
     windows_per_leg: int | None = None
+    horizon = None
 
     def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
         of_set = f"set_spec = {sql_literal(set_spec)}" if set_spec else "true"
@@ -78,6 +84,28 @@ class LoggedPages:
         return widen(spread_join(self.log, cursors.select("harvest_id"), "harvest_id", "left_semi"), "page_id")
 
 
+class PausedPages:
+    """Replays a log up to a moment, given as a `page_id`, and the rest only after `meanwhile` has returned."""
+
+    pages_per_leg = windows_per_leg = None
+
+    def __init__(self, log: DataFrame, page_id: int, meanwhile: Callable[[], object]):
+        self.horizon: int | None = page_id
+        self._replay, self._started = LoggedPages(log), False
+        # What happens meanwhile belongs to the caller, and so do its scratch tables.
+        self._meanwhile = partial(copy_context().run, meanwhile)
+
+    def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
+        return self._replay.windows(spark, feed, set_spec, start_day)
+
+    def fetch(self, cursors: DataFrame) -> DataFrame:
+        if self._started and self.horizon is not None:
+            self._meanwhile()
+            self.horizon = None
+        self._started = True
+        return self._replay.fetch(cursors)
+
+
 @dataclass(frozen=True)
 class LoggedRecords:
     """Replays a log of single-record fetches. Waits are counted, never slept."""
@@ -85,7 +113,7 @@ class LoggedRecords:
     log: DataFrame
 
     def fetch(self, ids: DataFrame) -> DataFrame:
-        return spread_join(self.log, ids.selectExpr("id AS record_id"), "record_id", "left_semi")
+        return self.log
 
 
 @dataclass(frozen=True)
@@ -99,7 +127,7 @@ def http_get(url: str, timeout_seconds: float = 300) -> Response:
     """One GET. A failure is a response like any other, so that it stops nothing but its own chain."""
     try:
         with urllib.request.urlopen(url, timeout=timeout_seconds) as reply:
-            return Response(reply.status, reply.read().decode(errors="replace"))
+            return Response(reply.status, decode_xml(reply.read()))
     except urllib.error.HTTPError as refusal:
         wait = refusal.headers.get("Retry-After", "").strip()
         return Response(refusal.code, retry_after=int(wait) if wait.isdecimal() else None)
@@ -148,6 +176,7 @@ class OaiServer:
     window_days: int = 30
     until_day: str | None = None
     pages_per_leg: int | None = 50
+    horizon = None
 
     @property
     def windows_per_leg(self) -> int:

@@ -16,12 +16,15 @@ CORPUS_SCHEMAS = {
     table: ", ".join(f"{column} string" for column in columns) for table, columns in CORPUS_COLUMNS.items()
 }
 
+# One row per HTTP attempt at a page of an OAI-PMH feed.
+_RESPONSES = (
+    "page_id bigint, feed string, harvest_id bigint, set_spec string, from_day string, until_day string, "
+    "sent_token string, fetched_at timestamp_ntz, http_status int, retry_after int, body string"
+)
+
 SCHEMAS = CORPUS_SCHEMAS | {
-    # One row per HTTP attempt at a page of an OAI-PMH feed.
-    "oai_pages": (
-        "page_id bigint, feed string, harvest_id bigint, set_spec string, from_day string, until_day string, "
-        "sent_token string, fetched_at timestamp_ntz, http_status int, retry_after int, body string"
-    ),
+    "oai_pages": _RESPONSES,
+    "oai_retries": _RESPONSES,
     # One row per HTTP attempt at a single catalogue record.
     "marc_docs": (
         "fetch_id bigint, record_id string, fetched_at timestamp_ntz, http_status int, retry_after int, body string"
@@ -31,6 +34,8 @@ SCHEMAS = CORPUS_SCHEMAS | {
     "pdf_chunks": "chunk_url string, tar_bytes binary",
     "chunk_ledger": "seq bigint, chunk_url string",
     "pdf_files": "file_path string, file_bytes binary, page_text string",
+    "store_objects": "object_path string, file_bytes binary",
+    "pdf_checksums": "entry_id bigint, object_path string, member_path string, n_bytes bigint, sha256 string",
 }
 
 

@@ -6,6 +6,9 @@
 A change writes its rows first and its version file last. Readers follow the newest version file,
 so a job that stops half way leaves nothing visible. One application writes to a folder at a time;
 its jobs may change different tables side by side.
+
+So that a long series of small changes leaves few folders to read, a table's newest writes are now
+and then folded into one, in which each row's version is a column.
 """
 
 import json
@@ -24,6 +27,8 @@ from citeloom.runtime.scratch import observed, write_and_read
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.tables import empty_table
 
+WRITES_BEFORE_FOLDING = 16
+
 _COMMITTING = Lock()
 
 
@@ -66,20 +71,27 @@ class VersionedTables:
         return self.contents["notes"]
 
     def location(self, table: str) -> dict[str, Any]:
-        """Where a table's rows are: at an `adopted` path, if any, and in the folders of its `writes`."""
-        return self.contents["tables"].get(table, {"adopted": None, "writes": []})
+        """Where a table's rows are: at an `adopted` path, in its `writes`, and in `folds` of so many writes each."""
+        return {"adopted": None, "writes": [], "folds": {}} | self.contents["tables"].get(table, {})
 
     def n_writes(self, table: str) -> int:
         """The number of folders that hold the table's rows; 0 for an empty table."""
-        return len(self.location(table)["writes"]) + bool(self.location(table)["adopted"])
+        location = self.location(table)
+        return len(location["writes"]) + len(location["folds"]) + bool(location["adopted"])
 
     def rows(self, table: str) -> DataFrame:
         """The table's rows, each with the `version` that wrote it; adopted rows have version 0."""
-        schema, parts = self.schemas[table], []
-        if path := self.location(table)["adopted"]:
-            parts.append(self.spark.read.schema(schema).parquet(path).selectExpr("*", "0L AS version"))
-        if writes := self.location(table)["writes"]:
-            base = f"{self.folder}/{table}"
+        return self.read(table, **self.location(table))
+
+    def read(self, table: str, writes: list[str], folds: Iterable[str], adopted: str | None = None) -> DataFrame:
+        """The rows in some of a table's folders."""
+        schema, base, parts = self.schemas[table], f"{self.folder}/{table}", []
+        if adopted:
+            parts.append(self.spark.read.schema(schema).parquet(adopted).selectExpr("*", "0L AS version"))
+        if folds:
+            reader = self.spark.read.schema(f"{schema}, version bigint")
+            parts.append(reader.parquet(*(f"{base}/{fold}" for fold in folds)))
+        if writes:
             reader = self.spark.read.schema(f"{schema}, version bigint, write string").option("basePath", base)
             parts.append(reader.parquet(*(f"{base}/{write}" for write in writes)).drop("write"))
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, f"{schema}, version bigint")
@@ -89,7 +101,8 @@ class VersionedTables:
 
         Its owner may delete these once no job is running and no older version is wanted.
         """
-        used = [f"{table}/{write}" for table in self.schemas for write in self.location(table)["writes"]]
+        places = {table: self.location(table) for table in self.schemas}
+        used = [f"{table}/{name}" for table, place in places.items() for name in (*place["writes"], *place["folds"])]
         files = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
         folder = F.regexp_substr("path", F.lit("[^/]+/version=[0-9]+/write=[0-9a-f]+")).alias("folder")
         return files.groupBy(folder).agg(F.expr("sum(length) AS n_bytes")).where(~F.col("folder").isin(used))
@@ -110,19 +123,36 @@ class Change:
         self._after = deepcopy(self._before)
         self.n_rows: dict[str, int] = {}
 
-    def append(self, table: str, rows: DataFrame, large_values: bool = False) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Write the table's declared columns of `rows`, and return them as read back."""
         declared = (column.split(" ", 1) for column in self._tables.schemas[table].split(", "))
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared))
         rows, counted = observed(rows, n="count(*)")
-        write = f"version={self._version}/write={uuid4().hex}"
-        written = write_and_read(rows, f"{self.folder}/{table}/{write}", large_values)
+        write = self._new_write()
+        written = write_and_read(rows, f"{self.folder}/{table}/{write}")
         n_written = counted.get["n"]
         self.n_rows[table] = self.n_rows.get(table, 0) + n_written
         if n_written:
             self._after[table]["writes"].append(write)
+        if len(self._after[table]["writes"]) >= WRITES_BEFORE_FOLDING:
+            self._fold(table)
         return written
 
+    def _new_write(self) -> str:
+        return f"version={self._version}/write={uuid4().hex}"
+
+    def _fold(self, table: str) -> None:
+        """Merge the writes, and those folds that are no larger than the result, so a row is rewritten rarely."""
+        writes, folds = self._after[table]["writes"], self._after[table]["folds"]
+        merged, n_writes = [], len(writes)
+        for fold in sorted(folds, key=folds.get):
+            if folds[fold] <= n_writes:
+                merged.append(fold)
+                n_writes += folds.pop(fold)
+        fold = self._new_write()
+        self._tables.read(table, writes, merged).write.parquet(f"{self.folder}/{table}/{fold}")
+        self._after[table].update(writes=[], folds=folds | {fold: n_writes})
+
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`append` to several tables side by side."""
         appends = [partial(self.append, table, rows) for table, rows in tables.items()]
@@ -135,7 +165,7 @@ class Change:
     def clear(self, *tables: str) -> None:
         """Leave the tables' rows so far out of the new version. Older versions keep them."""
         for table in tables:
-            self._after[table].update(adopted=None, writes=[])
+            self._after[table].update(adopted=None, writes=[], folds={})
 
     def commit(self, notes: Mapping[str, Any] | None = None) -> None:
         """Make the change visible, together with updated notes."""

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from citeloom.feeds import Feed
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
 from citeloom.operators.oai import delivered
-from citeloom.plans.load import append_new_papers
+from citeloom.plans.load import load_pages
 from citeloom.plans.records import apply_requests
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.folders import FILE_SCHEMA, as_pages
+from citeloom.sources.pages import FILE_SCHEMA, as_pages
 from citeloom.sources.servers import RecordSource
 from citeloom.sources.tables import SCHEMAS
 from citeloom.streaming.batches import Watch, unapplied_note
@@ -30,10 +30,7 @@ def stream_ingest(
     def load(batch: DataFrame, batch_id: int) -> None:
         corpus = Corpus(batch.sparkSession, corpus_folder)
         if note := unapplied_note(corpus, batch_id):
-            pages = as_pages(batch) if xml_files else delivered(batch, feed.name)
-            change = corpus.begin_feed(feed.name)
-            append_new_papers(change, corpus.table(feed.table("papers")), feed, pages)
-            change.commit(note)
+            load_pages(corpus, feed, as_pages(batch) if xml_files else delivered(batch, feed.name), note)
 
     schema, file_format = (FILE_SCHEMA, "binaryFile") if xml_files else (SCHEMAS["oai_pages"], "parquet")
     return responses.start(responses.read(spark, schema, file_format), load)

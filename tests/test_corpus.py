@@ -10,6 +10,7 @@ from citeloom.feeds import INSPIRE, inspire_feed
 from citeloom.plans import records, snapshots
 from citeloom.plans.load import load_files, merge_revisions
 from citeloom.plans.reports import write_dateless_list, write_stale_lists
+from citeloom.sources import versioned
 from citeloom.sources.corpus import PAPER_COLUMN, Corpus, DuplicatePaper
 from citeloom.sources.servers import Client, RecordServer, Response
 from citeloom.sources.sqlite import read_sqlite
@@ -78,6 +79,46 @@ def test_load_creates_the_corpus_sets_faults_aside_and_adds_nothing_twice(spark,
     )
     assert load_files(spark, pages, folder, INSPIRE).where("outcome = 'added'").isEmpty()
     assert contents(spark, folder) == once
+    assert_same_rows(Corpus(spark, folder).table("inspire_set_aside"), corpus.table("inspire_set_aside"))
+
+
+def test_load_accounts_for_every_file_and_honours_its_encoding(spark, tmp_path):
+    def declaring(encoding: str, record_id: str) -> str:
+        return b.page(b.record(b.theory_paper(record_id, "Gödel"))).replace("UTF-8", encoding)
+
+    saved = {
+        "1.xml": declaring("ISO-8859-1", "1").encode("latin-1"),
+        "2.xml": declaring("UTF-16", "2").encode("utf-16"),
+        "3.xml": b"",
+        "_4.xml": declaring("UTF-8", "4").encode(),
+        "5.xml": declaring("UTF-8", "5").encode("latin-1"),
+    }
+    (tmp_path / "pages").mkdir()
+    for name, content in saved.items():
+        (tmp_path / "pages" / name).write_bytes(content)
+    load_files(spark, str(tmp_path / "pages"), str(tmp_path / "corpus"), INSPIRE)
+    corpus = Corpus(spark, str(tmp_path / "corpus"))
+    assert_same_rows(corpus.table("inspire_papers").select("id", "title"), [(paper, "Gödel") for paper in "124"])
+    assert_same_rows(corpus.table("inspire_set_aside").select("page_id"), [(3,), (5,)])
+
+
+def test_many_small_changes_leave_few_folders_and_keep_their_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_BEFORE_FOLDING", 2)
+    tables = versioned.VersionedTables(spark, str(tmp_path), {"numbers": "id bigint"})
+    for version in range(1, 12):
+        change = tables.begin()
+        change.append("numbers", spark.range(version, version + 1))
+        change.commit()
+    assert tables.n_writes("numbers") == 3
+    assert_same_rows(tables.rows("numbers"), [(version, version) for version in range(1, 12)])
+
+
+def test_compaction_sorts_by_paper(spark, tmp_path):
+    corpus, ids = Corpus(spark, str(tmp_path)), [f"{number * 7 % 20:02}" for number in range(20)]
+    corpus.create({"arxiv_papers": b.frame(spark, "arxiv_papers", [(paper,) for paper in ids])})
+    corpus.compact()
+    files = sorted(corpus.table("arxiv_papers").inputFiles())
+    assert [row.id for file in files for row in spark.read.parquet(file).collect()] == sorted(ids)
 
 
 def test_dry_run_takes_subjects_needs_files_and_writes_nothing(spark, tmp_path, folder, pages):

@@ -93,22 +93,23 @@ class StopsAt(LoggedPages):
 
 LOOPING_LOG = [
     b.logged(1, paper_page("1", token="a")),
-    b.logged(2, paper_page("2", "first to arrive", token="b"), "a"),
+    b.logged(2, paper_page("2", "fetched later", token="b"), "a"),
     b.logged(3, paper_page("2", "fetched in the first leg"), harvest_id=2, until_day="2020-01-02"),
     b.logged(4, paper_page("3", token="a"), "b"),
     b.logged(5, paper_page("4"), harvest_id=3, from_day="2020-01-03"),
 ]
 
 
-def test_stopped_harvest_resumes_from_its_tokens_and_ends_like_an_unbroken_one(spark, tmp_path):
+def test_stopped_harvest_shows_its_papers_so_far_and_resumes_from_its_tokens(spark, tmp_path):
     folder, log = str(tmp_path), b.frame(spark, "oai_pages", LOOPING_LOG)
     with pytest.raises(KeyboardInterrupt):
         harvest(spark, folder, INSPIRE, StopsAt(log, pages_per_leg=1, windows_per_leg=2, token="a"))
-    assert titles(spark, folder) == {}
+    early = {"1": "A title", "2": "fetched in the first leg"}
+    assert titles(spark, folder) == early
 
     (failed,) = harvest(spark, folder, INSPIRE, StopsAt(log, token=None)).collect()
-    assert titles(spark, folder) == {"1": "A title", "2": "first to arrive", "3": "A title", "4": "A title"}
-    assert (failed.harvest_id, failed.failure, failed.sent_token) == (1, "loop", None)
+    assert titles(spark, folder) == early | {"3": "A title", "4": "A title"}
+    assert (failed.harvest_id, failed.failure, failed.sent_token) == (1, "loop", "a")
 
 
 def test_a_loop_is_found_across_legs(spark, tmp_path):

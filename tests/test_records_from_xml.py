@@ -36,6 +36,17 @@ def test_page_states(spark):
         last + "<a/>": "corrupt",
         last + last: "corrupt",
         "<html>a<br></html>": "corrupt",
+        last + "<!-- </OAI-PMH> -->": "done",
+        b.page(b.record("<![CDATA[<x:y></OAI-PMH><!--]]>")): "done",
+        "<a/><!-- </a> -->": "no_list",
+        last.partition("\n")[2] * 2: "corrupt",
+        last + "junk</OAI-PMH>": "corrupt",
+        last + "<!-- a -- b -->": "corrupt",
+        last + "<![CDATA[]]>": "corrupt",
+        "<a/><a></a>": "corrupt",
+        b.page(b.record("<undeclared:record/>")): "corrupt",
+        b.page(b.record("\uffff")): "corrupt",
+        b.page(b.record("&am<!-- -->p;")): "corrupt",
     }
     log = b.frame(spark, "oai_pages", [b.logged(nth, body) for nth, body in enumerate(expected)])
     assert dict(page_status(log).select("body", "state").collect()) == expected
@@ -88,6 +99,23 @@ def test_marc_values_by_first_occurrence(spark):
     assert entry.ref_ids == ["07", "07", ""]
 
 
+def test_values_keep_their_text_however_it_is_written(spark):
+    expected = {
+        "&#32;": " ",
+        "&#10;": "\n",
+        "&#13;": "\r",
+        "<![CDATA[ ]]>": " ",
+        "\ufdd0": "\ufdd0",
+        ">": ">",
+        "Left<!-- c -->Right": "LeftRight",
+        "Left<?skip this?> <!-- <subfield> -->Right": "Left Right",
+        '<![CDATA[<subfield code="a"><!-- kept -->]]>': '<subfield code="a"><!-- kept -->',
+    }
+    for feed, payload in ((INSPIRE, b.theory_paper("1", "TITLE")), (ARXIV, b.eprint("1", title="TITLE"))):
+        found = entries(spark, feed, *(b.record(payload.replace("TITLE", written)) for written in expected))
+        assert [entry.title for entry in found] == list(expected.values())
+
+
 def test_names_split_at_the_first_comma(spark):
     expected = {
         "Vale, Ida Q., Jr.": ("Vale", "Ida Q., Jr."),
