@@ -63,6 +63,9 @@ PUBLISHING = (
     ),
     CATEGORY,
 )
+URL_PREFIX = argument("--url-prefix", "what the listed URLs start with, such as s3://bucket/pdf")
+ALL_MONTHS = switch("--all", "the last month too")
+OWN_STORE = argument("store", "the folder with the published PDFs and the bundles")
 SAVE_LOCALLY = switch("--save-locally", "keep the month folders, ready for bundling")
 BUNDLING = (
     argument("working_folder", "the folder with the month folders"),

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.cli import chosen
 from citeloom.cli.arguments import (
+    ALL_MONTHS,
     BUNDLING,
     CATEGORY,
     CORPUS,
@@ -15,12 +16,14 @@ from citeloom.cli.arguments import (
     IDS,
     NEW_FOLDER,
     OWN_LISTING,
+    OWN_STORE,
     PARALLEL,
     PUBLISHING,
     RECORD_SOURCE,
     SAVE_LOCALLY,
     SOURCE_LISTING,
     SUBJECTS,
+    URL_PREFIX,
     WATCH,
     Arguments,
     argument,
@@ -29,11 +32,12 @@ from citeloom.cli.arguments import (
 )
 from citeloom.operators import listings, lookups
 from citeloom.operators.oai import delivered
-from citeloom.plans import bundles, harvest, load, pdfs, records, reports, snapshots, sync
+from citeloom.plans import bundles, harvest, load, mirror, pdfs, records, reports, snapshots, store, sync
 from citeloom.queries.index import QUERIES
 from citeloom.sources import servers
-from citeloom.sources.folders import id_table, read_listing, read_pages
+from citeloom.sources.folders import id_table, read_listing
 from citeloom.sources.ledger import Ledger
+from citeloom.sources.pages import read_pages
 from citeloom.sources.sqlite import read_sqlite
 from citeloom.sources.tables import CORPUS_COLUMNS, read_table
 from citeloom.streaming import figures, metadata
@@ -77,6 +81,7 @@ def _create(spark: SparkSession, args: Namespace) -> None:
     FEED,
     one_of(argument("--url", "a live OAI-PMH endpoint"), argument("--log", "a Parquet log of responses to replay")),
     argument("--set", "the OAI-PMH set, if not the feed's usual one"),
+    switch("--retry-only", "take up the failed harvests and start no new ones"),
     argument("--until", "the last day to ask a live server for"),
     argument(
         "--window-days",
@@ -92,7 +97,7 @@ def _harvest(spark: SparkSession, args: Namespace) -> DataFrame:
     source = chosen.page_source(
         spark, args.url, args.log, args.max_parallel, window_days=args.window_days, until_day=args.until
     )
-    return harvest.harvest(spark, args.corpus, chosen.feed(args), source, args.set)
+    return harvest.harvest(spark, args.corpus, chosen.feed(args), source, args.set, args.retry_only)
 
 
 @_command(
@@ -240,7 +245,7 @@ def _keep(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@_command("bundle", argument("ledger", "the ledger folder"), *BUNDLING, switch("--all", "the last month too"))
+@_command("bundle", argument("ledger", "the ledger folder"), *BUNDLING, ALL_MONTHS)
 def _bundle(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pack each closed month's PDFs into one archive."""
     return bundles.bundle_months(
@@ -259,11 +264,35 @@ def _import_ledger(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "list",
-    argument("store", "the folder or bucket to list"),
-    NEW_FOLDER,
-    argument("--url-prefix", "what the listed URLs start with, such as s3://bucket/pdf"),
+    "mirror",
+    CORPUS,
+    argument("source", "the folder or bucket with the chunks"),
+    argument("ledger", "the ledger folder"),
+    *BUNDLING[:2],
+    URL_PREFIX,
+    CATEGORY,
 )
+def _mirror(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the source store, save the category's PDFs and pack every month; list the unreadable chunks."""
+    source, papers = mirror.SourceStore(args.source, args.url_prefix), chosen.corpus(spark, args).table("arxiv_papers")
+    folders = args.ledger, args.working_folder, args.destination
+    return mirror.mirror_months(spark, source, papers, *folders, args.category)
+
+
+@_command("verify", OWN_STORE, argument("checksums", "a Parquet table of the recorded checksums"), NEW_FOLDER)
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the stored files that are not as recorded, and write a list of the unreadable bundles."""
+    recorded = chosen.parquet(spark, "pdf_checksums", args.checksums)
+    return store.check_integrity(spark, args.store, recorded, args.folder).where("status <> 'ok'")
+
+
+@_command("extract-text", OWN_STORE, NEW_FOLDER, CATEGORY)
+def _extract_text(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the full text of all stored PDFs as a table."""
+    return store.extract_texts(spark, args.store, args.folder, args.category).drop("full_text")
+
+
+@_command("list", argument("store", "the folder or bucket to list"), NEW_FOLDER, URL_PREFIX)
 def _list(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a text listing of a store."""
     return reports.write_listing(spark, args.store, args.folder, args.url_prefix)
@@ -286,6 +315,11 @@ def _usage(spark: SparkSession, args: Namespace) -> DataFrame:
     CORPUS,
     SOURCE_LISTING,
     *PUBLISHING,
+    switch("--list-afresh", "take the source store in place of its listing, and list it"),
+    URL_PREFIX,
+    argument("--arxiv-set", "the e-print feed's set, if not the usual one"),
+    argument("--inspire-set", "the catalogue feed's set, if not the usual one"),
+    SUBJECTS,
     one_of(
         argument("--arxiv-url", "the e-print feed's endpoint"), argument("--arxiv-log", "a log to replay instead")
     ),
@@ -304,10 +338,13 @@ def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
         args.corpus,
         arxiv,
         inspire,
-        args.listing,
+        mirror.SourceStore(args.listing, args.url_prefix) if args.list_afresh else args.listing,
         chosen.chunk_source(spark, args),
         args.destination,
         args.category,
+        args.arxiv_set,
+        args.inspire_set,
+        args.subjects,
     )
 
 
@@ -339,11 +376,11 @@ def _watch_listings(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
-@_command("watch-ledger", *WATCH, *BUNDLING)
+@_command("watch-ledger", *WATCH, *BUNDLING, ALL_MONTHS)
 def _watch_ledger(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Pack each month as soon as the ledger closes it."""
     return file_streams.stream_bundles(
-        spark, chosen.watch(args), args.working_folder, args.destination, chosen.store_listing(spark, args)
+        spark, chosen.watch(args), args.working_folder, args.destination, chosen.store_listing(spark, args), args.all
     )
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.files import closed_months, ledger_months
 from citeloom.operators.listings import listed_bundles
-from citeloom.runtime.scratch import materialize, materialize_measuring
+from citeloom.runtime.scratch import materialize, materialize_measuring, tidy
 from citeloom.runtime.skew import deal_out
 from citeloom.sources.bundles import bundled_months, read_bundles, write_bundles
 from citeloom.sources.folders import list_folders
 from citeloom.sources.ledger import Ledger
 
 
+@tidy
 def bundle_months(
     spark: SparkSession,
     ledger: str | DataFrame,

@@ -9,6 +9,7 @@ A destination holds the files together with the state of the download:
 """
 
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,10 +20,10 @@ from citeloom.operators import files
 from citeloom.operators.listings import chunk_manifest, mark_pending
 from citeloom.runtime.ordering import with_position
 from citeloom.runtime.paths import SharedPath
-from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring
+from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring, tidy
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.chunks import EXTRACTED_SCHEMA, ChunkSource, extract_members, index_archives
-from citeloom.sources.folders import copy_files, list_files, read_listing
+from citeloom.sources.folders import checksums, copy_files, list_files, read_listing
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.tables import read_if_present
 
@@ -90,41 +91,71 @@ def publish_pdfs(
     Chunks are taken in waves, in the order of their URLs. A wave writes its files first and the
     ledger last, so a stop costs at most that wave. Returns the unreadable chunks, which stay pending.
     """
-    SharedPath(spark, f"{destination}/pdfs").make_folder()
     ledger = Ledger(spark, ledger_folder or f"{destination}/ledger")
-    unreadable = []
-    for chunks in _in_waves(_unfinished_chunks(spark, listing, ledger), chunks_per_wave):
-        index = ChunkIndex.of(source.locate(chunks))
-        index.report_unreadable(f"{destination}/unreadable")
+    route = partial(files.route_files, papers=papers, category=category, keep_folders=save_locally)
+    chunks = _unfinished_chunks(spark, listing, ledger)
+    return unpack_chunks(chunks, source, route, f"{destination}/pdfs", destination, ledger, chunks_per_wave)
+
+
+@tidy
+def unpack_chunks(
+    chunks: DataFrame,
+    source: ChunkSource,
+    route: Callable[[DataFrame], DataFrame],
+    file_folder: str,
+    state_folder: str,
+    ledger: Ledger,
+    chunks_per_wave: int = CHUNKS_PER_WAVE,
+) -> DataFrame:
+    """The work of `publish_pdfs` on given chunks. `route` adds the `target` of each member to keep."""
+    spark, unreadable = chunks.sparkSession, []
+    SharedPath(spark, file_folder).make_folder()
+    for wave, archives in _in_waves(chunks, source, chunks_per_wave):
+        index = ChunkIndex.of(archives.locate(wave))
+        index.report_unreadable(f"{state_folder}/unreadable")
         unreadable.append(index.unreadable)
         if index.n_readable:
-            routed = files.route_files(index.pdfs, papers, category, keep_folders=save_locally)
-            steps = partial(_write_files, routed, source, destination), partial(ledger.next_lines, index.readable)
-            _, new_lines = side_by_side(spark, steps)
+            write = partial(_write_files, route(index.pdfs), archives, file_folder, state_folder)
+            _, new_lines = side_by_side(spark, [write, partial(ledger.next_lines, index.readable)])
             ledger.append(new_lines)
     return reduce(DataFrame.union, unreadable)
 
 
-def _in_waves(chunks: DataFrame, size: int) -> list[DataFrame]:
-    chunks, n_chunks = materialize_counting(chunks)
-    if n_chunks <= size:
-        return [chunks]
-    numbered = materialize(with_position(chunks, "chunk_url", "nth"))
-    return [numbered.where(f"nth > {done} AND nth <= {done + size}").drop("nth") for done in range(0, n_chunks, size)]
+def _in_waves(chunks: DataFrame, source: ChunkSource, size: int) -> Iterator[tuple[DataFrame, ChunkSource]]:
+    """Consecutive ranges of URLs, each with a source that reads no archives outside it."""
+    extent = {"n": "count(*)", "first_url": "min(chunk_url)", "last_url": "max(chunk_url)"}
+    chunks, whole = materialize_measuring(chunks, **extent)
+    source = source.between(whole["first_url"], whole["last_url"])
+    if whole["n"] <= size:
+        yield chunks, source
+        return
+    numbered, source = materialize(with_position(chunks, "chunk_url", "nth")), source.for_ranges(chunks)
+    for done in range(0, whole["n"], size):
+        wave, part = materialize_measuring(numbered.where(f"nth > {done} AND nth <= {done + size}"), **extent)
+        yield wave.drop("nth"), source.between(part["first_url"], part["last_url"])
 
 
-def _write_files(routed: DataFrame, source: ChunkSource, destination: str) -> None:
-    folder = SharedPath(routed.sparkSession, destination)
-    wanted, n_wanted = materialize_counting(files.wanted_members(routed, _extracted(routed.sparkSession, destination)))
+def _write_files(routed: DataFrame, source: ChunkSource, file_folder: str, state_folder: str) -> None:
+    spark = routed.sparkSession
+    wanted, n_wanted = materialize_counting(files.wanted_members(routed, _extracted(spark, state_folder)))
     if n_wanted:
-        with folder.temporary_folder() as staging:
-            extracted = extract_members(source.locate(wanted), f"{folder.uri}/pdfs", staging)
-            extracted.write.mode("append").parquet(f"{destination}/published")
+        with SharedPath(spark, state_folder).temporary_folder() as staging:
+            extracted = extract_members(source.locate(wanted), SharedPath(spark, file_folder).uri, staging)
+            extracted.write.mode("append").parquet(f"{state_folder}/published")
+
 
+def published_files(spark: SparkSession, destination: str, chunks: DataFrame | None = None) -> DataFrame:
+    """One row per file in a destination: its `target` path and its origin, and its size and checksum as read back.
 
-def published_files(spark: SparkSession, destination: str) -> DataFrame:
-    """One row per file in a destination: its `target` path there, its origin, size and checksum."""
-    return files.latest_issues(_extracted(spark, destination))
+    With `chunks`, only the files that came from those are read.
+    """
+    folder = f"{destination}/pdfs"
+    found = list_files(spark, folder).selectExpr("file_path AS target")
+    origins = files.latest_issues(_extracted(spark, destination)).select("target", "file_path", "chunk_url")
+    if chunks is not None:
+        found = found.join(origins.join(chunks, "chunk_url", "left_semi"), "target", "left_semi")
+    measured = checksums(found.toDF("file_path"), folder).withColumnRenamed("file_path", "target")
+    return measured.join(origins, "target", "left")
 
 
 def _extracted(spark: SparkSession, destination: str) -> DataFrame:
@@ -136,6 +167,7 @@ def pending_chunks(spark: SparkSession, listing: str, ledger_lines: DataFrame) -
     return mark_pending(chunk_manifest(read_listing(spark, listing)), ledger_lines)
 
 
+@tidy
 def record_done_chunks(
     spark: SparkSession, listing: str | DataFrame, source: ChunkSource, ledger_folder: str
 ) -> DataFrame:

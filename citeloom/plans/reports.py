@@ -20,7 +20,7 @@ def write_listing(spark: SparkSession, folder: str, output_folder: str, url_pref
 
     URLs start with the folder's path, or with `url_prefix` if it mirrors a store elsewhere.
     """
-    prefix = sql_literal((url_prefix or folder).rstrip("/"))
+    prefix = sql_literal((url_prefix or folder).removesuffix("/"))
     line = f"format_string('%s %12d  %s/%s', date_format(modified, 'yyyy-MM-dd HH:mm'), n_bytes, {prefix}, file_path)"
     lines = list_files(spark, folder).selectExpr(f"{line} AS line_text")
     write_lines(lines, output_folder)

@@ -5,14 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.feeds import ARXIV, INSPIRE, Feed
+from citeloom.feeds import ARXIV, Feed, inspire_feed
 from citeloom.functions.filenames import DEFAULT_CATEGORY, pdf_name
 from citeloom.functions.identifiers import eprint_id
+from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
 from citeloom.plans.harvest import harvest
+from citeloom.plans.mirror import SourceStore
 from citeloom.plans.pdfs import publish_pdfs, published_files
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.chunks import ChunkSource
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.ledger import Ledger
 from citeloom.sources.servers import PageSource
 
 
@@ -21,41 +24,48 @@ def sync_corpus(
     corpus_folder: str,
     arxiv_source: PageSource,
     inspire_source: PageSource,
-    listing: str | DataFrame,
+    listing: str | DataFrame | SourceStore,
     chunk_source: ChunkSource,
     destination: str,
     category: str = DEFAULT_CATEGORY,
+    arxiv_set: str | None = None,
+    inspire_set: str | None = None,
+    subjects: Subjects = THEORY_SUBJECTS,
 ) -> DataFrame:
     """Harvest both feeds into a corpus, created if absent, and then publish the pending PDFs.
 
-    The PDFs come last because the e-print table decides which new-style files are wanted. Finished
-    stages are noted in the corpus, so a restart goes on in the stage at which the run stopped.
+    The PDFs come last because the e-print table decides which new-style files are wanted. A
+    `SourceStore` in place of a listing is listed afresh just then. Finished stages are noted in
+    the corpus, so a restart goes on in the stage at which the run stopped.
 
     Returns one row per e-print: whether this run `added` it, how many catalogue papers name it
-    (`n_inspire`), and the `pdf_sha256` of its published file.
+    (`n_inspire`), and the `pdf_sha256` of the file that this run published for it.
     """
 
     def note(**notes: object) -> None:
         Corpus(spark, corpus_folder).begin(tables=()).commit(notes)
 
-    def update(feed: Feed, source: PageSource) -> None:
+    def update(feed: Feed, source: PageSource, set_spec: str | None) -> None:
         stage = f"sync_harvested_{feed.name}"
         if before.notes.get(stage) != since:
-            harvest(spark, corpus_folder, feed, source)
+            harvest(spark, corpus_folder, feed, source, set_spec)
             note(**{stage: since})
 
-    # A run is known by the version of the corpus that it started from.
-    before = Corpus(spark, corpus_folder)
-    since = before.notes.get("sync_since")
+    # A run is known by the version of the corpus and the line of the ledger that it started from.
+    before, ledger = Corpus(spark, corpus_folder), Ledger(spark, f"{destination}/ledger")
+    since, since_seq = before.notes.get("sync_since"), before.notes.get("sync_since_seq", 0)
     if since is None:
-        since = before.version
-        note(sync_since=since)
-    side_by_side(spark, [partial(update, ARXIV, arxiv_source), partial(update, INSPIRE, inspire_source)])
+        since, since_seq = before.version, ledger.last_seq()
+        note(sync_since=since, sync_since_seq=since_seq)
+    feeds = (ARXIV, arxiv_source, arxiv_set), (inspire_feed(subjects), inspire_source, inspire_set)
+    side_by_side(spark, [partial(update, *feed) for feed in feeds])
 
     corpus = Corpus(spark, corpus_folder)
+    if isinstance(listing, SourceStore):
+        listing = listing.list_afresh(spark, destination)
     publish_pdfs(spark, listing, chunk_source, corpus.table("arxiv_papers"), destination, category)
     note(sync_since=None)
-    return _summary(corpus, since, published_files(spark, destination))
+    return _summary(corpus, since, published_files(spark, destination, ledger.lines().where(f"seq > {since_seq}")))
 
 
 def _summary(corpus: Corpus, since: int, published: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.functions.filenames import DEFAULT_CATEGORY
+from citeloom.functions.filenames import DEFAULT_CATEGORY, inside_path
+from citeloom.functions.text import drop_prefix
 from citeloom.operators import files, listings
-from citeloom.plans import bundles, pdfs, reports
+from citeloom.plans import bundles, mirror, pdfs, reports, store
 from citeloom.queries import inputs
 from citeloom.runtime.scratch import materialize, new_folder
-from citeloom.runtime.skew import spread_join, widen
+from citeloom.runtime.skew import widen
+from citeloom.sources.folders import write_files
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.tables import read_table
 
@@ -94,7 +96,9 @@ FROM named
 def keep_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file of the working folder is of the category. Those that are go to a new folder."""
     folder, papers = inputs.working_folder(spark, data_dir), read_table(spark, data_dir, "arxiv_papers")
-    return pdfs.keep_category_files(spark, folder, papers, keep_only_in=new_folder(spark, "kept"))
+    classified = pdfs.keep_category_files(spark, folder, papers, keep_only_in=new_folder(spark, "kept"))
+    spelled = read_table(spark, data_dir, "pdf_files").select("file_path", inside_path("file_path").alias("found_at"))
+    return spelled.join(classified.withColumnRenamed("file_path", "found_at"), "found_at").drop("found_at")
 
 
 STAMPS_SQL = r"""
@@ -154,10 +158,36 @@ def bundle_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the archives written for the closed months, read back from them."""
     destination = new_folder(spark, "bundles")
     _bundle(spark, data_dir, destination, all_months=False)
+    return _archived_files(spark, destination)
+
+
+def _archived_files(spark: SparkSession, destination: str) -> DataFrame:
     members = bundles.bundle_members(spark, destination)
     return members.selectExpr("concat(month, '.tbz') AS archive_name", "file_path", "n_bytes", "sha256")
 
 
+def mirror_pdf_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of all monthly archives after one run from a store of the source archives to the bundles."""
+    source, destination = mirror.SourceStore(new_folder(spark, "source"), "s3://"), new_folder(spark, "bundles")
+    archives = read_table(spark, data_dir, "pdf_chunks").dropna().withColumnRenamed("tar_bytes", "file_bytes")
+    write_files(archives.withColumn("file_path", drop_prefix("chunk_url", source.url_prefix)), source.folder)
+    ledger = f"{inputs.destination_with_ledger(spark, data_dir)}/ledger"
+    working = inputs.working_folder(spark, data_dir)
+    mirror.mirror_months(spark, source, read_table(spark, data_dir, "arxiv_papers"), ledger, working, destination)
+    return _archived_files(spark, destination)
+
+
+def pdf_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published or bundled file of the own store still has its recorded size and checksum."""
+    recorded = read_table(spark, data_dir, "pdf_checksums")
+    return store.check_integrity(spark, inputs.own_store(spark, data_dir), recorded, new_folder(spark, "unreadable"))
+
+
+def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full text of every published or bundled PDF, and whether its stamp names the category."""
+    return store.extract_texts(spark, inputs.own_store(spark, data_dir), new_folder(spark, "texts"))
+
+
 MONTH_OUTCOMES_SQL = rf"""
 WITH {_MONTH_FILES_SQL}, months AS (
     SELECT DISTINCT regexp_extract(chunk_url, 'arXiv_pdf_([0-9]+)_[0-9]+\.tar$', 1) AS month FROM chunk_ledger
@@ -186,9 +216,8 @@ FROM store_listing WHERE store = 'own' AND ends_with(line_text, '.pdf')
 
 def pdf_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public URL and paper id for each PDF line of the own store's listing, also written as three lists."""
-    catalog = reports.write_pdf_catalog(spark, inputs.text_listing(spark, data_dir, "own"), new_folder(spark, "lists"))
-    numbered = spread_join(inputs.listing(spark, data_dir, "own"), catalog.distinct(), "line_text")
-    return numbered.select("line_no", "line_text", "url", "id")
+    reports.write_pdf_catalog(spark, inputs.text_listing(spark, data_dir, "own"), new_folder(spark, "lists"))
+    return listings.pdf_catalog(inputs.listing(spark, data_dir, "own"))
 
 
 STORAGE_USAGE_SQL = """

@@ -89,3 +89,10 @@ def working_folder(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "working")
     write_files(read_table(spark, data_dir, "pdf_files"), folder)
     return folder
+
+
+def own_store(spark: SparkSession, data_dir: str) -> str:
+    """A folder with the present objects of `store_objects` as files."""
+    folder = new_folder(spark, "store")
+    write_files(read_table(spark, data_dir, "store_objects").dropna().toDF("file_path", "file_bytes"), folder)
+    return folder

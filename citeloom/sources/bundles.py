@@ -29,7 +29,6 @@ BYTES_PER_TASK = 256 << 20
 
 _PART_SCHEMA = "month string, last_path string, uri string"
 _END_OF_TAR = bytes(2 * tarfile.BLOCKSIZE)
-_COPY_BYTES = 1 << 20
 
 
 def bundled_months(spark: SparkSession, destination: str) -> DataFrame:
@@ -63,11 +62,7 @@ def _compress(working_folder: str, staging: str, files: Iterator[dict]) -> Itera
 def _concatenate(destination: str, staging: str, all_parts: Iterator[dict]) -> None:
     for month, parts in groupby(all_parts, itemgetter("month")):
         with storage.whole_file(f"{destination}/{month}.tbz", staging) as archive:
-            lengths = []
-            for part in parts:
-                with storage.open_file(part["uri"]) as compressed:
-                    lengths.append(compressed.size())
-                    shutil.copyfileobj(compressed, archive, _COPY_BYTES)
+            lengths = storage.append_files(archive, (part["uri"] for part in parts))
             archive.write(bz2.compress(_END_OF_TAR))
             storage.write_bytes(f"{destination}/_parts/{month}.json", json.dumps(lengths).encode(), staging)
 
@@ -77,7 +72,7 @@ def _write_entry(entries: bz2.BZ2File, name: str, uri: str) -> None:
         header = tarfile.TarInfo(name)
         header.size = file.size()
         entries.write(header.tobuf(encoding="utf-8"))
-        shutil.copyfileobj(file, entries, _COPY_BYTES)
+        shutil.copyfileobj(file, entries, storage.COPY_BYTES)
         entries.write(bytes(-header.size % tarfile.BLOCKSIZE))
 
 

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.filenames import base_name
+from citeloom.functions.text import drop_prefix
 from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
+from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import deal_out, widen
 from citeloom.runtime.tasks import map_rows
 
@@ -32,6 +34,12 @@ class ChunkSource(Protocol):
     def locate(self, chunks: DataFrame) -> DataFrame:
         """Add either `tar_bytes` or `tar_uri` to rows with a unique `chunk_url`."""
 
+    def between(self, first_url: str, last_url: str) -> "ChunkSource":
+        """A source that need only serve this range of URLs."""
+
+    def for_ranges(self, chunks: DataFrame) -> "ChunkSource":
+        """A source of the given chunks in which a range of URLs costs no more than its share."""
+
 
 @dataclass(frozen=True)
 class ChunkTable:
@@ -47,22 +55,39 @@ class ChunkTable:
         absent = chunks.join(self.archives.select("chunk_url"), "chunk_url", "left_anti")
         return widen(self.archives, "chunk_url").join(chunks, "chunk_url").unionByName(absent, allowMissingColumns=True)
 
+    def between(self, first_url: str, last_url: str) -> "ChunkTable":
+        return ChunkTable(self.archives.where(F.col("chunk_url").between(first_url, last_url)))
+
+    def for_ranges(self, chunks: DataFrame) -> "ChunkTable":
+        """The archives are copied once in the order of their URLs, so that a scan of a range skips the others."""
+        needed = self.archives.join(chunks, "chunk_url", "left_semi")
+        return ChunkTable(materialize(needed.orderBy("chunk_url"), large_values=True))
+
 
 @dataclass(frozen=True)
 class ChunkFiles:
-    """Archives held as files: at their URLs, or under their base names in a `mirror` folder.
+    """Archives held as files: at their URLs, or in a `mirror` folder.
 
+    There they lie under what follows `url_prefix` in their URLs, or without one under their base names.
     They are read by ranges, so indexing touches only the headers and no archive has to fit in memory.
     """
 
     mirror: str | None = None
+    url_prefix: str | None = None
 
     def locate(self, chunks: DataFrame) -> DataFrame:
         uri = F.col("chunk_url")
         if self.mirror:
-            uri = F.concat(F.lit(SharedPath(chunks.sparkSession, self.mirror).uri + "/"), base_name(uri))
+            path = drop_prefix(uri, self.url_prefix) if self.url_prefix else base_name(uri)
+            uri = F.concat(F.lit(SharedPath(chunks.sparkSession, self.mirror).uri + "/"), path)
         return deal_out(chunks, "chunk_url").withColumn("tar_uri", uri)
 
+    def between(self, first_url: str, last_url: str) -> "ChunkFiles":
+        return self
+
+    def for_ranges(self, chunks: DataFrame) -> "ChunkFiles":
+        return self
+
 
 class UnreadableArchive(Exception):
     """The archive is `missing`, `not_a_tar` or `cut_off`."""

@@ -36,18 +36,24 @@ def stream_publish_pdfs(
 
 
 def stream_bundles(
-    spark: SparkSession, ledger: Watch, working_folder: str, destination: str, store_listing: DataFrame | None = None
+    spark: SparkSession,
+    ledger: Watch,
+    working_folder: str,
+    destination: str,
+    store_listing: DataFrame | None = None,
+    all_months: bool = False,
 ) -> StreamingQuery:
     """Watch a ledger and pack each month as soon as a later line closes it.
 
     The closing line may come in another batch than the month's own, so each batch is read
-    together with the lines before it.
+    together with the lines before it. `all_months`, for a download that has ended, packs a month
+    as soon as the ledger names it.
     """
 
     def bundle(new_lines: DataFrame, _: int) -> None:
         last_seq = new_lines.agg(F.max("seq")).first()[0]
         if last_seq is not None:
             lines = Ledger(spark, ledger.folder).lines().where(f"seq <= {last_seq}")
-            bundle_months(spark, lines, working_folder, destination, store_listing=store_listing)
+            bundle_months(spark, lines, working_folder, destination, all_months, store_listing)
 
     return ledger.start(ledger.read(spark, SCHEMAS["chunk_ledger"]), bundle)

@@ -3,6 +3,8 @@
 Everything is made up for the tests, and some XML and some archives are corrupted on purpose.
 """
 
+import bz2
+import hashlib
 import random
 from datetime import datetime, timedelta
 
@@ -24,7 +26,11 @@ MONTHS = ["9912", "0001", "001", "0002", "0704", "0705"]
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    return _Maker(seed).tables()
+    maker = _Maker(seed)
+    tables = maker.tables()
+    feeds = {row["harvest_id"]: row["feed"] for row in tables["oai_pages"]}
+    retries = [row for row in maker.responses() if row["feed"] == feeds[row["harvest_id"]]]
+    return tables | {"oai_retries": retries} | maker.store()
 
 
 class _Maker(random.Random):
@@ -216,6 +222,36 @@ class _Maker(random.Random):
             ],
         }
 
+    def pdf(self) -> bytes:
+        shown = [b"(arXiv:1  [hep-th]) Tj", b"(arXiv:2 [gr-qc]) Tj", b"( ) Tj"]
+        shown += [b"[(a\\(\\351 ) 20 (b)] TJ", b"<208041> Tj"]
+
+        def stream(height: int) -> bytes:
+            lines = self.some(lambda: self.choice(shown) + b" T*\n", 3)
+            return b"BT 12 TL 40 %d Td\n%bET" % (height, b"".join(lines))
+
+        whole = b.pdf(*self.some(lambda: [stream(300), stream(700)], 3), compressed=self.random() < 0.5)
+        return self.mostly(whole, whole[:-9], b"", b"<Error/>")
+
+    def store(self) -> dict[str, list]:
+        files = {(f"pdfs/{self.file_name()}", None): self.pdf() for _ in range(25)}
+        objects = {path: self.mostly(content, None, content + b"\n") for (path, _), content in files.items()}
+        for nth in range(9):
+            members = [(f"0704/{self.file_name()}", self.pdf()) for _ in range(5)]
+            members.append((members[0][0], self.pdf()))
+            plain = b.tar(("0704/", None), *members)
+            whole = bz2.compress(plain[:700]) + bz2.compress(plain[700:])
+            cut_off = b.tar(("a.pdf", bytes(900)))[:800]
+            damaged = [whole[:-5], whole + b"x", bz2.compress(cut_off), b"", bz2.compress(b"x")]
+            objects[f"compressed_pdfs/0704_{nth}.tbz"] = damaged[nth] if nth < len(damaged) else whole
+            files |= {(f"compressed_pdfs/0704_{nth}.tbz", name): content for name, content in members}
+        noted = [
+            (*file, self.mostly(len(content), 1), self.mostly(str, str.upper)(hashlib.sha256(content).hexdigest()))
+            for file, content in self.choices(list(files.items()), k=120)
+        ]
+        entries = [(entry_id, *entry) for entry_id, entry in zip(self.sample(range(999), 120), noted)]
+        return {"store_objects": list(objects.items()), "pdf_checksums": entries}
+
     def tables(self) -> dict[str, list]:
         pick = self.choice
         created = [None, "", "2007-13-01", "2007-04-02", "2007-05", "2008-03-31", "2008-04-01", "2008-05-01"]

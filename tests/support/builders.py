@@ -2,6 +2,7 @@
 
 import io
 import tarfile
+import zlib
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -129,5 +130,21 @@ def tar(*members: tuple[str, bytes | None]) -> bytes:
     return packed.getvalue()
 
 
+def pdf(*pages: list[bytes], compressed: bool = False) -> bytes:
+    """A PDF from the content streams of its pages, which are stored last page first."""
+    objects, kids = [], []
+    for streams in reversed(pages):
+        for stream in streams:
+            head, data = (b"/Filter /FlateDecode", zlib.compress(stream)) if compressed else (b"", stream)
+            objects.append(b"<< /Length %d %b >>\nstream\n%b\nendstream" % (len(data), head, data))
+        contents = b" ".join(b"%d 0 R" % (len(objects) - back) for back in reversed(range(len(streams))))
+        objects.append(b"<< /Type /Page /Contents [%b] >>" % contents)
+        kids.insert(0, b"%d 0 R" % len(objects))
+    objects.append(b"<< /Type /Pages /Kids [%b] >>" % b" ".join(kids))
+    objects.append(b"<< /Type /Catalog /Pages %d 0 R >>" % len(objects))
+    body = b"".join(b"%d 0 obj\n%b\nendobj\n" % numbered for numbered in enumerate(objects, 1))
+    return b"%%PDF-1.4\n%btrailer\n<< /Root %d 0 R >>\n%%%%EOF\n" % (body, len(objects))
+
+
 def files_in(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}

@@ -3,15 +3,17 @@
 Each public method of `ByHand` is named after a query and returns its rows.
 """
 
+import bz2
 import hashlib
 import io
 import re
 import tarfile
+import zlib
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, takewhile
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -59,6 +61,41 @@ def digest(content: bytes) -> tuple[int, str]:
     return len(content), hashlib.sha256(content).hexdigest()
 
 
+def whole_bzip2(packed: bytes) -> bytes:
+    stream = bz2.BZ2Decompressor()
+    plain = stream.decompress(packed)
+    if not stream.eof:
+        raise EOFError
+    return plain + (whole_bzip2(stream.unused_data) if stream.unused_data else b"")
+
+
+def pdf_pages(content: bytes) -> list[list[str]]:
+    """The lines of each page of a PDF that places and shows one line of text per line of its streams."""
+    if not content.startswith(b"%PDF-") or b"%%EOF" not in content:
+        return []
+    objects = dict(re.findall(rb"(?s)\n(\d+) 0 obj\n(.*?)\nendobj", content))
+
+    def named(key: bytes, text: bytes) -> list[bytes]:
+        return [objects[number] for number in re.findall(rb"(\d+) 0 R", text.partition(key)[2].partition(b">>")[0])]
+
+    def unescaped(literal: bytes) -> bytes:
+        return re.sub(rb"\\(?:([0-7]{3})|(.))", lambda found: found[2] or bytes([int(found[1], 8)]), literal)
+
+    def lines(page: bytes):
+        for holder in named(b"/Contents", page):
+            head, stream = re.split(rb"stream\r?\n", holder, maxsplit=1)
+            for line in (zlib.decompressobj().decompress(stream) if b"Flate" in head else stream).split(b"\n"):
+                if line.endswith(b" Td"):
+                    height = int(line.split()[-2])
+                elif re.search(rb" T[jJ]( T\*)?$", line):
+                    strings = re.findall(rb"\(((?:\\.|[^\\)])*)\)|<(\w*)>", line)
+                    shown = (unescaped(literal) + bytes.fromhex(digits.decode()) for literal, digits in strings)
+                    yield -height, " ".join(b"".join(shown).decode("cp1252").split())
+                    height -= 12
+
+    return [[text for _, text in sorted(lines(page)) if text] for page in named(b"/Kids", content)]
+
+
 def grouped(pairs) -> dict:
     groups = defaultdict(list)
     for key, value in pairs:
@@ -223,7 +260,10 @@ class _Tables:
 class _Feeds(_Tables):
     @cached_property
     def _log(self) -> list[dict]:
-        log = sorted(pq.read_table(self._folder / "oai_pages.parquet").to_pylist(), key=lambda row: row["page_id"])
+        return self._responses("oai_pages")
+
+    def _responses(self, table) -> list[dict]:
+        log = sorted(pq.read_table(self._folder / f"{table}.parquet").to_pylist(), key=lambda row: row["page_id"])
         for row in log:
             root = parse(row["body"]) if row["http_status"] == 200 else None
             row["token"] = first(texts(root, "ListRecords", "resumptionToken")) or None
@@ -274,8 +314,8 @@ class _Feeds(_Tables):
         return max(filter(None, stamps), default=EARLIEST[feed]).partition("T")[0]
 
     @staticmethod
-    def _walk(rows) -> list[tuple]:
-        steps, sent = [], [None]
+    def _walk(rows, opening=None) -> list[tuple]:
+        steps, sent = [], [opening]
         while not steps or steps[-1][1] == "more":
             attempts = [row for row in rows if row["sent_token"] == sent[-1]]
             answer = first(row for row in attempts if row["http_status"] != 503)
@@ -455,8 +495,8 @@ class _Feeds(_Tables):
 
 
 class _Changes(_Feeds):
-    def _due(self, feed) -> list:
-        start = self._start_day(feed)
+    def _due(self, feed, start=None) -> list:
+        start = start or self._start_day(feed)
         return [
             rows
             for rows in self._harvests.values()
@@ -471,12 +511,48 @@ class _Changes(_Feeds):
         for rows in self._due("inspire"):
             *earlier, (answer, state, _) = self._walk(rows)
             failure = answer["error"] or state
-            if failure in ("loop", "badResumptionToken"):
-                earlier = []
+            earlier = {"loop": [*earlier, (answer,)], "badResumptionToken": []}.get(failure, earlier)
             if failure not in ("done", "noRecordsMatch"):
                 window = rows[0]["harvest_id"], rows[0]["from_day"], rows[0]["until_day"]
                 yield *window, failure, len(earlier) + 1, earlier[-1][0]["token"] if earlier else None
 
+    def harvest_retry(self):
+        retries = grouped((row["harvest_id"], row) for row in self._responses("oai_retries"))
+
+        def is_complete(steps) -> bool:
+            return steps[-1][1] == "done" or steps[-1][0]["error"] == "noRecordsMatch"
+
+        def saved_token(steps):
+            if not is_complete(steps) and steps[-1][0]["error"] != "badResumptionToken":
+                return first(answer["token"] for answer, state, _ in reversed(steps) if state in ("more", "loop"))
+
+        def load(shelf, walks) -> Counter:
+            records = [(r, harvest) for harvest, steps in walks.items() for step in steps for r in step[0]["records"]]
+            return Counter(harvest for r, harvest in sorted(records, key=lambda pair: pair[0].place) if shelf.offer(r))
+
+        for feed in EARLIEST:
+            shelf, walks = self._shelf(feed), {rows[0]["harvest_id"]: self._walk(rows) for rows in self._due(feed)}
+            again = {h: self._walk(retries[h], saved_token(own)) for h, own in walks.items() if not is_complete(own)}
+            n_first, n_second = load(shelf, walks), load(shelf, again)
+            for harvest, steps in walks.items():
+                second = again.get(harvest)
+                outcome = "complete" if not second else "closed" if is_complete(second) else "open"
+                states = steps[-1][1], second and second[-1][1]
+                yield harvest, feed, saved_token(steps), *states, outcome, n_first[harvest], n_second[harvest]
+
+    def live_harvest(self):
+        for feed, start in EARLIEST.items():
+            resumed = [row["page_id"] for row in self._log if row["feed"] == feed and row["sent_token"] is not None]
+            walks = [[answer for answer, *_ in self._walk(rows)] for rows in self._due(feed, start)]
+            shelf, early = Shelf(feed, {}, Counter(), defaultdict(list)), []
+            for answers in walks if resumed else ():
+                stall = resumed[(len(resumed) - 1) // 2]
+                early += takewhile(lambda answer: answer["page_id"] is None or answer["page_id"] < stall, answers)
+            seen = set(shelf.offer_all(record for answer in early for record in answer["records"]).papers)
+            shelf.offer_all(record for answers in walks for answer in answers for record in answer["records"])
+            for paper in shelf.papers:
+                yield feed, paper, paper in seen, shelf.n_authors[paper], len(shelf.references[paper])
+
     def set_aside_records(self):
         for row in self._log:
             if row["feed"] in EARLIEST and row["state"] == "corrupt":
@@ -648,6 +724,52 @@ class _Files(_Changes):
         new_lines = enumerate(self._newly_finished(), max((seq for seq, _ in lines), default=0) + 1)
         return [(*line, False) for line in lines] + [(*line, True) for line in new_lines]
 
+    def mirror_pdf_months(self):
+        finished = {url for _, url in self._rows("chunk_ledger")}
+        files = {path: digest(content) for path, content, _ in self._rows("pdf_files")}
+        files |= {row[2]: row[3:5] for row in self.route_files() if row[-1] and row[0] not in finished}
+        months = {url.split("_")[-2] for url in finished | set(self._archives)}
+        for path, measured in files.items():
+            if (named := re.fullmatch(r"([0-9]+)/[^./][^/]*\.pdf", path)) and named[1] in months:
+                yield f"{named[1]}.tbz", path, *measured
+
+    @cached_property
+    def _store(self) -> tuple[dict, set]:
+        """The contents of the files by object and member, and the unreadable bundles."""
+        files, unreadable = {}, set()
+        for path, content in self._rows("store_objects"):
+            if content is not None and not path.endswith(".tbz"):
+                files[path, None] = content
+            elif content is not None:
+                try:
+                    with tarfile.open(fileobj=io.BytesIO(whole_bzip2(content)), mode="r:") as bundle:
+                        files |= {(path, m.name): bundle.extractfile(m).read() for m in bundle if m.isfile()}
+                except (OSError, EOFError, tarfile.TarError):
+                    unreadable.add(path)
+        return files, unreadable
+
+    def pdf_integrity(self):
+        files, unreadable = self._store
+        noted = {row[1:3]: (row[3], row[4].lower()) for row in sorted(self._rows("pdf_checksums"))}
+        for file in {*files, *noted}:
+            found = digest(files[file]) if file in files else (None, None)
+            states = {
+                "unreadable": file[0] in unreadable,
+                "missing": file not in files,
+                "unrecorded": file not in noted,
+                "ok": found == noted.get(file),
+            }
+            yield *file, *found, first((state for state, applies in states.items() if applies), "changed")
+
+    def extract_pdf_text(self):
+        for (path, member), content in self._store[0].items():
+            if (member or path).endswith(".pdf"):
+                pages = pdf_pages(content)
+                lines = [line for page in pages for line in page]
+                stamp = first((line for line in lines if re.search(r"(?a)\barXiv:", line)), "")
+                text = "\n".join(lines) if pages else None
+                yield path, member, len(pages) or None, text, bool(re.search(r"(?a)\bhep-th\b", stamp))
+
     def sync_corpus(self):
         eprints = self._harvested("arxiv")
         named = Counter(bare(row[1]) for row in self._harvested("inspire").papers.values())

@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 from citeloom.operators.listings import storage_usage
 from citeloom.plans import pdfs, sync
 from citeloom.plans.bundles import bundle_months, bundle_sizes
+from citeloom.plans.mirror import SourceStore, mirror_months
 from citeloom.plans.reports import write_listing, write_pdf_catalog
-from citeloom.sources.chunks import ChunkFiles
+from citeloom.plans.store import extract_texts
+from citeloom.sources.chunks import ChunkFiles, ChunkTable
 from citeloom.sources.folders import read_listing
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.servers import LoggedPages
@@ -92,7 +94,44 @@ def test_restarted_sync_does_not_harvest_again(spark, tmp_path):
         sync.sync_corpus(spark, corpus, log, log, str(tmp_path / "no listing yet"), chunks, str(store))
     (paper,) = sync.sync_corpus(spark, corpus, None, None, listing, chunks, str(store)).collect()
     assert (paper.id, paper.added) == ("0704.0009", True)
-    assert b.files_in(store / "pdfs") == {"0704.0009.pdf": b"new"}
+    assert b.files_in(store / "pdfs") == {"0704.0009.pdf": b"new"} and paper.pdf_sha256
+
+    (tmp_path / "mirror" / "arXiv_pdf_0704_002.tar").write_bytes(b.tar(("0704/hep-th1.pdf", b"listed afresh")))
+    source = SourceStore(str(tmp_path / "mirror"), b.chunk_url("0704").rpartition("/")[0])
+    (paper,) = sync.sync_corpus(spark, corpus, log, log, source, source.chunks, str(store)).collect()
+    assert (paper.added, paper.pdf_sha256) == (False, None) and (store / "pdfs" / "hep-th1.pdf").exists()
+
+
+def test_waves_read_only_their_range_of_a_chunk_table_and_damage_shows_afterwards(spark, tmp_path, papers):
+    archives = {b.chunk_url("9901", number): b.tar((f"9901/hep-th{number}.pdf", b"whole")) for number in range(3)}
+    listing, table = mirror(tmp_path, archives)[0], ChunkTable(b.frame(spark, "pdf_chunks", archives.items()))
+    waves = pdfs._in_waves(table.archives.select("chunk_url"), table, 2)
+    assert [source.archives.count() for _, source in waves] == [2, 1]
+
+    pdfs.publish_pdfs(spark, listing, table, papers, str(tmp_path / "store"), chunks_per_wave=2)
+    (tmp_path / "store" / "pdfs" / "hep-th0.pdf").unlink()
+    (tmp_path / "store" / "pdfs" / "hep-th1.pdf").write_bytes(b"cut")
+    found = pdfs.published_files(spark, str(tmp_path / "store")).select("target", "n_bytes")
+    assert_same_rows(found, [("hep-th1.pdf", 3), ("hep-th2.pdf", 5)])
+
+
+def test_a_stopped_mirror_run_ends_with_every_month_packed(spark, tmp_path, papers):
+    chunks = {"pdf/arXiv_pdf_9901_1.tar": b.tar(("9901/hep-th1.pdf", b"new")), "pdf/arXiv_pdf_9902_1.tar": b"<Error/>"}
+    source, working = SourceStore(write(tmp_path / "source", chunks)), write(tmp_path / "work", {"9901/a.pdf": b"a"})
+    arguments = spark, source, papers, str(tmp_path / "ledger"), working, str(tmp_path / "bundles")
+    with stopped_at(Ledger, "append", tmp_path, afterwards=True):
+        mirror_months(*arguments)
+    assert [row.problem for row in mirror_months(*arguments).collect()] == ["not_a_tar"]
+    assert_same_rows(bundle_sizes(spark, str(tmp_path / "bundles")), [("9901", 2, 4)])
+
+
+def test_text_is_read_in_page_order_whatever_the_order_of_drawing(spark, tmp_path):
+    drawn = b"q 1 0 0 1 0 -50 cm BT 1 0 0 1 90 100 Tm (right\\n) Tj ET Q "
+    drawn += b"BT 10 50 Td (left (a) ) Tj 0 20 TD <74 6f7> Tj ET"
+    files = {"pdfs/a.pdf": b.pdf([drawn], [], [b"BT 9 TL (one) ' [(tw) -300 (o)] ' ET"]), "compressed_pdfs/1.tbz": b"x"}
+    texts = extract_texts(spark, write(tmp_path / "store", files), str(tmp_path / "out"))
+    assert_same_rows(texts, [("pdfs/a.pdf", None, 3, "top\nleft (a) right\none\ntwo", False)])
+    assert spark.read.parquet(str(tmp_path / "out" / "unreadable")).first().object_path == "compressed_pdfs/1.tbz"
 
 
 def test_keeping_a_category_copies_its_files_and_changes_no_input(spark, tmp_path, papers):
