@@ -143,7 +143,8 @@ def _notice_prefixes(search: Search, rank: dict[str, int]) -> pa.Table:
         whole = {"notice": number, "label": notice.label, "needed": needed, "notice_tokens": tokens, "naming": naming}
         rows += [whole | {"token": tokens[place], "notice_place": place} for place in range(len(tokens) - needed + 1)]
     types = dict.fromkeys(("token", "notice_place", "notice", "needed"), pa.int32()) | {"label": pa.string()}
-    return pa.Table.from_pylist(rows, pa.schema(types | dict.fromkeys(("notice_tokens", "naming"), pa.list_(pa.int32()))))
+    types |= dict.fromkeys(("notice_tokens", "naming"), pa.list_(pa.int32()))
+    return pa.Table.from_pylist(rows, pa.schema(types))
 
 
 def _scan_texts(texts: pa.StringArray, search: Search) -> pa.StructArray:

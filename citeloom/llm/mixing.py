@@ -88,7 +88,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: in
         rest = f"{float(budget * totals['size'])!r}D - sum(IF({full}, most, 0))"
         (raised,) = sources.selectExpr(f"try_divide({rest}, sum(IF({full}, 0, weight)))").first()
         if raised is None or raised <= per_weight:
-            return sources.selectExpr("origin", "n_docs", "source_size", f"least(weight * {per_weight!r}D, most) target")
+            target = f"least(weight * {per_weight!r}D, most) AS target"
+            return sources.selectExpr("origin", "n_docs", "source_size", target)
         per_weight = raised
 
 

@@ -44,7 +44,7 @@ NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    Notice("mpl-2.0", "mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    Notice("mpl-2.0", "mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Notice("gpl", "gnu general", "This work is licensed under the GNU General Public License."),
     Notice("gpl", "gnu general", _FREE_SOFTWARE.format("General")),
     Notice("lgpl", "gnu lesser", _FREE_SOFTWARE.format("Lesser General")),

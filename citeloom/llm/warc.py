@@ -136,9 +136,9 @@ def _identified(pages: DataFrame) -> DataFrame:
         uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
     payload = F.coalesce("html", F.lit("")).cast("binary")
     name = F.md5(F.to_json(F.struct("page_id", "uri", "digest")))
-    return pages.select(
-        "page_id", uri.alias("uri"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
-    ).withColumn("record_id", F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"))
+    record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    hashed = pages.select("page_id", uri.alias("uri"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    return hashed.withColumn("record_id", record_id)
 
 
 def _headers(is_revisit: Column, captured_at: datetime) -> Column:

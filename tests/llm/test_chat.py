@@ -14,19 +14,18 @@ from tests.support.sessions import assert_same_rows
 RECORDS = "conv_id bigint, turn bigint, record string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
+JOINED = [("user", "Q\n\nR"), ("assistant", "A")]
+PARTS = [{"text": "Q"}, {"text": "R"}]
 
 RECORDS_AND_TURNS = [
     ({"prompt": "Q", "completion": "A"}, EXCHANGE),
     ({"completion": None, "prompt": "Q"}, [("user", "Q"), ("assistant", "")]),
     ({"question": "Q", "answer": 42, "meta": {"tags": ["x"]}}, [("user", "Q"), ("assistant", "42")]),
     ({"instruction": "Q", "input": "", "output": "A"}, EXCHANGE),
-    ({"system": "S", "instruction": "Q", "input": "I", "output": "A"}, [("system", "S"), ("user", "Q\n\nI"), EXCHANGE[1]]),
+    ({"system": "S", "instruction": "Q", "input": "R", "output": "A"}, [("system", "S"), *JOINED]),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
     ({"prompt": "unused", "messages": [{"role": "tool", "content": '["x"]'}]}, [("tool", '["x"]')]),
-    (
-        {"messages": [{"role": "user", "content": [{"text": "Q"}, {"text": "R"}]}, {"role": "assistant", "content": "A"}]},
-        [("user", "Q\n\nR"), EXCHANGE[1]],
-    ),
+    ({"messages": [{"role": "user", "content": PARTS}, {"role": "assistant", "content": "A"}]}, JOINED),
     ({"messages": []}, []),
     ({"title": "no chat"}, []),
 ]
@@ -84,7 +83,8 @@ def test_hostile_texts_and_long_conversations_are_read_back_exactly(spark):
 
     def row(conv_id: int | None) -> tuple:
         turn = rng.choice([None, 3, rng.randrange(-40, 40), rng.randrange(10**12)])
-        return conv_id, turn, rng.choice(["user", "assistant", "assistant", None, text()]), rng.choice([None, text(), text()])
+        role = rng.choice(["user", "assistant", "assistant", None, text()])
+        return conv_id, turn, role, rng.choice([None, text(), text()])
 
     rows = [row(rng.choice([0, None, rng.randrange(1, 90)])) for _ in range(900)]
     rows += [*rows[:30], (100, 0, "assistant", "long \\ </s> " * 50_000)]
@@ -101,8 +101,9 @@ def test_hostile_texts_and_long_conversations_are_read_back_exactly(spark):
 
 
 def test_the_mask_covers_the_assistant_text_alone(spark):
-    turns = spark.createDataFrame([(1, 1, "assistant", "é[E]"), (1, 0, "user", "Q")], TURNS).selectExpr("*", "0 position")
-    (formatted,) = format_conversations(turns, Template("[B]", "[:]", "[E]", ())).collect()
+    turns = spark.createDataFrame([(1, 1, "assistant", "é[E]"), (1, 0, "user", "Q")], TURNS)
+    template = Template("[B]", "[:]", "[E]", reserved=())
+    (formatted,) = format_conversations(turns.selectExpr("*", "0 AS position"), template).collect()
     assert formatted.text == "[B]user[:]Q[E][B]assistant[:]é[\\~E][E]" and formatted.whole
     assert [formatted.text[start:end] for start, end in formatted.loss_spans] == ["é[\\~E]"]
 

@@ -22,7 +22,7 @@ def brute_force(rows: list[tuple], query_ids, k: int = 5) -> list[tuple]:
 
 def recall(found: list, expected: list[tuple]) -> float:
     scores = {(row.query_id, row.vec_id): row.score for row in found}
-    hits = [scores.get((query_id, vec_id)) == pytest.approx(score, abs=1e-12) for query_id, _, vec_id, score in expected]
+    hits = [scores.get((asker, vec_id)) == pytest.approx(score, abs=1e-12) for asker, _, vec_id, score in expected]
     assert len(found) == len(expected)
     return np.mean(hits)
 

@@ -32,7 +32,8 @@ def test_hot_passages_are_judged_exactly_in_slices(spark, window, windows_per_sl
 
     docs = documents(spark, rows, clashing=True)
     result = remove_repeated_passages(docs, window, windows_per_slice).collect()
-    assert_same_rows([(row.doc_id, row.n_words, words_of(row.text)) for row in result], by_hand.kept_words(rows, window))
+    kept = [(row.doc_id, row.n_words, words_of(row.text)) for row in result]
+    assert_same_rows(kept, by_hand.kept_words(rows, window))
     assert all(row.n_removed == row.n_words - len(words_of(row.text)) for row in result)
     assert_carried(result)
 
