@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.arrays import over_texts, raw_bytes, split_words, structs
@@ -54,6 +54,7 @@ def fit_quality_model(
 ) -> Forest:
     """Learn `quality` (1: good, 0: bad) from at most `max_examples` labelled documents, chosen by a hash of their id.
 
+    The trees learn only from what they will have to judge, the documents that pass the fixed rules.
     Labels that are null or belong to no document are ignored, and of several for one id the worst
     counts. Without any, the model gives every document a score of one half.
     """
@@ -76,8 +77,9 @@ def fit_quality_model(
         .select("good", "statistics.*")
         .toArrow()
     )
-    features = _features({name: examples[name].to_numpy() for name in STATISTICS})
-    return fit_forest(features, examples["good"].to_numpy(), np.array([trend for *_, trend in FEATURES]), settings)
+    statistics = {name: examples[name].to_numpy() for name in STATISTICS}
+    passing, trends = ~_fails_base(statistics), np.array([trend for *_, trend in FEATURES])
+    return fit_forest(_features(statistics)[passing], examples["good"].to_numpy()[passing], trends, settings)
 
 
 def assess_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
@@ -89,17 +91,22 @@ def assess_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Da
 
     `base_failed` marks fewer than ten words, as in a null or empty text, or over a fifth of them
     repeated. Any other row is `kept` if it scores at least `min_score`. Each row is judged by its
-    text alone, whatever its id, and repeated rows stay repeated.
+    whole text alone, whatever its length and id. Repeated rows stay repeated and an empty table
+    stays empty. Other columns are carried along, unless a result has their name.
     """
     carried = Carried(widen(docs))
     assessed = over_texts(partial(_assess, model=model), f"struct<{_STATISTICS_FIELDS}, score: double>")
     found = {name: F.col("assessed")[name] for name in (*STATISTICS, "score")}
-    n_words = found["n_words"]
-    base_failed = (n_words < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+    base_failed = _fails_base(found)
     kept = ~base_failed & (found["score"] >= min_score)
     return carried.restore(carried.rows.withColumn("assessed", assessed), **found, base_failed=base_failed, kept=kept)
 
 
+def _fails_base[Values: (Column, np.ndarray)](statistics: dict[str, Values]) -> Values:
+    n_words = statistics["n_words"]
+    return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+
+
 def _assess(texts: pa.StringArray, model: Forest) -> pa.StructArray:
     statistics = _statistics(texts)
     return structs(**statistics, score=model.probability(_features(statistics)))
