@@ -71,7 +71,7 @@ def format_conversations(
 
     A conversation of up to `turns_per_part` turns is one row, marked as `whole`. A longer one is
     formatted by many tasks, in rows of at most that many turns, whose texts follow each other in the
-    order of `part`.
+    order of `part`. A turn is never cut. An empty table stays empty, and other columns are left out.
     """
     head = F.concat(F.lit(template.begin), template.escape("role"), F.lit(template.separator))
     marked = _in_parts(turns, turns_per_part).withColumns({"head": head, "body": template.escape("text")})

@@ -62,8 +62,8 @@ def scan_licenses(docs: DataFrame, search: Search = Search()) -> DataFrame:
     matched notices whose naming words are in the block. Both are sorted and joined by commas.
     `score` is the highest containment among those notices, or 0.
 
-    A null text has no words. Each row is scanned on its own, whatever its id, and repeated rows
-    stay repeated. Other columns are left out.
+    A null text has no words. Each row is scanned whole and on its own, whatever its length and id.
+    Repeated rows stay repeated, an empty table stays empty, and other columns are left out.
     """
     scanned = _scan(docs, search)
     matched = (

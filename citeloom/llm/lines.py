@@ -19,7 +19,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     A text with fewer lines than a window is unchanged; a null text stays null and has no lines.
     Rows equal in id and text count as one document. Other rows that share an id are ordered by
-    the hash of their text.
+    the hash of their text. Texts of any length are read whole, and an empty table stays empty.
+    Other columns are carried along, unless a result has their name.
     """
     carried, removed = Carried(docs), or_none("spans")
     rest = F.array_join(outside(_lines(), removed), "\n")

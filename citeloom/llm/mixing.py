@@ -40,6 +40,7 @@ def mixing_plan(
     and `weight`. A target stops at `max_copies` times its source, and the others share the excess.
     Null is a source like any other. A source without a positive weight and a row without words,
     such as a null text, are not taken. Rows equal in id, source and text get the same copies.
+    A document is never cut, however long. An empty table stays empty, and other columns are left out.
 
     The result depends on the rows, `seed` and `fan_in`, the number of documents that meet in a
     node of the tree, and not on partitions or retries.
@@ -55,7 +56,10 @@ def mixing_plan(
 def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: float = 1.5, max_copies: int = 2, seed: int = 0, fan_in: int = 4096
 ) -> DataFrame:
-    """Each row as often as `mixing_plan` takes it, numbered by `copy` from 0 and scattered within its partition."""
+    """Each row as often as `mixing_plan` takes it, numbered by `copy` from 0 and scattered within its partition.
+
+    Other columns are carried along, except one named `copy`.
+    """
     carried, sizes = Carried(docs), _sizes(docs)
     rows = carried.rows.withColumn("origin", F.struct(carried["source"].alias("source")))
     copies = _copies(sizes, _targets(sizes, weights, budget, max_copies), seed, fan_in)

@@ -3,7 +3,8 @@
 Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are. Both
 tables have the columns `vec_id` and `embedding`. Rows with a null id and vectors that are null, zero
 or hold null or non-finite components take no part. Of several vectors under one id the least counts,
-and vectors are only compared with those of their own length.
+and vectors are only compared with those of their own length. Other columns are ignored, and if
+either table is empty there are no neighbours.
 """
 
 from dataclasses import dataclass

@@ -56,7 +56,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, settings: Packing = Packing(
     lies at `offset` in the sequence `sequence_id`, which has no gaps. Each id is in exactly one piece.
 
     Every input row is a document of its own, also with a null or repeated `doc_id`; `row_id` tells
-    them apart. Row and sequence ids are unique but not consecutive. Other columns are left out.
+    them apart. Row and sequence ids are unique but not consecutive. A long document fills as many
+    sequences as it needs. An empty table gives no pieces, and other columns are left out.
     """
     schema = from_arrow_schema(_PIECES)
     texts = widen(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))

@@ -46,7 +46,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     """For each row its `doc_id`, its `fingerprint` and `component_id`, the least id that links lead to.
 
     Fingerprints link if they differ in at most `radius` bits, so all null and empty texts form one
-    group. Repeated rows stay repeated. `component_id` is null if all ids of the group are.
+    group. Repeated rows stay repeated. `component_id` is null if all ids of the group are. Texts of
+    any length are read whole, an empty table stays empty, and other columns are left out.
     """
     members = _grouped(docs, shingle_words, radius)
     named = members.groupBy("group").agg(F.expr("min(document.doc_id) AS component_id"))
@@ -57,6 +58,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     """Exactly one row of each group of `near_copy_groups`: that with the least `doc_id`, null last.
 
     Among rows that share this id the hash of the text decides, and then the other columns' hash.
+    All columns come back unchanged, whatever their names.
     """
     order = "struct(document.doc_id IS NULL AS last, document)"
     firsts = _grouped(docs, shingle_words, radius).groupBy("group").agg(F.expr(f"min({order}).document AS document"))

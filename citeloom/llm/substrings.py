@@ -41,6 +41,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, windows_per_slic
 
     Texts shorter than a window are unchanged; a null text stays null. Rows that share an id remove
     nothing from each other. A row with a null id neither loses words nor costs another any.
+    Texts of any length are read whole, and an empty table stays empty. Other columns are carried
+    along, unless a result has their name; without any, the texts are shuffled once and not twice.
     """
     carried = Carried(docs)
     runs = _packed(carried.with_findings(_shared_runs(docs, window, windows_per_slice)), window)

@@ -45,7 +45,7 @@ def page_chunks(
     Of equal payloads of at least `min_revisit_bytes`, that with the least `page_id` (null last) is
     a response, and the others are revisits without payload that refer to it. A null `html` is
     empty, and a null `url` or `page_id` leaves out its header. Rows equal in all three columns give
-    equal records. Other columns are ignored.
+    equal records, and an empty table none. Other columns are ignored.
     """
     records = _identified(widen(pages.select("page_id", "url", "html")))
     originals = materialize(
