@@ -1,4 +1,7 @@
-"""Each operator with its production settings, as a function ``(spark, data_dir)`` over a folder of Parquet tables."""
+"""Each operator with its production settings, as a function ``(spark, data_dir)`` over a folder of Parquet tables.
+
+A ``*_SQL`` constant states the result of the query below it in DuckDB's SQL.
+"""
 
 from datetime import UTC, datetime
 
@@ -39,6 +42,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       CASE WHEN payload_bytes >= 100 AND first < page_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN record_type = 'revisit' THEN first END AS refers_to
+FROM payloads
+"""
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all `pages` to web archives, with repeated payloads as revisits, and tell what the archives hold."""
     chunks = warc.page_chunks(read_table(spark, data_dir, "pages"), datetime.now(UTC))
@@ -53,6 +68,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries)
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM (SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS later FROM windows)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and the digest of the rest."""
     kept_sha256 = F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256")
@@ -71,6 +103,26 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+REPEATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents)
+), windows AS (
+    SELECT *, line || chr(10) || lead(line, 1) OVER onward || chr(10) || lead(line, 2) OVER onward AS three
+    FROM lines WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+), ranked AS (
+    SELECT *, regexp_matches(coalesce(three, ''), '[^\x20\x09-\x0D]')
+              AND row_number() OVER (PARTITION BY three ORDER BY doc_id, place) > 1 AS later
+    FROM windows
+), judged AS (
+    SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS removed FROM ranked
+)
+SELECT doc_id, count(line) AS n_lines, count(*) FILTER (removed) AS n_removed,
+       IF(n_lines > 0, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), ''), NULL) AS text
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the three-line runs that occurred before, and how many lines that cost."""
     return lines.remove_repeated_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
