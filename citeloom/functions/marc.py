@@ -17,16 +17,21 @@ SCHEMA = (
     "datafield array<struct<_tag string, subfield array<struct<_code string, _VALUE string>>>>"
 )
 
-_VALUE_START = r"""<(?:[\w.-]++:)?(?:sub|control)field(?:\s(?:[^"'<>/]++|"[^"]*+"|'[^']*+')*+)?(>)"""
+# The end of the start tag of a subfield or control field whose text may be blank or begin with `>`.
+_DELICATE_VALUE = r"""field(?<=[bl]field)\s(?:[^"'<>/]++|"[^"<]*+"|'[^'<]*+')*+(>)(?=\s++(?:<|&#)|>|&gt;|&#|<[!?])"""
 
 
 def with_marked_values(text: str) -> str:
-    """The XML with a second `>` at the start of every value, since `from_xml` drops those of only white space."""
-    return xml.replace_all(text, f"{_VALUE_START}|{xml.CDATA}", "$0$1")
+    """The XML with a `>` before each value of only white space, which `from_xml` would drop.
+
+    Values that begin with `>` get one too, so a leading `>` is always a mark.
+    """
+    marked = xml.replace_all(text, rf"<(?:[^\s<>:]++:)?(?:sub|control){_DELICATE_VALUE}|{xml.NOT_MARKUP}", "$0$1")
+    return f"IF({text} RLIKE {sql_literal(_DELICATE_VALUE)}, {marked}, {text})"
 
 
 def _text(element: str) -> str:
-    return f"coalesce(substr({element}._VALUE, 2), '')"
+    return f"coalesce(IF(startswith({element}._VALUE, '>'), substr({element}._VALUE, 2), {element}._VALUE), '')"
 
 
 def record_id() -> str:

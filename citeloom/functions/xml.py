@@ -6,10 +6,13 @@ from citeloom.functions.text import sql_literal
 
 _OPTIONS = "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_raw')"
 
-CDATA = r"(?><!\[CDATA\[.*?]]>)"
+_CDATA = r"(?><!\[CDATA\[.*?]]>)"
 _COMMENT = r"(?><!--.*?--)>"
 _INSTRUCTION = r"(?><\?(?!(?i:xml)[\s?])[\p{L}_].*?\?>)"
 
+# The parts of a document in which a `<` opens no tag.
+NOT_MARKUP = f"{_CDATA}|{_COMMENT}|{_INSTRUCTION}"
+
 # What may follow the root element, and what may precede it.
 _MISC = rf"(?:\s|{_COMMENT}|{_INSTRUCTION})*+"
 _PROLOG = rf"(?:<\?xml\s[^>]*+>)?+{_MISC}(?><!DOCTYPE[^\[>]*+(?:\[.*?]\s*)?>{_MISC})?+"
@@ -29,9 +32,11 @@ def parsed_root(text: str, schema: str, prepare: Callable[[str], str] = str) ->
     and only if the parser finds it among the root's children does the root reach to the end.
     `prepare` may rewrite the text for the parser.
     """
-    marked = replace_all(text, rf"</[^<>]*+>{_MISC}\z", f"<{_LAST_CHILD}>1</{_LAST_CHILD}>$0")
-    is_interrupted = rf"{text} RLIKE r'<(?:!--|\?(?!xml\s))'"
-    prepared = prepare(f"IF({is_interrupted}, {_with_joined_text(marked)}, {marked})")
+    child, tail = f"<{_LAST_CHILD}>1</{_LAST_CHILD}>", f"substring_index({text}, '</', -1)"
+    before_tail = f"overlay(binary({text}), binary('{child}'), octet_length({text}) - octet_length({tail}) - 1, 0)"
+    plain = prepare(rf"IF({tail} RLIKE r'\A[^<>]*+>\s*+\z', string({before_tail}), {text})")
+    commented = _with_joined_text(replace_all(prepare(text), rf"</[^<>]*+>{_MISC}\z", f"{child}$0"))
+    prepared = rf"IF(contains({text}, '<!--') OR {text} RLIKE r'<\?(?!xml\s)', {commented}, {plain})"
     parsed = f"from_xml({prepared}, '{schema}, {_LAST_CHILD} string, _raw string', {_OPTIONS})"
     is_empty_element = sql_literal(rf"(?s)\A\x{{FEFF}}?{_PROLOG}<[^<]*/>{_MISC}\z")
     reaches_the_end = f"(r.{_LAST_CHILD} IS NOT NULL OR {text} RLIKE {is_empty_element})"
@@ -40,14 +45,19 @@ def parsed_root(text: str, schema: str, prepare: Callable[[str], str] = str) ->
 
 def _has_other_fault(text: str) -> str:
     """Whether a text has a fault that the parser accepts: a noncharacter, or a tag prefix declared nowhere."""
-    prefixed = sql_literal(rf"(?s)<(?:([^\s<>:/!?]++):|(?>!\[CDATA\[.*?]]>|!--.*?-->|\?.*?\?>))")
-    prefixes = f"array_except(regexp_extract_all({text}, {prefixed}), array('', 'xml'))"
     declared = rf"regexp_extract_all({text}, r'xmlns:([^\s=]++)\s*+=')"
+
+    def has_undeclared(prefix_pattern: str) -> str:
+        used = f"array_except(regexp_extract_all({text}, {sql_literal(prefix_pattern)}), array('', 'xml'))"
+        return f"exists({used}, prefix -> NOT array_contains({declared}, prefix))"
+
+    # Looking back from each colon is quick, but it also finds what only looks like a tag.
+    seemingly, really = map(has_undeclared, (r":(?<=<([\w.-]{1,32}):)", rf"(?s)<([\w.-]++):|{NOT_MARKUP}"))
     noncharacters = " OR ".join(f"contains({text}, '{character}')" for character in "\ufffe\uffff")
-    return f"({noncharacters} OR exists({prefixes}, prefix -> NOT array_contains({declared}, prefix)))"
+    return f"({noncharacters} OR ({seemingly} AND {really}))"
 
 
 def _with_joined_text(text: str) -> str:
     """The XML with an empty CDATA section for each comment and instruction, which would cut a value in two."""
-    kept = rf"(\A\x{{FEFF}}?{_PROLOG}<[^<]*+|{CDATA})"
+    kept = rf"(\A\x{{FEFF}}?{_PROLOG}<[^<]*+|{_CDATA})"
     return replace_all(text, f"{kept}|{_COMMENT}|{_INSTRUCTION}", "$1<![CDATA[]]>")

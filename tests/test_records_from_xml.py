@@ -107,6 +107,10 @@ def test_values_keep_their_text_however_it_is_written(spark):
         "<![CDATA[ ]]>": " ",
         "\ufdd0": "\ufdd0",
         ">": ">",
+        "&gt;>": ">>",
+        "&#62;": ">",
+        " <!-- c --> ": "  ",
+        "a subfield b> ": "a subfield b> ",
         "Left<!-- c -->Right": "LeftRight",
         "Left<?skip this?> <!-- <subfield> -->Right": "Left Right",
         '<![CDATA[<subfield code="a"><!-- kept -->]]>': '<subfield code="a"><!-- kept -->',
