@@ -1,10 +1,13 @@
 """Turning chat records of many layouts into canonical turns.
 
-A record is JSON text. The paths of its nested fields, such as `messages[].role`, are hashed to a
-fingerprint. Each distinct fingerprint is matched once against declarative layouts, and the chosen
-layout converts all records that have it. The helpers return Spark SQL, in which lambdas nest readably.
+A record is JSON text or a variant. The paths of its nested fields, such as `messages[].role`, are
+hashed to a fingerprint. Each distinct fingerprint is matched once against declarative layouts, and
+the chosen layout converts all records that have it.
+
+The helpers return Spark SQL, in which lambdas nest readably.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -12,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import sql_literal
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime.scratch import materialize_measuring
 from citeloom.runtime.skew import spread_join
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Turns:
@@ -73,14 +78,15 @@ LAYOUTS = (
 
 
 def as_record(*columns: Column | str) -> Column:
-    """Typed columns, nested or not, as a JSON record. A null value keeps its path."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    """Typed columns, nested or not, as a record. A null value keeps its path."""
+    return F.to_variant_object(F.struct(*columns))
 
 
 def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """For each `fingerprint` in the column `record`: its `paths`, `n_records` and the `layout` that fits, or null.
 
-    Paths are followed as deep as any layout needs. Null and ill-formed records have none.
+    Paths are followed as deep as any layout needs. Null records have none, and neither has JSON text
+    that is ill-formed or holds a string beyond the 20 million characters that Spark parses.
     """
     needs = {layout.name: ", ".join(map(sql_literal, layout.needs)) for layout in layouts}
     fits = (f"WHEN size(array_except(array({needs[name]}), paths)) = 0 THEN {sql_literal(name)}" for name in needs)
@@ -97,9 +103,12 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     A record may hold a whole conversation or, ordered by `turn`, a part of one; `position` counts
     the turns within it. A null role or text is empty, and repeated rows stay repeated. A record that
-    no layout fits gives no turns; `schema_census` counts those. Other columns are left out.
+    no layout fits gives no turns but a warning; `schema_census` shows those. Other columns are left out.
     """
-    chosen = materialize(schema_census(records, layouts).select("fingerprint", "layout"))
+    census, found = materialize_measuring(schema_census(records, layouts), n="sum(IF(layout IS NULL, n_records, 0))")
+    if found["n"]:
+        log.warning("%d records fit no layout.", found["n"])
+    chosen = census.select("fingerprint", "layout")
     rows = spread_join(_fingerprinted(records.select("conv_id", "turn", "record"), layouts), chosen, "fingerprint")
     converted = (f"WHEN {sql_literal(one.name)} THEN concat({', '.join(map(_convert, one.turns))})" for one in layouts)
     turns = rows.selectExpr("conv_id", "turn", f"posexplode(CASE layout {' '.join(converted)} END) AS (position, said)")
@@ -109,8 +118,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 def _fingerprinted(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     depth = max(path.count(".") + path.count("[]") + 1 for layout in layouts for path in layout.needs)
     paths = f"transform({_leaf_paths(sql_literal(''), 'value', depth)}, path -> TRIM(LEADING '.' FROM path))"
+    value = "record" if dict(records.dtypes)["record"] == "variant" else "try_parse_json(record)"
     return (
-        records.selectExpr("*", "try_parse_json(record) AS value")
+        records.selectExpr("*", f"{value} AS value")
         .selectExpr("*", f"sort_array(array_remove({paths}, '')) AS paths")
         .selectExpr("*", "xxhash64(paths) AS fingerprint")
     )

@@ -100,6 +100,13 @@ def test_hostile_texts_and_long_conversations_are_read_back_exactly(spark):
     assert [all_text.count(control) for control in template.controls] == [len(rows)] * 3 + [0] * len(template.reserved)
 
 
+def test_a_turn_too_long_for_json_text_is_kept_whole(spark):
+    text = "repeat('word ', 4100000 + int(id)) AS text"
+    huge = spark.range(1).selectExpr("id AS conv_id", "id AS turn", "'user' AS role", text)
+    turns = canonical_turns(huge.withColumn("record", as_record("role", "text")))
+    assert_same_rows(turns.selectExpr("length(text)"), [(20_500_000,)])
+
+
 def test_the_mask_covers_the_assistant_text_alone(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "é[E]"), (1, 0, "user", "Q")], TURNS)
     template = Template("[B]", "[:]", "[E]", reserved=())
