@@ -2,6 +2,9 @@
 
 import json
 import os
+import string
+from collections.abc import Iterable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +29,9 @@ def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 class Encoder:
     """Gives the ids that the tokenizer gives without adding special tokens, as little-endian 32-bit values.
 
-    A byte-level BPE tokenizer starts afresh at each space before a word, so its texts are cut
-    there and the ids of the pieces remembered. Any other tokenizer is given whole texts.
+    A byte-level BPE tokenizer starts afresh at the space before a word and at the punctuation after
+    it, so its texts are cut there and the ids of the pieces remembered. Any other tokenizer is given
+    whole texts.
     """
 
     def __init__(self, definition: str):
@@ -38,6 +42,7 @@ class Encoder:
         self._word_by_word = _starts_afresh_at_spaces(settings)
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._starts_word = ~np.isin(np.arange(256), [*_WHITE_SPACE_LEADS, *(token[0] for token in added.values())])
+        self._ends_word = _word_ends(added.values())
         # A byte-level vocabulary writes each byte as one character.
         tokens = {number: token for token, number in self._tokenizer.get_vocab().items()} | added
         self._token_bytes = np.zeros(max(tokens) + 1, np.int64)
@@ -49,7 +54,9 @@ class Encoder:
             return [self._ids(text).tobytes() for text in texts.to_pylist()]
         data, text_offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        is_cut[1:-1] = self._ends_word.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~is_cut[:-2])
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids, id_offsets = raw_bytes(self._look_up(from_raw_bytes(data, cuts, pa.string())))
@@ -70,9 +77,12 @@ class Encoder:
         return self._known_ids.take(numbered.indices[n_known:])
 
     def _ids_by_word(self, words: pa.StringArray) -> pa.BinaryArray:
-        ids = self._ids(words.to_numpy(False).tolist())
-        token_offsets = np.append(0, np.cumsum(self._token_bytes[ids]))
-        first_tokens = np.searchsorted(token_offsets, raw_bytes(words)[1])
+        """Words that start afresh after any text are passed on in one string, which is quicker."""
+        data, offsets = raw_bytes(words)
+        first, second = data[offsets[1:-1]], data.take(offsets[1:-1] + 1, mode="clip")
+        follows = (first == ord(" ")) & self._starts_word[second] & (np.diff(offsets[1:]) > 1)
+        ids = self._ids(from_raw_bytes(data, offsets[~np.pad(follows, 1)], pa.string()).to_pylist())
+        first_tokens = np.searchsorted(np.append(0, np.cumsum(self._token_bytes[ids])), offsets)
         return from_raw_bytes(ids, first_tokens * ID_TYPE.itemsize, pa.binary())
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
@@ -80,6 +90,16 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
 
+def _word_ends(added_tokens: Iterable[bytes]) -> np.ndarray:
+    """For each two bytes, whether a byte-level tokenizer always parts them."""
+    parted = np.zeros((256, 256), bool)
+    letters, marks = list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode())
+    parted[np.ix_(letters, marks)] = parted[np.ix_(letters + marks, list(b" \t\r\n"))] = True
+    for pair in chain.from_iterable(map(pairwise, added_tokens)):
+        parted[pair] = False
+    return parted
+
+
 def _starts_afresh_at_spaces(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (

@@ -41,7 +41,7 @@ def sequence_lengths(pieces: list) -> list[int]:
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 2000)
     rng, definition = random.Random(5), tokens.read_tokenizer(name)
-    parts = [*"    \n\n\t\r\x1c\x85  　'.<1é𝔘語я\x00", "'s", "'ll", "the", "Word", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r\x1c\x85  　'.<1é𝔘語я\x00", *"|>\v\f", "'s", "'ll", "the", "Word", "<|endoftext|>"]
     encoder = tokens.Encoder(definition)
     for _ in range(6):
         texts = ["", *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(600))]
