@@ -68,7 +68,7 @@ def _shared_runs(docs: DataFrame, window: int, windows_per_slice: int) -> DataFr
     """For each `document`, its `runs` whose minimiser occurs in another document too."""
     found = over_texts(partial(_runs, window=window), "array<struct<minimiser: bigint, start: int, n_windows: int>>")
     texts = widen(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
-    runs = materialize(texts.select(document_key(), F.inline(found)))
+    runs = materialize(texts.select(document_key(), "text").select("document", F.inline(found)))
     buckets = (
         runs.groupBy("minimiser")
         .agg(
