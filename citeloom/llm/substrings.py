@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, windows_per_slic
     for hand_on in (True, False):
         # Settled runs only pass through, in whichever task.
         dealt = runs.repartition("minimiser", F.expr("IF(packed IS NULL, hash(document), slice)"))
-        in_buckets = dealt.sortWithinPartitions("minimiser", "slice")
+        in_buckets = dealt.sortWithinPartitions("minimiser", "slice", "document", "start")
         runs = in_buckets.mapInArrow(partial(_judge_buckets, window=window, hand_on=hand_on), runs.schema)
     spans = merge_spans(runs.selectExpr("document", "start", f"start + n_windows + {window - 1} AS end"))
 
@@ -144,10 +144,12 @@ def _judge_buckets(batches: Iterator[pa.RecordBatch], window: int, hand_on: bool
 
 
 def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted runs in batches that end where a slice ends."""
+    """The sorted runs in batches that end where a slice ends. Those of repeated rows count once."""
     held = []
     for batch in batches:
         (runs,) = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()
+        identity = [*runs["document"].flatten(), *runs.drop_columns(["document", "packed"]).columns]
+        runs = runs.take(run_starts(*(values.to_numpy() for values in identity)))
         last = run_starts(runs["minimiser"].to_numpy(), runs["slice"].to_numpy())[-1]
         held = [runs[last:]]
         if last:

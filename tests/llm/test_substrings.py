@@ -28,7 +28,7 @@ def test_hot_passages_are_judged_exactly_in_slices(spark, window, windows_per_sl
     texts = [*ODD_TEXTS, *texts, *few_words, *exact, long, long[1000:-1000].replace("\n", " \r\n")]
     rng.shuffle(texts)
     rows = [(doc_id - 20, text) for doc_id, text in numbered(texts)]
-    rows += [*rows[:9], (None, parts[0]), (-20, parts[1])]
+    rows += [*rows[:9], *[(500, parts[2])] * 50, (None, parts[0]), (-20, parts[1])]
 
     docs = documents(spark, rows, clashing=True)
     result = remove_repeated_passages(docs, window, windows_per_slice).collect()
