@@ -14,7 +14,7 @@ from citeloom.operators.graphs import name_groups
 from citeloom.runtime.scratch import Tables, materialize, materialize_measuring, tidy
 from citeloom.runtime.skew import SlicedRows, slice_rows, spread_join
 
-# In each step this share of the nodes waits, or two neighbours would swap places for ever.
+# In each step after the first this share of the nodes waits, or two neighbours would swap places for ever.
 WAITING_SHARE = 0.2
 
 
@@ -42,8 +42,8 @@ def find_communities(citations: DataFrame, tolerance: float = 0.005, merge: bool
 
 
 def _tie_break(node: str) -> str:
-    """A tiny number that differs from node to node, so that no choice depends on the order of rows."""
-    return f"{node} * 1e-25D"
+    """A tiny number that favours the smaller node, so that no choice depends on the order of rows."""
+    return f"{node} * -1e-25D"
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -58,25 +58,35 @@ def _move(links: SlicedRows, state: DataFrame, total: int, tolerance: float) ->
     `state` has each node as `src`, its `community`, and the `volume` of link ends that it brings.
     A step measures the modularity of the state that it starts from, and the best state is returned.
     """
-    gain = f"weight - degree / {total} * (volume - IF(own, degree, 0)) + {_tie_break('community')}"
-    share = F.expr(f"sum(IF(own, weight - degree / {total} * volume, 0)) / {total} AS share")
     modularities, before = [], state
     with Tables() as states:
         for step in count():
-            ties = links.join(state.select("src", "community")).groupBy("dst", "degree", "community")
-            ties = ties.agg(F.expr("sum(weight) AS weight"), F.expr("max(src = dst) AS own"))
-            options = spread_join(ties, state.groupBy("community").agg(F.expr("sum(volume) AS volume")), "community")
-            waits = f"pmod(xxhash64(dst, '{step}'), 1000) < {WAITING_SHARE * 1000}"
-            choice = F.expr(f"max_by(community, IF(own AND {waits}, double('inf'), {gain}))")
-            moved = options.groupBy("dst", "degree").agg(choice, share).toDF("src", "volume", "community", "share")
-            moved, measured = materialize_measuring(moved, modularity="coalesce(sum(share), 0)")
-            modularities.append(measured["modularity"])
+            moved, measured = materialize_measuring(_step(links, state, total, step), modularity="sum(share)")
+            modularities.append(measured["modularity"] or 0)
             if step and (rise := modularities[-1] - modularities[-2]) <= tolerance:
                 return state if rise > 0 else before, max(modularities) - modularities[0]
             before, state = state, moved
             states.keep_only(before, state)
 
 
+def _step(links: SlicedRows, state: DataFrame, total: int, step: int) -> DataFrame:
+    """The next state, with each node's `share` of the modularity of the given one.
+
+    A node joins a lone one only if that is smaller (Lu et al., 2015), or the two might just swap places.
+    """
+    ties = links.join(state.select("src", "community")).groupBy("dst", "degree", "community")
+    ties = ties.agg(F.expr("sum(weight) AS weight"), F.expr("max(src = dst) AS own"))
+    sizes = state.groupBy("community").agg(
+        F.expr("sum(volume) AS volume"), F.expr("IF(count(*) = 1, min(src), NULL) AS lone")
+    )
+    gain = f"weight - degree / {total} * (volume - IF(own, degree, 0)) + {_tie_break('community')}"
+    waits = f"pmod(xxhash64(dst, '{step}'), 1000) < {WAITING_SHARE * 1000 if step else 0}"
+    choice = f"coalesce(max_by(IF({waits} OR lone > dst, NULL, community), {gain}), max(IF(own, community, NULL)))"
+    share = f"sum(IF(own, weight - degree / {total} * volume, 0)) / {total}"
+    moved = spread_join(ties, sizes, "community").groupBy("dst", "degree").agg(F.expr(choice), F.expr(share))
+    return moved.toDF("src", "volume", "community", "share")
+
+
 def _merge(links: SlicedRows, state: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
     """Let whole communities move, as the nodes of the graph of the links between them."""
     between = (
