@@ -13,7 +13,7 @@ from citeloom.feeds import INSPIRE
 from citeloom.operators import chains, harvests
 from citeloom.operators.oai import page_status
 from citeloom.plans.harvest import fetch_windows, harvest
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime.scratch import CHECKPOINT_DIR, materialize
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.servers import NO_RESPONSE, Client, LoggedPages, OaiServer, Response, http_get
 from tests.support import builders as b
@@ -93,7 +93,7 @@ class StopsAt(LoggedPages):
 
 LOOPING_LOG = [
     b.logged(1, paper_page("1", token="a")),
-    b.logged(2, paper_page("2", "fetched later", token="b"), "a"),
+    b.logged(2, paper_page("2", "logged first", token="b"), "a"),
     b.logged(3, paper_page("2", "fetched in the first leg"), harvest_id=2, until_day="2020-01-02"),
     b.logged(4, paper_page("3", token="a"), "b"),
     b.logged(5, paper_page("4"), harvest_id=3, from_day="2020-01-03"),
@@ -112,6 +112,14 @@ def test_stopped_harvest_shows_its_papers_so_far_and_resumes_from_its_tokens(spa
     assert (failed.harvest_id, failed.failure, failed.sent_token) == (1, "loop", "a")
 
 
+def test_a_harvest_leaves_no_scratch_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path / "shared"))
+    harvest(session, str(tmp_path / "corpus"), INSPIRE, LoggedPages(b.frame(session, "oai_pages", LOOPING_LOG)))
+    assert titles(spark, str(tmp_path / "corpus"))["2"] == "logged first" and not list((tmp_path / "shared").iterdir())
+
+
 def test_a_loop_is_found_across_legs(spark, tmp_path):
     log = b.frame(spark, "oai_pages", LOOPING_LOG)
     steps = fetch_windows(harvests.harvest_windows(log), LoggedPages(log, pages_per_leg=2), str(tmp_path))
