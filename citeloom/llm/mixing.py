@@ -4,6 +4,9 @@ A source's target gives all its documents the same expected number of copies. Th
 settled by pivotal rounding: two documents trade probability at random, keeping their expected
 words, until one of them is taken or left for sure. The other is a residual and trades on. Each node
 of a reduction tree passes on one residual, so a source misses its target by half a document at most.
+
+Half of a giant document would be much. So giants are rounded first, and the other documents of their
+source make up for what that gained or lost, as far as rounding all of them up or down allows.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,10 +19,13 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.documents import Carried, document_key, words
 from citeloom.runtime.ordering import with_position
-from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring
+from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring, tidy
 from citeloom.runtime.skew import spread_join, widen
 from citeloom.runtime.tasks import map_rows
 
+# A document is a giant if fewer than so many of its size would fill its source.
+GIANTS_PER_SOURCE = 10
+
 # Wrapped in a struct, a null source joins like any other.
 _ORIGIN = "struct(source) AS origin"
 
@@ -31,6 +37,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return with_position(sources, "name", "place").select("source", weight.alias("weight"))
 
 
+@tidy
 def mixing_plan(
     docs: DataFrame, weights: DataFrame, budget: float = 1.5, max_copies: int = 2, seed: int = 0, fan_in: int = 4096
 ) -> DataFrame:
@@ -53,6 +60,7 @@ def mixing_plan(
     )
 
 
+@tidy
 def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: float = 1.5, max_copies: int = 2, seed: int = 0, fan_in: int = 4096
 ) -> DataFrame:
@@ -102,9 +110,24 @@ def _copies(sizes: DataFrame, targets: DataFrame, seed: int, fan_in: int) -> Dat
     if fan_in < 2:
         raise ValueError("A node must join at least two documents.")
     units = sizes.groupBy("document", "origin").agg(F.expr("sum(size) AS mass"))
-    rate = "IF(mass > 0, target / source_size, 0)"
-    residuals = spread_join(units, targets, "origin").selectExpr(
-        "document", "origin", "mass", "n_docs AS n_nodes", f"int({rate}) AS copies", f"{rate} % 1 AS chance"
+    units = spread_join(units, targets, "origin").withColumn("rate", F.expr("IF(mass > 0, target / source_size, 0)"))
+    is_giant = f"mass * {GIANTS_PER_SOURCE} > source_size"
+    units, n_giants = materialize_counting(units, is_giant)
+    if not n_giants:
+        return _rounded(units, seed, fan_in).drop("mass")
+
+    giants = _rounded(units.where(is_giant).withColumn("n_docs", F.lit(GIANTS_PER_SOURCE)), seed, fan_in)
+    spent = giants.groupBy("origin").agg(F.expr("sum(mass) AS giant_size"), F.expr("sum(mass * copies) AS giant_taken"))
+    making_up = "coalesce(try_divide(target - giant_taken, source_size - giant_size), rate)"
+    others = spread_join(units.where(f"NOT {is_giant}"), spent, "origin", "left")
+    others = others.withColumn("rate", F.expr(f"least(greatest({making_up}, floor(rate)), ceil(rate))"))
+    return giants.union(_rounded(others, seed, fan_in)).drop("mass")
+
+
+def _rounded(units: DataFrame, seed: int, fan_in: int) -> DataFrame:
+    """Turn each unit's `rate` into `copies`, along a tree for each `origin` that has room for its `n_docs`."""
+    residuals = units.selectExpr(
+        "document", "origin", "mass", "bigint(n_docs) AS n_nodes", "int(rate) AS copies", "rate % 1 AS chance"
     )
     settled = []
     for level in count():
@@ -116,7 +139,7 @@ def _copies(sizes: DataFrame, targets: DataFrame, seed: int, fan_in: int) -> Dat
             .sortWithinPartitions("origin", "node", F.desc("mass"), "document")
         )
         traded, n_open = materialize_counting(map_rows(nodes, _trade_in_nodes, residuals.schema.toDDL()), "chance > 0")
-        settled.append(traded.where("chance = 0").select("document", "origin", "copies"))
+        settled.append(traded.where("chance = 0").select("document", "origin", "mass", "copies"))
         if not n_open:
             return reduce(DataFrame.union, settled)
         residuals = traded.where("chance > 0")

@@ -58,6 +58,15 @@ def test_long_and_short_documents_have_the_same_chance_and_unweighted_sources_no
     assert list(chances) == pytest.approx([0.3, 0.3, 0.3, 0], abs=0.04)
 
 
+@pytest.mark.parametrize("budget", [0.4, 1.6])
+def test_the_other_documents_of_a_source_make_up_for_rounding_a_giant(spark, budget):
+    rows = [(0, "w " * 2000, "a"), *((doc_id, "w " * 10, "a") for doc_id in range(1, 201))]
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    plan = mixing_plan(documents(spark, rows), weights, budget).collect()
+    assert sum(row.taken for row in plan) == pytest.approx(budget * 4000, abs=5)
+    assert len(plan) == len(rows) and all(abs(row.copies - budget) < 1 for row in plan)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert mixing_plan(docs, cyclic_weights(docs, (5, 2, 1))).isEmpty()
