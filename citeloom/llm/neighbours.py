@@ -13,15 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeloom.llm.arrays import lists
-from citeloom.llm.small_world import NONE, build_layers, empty_layers, search_layers
+from citeloom.llm.small_world import NONE, build_layers, empty_layers, fetched, search_layers
 from citeloom.runtime.ordering import top_per_group
 from citeloom.runtime.scratch import materialize, materialize_counting
 from citeloom.runtime.session import task_count
 
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 @dataclass(frozen=True)
 class GraphShape:
@@ -62,12 +66,14 @@ def nearest_neighbours(
     """The `k` nearest rows found for each query, other than its own id: `query_id`, `rank`, `vec_id`, `score`.
 
     `score` is the cosine of the original vectors in double precision, and ties go to the smaller id.
-    A wider `beam` finds more of the true neighbours. Each task searches one shard for one block of queries.
+    A wider `beam` finds more of the true neighbours. One shard is searched for one block of queries at
+    a time. A task takes its shards for the same block, and so merges their results before the shuffle.
     """
     queries, n_queries = materialize_counting(_usable(queries))
     n_blocks = max(ceil(n_queries / queries_per_block), 1)
-    n_tasks = min(index.n_shards * n_blocks, max(index.n_shards, task_count(queries.sparkSession)))
-    task = f"int((bigint(block) * {index.n_shards} + shard) % {n_tasks}) AS task"
+    n_searches = index.n_shards * n_blocks
+    n_tasks = min(n_searches, max(index.n_shards, task_count(queries.sparkSession)))
+    task = f"int((bigint(block) * {index.n_shards} + shard) * {n_tasks} DIV {n_searches}) AS task"
     nodes = index.nodes.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
     asked = queries.selectExpr(
         "*", f"int(pmod(xxhash64(vec_id), {n_blocks})) AS block", f"explode(sequence(0, {index.n_shards - 1})) AS shard"
@@ -78,8 +84,7 @@ def nearest_neighbours(
     )
     degree = index.degree
     found = nodes.cogroup(asked).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, degree, k, max(beam, k + 1)),
-        "query_id bigint, vec_id bigint, score double",
+        lambda shard, block: _search_shard(shard, block, degree, k, max(beam, k + 1)), from_arrow_schema(_FOUND)
     )
     merged = top_per_group(found, "query_id", "score DESC, vec_id", k)
     return merged.selectExpr("query_id", "place AS rank", "vec_id", "score")
@@ -154,22 +159,28 @@ def _stored_layers(nodes: pa.Table, degree: int) -> list[np.ndarray]:
 
 def _search_shard(nodes: pa.Table, queries: pa.Table, degree: int, k: int, beam: int) -> pa.Table:
     """Each query's `k` best among the nodes that the graph finds, by their exact scores."""
-    results = {"query_id": [], "vec_id": [], "score": []}
-    if len(nodes) and len(queries):
-        nodes = nodes.sort_by("node")
-        vectors, asked = _scaled(_matrix(nodes)), _scaled(_matrix(queries))
-        beams = search_layers(_units(vectors), _stored_layers(nodes, degree), _units(asked), beam)
-        members, norms = nodes["vec_ids"].to_pylist(), _norms(vectors)
-        for query_id, query, found in zip(queries["vec_id"].to_pylist(), asked, beams):
-            found = found[found != NONE]
-            scores = (vectors[found] * query).sum(axis=1) / (norms[found] * _norms(query))
-            ranked = sorted(
-                (-score, vec_id)
-                for node, score in zip(found.tolist(), scores.tolist())
-                for vec_id in members[node][: k + 1]
-                if vec_id != query_id
-            )[:k]
-            results["query_id"] += [query_id] * len(ranked)
-            results["vec_id"] += [vec_id for _, vec_id in ranked]
-            results["score"] += [-score for score, _ in ranked]
-    return pa.table(results, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
+    if not len(nodes) or not len(queries):
+        return _FOUND.empty_table()
+    nodes = nodes.sort_by("node")
+    vectors, asked = _scaled(_matrix(nodes)), _scaled(_matrix(queries))
+    candidates = search_layers(_units(vectors), _stored_layers(nodes, degree), _units(asked), beam)
+    # One more than `k` of the nodes and of their ids are needed, since one may be the query's own.
+    query, node, score = _best_nodes(vectors, asked, candidates, k + 1)
+    members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1).take(node)
+    of_member = pc.list_parent_indices(members).to_numpy()
+    found = pa.table([queries["vec_id"].take(query[of_member]), members.flatten(), score[of_member]], schema=_FOUND)
+    found = found.filter(pc.not_equal(found["query_id"], found["vec_id"]))
+    found = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    query_ids = found["query_id"].to_numpy()
+    return found.filter(np.arange(len(found)) - np.searchsorted(query_ids, query_ids) < k)
+
+
+def _best_nodes(vectors: np.ndarray, asked: np.ndarray, candidates: np.ndarray, n: int) -> list[np.ndarray]:
+    """The query, the node and the cosine for each query's `n` best candidates, and for those that tie with them."""
+    norms, best, n = _norms(vectors), [], min(n, candidates.shape[1])
+    for rows, points in fetched(vectors, candidates):
+        nodes, queries = candidates[rows], asked[rows, None]
+        scores = np.where(nodes == NONE, -np.inf, (points * queries).sum(axis=-1) / (norms[nodes] * _norms(queries)))
+        kept = (nodes != NONE) & (scores >= np.partition(scores, -n, axis=1)[:, -n, None])
+        best.append((rows.start + np.nonzero(kept)[0], nodes[kept], scores[kept]))
+    return [np.concatenate(parts) for parts in zip(*best)]

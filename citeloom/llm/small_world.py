@@ -5,6 +5,8 @@ below. A layer is one array with a row of neighbours per node, filled up with `N
 advance in step, so that every step is a few array operations.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from citeloom.llm.arrays import run_starts
@@ -15,9 +17,16 @@ NONE = -1
 VISITS_PER_STEP = 4
 LINKS_PER_PRUNING = 8
 
-# Bounds the vector components that the searches in step compare at once.
+# Bounds the vector components of the searches that advance in step.
 COMPONENTS_IN_STEP = 1 << 14
 
+# So many vector components are fetched and compared at once, while they are still in the processor's cache.
+COMPONENTS_IN_CACHE = 1 << 16
+
+# An entry of a beam packs a distance, a node and whether that was visited, so that one sort orders all three.
+# This one is further away than any other, holds `NONE` and counts as visited.
+_NO_ENTRY = np.iinfo(np.int64).max
+
 
 def empty_layers(n_nodes: int, degree: int) -> list[np.ndarray]:
     """The layers of a graph, lowest first. That has all nodes and twice the degree."""
@@ -54,39 +63,70 @@ def search_layers(vectors: np.ndarray, layers: list[np.ndarray], queries: np.nda
     return np.concatenate(results)
 
 
+def fetched(vectors: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The vectors of the nodes, a few rows of them at a time."""
+    n_rows = max(COMPONENTS_IN_CACHE // max(nodes.shape[1] * vectors.shape[1], 1), 1)
+    for first in range(0, len(nodes), n_rows):
+        rows = slice(first, first + n_rows)
+        yield rows, vectors.take(nodes[rows], axis=0)
+
+
 def _in_step(vectors: np.ndarray) -> int:
     return int(np.clip(COMPONENTS_IN_STEP // vectors.shape[1], 1, 256))
 
 
 def _similarity(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return np.where(nodes == NONE, -np.inf, (vectors[nodes] @ queries[:, :, None])[:, :, 0])
+    scores = np.empty(nodes.shape, np.float32)
+    for rows, points in fetched(vectors, nodes):
+        np.matmul(points, queries[rows, :, None], out=scores[rows, :, None])
+    scores[nodes == NONE] = -np.inf
+    return scores
+
+
+def _as_entries(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Unvisited entries for a row of nodes per query. Positive floats sort as their bits do."""
+    distances = (2 - _similarity(vectors, nodes, queries)).view(np.int32).astype(np.int64)
+    return np.where(nodes == NONE, _NO_ENTRY, distances << 32 | nodes << 1)
+
+
+def _as_nodes(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 def _search_layer(
-    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> np.ndarray:
     """Keep each query's `beam` best nodes, and look at the neighbours of the best unvisited until none is left."""
-    best = np.full((len(queries), beam), NONE, np.int32)
-    best[:, 0] = entries
-    scores = _similarity(vectors, best, queries)
+    beams = np.full((len(queries), beam), _NO_ENTRY)
+    beams[:, :1] = _as_entries(vectors, starts[:, None], queries)
     # The last column stands for NONE.
-    seen, visited = np.zeros((2, len(queries), len(links) + 1), bool)
-    seen[:, NONE] = visited[:, NONE] = seen[np.arange(len(queries)), entries] = True
+    unseen = np.ones((len(queries), len(links) + 1), bool)
     active = np.arange(len(queries))
+    unseen[:, NONE] = unseen[active, starts] = False
     while len(active):
-        rows = active[:, None]
-        unvisited_first = np.argsort(visited[rows, best[active]], axis=1, kind="stable")[:, :VISITS_PER_STEP]
-        found = []
-        for node in best[rows, unvisited_first].T:
-            neighbours = np.where(visited[active, node, None], NONE, links[node])
-            found.append(np.where(seen[rows, neighbours], NONE, neighbours))
-            visited[active, node] = seen[rows, neighbours] = True
-        nodes = np.hstack([best[active], *found])
-        merged = np.hstack([scores[active], _similarity(vectors, nodes[:, beam:], queries[active])])
-        order = np.argsort(-merged, axis=1)[:, :beam]
-        best[active], scores[active] = np.take_along_axis(nodes, order, 1), np.take_along_axis(merged, order, 1)
-        active = active[~visited[rows, best[active]].all(axis=1)]
-    return best
+        best = beams[active]
+        unvisited = best & 1 == 0
+        visiting = unvisited & (unvisited.cumsum(axis=1, dtype=np.int32) <= VISITS_PER_STEP)
+        visitors = active.repeat(visiting.sum(axis=1))
+        found = _first_seen(unseen, active, visitors, links.take(_as_nodes(best[visiting]), axis=0))
+        merged = np.hstack([best | visiting, _as_entries(vectors, found, queries[active])])
+        merged.sort(axis=1)
+        beams[active] = merged[:, :beam]
+        active = active[~(merged[:, :beam] & 1).all(axis=1)]
+    return _as_nodes(beams)
+
+
+def _first_seen(unseen: np.ndarray, active: np.ndarray, visitors: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """For each active query a row of the nodes that its visits show it for the first time. They are marked as seen."""
+    cells, width = unseen.ravel(), unseen.shape[1]
+    met = (visitors[:, None] * width + neighbours).ravel()
+    met = np.sort(met.compress(cells.take(met)))
+    met = met.take(run_starts(met))
+    cells[met] = False
+    n_met = np.diff(np.searchsorted(met, active * width), append=len(met))
+    found = np.full((len(active), n_met.max()), NONE, np.int32)
+    found[np.arange(found.shape[1]) < n_met[:, None]] = met - (active * width).repeat(n_met)
+    return found
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
@@ -94,11 +134,14 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, deg
     scores = _similarity(vectors, candidates, vectors[nodes])
     order = np.argsort(-scores, axis=1)
     candidates, scores = np.take_along_axis(candidates, order, 1), np.take_along_axis(scores, order, 1)
-    points = vectors[candidates]
-    shadows = points @ points.transpose(0, 2, 1) > scores[:, None, :]
+    width = candidates.shape[1]
+    shadows = np.empty((len(nodes), width, width), bool)
+    for rows, points in fetched(vectors, candidates):
+        np.greater(points @ points.transpose(0, 2, 1).copy(), scores[rows, None, :], out=shadows[rows])
+    shadows &= ~np.tri(width, dtype=bool)
     passed_over = candidates == NONE
-    for place in range(candidates.shape[1] - 1):
-        passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, place, None]
+    for place in range(width - 1):
+        passed_over |= shadows[:, place] & ~passed_over[:, place, None]
     return np.take_along_axis(candidates, np.argsort(passed_over, axis=1, kind="stable")[:, :degree], 1)
 
 

@@ -56,6 +56,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, brute_force(usable, [vec_id for vec_id, _ in usable]))
 
 
+def test_more_equally_near_vectors_than_are_asked_for_rank_by_id(spark):
+    rows = [(vec_id, [2.0 ** (7 * vec_id % 40), 0.0]) for vec_id in range(40)]
+    table = spark.createDataFrame(rows, EMBEDDINGS)
+    found = nearest_neighbours(build_index(table, GraphShape(shard_rows=20)), table, queries_per_block=3)
+    assert_same_rows(found, brute_force(rows, range(40)))
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     table = spark.createDataFrame([], EMBEDDINGS)
     assert nearest_neighbours(build_index(table), table).isEmpty()
