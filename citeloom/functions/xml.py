@@ -9,6 +9,8 @@ _OPTIONS = "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false', '
 _CDATA = r"(?><!\[CDATA\[.*?]]>)"
 _COMMENT = r"(?><!--.*?--)>"
 _INSTRUCTION = r"(?><\?(?!(?i:xml)[\s?])[\p{L}_].*?\?>)"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_START_TAG = rf"""<(?![!?/])(?:[^<>"']++|{_QUOTED})*+>"""
 
 # The parts of a document in which a `<` opens no tag.
 NOT_MARKUP = f"{_CDATA}|{_COMMENT}|{_INSTRUCTION}"
@@ -44,15 +46,17 @@ def parsed_root(text: str, schema: str, prepare: Callable[[str], str] = str) ->
 
 
 def _has_other_fault(text: str) -> str:
-    """Whether a text has a fault that the parser accepts: a noncharacter, or a tag prefix declared nowhere."""
+    """Whether a text has a fault that the parser accepts: a noncharacter, or a prefix that is declared nowhere."""
     declared = rf"regexp_extract_all({text}, r'xmlns:([^\s=]++)\s*+=')"
 
-    def has_undeclared(prefix_pattern: str) -> str:
-        used = f"array_except(regexp_extract_all({text}, {sql_literal(prefix_pattern)}), array('', 'xml'))"
+    def has_undeclared(markup: str, prefix_pattern: str) -> str:
+        used = f"array_except(regexp_extract_all({markup}, {sql_literal(prefix_pattern)}), array('', 'xml', 'xmlns'))"
         return f"exists({used}, prefix -> NOT array_contains({declared}, prefix))"
 
-    # Looking back from each colon is quick, but it also finds what only looks like a tag.
-    seemingly, really = map(has_undeclared, (r":(?<=<([\w.-]{1,32}):)", rf"(?s)<([\w.-]++):|{NOT_MARKUP}"))
+    # Looking back from each colon is quick, but it also finds what only looks like a tag or an attribute.
+    seemingly = has_undeclared(text, r":(?<=(?:<|\s(?=[\w.:-]++\s*+=))([\w.-]{1,32}):)")
+    tags = f"array_join(regexp_extract_all({text}, {sql_literal(f'(?s)({_START_TAG})|{NOT_MARKUP}')}), '')"
+    really = has_undeclared(tags, rf"[<\s]([\w.-]++):|{_QUOTED}")
     noncharacters = " OR ".join(f"contains({text}, '{character}')" for character in "\ufffe\uffff")
     return f"({noncharacters} OR ({seemingly} AND {really}))"
 

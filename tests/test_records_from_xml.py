@@ -45,6 +45,9 @@ def test_page_states(spark):
         last + "<![CDATA[]]>": "corrupt",
         "<a/><a></a>": "corrupt",
         b.page(b.record("<undeclared:record/>")): "corrupt",
+        b.page(b.record('<a b=">" undeclared:c = "1"/>')): "corrupt",
+        b.page(b.record('<a xml:lang="en" x:b="1" xmlns:x="urn:example"/>')): "done",
+        b.page(b.record("""<a b='> x:c="1"'> x:d="2"<!-- <e x:f="3"> --></a>""")): "done",
         b.page(b.record("\uffff")): "corrupt",
         b.page(b.record("&am<!-- -->p;")): "corrupt",
     }
