@@ -99,6 +99,7 @@ def predict_category(inspire_papers: DataFrame, smoothing: float = 0.03) -> Data
     return examples.select("id", "split", "label").join(scored.groupBy("id").agg(best), "id")
 
 
+@tidy
 def abstract_topics(
     papers: DataFrame,
     n_topics: int = 20,
