@@ -7,7 +7,7 @@ from citeloom.operators.citations import paper_years
 from citeloom.operators.inspire import page_payloads
 from citeloom.sources.tables import read_table, read_tables
 from tests.support import builders as b
-from tests.support.sessions import assert_same_rows
+from tests.support.sessions import assert_same_rows, bag
 
 
 def test_held_out_labels_change_no_predicted_category(spark, data_root):
@@ -22,6 +22,28 @@ def test_every_one_of_many_categories_can_be_predicted(spark):
     assert len(predicted) == 600 and all(row.predicted == row.label for row in predicted)
 
 
+def test_the_subject_model_comes_nearer_to_its_optimum_with_a_finer_tolerance(spark):
+    other_subject = ("650", [("2", "arXiv"), ("a", "hep-ex")])
+    theory = [b.theory_paper(f"{n}2", f"strings on w{n % 3}") for n in range(1, 9)]
+    others = [b.marc(f"{n}3", ("245", [("a", f"beams on w{n % 2}")]), other_subject) for n in range(1, 5)]
+    page = b.page(*map(b.record, theory + others))
+    payloads = page_payloads(b.frame(spark, "page_id bigint, body string", [(1, page)]))
+    rough, fine, finest = (
+        texts.predict_subject(payloads, n_features=64, tolerance=tolerance).orderBy("id").toPandas()["score"]
+        for tolerance in (0.3, 1e-6, 1e-12)
+    )
+    assert (fine - finest).abs().max() < 1e-3 < (rough - finest).abs().max()
+
+
+def test_topics_keep_moving_until_the_tolerance_is_met(spark, data_root):
+    papers = read_table(spark, str(data_root / "sf0.001"), "arxiv_papers")
+    rough, fine, finest = (
+        bag(texts.abstract_topics(papers, n_topics=3, n_features=64, tolerance=tolerance).select("id", "topic"))
+        for tolerance in (1.0, 1e-8, 1e-12)
+    )
+    assert rough != fine == finest
+
+
 def test_later_papers_change_no_forecast(spark, data_root):
     papers, references = read_tables(spark, str(data_root / "sf0.001"), "inspire_papers", "inspire_references")
     earlier = papers.join(paper_years(papers).where("pub_year <= 2009"), "id", "left_semi")

@@ -13,6 +13,7 @@ from citeloom.plans.mirror import SourceStore, mirror_months
 from citeloom.plans.reports import write_listing, write_pdf_catalog
 from citeloom.plans.store import extract_texts
 from citeloom.sources.chunks import ChunkFiles, ChunkTable
+from citeloom.sources.corpus import Corpus
 from citeloom.sources.folders import read_listing
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.servers import LoggedPages
@@ -102,6 +103,24 @@ def test_restarted_sync_does_not_harvest_again(spark, tmp_path):
     assert (paper.added, paper.pdf_sha256) == (False, None) and (store / "pdfs" / "hep-th1.pdf").exists()
 
 
+def test_sync_takes_only_the_chosen_sets_and_subjects(spark, tmp_path):
+    def gravity_paper(record_id: str) -> str:
+        return b.record(b.marc(record_id, ("100", [("a", "Vale, Ida")]), ("650", [("2", "arXiv"), ("a", "gr-qc")])))
+
+    pages = [
+        ("arxiv", "physics:gr-qc", b.page(b.record(b.eprint("0704.0001")))),
+        ("arxiv", "physics:hep-th", b.page(b.record(b.eprint("0704.0002")))),
+        ("inspire", "INSPIRE:Other", b.page(gravity_paper("1"), b.record(b.theory_paper("2")))),
+        ("inspire", "INSPIRE:HEP", b.page(gravity_paper("3"))),
+    ]
+    rows = [b.logged(n, body, harvest_id=n, feed=feed, set_spec=name) for n, (feed, name, body) in enumerate(pages)]
+    log, corpus = LoggedPages(b.frame(spark, "oai_pages", rows)), str(tmp_path / "corpus")
+    chosen = {"arxiv_set": "physics:gr-qc", "inspire_set": "INSPIRE:Other", "subjects": [("arXiv", "gr-qc")]}
+    eprints = sync.sync_corpus(spark, corpus, log, log, *mirror(tmp_path, {}), str(tmp_path / "store"), **chosen)
+    assert_same_rows(eprints.select("id"), [("0704.0001",)])
+    assert_same_rows(Corpus(spark, corpus).table("inspire_papers").select("id"), [("1",)])
+
+
 def test_waves_read_only_their_range_of_a_chunk_table_and_damage_shows_afterwards(spark, tmp_path, papers):
     archives = {b.chunk_url("9901", number): b.tar((f"9901/hep-th{number}.pdf", b"whole")) for number in range(3)}
     listing, table = mirror(tmp_path, archives)[0], ChunkTable(b.frame(spark, "pdf_chunks", archives.items()))

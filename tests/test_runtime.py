@@ -119,6 +119,11 @@ def test_hot_and_null_keys_are_dealt_out_to_slices(spread_spark):
     assert sliced.rows.groupBy(sliced.key).count().agg(F.max("count")).first()[0] <= 12
 
 
+def test_every_hot_key_is_sliced_however_many_there_are(spread_spark):
+    rows = spread_spark.range(0, 800_000, 1, 4).selectExpr("id AS n", "id DIV 4 AS key")
+    assert skew.slice_rows(rows, "key").hot_keys.count() == 200_000
+
+
 def test_tiles_hold_every_match_once(spread_spark):
     left, right = skewed(spread_spark), skewed(spread_spark, 30).withColumnRenamed("n", "m")
     assert_same_rows(skew.tiled_join(left, right, "key"), left.join(right, "key"))
