@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where `sf_dir` is the folder of input tables, and works on
-all that the stage before it kept. All but the last return the columns they were given. The
-operators in `citeloom.llm` state what becomes of nulls, ties and repeated rows; an empty table
+all that the stage before it kept. All but the last return the columns they were given, even
+those named like an operator's results. Texts of any length are read whole, and an empty table
 passes through every stage as empty.
 """
 
@@ -17,31 +17,46 @@ from citeloom.runtime import scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules and the trees learned from `labels` reject, null and empty texts included."""
+    """Drop what the quality rules and the trees learned from `labels` reject, null and empty texts included.
+
+    Each row is judged by its text alone, so repeated rows stay or go together, whatever their id.
+    """
     model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return _unwrapped(quality.assess_quality(_wrapped(docs), model).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line runs that occurred before, and documents that this leaves no word. `n_chars` follows."""
+    """Remove three-line runs that occurred before, and documents that this leaves no word. `n_chars` follows.
+
+    Null and empty texts stay as they are. Null ids come last, and rows equal in id and text count as one.
+    """
     cleared = lines.remove_repeated_lines(_wrapped(docs))
     kept = _unwrapped(cleared.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD)))
     return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that SimHash over 3-word shingles links within 3 bits."""
+    """Keep the first document of each group that SimHash over 3-word shingles links within 3 bits.
+
+    Null ids come last. Texts without words form one group, and of repeated rows only one can stay.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, radius=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that the sources weigh 5, 2, 1 in turn."""
+    """Take each document up to twice, under its own id, so that the sources weigh 5, 2, 1 in turn.
+
+    Null is the last source. Texts without words are not taken, and repeated rows are taken equally often.
+    """
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)
     return _unwrapped(mixing.mix_sources(_wrapped(docs, "source"), weights))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows in sequences of 1024 tokens, with their ids and the checksum of those."""
+    """The pieces of all rows in sequences of 1024 tokens, with their ids and the checksum of those.
+
+    A null or empty text is the end token alone. `row_id` tells apart rows with the same or a null id.
+    """
     return packing.pack_documents(docs, read_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -55,12 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written to the shared folder and read again."""
+    """Apply all stages to the table `documents`.
+
+    Each result is written to the shared folder as Parquet and read again. It is removed once the next
+    is written, so the folder does not fill up with a copy of the corpus for every stage.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = scratch.new_folder(spark, name)
-        with scratch.scope(spark):
-            docs = scratch.write_and_read(stage(spark, docs, sf_dir), folder)
+    with scratch.Tables() as written:
+        for _, stage in STAGES:
+            docs = scratch.materialize(stage(spark, docs, sf_dir))
+            written.keep_only(docs)
     return docs
 
 
