@@ -1,12 +1,14 @@
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from citeloom.llm.queries import read_table
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime.scratch import Tables, materialize
 from tests.llm import by_hand
-from tests.llm.corpus import ODD_TEXTS, assert_carried, documents, sample_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, assert_carried, documents, prose, sample_rows, words_of
 from tests.support.sessions import assert_same_rows
 
 
@@ -60,7 +62,22 @@ def test_the_mix_holds_half_as_many_words_again_and_all_of_it_is_packed(stages):
     assert sum(piece.length for piece in stages["packing"]) == sum(piece.doc_tokens for piece in firsts)
 
 
-def test_empty_tables_give_no_pieces(spark, data_root, tmp_path):
+def test_empty_tables_give_no_pieces_and_a_run_leaves_only_its_result(spark, data_root, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, str(data_root / "sf0.01"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    with Tables() as left:
+        assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(left.written) == 1 and (tmp_path / "documents.parquet").exists()
+
+
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleared(spark, data_root):
+    text = prose(random.Random(2), 200)
+    rows = [(1, None, None), (2, "", "a"), (3, text, None), (3, text, None), (None, text, None)]
+    docs, folder = documents(spark, rows, clashing=True).withColumn("whole", F.lit(1)), str(data_root / "sf0.001")
+    found = {name: stage(spark, docs, folder).collect() for name, stage in corpus_pipeline.STAGES[1:]}
+    ids = {name: Counter(row.doc_id for row in kept) for name, kept in found.items()}
+    assert ids["line_dedup"] == {1: 1, 2: 1, 3: 2}
+    assert ids["simhash_near_dedup"] == {1: 1, 3: 1}
+    assert ids["source_mixing"] in ({3: 4, None: 1}, {3: 2, None: 2})
+    assert len({piece.row_id for piece in found["packing"]}) == len(rows)
+    assert [piece.doc_tokens for piece in found["packing"] if piece.doc_id in (1, 2)] == [1, 1]
