@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from citeloom.llm.arrays import lists
 from citeloom.llm.small_world import NONE, build_layers, empty_layers, fetched, search_layers
 from citeloom.runtime.ordering import top_per_group
-from citeloom.runtime.scratch import materialize, materialize_counting
+from citeloom.runtime.scratch import materialize, materialize_counting, scope
 from citeloom.runtime.session import task_count
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -61,13 +61,15 @@ def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Inde
 
 
 def nearest_neighbours(
-    index: Index, queries: DataFrame, k: int = 5, beam: int = 128, queries_per_block: int = 8192
+    index: Index, queries: DataFrame, k: int = 5, beam: int | None = 128, queries_per_block: int = 8192
 ) -> DataFrame:
     """The `k` nearest rows found for each query, other than its own id: `query_id`, `rank`, `vec_id`, `score`.
 
     `score` is the cosine of the original vectors in double precision, and ties go to the smaller id.
-    A wider `beam` finds more of the true neighbours. One shard is searched for one block of queries at
-    a time. A task takes its shards for the same block, and so merges their results before the shuffle.
+    A wider `beam` finds more of the true neighbours; without one, every row is compared.
+
+    One shard is searched for one block of queries at a time. A task takes its shards for the same
+    block, and so merges their results before the shuffle.
     """
     queries, n_queries = materialize_counting(_usable(queries))
     n_blocks = max(ceil(n_queries / queries_per_block), 1)
@@ -84,12 +86,25 @@ def nearest_neighbours(
     )
     degree = index.degree
     found = nodes.cogroup(asked).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, degree, k, max(beam, k + 1)), from_arrow_schema(_FOUND)
+        lambda shard, block: _search_shard(shard, block, degree, k, beam), from_arrow_schema(_FOUND)
     )
     merged = top_per_group(found, "query_id", "score DESC, vec_id", k)
     return merged.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
+def measure_recall(index: Index, queries: DataFrame, k: int = 5, beam: int = 128, max_queries: int = 1000) -> float:
+    """The share of the true `k` nearest that this `beam` finds, to choose one before a large search.
+
+    It is measured on at most `max_queries` queries, chosen by a hash of their id, and is 1 if they have no neighbours.
+    """
+    with scope(queries.sparkSession):
+        chosen = _usable(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_queries)
+        chosen = materialize(chosen.selectExpr("vec_id", "vector AS embedding"))
+        found, true = (nearest_neighbours(index, chosen, k, width) for width in (beam, None))
+        compared = true.select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
+        return compared.selectExpr("coalesce(try_divide(count(rank), count(*)), 1)").first()[0]
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))"
     return (
@@ -157,14 +172,17 @@ def _stored_layers(nodes: pa.Table, degree: int) -> list[np.ndarray]:
     return layers
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, degree: int, k: int, beam: int) -> pa.Table:
+def _search_shard(nodes: pa.Table, queries: pa.Table, degree: int, k: int, beam: int | None) -> pa.Table:
     """Each query's `k` best among the nodes that the graph finds, by their exact scores."""
     if not len(nodes) or not len(queries):
         return _FOUND.empty_table()
     nodes = nodes.sort_by("node")
     vectors, asked = _scaled(_matrix(nodes)), _scaled(_matrix(queries))
-    candidates = search_layers(_units(vectors), _stored_layers(nodes, degree), _units(asked), beam)
     # One more than `k` of the nodes and of their ids are needed, since one may be the query's own.
+    if beam is None:
+        candidates = np.broadcast_to(np.arange(len(nodes)), (len(queries), len(nodes)))
+    else:
+        candidates = search_layers(_units(vectors), _stored_layers(nodes, degree), _units(asked), max(beam, k + 1))
     query, node, score = _best_nodes(vectors, asked, candidates, k + 1)
     members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1).take(node)
     of_member = pc.list_parent_indices(members).to_numpy()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from citeloom.llm import queries
-from citeloom.llm.neighbours import GraphShape, build_index, nearest_neighbours
+from citeloom.llm.neighbours import GraphShape, build_index, measure_recall, nearest_neighbours
 from tests.llm.corpus import sample_rows
 from tests.support.sessions import assert_same_rows
 
@@ -47,6 +47,14 @@ def test_recall_holds_in_full_shards_with_a_dense_cluster_and_many_copies(spark)
     assert recall(found, brute_force(rows, range(0, len(rows), 200))) >= 0.95
 
 
+def test_measured_recall_is_that_against_brute_force(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(600, 32)).tolist()))
+    table = spark.createDataFrame(rows, EMBEDDINGS)
+    index, asked = build_index(table, GraphShape(300, degree=2, build_beam=2)), table.where("vec_id % 20 = 0")
+    expected = recall(nearest_neighbours(index, asked, beam=6).collect(), brute_force(rows, range(0, 600, 20)))
+    assert 0 < expected < 0.9 and measure_recall(index, asked, beam=6) == pytest.approx(expected)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (9, [1.0, 0.0]), (4, [2.0, 0.0]), (5, [-3e300, 4e300]), (6, [0.0, 1e-300])]
     odd = [(10, None), (11, [0.0, -0.0]), (12, [1.0, None]), (13, [math.nan, 1.0]), (14, [1.0, -math.inf]), (15, [])]
@@ -65,4 +73,5 @@ def test_more_equally_near_vectors_than_are_asked_for_rank_by_id(spark):
 
 def test_an_empty_table_has_no_neighbours(spark):
     table = spark.createDataFrame([], EMBEDDINGS)
-    assert nearest_neighbours(build_index(table), table).isEmpty()
+    index = build_index(table)
+    assert nearest_neighbours(index, table).isEmpty() and measure_recall(index, table) == 1
