@@ -60,7 +60,7 @@ def scan_licenses(docs: DataFrame, search: Search = Search()) -> DataFrame:
     `n_base` counts the places of phrases, `first_word` and `last_word` are the least and greatest of
     them (from 0; null without any), and `base_labels` are their labels. `labels` adds those of
     matched notices whose naming words are in the block. Both are sorted and joined by commas.
-    `score` is the highest containment among those notices, or 0.
+    `score` is the highest containment among all matched notices, with or without their naming words, or 0.
 
     A null text has no words. Each row is scanned whole and on its own, whatever its length and id.
     Repeated rows stay repeated, an empty table stays empty, and other columns are left out.
@@ -68,9 +68,8 @@ def scan_licenses(docs: DataFrame, search: Search = Search()) -> DataFrame:
     scanned = _scan(docs, search)
     matched = (
         _matches(scanned, search)
-        .where("named")
         .groupBy("row_id")
-        .agg(F.expr("collect_set(label) AS noticed"), F.expr("max(containment) AS score"))
+        .agg(F.expr("collect_set(label) FILTER (WHERE named) AS noticed"), F.expr("max(containment) AS score"))
     )
     return scanned.join(matched, "row_id", "left").selectExpr(
         "doc_id",

@@ -4,7 +4,11 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """A usual way of stating a license. `naming` holds the words that set it apart from similar notices."""
+    """A usual way of stating a license.
+
+    `naming` holds the words that name the license or set it apart from a similar notice. A wording
+    that is unmistakable as a whole has none.
+    """
 
     label: str
     naming: str
@@ -23,24 +27,25 @@ _CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 Inter
 # The notices that the licenses recommend, and their common short forms.
 NOTICES = (
     Notice("apache-2.0", "apache", "Licensed under the Apache License, Version 2.0."),
-    Notice("apache-2.0", "spdx apache", "SPDX-License-Identifier: Apache-2.0"),
-    Notice("mit", "mit license", "Released under the MIT License."),
-    Notice("mit", "spdx mit", "SPDX-License-Identifier: MIT"),
+    Notice("apache-2.0", "apache", "SPDX-License-Identifier: Apache-2.0"),
+    Notice("mit", "mit", "Released under the MIT License."),
+    Notice("mit", "mit", "SPDX-License-Identifier: MIT"),
     Notice(
         "mit",
-        "hereby charge",
+        "",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction",
     ),
     Notice(
         "bsd",
-        "redistribution binary",
+        "",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
+    # The full MIT grant has nearly all of these words, but not "fee".
     Notice(
         "isc",
-        "hereby fee",
+        "fee",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
@@ -55,8 +60,9 @@ NOTICES = (
     Notice("cc-by-nd", "commons noderivatives", _CREATIVE_COMMONS.format("Attribution-NoDerivatives")),
     Notice("cc-by-sa", "cc sa", "Licensed under CC BY-SA"),
     Notice("cc-by-nc", "cc nc", "Licensed under CC BY-NC"),
-    Notice("cc-by-nd", "cc nd licensed", "Licensed under CC BY-ND"),
+    Notice("cc-by-nd", "cc nd", "Licensed under CC BY-ND"),
     Notice("cc0", "cc0", "CC0 1.0 Universal Public Domain Dedication"),
+    # Without "unencumbered" this is any dedication to the public domain.
     Notice("unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
     Notice("reserved", "reserved", "All rights reserved."),
 )

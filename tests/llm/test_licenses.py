@@ -37,9 +37,10 @@ def scanned(doc_id: int | None, text: str | None) -> tuple:
         if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, base = [start for start, _ in places], {label for _, label in places}
-    named = [(label, share) for *_, label, share, is_named in every_match(text, Search()) if is_named]
-    labels = [",".join(sorted(some)) for some in (base, base | {label for label, _ in named})]
-    score = max((share for _, share in named), default=0.0)
+    matches = every_match(text, Search())
+    named = {label for *_, label, _, is_named in matches if is_named}
+    labels = [",".join(sorted(some)) for some in (base, base | named)]
+    score = max((share for *_, share, _ in matches), default=0.0)
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), *labels, score
 
 
@@ -61,6 +62,27 @@ def test_odd_rows_and_notices_broken_over_lines(spark):
     assert sum(label == "lgpl" for _, label in labelled) == 1
 
 
+def test_a_notice_that_lacks_a_word_keeps_its_score_and_loses_its_label_only_with_its_name(spark):
+    def without(word: str, beginning: str) -> str:
+        text = next(notice.text for notice in NOTICES if notice.text.startswith(beginning))
+        return " ".join(token for token in tokens_of(text) if token != word)
+
+    # The damaged notices are made up for the test.
+    cases = [
+        (without("hereby", "Permission is"), "mit", 23 / 24),
+        (without("charge", "Permission is"), "mit", 23 / 24),
+        (without("hereby", "Permission to"), "isc", 18 / 19),
+        (without("binary", "Redistribution"), "bsd", 18 / 19),
+        (without("spdx", "SPDX-License-Identifier: Apache"), "apache-2.0", 5 / 6),
+        (without("license", "Released under the MIT"), "mit", 4 / 5),
+        (without("licensed", "Licensed under CC BY-ND"), "cc-by,cc-by-nd", 4 / 5),
+        (without("mit", "Released under the MIT"), "", 4 / 5),
+        (without("apache", "Licensed under the Apache"), "", 7 / 8),
+    ]
+    found = scan_licenses(documents(spark, numbered([text for text, *_ in cases])))
+    assert_same_rows(found.select("doc_id", "labels", "score"), [(n, *case[1:]) for n, case in enumerate(cases)])
+
+
 @pytest.mark.parametrize("containment", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_matching_block(spark, containment):
     rng = random.Random(8)
