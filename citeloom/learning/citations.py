@@ -90,7 +90,7 @@ def recommend_references(papers: DataFrame, citations: DataFrame, ids: DataFrame
     community, so there is one ranking per community and one overall. A paper that cites k others
     finds its exact best `n` in the first k + `n` + 1 places of the two, and no more is looked at.
     """
-    members = find_communities(citations, merge=False)
+    members = find_communities(citations)
     slots = _rankings(papers, citations, members)
     askers = citations.groupBy("id").count().join(ids, "id", "left_semi").join(members, "id")
     wanted = askers.selectExpr("id", f"count + {n + 1} AS depth", "explode(array(string(community), 'all')) AS ranking")

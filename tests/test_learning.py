@@ -1,5 +1,7 @@
 """What is held out must not leak into a model. Accuracy is checked in `test_queries`."""
 
+from itertools import permutations
+
 from pyspark.sql import functions as F
 
 from citeloom.learning import citations, texts
@@ -52,6 +54,20 @@ def test_later_papers_change_no_forecast(spark, data_root):
     )
 
 
+def test_recommendations_come_from_the_whole_of_a_merged_community(spark):
+    # Each field has two close circles. No single paper gains by changing sides, but the circles gain by merging.
+    fields = range(10)
+    circles = [[f"{field}{side}{n}" for n in range(6)] for field in fields for side in "ab"]
+    pairs = [pair for circle in circles for pair in permutations(circle, 2)]
+    pairs += [(f"{field}a{n}", f"{field}b{n}") for field in fields for n in range(4)]
+    papers = b.frame(spark, "id string", [(paper,) for circle in circles for paper in circle])
+    found = citations.recommend_references(
+        papers, b.frame(spark, "inspire_references", pairs), papers.where("id LIKE '%a5'"), n=6
+    )
+    expected = [(f"{field}a5", f"{field}b{n}") for field in fields for n in range(6)]
+    assert_same_rows(found.select("id", "ref_id"), expected)
+
+
 def test_models_cope_with_one_class_one_text_and_no_history(spark):
     papers = b.frame(
         spark,
