@@ -38,7 +38,6 @@ from citeloom.sources import servers
 from citeloom.sources.folders import id_table, read_listing
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.pages import read_pages
-from citeloom.sources.sqlite import read_sqlite
 from citeloom.sources.tables import CORPUS_COLUMNS, read_table
 from citeloom.streaming import figures, metadata
 from citeloom.streaming import files as file_streams
@@ -56,22 +55,12 @@ def _command(name: str, *arguments: Arguments) -> Callable[[Job], Job]:
     return register
 
 
-@_command(
-    "create",
-    CORPUS,
-    one_of(
-        argument("--from-tables", "a folder with the five tables as Parquet"),
-        argument("--from-sqlite", "a SQLite file with the five tables"),
-        required=False,
-    ),
-)
+@_command("create", CORPUS, argument("--from-tables", "a folder with the five tables as Parquet"))
 def _create(spark: SparkSession, args: Namespace) -> None:
     """Create a corpus unless the folder holds one."""
     tables = None
     if args.from_tables:
         tables = {table: read_table(spark, args.from_tables, table) for table in CORPUS_COLUMNS}
-    elif args.from_sqlite:
-        tables = {table: read_sqlite(spark, args.from_sqlite, table) for table in CORPUS_COLUMNS}
     snapshots.create_corpus(spark, args.corpus, tables)
 
 

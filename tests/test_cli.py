@@ -4,6 +4,7 @@ import pytest
 
 from citeloom import cli
 from tests.support import builders as b
+from tests.support.sessions import assert_same_rows
 
 
 def test_create_load_delete_and_query(spark, tmp_path, capsys):
@@ -22,6 +23,17 @@ def test_create_load_delete_and_query(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "titles")).collect() == [("Kept",)]
 
 
+def test_a_database_moves_in_only_as_exported_tables_and_keeps_every_row(spark, tmp_path):
+    rows = [("07", None), ("07", None), ("1", ""), ("2", "a\nb"), ("3", "4")]
+    exported = b.write_tables(tmp_path, {"inspire_references": rows})
+    corpus, stored = str(tmp_path / "corpus"), str(tmp_path / "stored")
+    with pytest.raises(SystemExit):
+        cli.parse(["create", corpus, "--from-sqlite", "corpus.db"])
+    cli.run(spark, cli.parse(["create", corpus, "--from-tables", str(exported)]))
+    cli.run(spark, cli.parse(["sql", corpus, "SELECT id, ref_id FROM inspire_references", "--output", stored]))
+    assert_same_rows(spark.read.parquet(stored), rows)
+
+
 def test_a_mistyped_corpus_folder_is_no_empty_corpus(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         cli.run(spark, cli.parse(["publish", str(tmp_path / "typo"), "listing.txt", str(tmp_path / "store")]))

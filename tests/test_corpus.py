@@ -1,8 +1,6 @@
 """The stored corpus and the jobs that change it. All papers are made up."""
 
 import bz2
-import sqlite3
-from contextlib import closing
 
 import pytest
 
@@ -13,7 +11,6 @@ from citeloom.plans.reports import write_dateless_list, write_stale_lists
 from citeloom.sources import versioned
 from citeloom.sources.corpus import PAPER_COLUMN, Corpus, DuplicatePaper
 from citeloom.sources.servers import Client, RecordServer, Response
-from citeloom.sources.sqlite import read_sqlite
 from citeloom.sources.tables import CORPUS_COLUMNS, table_path
 from citeloom.sources.versioned import Change, ConcurrentChange
 from tests.support import builders as b
@@ -201,13 +198,3 @@ def test_a_snapshot_with_missing_rows_restores_nothing(spark, tmp_path, folder):
     with pytest.raises(ValueError, match="Expected"):
         snapshots.restore_snapshot(spark, str(damaged), str(tmp_path / "restored"))
     assert not Corpus(spark, str(tmp_path / "restored")).exists
-
-
-def test_sqlite_tables_are_read_by_ranges(spark, tmp_path):
-    rows = [("07", None), ("07", None), ("1", ""), ("2", "a\nb"), ("3", "4")]
-    with closing(sqlite3.connect(tmp_path / "old corpus.db")) as database, database:
-        database.execute("CREATE TABLE inspire_references (id text, ref_id text)")
-        database.executemany("INSERT INTO inspire_references VALUES (?, ?)", rows)
-    assert_same_rows(
-        read_sqlite(spark, str(tmp_path / "old corpus.db"), "inspire_references", row_ids_per_read=2), rows
-    )
