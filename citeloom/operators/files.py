@@ -53,11 +53,11 @@ def wanted_members(routed: DataFrame, published: DataFrame) -> DataFrame:
     """Per `chunk_url`, the members to extract: those that no other issue beats, published or not."""
     standing = latest_issues(published).selectExpr("target", "struct(chunk_url, member_no) AS standing")
     return (
-        latest_issues(routed.select("target", "chunk_url", "member_no"))
+        latest_issues(routed.select("target", "chunk_url", "member_no", "header_at"))
         .join(standing, "target", "left")
         .where("standing IS NULL OR standing < struct(chunk_url, member_no)")
         .groupBy("chunk_url")
-        .agg(F.expr("sort_array(collect_list(struct(member_no, target))) AS wanted"))
+        .agg(F.expr("sort_array(collect_list(struct(member_no, header_at, target))) AS wanted"))
     )
 
 

@@ -52,11 +52,16 @@ class ChunkIndex:
     @property
     def pdfs(self) -> DataFrame:
         """The members whose path holds `.pdf` anywhere."""
-        return self.rows.where("contains(file_path, '.pdf')").drop("problem")
+        return self.rows.where("contains(file_path, '.pdf')").drop("problem", "bytes_read")
+
+    @property
+    def archives(self) -> DataFrame:
+        """Each `chunk_url` that was opened, with its `problem` and the `bytes_read` of it."""
+        return self.rows.where("member_no IS NULL").select("chunk_url", "problem", "bytes_read")
 
     @property
     def readable(self) -> DataFrame:
-        return self.rows.where("member_no IS NULL AND problem IS NULL").select("chunk_url")
+        return self.archives.where("problem IS NULL").select("chunk_url")
 
     @property
     def unreadable(self) -> DataFrame:
@@ -115,7 +120,7 @@ def unpack_chunks(
         index.report_unreadable(f"{state_folder}/unreadable")
         unreadable.append(index.unreadable)
         if index.n_readable:
-            write = partial(_write_files, route(index.pdfs), archives, file_folder, state_folder)
+            write = partial(write_latest_issues, route(index.pdfs), archives, file_folder, state_folder)
             _, new_lines = side_by_side(spark, [write, partial(ledger.next_lines, index.readable)])
             ledger.append(new_lines)
     return reduce(DataFrame.union, unreadable)
@@ -135,9 +140,10 @@ def _in_waves(chunks: DataFrame, source: ChunkSource, size: int) -> Iterator[tup
         yield wave.drop("nth"), source.between(part["first_url"], part["last_url"])
 
 
-def _write_files(routed: DataFrame, source: ChunkSource, file_folder: str, state_folder: str) -> None:
+def write_latest_issues(routed: DataFrame, source: ChunkSource, file_folder: str, state_folder: str) -> None:
+    """Extract for each `target` of the indexed members its latest issue, unless that or a later one is there."""
     spark = routed.sparkSession
-    wanted, n_wanted = materialize_counting(files.wanted_members(routed, _extracted(spark, state_folder)))
+    wanted, n_wanted = materialize_counting(files.wanted_members(routed, extracted_files(spark, state_folder)))
     if n_wanted:
         with SharedPath(spark, state_folder).temporary_folder() as staging:
             extracted = extract_members(source.locate(wanted), SharedPath(spark, file_folder).uri, staging)
@@ -147,18 +153,19 @@ def _write_files(routed: DataFrame, source: ChunkSource, file_folder: str, state
 def published_files(spark: SparkSession, destination: str, chunks: DataFrame | None = None) -> DataFrame:
     """One row per file in a destination: its `target` path and its origin, and its size and checksum as read back.
 
-    With `chunks`, only the files that came from those are read.
+    With `chunks`, only the files that came from those are read, and the folder is not listed.
     """
     folder = f"{destination}/pdfs"
-    found = list_files(spark, folder).selectExpr("file_path AS target")
-    origins = files.latest_issues(_extracted(spark, destination)).select("target", "file_path", "chunk_url")
-    if chunks is not None:
-        found = found.join(origins.join(chunks, "chunk_url", "left_semi"), "target", "left_semi")
-    measured = checksums(found.toDF("file_path"), folder).withColumnRenamed("file_path", "target")
-    return measured.join(origins, "target", "left")
+    origins = files.latest_issues(extracted_files(spark, destination)).select("target", "file_path", "chunk_url")
+    if chunks is None:
+        found = list_files(spark, folder)
+    else:
+        found = origins.join(chunks, "chunk_url", "left_semi").selectExpr("target AS file_path")
+    return checksums(found, folder).withColumnRenamed("file_path", "target").join(origins, "target", "left")
 
 
-def _extracted(spark: SparkSession, destination: str) -> DataFrame:
+def extracted_files(spark: SparkSession, destination: str) -> DataFrame:
+    """A row for each time that a file was written to a destination, with its origin."""
     return read_if_present(spark, f"{destination}/published", EXTRACTED_SCHEMA)
 
 
@@ -188,7 +195,7 @@ def index_pdf_members(archives: DataFrame, report_folder: str | None = None) ->
     """
     index = ChunkIndex.of(archives, checksums=True)
     index.report_unreadable(report_folder)
-    return index.pdfs
+    return index.pdfs.drop("header_at")
 
 
 def _unfinished_chunks(spark: SparkSession, listing: str | DataFrame, ledger: Ledger) -> DataFrame:

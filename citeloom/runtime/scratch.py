@@ -106,7 +106,8 @@ def tidy[**P, R](job: Callable[P, R]) -> Callable[P, R]:
     def run(*arguments: P.args, **options: P.kwargs) -> R:
         with Tables() as tables:
             result = job(*arguments, **options)
-            tables.keep_only(*([] if result is None else [result]))
+            parts = result if isinstance(result, tuple) else [result]
+            tables.keep_only(*(part for part in parts if isinstance(part, DataFrame)))
         return result
 
     return run

@@ -1,109 +1,62 @@
-"""Single files as a Python task sees them. URIs are qualified, as `SharedPath.uri` is."""
+"""Single files as a Python task sees them, on any store. URIs are qualified, as `SharedPath.uri` is."""
 
 import hashlib
-import os
-import posixpath
-import shutil
-from collections.abc import Iterable, Iterator, Mapping
+import io
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
-from itertools import batched
 from typing import BinaryIO
-from urllib.parse import urlsplit
 from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import SparkSession
+from citeloom.runtime.stores import Access, Entry, HadoopStore, MountedStore
 
 # How often writing a file is tried before its task fails.
 WRITE_ATTEMPTS = 3
 
-COPY_BYTES = 1 << 20
-
-# The S3A settings of Hadoop, after `fs.s3a.` or `fs.s3a.bucket.<name>.`, and what PyArrow calls them.
-_S3_OPTIONS = {
-    "access.key": "access_key",
-    "secret.key": "secret_key",
-    "session.token": "session_token",
-    "assumed.role.arn": "role_arn",
-    "endpoint": "endpoint_override",
-    "endpoint.region": "region",
-}
-
-_settings: dict[str, str] = {}
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
-
-
-def access_settings(spark: SparkSession) -> dict[str, str]:
-    """The session's Hadoop settings that say how to reach a store, to be handed to `use_settings` in a task."""
-    s3 = rf"fs\.s3a\.(bucket\..+\.)?({'|'.join(_S3_OPTIONS)})"
-    hdfs = r"dfs\.(nameservices|ha\.namenodes\..+|namenode\.rpc-address.*|client\.failover\.proxy\.provider.*)"
-    return dict(spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(f"^({s3}|{hdfs})$"))
-
-
-def use_settings(settings: Mapping[str, str]) -> None:
-    if settings != _settings:
-        _connections.clear()
-        _settings.clear()
-        _settings.update(settings)
-
-
-def resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system behind a qualified URI, and the path inside it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, path = rest.removeprefix("//").partition("/")
-    store = f"{scheme}://{authority}/"
-    if store not in _connections:
-        _connections[store] = _connect(store)
-    system, root = _connections[store]
-    return system, f"{root.rstrip('/')}/{path}"
-
-
-def _connect(store: str) -> tuple[fs.FileSystem, str]:
-    address = urlsplit(store)
-    if address.scheme in ("s3", "s3a"):
-        options = {
-            option: value
-            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{address.netloc}.")
-            for name, option in _S3_OPTIONS.items()
-            if (value := _settings.get(prefix + name))
-        }
-        return fs.S3FileSystem(**options), address.netloc
-    if address.scheme == "hdfs":
-        return fs.HadoopFileSystem(store if address.netloc else "default", 0, extra_conf=_settings), ""
-    return fs.FileSystem.from_uri(store)
+# The running task's `access`, and its `hadoop` store once it has needed one.
+_task: dict[str, Access | HadoopStore] = {}
+
+
+def use_access(access: Access) -> None:
+    _task.clear()
+    _task["access"] = access
+
+
+def store_of(uri: str) -> MountedStore | HadoopStore:
+    if uri.startswith("file:"):
+        return MountedStore()
+    if "hadoop" not in _task:
+        _task["hadoop"] = HadoopStore(_task["access"])
+    return _task["hadoop"]
 
 
 def exists(uri: str) -> bool:
-    system, path = resolve(uri)
-    return system.get_file_info(path).type != fs.FileType.NotFound
+    return store_of(uri).exists(uri)
 
 
-def children(uri: str) -> Iterator[fs.FileInfo]:
-    """The files and folders directly inside a folder; none if it is missing.
+def children(uri: str) -> Iterator[Entry]:
+    """The files and folders directly inside a folder, listed piece by piece; none if it is missing."""
+    return store_of(uri).children(uri)
 
-    A mounted folder is listed piece by piece. Of other stores PyArrow gives only whole listings.
-    """
-    system, path = resolve(uri)
-    if not isinstance(system, fs.LocalFileSystem):
-        yield from system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    elif os.path.isdir(path):
-        with os.scandir(path) as entries:
-            for some in batched(entries, 1_000):
-                yield from system.get_file_info([entry.path for entry in some])
+
+def open_ranges(uri: str) -> io.RawIOBase:
+    """A seekable reader that asks the store for just the byte ranges that are read, and may return fewer bytes."""
+    return store_of(uri).open(uri)
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """A seekable reader, which fetches only the byte ranges that are read."""
-    system, path = resolve(uri)
-    return system.open_input_file(path)
+def open_file(uri: str, buffer_bytes: int = io.DEFAULT_BUFFER_SIZE) -> io.BufferedReader:
+    return io.BufferedReader(open_ranges(uri), buffer_bytes)
 
 
 def read_bytes(uri: str) -> bytes:
-    with open_file(uri) as file:
-        return file.read()
+    with open_ranges(uri) as file:
+        return file.readall()
+
+
+def size(file: BinaryIO) -> int:
+    """The length of an open file, which is left at its start."""
+    n_bytes = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    return n_bytes
 
 
 def sha256(file: BinaryIO) -> str:
@@ -115,21 +68,17 @@ def sha256(file: BinaryIO) -> str:
 def whole_file(uri: str, staging: str) -> Iterator[BinaryIO]:
     """A writer whose file appears at `uri` only once it is complete.
 
-    The draft grows under a name of its own in the folder `staging`, on the same file system. So a
+    The draft grows under a name of its own in the folder `staging`, on the same store. So a
     retried task does not meet its earlier attempt, and a lost one leaves nothing beside the target.
     """
-    system, path = resolve(uri)
-    draft = f"{resolve(staging)[1]}/{uuid4().hex}"
-    for file in (draft, path):
-        system.create_dir(posixpath.dirname(file))
+    store, draft = store_of(uri), f"{staging}/{uuid4().hex}"
     try:
-        is_mounted = isinstance(system, fs.LocalFileSystem)
-        with open(draft, "wb") if is_mounted else system.open_output_stream(draft, compression=None) as writer:
+        with store.create(draft) as writer:
             yield writer
-        system.move(draft, path)
+        store.replace(draft, uri)
     except BaseException:
         with suppress(OSError):
-            system.delete_file(draft)
+            store.discard(draft)
         raise
 
 
@@ -143,23 +92,3 @@ def write_bytes(uri: str, content: bytes, staging: str, attempts: int = WRITE_AT
         except OSError:
             if not attempts_left:
                 raise
-
-
-def append_files(writer: BinaryIO, uris: Iterable[str]) -> list[int]:
-    """Append whole files of the same store, and return their lengths.
-
-    A mounted file system is asked to do that itself, which many do without moving the bytes.
-    """
-    lengths = []
-    for uri in uris:
-        with open_file(uri) as part:
-            lengths.append(part.size())
-            done = 0
-            if uri.startswith("file:") and hasattr(os, "copy_file_range"):
-                writer.flush()
-                with suppress(OSError), open(resolve(uri)[1], "rb") as mounted:
-                    while n_copied := os.copy_file_range(mounted.fileno(), writer.fileno(), 1 << 30):
-                        done += n_copied
-            part.seek(done)
-            shutil.copyfileobj(part, writer, COPY_BYTES)
-    return lengths

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from citeloom.runtime.storage import access_settings, use_settings
+from citeloom.runtime.storage import use_access
+from citeloom.runtime.stores import Access
 
 ROWS_PER_BATCH = 2_000
 
@@ -20,12 +21,12 @@ def map_rows(
 
     Files that it opens through `storage` are reached with the session's access settings.
     """
-    settings = access_settings(rows.sparkSession)
+    access = Access.of(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        use_settings(settings)
+        use_access(access)
         for results in batched(work(row for batch in batches for row in batch.to_pylist()), rows_per_batch):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 

@@ -1,8 +1,9 @@
 """Monthly bundles: one `<month>.tbz`, a bzip2-compressed tar, per month of PDFs.
 
-Compressing is the costly part, and one month may hold most of the files. Tar entries and bzip2
-streams can both be concatenated, so many tasks compress a stretch of a month each, and finishing
-the archive is a plain copy of their parts. `tar -xjf` reads the result like any other. The parts'
+One month may hold most of the files. Tar entries and bzip2 streams can both be concatenated, so many
+tasks compress a part of a month each. On a mounted store they then copy their parts side by side to
+their offsets in the archive. A store that can concatenate files, such as HDFS, does that itself. Only
+elsewhere does one task copy a month's parts. `tar -xjf` reads the result like any other. The parts'
 lengths are kept in `_parts/<month>.json`, which lets many tasks read one archive as well.
 """
 
@@ -10,10 +11,12 @@ import bz2
 import json
 import shutil
 import tarfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
+from typing import BinaryIO
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +25,16 @@ from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import deal_out
+from citeloom.runtime.stores import COPY_BYTES
 from citeloom.runtime.tasks import for_rows, map_rows
 from citeloom.sources.folders import list_folders
+from citeloom.sources.stretches import Stretch
 
 BYTES_PER_TASK = 256 << 20
 
-_PART_SCHEMA = "month string, last_path string, uri string"
-_END_OF_TAR = bytes(2 * tarfile.BLOCKSIZE)
+_PART_SCHEMA = "month string, last_path string, uri string, n_bytes bigint"
+_END_OF_TAR = bz2.compress(bytes(2 * tarfile.BLOCKSIZE))
+_BEYOND_ANY_FILE = 2**63 - 1
 
 
 def bundled_months(spark: SparkSession, destination: str) -> DataFrame:
@@ -46,33 +52,89 @@ def write_bundles(files: DataFrame, total_bytes: int, working_folder: str, desti
     with SharedPath(spark, destination).temporary_folder() as staging:
         compress = partial(_compress, working_folder, staging)
         parts = materialize(map_rows(stretches.sortWithinPartitions("file_path"), compress, _PART_SCHEMA))
-        in_order = deal_out(parts, "month").sortWithinPartitions("month", "last_path")
-        for_rows(in_order, partial(_concatenate, destination, staging))
+        place = partial(_place, staging)
+        placed = map_rows(deal_out(_with_offsets(parts), "uri"), place, f"{_PART_SCHEMA}, placed boolean")
+        in_order = deal_out(placed, "month").sortWithinPartitions("month", "last_path")
+        for_rows(in_order, partial(_finish, destination, staging))
 
 
 def _compress(working_folder: str, staging: str, files: Iterator[dict]) -> Iterator[dict]:
     for month, members in groupby(files, itemgetter("month")):
         uri = f"{staging}/{uuid4().hex}"
-        with storage.whole_file(uri, staging) as part, bz2.open(part, "wb") as entries:
+        with storage.store_of(uri).create(uri) as part, bz2.open(part, "wb") as entries:
             for member in members:
                 _write_entry(entries, member["file_path"], f"{working_folder}/{member['file_path']}")
-        yield {"month": month, "last_path": member["file_path"], "uri": uri}
+        yield {"month": month, "last_path": member["file_path"], "uri": uri, "n_bytes": _length(uri)}
 
 
-def _concatenate(destination: str, staging: str, all_parts: Iterator[dict]) -> None:
-    for month, parts in groupby(all_parts, itemgetter("month")):
-        with storage.whole_file(f"{destination}/{month}.tbz", staging) as archive:
-            lengths = storage.append_files(archive, (part["uri"] for part in parts))
-            archive.write(bz2.compress(_END_OF_TAR))
-            storage.write_bytes(f"{destination}/_parts/{month}.json", json.dumps(lengths).encode(), staging)
+def _with_offsets(parts: DataFrame) -> DataFrame:
+    """Add each part's `offset` in the `draft` of its archive, the first part. A month has at most a part per task."""
+    in_month = "OVER (PARTITION BY month ORDER BY last_path)"
+    return parts.selectExpr(
+        "*",
+        f"first(uri) {in_month} AS draft",
+        f"sum(n_bytes) {in_month} - n_bytes AS offset",
+        f"lead(uri) {in_month} IS NULL AS is_last",
+    )
+
+
+def _place(staging: str, parts: Iterator[dict]) -> Iterator[dict]:
+    """Copy parts to their offsets, and tell whether the store has allowed that. Doing it twice changes nothing."""
+    store, ending = storage.store_of(staging), _new_ending(staging)
+    for part in parts:
+        pieces = {part["offset"]: part["uri"]} if part["offset"] else {}
+        pieces |= {part["offset"] + part["n_bytes"]: ending} if part["is_last"] else {}
+        placed = False
+        with suppress(OSError):
+            placed = all(store.copy_into(part["draft"], offset, uri) for offset, uri in pieces.items())
+        yield part | {"placed": placed}
+
+
+def _finish(destination: str, staging: str, all_parts: Iterator[dict]) -> None:
+    for month, grouped in groupby(all_parts, itemgetter("month")):
+        parts, archive = list(grouped), f"{destination}/{month}.tbz"
+        # A repeated task finds the archives that its earlier attempt has finished.
+        if not storage.exists(archive):
+            draft = parts[0]["uri"] if all(part["placed"] for part in parts) else _joined(parts, staging)
+            lengths = json.dumps([part["n_bytes"] for part in parts]).encode()
+            storage.write_bytes(f"{destination}/_parts/{month}.json", lengths, staging)
+            storage.store_of(archive).replace(draft, archive)
+
+
+def _joined(parts: Sequence[dict], staging: str) -> str:
+    """A file with all parts and the end of the tar, which the store concatenates itself if it can."""
+    store, draft = storage.store_of(staging), f"{parts[0]['uri']}.joined"
+    # A store that concatenates uses the parts up, which an earlier attempt at this task may have done.
+    if storage.exists(draft) and _length(draft) == sum(part["n_bytes"] for part in parts) + len(_END_OF_TAR):
+        return draft
+    uris = [*(part["uri"] for part in parts), _new_ending(staging)]
+    store.create(draft).close()
+    if not store.concatenate(draft, uris):
+        draft = f"{staging}/{uuid4().hex}"
+        with store.create(draft) as archive:
+            for uri in uris:
+                with storage.open_file(uri) as part:
+                    shutil.copyfileobj(part, archive, COPY_BYTES)
+    return draft
+
+
+def _new_ending(staging: str) -> str:
+    uri = f"{staging}/{uuid4().hex}"
+    storage.write_bytes(uri, _END_OF_TAR, staging)
+    return uri
+
+
+def _length(uri: str) -> int:
+    with storage.open_ranges(uri) as file:
+        return storage.size(file)
 
 
 def _write_entry(entries: bz2.BZ2File, name: str, uri: str) -> None:
     with storage.open_file(uri) as file:
         header = tarfile.TarInfo(name)
-        header.size = file.size()
+        header.size = storage.size(file)
         entries.write(header.tobuf(encoding="utf-8"))
-        shutil.copyfileobj(file, entries, storage.COPY_BYTES)
+        shutil.copyfileobj(file, entries, COPY_BYTES)
         entries.write(bytes(-header.size % tarfile.BLOCKSIZE))
 
 
@@ -83,24 +145,21 @@ def read_bundles(months: DataFrame, destination: str) -> DataFrame:
     def find_parts(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             index = f"{destination}/_parts/{row['month']}.json"
-            if storage.exists(index):
-                lengths = json.loads(storage.read_bytes(index))
-                for offset, length in zip(accumulate(lengths, initial=0), lengths):
-                    yield row | {"offset": offset, "length": length}
-            else:
-                yield row | {"offset": 0}
+            lengths = json.loads(storage.read_bytes(index)) if storage.exists(index) else []
+            for start, end in pairwise([*accumulate(lengths[:-1], initial=0), _BEYOND_ANY_FILE]):
+                yield row | {"start": start, "end": end}
 
     def read_part(parts: Iterator[dict]) -> Iterator[dict]:
         for part in parts:
             with storage.open_file(f"{destination}/{part['month']}.tbz") as file:
-                compressed = file.get_stream(part["offset"], part["length"] or file.size())
-                with bz2.open(compressed) as entries, tarfile.open(fileobj=entries, mode="r|", encoding="utf-8") as tar:
-                    for member in tar:
-                        if member.isreg():
-                            digest = storage.sha256(tar.extractfile(member))
-                            yield part | {"file_path": member.name, "n_bytes": member.size, "sha256": digest}
-
-    parts = map_rows(months.select("month"), find_parts, "month string, offset bigint, length bigint")
+                for path, measured in Stretch(file, part["start"], part["end"]).members(_measured):
+                    yield part | {"file_path": path} | measured
+
+    parts = map_rows(months.select("month"), find_parts, "month string, start bigint, end bigint")
     return map_rows(
-        deal_out(parts, "month", "offset"), read_part, "month string, file_path string, n_bytes bigint, sha256 string"
+        deal_out(parts, "month", "start"), read_part, "month string, file_path string, n_bytes bigint, sha256 string"
     )
+
+
+def _measured(member: BinaryIO) -> dict:
+    return {"sha256": storage.sha256(member), "n_bytes": member.tell()}

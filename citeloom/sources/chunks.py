@@ -8,7 +8,7 @@ import hashlib
 import io
 import tarfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -21,11 +21,17 @@ from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import deal_out, widen
+from citeloom.runtime.stores import COPY_BYTES
 from citeloom.runtime.tasks import map_rows
 
-EXTRACTED_SCHEMA = "target string, file_path string, chunk_url string, member_no int, n_bytes bigint, sha256 string"
+EXTRACTED_SCHEMA = (
+    "target string, file_path string, chunk_url string, member_no int, n_bytes bigint, sha256 string, bytes_read bigint"
+)
 
-_INDEX_SCHEMA = "chunk_url string, member_no int, file_path string, n_bytes bigint, sha256 string, problem string"
+_INDEX_SCHEMA = (
+    "chunk_url string, member_no int, file_path string, n_bytes bigint, sha256 string, header_at bigint, "
+    "problem string, bytes_read bigint"
+)
 
 
 class ChunkSource(Protocol):
@@ -66,7 +72,7 @@ class ChunkTable:
 
 @dataclass(frozen=True)
 class ChunkFiles:
-    """Archives held as files: at their URLs, or in a `mirror` folder.
+    """Archives held as files on any store that the session reaches: at their URLs, or in a `mirror` folder.
 
     There they lie under what follows `url_prefix` in their URLs, or without one under their base names.
     They are read by ranges, so indexing touches only the headers and no archive has to fit in memory.
@@ -93,73 +99,109 @@ class UnreadableArchive(Exception):
     """The archive is `missing`, `not_a_tar` or `cut_off`."""
 
 
-@contextmanager
-def _open_archive(located: dict) -> Iterator[tarfile.TarFile]:
-    """An archive whose headers have all been read and whose members are all complete."""
-    if located.get("tar_bytes") is not None:
-        file = io.BytesIO(located["tar_bytes"])
-    elif located.get("tar_uri") and storage.exists(located["tar_uri"]):
-        file = storage.open_file(located["tar_uri"])
-    else:
-        raise UnreadableArchive("missing")
-    with file:
+class _Archive(io.RawIOBase):
+    """A located archive, read by ranges. It counts the `bytes_read`, since a store may charge for each."""
+
+    def __init__(self, located: dict):
+        self._file, self.bytes_read = None, 0
+        if located.get("tar_bytes") is not None:
+            self._file = io.BytesIO(located["tar_bytes"])
+        elif located.get("tar_uri"):
+            with suppress(FileNotFoundError, IsADirectoryError, NotADirectoryError):
+                self._file = storage.open_ranges(located["tar_uri"])
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def read(self, size: int) -> bytes:
+        content = bytearray()
+        while len(content) < size and (piece := self._file.read(min(size - len(content), COPY_BYTES))):
+            content += piece
+        self.bytes_read += len(content)
+        return bytes(content)
+
+    def close(self) -> None:
+        if self._file:
+            self._file.close()
+
+    def from_header(self, offset: int) -> tarfile.TarFile:
+        """The tar from the member whose header lies at `offset`, of which only that header has been read."""
+        if not self._file:
+            raise UnreadableArchive("missing")
+        self.seek(offset)
+        return tarfile.open(fileobj=self, mode="r:", encoding="utf-8", errors="replace")
+
+    def checked(self) -> tarfile.TarFile:
+        """The tar, once its headers have all been read and its members found complete."""
         problem = "not_a_tar"
         try:
-            archive = tarfile.open(fileobj=file, mode="r:", encoding="utf-8", errors="replace")
+            tar = self.from_header(0)
             problem = "cut_off"
-            archive.getmembers()
+            tar.getmembers()
         except tarfile.TarError as error:
             raise UnreadableArchive(problem) from error
         # tarfile takes a broken header for the end of the archive. A true end holds only zeros.
-        file.seek(archive.offset)
-        if any(file.read(tarfile.BLOCKSIZE)):
+        self.seek(tar.offset)
+        if any(self.read(tarfile.BLOCKSIZE)):
             raise UnreadableArchive(problem)
-        yield archive
+        return tar
 
 
 def index_archives(located: DataFrame, checksums: bool = False) -> DataFrame:
     """One row per regular member of each archive, and one row for the archive itself.
 
-    The archive's row has a null `member_no`, and a `problem` if it is unreadable; it then has no
-    member rows at all. Contents are read only for `checksums`.
+    The archive's row has a null `member_no`, the `bytes_read` of it, and a `problem` if it is
+    unreadable; it then has no member rows at all. Contents are read only for `checksums`.
     """
 
+    def members(tar: tarfile.TarFile) -> Iterator[dict]:
+        for number, member in enumerate(tar.getmembers()):
+            if member.isreg():
+                yield {
+                    "member_no": number,
+                    "file_path": member.name,
+                    "n_bytes": member.size,
+                    "sha256": storage.sha256(tar.extractfile(member)) if checksums else None,
+                    "header_at": member.offset,
+                }
+
     def index(archives: Iterator[dict]) -> Iterator[dict]:
         for row in archives:
-            chunk = {"chunk_url": row["chunk_url"]}
-            try:
-                with _open_archive(row) as archive:
-                    for number, member in enumerate(archive.getmembers()):
-                        if member.isreg():
-                            digest = storage.sha256(archive.extractfile(member)) if checksums else None
-                            yield chunk | {
-                                "member_no": number, "file_path": member.name, "n_bytes": member.size, "sha256": digest
-                            }
-                yield chunk
-            except UnreadableArchive as problem:
-                yield chunk | {"problem": str(problem)}
+            chunk, problem = {"chunk_url": row["chunk_url"]}, None
+            with _Archive(row) as archive:
+                try:
+                    yield from (chunk | member for member in members(archive.checked()))
+                except UnreadableArchive as unreadable:
+                    problem = str(unreadable)
+            yield chunk | {"problem": problem, "bytes_read": archive.bytes_read}
 
     return map_rows(located, index, _INDEX_SCHEMA)
 
 
 def extract_members(located: DataFrame, folder: str, staging: str) -> DataFrame:
-    """Write each archive's `wanted` members (`member_no`, `target`) whole to `<folder>/<target>`.
+    """Write each archive's `wanted` members (`member_no`, `header_at`, `target`) whole to `<folder>/<target>`.
 
-    The files are written when the result is computed. A retried task writes the same files again.
+    Only those members are read. The files are written when the result is computed, and a retried task
+    writes the same files again.
     """
 
     def extract(archives: Iterator[dict]) -> Iterator[dict]:
         for row in archives:
-            with _open_archive(row) as archive:
+            with _Archive(row) as archive:
                 for wanted in row["wanted"]:
-                    member = archive.getmembers()[wanted["member_no"]]
-                    content = archive.extractfile(member).read()
+                    read_before = archive.bytes_read
+                    tar = archive.from_header(wanted["header_at"])
+                    content = tar.extractfile(member := tar.next()).read()
                     storage.write_bytes(f"{folder}/{wanted['target']}", content, staging)
                     yield wanted | {
                         "file_path": member.name,
                         "chunk_url": row["chunk_url"],
                         "n_bytes": len(content),
                         "sha256": hashlib.sha256(content).hexdigest(),
+                        "bytes_read": archive.bytes_read - read_before,
                     }
 
     return map_rows(located, extract, EXTRACTED_SCHEMA)

@@ -1,9 +1,10 @@
 """Folders of plain files and text lists, read and written by the executors."""
 
+from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial, reduce
 
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.functions.filenames import inside_path
@@ -14,6 +15,10 @@ from citeloom.runtime.scratch import materialize_counting
 from citeloom.runtime.skew import deal_out, widen
 from citeloom.runtime.tasks import for_rows, map_rows
 
+# A task that lists a tree goes on into subfolders until it has done this much, a folder counting as so many entries.
+ENTRIES_PER_TASK = 20_000
+ENTRIES_PER_FOLDER = 40
+
 _ENTRY_SCHEMA = "file_path string, n_bytes bigint, modified timestamp_ntz, is_folder boolean"
 
 
@@ -22,45 +27,55 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
 
     Returns `file_path`, `n_bytes`, `modified` (UTC) and `is_folder`. A missing folder gives nothing.
     """
-    root = SharedPath(folders.sparkSession, root).uri
-
-    def look(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            for entry in storage.children(f"{root}/{row['file_path']}"):
-                if entry.type in (FileType.File, FileType.Directory):
-                    yield {
-                        "file_path": f"{row['file_path']}/{entry.base_name}".lstrip("/"),
-                        "n_bytes": entry.size,
-                        "modified": entry.mtime,
-                        "is_folder": not entry.is_file,
-                    }
-
-    return map_rows(folders.select("file_path"), look, _ENTRY_SCHEMA)
+    return _listed(folders, SharedPath(folders.sparkSession, root).uri, budget=0)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`file_path`, `n_bytes` and `modified` of every file below a folder, listed level by level in parallel.
+    """`file_path`, `n_bytes` and `modified` of every file below a folder.
 
-    Spark's own file sources gather the listing in one process and skip names that start with a dot.
+    Each task lists its share of the tree, piece by piece, and hands on the subfolders that it does not
+    get to. These are dealt out to all tasks. Spark's own file sources would gather the listing in one
+    process, and skip names that start with a dot.
     """
-    if not SharedPath(spark, root).exists():
+    top = SharedPath(spark, root)
+    if not top.exists():
         raise FileNotFoundError(root)
     folders, n_folders, levels = spark.sql("SELECT '' AS file_path"), 1, []
     while n_folders:
-        level, n_folders = materialize_counting(list_folders(folders, root), "is_folder")
+        level, n_folders = materialize_counting(_listed(folders, top.uri, ENTRIES_PER_TASK), "is_folder")
         folders = deal_out(level.where("is_folder"), "file_path")
         levels.append(level)
     return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
+def _listed(folders: DataFrame, root: str, budget: int) -> DataFrame:
+    """The files in some folders and, within a task's `budget`, below them; and the subfolders that were not entered."""
+
+    def look(rows: Iterator[dict]) -> Iterator[dict]:
+        subfolders, spent = deque(), 0
+        while (row := next(rows, None)) or (subfolders and spent < budget):
+            folder = row["file_path"] if row else subfolders.popleft()["file_path"]
+            spent += ENTRIES_PER_FOLDER
+            for entry in storage.children(f"{root}/{folder}"):
+                found = entry._asdict() | {"file_path": f"{folder}/{entry.name}".lstrip("/")}
+                spent += 1
+                if entry.is_folder and spent < budget:
+                    subfolders.append(found)
+                else:
+                    yield found
+        yield from subfolders
+
+    return map_rows(folders.select("file_path"), look, _ENTRY_SCHEMA)
+
+
 def checksums(files: DataFrame, root: str) -> DataFrame:
-    """`file_path`, `n_bytes` and `sha256` of files below a folder, as their contents are now."""
+    """`file_path`, `n_bytes` and `sha256` of files below a folder, as they are now. One that is gone gives no row."""
     root = SharedPath(files.sparkSession, root).uri
 
     def measure(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            with storage.open_file(f"{root}/{row['file_path']}") as file:
-                yield row | {"n_bytes": file.size(), "sha256": storage.sha256(file)}
+            with suppress(FileNotFoundError), storage.open_file(f"{root}/{row['file_path']}") as file:
+                yield row | {"n_bytes": storage.size(file), "sha256": storage.sha256(file)}
 
     paths = deal_out(files.select("file_path"), "file_path")
     return map_rows(paths, measure, "file_path string, n_bytes bigint, sha256 string")

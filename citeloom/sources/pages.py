@@ -16,6 +16,8 @@ from citeloom.sources.folders import list_files, put_files
 # What Spark's source of whole files delivers.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+PAGE_IDS_PER_FOLDER = 10_000
+
 _PAGES_PER_BATCH = 32
 _DECLARATION = re.compile(r"""<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)""")
 
@@ -66,6 +68,10 @@ def as_pages(files: DataFrame) -> DataFrame:
 
 
 def write_pages(pages: DataFrame, folder: str) -> None:
-    """Save the non-null bodies of responses as the files that `read_pages` reads."""
-    files = pages.where("body IS NOT NULL").selectExpr("concat(page_id, '.xml') AS file_path", "body")
+    """Save the non-null bodies of responses as the files that `read_pages` reads.
+
+    Ids that agree in all but their last digits share a subfolder, so that many tasks can list the pages.
+    """
+    path = f"concat(page_id DIV {PAGE_IDS_PER_FOLDER}, '/', page_id, '.xml') AS file_path"
+    files = pages.where("body IS NOT NULL").selectExpr(path, "body")
     put_files(files, folder, lambda row: row["body"].encode(_declared_encoding(row["body"]), "xmlcharrefreplace"))

@@ -146,5 +146,12 @@ def pdf(*pages: list[bytes], compressed: bool = False) -> bytes:
     return b"%%PDF-1.4\n%btrailer\n<< /Root %d 0 R >>\n%%%%EOF\n" % (body, len(objects))
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 def files_in(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}

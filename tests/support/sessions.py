@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from citeloom.runtime.scratch import CHECKPOINT_DIR
 from citeloom.runtime.skew import ROWS_PER_SLICE
 
+MOUNTED = "viewfs://cluster/shared"
+
 
 def local_session(shared_folder: Path) -> SparkSession:
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "10000",
         "spark.driver.memory": "8g",
         # The tests are short, so the optimizing compiler would cost more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -34,6 +38,14 @@ def without_broadcasts(spark: SparkSession, adaptive: bool = False) -> SparkSess
     return session
 
 
+def with_mount_table(spark: SparkSession, folder: Path) -> SparkSession:
+    """A session in which `MOUNTED` leads to a folder, by settings that nothing but this session has."""
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.cluster.link./shared", folder.as_uri())
+    session.conf.set("fs.viewfs.impl.disable.cache", "true")
+    return session
+
+
 def frozen(value):
     """A value in a form that can be hashed and that ignores the last digits of a float."""
     if isinstance(value, dict):

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from citeloom.runtime import ordering, scratch, skew, storage
 from citeloom.runtime.session import with_defaults
-from citeloom.runtime.tasks import map_rows
 from citeloom.sources.versioned import VersionedTables
 from tests.support import builders as b
-from tests.support.sessions import assert_same_rows, without_broadcasts
+from tests.support.sessions import MOUNTED, assert_same_rows, with_mount_table, without_broadcasts
 
 
 def skewed(spark, n=60):
@@ -57,24 +56,6 @@ def test_a_tidy_job_leaves_only_the_tables_that_its_result_reads(spark):
     assert passing and not any(map(storage.exists, passing)) and earlier.count() == 3
 
 
-def test_tasks_reach_a_bucket_with_the_settings_of_the_session(spark):
-    session = spark.newSession()
-    # These credentials are made up for the test.
-    session.conf.set("fs.s3a.access.key", "general")
-    session.conf.set("fs.s3a.bucket.bulk.access.key", "own")
-    session.conf.set("fs.s3a.secret.key", "secret")
-    session.conf.set("fs.s3a.endpoint.region", "eu-west-3")
-
-    def look(_):
-        for bucket in ("bulk", "other"):
-            system, path = storage.resolve(f"s3a://{bucket}/a/b")
-            options = system.__reduce__()[1][0]
-            yield {"path": path, "key": options["access_key"], "region": system.region}
-
-    found = map_rows(session.range(0, 1, 1, 1), look, "path string, key string, region string")
-    assert_same_rows(found, [("bulk/a/b", "own", "eu-west-3"), ("other/a/b", "general", "eu-west-3")])
-
-
 def test_exploded_rows_never_count_as_small(spark):
     rows = scratch.materialize(spark.range(3))
     assert skew.is_small(rows) and not skew.is_small(rows.selectExpr("explode(sequence(1, 1000000))"))
@@ -152,15 +133,13 @@ def test_positions_and_neighbours_carry_across_ranges(spread_spark):
 
 
 def test_tables_work_on_a_file_system_that_only_spark_knows(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
-    session.conf.set("fs.viewfs.impl.disable.cache", "true")
+    session = with_mount_table(spark, tmp_path)
     schemas = {"numbers": "id bigint"}
     for version in range(1, 12):
-        change = VersionedTables(session, "viewfs://cluster/shared/tables", schemas).begin()
+        change = VersionedTables(session, f"{MOUNTED}/tables", schemas).begin()
         if version == 5:
             change.append("numbers", session.range(2))
         change.commit()
-    tables = VersionedTables(session, "viewfs://cluster/shared/tables", schemas)
+    tables = VersionedTables(session, f"{MOUNTED}/tables", schemas)
     assert tables.version == 11
     assert_same_rows(tables.rows("numbers"), [(0, 5), (1, 5)])
