@@ -9,7 +9,6 @@ and a whole record mapping reaches Spark in one call.
 
 from collections.abc import Iterable
 
-from citeloom.functions import xml
 from citeloom.functions.text import sql_literal
 
 SCHEMA = (
@@ -18,15 +17,16 @@ SCHEMA = (
 )
 
 # The end of the start tag of a subfield or control field whose text may be blank or begin with `>`.
-_DELICATE_VALUE = r"""field(?<=[bl]field)\s(?:[^"'<>/]++|"[^"<]*+"|'[^'<]*+')*+(>)(?=\s++(?:<|&#)|>|&gt;|&#|<[!?])"""
+_DELICATE_VALUE = r"""field(?<=[bl]field)\s(?:[^"'<>/]++|"[^"<]*+"|'[^'<]*+')*+(>)(?=\s++(?:<|&#)|>|&gt;|&#)"""
 
 
 def with_marked_values(text: str) -> str:
-    """The XML with a `>` before each value of only white space, which `from_xml` would drop.
+    """Plain XML with a `>` before each value of only white space, which `from_xml` would drop.
 
     Values that begin with `>` get one too, so a leading `>` is always a mark.
     """
-    marked = xml.replace_all(text, rf"<(?:[^\s<>:]++:)?(?:sub|control){_DELICATE_VALUE}|{xml.NOT_MARKUP}", "$0$1")
+    start_tag = sql_literal(rf"<(?:[^\s<>:]++:)?(?:sub|control){_DELICATE_VALUE}")
+    marked = f"regexp_replace({text}, {start_tag}, '$0$1')"
     return f"IF({text} RLIKE {sql_literal(_DELICATE_VALUE)}, {marked}, {text})"
 
 

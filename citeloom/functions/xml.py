@@ -1,34 +1,63 @@
-"""Making `from_xml` exact: about what is well-formed, and about the text of values. All functions return SQL."""
+"""Making `from_xml` exact: about what is well-formed, and about the text of values.
+
+`from_xml` knows nothing of namespaces or entity declarations, and lets a comment cut a value in two.
+So it gets only *plain* XML, which has none of that and is what servers send. Any other text is a
+suspect. It goes to a namespace-aware parser first, which refuses it or writes it anew as plain XML.
+"""
 
 from collections.abc import Callable
+from xml.etree.ElementTree import ParseError, XMLParser
+from xml.sax.saxutils import escape, quoteattr
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from citeloom.functions.text import sql_literal
 
 _OPTIONS = "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_raw')"
 
-_CDATA = r"(?><!\[CDATA\[.*?]]>)"
-_COMMENT = r"(?><!--.*?--)>"
-_INSTRUCTION = r"(?><\?(?!(?i:xml)[\s?])[\p{L}_].*?\?>)"
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_START_TAG = rf"""<(?![!?/])(?:[^<>"']++|{_QUOTED})*+>"""
-
-# The parts of a document in which a `<` opens no tag.
-NOT_MARKUP = f"{_CDATA}|{_COMMENT}|{_INSTRUCTION}"
-
-# What may follow the root element, and what may precede it.
-_MISC = rf"(?:\s|{_COMMENT}|{_INSTRUCTION})*+"
-_PROLOG = rf"(?:<\?xml\s[^>]*+>)?+{_MISC}(?><!DOCTYPE[^\[>]*+(?:\[.*?]\s*)?>{_MISC})?+"
+# Plain XML is text and tags with ASCII names. A prefix may occur in two places, where it is sure to be in scope:
+# in a schema hint right after its declaration, and on the tags inside an element that declares it for itself.
+_NAME = r"(?!xml[:=])[A-Za-z_][\w.-]*+"
+_VALUE = """(?:"[^"]*+"|'[^']*+')"""
+_NAMESPACE = '"[^"&]++"'
+_ATTRIBUTES = rf"(?:\s++(?:{_NAME}={_VALUE}|xmlns:xsi={_NAMESPACE}(?:\s++xsi:{_NAME}={_VALUE})?+))*+\s*+"
+_PREFIXED_ELEMENT = (
+    rf"<(?!xmlns)({_NAME}):({_NAME}){_ATTRIBUTES}xmlns:\1={_NAMESPACE}{_ATTRIBUTES}>"
+    rf"(?:[^<]++|<(?!/\1:\2[\s>])/?+(?:\1:)?+{_NAME}{_ATTRIBUTES}/?+>)*+</\1:\2>"
+)
+_PLAIN = (
+    r"""\A\x{FEFF}?+(?:<\?xml version=["']1\.0["'](?: encoding=["'](?i:utf-8)["'])?+ ?\?>)?+\s*+(?=<)"""
+    rf"(?:[^<]++|</?+{_NAME}{_ATTRIBUTES}/?+>|{_PREFIXED_ELEMENT})*+\z"
+)
+
+# Two characters that XML forbids, and the ends of the two namespaces that no document may bind.
+_NEVER_PLAIN = ("￾", "￿", "XML/1998/namespace", "2000/xmlns/")
 
 # The name of an element that no real document has.
 _LAST_CHILD = "last_child_7f3c9e51b2a84d60"
 
 
-def replace_all(text: str, pattern: str, replacement: str) -> str:
-    return f"regexp_replace({text}, {sql_literal('(?s)' + pattern)}, {sql_literal(replacement)})"
+def is_plain(text: str) -> str:
+    """SQL for whether `parsed_root` judges a text rightly as it stands. It may still be ill-formed."""
+    ends_in_closing_tag = rf"substring_index({text}, '</', -1) RLIKE r'\A[^<>]*+>\s*+\z'"
+    is_odd = " OR ".join(f"contains({text}, '{part}')" for part in _NEVER_PLAIN)
+    return f"({ends_in_closing_tag} AND NOT ({is_odd}) AND {text} RLIKE {sql_literal(_PLAIN)})"
+
+
+def made_plain(suspect: Column) -> Column:
+    """The same elements, attributes and text as plain XML; null unless the suspect is well-formed."""
+
+    @F.arrow_udf("string")
+    def reparse_suspects(texts: pa.Array) -> pa.Array:
+        return pa.array([text and _reparsed(text) or None for text in texts.to_pylist()], pa.string())
+
+    return reparse_suspects(suspect)
 
 
 def parsed_root(text: str, schema: str, prepare: Callable[[str], str] = str) -> str:
-    """An array with the declared children of the root element; it is empty unless the text is well-formed XML.
+    """SQL for an array with the declared children of the root of plain XML; it is empty unless that is well-formed.
 
     `from_xml` stops reading where the root ends. So an element is put before the last closing tag,
     and only if the parser finds it among the root's children does the root reach to the end.
@@ -36,32 +65,34 @@ def parsed_root(text: str, schema: str, prepare: Callable[[str], str] = str) ->
     """
     child, tail = f"<{_LAST_CHILD}>1</{_LAST_CHILD}>", f"substring_index({text}, '</', -1)"
     before_tail = f"overlay(binary({text}), binary('{child}'), octet_length({text}) - octet_length({tail}) - 1, 0)"
-    plain = prepare(rf"IF({tail} RLIKE r'\A[^<>]*+>\s*+\z', string({before_tail}), {text})")
-    commented = _with_joined_text(replace_all(prepare(text), rf"</[^<>]*+>{_MISC}\z", f"{child}$0"))
-    prepared = rf"IF(contains({text}, '<!--') OR {text} RLIKE r'<\?(?!xml\s)', {commented}, {plain})"
-    parsed = f"from_xml({prepared}, '{schema}, {_LAST_CHILD} string, _raw string', {_OPTIONS})"
-    is_empty_element = sql_literal(rf"(?s)\A\x{{FEFF}}?{_PROLOG}<[^<]*/>{_MISC}\z")
-    reaches_the_end = f"(r.{_LAST_CHILD} IS NOT NULL OR {text} RLIKE {is_empty_element})"
-    return f"filter(array({parsed}), r -> r._raw IS NULL AND {reaches_the_end} AND NOT {_has_other_fault(text)})"
-
-
-def _has_other_fault(text: str) -> str:
-    """Whether a text has a fault that the parser accepts: a noncharacter, or a prefix that is declared nowhere."""
-    declared = rf"regexp_extract_all({text}, r'xmlns:([^\s=]++)\s*+=')"
-
-    def has_undeclared(markup: str, prefix_pattern: str) -> str:
-        used = f"array_except(regexp_extract_all({markup}, {sql_literal(prefix_pattern)}), array('', 'xml', 'xmlns'))"
-        return f"exists({used}, prefix -> NOT array_contains({declared}, prefix))"
-
-    # Looking back from each colon is quick, but it also finds what only looks like a tag or an attribute.
-    seemingly = has_undeclared(text, r":(?<=(?:<|\s(?=[\w.:-]++\s*+=))([\w.-]{1,32}):)")
-    tags = f"array_join(regexp_extract_all({text}, {sql_literal(f'(?s)({_START_TAG})|{NOT_MARKUP}')}), '')"
-    really = has_undeclared(tags, rf"[<\s]([\w.-]++):|{_QUOTED}")
-    noncharacters = " OR ".join(f"contains({text}, '{character}')" for character in "\ufffe\uffff")
-    return f"({noncharacters} OR ({seemingly} AND {really}))"
-
-
-def _with_joined_text(text: str) -> str:
-    """The XML with an empty CDATA section for each comment and instruction, which would cut a value in two."""
-    kept = rf"(\A\x{{FEFF}}?{_PROLOG}<[^<]*+|{_CDATA})"
-    return replace_all(text, f"{kept}|{_COMMENT}|{_INSTRUCTION}", "$1<![CDATA[]]>")
+    parsed = f"from_xml({prepare(f'string({before_tail})')}, '{schema}, {_LAST_CHILD} string, _raw string', {_OPTIONS})"
+    return f"filter(array({parsed}), r -> r._raw IS NULL AND r.{_LAST_CHILD} IS NOT NULL)"
+
+
+def _reparsed(text: str) -> str | None:
+    parser = XMLParser(target=_PlainWriter())
+    try:
+        parser.feed(text)
+        return parser.close()
+    except ParseError:
+        return None
+
+
+class _PlainWriter:
+    """Writes what a parser reports: elements by their local names, and the attributes that have no namespace."""
+
+    def __init__(self) -> None:
+        self._pieces: list[str] = []
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        written = "".join(f" {name}={quoteattr(value)}" for name, value in attributes.items() if "}" not in name)
+        self._pieces.append(f"<{tag.rpartition('}')[2]}{written}>")
+
+    def end(self, tag: str) -> None:
+        self._pieces.append(f"</{tag.rpartition('}')[2]}>")
+
+    def data(self, text: str) -> None:
+        self._pieces.append(escape(text, {"\r": "&#13;"}))
+
+    def close(self) -> str:
+        return "".join(self._pieces)

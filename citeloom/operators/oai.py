@@ -9,9 +9,10 @@ skips the rest.
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeloom.functions.text import sql_literal
-from citeloom.functions.xml import parsed_root
+from citeloom.functions.xml import is_plain, made_plain, parsed_root
 from citeloom.runtime.skew import widen
 
 # Stands for an element whose presence matters but whose content does not.
@@ -37,9 +38,13 @@ RESPONSE_STATE = "IF(http_status = 200, state, 'http_error') AS state"
 def parse_xml(documents: DataFrame, schema: str, prepare: Callable[[str], str] = str, text: str = "body") -> DataFrame:
     """Add `root`: the children of the root element of `text`, or null if it is not well-formed XML.
 
-    The parse sits in a generator because Catalyst would copy a plain projection into every filter on its result.
+    Only the text of suspects leaves the JVM. The parse sits in a generator because Catalyst would copy a
+    mere projection into every filter on its result.
     """
-    return documents.selectExpr("*", f"explode_outer({parsed_root(text, schema, prepare)}) AS root")
+    judged = documents.selectExpr("*", f"{is_plain(text)} AS _is_plain")
+    reparsed = judged.withColumn("_reparsed", made_plain(F.expr(f"IF(_is_plain, NULL, {text})")))
+    plain = reparsed.selectExpr("* EXCEPT (_is_plain, _reparsed)", f"IF(_is_plain, {text}, _reparsed) AS _plain")
+    return plain.selectExpr("* EXCEPT (_plain)", f"explode_outer({parsed_root('_plain', schema, prepare)}) AS root")
 
 
 def _page_schema(records: str) -> str:

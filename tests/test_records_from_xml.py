@@ -1,11 +1,16 @@
 """Reading single odd responses. All records here are made up, and some are broken on purpose."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from citeloom.feeds import ARXIV, INSPIRE
 from citeloom.functions import names
+from citeloom.functions.xml import is_plain
 from citeloom.operators.oai import page_status
 from tests.support import builders as b
+from tests.support import by_hand
+from tests.support.sessions import assert_same_rows
 
 AUTHOR = ("100", [("a", "Vale, Ida")])
 
@@ -50,11 +55,46 @@ def test_page_states(spark):
         b.page(b.record("""<a b='> x:c="1"'> x:d="2"<!-- <e x:f="3"> --></a>""")): "done",
         b.page(b.record("\uffff")): "corrupt",
         b.page(b.record("&am<!-- -->p;")): "corrupt",
+        **{b.page(b.record(f"<{'p' * length}:a/>")): "corrupt" for length in (32, 33, 5_000)},
+        b.page(b.record('<p:a xmlns:p="urn:example"></p:a><p:b/>')): "corrupt",
+        b.page(b.record('<p:a xmlns:p="urn:example"/><p:a></p:a>')): "corrupt",
+        b.page(b.record('<p:a xmlns:p="urn:example"><q:b/></p:a>')): "corrupt",
+        b.page(b.record('<p:a xmlns:p="urn:example"><p:a></p:a><p:b/></p:a>')): "done",
+        b.page(b.record('<p:a xmlns:p=""></p:a>')): "corrupt",
+        b.page(b.record("<é:a/>")): "corrupt",
+        b.page(b.record('<é:a xmlns:é="urn:example"/>')): "done",
+        b.page(b.record("&made;")): "corrupt",
+        b.page(b.record("&made;")).replace("<OAI-PMH", '<!DOCTYPE a [<!ENTITY made "up">]><OAI-PMH'): "done",
+        b.page(b.record("&made;")).replace("<OAI-PMH", '<!DOCTYPE a [<!ENTITY made SYSTEM "up">]><OAI-PMH'): "corrupt",
     }
     log = b.frame(spark, "oai_pages", [b.logged(nth, body) for nth, body in enumerate(expected)])
     assert dict(page_status(log).select("body", "state").collect()) == expected
 
 
+def test_an_internal_entity_gives_its_text_and_its_records(spark):
+    declared = f"""<!DOCTYPE a [<!ENTITY who "Gödel &amp; co"><!ENTITY more '{b.record(b.theory_paper("2"))}'>]>"""
+    body = b.page(b.record(b.theory_paper("1", "TITLE")), "&more;").replace("<OAI-PMH", f"{declared}<OAI-PMH")
+    found = INSPIRE.entries(b.frame(spark, "page_id bigint, body string", [(1, body.replace("TITLE", "By &who;"))]))
+    assert_same_rows(found.select("pos", "id", "title"), [(0, "1", "By Gödel & co"), (1, "2", "A title")])
+
+
+def test_pages_with_random_damage_are_judged_as_a_namespace_aware_parser_judges_them(spark):
+    rng, hint = random.Random(6), 'xmlns:xsi="urn:example:xsi" xsi:schemaLocation="a b" xmlns="urn:example:oai"'
+    whole = b.page(b.record(b.marc("1", AUTHOR, prefix="m:")), b.record(b.eprint("2")), token="t")
+    whole = whole.replace('xmlns="urn:example:oai"', hint)
+    pieces = [*"<>&:\"'=/ \0é", "", "m:", "xsi:", "]]>", "&#1;", "&#xFFFE;", ' tag="1"']
+    pieces += ["<m:a/>", "<a>", "</a>", "<!---->"]
+
+    def damaged() -> str:
+        at = rng.randrange(len(whole))
+        return whole[:at] + rng.choice(pieces) + whole[at + rng.choice([0, 0, 1, 9]) :]
+
+    log = b.frame(spark, "oai_pages", [b.logged(nth, damaged() if nth else whole) for nth in range(6_000)])
+    judged = page_status(log).selectExpr("body", "state", f"{is_plain('body')} AS is_plain").collect()
+    assert [row.body for row in judged if (row.state == "corrupt") != (by_hand.parse(row.body) is None)] == []
+    assert all(row.is_plain for row in judged if row.body == whole)
+
+
 def test_eprint_values_keep_missing_apart_from_empty(spark):
     repeated = b.eprint("0704.0010", title="one\n two", doi=" 10.1/a 10.1/b", abstract="\N{NO-BREAK SPACE} text\n")
     missing, empty, full = entries(
