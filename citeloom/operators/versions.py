@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.identifiers import oai_paper_id
+from citeloom.runtime.narrowing import narrowed
 from citeloom.runtime.scratch import materialize, materialize_counting
 from citeloom.runtime.skew import spread_join
 
@@ -39,6 +40,11 @@ def stored_entries(entries: DataFrame) -> DataFrame:
     return materialize(entries.withColumns(slim | {"entry_no": F.monotonically_increasing_id()}))
 
 
+def named_by(papers: DataFrame, entries: DataFrame) -> DataFrame:
+    """The stored papers that a table of entries may name, so that a small change never shuffles the corpus."""
+    return narrowed(papers, "id", entries.select("id"))
+
+
 def new_entries(entries: DataFrame, papers: DataFrame) -> tuple[DataFrame, int]:
     """What an insert-only load stores, and how many: the first admitted entry of each id that `papers` lacks.
 
@@ -46,7 +52,8 @@ def new_entries(entries: DataFrame, papers: DataFrame) -> tuple[DataFrame, int]:
     `stored_entries`, and are chosen by their numbers before any of their other columns moves.
     """
     firsts = admitted(entries).groupBy("id").agg(F.min_by("entry_no", arrival(entries)).alias("entry_no"))
-    chosen, n_chosen = materialize_counting(firsts.join(papers.select("id"), "id", "left_anti").select("entry_no"))
+    known = named_by(papers.select("id"), admitted(entries))
+    chosen, n_chosen = materialize_counting(firsts.join(known, "id", "left_anti").select("entry_no"))
     return admitted(entries).join(chosen, "entry_no", "left_semi"), n_chosen
 
 
@@ -57,7 +64,7 @@ def with_outcome(entries: DataFrame, papers: DataFrame, dry_run: bool = False) -
     id is `added` each time it qualifies. The entries are read more than once.
     """
     entries = entries.withColumn("_arrival", arrival(entries))
-    known = papers.selectExpr("id", "true AS _known", "NULL AS _since")
+    known = named_by(papers, entries).selectExpr("id", "true AS _known", "NULL AS _since")
     if not dry_run:
         candidates = admitted(entries).selectExpr("id", "false AS _known", "_arrival AS _since")
         known = known.union(candidates).groupBy("id").agg(
@@ -76,14 +83,14 @@ def superseding_entries(entries: DataFrame, papers: DataFrame) -> DataFrame:
     """
     versions = entries.withColumn("id", F.when(F.col("is_deleted"), oai_paper_id("identifier")).otherwise(F.col("id")))
     recency = F.struct(F.expr("coalesce(datestamp, '')"), arrival(versions))
-    newest = (
+    newest = materialize(
         versions.where("id IS NOT NULL")
         .groupBy("id")
         .agg(F.max_by(F.expr("struct(* EXCEPT (id))"), recency).alias("newest"))
         .select("id", "newest.*")
     )
     return (
-        newest.join(papers.selectExpr("id", "datestamp AS _stored"), "id", "left")
+        newest.join(named_by(papers, newest).selectExpr("id", "datestamp AS _stored"), "id", "left")
         .where("coalesce(datestamp, '') >= coalesce(_stored, '')")
         .drop("_stored")
     )
@@ -124,7 +131,7 @@ def net_changes(removals: DataFrame, offers: DataFrame, papers: DataFrame) -> tu
     history = materialize(
         events.groupBy("id")
         .agg(F.expr("max(removal) AS _removed_at"), F.expr("min(offer) AS _offered_at"))
-        .join(papers.selectExpr("id", "true AS _stored"), "id", "left")
+        .join(named_by(papers, events).selectExpr("id", "true AS _stored"), "id", "left")
     )
     removed = history.where("_removed_at IS NOT NULL AND (_stored OR _offered_at < _removed_at)").select("id")
     vacant = history.where("_removed_at IS NOT NULL OR _stored IS NULL").select("id", "_removed_at")

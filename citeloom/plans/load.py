@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from citeloom.feeds import Feed
 from citeloom.operators.versions import BULKY, admitted, new_entries, stored_entries, superseding_entries, with_outcome
+from citeloom.runtime.narrowing import narrowed
 from citeloom.runtime.scratch import materialize, tidy
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.pages import read_pages
 
 _OF_PAGE = ("state", "token", "error_code", "broken_body")
+_PLACE = ("page_id", "file_path", "pos")
 
 
 @tidy
@@ -47,8 +49,9 @@ def load_pages(corpus: Corpus, feed: Feed, pages: DataFrame, notes: Mapping[str,
 
 def rows_to_append(corpus: Corpus, feed: Feed, fresh: DataFrame, parsed: DataFrame) -> dict[str, DataFrame]:
     """The rows of the `fresh` entries for each table, and the faults among `parsed` that are not yet set aside."""
-    faults, known = set_aside(parsed), corpus.table(feed.table("set_aside"))
-    same_fault = [faults[name].eqNullSafe(known[name]) for name in ("page_id", "file_path", "pos")]
+    faults, place = set_aside(parsed), f"xxhash64({', '.join(_PLACE)})"
+    known = narrowed(corpus.table(feed.table("set_aside")), place, faults.selectExpr(place))
+    same_fault = [faults[name].eqNullSafe(known[name]) for name in _PLACE]
     return feed.table_rows(fresh) | {feed.table("set_aside"): faults.join(known, same_fault, "left_anti")}
 
 

@@ -16,7 +16,7 @@ from citeloom.operators import inspire
 from citeloom.operators.attempts import settle_fetches
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
 from citeloom.operators.lookups import dateless_papers
-from citeloom.operators.versions import admitted, net_changes, new_entries, stored_entries
+from citeloom.operators.versions import admitted, named_by, net_changes, new_entries, stored_entries
 from citeloom.runtime.scratch import materialize, materialize_counting, tidy, write_and_read
 from citeloom.runtime.skew import spread_join
 from citeloom.sources.corpus import Corpus
@@ -74,7 +74,7 @@ def refresh_papers(
     """
     corpus = Corpus(spark, corpus_folder)
     fetched = _fetch_entries(id_table(spark, ids, id_file), source, subjects)
-    papers = corpus.table("inspire_papers")
+    papers = named_by(corpus.table("inspire_papers"), fetched.selectExpr("explode(array(id, record_id)) AS id"))
     answered = fetched.where("id IS NOT NULL").selectExpr("record_id AS id")
     appended, _ = new_entries(fetched, papers.join(answered, "id", "left_anti"))
     _commit(corpus, fetched, appended, removed=answered.join(papers, "id", "left_semi"))

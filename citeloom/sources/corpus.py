@@ -5,11 +5,14 @@ so every change costs what it changes and not what the corpus holds. `compact` f
 """
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.operators.differences import without_rows
+from citeloom.runtime.narrowing import narrowed
+from citeloom.runtime.scratch import materialize
 from citeloom.runtime.session import side_by_side
 from citeloom.runtime.skew import spread_join
 from citeloom.sources.tables import CORPUS_COLUMNS, CORPUS_SCHEMAS
@@ -20,6 +23,17 @@ PAPER_COLUMN = {
     "arxiv": {"arxiv_papers": "id", "arxiv_authors": "paper_id"},
     "inspire": {"inspire_papers": "id", "inspire_authors": "paper_id", "inspire_references": "id"},
 }
+OWNER = PAPER_COLUMN["arxiv"] | PAPER_COLUMN["inspire"]
+
+# A Bloom filter of the ids in each row group, sized to their number. A batch asks it for up to thousands of ids at
+# once, and one false answer makes the group be read, so false answers must be very rare.
+_ID_FILTER = {
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.fpp#id": "0.000001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#id": "12",
+    "parquet.bloom.filter.max.bytes": str(2 << 20),
+}
 
 _BOOKKEEPING_PER_FEED = {
     "removed": "id string",
@@ -29,6 +43,7 @@ _BOOKKEEPING_PER_FEED = {
         "harvest_id bigint, step int, sent_token string, page_id bigint, state string, token string, "
         "error_code string, wait_seconds bigint"
     ),
+    "waiting": "page_id bigint, entry string",
     "cursors": (
         "harvest_id bigint, set_spec string, from_day string, until_day string, step int, sent_token string, "
         "failure string"
@@ -39,6 +54,7 @@ _SCHEMAS = {
     **CORPUS_SCHEMAS,
     **{f"{feed}_{table}": schema for feed in PAPER_COLUMN for table, schema in _BOOKKEEPING_PER_FEED.items()},
     "inspire_failed_fetches": "record_id string, http_status int, reason string",
+    "inspire_merged": "id string, merged_into string",
 }
 
 
@@ -68,9 +84,9 @@ class Corpus(VersionedTables):
         if self.exists:
             return False
         change = self.begin()
-        written = change.append_all(tables)
-        checks = [partial(_refuse_repeats, name, rows) for name, rows in written.items() if name.endswith("_papers")]
-        side_by_side(self.spark, checks)
+        writes = change.append_all(tables)
+        papers = {name: self.read(name, [write], ()) for name, write in writes.items() if name.endswith("_papers")}
+        side_by_side(self.spark, [partial(_refuse_repeats, name, rows) for name, rows in papers.items()])
         if expected_rows is not None and change.n_rows != expected_rows:
             raise ValueError(f"Expected {expected_rows} rows but read {change.n_rows}.")
         change.commit()
@@ -90,6 +106,30 @@ class Corpus(VersionedTables):
         """Start a change of one feed's tables, which may run beside a change of the other's."""
         return self.begin(table for table in self.schemas if table.startswith(f"{feed}_"))
 
+    def write(self, table: str, rows: DataFrame, folder: str) -> None:
+        """Papers are sorted by id within each file and get Bloom filters, so that a search for ids skips most files."""
+        if table.endswith("_papers"):
+            rows.sortWithinPartitions("id").write.options(**_ID_FILTER).parquet(folder)
+        else:
+            super().write(table, rows, folder)
+
+    def edit(self, feed: str, dropped: Mapping[str, DataFrame], added: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """What a change must append for a feed's tables to lose all copies of the `dropped` rows and gain the `added`.
+
+        Rows leave only with their paper's id. So the papers concerned, stored or not, are removed, and
+        their other rows are written again. A row that belongs to no id fails the job.
+        """
+        owners = (rows.select(OWNER[table]) for table, rows in (*dropped.items(), *added.items()))
+        checked = "coalesce(id, raise_error('A row without a paper id cannot be changed.')) AS id"
+        concerned = materialize(reduce(DataFrame.union, owners).toDF("id").distinct().selectExpr(checked))
+        appended = {f"{feed}_removed": concerned}
+        for table, paper in PAPER_COLUMN[feed].items():
+            rows = narrowed(self.table(table), paper, concerned)
+            rows = spread_join(rows, concerned.toDF(paper), paper, "left_semi").select(*CORPUS_COLUMNS[table])
+            rows = without_rows(rows, dropped[table]) if table in dropped else rows
+            appended[table] = rows.union(added[table].select(rows.columns)) if table in added else rows
+        return appended
+
     def table(self, name: str) -> DataFrame:
         """The present rows of a table."""
         return self.current_rows(name).drop("version")
@@ -128,8 +168,7 @@ class Corpus(VersionedTables):
         """Rewrite the five tables without removed rows and sorted by paper, so that lookups skip files."""
         tables = {
             table: self.table(table).orderBy(paper, F.xxhash64(*CORPUS_COLUMNS[table]))
-            for feed_tables in PAPER_COLUMN.values()
-            for table, paper in feed_tables.items()
+            for table, paper in OWNER.items()
         }
         change = self.begin()
         change.clear(*tables, *(f"{feed}_removed" for feed in PAPER_COLUMN))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.runtime.paths import SharedPath
-from citeloom.runtime.scratch import observed, write_and_read
+from citeloom.runtime.scratch import observed
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.tables import empty_table
 
@@ -96,6 +96,9 @@ class VersionedTables:
             parts.append(reader.parquet(*(f"{base}/{write}" for write in writes)).drop("write"))
         return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, f"{schema}, version bigint")
 
+    def write(self, table: str, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def unused_folders(self) -> DataFrame:
         """Each row `folder` that this version does not read, with its size.
 
@@ -123,20 +126,20 @@ class Change:
         self._after = deepcopy(self._before)
         self.n_rows: dict[str, int] = {}
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write the table's declared columns of `rows`, and return them as read back."""
+    def append(self, table: str, rows: DataFrame) -> str:
+        """Write the table's declared columns of `rows`, and return the name of that write."""
         declared = (column.split(" ", 1) for column in self._tables.schemas[table].split(", "))
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared))
         rows, counted = observed(rows, n="count(*)")
         write = self._new_write()
-        written = write_and_read(rows, f"{self.folder}/{table}/{write}")
+        self._tables.write(table, rows, f"{self.folder}/{table}/{write}")
         n_written = counted.get["n"]
         self.n_rows[table] = self.n_rows.get(table, 0) + n_written
         if n_written:
             self._after[table]["writes"].append(write)
         if len(self._after[table]["writes"]) >= WRITES_BEFORE_FOLDING:
             self._fold(table)
-        return written
+        return write
 
     def _new_write(self) -> str:
         return f"version={self._version}/write={uuid4().hex}"
@@ -150,10 +153,10 @@ class Change:
                 merged.append(fold)
                 n_writes += folds.pop(fold)
         fold = self._new_write()
-        self._tables.read(table, writes, merged).write.parquet(f"{self.folder}/{table}/{fold}")
+        self._tables.write(table, self._tables.read(table, writes, merged), f"{self.folder}/{table}/{fold}")
         self._after[table].update(writes=[], folds=folds | {fold: n_writes})
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
         """`append` to several tables side by side."""
         appends = [partial(self.append, table, rows) for table, rows in tables.items()]
         return dict(zip(tables, side_by_side(self._tables.spark, appends)))
