@@ -37,10 +37,12 @@ def last_steps(steps: DataFrame) -> DataFrame:
     return steps.groupBy("harvest_id").agg(last).select("harvest_id", "last.*")
 
 
-def steps_before(steps: DataFrame, page_id: int) -> DataFrame:
-    """Each chain's steps ahead of its first answer with at least that `page_id`."""
-    stops = steps.where(f"page_id >= {page_id}").groupBy("harvest_id").agg(F.expr("min(step) AS stop"))
-    return spread_join(steps, stops, "harvest_id", "left").where("stop IS NULL OR step < stop").drop("stop")
+def first_unreached(statuses: DataFrame, steps: DataFrame, cursors: DataFrame) -> DataFrame:
+    """One row with the least `page_id`, or null, that answers a request which its harvest may still come to make."""
+    request = "struct(harvest_id, sent_token) AS request"
+    answers = statuses.where(f"http_status <> {THROTTLED}").selectExpr("page_id", "harvest_id", request)
+    going = spread_join(answers, cursors.where("failure IS NULL").select("harvest_id"), "harvest_id", "left_semi")
+    return spread_join(going, steps.selectExpr(request), "request", "left_anti").agg(F.expr("min(page_id) AS page_id"))
 
 
 def advance_cursors(cursors: DataFrame, steps: DataFrame) -> DataFrame:

@@ -1,32 +1,80 @@
-"""Bringing a feed's tables up to date from its server.
+"""Bringing the feeds' tables up to date from their servers.
 
 A run goes in legs. Each leg fetches some pages, parses them once, and commits their new papers
-together with the tokens to go on from. So papers can be read while a long run is still going, a
-token is never saved ahead of its page, and a run that is stopped anywhere ends like an unbroken one.
+together with the tokens to go on from. So papers can be read while a long run is still going, and a
+token is never saved ahead of its page. Within a leg, a source that makes requests saves each answer
+in the run's journal. A run that is stopped anywhere therefore ends like an unbroken one.
+
+Of the versions of a paper, that on the least `page_id` wins wherever legs end. All chains of a replayed
+leg share one horizon, and a page waits as long as a chain may yet reach an earlier one.
 """
 
 import logging
+from collections.abc import Mapping
+from functools import partial, reduce
 from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.feeds import FEEDS, Feed
+from citeloom.feeds import ARXIV, FEEDS, Feed, inspire_feed
 from citeloom.operators import harvests
 from citeloom.operators.chains import follow_chains
+from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
 from citeloom.operators.oai import DELIVERED_BODY, RESPONSE_STATE, page_status
 from citeloom.operators.versions import new_entries, stored_entries
 from citeloom.plans.load import rows_to_append
+from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize, materialize_counting, tidy, write_and_read
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.servers import PageSource
+from citeloom.sources.servers import Leg, PageSource
 
 log = logging.getLogger(__name__)
 
 _ATTEMPT = ("page_id", "harvest_id", "sent_token", "http_status", "retry_after")
 
 
+class _Run(NamedTuple):
+    """What the corpus notes of a run under way: the version it `began` at, and two marks among the page ids.
+
+    All pages below `horizon` have been parsed. Those from `waiting_from` on are in the table of waiting entries.
+    """
+
+    began: int
+    horizon: int | None = None
+    waiting_from: int | None = None
+
+
+def update_corpus(
+    spark: SparkSession,
+    corpus_folder: str,
+    arxiv_source: PageSource,
+    inspire_source: PageSource,
+    arxiv_set: str | None = None,
+    inspire_set: str | None = None,
+    subjects: Subjects = THEORY_SUBJECTS,
+    notes: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """`harvest` both feeds side by side into a corpus, created if absent. Returns the failed harvests by `feed`.
+
+    After a stop, a feed that was finished is not harvested again. `notes` are committed with the end of the update.
+    """
+
+    def update(feed: Feed, source: PageSource, set_spec: str | None) -> None:
+        if not Corpus(spark, corpus_folder).notes.get(feed.table("updated")):
+            harvest(spark, corpus_folder, feed, source, set_spec, notes={feed.table("updated"): True})
+
+    Corpus(spark, corpus_folder).create({})
+    feeds = (ARXIV, arxiv_source, arxiv_set), (inspire_feed(subjects), inspire_source, inspire_set)
+    side_by_side(spark, [partial(update, *feed) for feed in feeds])
+    corpus = Corpus(spark, corpus_folder)
+    corpus.begin(tables=()).commit({feed.table("updated"): False for feed in FEEDS} | dict(notes or {}))
+    failed = (corpus.table(feed.table("cursors")).selectExpr(f"'{feed.name}' AS feed", "*") for feed in FEEDS)
+    return reduce(DataFrame.union, failed)
+
+
 @tidy
 def harvest(
     spark: SparkSession,
@@ -35,23 +83,20 @@ def harvest(
     source: PageSource,
     set_spec: str | None = None,
     retry_only: bool = False,
+    notes: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Fetch what the feed has had since the newest stored paper, and append the new papers.
 
     Returns the harvests that failed, with their `failure`. They keep the pages they got and stop
     no other harvest, and the next run takes them up again where they stand. With `retry_only`, a
-    run does just that. A run after a stop goes on with the windows of the stopped one.
+    run does just that. A run after a stop goes on with the windows of the stopped one. `notes` are
+    committed with the last leg.
     """
     corpus = Corpus(spark, corpus_folder)
-    if not _is_under_way(corpus, feed):
-        cursors = corpus.table(feed.table("cursors")).withColumn("failure", F.expr("string(NULL)"))
-        if not retry_only:
-            day = harvests.start_day(corpus.table(feed.table("papers")), feed.earliest_day).first()[0]
-            windows = source.windows(spark, feed, set_spec, day).join(cursors, "harvest_id", "left_anti")
-            cursors = materialize(harvests.opening_cursors(windows).unionByName(cursors))
-        _run_leg(corpus, feed, source, cursors)
-    while _is_under_way(corpus, feed):
-        _run_leg(corpus, feed, source, corpus.table(feed.table("cursors")))
+    if not corpus.notes.get(feed.table("run")):
+        _begin_run(corpus, feed, source, set_spec, retry_only)
+    while run := corpus.notes[feed.table("run")]:
+        _run_leg(corpus, feed, source, _Run(*run), notes or {})
     if corpus.n_writes(feed.table("cursors")):
         log.warning("Some %s harvests failed; the table %s lists them.", feed.name, feed.table("cursors"))
     return corpus.table(feed.table("cursors"))
@@ -61,53 +106,89 @@ def harvest_report(corpus: Corpus, feed: Feed, since: int = 0) -> DataFrame:
     """For each harvest walked after version `since`: its last `state`, whether it is `complete`, and `n_added`."""
     walks = corpus.current_rows(feed.table("walks")).where(f"version > {since}")
     return walks.groupBy("harvest_id").agg(
-        F.expr("max_by(state, version) AS state"),
-        F.expr(f"max_by({harvests.FINISHED}, version) AS complete"),
+        F.expr("max_by(state, version) FILTER (WHERE state IS NOT NULL) AS state"),
+        F.expr(f"max_by({harvests.FINISHED}, version) FILTER (WHERE state IS NOT NULL) AS complete"),
         F.expr("sum(n_added) AS n_added"),
     )
 
 
-def _is_under_way(corpus: Corpus, feed: Feed) -> bool:
-    return corpus.notes.get(feed.table("harvest_under_way"), False)
+def journal_folder(corpus: Corpus, feed: Feed) -> str:
+    """The folder with a journal for each run. Those of finished runs serve only debugging, and may be deleted."""
+    return f"{corpus.folder}/journals/{feed.name}"
+
+
+def _begin_run(corpus: Corpus, feed: Feed, source: PageSource, set_spec: str | None, retry_only: bool) -> None:
+    """Commit the run's windows before any request is made."""
+    cursors = corpus.table(feed.table("cursors")).withColumn("failure", F.expr("string(NULL)"))
+    if not retry_only:
+        day = harvests.start_day(corpus.table(feed.table("papers")), feed.earliest_day).first()[0]
+        windows = source.windows(corpus.spark, feed, set_spec, day).join(cursors, "harvest_id", "left_anti")
+        cursors = harvests.opening_cursors(windows).unionByName(cursors)
+    change = corpus.begin_feed(feed.name)
+    change.clear(feed.table("cursors"))
+    change.append(feed.table("cursors"), cursors)
+    change.commit({feed.table("run"): _Run(corpus.version)})
 
 
 @tidy
-def _run_leg(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFrame) -> None:
-    parsed, steps = _walk(corpus, feed, source, cursors)
-    reached = parsed.where("http_status = 200").join(steps.select("page_id"), "page_id", "left_semi")
+def _run_leg(corpus: Corpus, feed: Feed, source: PageSource, run: _Run, last_notes: Mapping[str, Any]) -> None:
+    cursors = corpus.table(feed.table("cursors"))
+    earlier_steps = corpus.table(feed.table("steps")) if corpus.n_writes(feed.table("steps")) else None
+    going = _with_format(cursors.where("failure IS NULL").withColumn("feed", F.lit(feed.name)), feed)
+    leg = source.fetch(going, f"{journal_folder(corpus, feed)}/{run.began:010d}", run.horizon)
+    entries = _open_entries(corpus, feed, leg, run)
+    statuses = entries.where("coalesce(pos, 0) = 0").selectExpr(*_ATTEMPT, RESPONSE_STATE, "token", "error_code")
+    steps = materialize(_steps(leg, statuses, earlier_steps))
+    all_steps = steps if earlier_steps is None else steps.union(earlier_steps)
+    cursors = harvests.advance_cursors(cursors, steps)
+
+    waiting_from = None if leg.horizon is None else harvests.first_unreached(statuses, all_steps, cursors).first()[0]
+    is_due = "true" if waiting_from is None or leg.stalled else f"page_id < {waiting_from}"
+    due = entries.where(f"http_status = 200 AND {is_due}").join(all_steps.select("page_id"), "page_id", "left_semi")
     (fresh, _), (cursors, n_going) = side_by_side(
         corpus.spark,
         [
-            lambda: new_entries(reached, corpus.table(feed.table("papers"))),
-            lambda: materialize_counting(harvests.advance_cursors(cursors, steps), "failure IS NULL"),
+            partial(new_entries, due, corpus.table(feed.table("papers"))),
+            partial(materialize_counting, cursors, "failure IS NULL"),
         ],
     )
     n_added = fresh.groupBy("harvest_id").agg(F.expr("count(*) AS n_added"))
-    walks = harvests.last_steps(steps).join(n_added, "harvest_id", "left").fillna({"n_added": 0})
+    walks = harvests.last_steps(steps).unionByName(n_added, allowMissingColumns=True).fillna({"n_added": 0})
     progress = {feed.table("cursors"): cursors, feed.table("walks"): walks}
 
     change = corpus.begin_feed(feed.name)
     change.clear(feed.table("cursors"))
-    # The steps of a run are kept only until it ends, to tell when a chain runs in a circle.
     if n_going:
+        # The steps of a run are kept only until it ends, to tell when a chain runs in a circle.
         progress[feed.table("steps")] = steps
+        if waiting_from is not None:
+            not_yet_kept = waiting_from if run.horizon is None else max(waiting_from, run.horizon)
+            progress[feed.table("waiting")] = _packed(entries.where(f"page_id >= {not_yet_kept}"))
+        notes = {feed.table("run"): _Run(run.began, leg.horizon, waiting_from)}
     else:
-        change.clear(feed.table("steps"))
-    change.append_all(rows_to_append(corpus, feed, fresh, reached) | progress)
-    change.commit({feed.table("harvest_under_way"): n_going > 0})
+        change.clear(feed.table("steps"), feed.table("waiting"))
+        notes = {feed.table("run"): None, **last_notes}
+    change.append_all(rows_to_append(corpus, feed, fresh, due) | progress)
+    change.commit(notes)
+
+
+def _open_entries(corpus: Corpus, feed: Feed, leg: Leg, run: _Run) -> DataFrame:
+    """The entries of a leg's responses, and those that earlier legs have left waiting."""
+    entries = feed.entries(leg.attempts.selectExpr(*_ATTEMPT, DELIVERED_BODY), keep_pages=True)
+    if run.waiting_from is not None:
+        waiting = corpus.table(feed.table("waiting")).where(f"page_id >= {run.waiting_from}")
+        entries = entries.union(waiting.select(F.inline(F.array(F.from_json("entry", entries.schema)))))
+    return stored_entries(entries)
+
+
+def _packed(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("page_id", "to_json(struct(* EXCEPT (entry_no))) AS entry")
 
 
-def _walk(corpus: Corpus, feed: Feed, source: PageSource, cursors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fetch one leg. Returns the entries of all its responses, and the steps that the chains took."""
-    going = cursors.where("failure IS NULL").withColumn("feed", F.lit(feed.name))
-    if source.windows_per_leg:
-        going = materialize(going.orderBy("from_day", "harvest_id").limit(source.windows_per_leg))
-    responses = source.fetch(_with_format(going, feed)).selectExpr(*_ATTEMPT, DELIVERED_BODY)
-    parsed = stored_entries(feed.entries(responses, keep_pages=True))
-    statuses = parsed.where("coalesce(pos, 0) = 0").selectExpr(*_ATTEMPT, RESPONSE_STATE, "token", "error_code")
-    sent_before = corpus.table(feed.table("steps")) if corpus.n_writes(feed.table("steps")) else None
-    steps = materialize(follow_chains(statuses, going, sent_before, source.pages_per_leg))
-    return parsed, steps if source.horizon is None else materialize(harvests.steps_before(steps, source.horizon))
+def _steps(leg: Leg, statuses: DataFrame, earlier_steps: DataFrame | None) -> DataFrame:
+    """The steps that the chains take in a leg. Short of a horizon, a request without an answer may yet get one."""
+    steps = follow_chains(statuses, leg.cursors, earlier_steps, leg.max_steps)
+    return steps if leg.horizon is None else steps.where("state <> 'unanswered'")
 
 
 def _with_format(cursors: DataFrame, *feeds: Feed) -> DataFrame:
@@ -122,13 +203,15 @@ def fetch_windows(windows: DataFrame, source: PageSource, page_folder: str) -> D
     `windows` has `harvest_id`, `feed`, `set_spec`, `from_day` and `until_day`. The responses are
     written to `<page_folder>/leg=<n>`, and the result has one row per request made.
     """
-    cursors, steps = materialize(harvests.opening_cursors(windows)), None
-    feeds = cursors.select("harvest_id", "feed")
-    for leg in count(1):
-        responses = page_status(source.fetch(_with_format(cursors, *FEEDS)))
-        statuses = write_and_read(responses, f"{page_folder}/leg={leg}", large_values=True)
-        walked = follow_chains(statuses, cursors, steps, source.pages_per_leg)
-        if source.pages_per_leg is None:
+    cursors, steps, statuses, horizon = materialize(harvests.opening_cursors(windows)), None, None, None
+    feeds, journal = cursors.select("harvest_id", "feed"), SharedPath(windows.sparkSession, f"{page_folder}/_journal")
+    for number in count(1):
+        leg = source.fetch(_with_format(cursors, *FEEDS), journal.uri, horizon)
+        written = write_and_read(page_status(leg.attempts), f"{page_folder}/leg={number}", large_values=True)
+        # The attempts at a request may lie on both sides of a horizon.
+        statuses = written.drop("body") if horizon is None else materialize(statuses.union(written.drop("body")))
+        walked, horizon = _steps(leg, statuses, steps), leg.horizon
+        if steps is None and horizon is None and leg.max_steps is None:
             return walked
         steps = materialize(walked if steps is None else steps.union(walked))
         going_on = harvests.advance_cursors(cursors, walked).where("failure IS NULL")

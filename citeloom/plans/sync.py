@@ -1,18 +1,14 @@
 """The full update: both metadata feeds, then the PDFs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.feeds import ARXIV, Feed, inspire_feed
 from citeloom.functions.filenames import DEFAULT_CATEGORY, pdf_name
 from citeloom.functions.identifiers import eprint_id
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
-from citeloom.plans.harvest import harvest
+from citeloom.plans.harvest import update_corpus
 from citeloom.plans.mirror import SourceStore
 from citeloom.plans.pdfs import publish_pdfs, published_files
-from citeloom.runtime.session import side_by_side
 from citeloom.sources.chunks import ChunkSource
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.ledger import Ledger
@@ -45,20 +41,15 @@ def sync_corpus(
     def note(**notes: object) -> None:
         Corpus(spark, corpus_folder).begin(tables=()).commit(notes)
 
-    def update(feed: Feed, source: PageSource, set_spec: str | None) -> None:
-        stage = f"sync_harvested_{feed.name}"
-        if before.notes.get(stage) != since:
-            harvest(spark, corpus_folder, feed, source, set_spec)
-            note(**{stage: since})
-
     # A run is known by the version of the corpus and the line of the ledger that it started from.
     before, ledger = Corpus(spark, corpus_folder), Ledger(spark, f"{destination}/ledger")
     since, since_seq = before.notes.get("sync_since"), before.notes.get("sync_since_seq", 0)
     if since is None:
         since, since_seq = before.version, ledger.last_seq()
         note(sync_since=since, sync_since_seq=since_seq)
-    feeds = (ARXIV, arxiv_source, arxiv_set), (inspire_feed(subjects), inspire_source, inspire_set)
-    side_by_side(spark, [partial(update, *feed) for feed in feeds])
+    if before.notes.get("sync_updated") != since:
+        feeds = arxiv_source, inspire_source, arxiv_set, inspire_set, subjects
+        update_corpus(spark, corpus_folder, *feeds, notes={"sync_updated": since})
 
     corpus = Corpus(spark, corpus_folder)
     if isinstance(listing, SourceStore):

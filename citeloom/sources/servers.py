@@ -8,14 +8,14 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
-from typing import Protocol
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 from urllib.parse import quote, urlencode
-from xml.etree import ElementTree
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from citeloom.feeds import Feed
 from citeloom.functions.text import sql_literal
 from citeloom.operators.attempts import DEFAULT_WAIT_SECONDS, THROTTLED
+from citeloom.operators.chains import follow_chains
 from citeloom.operators.harvests import harvest_windows
+from citeloom.operators.oai import page_status
 from citeloom.runtime.scratch import materialize
-from citeloom.runtime.skew import spread_join, widen
+from citeloom.runtime.skew import deal_out, spread_join, widen
 from citeloom.runtime.tasks import map_rows
+from citeloom.sources.journal import walk_chain
 from citeloom.sources.pages import decode_xml
 from citeloom.sources.tables import SCHEMAS
 
@@ -41,21 +44,31 @@ _WINDOWS_PER_TASK = 12
 _PAGES_PER_BATCH = 8
 
 
-class PageSource(Protocol):
-    """Where the pages of a feed come from."""
+class Leg(NamedTuple):
+    """What a source delivers before progress is committed: the `attempts` on the chains from some `cursors`.
+
+    Each chain pauses after `max_steps` requests, or all do at the `horizon`, the `page_id` from which
+    answers are still to come. A `stalled` source has no more for now, so nothing should wait for them.
+    """
 
-    # How many requests per chain, and how many chains, go by before progress is saved; None for all.
-    pages_per_leg: int | None
-    windows_per_leg: int | None
+    attempts: DataFrame
+    cursors: DataFrame
+    max_steps: int | None = None
+    horizon: int | None = None
+    stalled: bool = False
 
-    # The `page_id` from which the answers of the last `fetch` have not arrived yet; None if all have.
-    horizon: int | None
+
+class PageSource(Protocol):
+    """Where the pages of a feed come from."""
 
     def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
         """The harvests that reach from `start_day` to now: `harvest_id`, `set_spec`, `from_day`, `until_day`."""
 
-    def fetch(self, cursors: DataFrame) -> DataFrame:
-        """The attempts, shaped like `oai_pages`, on the chains that lead on from the cursors."""
+    def fetch(self, cursors: DataFrame, journal: str, since: int | None = None) -> Leg:
+        """The next attempts, shaped like `oai_pages`. `since` is the horizon of the leg before.
+
+        A source that makes requests saves each answer in the folder `journal` before it makes the next.
+        """
 
 
 class RecordSource(Protocol):
@@ -66,13 +79,10 @@ class RecordSource(Protocol):
 
 
 @dataclass(frozen=True)
-class LoggedPages:
-    """Replays a log of feed responses. Waits are counted, never slept."""
+class _Replay:
+    """A log of feed responses in place of the server. Waits are counted, never slept."""
 
     log: DataFrame
-    pages_per_leg: int | None = None
-    windows_per_leg: int | None = None
-    horizon = None
 
     def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
         of_set = f"set_spec = {sql_literal(set_spec)}" if set_spec else "true"
@@ -80,30 +90,61 @@ class LoggedPages:
         logged = harvest_windows(self.log).where(f"feed = {sql_literal(feed.name)} AND {of_set} AND ({recent})")
         return logged.select("harvest_id", "set_spec", "from_day", "until_day")
 
-    def fetch(self, cursors: DataFrame) -> DataFrame:
-        return widen(spread_join(self.log, cursors.select("harvest_id"), "harvest_id", "left_semi"), "page_id")
+    def logged(self, cursors: DataFrame, since: int | None, horizon: int | None = None) -> DataFrame:
+        """The rows of the cursors' harvests in a range of page ids, which reaches the scan."""
+        rows = self.log if since is None else self.log.where(f"page_id >= {since}")
+        rows = rows if horizon is None else rows.where(f"page_id < {horizon}")
+        return widen(spread_join(rows, cursors.select("harvest_id"), "harvest_id", "left_semi"), "page_id")
+
+
+@dataclass(frozen=True)
+class LoggedPages(_Replay):
+    """Replays a log in bulk, `pages_per_leg` rows at a time or all at once. No chain is bound to one task."""
+
+    pages_per_leg: int | None = None
+
+    def fetch(self, cursors: DataFrame, journal: str, since: int | None = None) -> Leg:
+        later = self.logged(cursors, since).select("page_id").orderBy("page_id")
+        beyond = later.offset(self.pages_per_leg).first() if self.pages_per_leg else None
+        horizon = beyond and beyond.page_id
+        return Leg(self.logged(cursors, since, horizon), cursors, horizon=horizon)
 
 
-class PausedPages:
+@dataclass(frozen=True)
+class PausedPages(_Replay):
     """Replays a log up to a moment, given as a `page_id`, and the rest only after `meanwhile` has returned."""
 
-    pages_per_leg = windows_per_leg = None
+    page_id: int
+    meanwhile: Callable[[], object]
 
-    def __init__(self, log: DataFrame, page_id: int, meanwhile: Callable[[], object]):
-        self.horizon: int | None = page_id
-        self._replay, self._started = LoggedPages(log), False
-        # What happens meanwhile belongs to the caller, and so do its scratch tables.
-        self._meanwhile = partial(copy_context().run, meanwhile)
+    def fetch(self, cursors: DataFrame, journal: str, since: int | None = None) -> Leg:
+        if since is None:
+            return Leg(self.logged(cursors, None, self.page_id), cursors, horizon=self.page_id, stalled=True)
+        self.meanwhile()
+        return Leg(self.logged(cursors, since), cursors)
 
-    def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
-        return self._replay.windows(spark, feed, set_spec, start_day)
 
-    def fetch(self, cursors: DataFrame) -> DataFrame:
-        if self._started and self.horizon is not None:
-            self._meanwhile()
-            self.horizon = None
-        self._started = True
-        return self._replay.fetch(cursors)
+@dataclass(frozen=True)
+class LoggedServer(_Replay):
+    """Answers from a log request by request, so that a replay saves every page just as a live harvest does.
+
+    Each chain streams through a task in the order of its requests. `on_request` is called there with
+    the `harvest_id` and the token of every request that is really made.
+    """
+
+    on_request: Callable[[int, str | None], object] | None = None
+
+    def fetch(self, cursors: DataFrame, journal: str, since: int | None = None) -> Leg:
+        request = "struct(harvest_id, sent_token) AS request"
+        logged = self.logged(cursors, None)
+        steps = follow_chains(materialize(page_status(logged).drop("body")), cursors)
+        attempts = logged.selectExpr(request, "page_id", "struct(* EXCEPT (harvest_id)) AS attempt")
+        script = spread_join(attempts, steps.selectExpr(request, "step", "page_id AS answer"), "request")
+        script = script.where("answer IS NULL OR page_id <= answer").selectExpr("request.harvest_id", "step", "attempt")
+        script = script.unionByName(cursors.selectExpr("harvest_id", "struct(*) AS cursor"), allowMissingColumns=True)
+        lanes = deal_out(script, "harvest_id").sortWithinPartitions("harvest_id", "step", "attempt.page_id")
+        replay = partial(_replay, journal, self.on_request)
+        return Leg(map_rows(lanes, replay, SCHEMAS["oai_pages"], _PAGES_PER_BATCH), cursors)
 
 
 @dataclass(frozen=True)
@@ -168,19 +209,15 @@ class OaiServer:
     """A live OAI-PMH endpoint.
 
     A chain of tokens is serial, so only separate windows of `window_days` days can be fetched side
-    by side. The last window is open unless `until_day` closes it.
+    by side. The last window is open unless `until_day` closes it. Every page is saved as it arrives,
+    and its papers become visible once each chain of a leg has gone `pages_per_leg` pages on.
     """
 
     base_url: str
     client: Client = Client()
     window_days: int = 30
     until_day: str | None = None
-    pages_per_leg: int | None = 50
-    horizon = None
-
-    @property
-    def windows_per_leg(self) -> int:
-        return _WINDOWS_PER_TASK * self.client.max_parallel
+    pages_per_leg: int = 50
 
     def windows(self, spark: SparkSession, feed: Feed, set_spec: str | None, start_day: str) -> DataFrame:
         first = f"DATE {sql_literal(start_day)}"
@@ -197,14 +234,12 @@ class OaiServer:
         )
         return windows.select(F.xxhash64(*windows.columns).alias("harvest_id"), "*")
 
-    def fetch(self, cursors: DataFrame) -> DataFrame:
-        lanes = cursors.repartition(self.client.max_parallel).sortWithinPartitions("from_day")
-        return map_rows(
-            lanes,
-            partial(_walk, self.base_url, self.client, self.pages_per_leg),
-            SCHEMAS["oai_pages"],
-            _PAGES_PER_BATCH,
-        )
+    def fetch(self, cursors: DataFrame, journal: str, since: int | None = None) -> Leg:
+        n_lanes = self.client.max_parallel
+        served = materialize(cursors.orderBy("from_day", "harvest_id").limit(_WINDOWS_PER_TASK * n_lanes))
+        lanes = served.repartition(n_lanes).sortWithinPartitions("from_day")
+        walk = partial(_walk, self.base_url, self.client, journal, self.pages_per_leg)
+        return Leg(map_rows(lanes, walk, SCHEMAS["oai_pages"], _PAGES_PER_BATCH), served, self.pages_per_leg)
 
 
 @dataclass(frozen=True)
@@ -219,16 +254,26 @@ class RecordServer:
         return materialize(map_rows(lanes, partial(_download, self.url_template, self.client), SCHEMAS["marc_docs"]))
 
 
-def _walk(base_url: str, client: Client, max_pages: int | None, cursors: Iterator[dict]) -> Iterator[dict]:
+def _walk(base_url: str, client: Client, journal: str, max_steps: int, cursors: Iterator[dict]) -> Iterator[dict]:
     page_ids = _log_ids()
+
+    def ask(cursor: dict, token: str | None) -> Iterator[dict]:
+        for attempt in client.attempts(f"{base_url}?{_arguments(cursor, token)}"):
+            yield attempt | {"page_id": next(page_ids)}
+
     for cursor in cursors:
-        token, sent = cursor["sent_token"], set()
-        while token not in sent and len(sent) != max_pages:
-            sent.add(token)
-            for attempt in client.attempts(f"{base_url}?{_arguments(cursor, token)}"):
-                yield cursor | attempt | {"page_id": next(page_ids), "sent_token": token}
-            if (token := _offered_token(attempt)) is None:
-                break
+        yield from walk_chain(cursor, partial(ask, cursor), journal, max_steps)
+
+
+def _replay(journal: str, on_request: Callable | None, script: Iterator[dict]) -> Iterator[dict]:
+    def ask(harvest_id: int, requests: Iterator[tuple], token: str | None) -> Iterator[dict]:
+        if on_request:
+            on_request(harvest_id, token)
+        return next((attempts for sent, attempts in requests if sent == token), iter(()))
+
+    for harvest_id, rows in groupby(script, itemgetter("harvest_id")):
+        cursor, requests = next(rows)["cursor"], groupby(map(itemgetter("attempt"), rows), itemgetter("sent_token"))
+        yield from walk_chain(cursor, partial(ask, harvest_id, requests), journal)
 
 
 def _arguments(cursor: dict, token: str | None) -> str:
@@ -243,15 +288,6 @@ def _arguments(cursor: dict, token: str | None) -> str:
     return urlencode({name: value for name, value in arguments.items() if value})
 
 
-def _offered_token(attempt: dict) -> str | None:
-    if attempt["http_status"] != 200:
-        return None
-    try:
-        return ElementTree.fromstring(attempt["body"] or "").findtext("{*}ListRecords/{*}resumptionToken") or None
-    except ElementTree.ParseError:
-        return None
-
-
 def _download(url_template: str, client: Client, ids: Iterator[dict]) -> Iterator[dict]:
     fetch_ids = _log_ids()
     for row in ids:

@@ -4,18 +4,20 @@ import io
 import urllib.error
 import urllib.request
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark.errors import PySparkException
 
 from citeloom.feeds import INSPIRE
 from citeloom.operators import chains, harvests
 from citeloom.operators.oai import page_status
-from citeloom.plans.harvest import fetch_windows, harvest
+from citeloom.plans.harvest import fetch_windows, harvest, harvest_report, journal_folder, update_corpus
 from citeloom.runtime.scratch import CHECKPOINT_DIR, materialize
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.servers import NO_RESPONSE, Client, LoggedPages, OaiServer, Response, http_get
+from citeloom.sources.journal import last_responses, saved_progress, saved_steps
+from citeloom.sources.servers import NO_RESPONSE, Client, LoggedPages, LoggedServer, OaiServer, Response, http_get
 from tests.support import builders as b
 from tests.support.awkward import awkward_tables
 from tests.support.by_hand import ByHand
@@ -85,16 +87,16 @@ class StopsAt(LoggedPages):
 
     token: str | None = None
 
-    def fetch(self, cursors):
+    def fetch(self, cursors, *progress):
         if (1, self.token) in cursors.select("harvest_id", "sent_token").collect():
             raise KeyboardInterrupt
-        return super().fetch(cursors)
+        return super().fetch(cursors, *progress)
 
 
 LOOPING_LOG = [
     b.logged(1, paper_page("1", token="a")),
     b.logged(2, paper_page("2", "logged first", token="b"), "a"),
-    b.logged(3, paper_page("2", "fetched in the first leg"), harvest_id=2, until_day="2020-01-02"),
+    b.logged(3, paper_page("2", "logged later"), harvest_id=2, until_day="2020-01-02"),
     b.logged(4, paper_page("3", token="a"), "b"),
     b.logged(5, paper_page("4"), harvest_id=3, from_day="2020-01-03"),
 ]
@@ -103,15 +105,75 @@ LOOPING_LOG = [
 def test_stopped_harvest_shows_its_papers_so_far_and_resumes_from_its_tokens(spark, tmp_path):
     folder, log = str(tmp_path), b.frame(spark, "oai_pages", LOOPING_LOG)
     with pytest.raises(KeyboardInterrupt):
-        harvest(spark, folder, INSPIRE, StopsAt(log, pages_per_leg=1, windows_per_leg=2, token="a"))
-    early = {"1": "A title", "2": "fetched in the first leg"}
-    assert titles(spark, folder) == early
+        harvest(spark, folder, INSPIRE, StopsAt(log, pages_per_leg=1, token="a"))
+    assert titles(spark, folder) == {"1": "A title"}
 
     (failed,) = harvest(spark, folder, INSPIRE, StopsAt(log, token=None)).collect()
-    assert titles(spark, folder) == early | {"3": "A title", "4": "A title"}
+    assert titles(spark, folder) == {"1": "A title", "2": "logged first", "3": "A title", "4": "A title"}
     assert (failed.harvest_id, failed.failure, failed.sent_token) == (1, "loop", "a")
 
 
+# The first chain reaches page 1 only at its end. No chain reaches page 2, and page 6 repeats an answered request.
+UNORDERED_LOG = [
+    b.logged(1, paper_page("1", "least page"), "b"),
+    b.logged(2, paper_page("2", "never reached"), "lost", harvest_id=2),
+    b.logged(3, paper_page("1", "reached first", token="c"), harvest_id=2),
+    b.logged(4, paper_page("2", "least reached page", token="a")),
+    b.logged(5, None, "a", http_status=503),
+    b.logged(6, paper_page("3", "fetched twice")),
+    b.logged(7, paper_page("2", "later", token="b"), "a"),
+]
+
+
+@pytest.mark.parametrize("pages_per_leg", [1, 3])
+def test_every_leg_size_gives_the_same_corpus_and_parses_each_page_once(spark, tmp_path, pages_per_leg):
+    parsed = []
+
+    def entries(pages, keep_pages):
+        parsed.extend(row.page_id for row in pages.select("page_id").collect())
+        return INSPIRE.entries(pages, keep_pages)
+
+    source = LoggedPages(b.frame(spark, "oai_pages", UNORDERED_LOG), pages_per_leg)
+    failed = harvest(spark, str(tmp_path), replace(INSPIRE, entries=entries), source)
+    assert titles(spark, str(tmp_path)) == {"1": "least page", "2": "least reached page"}
+    assert len(parsed) == len(set(parsed))
+    assert_same_rows(failed.select("harvest_id", "failure"), [(2, "unanswered")])
+    report = harvest_report(Corpus(spark, str(tmp_path)), INSPIRE)
+    assert_same_rows(report, [(1, "done", True, 2), (2, "unanswered", False, 0)])
+
+
+def test_a_killed_live_update_repeats_no_answered_request_and_keeps_the_last_raw_response(spark, tmp_path):
+    folder, requests = str(tmp_path / "corpus"), tmp_path / "requests"
+    answers = {
+        "2007-05-23": [Response(200, b.page(b.record(b.eprint("0704.0001"))))],
+        "1934-10-31": [Response(503), Response(200, paper_page("1", token="a"))],
+        "a": [Response(200, paper_page("2", token="b"))],
+        # No response object at all makes the task die, and the job with it.
+        "b": [None, Response(200, "<cut off é")],
+    }
+    server = OaiServer("http://oai.example/", scripted_client(requests, answers), window_days=100_000)
+    with pytest.raises(PySparkException):
+        update_corpus(spark, folder, server, server)
+    journals = journal_folder(Corpus(spark, folder), INSPIRE)
+    assert_same_rows(saved_progress(saved_steps(spark, journals)).drop("harvest_id"), [(2, "b")])
+    n_before = len(requests.read_text().split())
+
+    failed = update_corpus(spark, folder, server, server)
+    assert requests.read_text().split()[n_before:] == ["http://oai.example/?verb=ListRecords&resumptionToken=b"]
+    assert set(titles(spark, folder)) == {"1", "2"}
+    assert_same_rows(failed.select("feed", "failure"), [("inspire", "corrupt")])
+    steps = saved_steps(spark, journals)
+    assert_same_rows(saved_progress(steps).drop("harvest_id"), [(3, None)])
+    assert_same_rows(last_responses(steps).select("last_body"), [("<cut off é",)])
+
+
+def test_a_replay_request_by_request_stores_what_a_bulk_replay_does(spark, tmp_path):
+    harvest(spark, str(tmp_path), INSPIRE, LoggedServer(b.frame(spark, "oai_pages", UNORDERED_LOG)))
+    assert titles(spark, str(tmp_path)) == {"1": "least page", "2": "least reached page"}
+    steps = saved_steps(spark, journal_folder(Corpus(spark, str(tmp_path)), INSPIRE))
+    assert_same_rows(steps.select("harvest_id", "step", "page_id"), [(1, 1, 4), (1, 2, 7), (1, 3, 1), (2, 1, 3)])
+
+
 def test_a_harvest_leaves_no_scratch_table(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
