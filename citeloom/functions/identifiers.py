@@ -11,6 +11,11 @@ def eprint_id(value: Column | str) -> Column:
     return drop_prefix(value, "arXiv:")
 
 
+def mentioned_eprints(text: Column | str) -> Column:
+    """The distinct e-print ids, old or new style, that follow the word `arXiv:` in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?<!\w)arXiv:((?:[0-9]{4}\.|[a-z-]++/)[0-9]++)"), 1))
+
+
 def doi_key(doi: Column | str) -> Column:
     """The form in which DOIs compare: ASCII case does not count, and an empty one is null."""
     return ascii_lower(non_empty(doi))

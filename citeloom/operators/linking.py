@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions import marc
+from citeloom.functions.filenames import base_name, pdf_name
 from citeloom.functions.identifiers import doi_key, eprint_id, year_of
 from citeloom.functions.text import drop_prefix, non_empty, words
 from citeloom.operators.citations import distinct_pairs, made_by_stored, times_cited
@@ -105,6 +106,32 @@ def resolve_references(payloads: DataFrame, papers: DataFrame) -> DataFrame:
     )
 
 
+def eprint_citations(files: DataFrame, arxiv_papers: DataFrame) -> DataFrame:
+    """From files with a `file_path` and `mentions`, each distinct e-print `id` and other `cited_id`.
+
+    A file speaks for every e-print that it is named after.
+    """
+    mentions = files.select(base_name("file_path").alias("name"), F.explode("mentions").alias("cited_id")).distinct()
+    named = arxiv_papers.select("id", pdf_name("id").alias("name"))
+    return spread_join(mentions, named, "name").where("id <> cited_id").select("id", "cited_id")
+
+
+def with_catalog_status(citations: DataFrame, inspire_papers: DataFrame, references: DataFrame) -> DataFrame:
+    """Add to citations between e-prints a `status`: `known` to the catalogue, `new` to it, or `unlinked`.
+
+    That last means that the catalogue has no entry for one of the two e-prints.
+    """
+    entries = inspire_papers.select("id", eprint_id("arxiv_id").alias("eprint")).dropna()
+    citing = spread_join(references, entries, "id").selectExpr("eprint AS id", "ref_id")
+    known = spread_join(citing, entries.toDF("ref_id", "cited_id"), "ref_id").select("id", "cited_id").distinct()
+    judged = citations.join(known.selectExpr("*", "true AS is_known"), ["id", "cited_id"], "left")
+    for end in ("id", "cited_id"):
+        linked = entries.selectExpr(f"eprint AS {end}", f"true AS has_{end}").distinct()
+        judged = spread_join(judged, linked, end, "left")
+    status = "CASE WHEN is_known THEN 'known' WHEN has_id AND has_cited_id THEN 'new' ELSE 'unlinked' END AS status"
+    return judged.selectExpr("id", "cited_id", status)
+
+
 def same_work_clusters(arxiv_papers: DataFrame, inspire_papers: DataFrame) -> DataFrame:
     """Group the entries of both catalogues that chains of shared e-print ids and DOIs connect.
 

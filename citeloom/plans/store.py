@@ -1,16 +1,21 @@
-"""Jobs that read the whole own store back and change nothing in it: checking its files, and taking their text."""
+"""Jobs that read the whole own store back and change nothing in it: checking its files, and mining their text."""
 
 import logging
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from citeloom.functions.filenames import DEFAULT_CATEGORY, mentions_category, stamp_line
+from citeloom.functions.identifiers import mentioned_eprints
 from citeloom.functions.text import squeeze
+from citeloom.operators import linking
 from citeloom.runtime.scratch import observed, tidy, write_and_read
-from citeloom.runtime.skew import deal_out, spread_join
-from citeloom.runtime.tasks import map_rows
+from citeloom.runtime.skew import spread_join
+from citeloom.sources.corpus import Corpus
 from citeloom.sources.pdf import placed_strings
 from citeloom.sources.store import read_store
 
@@ -19,7 +24,11 @@ log = logging.getLogger(__name__)
 # In a struct, the null `member_path` of a loose file joins like any other.
 _FILE = "struct(object_path, member_path) AS file"
 
-_PAGES = "object_path string, member_path string, pages array<array<struct<x: double, y: double, text: string>>>"
+_OWN_PATH = "coalesce(member_path, object_path)"
+_IS_PDF = f"endswith({_OWN_PATH}, '.pdf')"
+_PDFS_PER_BATCH = 64
+
+_PAGES = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64(), "text": pa.string()})))
 
 # The strings of all pages from top to bottom and left to right, with a line feed before each new baseline.
 _IN_READING_ORDER = r"""
@@ -58,24 +67,55 @@ def extract_texts(spark: SparkSession, folder: str, destination: str, category:
     The text has the non-empty lines in reading order, with single spaces, and its first stamp decides
     the category. Unreadable files have no text. They and unreadable bundles go to `<destination>/unreadable`.
     """
+    files, unreadable = read_store(spark, folder, _with_text)
+    in_category = mentions_category(stamp_line("full_text"), category).alias("in_category")
+    texts = files.where(_IS_PDF).select("object_path", "member_path", "n_pages", "full_text", in_category)
+    written = write_and_read(texts, f"{destination}/texts")
+    _report(_with_pageless(unreadable, written), f"{destination}/unreadable")
+    return written
+
+
+@tidy
+def mine_citations(spark: SparkSession, folder: str, corpus_folder: str, destination: str) -> DataFrame:
+    """Write the citations that the e-prints' stored PDFs spell out to `<destination>/citations`, and return them.
+
+    One row per e-print `id` and other `cited_id` that its files mention, with a `status` that tells what
+    the citation catalogue knows of it. Unreadable files and bundles go to `<destination>/unreadable`.
+    Each text is reduced to its mentions in the task that extracts it.
+    """
 
-    def place(rows: Iterator[dict]) -> Iterator[dict]:
-        return (row | {"pages": placed_strings(row.pop("content"))} for row in rows)
+    def with_mentions(files: DataFrame) -> DataFrame:
+        return _with_text(files).withColumn("mentions", mentioned_eprints("full_text")).drop("full_text")
 
-    files, unreadable = read_store(spark, folder, with_content=True)
-    pdfs = deal_out(files.where("endswith(coalesce(member_path, object_path), '.pdf')"), "object_path", "member_path")
+    corpus = Corpus(spark, corpus_folder).require()
+    files, unreadable = read_store(spark, folder, with_mentions)
+    _report(_with_pageless(unreadable, files.where(_IS_PDF)), f"{destination}/unreadable")
+    mentions = files.selectExpr(f"{_OWN_PATH} AS file_path", "mentions")
+    citations = linking.eprint_citations(mentions, corpus.table("arxiv_papers"))
+    judged = linking.with_catalog_status(citations, corpus.table("inspire_papers"), corpus.table("inspire_references"))
+    return write_and_read(judged, f"{destination}/citations")
+
+
+def _with_text(files: DataFrame) -> DataFrame:
+    """Add `n_pages` and `full_text`, which are null unless the `content` is a readable PDF with such a name."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _PDFS_PER_BATCH):
+                some = batch.slice(first, _PDFS_PER_BATCH)
+                pages = [placed_strings(content or b"") for content in some["content"].to_pylist()]
+                yield some.drop_columns("content").append_column("pages", pa.array(pages, _PAGES))
+
+    schema = StructType([*files.drop("content").schema, StructField("pages", from_arrow_type(_PAGES))])
+    placed = files.withColumn("content", F.expr(f"IF({_IS_PDF}, content, NULL)")).mapInArrow(place, schema)
     lines = F.transform(F.split(F.array_join(F.expr(_IN_READING_ORDER), ""), "\n"), squeeze)
-    texts = map_rows(pdfs, place, _PAGES, rows_per_batch=64).select(
-        "object_path",
-        "member_path",
-        F.array_size("pages").alias("n_pages"),
-        F.array_join(F.array_remove(lines, ""), "\n").alias("full_text"),
-    )
-    in_category = mentions_category(stamp_line("full_text"), category)
-    written = write_and_read(texts.withColumn("in_category", in_category), f"{destination}/texts")
-    pageless = written.where("n_pages IS NULL").selectExpr("object_path", "member_path", "'no PDF pages' AS problem")
-    _report(pageless.unionByName(unreadable, allowMissingColumns=True), f"{destination}/unreadable")
-    return written
+    text = F.array_join(F.array_remove(lines, ""), "\n")
+    return placed.withColumns({"n_pages": F.array_size("pages"), "full_text": text}).drop("pages")
+
+
+def _with_pageless(unreadable: DataFrame, pdfs: DataFrame) -> DataFrame:
+    pageless = pdfs.where("n_pages IS NULL").selectExpr("object_path", "member_path", "'no PDF pages' AS problem")
+    return pageless.unionByName(unreadable, allowMissingColumns=True)
 
 
 def _report(unreadable: DataFrame, folder: str) -> None:

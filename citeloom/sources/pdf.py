@@ -9,7 +9,8 @@ import zlib
 from collections.abc import Iterator
 from contextlib import suppress
 
-_OBJECT = re.compile(rb"(?s)(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj")
+_OBJECT_HEAD = re.compile(rb"(?s)(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:\b(stream)\r?\n|endobj)")
+_STREAM_END = re.compile(rb"\s{0,2}endstream\s*endobj")
 _TOKEN = re.compile(rb"%[^\r\n]*|[(\[\]]|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/%]+")
 _STRING_PART = re.compile(rb"(?s)\\([0-7]{1,3})|\\(\r\n|.)|[()]|[^\\()]+")
 _NUMBER = re.compile(rb"[+-]?(?:\d+\.?\d*|\.\d+)")
@@ -26,22 +27,49 @@ def placed_strings(content: bytes) -> list[list[dict]] | None:
     roots = re.findall(rb"/Root\s+(\d+)", content)
     if not (content.startswith(b"%PDF-") and b"%%EOF" in content and roots):
         return None
-    objects = {number: (head, stream) for number, head, stream in _OBJECT.findall(content)}
+    objects = dict(_objects(content))
     pages, pending, seen = [], roots[-1:], set()
     while pending:
         if (number := pending.pop()) in objects and number not in seen:
             seen.add(number)
             head = objects[number][0]
-            pending += reversed(_references(head, b"Kids") or _references(head, b"Pages"))
+            pending += reversed(_references(objects, head, b"Kids") or _references(objects, head, b"Pages"))
             if re.search(rb"/Type\s*/Page\b", head):
-                streams = (_decoded(*objects[part]) for part in _references(head, b"Contents") if part in objects)
+                streams = (_decoded(*objects[part]) for part in _references(objects, head, b"Contents"))
                 pages.append(list(_strings(b"\n".join(streams))))
     return pages or None
 
 
-def _references(head: bytes, key: bytes) -> list[bytes]:
+def _objects(content: bytes) -> Iterator[tuple[bytes, tuple[bytes, bytes]]]:
+    """The number of each object, with its head and its stream."""
+    at = 0
+    while found := _OBJECT_HEAD.search(content, at):
+        number, head, has_stream = found.groups()
+        at = _stream_end(content, head, found.end()) if has_stream else found.end()
+        yield number, (head, content[found.end() : at])
+
+
+def _stream_end(content: bytes, head: bytes, start: int) -> int:
+    """A stream may hold any bytes, so its stated length counts. Only if that is wrong does its closing word."""
+    if length := re.search(rb"/Length\s+(\d{1,15})(\s+\d+\s+R)?", head):
+        if length[2]:
+            length = re.search(rb"(?<!\d)%b\s+\d+\s+obj\s+(\d{1,15})" % length[1], content)
+        if length and _STREAM_END.match(content, start + int(length[1])):
+            return start + int(length[1])
+    closing = _STREAM_END.search(content, start)
+    return content.index(b"endstream", closing.start()) if closing else start
+
+
+def _references(objects: dict[bytes, tuple[bytes, bytes]], head: bytes, key: bytes) -> list[bytes]:
+    """The present objects that a key names: directly, in an array, or in an array that is an object itself."""
+
+    def named(text: bytes) -> list[bytes]:
+        return [number for number in re.findall(rb"(\d+)\s+\d+\s+R", text) if number in objects]
+
     value = re.search(rb"/%b\s*(\[[^]]*|\d+\s+\d+\s+R)" % key, head)
-    return re.findall(rb"(\d+)\s+\d+\s+R", value[1]) if value else []
+    numbers = named(value[1]) if value else []
+    is_array = len(numbers) == 1 and objects[numbers[0]][0].lstrip().startswith(b"[")
+    return named(objects[numbers[0]][0]) if is_array else numbers
 
 
 def _decoded(head: bytes, stream: bytes) -> bytes:

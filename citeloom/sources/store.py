@@ -1,10 +1,8 @@
 """The files in the corpus's own store, whether they lie there alone or in a monthly bundle."""
 
-import bz2
 import hashlib
-import io
-import tarfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +10,27 @@ from pyspark.sql import functions as F
 
 from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime.scratch import materialize, materialize_counting
 from citeloom.runtime.skew import deal_out, spread_join
+from citeloom.runtime.stores import COPY_BYTES
 from citeloom.runtime.tasks import map_rows
 from citeloom.sources.folders import list_files
+from citeloom.sources.stretches import DamagedArchive, Stretch
+
+# The setting for how many bytes of a bundle one task takes.
+BYTES_PER_STRETCH = "spark.citeloom.bytesPerStretch"
+DEFAULT_BYTES_PER_STRETCH = 256 << 20
 
 _SCHEMA = (
-    "object_path string, member_path string, member_no int, n_bytes bigint, sha256 string, content binary, "
-    "problem string"
+    "object_path string, start bigint, member_no int, member_path string, n_bytes bigint, sha256 string, "
+    "content binary, entry string, exit string, problem string"
 )
+_PLACE = ["object_path", "start", "member_no"]
 _FILES_PER_BATCH = 32
 
 
 class StoredFiles(NamedTuple):
-    """`files` has `object_path`, `member_path`, `n_bytes`, `sha256` and `content`.
+    """`files` has `object_path`, `member_path`, `n_bytes` and `sha256`.
 
     `unreadable` has the `object_path` and `problem` of the damaged bundles, which give no files.
     """
@@ -34,76 +39,79 @@ class StoredFiles(NamedTuple):
     unreadable: DataFrame
 
 
-def read_store(spark: SparkSession, folder: str, with_content: bool = False) -> StoredFiles:
-    """Read every object once, as a stream. One that ends in `.tbz` is a bundle, any other a file without `member_path`.
+def read_store(
+    spark: SparkSession, folder: str, examine: Callable[[DataFrame], DataFrame] | None = None
+) -> StoredFiles:
+    """Read every object as a stream. One that ends in `.tbz` is a bundle, any other a file without `member_path`.
+
+    A bundle's files are its regular members, of equal paths the last. A large bundle of several bzip2
+    streams is read by many tasks, and again by one only if their stretches do not fit together.
 
-    A bundle's files are its regular members, of equal paths the last.
+    `examine` may add columns that it computes from each file's `content`, which is null in other rows.
+    The contents are dealt out to it evenly in one shuffle, and are never stored.
     """
     root = SharedPath(spark, folder).uri
+    n_bytes = int(spark.conf.get(BYTES_PER_STRETCH, str(DEFAULT_BYTES_PER_STRETCH)))
+
+    def read(stretches: DataFrame) -> DataFrame:
+        work = partial(_read, root, examine is not None)
+        rows = map_rows(deal_out(stretches, "object_path", "start"), work, _SCHEMA, _FILES_PER_BATCH)
+        return (examine(deal_out(rows, *_PLACE)) if examine else rows).drop("content")
+
+    objects = list_files(spark, folder).selectExpr("file_path AS object_path", "0L AS start", "n_bytes AS end")
+    starts = f"explode(sequence(0L, IF(endswith(object_path, '.tbz'), greatest(end - 1, 0), 0), {n_bytes})) AS start"
+    stretches = objects.selectExpr("object_path", starts).selectExpr("*", f"start + {n_bytes} AS end")
+    found, n_split = materialize_counting(read(stretches), "start > 0")
+    if n_split:
+        misread, n_misread = materialize_counting(_misread_bundles(found))
+        if n_misread:
+            whole = materialize(read(objects.join(misread, "object_path", "left_semi")))
+            found = spread_join(found, misread, "object_path", "left_anti").unionByName(whole)
 
-    def read(objects: Iterator[dict]) -> Iterator[dict]:
-        for row in objects:
-            with storage.open_file(f"{root}/{row['object_path']}") as file:
-                try:
-                    members = _members(file) if row["object_path"].endswith(".tbz") else [(None, file)]
-                    for number, (path, content) in enumerate(members):
-                        yield row | {"member_path": path, "member_no": number} | _measured(content, with_content)
-                except (tarfile.TarError, _NoBzip2) as damage:
-                    yield row | {"problem": str(damage)}
-
-    objects = deal_out(list_files(spark, folder).selectExpr("file_path AS object_path"), "object_path")
-    found = materialize(map_rows(objects, read, _SCHEMA, _FILES_PER_BATCH), large_values=with_content)
     unreadable = found.where("problem IS NOT NULL").select("object_path", "problem")
-    last = found.groupBy("object_path", "member_path").agg(F.expr("max(member_no) AS member_no"))
-    counting = spread_join(last, unreadable, "object_path", "left_anti")
-    files = found.join(counting, ["object_path", "member_no"], "left_semi")
-    return StoredFiles(files.drop("member_no", "problem"), unreadable)
+    return StoredFiles(_counting_files(found, unreadable), unreadable)
+
+
+def _misread_bundles(found: DataFrame) -> DataFrame:
+    """The bundles whose stretches do not all meet, or in which one that had to guess its start ran into damage."""
+    meetings = found.selectExpr("object_path", "stack(2, entry, 1, exit, -1) AS (place, n)").where("place IS NOT NULL")
+    unmet = meetings.groupBy("object_path", "place").agg(F.expr("sum(n) AS n")).where("n <> 0")
+    damaged = found.where("start > 0 AND problem IS NOT NULL")
+    return unmet.select("object_path").union(damaged.select("object_path")).distinct()
+
+
+def _counting_files(found: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """The files that count. The few others are picked by their places, so that no other column need move."""
+    files = found.where("member_no IS NOT NULL")
+    members = files.where("member_path IS NOT NULL").select("member_path", *_PLACE)
+    last = members.groupBy("object_path", "member_path").agg(F.expr("max(struct(start, member_no)) AS last"))
+    judged = spread_join(spread_join(members, last, ["object_path", "member_path"]), unreadable, "object_path", "left")
+    void = materialize(judged.where("problem IS NOT NULL OR last > struct(start, member_no)").select(_PLACE))
+    return files.join(void, _PLACE, "left_anti").drop("start", "member_no", "entry", "exit", "problem")
+
+
+def _read(root: str, with_content: bool, stretches: Iterator[dict]) -> Iterator[dict]:
+    """A row for each file, and one for each stretch of a bundle."""
+    measure = partial(_measured, with_content=with_content)
+    for row in stretches:
+        with storage.open_file(f"{root}/{row['object_path']}") as file:
+            if not row["object_path"].endswith(".tbz"):
+                yield row | {"member_no": 0} | measure(file)
+                continue
+            stretch = Stretch(file, row["start"], row["end"])
+            try:
+                for number, (path, measured) in enumerate(stretch.members(measure)):
+                    yield row | {"member_no": number, "member_path": path} | measured
+                yield row | {"entry": stretch.entry, "exit": stretch.exit}
+            except DamagedArchive as damage:
+                yield row | {"problem": str(damage)}
 
 
 def _measured(file: BinaryIO, with_content: bool) -> dict:
     digest, n_bytes, content = hashlib.sha256(), 0, bytearray()
-    while piece := file.read(storage.COPY_BYTES):
+    while piece := file.read(COPY_BYTES):
         digest.update(piece)
         n_bytes += len(piece)
         if with_content:
             content += piece
     return {"n_bytes": n_bytes, "sha256": digest.hexdigest(), "content": bytes(content) if with_content else None}
-
-
-def _members(bundle: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
-    plain = io.BufferedReader(_Bzip2Streams(bundle))
-    with tarfile.open(fileobj=plain, mode="r|", encoding="utf-8", errors="replace") as archive:
-        yield from ((member.name, archive.extractfile(member)) for member in archive if member.isreg())
-    while plain.read(storage.COPY_BYTES):
-        pass
-
-
-class _NoBzip2(Exception):
-    pass
-
-
-class _Bzip2Streams(io.RawIOBase):
-    """Decompresses bzip2 streams in a row. Unlike `bz2.open`, it does not pass over damage after the first."""
-
-    def __init__(self, compressed: BinaryIO):
-        self._compressed, self._stream = compressed, bz2.BZ2Decompressor()
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        plain = b""
-        while not plain:
-            data = b""
-            if self._stream.eof:
-                if not (data := self._stream.unused_data or self._compressed.read(storage.COPY_BYTES)):
-                    return 0
-                self._stream = bz2.BZ2Decompressor()
-            elif self._stream.needs_input and not (data := self._compressed.read(storage.COPY_BYTES)):
-                raise _NoBzip2("the compressed data is cut off")
-            try:
-                plain = self._stream.decompress(data, len(buffer))
-            except OSError as error:
-                raise _NoBzip2("the compressed data is invalid") from error
-        buffer[: len(plain)] = plain
-        return len(plain)

@@ -16,6 +16,7 @@ from citeloom.sources.chunks import ChunkFiles, ChunkTable
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.folders import read_listing
 from citeloom.sources.ledger import Ledger
+from citeloom.sources.pdf import placed_strings
 from citeloom.sources.servers import LoggedPages
 from tests.support import builders as b
 from tests.support.sessions import assert_same_rows
@@ -37,13 +38,6 @@ def mirror(folder, archives: dict[str, bytes | None]) -> tuple[str, ChunkFiles]:
     return str(folder / "listing.txt"), ChunkFiles(str(folder / "mirror"))
 
 
-def write(folder, files: dict[str, bytes]) -> str:
-    for path, content in files.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content)
-    return str(folder)
-
-
 def test_publishing_goes_on_with_the_chunks_that_were_unreadable(spark, tmp_path, papers):
     urls = [b.chunk_url("0704", number) for number in range(6)]
     late = b.tar(("0704/0704.0001.pdf", b"earlier issue"), ("0704/hep-th1.pdf", b""))
@@ -136,7 +130,8 @@ def test_waves_read_only_their_range_of_a_chunk_table_and_damage_shows_afterward
 
 def test_a_stopped_mirror_run_ends_with_every_month_packed(spark, tmp_path, papers):
     chunks = {"pdf/arXiv_pdf_9901_1.tar": b.tar(("9901/hep-th1.pdf", b"new")), "pdf/arXiv_pdf_9902_1.tar": b"<Error/>"}
-    source, working = SourceStore(write(tmp_path / "source", chunks)), write(tmp_path / "work", {"9901/a.pdf": b"a"})
+    source = SourceStore(b.write_files(tmp_path / "source", chunks))
+    working = b.write_files(tmp_path / "work", {"9901/a.pdf": b"a"})
     arguments = spark, source, papers, str(tmp_path / "ledger"), working, str(tmp_path / "bundles")
     with stopped_at(Ledger, "append", tmp_path, afterwards=True):
         mirror_months(*arguments)
@@ -148,14 +143,23 @@ def test_text_is_read_in_page_order_whatever_the_order_of_drawing(spark, tmp_pat
     drawn = b"q 1 0 0 1 0 -50 cm BT 1 0 0 1 90 100 Tm (right\\n) Tj ET Q "
     drawn += b"BT 10 50 Td (left (a) ) Tj 0 20 TD <74 6f7> Tj ET"
     files = {"pdfs/a.pdf": b.pdf([drawn], [], [b"BT 9 TL (one) ' [(tw) -300 (o)] ' ET"]), "compressed_pdfs/1.tbz": b"x"}
-    texts = extract_texts(spark, write(tmp_path / "store", files), str(tmp_path / "out"))
+    texts = extract_texts(spark, b.write_files(tmp_path / "store", files), str(tmp_path / "out"))
     assert_same_rows(texts, [("pdfs/a.pdf", None, 3, "top\nleft (a) right\none\ntwo", False)])
     assert spark.read.parquet(str(tmp_path / "out" / "unreadable")).first().object_path == "compressed_pdfs/1.tbz"
 
 
+def test_contents_may_be_an_array_object_and_a_stream_may_hold_any_bytes():
+    shown = b"BT (one endstream endobj 1 0 obj two) Tj ET"
+    plain = b.pdf([shown, b"BT (three) Tj ET"])
+    further = b"8 0 obj\n[1 0 R 2 0 R]\nendobj\n9 0 obj\n%d\nendobj\ntrailer" % len(shown)
+    indirect = plain.replace(b"[1 0 R 2 0 R]", b"8 0 R").replace(b"/Length %d" % len(shown), b"/Length 9 0 R")
+    for content in (plain, indirect.replace(b"trailer", further), plain.replace(b"/Length 16", b"/Length 3")):
+        assert [one["text"] for one in placed_strings(content)[0]] == ["one endstream endobj 1 0 obj two", "three"]
+
+
 def test_keeping_a_category_copies_its_files_and_changes_no_input(spark, tmp_path, papers):
     files = {"a/b/0704.0001.pdf": b"1", "a/._0704.0001.pdf": b"2", "_x/gr-qc1.pdf": b"3", "hep-th1.pdf": b"4"}
-    folder, kept = write(tmp_path / "in", files), tmp_path / "kept"
+    folder, kept = b.write_files(tmp_path / "in", files), tmp_path / "kept"
     assert pdfs.keep_category_files(spark, folder, papers, "gr-qc", keep_only_in=str(kept)).count() == 4
     assert b.files_in(kept) == {"a/b/0704.0001.pdf": b"1", "_x/gr-qc1.pdf": b"3"}
     assert b.files_in(tmp_path / "in") == files
@@ -165,7 +169,7 @@ def test_keeping_a_category_copies_its_files_and_changes_no_input(spark, tmp_pat
 
 def test_a_month_packed_by_many_tasks_is_one_ordinary_archive(spark, tmp_path):
     big_month = {f"9912/{'long' * (number % 40)}{number}.pdf": bytes([number]) * number * 9 for number in range(200)}
-    working = write(
+    working = b.write_files(
         tmp_path / "working", big_month | {"9912/.hidden.pdf": b"", "9912/old/a.pdf": b"", "0001/a.pdf": b"a"}
     )
     (tmp_path / "done.txt").write_text("\n".join(b.chunk_url(month) for month in ("9911", "9912", "0001")))
@@ -187,7 +191,7 @@ def test_a_month_packed_by_many_tasks_is_one_ordinary_archive(spark, tmp_path):
 def test_archives_from_other_tools_are_read_back(spark, tmp_path):
     (tmp_path / "bundles").mkdir()
     with tarfile.open(tmp_path / "bundles" / "9901.tbz", "w:bz2") as archive:
-        archive.add(write(tmp_path / "9901", {"a.pdf": b"abc"}), "9901")
+        archive.add(b.write_files(tmp_path / "9901", {"a.pdf": b"abc"}), "9901")
     assert_same_rows(bundle_sizes(spark, str(tmp_path / "bundles")), [("9901", 1, 3)])
 
 
@@ -196,7 +200,7 @@ def test_a_malformed_ledger_fails_before_anything_is_written(spark, tmp_path, al
     ledger = b.frame(spark, "chunk_ledger", [(1, b.chunk_url("9901")), (2, b.chunk_url("9902")), (3, "s3://x/odd.tar")])
     with pytest.raises(PySparkException, match="line 3 names no chunk"):
         bundle_months(
-            spark, ledger, write(tmp_path / "working", {"9901/a.pdf": b""}), str(tmp_path / "bundles"), all_months
+            spark, ledger, b.write_files(tmp_path / "working", {"9901/a.pdf": b""}), str(tmp_path / "bundles"), all_months
         )
     assert not (tmp_path / "bundles").exists()
 
@@ -217,7 +221,7 @@ def test_pdf_catalog_writes_three_lists(spark, tmp_path):
 
 
 def test_a_written_listing_tells_the_usage_of_its_store(spark, tmp_path):
-    store = write(tmp_path / "store", {"pdfs/a.pdf": b"12", "pdfs/old one/.b.pdf": b"345", "top.txt": b""})
+    store = b.write_files(tmp_path / "store", {"pdfs/a.pdf": b"12", "pdfs/old one/.b.pdf": b"345", "top.txt": b""})
     write_listing(spark, store, str(tmp_path / "listing"), "s3://own/")
     usage = storage_usage(read_listing(spark, str(tmp_path / "listing"), ordered=True))
     assert_same_rows(usage, [("pdfs/", 2, 5), ("top.txt", 1, 0), (None, 3, 5)])
