@@ -28,6 +28,11 @@ def chunk_number(url: Column | str) -> Column:
     return non_empty(F.regexp_extract(url, _CHUNK_NAME, 2))
 
 
+def paper_month(file_name: Column | str) -> Column:
+    """The `yymm` in an e-print's file name, old or new style: its first four digits in a row; null without any."""
+    return F.regexp_substr(file_name, F.lit("[0-9]{4}"))
+
+
 def pdf_name(paper_id: Column | str) -> Column:
     """The file name of an e-print: its id without slashes, plus `.pdf`."""
     return F.concat(F.translate(paper_id, "/", ""), F.lit(".pdf"))
