@@ -178,24 +178,29 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         held.append(batch)
         n_held += batch.num_rows
         if n_held >= EDGES_PER_MERGE:
-            yield _least_connected(pa.Table.from_batches(held))
+            yield _local_merge(pa.Table.from_batches(held))
             held, n_held = [], 0
     if n_held:
-        yield _least_connected(pa.Table.from_batches(held))
+        yield _local_merge(pa.Table.from_batches(held))
 
 
-def _least_connected(edges: pa.Table) -> pa.RecordBatch:
+def _local_merge(edges: pa.Table) -> pa.RecordBatch:
     """For each node of some edges, the least node that these edges connect it to."""
     ends = pa.concat_arrays(edges["high"].chunks + edges["low"].chunks)
     nodes = ends.unique().sort()
-    one, other = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = least_connected(len(nodes), *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
+def least_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Inside a task: for each node from 0, the least node that the edges from `one` to `other` connect it to."""
+    root = np.arange(n_nodes)
     while (apart := root[one] != root[other]).any():
         one, other = root[one[apart]], root[other[apart]]
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while ((shortcut := root[root]) != root).any():
             root = shortcut
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root
 
 
 def name_groups(members: DataFrame) -> DataFrame:
