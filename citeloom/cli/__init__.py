@@ -40,4 +40,5 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def main() -> None:
     args = parse()
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("citeloom").setLevel(logging.INFO)
     run(get_session(), args)

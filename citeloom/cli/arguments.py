@@ -54,15 +54,22 @@ RECORD_SOURCE = (
     PARALLEL,
     SUBJECTS,
 )
-PUBLISHING = (
-    argument("destination", "the folder for the PDFs and their ledger"),
-    one_of(
-        argument("--mirror", "a folder that holds the chunks, in place of their URLs"),
-        argument("--chunk-table", "a Parquet table that holds the chunks"),
-        required=False,
-    ),
-    CATEGORY,
+BULK = argument("--bulk", "replay so many logged pages at a time, not one by one", type=int, metavar="PAGES")
+BOTH_FEEDS = (
+    one_of(argument("--arxiv-url", "the e-print feed's endpoint"), argument("--arxiv-log", "a log to replay instead")),
+    one_of(argument("--inspire-url", "the catalogue's endpoint"), argument("--inspire-log", "a log to replay instead")),
+    argument("--arxiv-set", "the e-print feed's set, if not the usual one"),
+    argument("--inspire-set", "the catalogue feed's set, if not the usual one"),
+    SUBJECTS,
+    PARALLEL,
+    BULK,
+)
+CHUNK_SOURCE = one_of(
+    argument("--mirror", "a folder that holds the chunks, in place of their URLs"),
+    argument("--chunk-table", "a Parquet table that holds the chunks"),
+    required=False,
 )
+PUBLISHING = (argument("destination", "the folder for the PDFs and their ledger"), CHUNK_SOURCE, CATEGORY)
 URL_PREFIX = argument("--url-prefix", "what the listed URLs start with, such as s3://bucket/pdf")
 ALL_MONTHS = switch("--all", "the last month too")
 OWN_STORE = argument("store", "the folder with the published PDFs and the bundles")

@@ -22,11 +22,17 @@ def parquet(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def page_source(
-    spark: SparkSession, url: str | None, log: str | None, max_parallel: int, **windows: object
+    spark: SparkSession, url: str | None, log: str | None, args: Namespace, **windows: object
 ) -> servers.PageSource:
     if url:
-        return servers.OaiServer(url, servers.Client(max_parallel), **windows)
-    return servers.LoggedPages(parquet(spark, "oai_pages", log))
+        return servers.OaiServer(url, servers.Client(args.max_parallel), **windows)
+    responses = parquet(spark, "oai_pages", log)
+    return servers.LoggedPages(responses, args.bulk) if args.bulk else servers.LoggedServer(responses)
+
+
+def page_sources(spark: SparkSession, args: Namespace) -> list[servers.PageSource]:
+    feeds = (args.arxiv_url, args.arxiv_log), (args.inspire_url, args.inspire_log)
+    return [page_source(spark, url, log, args) for url, log in feeds]
 
 
 def record_source(spark: SparkSession, args: Namespace) -> servers.RecordSource:

@@ -9,8 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from citeloom.cli import chosen
 from citeloom.cli.arguments import (
     ALL_MONTHS,
+    BOTH_FEEDS,
+    BULK,
     BUNDLING,
     CATEGORY,
+    CHUNK_SOURCE,
     CORPUS,
     FEED,
     IDS,
@@ -32,9 +35,24 @@ from citeloom.cli.arguments import (
 )
 from citeloom.operators import listings, lookups
 from citeloom.operators.oai import delivered
-from citeloom.plans import bundles, harvest, load, mirror, pdfs, records, reports, snapshots, store, sync
+from citeloom.plans import (
+    backfill,
+    bundles,
+    duplicates,
+    harvest,
+    load,
+    mirror,
+    pdfs,
+    records,
+    reports,
+    search,
+    shipping,
+    snapshots,
+    store,
+    sync,
+)
 from citeloom.queries.index import QUERIES
-from citeloom.sources import servers
+from citeloom.sources import journal, servers
 from citeloom.sources.folders import id_table, read_listing
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.pages import read_pages
@@ -79,16 +97,30 @@ def _create(spark: SparkSession, args: Namespace) -> None:
         default=servers.OaiServer.window_days,
     ),
     PARALLEL,
+    BULK,
     SUBJECTS,
 )
 def _harvest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring one feed's tables up to date, and list the harvests that failed."""
-    source = chosen.page_source(
-        spark, args.url, args.log, args.max_parallel, window_days=args.window_days, until_day=args.until
-    )
+    source = chosen.page_source(spark, args.url, args.log, args, window_days=args.window_days, until_day=args.until)
     return harvest.harvest(spark, args.corpus, chosen.feed(args), source, args.set, args.retry_only)
 
 
+@_command("update", CORPUS, *BOTH_FEEDS)
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the tables of both feeds up to date, and list the harvests that failed."""
+    sources = chosen.page_sources(spark, args)
+    return harvest.update_corpus(spark, args.corpus, *sources, args.arxiv_set, args.inspire_set, args.subjects)
+
+
+@_command("progress", CORPUS, FEED, SUBJECTS, switch("--last-responses", "add each window's last raw response"))
+def _progress(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how many pages of each window have been saved, and the token that it goes on with."""
+    steps = journal.saved_steps(spark, harvest.journal_folder(chosen.corpus(spark, args), chosen.feed(args)))
+    progress = journal.saved_progress(steps)
+    return progress.join(journal.last_responses(steps), "harvest_id", "left") if args.last_responses else progress
+
+
 @_command(
     "load",
     CORPUS,
@@ -169,6 +201,48 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     snapshots.restore_snapshot(spark, args.snapshot, args.corpus)
 
 
+@_command(
+    "compare",
+    argument("old", "the folder of the older corpus"),
+    argument("new", "the folder of the newer corpus"),
+    NEW_FOLDER,
+    argument("--old-version", "an earlier version of the older corpus to start from", type=int),
+)
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Write the compressed change set that leads from one corpus to another."""
+    shipping.compare_corpora(spark, args.old, args.new, args.folder, args.old_version)
+
+
+@_command("apply", argument("changes", "the change set's folder"), CORPUS)
+def _apply(spark: SparkSession, args: Namespace) -> None:
+    """Bring a copy of a corpus up to date from a change set, unless it has those changes."""
+    shipping.apply_changes(spark, args.changes, args.corpus)
+
+
+@_command("merge-duplicates", CORPUS)
+def _merge_duplicates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the works that the catalogue holds more than once; list each removed id with its survivor."""
+    return duplicates.merge_duplicates(spark, args.corpus)
+
+
+@_command("index", CORPUS, NEW_FOLDER, FEED)
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Write a word index of the titles and abstracts of one feed's papers."""
+    search.write_index(spark, args.corpus, args.folder, f"{args.feed}_papers")
+
+
+@_command(
+    "search",
+    argument("index", "the folder of the word index"),
+    one_of(argument("--text", "the words to look for"), argument("--texts", "a Parquet table of query_id and text")),
+    argument("--hits", "papers per search (%(default)s)", type=int, default=10),
+)
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the most relevant papers for one text or many."""
+    searches = spark.read.parquet(args.texts) if args.texts else args.text
+    return search.search_papers(spark, args.index, searches, args.hits)
+
+
 @_command("lookup", CORPUS, IDS)
 def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the stored rows of e-prints."""
@@ -220,6 +294,24 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command(
+    "backfill",
+    CORPUS,
+    OWN_LISTING,
+    argument("ledger", "the ledger folder"),
+    argument("destination", "the folder for the recovered PDFs"),
+    CHUNK_SOURCE,
+    argument("--report", "a new folder for the chunks opened, with the bytes read from each"),
+)
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Recover the missing PDFs from the finished chunks of their months, and tell each paper's outcome."""
+    source = chosen.chunk_source(spark, args)
+    papers, chunks = backfill.backfill_pdfs(spark, args.corpus, args.listing, args.ledger, source, args.destination)
+    if args.report:
+        chunks.write.parquet(args.report)
+    return papers
+
+
 @_command(
     "keep",
     CORPUS,
@@ -281,6 +373,12 @@ def _extract_text(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.extract_texts(spark, args.store, args.folder, args.category).drop("full_text")
 
 
+@_command("mine-citations", OWN_STORE, CORPUS, NEW_FOLDER)
+def _mine_citations(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the citations that the stored PDFs spell out, and list those that the catalogue lacks."""
+    return store.mine_citations(spark, args.store, args.corpus, args.folder).where("status = 'new'")
+
+
 @_command("list", argument("store", "the folder or bucket to list"), NEW_FOLDER, URL_PREFIX)
 def _list(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a text listing of a store."""
@@ -306,27 +404,14 @@ def _usage(spark: SparkSession, args: Namespace) -> DataFrame:
     *PUBLISHING,
     switch("--list-afresh", "take the source store in place of its listing, and list it"),
     URL_PREFIX,
-    argument("--arxiv-set", "the e-print feed's set, if not the usual one"),
-    argument("--inspire-set", "the catalogue feed's set, if not the usual one"),
-    SUBJECTS,
-    one_of(
-        argument("--arxiv-url", "the e-print feed's endpoint"), argument("--arxiv-log", "a log to replay instead")
-    ),
-    one_of(
-        argument("--inspire-url", "the catalogue feed's endpoint"),
-        argument("--inspire-log", "a log to replay instead"),
-    ),
-    PARALLEL,
+    *BOTH_FEEDS,
 )
 def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Harvest both feeds and then publish the pending PDFs."""
-    arxiv = chosen.page_source(spark, args.arxiv_url, args.arxiv_log, args.max_parallel)
-    inspire = chosen.page_source(spark, args.inspire_url, args.inspire_log, args.max_parallel)
     return sync.sync_corpus(
         spark,
         args.corpus,
-        arxiv,
-        inspire,
+        *chosen.page_sources(spark, args),
         mirror.SourceStore(args.listing, args.url_prefix) if args.list_afresh else args.listing,
         chosen.chunk_source(spark, args),
         args.destination,

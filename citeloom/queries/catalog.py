@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.feeds import FEEDS
 from citeloom.operators import inspire, linking, lookups, quality, trends
-from citeloom.plans import reports
+from citeloom.plans import reports, search
 from citeloom.queries import inputs
 from citeloom.queries.inputs import WHITE_SPACE_SQL
 from citeloom.runtime.scratch import new_folder
@@ -187,3 +187,35 @@ FROM listed l GROUP BY month, category, month_no
 def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-prints per month and category, with a trailing twelve-month total."""
     return trends.category_trends(read_table(spark, data_dir, "arxiv_papers"))
+
+
+BEST_HITS_SQL = r"""
+WITH occurrences AS (
+    SELECT id, lower(unnest(regexp_extract_all(concat_ws(' ', title, abstract), '[A-Za-z0-9]+'))) AS word
+    FROM inspire_papers
+), postings AS (
+    SELECT id, word, count(*) AS f, sum(count(*)) OVER (PARTITION BY id) AS length,
+           count(*) OVER (PARTITION BY word) AS n
+    FROM occurrences GROUP BY id, word
+), totals AS (
+    SELECT count(*) AS n_papers, (SELECT count(*) FROM occurrences) / count(*) AS mean_length FROM inspire_papers
+), searched AS (
+    SELECT DISTINCT id AS query_id, lower(unnest(regexp_extract_all(title, '[A-Za-z0-9]+'))) AS word
+    FROM inspire_papers WHERE id IN (SELECT paper_id FROM paper_requests WHERE kind = 'neighbors')
+), scored AS (
+    SELECT query_id, id,
+           sum(ln(1 + (n_papers - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length)))
+               AS score
+    FROM searched JOIN postings USING (word), totals WHERE id <> query_id GROUP BY query_id, id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, id)::INT AS place, id, score
+FROM scored QUALIFY place <= 10
+"""
+
+
+def search_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each paper of the `neighbors` requests, the ten other papers that best match the words of its title."""
+    corpus, index = inputs.starting_corpus(spark, data_dir), new_folder(spark, "index")
+    search.write_index(spark, corpus.folder, index)
+    asked = corpus.table("inspire_papers").join(inputs.requested_ids(spark, data_dir, "neighbors"), "id", "left_semi")
+    return search.search_papers(spark, index, asked.selectExpr("id AS query_id", "title AS text"), skip_own_id=True)

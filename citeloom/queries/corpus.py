@@ -5,17 +5,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.feeds import ARXIV, FEEDS, INSPIRE, Feed
+from citeloom.operators.differences import differing_rows
 from citeloom.operators.lookups import by_source
 from citeloom.operators.quality import column_profile, id_usage
-from citeloom.plans import load, records, snapshots, sync
-from citeloom.plans.harvest import harvest, harvest_report
+from citeloom.plans import duplicates, load, records, shipping, snapshots, sync
+from citeloom.plans.harvest import harvest, harvest_report, update_corpus
 from citeloom.queries import inputs
 from citeloom.runtime.ordering import with_position
-from citeloom.runtime.scratch import materialize, materialize_counting, new_folder
+from citeloom.runtime.scratch import materialize_counting, new_folder, write_and_read
 from citeloom.runtime.session import side_by_side
-from citeloom.sources.corpus import PAPER_COLUMN, Corpus
+from citeloom.sources.corpus import OWNER, PAPER_COLUMN, Corpus
 from citeloom.sources.pages import write_pages
-from citeloom.sources.servers import LoggedPages, PausedPages
+from citeloom.sources.servers import LoggedPages, PageSource, PausedPages
 from citeloom.sources.tables import CORPUS_COLUMNS, empty_table, read_table
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
@@ -91,27 +92,31 @@ def live_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     A server stalls at the middle one of its logged responses to a token.
     """
     folder, log = new_folder(spark, "corpus"), read_table(spark, data_dir, "oai_pages")
-    snapshots.create_corpus(spark, folder)
-
-    def run(feed: Feed) -> DataFrame:
-        readings = [empty_table(spark, "id string")]
+    readings: dict[str, DataFrame] = {}
 
-        def read() -> None:
-            readings.append(materialize(Corpus(spark, folder).table(feed.table("papers")).select("id")))
+    def read(feed: Feed) -> None:
+        if feed.name not in readings:
+            visible = Corpus(spark, folder).table(feed.table("papers")).select("id")
+            readings[feed.name] = write_and_read(visible, new_folder(spark, "reading"))
 
+    def server(feed: Feed) -> PageSource:
         stall = _lower_median(log.where(f"feed = '{feed.name}' AND sent_token IS NOT NULL").select("page_id"))
-        source = LoggedPages(log) if stall is None else PausedPages(log, stall, meanwhile=read)
-        harvest(spark, folder, feed, source)
-        if source.horizon is not None:
-            # No chain was waiting for a held answer, so the stall came after all pages.
-            read()
+        if stall is None:
+            readings[feed.name] = empty_table(spark, "id string")
+            return LoggedPages(log)
+        return PausedPages(log, stall, meanwhile=partial(read, feed))
+
+    def papers_of(feed: Feed) -> DataFrame:
+        # If no chain was waiting for a held answer, the stall came after all pages.
+        read(feed)
         papers = Corpus(spark, folder).overview(feed.name)
-        return papers.join(readings[-1].selectExpr("id", "true AS seen"), "id", "left").selectExpr(
+        return papers.join(readings[feed.name].selectExpr("id", "true AS seen"), "id", "left").selectExpr(
             *(f"'{feed.name}' AS feed", "id", "seen IS NOT NULL AS seen_early", "n_authors"),
             "n_references" if "n_references" in papers.columns else "0L AS n_references",
         )
 
-    return reduce(DataFrame.union, side_by_side(spark, [partial(run, feed) for feed in FEEDS]))
+    update_corpus(spark, folder, *side_by_side(spark, [partial(server, feed) for feed in FEEDS]))
+    return reduce(DataFrame.union, map(papers_of, FEEDS))
 
 
 def _lower_median(page_ids: DataFrame) -> int | None:
@@ -253,6 +258,81 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, rows)
 
 
+def ship_corpus_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a copy of the corpus holds more or less often once a day's changes have been shipped to it.
+
+    Those are the e-print feed's revisions, then the `refresh` requests, then the `delete` requests.
+    """
+    old, new, copy = (inputs.starting_corpus(spark, data_dir) for _ in range(3))
+
+    def change_eprints() -> None:
+        load.merge_revisions(spark, inputs.pages(spark, data_dir, ARXIV.name), new.folder, ARXIV)
+
+    def change_catalogue() -> None:
+        refreshed, deleted = (inputs.requested_ids(spark, data_dir, kind) for kind in ("refresh", "delete"))
+        records.refresh_papers(spark, new.folder, inputs.record_source(spark, data_dir), refreshed)
+        records.delete_papers(spark, new.folder, deleted)
+
+    side_by_side(spark, [change_eprints, change_catalogue])
+    change_set = new_folder(spark, "changes")
+    shipping.compare_corpora(spark, old.folder, new.folder, change_set)
+    shipping.apply_changes(spark, change_set, copy.folder)
+    updated = Corpus(spark, copy.folder)
+
+    def changed(table: str) -> DataFrame:
+        values = f"array({', '.join(CORPUS_COLUMNS[table])}) AS row_values"
+        rows = differing_rows(old.table(table), updated.table(table), OWNER[table])
+        return rows.selectExpr(f"'{table}' AS table_name", values, "n_before", "n_after")
+
+    return reduce(DataFrame.union, side_by_side(spark, [partial(changed, table) for table in OWNER]))
+
+
+MERGED_PAPERS_SQL = """
+WITH RECURSIVE entries AS (
+    SELECT 'arxiv' AS source, id, id AS eprint, doi FROM arxiv_papers
+    UNION ALL SELECT 'inspire', id, regexp_replace(arxiv_id, '^arXiv:', ''), doi FROM inspire_papers
+), marks AS (
+    SELECT source, id, 'eprint ' || eprint AS mark FROM entries WHERE eprint <> ''
+    UNION ALL
+    SELECT source, id, translate(doi, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    FROM entries WHERE starts_with(doi, '10.')
+), reached(paper, mark) AS (
+    SELECT id, mark FROM marks WHERE source = 'inspire'
+    UNION
+    SELECT paper, other.mark FROM reached JOIN marks one USING (mark) JOIN marks other USING (source, id)
+), works AS (
+    SELECT p.id, coalesce(min(m.id), p.id) AS merged_into
+    FROM inspire_papers p LEFT JOIN reached ON paper = p.id
+    LEFT JOIN marks m ON m.mark = reached.mark AND m.source = 'inspire' GROUP BY p.id
+), led AS (
+    SELECT coalesce(citing.merged_into, r.id) AS citing_id, coalesce(cited.merged_into, r.ref_id) AS cited_id,
+           citing_id = r.id AND cited_id IS NOT DISTINCT FROM r.ref_id AS untouched
+    FROM inspire_references r LEFT JOIN works citing ON citing.id = r.id LEFT JOIN works cited ON cited.id = r.ref_id
+), remaining AS (
+    SELECT citing_id, cited_id FROM led WHERE untouched
+    UNION ALL (
+        SELECT citing_id, cited_id FROM led WHERE citing_id IS DISTINCT FROM cited_id
+        EXCEPT SELECT citing_id, cited_id FROM led WHERE untouched
+    )
+)
+SELECT id, merged_into,
+       (SELECT count(*) FROM inspire_authors WHERE paper_id = id AND id = merged_into) AS n_authors,
+       (SELECT count(*) FROM remaining WHERE citing_id = id) AS n_outgoing,
+       (SELECT count(*) FROM remaining WHERE cited_id = id) AS n_incoming
+FROM works
+"""
+
+
+def merge_duplicate_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paper that each catalogue paper is merged into, and the rows that carry its id afterwards."""
+    before = inputs.starting_corpus(spark, data_dir)
+    merged = duplicates.merge_duplicates(spark, before.folder)
+    usage = id_usage(*map(Corpus(spark, before.folder).table, PAPER_COLUMN["inspire"]))
+    papers = before.table("inspire_papers").select("id").join(merged, "id", "left").join(usage, "id", "left")
+    counts = (f"coalesce({name}, 0) AS {name}" for name in ("n_authors", "n_outgoing", "n_incoming"))
+    return papers.selectExpr("id", "coalesce(merged_into, id) AS merged_into", *counts)
+
+
 def sync_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each e-print's catalogue entries and PDF after harvesting both feeds and publishing the pending chunks."""
     feeds = inputs.page_source(spark, data_dir)

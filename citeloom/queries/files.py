@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.functions.filenames import DEFAULT_CATEGORY, inside_path
-from citeloom.functions.text import drop_prefix
 from citeloom.operators import files, listings
-from citeloom.plans import bundles, mirror, pdfs, reports, store
+from citeloom.plans import backfill, bundles, mirror, pdfs, reports, store
 from citeloom.queries import inputs
 from citeloom.runtime.scratch import materialize, new_folder
 from citeloom.runtime.skew import widen
-from citeloom.sources.folders import write_files
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.tables import read_table
 
@@ -168,15 +166,25 @@ def _archived_files(spark: SparkSession, destination: str) -> DataFrame:
 
 def mirror_pdf_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all monthly archives after one run from a store of the source archives to the bundles."""
-    source, destination = mirror.SourceStore(new_folder(spark, "source"), "s3://"), new_folder(spark, "bundles")
-    archives = read_table(spark, data_dir, "pdf_chunks").dropna().withColumnRenamed("tar_bytes", "file_bytes")
-    write_files(archives.withColumn("file_path", drop_prefix("chunk_url", source.url_prefix)), source.folder)
+    source, destination = inputs.source_store(spark, data_dir), new_folder(spark, "bundles")
     ledger = f"{inputs.destination_with_ledger(spark, data_dir)}/ledger"
     working = inputs.working_folder(spark, data_dir)
     mirror.mirror_months(spark, source, read_table(spark, data_dir, "arxiv_papers"), ledger, working, destination)
     return _archived_files(spark, destination)
 
 
+def backfill_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a search of the finished chunks of its month makes of each e-print without a published PDF."""
+    return backfill.backfill_pdfs(
+        spark,
+        inputs.starting_corpus(spark, data_dir).folder,
+        inputs.listing(spark, data_dir, "own"),
+        f"{inputs.destination_with_ledger(spark, data_dir)}/ledger",
+        inputs.source_store(spark, data_dir).chunks,
+        new_folder(spark, "recovered"),
+    ).papers
+
+
 def pdf_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each published or bundled file of the own store still has its recorded size and checksum."""
     recorded = read_table(spark, data_dir, "pdf_checksums")
@@ -188,6 +196,12 @@ def extract_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.extract_texts(spark, inputs.own_store(spark, data_dir), new_folder(spark, "texts"))
 
 
+def mine_pdf_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The e-prints that each e-print's stored PDFs mention, and whether the citation catalogue knows that."""
+    corpus, destination = inputs.starting_corpus(spark, data_dir), new_folder(spark, "mined")
+    return store.mine_citations(spark, inputs.own_store(spark, data_dir), corpus.folder, destination)
+
+
 MONTH_OUTCOMES_SQL = rf"""
 WITH {_MONTH_FILES_SQL}, months AS (
     SELECT DISTINCT regexp_extract(chunk_url, 'arXiv_pdf_([0-9]+)_[0-9]+\.tar$', 1) AS month FROM chunk_ledger

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.functions.text import sql_literal
+from citeloom.functions.text import drop_prefix, sql_literal
 from citeloom.operators.citations import stored_citations
 from citeloom.operators.oai import delivered
+from citeloom.plans.mirror import SourceStore
 from citeloom.runtime.scratch import materialize, new_folder
 from citeloom.sources.chunks import ChunkTable
 from citeloom.sources.corpus import Corpus
@@ -91,6 +92,14 @@ def working_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def source_store(spark: SparkSession, data_dir: str) -> SourceStore:
+    """A store with the present archives of `pdf_chunks` as files, each known by its URL."""
+    store = SourceStore(new_folder(spark, "source"), "s3://")
+    archives = read_table(spark, data_dir, "pdf_chunks").dropna().withColumnRenamed("tar_bytes", "file_bytes")
+    write_files(archives.withColumn("file_path", drop_prefix("chunk_url", store.url_prefix)), store.folder)
+    return store
+
+
 def own_store(spark: SparkSession, data_dir: str) -> str:
     """A folder with the present objects of `store_objects` as files."""
     folder = new_folder(spark, "store")

@@ -223,7 +223,8 @@ class _Maker(random.Random):
         }
 
     def pdf(self) -> bytes:
-        shown = [b"(arXiv:1  [hep-th]) Tj", b"(arXiv:2 [gr-qc]) Tj", b"( ) Tj"]
+        cited = " ".join(f"arXiv:{paper}v1" for paper in [*self.eprints, "a-b/1.2", "07041.1", "HEP/1"]).encode()
+        shown = [b"(arXiv:1  [hep-th]) Tj", b"(arXiv:2 [gr-qc] _arXiv:0705.1) Tj T*\n(%b) Tj" % cited, b"( ) Tj"]
         shown += [b"[(a\\(\\351 ) 20 (b)] TJ", b"<208041> Tj"]
 
         def stream(height: int) -> bytes:

@@ -211,7 +211,7 @@ class Shelf:
 
     feed: str
     papers: dict
-    n_authors: Counter
+    authors: dict
     references: dict
     written: set = field(default_factory=set)
 
@@ -219,7 +219,7 @@ class Shelf:
         if record.rejection or record.id in self.papers:
             return False
         self.papers[record.id] = record.paper
-        self.n_authors[record.id] += len(record.authors)
+        self.authors[record.id] += record.authors
         self.references[record.id] += record.references
         self.written.add(record.id)
         return True
@@ -231,11 +231,20 @@ class Shelf:
 
     def remove(self, paper, even_unstored=False) -> None:
         if paper in self.papers or even_unstored:
-            for table in (self.papers, self.n_authors, self.references):
+            for table in (self.papers, self.authors, self.references):
                 table.pop(paper, None)
 
     def counts(self, paper) -> tuple:
-        return (self.n_authors[paper], len(self.references[paper]))[: 1 if self.feed == "arxiv" else 2]
+        return (len(self.authors[paper]), len(self.references[paper]))[: 1 if self.feed == "arxiv" else 2]
+
+    def rows(self) -> Counter:
+        """How often each table holds each row."""
+        tables = {
+            "papers": self.papers.values(),
+            "authors": [(*author, paper) for paper, authors in self.authors.items() for author in authors],
+            "references": [(paper, target) for paper, targets in self.references.items() for target in targets],
+        }
+        return Counter((f"{self.feed}_{kind}", row) for kind, rows in tables.items() for row in rows)
 
     def overview(self) -> list[tuple]:
         return [(*row, *self.counts(paper), paper in self.written) for paper, row in self.papers.items()]
@@ -250,8 +259,8 @@ class _Tables:
 
     def _shelf(self, feed) -> Shelf:
         papers = {row[0]: row for row in self._rows(f"{feed}_papers")}
-        n_authors = Counter(row[-1] for row in self._rows(f"{feed}_authors"))
-        return Shelf(feed, papers, n_authors, grouped(self._rows("inspire_references") if feed == "inspire" else []))
+        authors = grouped((row[-1], row[:-1]) for row in self._rows(f"{feed}_authors"))
+        return Shelf(feed, papers, authors, grouped(self._rows("inspire_references") if feed == "inspire" else []))
 
     def _asked(self, kind) -> set:
         return {row[2] for row in self._rows("paper_requests") if row[1] == kind} - {None}
@@ -473,7 +482,7 @@ class _Feeds(_Tables):
             yield *path, len(per_record), len(values), values.count(None), n_distinct, max(per_record.values())
 
     def top_cited_from_pages(self):
-        shelf = Shelf("inspire", {}, Counter(), grouped([])).offer_all(self._records("inspire"))
+        shelf = Shelf("inspire", {}, grouped([]), grouped([])).offer_all(self._records("inspire"))
         cited = Counter(target for targets in shelf.references.values() for target in set(targets))
         top = sorted(shelf.papers, key=lambda paper: (-cited[paper], paper))[:10]
         return [(place, paper, shelf.papers[paper][3], cited[paper]) for place, paper in enumerate(top, 1)]
@@ -544,14 +553,14 @@ class _Changes(_Feeds):
         for feed, start in EARLIEST.items():
             resumed = [row["page_id"] for row in self._log if row["feed"] == feed and row["sent_token"] is not None]
             walks = [[answer for answer, *_ in self._walk(rows)] for rows in self._due(feed, start)]
-            shelf, early = Shelf(feed, {}, Counter(), defaultdict(list)), []
+            shelf, early = Shelf(feed, {}, grouped([]), grouped([])), []
             for answers in walks if resumed else ():
                 stall = resumed[(len(resumed) - 1) // 2]
                 early += takewhile(lambda answer: answer["page_id"] is None or answer["page_id"] < stall, answers)
             seen = set(shelf.offer_all(record for answer in early for record in answer["records"]).papers)
             shelf.offer_all(record for answers in walks for answer in answers for record in answer["records"])
             for paper in shelf.papers:
-                yield feed, paper, paper in seen, shelf.n_authors[paper], len(shelf.references[paper])
+                yield feed, paper, paper in seen, len(shelf.authors[paper]), len(shelf.references[paper])
 
     def set_aside_records(self):
         for row in self._log:
@@ -631,7 +640,7 @@ class _Changes(_Feeds):
                 (paper, wave, shelf.papers[paper][3], shelf.papers[paper][6], shelf.counts(paper)[1]) for paper in added
             )
 
-    def _merged(self, feed):
+    def _revised(self, feed) -> Shelf:
         shelf = self._shelf(feed)
         stored = {paper: row[DATESTAMP_AT[feed]] or "" for paper, row in shelf.papers.items()}
         for paper, versions in grouped((r.header_id if r.deleted else r.id, r) for r in self._records(feed)).items():
@@ -639,6 +648,10 @@ class _Changes(_Feeds):
             if (newest.head("datestamp") or "") >= stored.get(paper, ""):
                 shelf.remove(paper, even_unstored=True)
                 shelf.offer(newest)
+        return shelf
+
+    def _merged(self, feed):
+        shelf, stored = self._revised(feed), self._shelf(feed).papers
         return [
             (*row, "kept" if not added else "updated" if row[0] in stored else "inserted")
             for *row, added in shelf.overview()
@@ -650,6 +663,14 @@ class _Changes(_Feeds):
     def upsert_inspire_revisions(self):
         return self._merged("inspire")
 
+    def ship_corpus_changes(self):
+        catalogue = self._refreshed(self._shelf("inspire"), self._asked("refresh"))
+        for paper in self._asked("delete"):
+            catalogue.remove(paper)
+        old = self._shelf("arxiv").rows() + self._shelf("inspire").rows()
+        new = self._revised("arxiv").rows() + catalogue.rows()
+        return [(*row, old[row], new[row]) for row in old | new if old[row] != new[row]]
+
     def compact_corpus(self):
         deleted = self._asked("delete") & set(self._shelf("inspire").papers)
         for table in ("arxiv_papers", "arxiv_authors", "inspire_papers", "inspire_authors", "inspire_references"):
@@ -733,6 +754,22 @@ class _Files(_Changes):
             if (named := re.fullmatch(r"([0-9]+)/[^./][^/]*\.pdf", path)) and named[1] in months:
                 yield f"{named[1]}.tbz", path, *measured
 
+    def backfill_pdfs(self):
+        own = [line for _, store, line in self._rows("store_listing") if store == "own"]
+        finished = sorted({url for _, url in self._rows("chunk_ledger")})
+        for paper in self._shelf("arxiv").papers:
+            name = paper.replace("/", "") + ".pdf"
+            if any(line.endswith(f"/pdfs/{name}") for line in own):
+                continue
+            month = first(re.findall("[0-9]{4}", name))
+            chunks = [url for url in finished if month and re.search(rf"arXiv_pdf_{month}_[0-9]+\.tar\Z", url)]
+            members = [(url, *member) for url in chunks for member in self._archives.get(url, [])]
+            if issues := [(url, *digest(content)) for url, _, path, content in members if path.split("/")[-1] == name]:
+                yield paper, name, "recovered", *issues[-1]
+            else:
+                outcome = "unreadable" if set(chunks) - set(self._archives) else "not_found" if chunks else "no_chunk"
+                yield paper, name, outcome, None, None, None
+
     @cached_property
     def _store(self) -> tuple[dict, set]:
         """The contents of the files by object and member, and the unreadable bundles."""
@@ -770,6 +807,21 @@ class _Files(_Changes):
                 text = "\n".join(lines) if pages else None
                 yield path, member, len(pages) or None, text, bool(re.search(r"(?a)\bhep-th\b", stamp))
 
+    def mine_pdf_citations(self):
+        owners = grouped((paper.replace("/", "") + ".pdf", paper) for paper in self._shelf("arxiv").papers)
+        entries = grouped((bare(row[1]), row[0]) for row in self._rows("inspire_papers"))
+        references = set(self._rows("inspire_references"))
+        citations = {
+            (paper, cited)
+            for path, member, _, text, _ in self.extract_pdf_text()
+            for paper in owners[(member or path).split("/")[-1]]
+            for cited in re.findall(r"(?a)\barXiv:(\d{4}\.\d+|[a-z-]+/\d+)", text or "")
+            if cited != paper
+        }
+        for paper, cited in citations:
+            pairs = {(one, other) for one in entries[paper] for other in entries[cited]}
+            yield paper, cited, "known" if pairs & references else "new" if pairs else "unlinked"
+
     def sync_corpus(self):
         eprints = self._harvested("arxiv")
         named = Counter(bare(row[1]) for row in self._harvested("inspire").papers.values())

@@ -24,6 +24,7 @@ SQL = {
     catalog.lookup_papers: catalog.LOOKUP_PAPERS_SQL,
     catalog.paper_authors: catalog.PAPER_AUTHORS_SQL,
     catalog.papers_by_author: catalog.PAPERS_BY_AUTHOR_SQL,
+    catalog.search_papers: catalog.BEST_HITS_SQL,
     catalog.unified_catalog: catalog.UNIFIED_CATALOG_SQL,
     citations.citation_counts: citations.CITATION_COUNTS_SQL,
     citations.citation_history: citations.CITATION_HISTORY_SQL,
@@ -34,6 +35,7 @@ SQL = {
     citations.top_cited_per_year: citations.TOP_CITED_PER_YEAR_SQL,
     corpus.create_corpus: corpus.COLUMN_PROFILE_SQL,
     corpus.delete_papers: corpus.ID_USAGE_AFTER_DELETION_SQL,
+    corpus.merge_duplicate_papers: corpus.MERGED_PAPERS_SQL,
     corpus.snapshot_restore: corpus.ALL_ROWS_SQL,
     feeds.fetch_records: feeds.FETCHED_RECORDS_SQL,
     feeds.high_watermark: feeds.START_DAYS_SQL,
