@@ -32,6 +32,19 @@ def over_texts(work: Callable[[pa.StringArray], pa.Array], result_type: str, tex
     return in_slices(text)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows that are sorted by a `key` with bounded groups, in batches that cut no group, and where each starts."""
+    held = None
+    for batch in batches:
+        batch = batch if held is None else pa.concat_batches([held, batch])
+        starts = run_starts(batch[key].dictionary_encode().indices.to_numpy())
+        if len(starts) > 1:
+            yield batch[: starts[-1]], starts[:-1]
+        held = batch[starts[-1] :]
+    if held is not None:
+        yield held, np.zeros(1, np.int64)
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which any of the keys differs from the position before."""
     starts = np.arange(len(keys[0])) == 0
@@ -61,6 +74,12 @@ def from_raw_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, *map(pa.py_buffer, (offsets.astype(np.int32), data))])
 
 
+def translated(texts: pa.StringArray, table: bytes) -> pa.StringArray:
+    """The texts with each byte replaced by the one at its place in a table."""
+    data, offsets = raw_bytes(texts)
+    return from_raw_bytes(np.frombuffer(data.tobytes().translate(table), np.uint8), offsets, pa.string())
+
+
 class Words(NamedTuple):
     """The words of several texts in a row: each one's number in `vocabulary`, its text and its place in that."""
 
