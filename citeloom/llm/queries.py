@@ -8,7 +8,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm import licenses, lines, mixing, neighbours, packing, quality, simhash, substrings, warc
+from citeloom.llm import (
+    divergence,
+    licenses,
+    lines,
+    minhash,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    spelling,
+    substrings,
+    warc,
+)
 from citeloom.llm.documents import words
 from citeloom.llm.tokens import read_tokenizer
 from citeloom.runtime.scratch import new_folder
@@ -16,6 +29,9 @@ from citeloom.sources.tables import table_path
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 QUERY_ID_STEP = 50
+NEAR_COPY_SIMILARITY = 0.85
+
+_LOWER_TEXT_SQL = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -133,3 +149,76 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_texts(spark, data_dir), read_tokenizer()).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents
+), uses AS (
+    SELECT * EXCLUDE (text), unnest(regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30
+), groups AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, n,
+           1000000000::HUGEINT * (coalesce(n, 0) + 5) // sum(coalesce(n, 0) + 5) OVER own AS p,
+           1000000000::HUGEINT * (lang_n + 5) // sum(lang_n + 5) OVER own AS q
+    FROM groups JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+), differences AS (
+    SELECT lang, a.source, b.source AS item, abs(a.p - b.p) AS f FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL SELECT lang, a.source, b.source, 0 FROM groups a JOIN groups b USING (lang)
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, sum(f)::BIGINT AS value
+    FROM differences WHERE source <> item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of each other source of its language, and its 50 telling terms."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of those that share 85 % of their 5-word shingles, and whether it is the one kept."""
+    return minhash.near_copy_groups(_texts(spark, data_dir), minhash.Join(threshold=NEAR_COPY_SIMILARITY))
+
+
+# The groups of a table `words` with a row for each occurrence of a `word`.
+VARIANTS_OF_WORDS_SQL = """
+WITH RECURSIVE counts AS (
+    SELECT word, count(*) AS n FROM words WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), shortened AS (
+    SELECT word, place, word[:place] || word[place + 2:] AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM counts)
+), near AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened
+), formed AS (
+    SELECT own.word, own.n, count(theirs.n) AS n_near, IF(max(theirs.n) >= 2 * own.n, max(theirs.n), NULL) AS form_n,
+           IF(form_n IS NULL, NULL, first(theirs.word ORDER BY theirs.n DESC, theirs.word)) AS form
+    FROM counts own LEFT JOIN near USING (word) LEFT JOIN counts theirs ON theirs.word = other GROUP BY own.word, own.n
+), paths(word, root, form) AS (
+    SELECT word, word, form FROM formed
+    UNION ALL SELECT paths.word, formed.word, formed.form FROM paths JOIN formed ON formed.word = paths.form
+)
+SELECT word, formed.form, root, n, n_near, form_n FROM formed JOIN paths USING (word) WHERE paths.form IS NULL
+"""
+
+WORD_VARIANTS_SQL = rf"""
+WITH words AS (SELECT unnest(regexp_extract_all({_LOWER_TEXT_SQL}, '[a-z\x{{C0}}-\x{{FF}}]+')) AS word FROM documents)
+SELECT * FROM ({VARIANTS_OF_WORDS_SQL})
+"""
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's more frequent form one edit away, and the root that such forms lead to."""
+    return spelling.spelling_variants(_texts(spark, data_dir))

@@ -10,6 +10,8 @@ SQL = {
     queries.archived_pages: queries.ARCHIVED_PAGES_SQL,
     queries.repeated_lines: queries.REPEATED_LINES_SQL,
     queries.repeated_passages: queries.REPEATED_PASSAGES_SQL,
+    queries.source_divergence: queries.SOURCE_DIVERGENCE_SQL,
+    queries.word_variants: queries.WORD_VARIANTS_SQL,
 }
 
 
