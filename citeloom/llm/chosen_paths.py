@@ -3,11 +3,15 @@
 Each node chooses on average 1 / threshold of the token positions, and a set goes to one child for its
 token at each. Two sets at the threshold then share, in expectation, one node on every level, while less
 similar ones soon part. A node stops branching when it is small, or when it is *dense*: its sets are so
-alike on average that branching would only multiply them. All trees grow a level at a time, as rows.
+alike on average that branching would only multiply them.
+
+Spark grows the top of all trees a level at a time, as rows, until a node fits into a task. The task grows
+what is below, and repeats that as often as its depth demands. So only the sets of a deep node pay for it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from math import ceil, comb, floor
 from typing import NamedTuple
 
@@ -15,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.llm.arrays import run_starts
 from citeloom.llm.shingles import N_TOKENS, TOKEN_BYTES
 from citeloom.runtime.scratch import materialize, materialize_measuring
 from citeloom.runtime.skew import spread_join
@@ -23,7 +28,10 @@ from citeloom.runtime.skew import spread_join
 DENSE_SHARE = 0.9
 DENSITY_TOKENS = 32
 
-_MEMBER = ("tree", "node", "set", "load", "sketch")
+# The subtrees that a task grows below a node together lose no more pairs than so many levels of one tree.
+LEVELS_IN_TASK = 1
+
+_MEMBER = ("node", "set", "sketch")
 
 
 @dataclass(frozen=True)
@@ -33,20 +41,18 @@ class Recall:
     threshold: float
     target: float
 
-    @property
+    @cached_property
     def min_agreeing(self) -> int:
         """Pairs that agree in fewer tokens are not confirmed. That spends up to half of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreeing_chances()), (1 - self.target) / 2, "right"))
 
     def of_trees(self, depths: list[int]) -> float:
         """The chance that such a pair shares a node at the bottom of any of some trees, and is confirmed."""
-        agreeing, branching = np.arange(N_TOKENS + 1) / N_TOKENS, 1 / self.threshold
-        missed = [np.zeros(N_TOKENS + 1)]
-        for _ in range(max(depths, default=0)):
-            by_one_child = 1 - agreeing * (1 - missed[-1])
-            missed.append(by_one_child ** floor(branching) * (1 - branching % 1 * (1 - by_one_child)))
-        found = self._agreeing_chances() * (1 - np.prod([missed[depth] for depth in depths], axis=0))
-        return float(found[self.min_agreeing :].sum())
+        return float((self._agreeing_chances()[self.min_agreeing :] * (1 - self._missed(depths))).sum())
+
+    def as_good_as(self, depths: list[int], depth: int) -> bool:
+        """Whether some trees together miss no pair more often than one tree of a `depth` does."""
+        return bool((self._missed(depths) <= self._missed([depth])).all())
 
     def trees_lacking(self, depths: list[int], depth: int) -> int:
         """How many more trees of a depth it takes to reach the target."""
@@ -55,6 +61,15 @@ class Recall:
             n_trees += 1
         return n_trees
 
+    def _missed(self, depths: list[int]) -> np.ndarray:
+        """The chance that all of some trees miss a pair, for each number of agreeing tokens from the least on."""
+        agreeing, branching = np.arange(self.min_agreeing, N_TOKENS + 1) / N_TOKENS, 1 / self.threshold
+        missed = [np.zeros(len(agreeing))]
+        for _ in range(max(depths, default=0)):
+            by_one_child = 1 - agreeing * (1 - missed[-1])
+            missed.append(by_one_child ** floor(branching) * (1 - branching % 1 * (1 - by_one_child)))
+        return np.prod([missed[depth] for depth in depths], axis=0)
+
     def _agreeing_chances(self) -> np.ndarray:
         """The chance of each number of tokens in which such a pair agrees."""
         chance = self.threshold
@@ -62,39 +77,74 @@ class Recall:
 
 
 class Forest(NamedTuple):
-    """The sets in the `small` nodes and in the `dense` ones, if any: `tree`, `node`, `set`, `load` and `sketch`."""
+    """The `node`, `set` and `sketch` of the nodes that are `fitting` for a task, and of larger `dense` ones, if any."""
 
-    small: DataFrame
+    fitting: DataFrame
     dense: DataFrame | None
 
 
-def grow_forest(sets: DataFrame, recall: Recall, max_load: int, seed: int) -> Forest:
-    """Grow trees over a stored table of `set`, `load`, `tokens` and `sketch` until their depths meet the recall.
+class Leaves(NamedTuple):
+    """Some `rows` of sketches, sorted by their `leaf`, and whether these leaves `are_dense` or else small."""
+
+    rows: np.ndarray
+    leaf: np.ndarray
+    are_dense: bool
+
+
+def grow_forest(sets: DataFrame, recall: Recall, task_sets: int, seed: int) -> Forest:
+    """Grow trees over a stored table of `set`, `tokens` and `sketch` until their depths meet the recall.
 
-    A sketch has one byte of each token. A node is small if its sets' loads add up to at most `max_load`.
+    A sketch has one byte of each token. A node of at most `task_sets` sets is left to `grow_subtrees`.
     """
-    small, dense, depths = [], [], []
-    while n_trees := recall.trees_lacking(depths, max(depths, default=1) + 2):
+    fitting, dense, depths = [], [], []
+    while n_trees := recall.trees_lacking(depths, max(depths, default=1 + LEVELS_IN_TASK)):
         roots = sets.selectExpr("*", f"explode(sequence({len(depths)}, {len(depths) + n_trees - 1})) AS tree")
         members, depth = _first_level(roots.withColumn("node", F.xxhash64("tree", F.lit(seed))), sets, recall), 1
         while True:
             large, found = materialize_measuring(
-                _large_nodes(members, recall.threshold, max_load), n="count(*)", n_dense="count_if(is_dense)"
+                _large_nodes(members, recall.threshold, task_sets), n="count(*)", n_dense="count_if(is_dense)"
             )
             judged = spread_join(members, large, "node", "left")
-            small.append((judged.where("is_dense IS NULL") if found["n"] else members).select(*_MEMBER))
+            fitting.append((judged.where("is_dense IS NULL") if found["n"] else members).select(*_MEMBER))
             dense += [judged.where("is_dense").select(*_MEMBER)] if found["n_dense"] else []
             if found["n"] == found["n_dense"]:
                 break
             members = materialize(_children(judged.where("NOT is_dense"), "sketch", 1, recall).select(*_MEMBER))
             depth += 1
-        depths += [depth] * n_trees
-    return Forest(reduce(DataFrame.union, small), materialize(reduce(DataFrame.union, dense)) if dense else None)
+        depths += [depth + LEVELS_IN_TASK] * n_trees
+    return Forest(reduce(DataFrame.union, fitting), materialize(reduce(DataFrame.union, dense)) if dense else None)
+
+
+def grow_subtrees(sketches: np.ndarray, node: int, recall: Recall, leaf_sets: int) -> Iterator[Leaves]:
+    """Inside a task: the leaves of independent subtrees below a node, whose number decides how they branch."""
+    rng, depths, branching = np.random.default_rng(node % 2**64), [], 1 / recall.threshold
+    while not recall.as_good_as(depths, LEVELS_IN_TASK):
+        growing, deepest = [(np.arange(len(sketches)), 0)], 0
+        while growing:
+            rows, depth = growing.pop()
+            if _is_dense(sketches[rows], recall.threshold):
+                yield Leaves(rows, np.zeros(len(rows), int), True)
+                continue
+            deepest = max(deepest, depth + 1)
+            for position in rng.integers(N_TOKENS, size=floor(branching + rng.random())):
+                in_order = rows[np.argsort(sketches[rows, position], kind="stable")]
+                child = sketches[in_order, position]
+                is_small = np.bincount(child)[child] <= leaf_sets
+                yield Leaves(in_order[is_small], child[is_small], False)
+                large = np.split(in_order[~is_small], run_starts(child[~is_small]))[1:]
+                growing += [(members, depth + 1) for members in large]
+        depths.append(deepest)
+
+
+def _is_dense(sketches: np.ndarray, threshold: float) -> bool:
+    """As `_large_nodes` judges it, but by all tokens."""
+    n, sums = len(sketches), 2.0 * (sketches < 0x80).sum(axis=0) - len(sketches)
+    return np.mean(sums**2) - n >= DENSE_SHARE * threshold * n * (n - 1)
 
 
 def _first_level(roots: DataFrame, sets: DataFrame, recall: Recall) -> DataFrame:
     """Most sets are alone in their first nodes. They drop out before any sketch is attached to a row."""
-    members = _children(roots, "tokens", TOKEN_BYTES, recall).select("tree", "node", "set")
+    members = _children(roots, "tokens", TOKEN_BYTES, recall).select("node", "set")
     shared = spread_join(members, members.groupBy("node").count().where("count > 1"), "node", "left_semi")
     return materialize(shared.join(sets, "set").select(*_MEMBER))
 
@@ -108,8 +158,8 @@ def _children(members: DataFrame, tokens: str, token_bytes: int, recall: Recall)
     return chosen.withColumn("node", F.expr(f"xxhash64(node, nth, {token})"))
 
 
-def _large_nodes(members: DataFrame, threshold: float, max_load: int) -> DataFrame:
-    """Each `node` that is not small, and whether it `is_dense`.
+def _large_nodes(members: DataFrame, threshold: float, task_sets: int) -> DataFrame:
+    """Each `node` that is too large for a task, and whether it `is_dense`.
 
     Give each token a random sign. The product of two sets' signs is then their similarity on average,
     so the mean over all pairs of a node follows from the sums of the signs.
@@ -117,6 +167,6 @@ def _large_nodes(members: DataFrame, threshold: float, max_load: int) -> DataFra
     signs = (f"sum(IF(substr(sketch, {place + 1}, 1) < X'80', 1, -1))" for place in range(DENSITY_TOKENS))
     squares = " + ".join(f"pow({total}, 2)" for total in signs)
     similarity = f"(({squares}) / {DENSITY_TOKENS} - count(*)) / (count(*) * (count(*) - 1D))"
-    large = members.groupBy("node").agg(F.expr("sum(load) AS load")).where(f"load > {max_load}")
+    large = members.groupBy("node").count().where(f"count > {task_sets}")
     inside = spread_join(members, large.select("node"), "node", "left_semi")
     return inside.groupBy("node").agg(F.expr(f"{similarity} >= {DENSE_SHARE * threshold}D AS is_dense"))

@@ -1,14 +1,13 @@
 """Finding near copies by a chosen-path similarity join on sets of word shingles.
 
-Equal sets are joined once. Trees over their minwise tokens bring similar sets into the same node, and
-a small node is a *cell* whose sets are all compared, by their sketches. The sets that plausible pairs
-connect there form a *block*, within which links are confirmed on the full sets. Only blocks and
-spanning links ever become rows, and never the pairs.
-
-Only what connects is asked for, so the work takes two passes. The first compares the small nodes of one
-tree, and each set of a dense node with that node's hubs. This finds most links. The second compares
-all that is left, but no two sets that are connected already. So a huge group of near copies costs about
-as much as its size, and only those of its sets that the first pass left out meet all the others, in tiles.
+Equal sets are joined once. Trees over their minwise tokens bring similar sets into the same leaf. The
+sets of a small leaf are all compared, by their sketches, and those of a dense leaf are all suspects. The
+sets that plausible pairs connect form a *crowd*. Every tree finds much the same crowds, so overlapping
+ones are merged, and links are confirmed on the full sets within each. Pairs never become rows.
+
+Only what connects is asked for, so a crowd too large for one task takes two passes. In the first, each of
+its tiles meets the crowd's hubs, which finds most links. In the second, only the sets left outside the
+main group meet all the others. So a huge group of near copies costs about as much as its size.
 """
 
 from collections.abc import Iterator
@@ -24,40 +23,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm import shingles
-from citeloom.llm.arrays import over_texts, raw_bytes, run_starts, whole_groups
-from citeloom.llm.chosen_paths import Recall, grow_forest
+from citeloom.llm.arrays import over_texts, raw_bytes, whole_groups
+from citeloom.llm.chosen_paths import Leaves, Recall, grow_forest, grow_subtrees
 from citeloom.llm.documents import document_key
 from citeloom.operators.graphs import connected_components, least_connected
 from citeloom.runtime.narrowing import narrowed
 from citeloom.runtime.ordering import top_per_group
 from citeloom.runtime.scratch import materialize, materialize_counting, tidy
 from citeloom.runtime.skew import spread_join, widen
-from citeloom.sources.tables import empty_table
 
-HUBS_PER_NODE = 8
+HUBS_PER_CROWD = 8
 
-_CELL = ("cell", "set", "group", "sketch")
-_BLOCK = "sets array<bigint>, groups array<bigint>"
+# The links of so many sets of a cell are held at once.
+_SETS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
 class Join:
     """Sets of `shingle_words`-word shingles link at a Jaccard similarity of `threshold`.
 
-    A pair exactly at the threshold is found with the chance `recall`, and no false link ever is. A cell
-    holds about `cell_sets` sets at most, and fewer if they would have more than `cell_shingles` shingles.
+    A pair exactly at the threshold is found with the chance `recall`, and no false link ever is. The other
+    settings bound the work: a small leaf has up to `leaf_sets` sets, and a task holds the sketches of up to
+    `task_sets`, or two tiles of full sets. A tile has about `tile_sets` sets or `tile_shingles` shingles at most.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     seed: int = 0
-    cell_sets: int = 512
-    cell_shingles: int = 1 << 21
+    leaf_sets: int = 128
+    task_sets: int = 1 << 15
+    tile_sets: int = 1 << 10
+    tile_shingles: int = 1 << 19
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and 2 <= self.cell_sets <= self.cell_shingles):
-            raise ValueError("Threshold and recall are shares, the recall is below 1, and a cell holds two sets.")
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("Threshold and recall are shares, and the recall is below 1.")
+        if not (1 <= self.leaf_sets <= self.task_sets and 1 <= self.tile_sets <= self.tile_shingles):
+            raise ValueError("A task must have room for a leaf, and a tile for a shingle of each of its sets.")
 
 
 @tidy
@@ -87,8 +90,8 @@ def near_copy_groups(docs: DataFrame, join: Join = Join()) -> DataFrame:
 
 
 def _distinct_sets(rows: DataFrame, join: Join) -> DataFrame:
-    """Each `set` with shingles: a `document` that has it, the `least_id` of all that do, and its `load` on a cell."""
-    load = f"least(greatest(n_shingles, {join.cell_shingles // join.cell_sets}), {join.cell_shingles // 2})"
+    """Each `set` with shingles: a `document` that has it, the `least_id` of all that do, and its `load` on a tile."""
+    load = f"least(greatest(n_shingles, {join.tile_shingles // join.tile_sets}), {join.tile_shingles})"
     one = F.expr(f"first(struct(document, {load} AS load, tokens, sketch)) AS one")
     sets = rows.where("n_shingles > 0").groupBy("digest").agg(one, F.expr("min(document.doc_id) AS least_id"))
     return sets.select(F.monotonically_increasing_id().alias("set"), "digest", "least_id", "one.*")
@@ -97,96 +100,142 @@ def _distinct_sets(rows: DataFrame, join: Join) -> DataFrame:
 @tidy
 def _linked_groups(sets: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
     """Each `set` that has a link, with a `group` shared by all that links connect."""
+    crowds, n_tiled = _crowds(sets, join)
+    full = _full_sets(crowds, texts, join)
+    tiled = crowds.where("n_tiles > 1")
+    cells = _around_hubs(crowds, tiled) if n_tiled else crowds.withColumnRenamed("crowd", "cell")
+    groups = _connected(_confirmed(cells.withColumn("group", F.col("set")), full, join))
+    if not n_tiled:
+        return groups
+    cells = _against_outsiders(_with_groups(tiled, groups), join.tile_shingles)
+    return _connected(_confirmed(cells, full, join).union(groups))
+
+
+@tidy
+def _crowds(sets: DataFrame, join: Join) -> tuple[DataFrame, int]:
+    """Each `set` with its `load` and `document` in each `crowd` of `n_tiles`, and how many lie in crowds of several.
+
+    A crowd is named by the least hash among its sketches. It merges with the least crowd that it overlaps,
+    once only, so that a long chain of crowds does not become one.
+    """
     recall = Recall(join.threshold, join.recall)
-    small, dense = grow_forest(sets, recall, join.cell_shingles, join.seed)
-    groups = empty_table(sets.sparkSession, "set bigint, group bigint")
-    for trees, tiles in (("tree = 0", _around_hubs), ("tree > 0", _against_outsiders)):
-        cells = _with_groups(small.where(trees), groups).withColumnRenamed("node", "cell").select(*_CELL)
-        if dense is not None:
-            cells = cells.union(tiles(_with_groups(dense, groups), join.cell_shingles // 2).select(*_CELL))
-        in_order = cells.repartition("cell").sortWithinPartitions("cell", "set")
-        plausible = in_order.mapInArrow(partial(_blocks, recall.min_agreeing), _BLOCK).distinct()
-        blocks, n_blocks = materialize_counting(plausible.withColumn("block", F.monotonically_increasing_id()))
-        if n_blocks:
-            links = materialize(_confirmed(blocks, sets, texts, join)).union(groups).where("src <> dst")
-            groups = connected_components(links.selectExpr("string(src) AS src", "string(dst) AS dst"))
-            groups = groups.selectExpr("bigint(node) AS set", "bigint(group) AS group")
-    return groups
+    fitting, dense = grow_forest(sets, recall, join.task_sets, join.seed)
+    in_order = fitting.withColumn("name", F.xxhash64("sketch")).repartition("node").sortWithinPartitions("node", "name")
+    found = in_order.mapInArrow(partial(_crowds_in_nodes, recall, join.leaf_sets), "crowd bigint, set bigint")
+    if dense is not None:
+        named = dense.groupBy("node").agg(F.expr("min(xxhash64(sketch)) AS crowd"))
+        found = found.union(spread_join(dense, named, "node").select("crowd", "set"))
+    # A set lies in at most one crowd for each of the few nodes that it reaches.
+    found = found.groupBy("set").agg(F.expr("collect_set(crowd) AS crowds"))
+    found = materialize(found.join(sets.select("set", "load", "document"), "set"))
+    found = found.selectExpr("*", "explode(crowds) AS part")
+    merged = found.groupBy("part").agg(F.expr("min(array_min(crowds)) AS crowd"))
+    members = spread_join(found, merged, "part").select("crowd", "set", "load", "document").distinct()
+    sizes = members.groupBy("crowd").agg(F.expr(f"ceil(sum(load) / {join.tile_shingles}) AS n_tiles"))
+    return materialize_counting(spread_join(members, sizes, "crowd"), "n_tiles > 1")
+
+
+def _full_sets(crowds: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
+    """The `shingles` of each `set` in a crowd. Only these texts are shingled again, and each once."""
+    needed = materialize(crowds.select("set", "document").distinct())
+    texts = narrowed(texts, "xxhash64(document)", needed.select(F.xxhash64("document")))
+    packed = over_texts(partial(shingles.packed_sets, shingle_words=join.shingle_words), "binary")
+    once = top_per_group(spread_join(texts, needed, "document"), "set", "set", 1)
+    return materialize(once.select("set", packed.alias("shingles")), large_values=True)
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
 
 
-def _around_hubs(dense: DataFrame, tile_load: int) -> DataFrame:
-    """Each set once, in a tile of the largest of its nodes, and a node's hubs in all its tiles."""
-    sizes = dense.groupBy("node").agg(F.expr(f"ceil(sum(load) / {tile_load}) AS n_tiles"))
-    sized = spread_join(dense, sizes, "node")
-    own = top_per_group(sized, "set", "n_tiles DESC, node", 1).selectExpr("*", "pmod(xxhash64(set), n_tiles) AS tile")
-    hubs = top_per_group(sized, "node", "xxhash64(sketch), set", HUBS_PER_NODE)
-    tiled = own.union(hubs.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile"))
-    return tiled.withColumn("cell", F.xxhash64("node", "tile"))
+def _connected(links: DataFrame) -> DataFrame:
+    groups = connected_components(links.where("src <> dst").selectExpr("string(src) AS src", "string(dst) AS dst"))
+    return groups.selectExpr("bigint(node) AS set", "bigint(group) AS group")
 
 
-def _against_outsiders(dense: DataFrame, tile_load: int) -> DataFrame:
-    """Cells in which every set outside the main group of its node meets every set of that node.
+def _around_hubs(crowds: DataFrame, tiled: DataFrame) -> DataFrame:
+    """Cells that hold one tile of a crowd and, if it has several, the crowd's hubs."""
+    own = crowds.selectExpr("crowd", "set", "pmod(xxhash64(set), n_tiles) AS tile")
+    hubs = top_per_group(tiled, "crowd", "xxhash64(set), set", HUBS_PER_CROWD)
+    visiting = hubs.selectExpr("crowd", "set", "explode(sequence(0, n_tiles - 1)) AS tile")
+    return own.union(visiting).withColumn("cell", F.xxhash64("crowd", "tile"))
+
+
+def _against_outsiders(tiled: DataFrame, tile_load: int) -> DataFrame:
+    """Cells in which every set outside the main group of its crowd meets every set of that crowd.
 
     The outsiders fill the first tiles, and a cell is one of these together with itself or any later tile.
     """
-    loads = dense.groupBy("node", "group").agg(F.expr("sum(load) AS load"))
-    nodes = loads.groupBy("node").agg(
+    loads = tiled.groupBy("crowd", "group").agg(F.expr("sum(load) AS load"))
+    crowds = loads.groupBy("crowd").agg(
         F.expr("max(struct(load, group)).group AS main_group"),
         F.expr(f"ceil(max(load) / {tile_load}) AS n_inner"),
         F.expr(f"ceil((sum(load) - max(load)) / {tile_load}) AS n_outer"),
     )
     tile = "IF(group = main_group, n_outer + pmod(xxhash64(set), n_inner), pmod(xxhash64(set), n_outer)) AS tile"
     others = "explode(sequence(0, n_outer + IF(group = main_group, 0, n_inner) - 1)) AS other"
-    met = spread_join(dense, nodes.where("n_outer > 0"), "node").selectExpr("*", tile, others)
-    return met.withColumn("cell", F.expr("xxhash64(node, least(tile, other), greatest(tile, other))"))
+    met = spread_join(tiled, crowds.where("n_outer > 0"), "crowd").selectExpr("*", tile, others)
+    return met.withColumn("cell", F.expr("xxhash64(crowd, least(tile, other), greatest(tile, other))"))
 
 
-def _confirmed(blocks: DataFrame, sets: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
-    """Links `src`, `dst` that connect the groups of each block as its full sets do. Only their texts are shingled."""
-    members = blocks.selectExpr("block", "inline(arrays_zip(sets, groups)) AS (set, group)")
-    needed = materialize(sets.join(members.select("set").distinct(), "set").select("set", "document"))
-    texts = narrowed(texts, "xxhash64(document)", needed.select(F.xxhash64("document")))
-    packed = over_texts(partial(shingles.packed_sets, shingle_words=join.shingle_words), "binary")
-    full = top_per_group(spread_join(texts, needed, "document"), "set", "set", 1).select("set", packed.alias("shingles"))
-    in_order = spread_join(members, full, "set").repartition("block").sortWithinPartitions("block")
+def _confirmed(cells: DataFrame, full: DataFrame, join: Join) -> DataFrame:
+    """Links `src`, `dst` that connect the groups of each `cell` as its full sets do."""
+    filled = spread_join(cells.select("cell", "set", "group"), full, "set").drop("set")
+    in_order = filled.repartition("cell").sortWithinPartitions("cell")
     threshold = Fraction(join.threshold).limit_denominator()
-    return in_order.mapInArrow(partial(_links, threshold), "src bigint, dst bigint").distinct()
-
-
-def _blocks(min_agreeing: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the sketches of all sets of different groups in each cell, those a given number of rows apart at once."""
-    for cells, _ in whole_groups(batches, "cell"):
-        cell, group = cells["cell"].to_numpy(), cells["group"].to_numpy()
-        sketches = raw_bytes(cells["sketch"])[0].reshape(len(cells), -1)
-        rows, pairs = np.arange(len(cells)), []
-        for apart in count(1):
-            rows = rows[rows + apart < len(cells)]
-            rows = rows[cell[rows] == cell[rows + apart]]
-            one = rows[group[rows] != group[rows + apart]]
-            one = one[(sketches[one] == sketches[one + apart]).sum(axis=1, dtype=np.uint8) >= min_agreeing]
-            pairs.append(np.stack([one, one + apart]).astype(np.int32))
-            if not len(rows):
-                break
-        block = least_connected(len(cells), *np.hstack(pairs))
-        members = np.flatnonzero(np.bincount(block)[block] > 1)
-        members = members[np.argsort(block[members], kind="stable")]
-        offsets = np.append(run_starts(block[members]), len(members)).astype(np.int32)
-        sets, groups = (pa.ListArray.from_arrays(offsets, cells[name].take(members)) for name in ("set", "group"))
-        yield pa.record_batch({"sets": sets, "groups": groups})
+    return materialize(in_order.mapInArrow(partial(_links, threshold), "src bigint, dst bigint").distinct())
+
+
+def _crowds_in_nodes(recall: Recall, leaf_sets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for nodes, starts in whole_groups(batches, "node"):
+        node, sizes = nodes["node"].to_numpy(), np.diff(starts, append=len(nodes))
+        sketches = raw_bytes(nodes["sketch"])[0].reshape(len(nodes), -1)
+        small = np.flatnonzero(sizes.repeat(sizes) <= leaf_sets)
+        root = _joined(np.arange(len(nodes)), sketches, Leaves(small, node[small], False), recall.min_agreeing)
+        for first, size in zip(starts[sizes > leaf_sets], sizes[sizes > leaf_sets]):
+            own, own_root = sketches[first : first + size], np.arange(size)
+            for leaves in grow_subtrees(own, int(node[first]), recall, leaf_sets):
+                own_root = _joined(own_root, own, leaves, recall.min_agreeing)
+            root[first : first + size] = first + own_root
+        members = np.flatnonzero(np.bincount(root)[root] > 1)
+        yield pa.record_batch({"crowd": nodes["name"].take(root[members]), "set": nodes["set"].take(members)})
+
+
+def _joined(root: np.ndarray, sketches: np.ndarray, leaves: Leaves, min_agreeing: int) -> np.ndarray:
+    """Each row's `root` once the plausible pairs of some leaves connect too. Rows equally far apart go at once."""
+    rows, leaf, are_dense = leaves
+    if are_dense:
+        return _with_links(root, rows[:-1], rows[1:])
+    places, pairs = np.arange(len(rows)), []
+    for apart in count(1):
+        places = places[places + apart < len(rows)]
+        places = places[leaf[places] == leaf[places + apart]]
+        pair = rows[[places, places + apart]]
+        pair = pair[:, root[pair[0]] != root[pair[1]]]
+        pairs.append(pair[:, (sketches[pair[0]] == sketches[pair[1]]).sum(axis=1, dtype=np.uint8) >= min_agreeing])
+        if not len(places):
+            return _with_links(root, *np.hstack(pairs))
+
+
+def _with_links(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return least_connected(len(root), root[one], root[other])[root] if len(one) else root
 
 
 def _links(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for blocks, starts in whole_groups(batches, "block"):
-        group, sizes = blocks["group"].to_numpy(), pc.binary_length(blocks["shingles"]).to_numpy() // 8
-        roots = []
-        for first, end in pairwise([*starts, len(blocks)]):
-            shared = shingles.intersections(blocks["shingles"][first:end])
-            union = sizes[first:end, None] + sizes[first:end] - shared
-            linked = np.nonzero(threshold.denominator * shared >= threshold.numerator * union)
-            roots.append(first + least_connected(end - first, *linked))
+    for cells, starts in whole_groups(batches, "cell"):
+        bounds, group = pairwise([*starts, len(cells)]), cells["group"].to_numpy()
+        roots = [first + _roots(cells["shingles"][first:end], threshold) for first, end in bounds]
         reached = group[np.concatenate(roots)]
         yield pa.record_batch({"src": reached[reached != group], "dst": group[reached != group]})
+
+
+def _roots(sets: pa.BinaryArray, threshold: Fraction) -> np.ndarray:
+    """For each of some packed sets, the first that links among them lead to."""
+    sizes, root = pc.binary_length(sets).to_numpy().astype(np.int64) // 8, np.arange(len(sets))
+    intersections = shingles.intersections(sets)
+    for first in range(0, len(sets), _SETS_AT_ONCE):
+        shared = intersections[first : first + _SETS_AT_ONCE].astype(np.int64)
+        union = sizes[first : first + _SETS_AT_ONCE, None] + sizes - shared
+        one, other = np.nonzero(np.triu(threshold.denominator * shared >= threshold.numerator * union, first + 1))
+        root = _with_links(root, first + one, other)
+    return root

@@ -21,7 +21,10 @@ PROFILE = "struct<n_shingles: bigint, digest: binary, tokens: binary, sketch: bi
 
 # Bounds on the cells of the working matrices.
 _SHINGLES_AT_ONCE = 1024
-_CELLS_AT_ONCE = 1 << 23
+_CELLS_AT_ONCE = 1 << 22
+
+# The pairs among up to so many holders of a shingle are counted one by one, and the others by a matrix product.
+_FEW_HOLDERS = 24
 
 # The golden ratio as an odd multiplier, which spreads bits well.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -67,20 +70,28 @@ def profiles(texts: pa.StringArray, shingle_words: int, seed: int) -> pa.StructA
 
 
 def intersections(sets: pa.BinaryArray) -> np.ndarray:
-    """For all pairs of different packed sets, the number of shingles that they share."""
+    """A matrix that holds, above its diagonal, the number of shingles that each two packed sets share."""
     data, offsets = raw_bytes(sets)
-    shingles, owner = data.copy().view(np.uint64), np.repeat(np.arange(len(sets)), np.diff(offsets) // 8)
-    _, column, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    # A shingle that one set has, or all, needs no column of the product.
-    is_telling = (n_holders > 1) & (n_holders < len(sets))
-    shared = np.full((len(sets), len(sets)), np.count_nonzero(n_holders == len(sets)))
-    owner, column = owner[is_telling[column]], (np.cumsum(is_telling) - 1)[column[is_telling[column]]]
-    n_columns, width = np.count_nonzero(is_telling), _CELLS_AT_ONCE // len(sets)
+    shingles, n_sets = data.copy().view(np.uint64), len(sets)
+    order = np.argsort(shingles, kind="stable")
+    owner = np.repeat(np.arange(n_sets, dtype=np.int32), np.diff(offsets) // 8)[order]
+    n_holders = np.diff(run_starts(shingles[order]), append=len(order))
+    shared = np.full((n_sets, n_sets), np.count_nonzero(n_holders == n_sets), np.int32)
+
+    is_rare = n_holders <= min(_FEW_HOLDERS, n_sets - 1)
+    holding, ends = np.flatnonzero(is_rare.repeat(n_holders)), np.cumsum(n_holders).repeat(n_holders)
+    for apart in range(1, n_holders[is_rare].max(initial=0)):
+        holding = holding[holding + apart < ends[holding]]
+        np.add.at(shared.ravel(), owner[holding] * n_sets + owner[holding + apart], np.int32(1))
+
+    is_common = ~is_rare & (n_holders < n_sets)
+    n_columns, width = np.count_nonzero(is_common), _CELLS_AT_ONCE // n_sets
+    owner, column = owner[is_common.repeat(n_holders)], np.arange(n_columns).repeat(n_holders[is_common])
     for first in range(0, n_columns, width):
-        held = np.zeros((len(sets), min(width, n_columns - first)), np.float32)
-        inside = (first <= column) & (column < first + width)
+        held = np.zeros((n_sets, min(width, n_columns - first)), np.float32)
+        inside = slice(*np.searchsorted(column, [first, first + width]))
         held[owner[inside], column[inside] - first] = 1
-        shared += (held @ held.T).astype(np.int64)
+        shared += (held @ held.T).astype(np.int32)
     return shared
 
 

@@ -2,11 +2,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from citeloom.llm import minhash, queries
 from citeloom.llm.chosen_paths import Recall
 from citeloom.llm.minhash import Join, near_copy_groups
+from citeloom.llm.shingles import intersections
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, sample_rows, words_of
 from tests.support.by_hand import islands
 from tests.support.sessions import assert_same_rows, without_broadcasts
@@ -52,12 +54,13 @@ def test_odd_rows_and_pairs_on_either_side_of_the_threshold(spark):
     assert_same_rows(near_copy_groups(docs, Join(threshold=0.85)), plain_groups(rows))
 
 
-def test_crowded_nodes_lose_no_link_and_a_dense_group_is_not_confirmed_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize("task_sets", [64, 1000])
+def test_crowded_nodes_lose_no_link_and_a_dense_group_is_not_confirmed_pair_by_pair(spark, monkeypatch, task_sets):
     rng, shipped, confirmed = random.Random(14), [], minhash._confirmed
 
-    def counting(blocks, *rest):
-        shipped.append(blocks.selectExpr("sum(size(sets))").first()[0])
-        return confirmed(blocks, *rest)
+    def counting(cells, *rest):
+        shipped.append(cells.count())
+        return confirmed(cells, *rest)
 
     original, passage, chain = fresh(rng, 200), fresh(rng, 40), [fresh(rng, 150)]
     dense = [edited(rng, original, 1) for _ in range(500)]
@@ -72,10 +75,18 @@ def test_crowded_nodes_lose_no_link_and_a_dense_group_is_not_confirmed_pair_by_p
 
     monkeypatch.setattr(minhash, "_confirmed", counting)
     docs = documents(without_broadcasts(spark, adaptive=True), rows)
-    assert_same_rows(near_copy_groups(docs, Join(threshold=0.85, cell_sets=64)), plain_groups(rows))
+    join = Join(threshold=0.85, leaf_sets=8, task_sets=task_sets, tile_sets=32)
+    assert_same_rows(near_copy_groups(docs, join), plain_groups(rows))
     assert sum(shipped) < 20 * len(rows)
 
 
+def test_intersections_count_rare_common_and_universal_shingles():
+    rng = np.random.default_rng(2)
+    held = rng.random((70, 900)) < rng.choice([0.02, 0.3, 0.9, 1], 900)
+    packed = pa.array([np.flatnonzero(row).astype(np.uint64).tobytes() for row in held])
+    assert (np.triu(intersections(packed), 1) == np.triu(held.astype(int) @ held.T, 1)).all()
+
+
 def test_the_stated_recall_is_that_of_simulated_trees():
     rng, recall = np.random.default_rng(1), Recall(0.85, 0.999)
 
