@@ -1,18 +1,20 @@
 """Mixing sources to target weights by taking each document a whole number of times.
 
 A source's target gives all its documents the same expected number of copies. The fraction of it is
-settled by pivotal rounding: two documents trade probability at random, keeping their expected
+settled by pivotal rounding: two partners trade probability at random, keeping their expected
 words, until one of them is taken or left for sure. The other is a residual and trades on. Each node
-of a reduction tree passes on one residual, so a source misses its target by half a document at most.
+of a reduction tree passes on one residual, so only the last one makes a source miss its target.
 
-Half of a giant document would be much. So giants are rounded first, and the other documents of their
-source make up for what that gained or lost, as far as rounding all of them up or down allows.
+That last one should be small. A node therefore starts with its largest document, and since a residual
+of r times its partner's size would outlast about r * r partners, it meets that many at once, as a bundle.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count, groupby
+from itertools import accumulate, count, groupby
 from operator import itemgetter
+from random import Random
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ from citeloom.runtime.scratch import materialize, materialize_counting, material
 from citeloom.runtime.skew import spread_join, widen
 from citeloom.runtime.tasks import map_rows
 
-# A document is a giant if fewer than so many of its size would fill its source.
-GIANTS_PER_SOURCE = 10
+# The last residual of a source is drawn too, unless that could miss the target by more than this share of it.
+TOLERANCE = 0.01
 
 # Wrapped in a struct, a null source joins like any other.
 _ORIGIN = "struct(source) AS origin"
@@ -49,6 +51,9 @@ def mixing_plan(
     such as a null text, are not taken. Rows equal in id, source and text get the same copies.
     A document is never cut, however long. An empty table stays empty, and other columns are left out.
 
+    Over the seeds, every document of a source has the same expected copies, whatever its size. The one
+    exception is a last residual too large for `TOLERANCE`, which goes to the nearer whole number.
+
     The result depends on the rows, `seed` and `fan_in`, the number of documents that meet in a
     node of the tree, and not on partitions or retries.
     """
@@ -106,73 +111,92 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: in
 
 
 def _copies(sizes: DataFrame, targets: DataFrame, seed: int, fan_in: int) -> DataFrame:
-    """The whole number of `copies` of each `document` and `origin`."""
+    """The whole number of `copies` of each `document` and `origin`, along a tree for each origin."""
     if fan_in < 2:
         raise ValueError("A node must join at least two documents.")
     units = sizes.groupBy("document", "origin").agg(F.expr("sum(size) AS mass"))
     units = spread_join(units, targets, "origin").withColumn("rate", F.expr("IF(mass > 0, target / source_size, 0)"))
-    is_giant = f"mass * {GIANTS_PER_SOURCE} > source_size"
-    units, n_giants = materialize_counting(units, is_giant)
-    if not n_giants:
-        return _rounded(units, seed, fan_in).drop("mass")
-
-    giants = _rounded(units.where(is_giant).withColumn("n_docs", F.lit(GIANTS_PER_SOURCE)), seed, fan_in)
-    spent = giants.groupBy("origin").agg(F.expr("sum(mass) AS giant_size"), F.expr("sum(mass * copies) AS giant_taken"))
-    making_up = "coalesce(try_divide(target - giant_taken, source_size - giant_size), rate)"
-    others = spread_join(units.where(f"NOT {is_giant}"), spent, "origin", "left")
-    others = others.withColumn("rate", F.expr(f"least(greatest({making_up}, floor(rate)), ceil(rate))"))
-    return giants.union(_rounded(others, seed, fan_in)).drop("mass")
-
-
-def _rounded(units: DataFrame, seed: int, fan_in: int) -> DataFrame:
-    """Turn each unit's `rate` into `copies`, along a tree for each `origin` that has room for its `n_docs`."""
     residuals = units.selectExpr(
-        "document", "origin", "mass", "bigint(n_docs) AS n_nodes", "int(rate) AS copies", "rate % 1 AS chance"
+        "document", "origin", "mass", "target", "n_docs AS n_nodes", "int(rate) AS copies", "rate % 1 AS chance"
     )
     settled = []
     for level in count():
         nodes = (
             residuals.withColumn("n_nodes", F.ceil(F.col("n_nodes") / fan_in))
             .withColumn("node", F.expr(f"pmod(xxhash64(document, {seed}, {level}), n_nodes)"))
-            .withColumn("draw", F.expr(f"(xxhash64('draw', document, {seed}, {level}) >>> 11) / {2**53}D"))
+            .withColumn("node_seed", F.expr(f"xxhash64(origin, node, {seed}, {level})"))
             .repartition("origin", "node")
-            .sortWithinPartitions("origin", "node", F.desc("mass"), "document")
+            .sortWithinPartitions("origin", "node", F.desc("mass"), F.xxhash64("document", "node_seed"), "document")
         )
-        traded, n_open = materialize_counting(map_rows(nodes, _trade_in_nodes, residuals.schema.toDDL()), "chance > 0")
-        settled.append(traded.where("chance = 0").select("document", "origin", "mass", "copies"))
+        units, n_open = materialize_counting(map_rows(nodes, _trade_in_nodes, residuals.schema.toDDL()), "chance > 0")
+        settled.append(units.where("chance = 0").select("document", "origin", "copies"))
         if not n_open:
             return reduce(DataFrame.union, settled)
-        residuals = traded.where("chance > 0")
+        residuals = units.where("chance > 0")
 
 
 def _trade_in_nodes(units: Iterator[dict]) -> Iterator[dict]:
-    """Settle all units of each node but one. At a source's root, that one goes to the nearer whole number."""
+    """Settle all units of each node but one, and at a source's root that one too."""
     for _, node in groupby(units, itemgetter("origin", "node")):
-        residual = next(node)
-        for unit in node:
-            done, residual = _pivot(residual, unit)
-            yield _settle(done)
-        yield _settle(residual) if residual["n_nodes"] == 1 else residual
+        node = list(node)
+        rng = Random(node[0]["node_seed"])
+        for unit, chance in zip(node, traded([unit["mass"] for unit in node], [unit["chance"] for unit in node], rng)):
+            if unit["n_nodes"] == 1 and 0 < chance < 1:
+                is_harmless = max(chance, 1 - chance) * unit["mass"] <= TOLERANCE * unit["target"]
+                chance = float(rng.random() < chance if is_harmless else chance >= 0.5)
+            yield unit | {"copies": unit["copies"] + int(chance), "chance": chance % 1}
 
 
-def _pivot(one: dict, other: dict) -> tuple[dict, dict]:
-    """Move expected words between two units until the first returned has a chance of 0 or 1.
+class _Bundle(NamedTuple):
+    """The units from `first` to before `end`, which have one `chance` and trade as one."""
+
+    first: int
+    end: int
+    chance: float
 
-    The odds of the two directions are those that leave each unit's expected chance unchanged.
-    """
 
-    def movable(giver: dict, taker: dict) -> tuple[float, float]:
-        return giver["chance"] * giver["mass"], (1 - taker["chance"]) * taker["mass"]
+def traded(masses: Sequence[int], chances: Sequence[float], rng: Random) -> list[float]:
+    """New chances for some units, largest first: all but at most one are 0 or 1.
 
-    forth, back = min(movable(one, other)), min(movable(other, one))
-    if not forth or not back:
-        return (other, one) if 0 < one["chance"] < 1 else (one, other)
-    giver, taker = (one, other) if other["draw"] * (forth + back) < back else (other, one)
-    held, room = movable(giver, taker)
-    if held <= room:
-        return giver | {"chance": 0.0}, taker | {"chance": 1 - (room - held) / taker["mass"]}
-    return taker | {"chance": 1.0}, giver | {"chance": (held - room) / giver["mass"]}
+    Their sum, weighted by the masses, stays as it is, and so does the expectation of each.
+    """
+    before, result, waiting = [0, *accumulate(masses)], list(chances), []
+    for chance, places in groupby(reversed(range(len(masses))), chances.__getitem__):
+        places = list(places)
+        waiting += [_Bundle(places[-1], places[0] + 1, chance)] if 0 < chance < 1 else []
+
+    def take(n_units: int) -> _Bundle:
+        bundle = waiting.pop()
+        if (end := bundle.first + n_units) >= bundle.end:
+            return bundle
+        waiting.append(bundle._replace(first=end))
+        return bundle._replace(end=end)
+
+    while waiting:
+        residual = take(1)
+        result[residual.first] = residual.chance
+        if not waiting:
+            break
+        partner = take(max(masses[residual.first] ** 2 // masses[waiting[-1].first] ** 2, 1))
+        pair = [(bundle.chance, before[bundle.end] - before[bundle.first]) for bundle in (partner, residual)]
+        for bundle, chance in zip((partner, residual), _pivot(*pair, rng.random())):
+            if 0 < chance < 1:
+                waiting.append(bundle._replace(chance=chance))
+            else:
+                result[bundle.first : bundle.end] = [chance] * (bundle.end - bundle.first)
+    return result
+
+
+def _pivot(one: tuple[float, int], other: tuple[float, int], draw: float) -> tuple[float, float]:
+    """Move expected words between two partners, each a chance and a mass, until one has a chance of 0 or 1.
+
+    The odds of the two directions are those that leave each partner's expected chance unchanged.
+    """
 
+    def moved(giver: tuple[float, int], taker: tuple[float, int]) -> tuple[float, tuple[float, float]]:
+        held, room = giver[0] * giver[1], (1 - taker[0]) * taker[1]
+        words = min(held, room)
+        return words, ((held - words) / giver[1], 1 - (room - words) / taker[1])
 
-def _settle(unit: dict) -> dict:
-    return unit | {"copies": unit["copies"] + (unit["chance"] >= 0.5), "chance": 0.0}
+    (forth, if_forth), (back, if_back) = moved(one, other), moved(other, one)
+    return if_forth if draw * (forth + back) < back else if_back[::-1]

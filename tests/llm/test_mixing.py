@@ -1,10 +1,11 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from citeloom.llm import queries
-from citeloom.llm.mixing import cyclic_weights, mix_sources, mixing_plan
+from citeloom.llm.mixing import cyclic_weights, mix_sources, mixing_plan, traded
 from tests.llm import by_hand
 from tests.llm.corpus import ODD_TEXTS, assert_carried, documents, sample_rows, words_of
 from tests.support.sessions import assert_same_rows
@@ -58,13 +59,46 @@ def test_long_and_short_documents_have_the_same_chance_and_unweighted_sources_no
     assert list(chances) == pytest.approx([0.3, 0.3, 0.3, 0], abs=0.04)
 
 
-@pytest.mark.parametrize("budget", [0.4, 1.6])
-def test_the_other_documents_of_a_source_make_up_for_rounding_a_giant(spark, budget):
-    rows = [(0, "w " * 2000, "a"), *((doc_id, "w " * 10, "a") for doc_id in range(1, 201))]
-    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
-    plan = mixing_plan(documents(spark, rows), weights, budget).collect()
-    assert sum(row.taken for row in plan) == pytest.approx(budget * 4000, abs=5)
-    assert len(plan) == len(rows) and all(abs(row.copies - budget) < 1 for row in plan)
+def test_a_large_document_is_drawn_like_any_other_and_the_rest_make_up_for_it(spark):
+    sources = [f"s{number}" for number in range(60)]
+    rows = [(doc_id, "w " * (10 if doc_id else 700), source) for source in sources for doc_id in range(131)]
+    docs = documents(spark, rows)
+    plan = mixing_plan(docs, cyclic_weights(docs, [1]), budget=1.45).toPandas()
+    assert list(plan.groupby("source")["taken"].sum()) == pytest.approx([1.45 * 2000] * len(sources), abs=5)
+    assert list(plan.groupby("size")["copies"].mean()) == pytest.approx([1.45, 1.45], abs=0.15)
+    assert len(plan) == len(rows) and set(plan["copies"]) == {1, 2}
+
+
+def test_a_last_residual_is_drawn_unless_it_would_spoil_the_target(spark):
+    rows = [(doc_id, "w", f"many{number}") for number in range(60) for doc_id in range(101)]
+    docs = documents(spark, rows + [(0, "w " * 101, f"one{number}") for number in range(20)])
+    taken = mixing_plan(docs, cyclic_weights(docs, [1]), budget=1.3).toPandas().groupby("source")["taken"].sum()
+    assert set(taken.filter(like="one")) == {101} and set(taken.filter(like="many")) == {131, 132}
+    assert taken.filter(like="many").mean() == pytest.approx(131.3, abs=0.15)
+
+
+@pytest.mark.parametrize("chances", [[0.45] * 12, [0.1, 0.1, 0.9, 0, 0.3, 0.3, 0.3, 1, 0.5, 0.7, 0.7, 0.02]])
+def test_trading_keeps_the_words_and_over_the_seeds_every_chance(chances):
+    masses = [5000, 900, 800, 200, 90, 90, 40, 9, 7, 3, 1, 1]
+    results = np.array([traded(masses, chances, random.Random(seed)) for seed in range(8000)])
+    assert ((0 < results) & (results < 1)).sum(axis=1).max() == 1
+    assert results @ masses == pytest.approx(np.dot(chances, masses))
+    assert results.mean(axis=0) == pytest.approx(chances, abs=0.02)
+
+
+def test_units_of_equal_mass_trade_as_in_the_plain_pivotal_method():
+    def plain(chances: list[float], rng: random.Random) -> list[float]:
+        while len(fractional := [place for place, chance in enumerate(chances) if 0 < chance < 1]) > 1:
+            one, other = fractional[:2]
+            total = chances[one] + chances[other]
+            high, low = min(total, 1), max(total - 1, 0)
+            gains = rng.random() < (chances[one] - low) / (high - low)
+            chances[one], chances[other] = (high, low) if gains else (low, high)
+        return chances
+
+    for seed in range(50):
+        chances = np.random.default_rng(seed).random(30).tolist()
+        assert traded([7] * 30, chances, random.Random(seed)) == pytest.approx(plain(chances, random.Random(seed)))
 
 
 def test_an_empty_table_stays_empty(spark):
