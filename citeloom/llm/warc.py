@@ -1,11 +1,14 @@
 """Web archives (WARC 1.1) as tables of chunks.
 
 A record is one or more rows, told apart by `record_id` and `chunk_no`, each with a bounded part of
-the payload as `data`. Writing and reading stream them, so no task allocates a whole record.
+the payload as `data` and the digest of the payload up to there as `sha256_so_far`. A page is one
+value in the table that it comes from, and is cut as it is scanned. From there on only chunks are
+shuffled, passed to Python, written or read.
 """
 
 import gzip
 import hashlib
+import sys
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -26,11 +29,14 @@ from citeloom.runtime.tasks import map_rows
 
 CHUNK_BYTES = 64 << 10
 BATCH_BYTES = 16 << 20
-MAX_HEAD_BYTES = 1 << 20
 PAGE_ID_HEADER = "Page-ID"
 
 # What a writer needs of a chunk. `headers` lacks the record's id and length, which have columns.
 _WRITTEN = ("record_id", "headers", "http_head", "payload_bytes", "chunk_no", "data")
+_CUT = (
+    "row_id bigint, page_id bigint, url string, payload_bytes bigint, "
+    "chunk_no int, data binary, sha256_so_far string, is_last boolean"
+)
 _READ = (
     "path string, record_id string, headers map<string, string>, http_head binary, payload_bytes bigint, "
     "chunk_no int, data binary, sha256_so_far string, is_last boolean, problem string"
@@ -45,30 +51,28 @@ def page_chunks(
     Of equal payloads of at least `min_revisit_bytes`, that with the least `page_id` (null last) is
     a response, and the others are revisits without payload that refer to it. A null `html` is
     empty, and a null `url` or `page_id` leaves out its header. Rows equal in all three columns give
-    equal records, and an empty table none. Other columns are ignored.
+    equal records, and an empty table none. Payloads and URLs of any length are kept whole, and other
+    columns are ignored. The chunks of a record follow each other, and only the first has the `headers`.
     """
-    records = _identified(widen(pages.select("page_id", "url", "html")))
+    pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
+    pages = pages.selectExpr("*", "bigint(length(payload)) AS payload_bytes")
+    single = widen(pages.where(f"payload_bytes <= {chunk_bytes}").withColumnRenamed("payload", "data")).selectExpr(
+        "*", "0 AS chunk_no", "sha2(data, 256) AS sha256_so_far", "true AS is_last"
+    )
+    several = materialize(_cut(pages.where(f"payload_bytes > {chunk_bytes}"), chunk_bytes), large_values=True)
+    single, ends = _identified(single), _identified(several.where("is_last"))
     originals = materialize(
-        records.where(F.octet_length("payload") >= min_revisit_bytes)
+        single.unionByName(ends.drop("row_id"))
+        .where(f"payload_bytes >= {min_revisit_bytes}")
         .groupBy("digest")
         .agg(F.expr("min(struct(page_id IS NULL AS last, page_id, record_id, uri)) AS first"), F.expr("count(*) AS n"))
         .where("n > 1")
         .selectExpr("digest", "first.record_id AS first_id", "first.uri AS first_uri")
     )
-    is_revisit = F.expr("coalesce(first_id <> record_id, false)")
-    http_head = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n",
-        F.octet_length("payload"),
-    )
-    stored = spread_join(records, originals, "digest", "left").select(
-        "record_id",
-        _headers(is_revisit, captured_at).alias("headers"),
-        http_head.cast("binary").alias("http_head"),
-        F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
-    )
-    starts = f"sequence(1, greatest(octet_length(payload), 1), {chunk_bytes})"
-    chunks = f"posexplode(transform({starts}, start -> substr(payload, start, {chunk_bytes}))) AS (chunk_no, data)"
-    return stored.selectExpr("record_id", "headers", "http_head", "bigint(length(payload)) AS payload_bytes", chunks)
+    records = spread_join(ends.select("row_id", "page_id", "uri", "digest", "record_id"), originals, "digest", "left")
+    several = _stored(several.drop("page_id", "url").join(records, "row_id"), captured_at, "row_id")
+    several = several.repartition("row_id").sortWithinPartitions("row_id", "chunk_no").drop("row_id")
+    return _stored(spread_join(single, originals, "digest", "left"), captured_at).union(several)
 
 
 def write_archives(chunks: DataFrame, folder: str, in_order: bool = False, compression_level: int = 1) -> DataFrame:
@@ -94,7 +98,8 @@ def read_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
     An HTTP message is split into `http_head` and payload. `sha256_so_far` covers the payload up to
     and including the chunk, so the row with `is_last` has its digest. An empty payload is one empty
-    chunk. A damaged archive ends with a row that holds only `path` and the `problem`.
+    chunk. Heads of any length are read whole. A damaged archive ends with a row that holds only
+    `path` and the `problem`.
     """
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
@@ -129,16 +134,51 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     return resolved.selectExpr("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
-def _identified(pages: DataFrame) -> DataFrame:
-    """Each page's `payload` and `digest`, a `uri` that cannot break a header line, and a `record_id`."""
+def _cut(pages: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The chunks of each `payload`, under a `row_id` that holds once they are stored. The last has the `url`."""
+    numbered = pages.withColumn("row_id", F.monotonically_increasing_id()).selectExpr(
+        "*", f"explode(sequence(0, int((payload_bytes - 1) DIV {chunk_bytes}))) AS chunk_no"
+    )
+    chunks = numbered.selectExpr(
+        *("row_id", "page_id", "payload_bytes", "chunk_no"),
+        f"substr(payload, chunk_no * {chunk_bytes} + 1, {chunk_bytes}) AS data",
+        f"(chunk_no + 1L) * {chunk_bytes} >= payload_bytes AS is_last",
+        "IF(is_last, url, NULL) AS url",
+    )
+    return map_rows(chunks, _with_running_digests, _CUT, rows_per_batch=max(BATCH_BYTES // chunk_bytes, 1))
+
+
+def _with_running_digests(chunks: Iterator[dict]) -> Iterator[dict]:
+    for chunk in chunks:
+        if chunk["chunk_no"] == 0:
+            digest = hashlib.sha256()
+        digest.update(chunk["data"])
+        yield chunk | {"sha256_so_far": digest.hexdigest()}
+
+
+def _identified(last_chunks: DataFrame) -> DataFrame:
+    """Add each page's `digest`, a `uri` that cannot break a header line, and a `record_id`."""
     uri = F.col("url")
     for character in " \t\r\n":
         uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    payload = F.coalesce("html", F.lit("")).cast("binary")
     name = F.md5(F.to_json(F.struct("page_id", "uri", "digest")))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-    hashed = pages.select("page_id", uri.alias("uri"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    return hashed.withColumn("record_id", record_id)
+    return last_chunks.withColumns({"uri": uri, "digest": F.col("sha256_so_far")}).withColumn("record_id", record_id)
+
+
+def _stored(chunks: DataFrame, captured_at: datetime, *carried: str) -> DataFrame:
+    """The chunks as an archive holds them: a revisit is one empty chunk."""
+    is_revisit, is_first = F.expr("coalesce(first_id <> record_id, false)"), F.col("chunk_no") == 0
+    http_head = F.format_string(
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", "payload_bytes"
+    )
+    if_revisit = {"payload_bytes": 0, "data": b"", "sha256_so_far": hashlib.sha256().hexdigest(), "is_last": True}
+    return chunks.where(is_first | ~is_revisit).select(
+        *(*carried, "record_id", "chunk_no"),
+        F.when(is_first, _headers(is_revisit, captured_at)).alias("headers"),
+        F.when(is_first, http_head.cast("binary")).alias("http_head"),
+        *(F.when(is_revisit, F.lit(empty)).otherwise(F.col(name)).alias(name) for name, empty in if_revisit.items()),
+    )
 
 
 def _headers(is_revisit: Column, captured_at: datetime) -> Column:
@@ -192,7 +232,7 @@ def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
     with BufferedReader(storage.open_file(path), 1 << 20) as file:
         stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(b"\x1f\x8b") else file
         try:
-            while line := stream.readline(MAX_HEAD_BYTES):
+            while line := stream.readline(CHUNK_BYTES):
                 if line.startswith(b"WARC/"):
                     yield from (chunk | {"path": path} for chunk in _read_record(stream, chunk_bytes))
                 elif line.strip():
@@ -203,7 +243,7 @@ def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
 
 def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The chunks of the record whose version line was just read."""
-    unfolded = _read_head(stream, MAX_HEAD_BYTES).replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ")
+    unfolded = _read_head(stream).replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ")
     fields = [line.partition(":") for line in unfolded.decode(errors="replace").split("\n") if ":" in line]
     headers = {name: value.strip(" \t\r") for name, _, value in fields}
     spelled = {name.lower(): name for name in headers}
@@ -211,7 +251,7 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     if not length.isdecimal():
         raise ValueError(f"The record {record_id} states no length.")
     is_http = headers.get(spelled.get("content-type"), "").startswith("application/http")
-    http_head = _read_head(stream, min(int(length), MAX_HEAD_BYTES)) if is_http else b""
+    http_head = _read_head(stream, int(length)) if is_http else b""
 
     missing, digest = int(length) - len(http_head), hashlib.sha256()
     record = {"record_id": record_id, "headers": headers, "http_head": http_head, "payload_bytes": missing}
@@ -226,8 +266,8 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             return
 
 
-def _read_head(stream: BinaryIO, max_bytes: int) -> bytes:
-    """The next lines, up to and including an empty one."""
+def _read_head(stream: BinaryIO, max_bytes: int = sys.maxsize) -> bytes:
+    """The next lines, up to and including an empty one, within the `max_bytes` that are left of a record."""
     head = bytearray()
     while line := stream.readline(max_bytes - len(head)):
         head += line

@@ -1,12 +1,13 @@
 import gzip
 import hashlib
+import re
 from datetime import UTC, datetime
 
 import pytest
 
 from citeloom.llm import queries, warc
 from tests.llm.corpus import sample_rows
-from tests.support.sessions import assert_same_rows
+from tests.support.sessions import MOUNTED, assert_same_rows, with_mount_table
 
 CAPTURED = datetime(2020, 1, 2, tzinfo=UTC)
 PAGES = "page_id bigint, url string, html string"
@@ -19,6 +20,9 @@ ODD_PAGES = [
     (30, "", None),
     (31, "https://site.example/é", ""),
     *[(40, "https://site.example/long", "𝔘 long page " * 30_000)] * 2,
+    (35, "https://site.example/" + "long/" * 400_000, "a page with a very long address " * 40),
+    (36, "https://site.example/short", "a page with a very long address " * 40),
+    *((37 + n_bytes, None, "x" * n_bytes) for n_bytes in (1001, 1002, 2002)),
     (41, "https://site.example/copy", "𝔘 long page " * 30_000),
 ]
 
@@ -64,6 +68,28 @@ def test_long_payloads_stream_as_chunks_with_running_digests(archives):
     assert len(chunks) == 2 * -(-len(payload) // 4096) + 1
 
 
+def test_written_chunks_carry_running_digests_and_no_whole_payload_is_shuffled(spread_spark, tmp_path):
+    spread_spark.createDataFrame(ODD_PAGES, PAGES).write.parquet(str(tmp_path / "pages"))
+    chunks = warc.page_chunks(spread_spark.read.parquet(str(tmp_path / "pages")), CAPTURED, chunk_bytes=1001)
+    plan = spread_spark._jvm.PythonSQLUtils.explainString(chunks._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert any("data#" in columns for columns in shuffled) and not re.search(r"(html|payload)#", "".join(shuffled))
+    for chunk in chunks.collect():
+        if chunk.chunk_no == 0:
+            digest = hashlib.sha256()
+        digest.update(chunk.data)
+        assert len(chunk.data) <= 1001 and chunk.sha256_so_far == digest.hexdigest()
+    files = warc.write_archives(chunks, str(tmp_path / "archives"), in_order=True)
+    assert_same_rows(warc.archived_pages(warc.read_chunks(files)), expected_pages(ODD_PAGES))
+
+
+def test_a_payload_of_a_hundred_megabytes_goes_to_a_mounted_store_and_back(spark, tmp_path):
+    huge = with_mount_table(spark, tmp_path).range(1, numPartitions=1)
+    pages = huge.selectExpr("id AS page_id", "'https://site.example' AS url", "repeat('page ', 2e7 + id) AS html")
+    files = warc.write_archives(warc.page_chunks(pages, CAPTURED), f"{MOUNTED}/archives", in_order=True)
+    assert_same_rows(warc.archived_pages(warc.read_chunks(files)), expected_pages([(0, None, "page " * 20_000_000)]))
+
+
 def test_chunks_in_any_order_give_the_same_records_again(archives, tmp_path):
     chunks = warc.read_chunks(archives, 5000).dropDuplicates(["record_id", "chunk_no"]).repartition(3)
     rewritten = warc.write_archives(chunks, str(tmp_path))
