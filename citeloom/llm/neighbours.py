@@ -1,14 +1,19 @@
 """Approximate nearest neighbours by cosine: a small-world graph per shard, and the shards' results merged.
 
-Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are. Both
-tables have the columns `vec_id` and `embedding`. Rows with a null id and vectors that are null, zero
+Rows go to the cell of their nearest centroid, and a cell with too many is split into several shards. A
+query searches only the cells nearest to it. How many that are, and how wide the search in each, is chosen
+by measuring the recall. Vectors that form clusters need a few cells however large the table is.
+
+Both tables have the columns `vec_id` and `embedding`. Rows with a null id and vectors that are null, zero
 or hold null or non-finite components take no part. Of several vectors under one id the least counts,
 and vectors are only compared with those of their own length. Other columns are ignored, and if
 either table is empty there are no neighbours.
 """
 
-from dataclasses import dataclass
-from math import ceil
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -19,90 +24,218 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeloom.llm.arrays import lists
+from citeloom.llm.cells import Cells, by_length, directions, fit_cells, matrix, norms, scaled, units
 from citeloom.llm.small_world import NONE, build_layers, empty_layers, fetched, search_layers
 from citeloom.runtime.ordering import top_per_group
-from citeloom.runtime.scratch import materialize, materialize_counting, scope
+from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring, scope, tidy
 from citeloom.runtime.session import task_count
+from citeloom.runtime.skew import spread_join
+
+# Centroids are fitted on so many rows per cell if the bound on the sample allows, and never on fewer than the least.
+SAMPLED_PER_CELL = 256
+LEAST_SAMPLED_PER_CELL = 8
+
+NARROWEST_BEAM = 64
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
 
 
 @dataclass(frozen=True)
 class GraphShape:
-    """The rows of a shard, the links that a new node makes per layer, and the candidates it chooses from."""
+    """The most rows of a shard, the links that a new node makes per layer, and the candidates it chooses from.
+
+    Cells are half a shard on average. Their centroids are fitted on the driver, on at most `sample_rows` rows.
+    """
 
     shard_rows: int = 8192
     degree: int = 16
     build_beam: int = 64
+    sample_rows: int = 1 << 17
+
+
+@dataclass(frozen=True)
+class Effort:
+    """A query searches its `probes` nearest cells, or all without a number, each with this `beam`."""
+
+    probes: int | None = None
+    beam: int = 128
 
 
 class Index(NamedTuple):
-    """`nodes` has a row per `shard` and distinct `vector`: its `vec_ids` and one flat array of `neighbours`.
+    """`nodes` has a row per `shard` and distinct `vector`: its `cell`, `vec_ids` and one flat array of `neighbours`.
 
     That array holds the node's links in the lowest layer, then those of each higher layer it is in.
+    `cell_rows` and `cell_shards` count the rows and the shards of each cell.
     """
 
     nodes: DataFrame
-    n_shards: int
+    cells: Cells
+    cell_rows: np.ndarray
+    cell_shards: np.ndarray
     degree: int
 
+    @property
+    def n_shards(self) -> int:
+        return int(self.cell_shards.sum())
 
+
+@tidy
 def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Index:
     """Index every usable row now, into a table in the shared scratch folder."""
     if not 2 <= shape.degree <= shape.build_beam:
         raise ValueError("The degree must lie between 2 and the beam.")
-    n_shards = max(ceil(embeddings.count() / shape.shard_rows), 1)
-    rows = _usable(embeddings).withColumn("shard", F.expr(f"int(pmod(xxhash64(vec_id), {n_shards}))"))
+    rows, n_rows = materialize_counting(_usable(embeddings))
+    n_cells = max(2 * n_rows // shape.shard_rows, 1)
+    sample = _sample(rows, min(n_cells * SAMPLED_PER_CELL, shape.sample_rows))
+    cells = fit_cells(sample, max(len(sample) / n_cells, LEAST_SAMPLED_PER_CELL))
+
+    def own_cell(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(points)), cells.nearest(points, 1)[:, 0]
+
+    placed = materialize(_with_cells(rows, own_cell))
+    counts = dict(placed.groupBy(F.expr("cells[0]")).count().collect())
+    cell_rows = np.array([counts.get(cell, 0) for cell in range(max(counts, default=0) + 1)])
+    cell_shards = -(-cell_rows // shape.shard_rows)
+    shard = "first_shard + int(pmod(xxhash64(vec_id), n_shards)) AS shard"
+    dealt = _with_shards(placed, cell_shards).selectExpr(*rows.columns, "cell", shard)
+
     vector_type = rows.schema["vector"].dataType.simpleString()
-    schema = f"shard int, dims int, node int, vec_ids array<bigint>, vector {vector_type}, neighbours array<int>"
-    shards = rows.repartitionById(n_shards, "shard").groupBy("shard", "dims")
-    nodes = shards.applyInArrow(lambda shard: _build_shard(shard, shape), schema)
-    return Index(materialize(nodes), n_shards, shape.degree)
+    schema = f"shard int, cell int, dims int, node int, vec_ids array<bigint>, vector {vector_type}"
+    shards = dealt.repartitionById(max(int(cell_shards.sum()), 1), "shard").groupBy("shard", "dims")
+    nodes = shards.applyInArrow(lambda shard: _build_shard(shard, shape), f"{schema}, neighbours array<int>")
+    return Index(materialize(nodes), cells.only(np.flatnonzero(cell_rows)), cell_rows, cell_shards, shape.degree)
 
 
 def nearest_neighbours(
-    index: Index, queries: DataFrame, k: int = 5, beam: int | None = 128, queries_per_block: int = 8192
+    index: Index, queries: DataFrame, k: int = 5, effort: Effort | None = None, queries_per_block: int = 8192
 ) -> DataFrame:
     """The `k` nearest rows found for each query, other than its own id: `query_id`, `rank`, `vec_id`, `score`.
 
     `score` is the cosine of the original vectors in double precision, and ties go to the smaller id.
-    A wider `beam` finds more of the true neighbours; without one, every row is compared.
+    Without an `effort`, `choose_effort` picks one. A query whose cells hold too few rows searches further
+    ones. A shard is searched for one block of its queries at a time, and not read at all if it has none.
+    """
+    effort = effort or choose_effort(index, queries, k)
+    found = _search(index, _usable(queries), k, effort, queries_per_block)
+    return found.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
-    One shard is searched for one block of queries at a time. A task takes its shards for the same
-    block, and so merges their results before the shuffle.
+
+def choose_effort(index: Index, queries: DataFrame, k: int = 5, recall: float = 0.96, max_queries: int = 256) -> Effort:
+    """An effort that finds the share `recall` of the true `k` nearest, for a sample of at most `max_queries`.
+
+    The cells in which their true neighbours lie tell how many to probe for half of the allowed misses.
+    Then the beam is doubled until the search meets the recall, or holds a whole cell.
+    """
+    with scope(queries.sparkSession):
+        trial = _Trial(index, queries, k, max_queries)
+        effort = Effort(trial.probes_for(sqrt(recall)), NARROWEST_BEAM)
+        while effort.beam < index.cell_rows.max() and trial.recall(effort) < recall:
+            effort = replace(effort, beam=2 * effort.beam)
+        return effort
+
+
+def measure_recall(index: Index, queries: DataFrame, effort: Effort, k: int = 5, max_queries: int = 1000) -> float:
+    """The share of the true `k` nearest that an effort finds.
+
+    It is measured on at most `max_queries` queries, chosen by a hash of their id, and is 1 if they have no neighbours.
     """
-    queries, n_queries = materialize_counting(_usable(queries))
-    n_blocks = max(ceil(n_queries / queries_per_block), 1)
-    n_searches = index.n_shards * n_blocks
-    n_tasks = min(n_searches, max(index.n_shards, task_count(queries.sparkSession)))
-    task = f"int((bigint(block) * {index.n_shards} + shard) * {n_tasks} DIV {n_searches}) AS task"
-    nodes = index.nodes.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-    asked = queries.selectExpr(
-        "*", f"int(pmod(xxhash64(vec_id), {n_blocks})) AS block", f"explode(sequence(0, {index.n_shards - 1})) AS shard"
+    with scope(queries.sparkSession):
+        return _Trial(index, queries, k, max_queries).recall(effort)
+
+
+class _Trial:
+    """A bounded sample of queries, and their true neighbours from one pass over the index without a shuffle of it."""
+
+    def __init__(self, index: Index, queries: DataFrame, k: int, max_queries: int):
+        sample = _sample(_usable(queries), max_queries)
+
+        def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for nodes in chain.from_iterable(by_length(pa.table(batch)) for batch in batches):
+                asked = sample.filter(pc.equal(sample["dims"], nodes["dims"][0]))
+                yield from _best_rows(nodes, asked, k, _front_runners).to_batches()
+
+        self._index, self._k, self._sample = index, k, sample
+        found = index.nodes.drop("neighbours").mapInArrow(compare_all, from_arrow_schema(_FOUND))
+        self._true = _merged(found, k).toArrow()
+
+    def probes_for(self, share: float) -> int:
+        """How many cells each query must search for these to hold a share of the true neighbours."""
+        order = {}
+        for asked in by_length(self._sample):
+            order |= zip(asked["vec_id"].to_pylist(), self._index.cells.nearest(units(asked)))
+        true = zip(self._true["query_id"].to_pylist(), self._true["cell"].to_pylist())
+        needed = [1 + np.argmax(order[query_id] == cell) for query_id, cell in true]
+        return int(np.quantile(needed or [1], share, method="higher"))
+
+    def recall(self, effort: Effort) -> float:
+        if not len(self._true):
+            return 1.0
+        asked = self._index.nodes.sparkSession.createDataFrame(self._sample)
+        found = _search(self._index, asked, self._k, effort, len(self._sample)).select("query_id", "vec_id")
+        return len(self._true.join(found.toArrow(), ["query_id", "vec_id"], join_type="left semi")) / len(self._true)
+
+
+def _search(index: Index, queries: DataFrame, k: int, effort: Effort, queries_per_block: int) -> DataFrame:
+    _, cells, cell_rows, cell_shards, degree = index
+
+    def cells_to_search(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        nearest = cells.nearest(points, effort.probes and max(effort.probes, k + 1))
+        rows_before = cell_rows[nearest].cumsum(axis=1) - cell_rows[nearest]
+        wanted = (np.arange(nearest.shape[1]) < (effort.probes or np.inf)) | (rows_before <= k)
+        return np.nonzero(wanted)[0], nearest[wanted]
+
+    def search_shard(nodes: pa.Table, asked: pa.Table) -> pa.Table:
+        def through_graph(vectors: np.ndarray, points: np.ndarray, n: int) -> np.ndarray:
+            layers = _stored_layers(nodes, degree)
+            return search_layers(directions(vectors), layers, directions(points), min(max(effort.beam, n), len(nodes)))
+
+        nodes = nodes.sort_by("node")
+        return _best_rows(nodes, asked, k, through_graph)
+
+    asked = _with_shards(materialize(_with_cells(queries, cells_to_search)), cell_shards)
+    asked = asked.selectExpr(*queries.columns, "explode(sequence(first_shard, first_shard + n_shards - 1)) AS shard")
+    loads, total = materialize_measuring(
+        asked.groupBy("shard").agg(F.expr(f"int(ceil(count(*) / {queries_per_block})) AS n_blocks")),
+        n_searches="coalesce(sum(n_blocks), 1)",
     )
+    asked = spread_join(asked, loads, "shard").selectExpr("*", "int(pmod(xxhash64(vec_id), n_blocks)) AS block")
+    nodes = index.nodes.join(loads, "shard").selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+    n_tasks = min(total["n_searches"], max(index.n_shards, task_count(queries.sparkSession)))
     nodes, asked = (
-        side.selectExpr("*", task).repartitionById(n_tasks, "task").groupBy("task", "shard", "block", "dims")
+        side.selectExpr("* EXCEPT (n_blocks)", f"(shard + block) % {n_tasks} AS task")
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "shard", "block", "dims")
         for side in (nodes, asked)
     )
-    degree = index.degree
-    found = nodes.cogroup(asked).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, degree, k, beam), from_arrow_schema(_FOUND)
-    )
-    merged = top_per_group(found, "query_id", "score DESC, vec_id", k)
-    return merged.selectExpr("query_id", "place AS rank", "vec_id", "score")
+    return _merged(nodes.cogroup(asked).applyInArrow(search_shard, from_arrow_schema(_FOUND)), k)
 
 
-def measure_recall(index: Index, queries: DataFrame, k: int = 5, beam: int = 128, max_queries: int = 1000) -> float:
-    """The share of the true `k` nearest that this `beam` finds, to choose one before a large search.
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, "query_id", "score DESC, vec_id", k)
+
+
+def _sample(rows: DataFrame, n_rows: int) -> pa.Table:
+    return rows.orderBy(F.xxhash64(F.lit("sample"), "vec_id"), "vec_id").limit(n_rows).toArrow()
+
+
+def _with_cells(rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Add the `cells` that `choose` gives as pairs of a row and a cell, for unit vectors of one length."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in chain.from_iterable(map(by_length, batches)):
+            row, cell = choose(units(some))
+            yield some.append_column("cells", lists(row, len(some), cell.astype(np.int32)))
+
+    return rows.mapInArrow(route, f"{rows.schema.toDDL()}, cells array<int>")
 
-    It is measured on at most `max_queries` queries, chosen by a hash of their id, and is 1 if they have no neighbours.
-    """
-    with scope(queries.sparkSession):
-        chosen = _usable(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_queries)
-        chosen = materialize(chosen.selectExpr("vec_id", "vector AS embedding"))
-        found, true = (nearest_neighbours(index, chosen, k, width) for width in (beam, None))
-        compared = true.select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
-        return compared.selectExpr("coalesce(try_divide(count(rank), count(*)), 1)").first()[0]
+
+def _with_shards(rows: DataFrame, cell_shards: np.ndarray) -> DataFrame:
+    """Each row once for each `cell` of its `cells`, with the `first_shard` and the `n_shards` of that."""
+    layout = {"cell": np.arange(len(cell_shards)), "first_shard": np.cumsum(cell_shards) - cell_shards}
+    layout = pa.table({name: values.astype(np.int32) for name, values in (layout | {"n_shards": cell_shards}).items()})
+    # The sample bounds the number of cells.
+    filled = F.broadcast(rows.sparkSession.createDataFrame(layout).where("n_shards > 0"))
+    return rows.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell").join(filled, "cell")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -115,31 +248,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """The vectors in double precision, each divided by a power of two so that no square overflows."""
-    vectors = vectors.astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt((vectors * vectors).sum(axis=-1))
-
-
-def _units(scaled: np.ndarray) -> np.ndarray:
-    return (scaled / _norms(scaled)[:, None]).astype(np.float32)
-
-
 def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     """Equal vectors become one node, since their links to each other would crowd out all others."""
-    distinct, of_row = np.unique(_matrix(rows), axis=0, return_inverse=True)
+    distinct, of_row = np.unique(matrix(rows), axis=0, return_inverse=True)
     n_nodes, dims = distinct.shape
     shuffled = np.random.default_rng(0).permutation(n_nodes)
     vectors, node_of_row = distinct[shuffled], np.argsort(shuffled)[of_row]
-    layers = build_layers(_units(_scaled(vectors)), shape.degree, shape.build_beam)
+    layers = build_layers(directions(scaled(vectors)), shape.degree, shape.build_beam)
 
     ids = rows["vec_id"].to_numpy()
     by_node = np.lexsort((ids, node_of_row))
@@ -147,8 +262,7 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     links = np.concatenate([layer.ravel() for layer in layers])[np.argsort(owner, kind="stable")]
     return pa.table(
         {
-            "shard": rows["shard"][:n_nodes],
-            "dims": rows["dims"][:n_nodes],
+            **{name: rows[name][:n_nodes] for name in ("shard", "cell", "dims")},
             "node": np.arange(n_nodes, dtype=np.int32),
             "vec_ids": lists(node_of_row[by_node], n_nodes, ids[by_node]),
             "vector": lists(np.arange(n_nodes).repeat(dims), n_nodes, vectors.ravel()),
@@ -172,21 +286,24 @@ def _stored_layers(nodes: pa.Table, degree: int) -> list[np.ndarray]:
     return layers
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, degree: int, k: int, beam: int | None) -> pa.Table:
-    """Each query's `k` best among the nodes that the graph finds, by their exact scores."""
+def _front_runners(vectors: np.ndarray, asked: np.ndarray, n: int) -> np.ndarray:
+    """For each query some vectors among which its `n` nearest are sure to be, whatever the rounding."""
+    scores, n = directions(asked, np.float64) @ directions(vectors, np.float64).T, min(n, len(vectors))
+    width = (scores >= np.partition(scores, -n, axis=1)[:, -n, None] - 1e-9).sum(axis=1).max()
+    return np.argpartition(scores, -width, axis=1)[:, -width:]
+
+
+def _best_rows(nodes: pa.Table, queries: pa.Table, k: int, candidates: Callable[..., np.ndarray]) -> pa.Table:
+    """Each query's `k` best rows among the nodes that `candidates` proposes, by their exact scores."""
     if not len(nodes) or not len(queries):
         return _FOUND.empty_table()
-    nodes = nodes.sort_by("node")
-    vectors, asked = _scaled(_matrix(nodes)), _scaled(_matrix(queries))
+    vectors, asked = scaled(matrix(nodes)), scaled(matrix(queries))
     # One more than `k` of the nodes and of their ids are needed, since one may be the query's own.
-    if beam is None:
-        candidates = np.broadcast_to(np.arange(len(nodes)), (len(queries), len(nodes)))
-    else:
-        candidates = search_layers(_units(vectors), _stored_layers(nodes, degree), _units(asked), max(beam, k + 1))
-    query, node, score = _best_nodes(vectors, asked, candidates, k + 1)
+    query, node, score = _best_nodes(vectors, asked, candidates(vectors, asked, k + 1), k + 1)
     members = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1).take(node)
     of_member = pc.list_parent_indices(members).to_numpy()
-    found = pa.table([queries["vec_id"].take(query[of_member]), members.flatten(), score[of_member]], schema=_FOUND)
+    query, node, score = query[of_member], node[of_member], score[of_member]
+    found = pa.table([queries["vec_id"].take(query), members.flatten(), score, nodes["cell"].take(node)], schema=_FOUND)
     found = found.filter(pc.not_equal(found["query_id"], found["vec_id"]))
     found = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
     query_ids = found["query_id"].to_numpy()
@@ -195,10 +312,10 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, degree: int, k: int, beam:
 
 def _best_nodes(vectors: np.ndarray, asked: np.ndarray, candidates: np.ndarray, n: int) -> list[np.ndarray]:
     """The query, the node and the cosine for each query's `n` best candidates, and for those that tie with them."""
-    norms, best, n = _norms(vectors), [], min(n, candidates.shape[1])
+    lengths, best, n = norms(vectors), [], min(n, candidates.shape[1])
     for rows, points in fetched(vectors, candidates):
         nodes, queries = candidates[rows], asked[rows, None]
-        scores = np.where(nodes == NONE, -np.inf, (points * queries).sum(axis=-1) / (norms[nodes] * _norms(queries)))
+        scores = np.where(nodes == NONE, -np.inf, (points * queries).sum(axis=-1) / (lengths[nodes] * norms(queries)))
         kept = (nodes != NONE) & (scores >= np.partition(scores, -n, axis=1)[:, -n, None])
         best.append((rows.start + np.nonzero(kept)[0], nodes[kept], scores[kept]))
     return [np.concatenate(parts) for parts in zip(*best)]

@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from citeloom.llm import queries
-from citeloom.llm.neighbours import GraphShape, build_index, measure_recall, nearest_neighbours
+from citeloom.llm.neighbours import Effort, GraphShape, build_index, choose_effort, measure_recall, nearest_neighbours
 from tests.llm.corpus import sample_rows
 from tests.support.sessions import assert_same_rows
 
@@ -42,7 +44,8 @@ def test_recall_holds_in_full_shards_with_a_dense_cluster_and_many_copies(spark)
     rows = list(zip(rng.permutation(len(vectors)).tolist(), vectors.tolist()))
     table = spark.createDataFrame(rows, EMBEDDINGS)
     index = build_index(table)
-    assert index.n_shards == 2 and index.nodes.selectExpr("sum(size(vec_ids))").first()[0] == len(rows)
+    sizes = [n_rows for _, n_rows in index.nodes.groupBy("shard").agg(F.sum(F.size("vec_ids"))).collect()]
+    assert sum(sizes) == len(rows) and len(sizes) == index.n_shards > 1 and max(sizes) < 1.05 * GraphShape.shard_rows
     found = nearest_neighbours(index, table.where("vec_id % 200 = 0"), queries_per_block=30).collect()
     assert recall(found, brute_force(rows, range(0, len(rows), 200))) >= 0.95
 
@@ -51,8 +54,30 @@ def test_measured_recall_is_that_against_brute_force(spark):
     rows = list(enumerate(np.random.default_rng(3).normal(size=(600, 32)).tolist()))
     table = spark.createDataFrame(rows, EMBEDDINGS)
     index, asked = build_index(table, GraphShape(300, degree=2, build_beam=2)), table.where("vec_id % 20 = 0")
-    expected = recall(nearest_neighbours(index, asked, beam=6).collect(), brute_force(rows, range(0, 600, 20)))
-    assert 0 < expected < 0.9 and measure_recall(index, asked, beam=6) == pytest.approx(expected)
+    effort = Effort(probes=2, beam=6)
+    expected = recall(nearest_neighbours(index, asked, effort=effort).collect(), brute_force(rows, range(0, 600, 20)))
+    assert 0 < expected < 0.9 and measure_recall(index, asked, effort) == pytest.approx(expected)
+
+
+def searched(spark, vectors: np.ndarray, shape: GraphShape) -> tuple[int, Effort, float]:
+    """The number of shards, the effort chosen on some rows, and its recall on others."""
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    index = build_index(table, shape)
+    effort = choose_effort(index, table.where("vec_id % 50 = 1"))
+    found = nearest_neighbours(index, table.where("vec_id % 100 = 0"), effort=effort).collect()
+    return index.n_shards, effort, recall(found, brute_force(list(enumerate(vectors)), range(0, len(vectors), 100)))
+
+
+def test_clustered_vectors_are_found_in_a_few_of_many_shards(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(300, 64))[rng.integers(300, size=12_000)] + 0.6 * rng.normal(size=(12_000, 64))
+    n_shards, effort, found = searched(spark, vectors, GraphShape(shard_rows=400))
+    assert n_shards >= 50 and effort.probes <= 3 and found >= 0.93
+
+
+def test_the_effort_rises_until_vectors_without_structure_are_found_in_many_dimensions(spark):
+    n_shards, effort, found = searched(spark, np.random.default_rng(6).normal(size=(9000, 256)), GraphShape())
+    assert effort.probes == n_shards and effort.beam > 64 and found >= 0.93
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -74,4 +99,4 @@ def test_more_equally_near_vectors_than_are_asked_for_rank_by_id(spark):
 def test_an_empty_table_has_no_neighbours(spark):
     table = spark.createDataFrame([], EMBEDDINGS)
     index = build_index(table)
-    assert nearest_neighbours(index, table).isEmpty() and measure_recall(index, table) == 1
+    assert nearest_neighbours(index, table).isEmpty() and measure_recall(index, table, Effort()) == 1
