@@ -1,19 +1,23 @@
 """Finding license notices in texts by an exact set-similarity join.
 
-A text is covered by blocks of words that overlap by half, so that any notice lies whole in one of
-them, however its lines are broken. A block matches a notice if it contains a given share of the
-notice's distinct words. Words are ordered by their frequency in the whole corpus, rarest first, and
-the prefix, length and positional filters discard only pairs that cannot reach that share.
+A token is two words in a row, so words that merely stand near each other match nothing. Notices fall
+into classes of length. For each class, a text is covered by blocks that overlap by half, so that any
+notice of the class lies whole in one of them, however its lines are broken. A block matches a notice if it
+contains a given share of the notice's distinct tokens. Tokens are ordered by their frequency in the whole
+corpus, rarest first, and the prefix, length and positional filters discard only pairs that cannot reach that share.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.llm.arrays import Words, from_raw_bytes, lists, over_texts, raw_bytes, run_starts, split_words, structs
+from citeloom.llm.arrays import Words, lists, over_texts, run_starts, split_words, structs, translated
 from citeloom.llm.notices import NOTICES, PHRASES, Notice
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.skew import widen
@@ -32,26 +36,75 @@ _FOLDED = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).lowe
 _SCANNED = """struct<
     n_words: bigint,
     places: array<struct<word: bigint, label: string>>,
-    blocks: array<struct<block_start: bigint, tokens: array<int>>>>"""
+    blocks: array<struct<stride: int, block_start: bigint, tokens: array<int>>>>"""
+
+Token = tuple[str, str]
+
+
+def _words_of(text: str) -> list[str]:
+    return [word.decode() for word in text.encode().translate(_FOLDED).split()]
+
+
+def _tokens_of(text: str) -> list[Token]:
+    return list(pairwise(_words_of(text)))
+
+
+class _Template(NamedTuple):
+    """A notice's distinct `tokens`, how many are `needed`, and those of its `naming` phrases.
+
+    Its blocks start `stride` words apart and are twice as long.
+    """
+
+    label: str
+    tokens: set[Token]
+    needed: int
+    naming: set[Token]
+    stride: int
+
+    def is_narrowed_by(self, other: "_Template") -> bool:
+        """Whether the other notice, of another license, would pass for this one but says more."""
+        passes = len(self.tokens & other.tokens) >= self.needed and self.naming <= other.tokens
+        return passes and other.label != self.label and len(other.tokens) > len(self.tokens)
 
 
 @dataclass(frozen=True)
 class Search:
-    """What to look for. A block must contain the share `containment` of a notice's distinct words."""
+    """What to look for. A block must contain the share `containment` of a notice's distinct tokens."""
 
     phrases: Mapping[str, str] = field(default_factory=PHRASES.copy)
     notices: Sequence[Notice] = NOTICES
     containment: float = 0.8
 
-    @property
-    def vocabulary(self) -> list[str]:
-        texts = [*self.phrases, *(f"{notice.text} {notice.naming}" for notice in self.notices)]
-        return sorted({word for text in texts for word in _words_of(text)})
+    def __post_init__(self):
+        if not all(_tokens_of(text) for notice in self.notices for text in (notice.text, *notice.naming)):
+            raise ValueError("A notice and each of its naming phrases need at least two words.")
+
+    @cached_property
+    def templates(self) -> list[_Template]:
+        return [self._template(notice) for notice in self.notices]
+
+    @cached_property
+    def tokens(self) -> list[Token]:
+        return sorted({token for template in self.templates for token in template.tokens | template.naming})
+
+    @cached_property
+    def vocabulary(self) -> dict[str, int]:
+        """The words of all phrases and tokens, numbered in their order."""
+        words = {word for some in (*self.tokens, *map(_words_of, self.phrases)) for word in some}
+        return {word: number for number, word in enumerate(sorted(words))}
+
+    @cached_property
+    def classes(self) -> dict[int, np.ndarray]:
+        """For each stride, whether its notices use each of the tokens."""
+        used = defaultdict(set)
+        for template in self.templates:
+            used[template.stride] |= template.tokens | template.naming
+        return {stride: np.array([token in some for token in self.tokens]) for stride, some in used.items()}
 
-    @property
-    def stride(self) -> int:
-        """Blocks start this many words apart and are twice as long."""
-        return max((len(_words_of(notice.text)) for notice in self.notices), default=1)
+    def _template(self, notice: Notice) -> _Template:
+        tokens, naming = _tokens_of(notice.text), {token for phrase in notice.naming for token in _tokens_of(phrase)}
+        needed = max(ceil(Fraction(str(self.containment)) * len(set(tokens))), 1)
+        return _Template(notice.label, set(tokens), needed, naming, 1 << len(tokens).bit_length())
 
 
 def scan_licenses(docs: DataFrame, search: Search = Search()) -> DataFrame:
@@ -59,8 +112,9 @@ def scan_licenses(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     `n_base` counts the places of phrases, `first_word` and `last_word` are the least and greatest of
     them (from 0; null without any), and `base_labels` are their labels. `labels` adds those of
-    matched notices whose naming words are in the block. Both are sorted and joined by commas.
-    `score` is the highest containment among all matched notices, with or without their naming words, or 0.
+    matched notices whose naming phrases are in the block. But the most specific wins: a text with the notice
+    of CC BY-NC-ND does not get the label of CC BY-NC, whose notice is part of that. Labels are sorted and
+    joined by commas. `score` is the highest containment among all matched notices, named or not, or 0.
 
     A null text has no words. Each row is scanned whole and on its own, whatever its length and id.
     Repeated rows stay repeated, an empty table stays empty, and other columns are left out.
@@ -69,7 +123,11 @@ def scan_licenses(docs: DataFrame, search: Search = Search()) -> DataFrame:
     matched = (
         _matches(scanned, search)
         .groupBy("row_id")
-        .agg(F.expr("collect_set(label) FILTER (WHERE named) AS noticed"), F.expr("max(containment) AS score"))
+        .agg(
+            F.expr("collect_set(struct(notice, label, narrower)) FILTER (WHERE named) AS found"),
+            F.expr("max(containment) AS score"),
+        )
+        .withColumn("noticed", F.expr("filter(found, one -> NOT arrays_overlap(one.narrower, found.notice)).label"))
     )
     return scanned.join(matched, "row_id", "left").selectExpr(
         "doc_id",
@@ -86,17 +144,14 @@ def scan_licenses(docs: DataFrame, search: Search = Search()) -> DataFrame:
 def matching_blocks(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """Every match of a block and a notice: `doc_id`, `block_start`, `notice`, `label`, `containment`, `named`.
 
-    `notice` is its position in the search, and `named` tells whether its naming words are there.
+    `notice` is its position in the search, and `named` tells whether its naming phrases are there.
+    The matches of a notice do not depend on which others are searched for.
     """
-    return _matches(_scan(docs, search), search).drop("row_id")
-
-
-def _words_of(text: str) -> list[str]:
-    return [word.decode() for word in text.encode().translate(_FOLDED).split()]
+    return _matches(_scan(docs, search), search).drop("row_id", "narrower")
 
 
 def _scan(docs: DataFrame, search: Search) -> DataFrame:
-    """The one pass over the texts. It keeps only words of the search, as positions in its vocabulary."""
+    """The one pass over the texts. It keeps only tokens of the search, as their positions in its list."""
     found = over_texts(partial(_scan_texts, search=search), _SCANNED).alias("found")
     rows = widen(docs.select("doc_id", "text")).select("doc_id", found)
     return materialize(rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "found.*"))
@@ -104,82 +159,88 @@ def _scan(docs: DataFrame, search: Search) -> DataFrame:
 
 def _matches(scanned: DataFrame, search: Search) -> DataFrame:
     blocks = scanned.selectExpr("row_id", "doc_id", "inline(blocks)")
-    rank = _frequency_ranks(blocks, search.vocabulary)
-    prefixes = _notice_prefixes(search, rank)
-    least_needed = pc.min(prefixes["needed"]).as_py() or 1
-    ranked = F.sort_array(F.transform("tokens", lambda token: F.lit(list(rank.values()))[token]))
+    rank = _frequency_ranks(blocks, search.tokens)
+    least_needed = {one.stride: one.needed for one in sorted(search.templates, key=lambda one: -one.needed)}
+    of_class = f"map({', '.join(f'{stride}, {n}' for stride, n in ({0: 1} | least_needed).items())})[stride]"
+    ranks = f"CAST(array({', '.join(map(str, rank.values()))}) AS array<int>)"
     return (
-        blocks.where(F.size("tokens") >= least_needed)
-        .withColumn("tokens", ranked)
-        .selectExpr("*", f"posexplode(slice(tokens, 1, size(tokens) - {least_needed - 1})) AS (place, token)")
-        .join(F.broadcast(scanned.sparkSession.createDataFrame(prefixes)), "token")
+        blocks.withColumn("spare", F.expr(f"size(tokens) - {of_class}"))
+        .where("spare >= 0")
+        .withColumn("tokens", F.expr(f"sort_array(transform(tokens, token -> {ranks}[token]))"))
+        .selectExpr("*", "posexplode(slice(tokens, 1, spare + 1)) AS (place, token)")
+        .join(F.broadcast(scanned.sparkSession.createDataFrame(_notice_prefixes(search, rank))), ["stride", "token"])
         .where("size(tokens) >= needed")
         .where("least(size(tokens) - place, size(notice_tokens) - notice_place) >= needed")
         .withColumn("shared", F.array_intersect("tokens", "notice_tokens"))
         # A pair may share several prefix tokens. It is reported for the rarest.
         .where("size(shared) >= needed AND token = array_min(shared)")
         .selectExpr(
-            *("row_id", "doc_id", "block_start", "notice", "label"),
+            *("row_id", "doc_id", "block_start", "notice", "label", "narrower"),
             "size(shared) / size(notice_tokens) AS containment",
             "size(array_except(naming, tokens)) = 0 AS named",
         )
     )
 
 
-def _frequency_ranks(blocks: DataFrame, vocabulary: list[str]) -> dict[str, int]:
-    """For each word of the vocabulary, in its order, the rank by the number of blocks that hold it."""
+def _frequency_ranks(blocks: DataFrame, tokens: list[Token]) -> dict[Token, int]:
+    """For each token of the search, in its order, the rank by the number of blocks that hold it."""
     n_blocks = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
-    rarest_first = np.argsort([n_blocks.get(token, 0) for token in range(len(vocabulary))], kind="stable")
-    return dict(zip(vocabulary, np.argsort(rarest_first).tolist()))
+    rarest_first = np.argsort([n_blocks.get(token, 0) for token in range(len(tokens))], kind="stable")
+    return dict(zip(tokens, np.argsort(rarest_first).tolist()))
 
 
-def _notice_prefixes(search: Search, rank: dict[str, int]) -> pa.Table:
-    """A row for each of a notice's rarest words, of which a matching block must hold at least one."""
+def _notice_prefixes(search: Search, rank: dict[Token, int]) -> pa.Table:
+    """A row for each of a notice's rarest tokens, of which a matching block must hold at least one."""
     rows = []
-    for number, notice in enumerate(search.notices):
-        tokens, naming = (sorted({rank[word] for word in _words_of(text)}) for text in (notice.text, notice.naming))
-        needed = max(ceil(Fraction(str(search.containment)) * len(tokens)), 1)
-        whole = {"notice": number, "label": notice.label, "needed": needed, "notice_tokens": tokens, "naming": naming}
-        rows += [whole | {"token": tokens[place], "notice_place": place} for place in range(len(tokens) - needed + 1)]
-    types = dict.fromkeys(("token", "notice_place", "notice", "needed"), pa.int32()) | {"label": pa.string()}
-    types |= dict.fromkeys(("notice_tokens", "naming"), pa.list_(pa.int32()))
+    for number, one in enumerate(search.templates):
+        tokens, naming = (sorted(rank[token] for token in some) for some in (one.tokens, one.naming))
+        narrower = [other for other, rival in enumerate(search.templates) if one.is_narrowed_by(rival)]
+        whole = one._asdict() | {"notice": number, "notice_tokens": tokens, "naming": naming, "narrower": narrower}
+        prefix = tokens[: len(tokens) - one.needed + 1]
+        rows += [whole | {"token": token, "notice_place": place} for place, token in enumerate(prefix)]
+    types = dict.fromkeys(("stride", "token", "notice_place", "notice", "needed"), pa.int32()) | {"label": pa.string()}
+    types |= dict.fromkeys(("notice_tokens", "naming", "narrower"), pa.list_(pa.int32()))
     return pa.Table.from_pylist(rows, pa.schema(types))
 
 
 def _scan_texts(texts: pa.StringArray, search: Search) -> pa.StructArray:
-    data, offsets = raw_bytes(texts)
-    words = split_words(from_raw_bytes(np.frombuffer(_FOLDED, np.uint8)[data], offsets, pa.string()))
-    vocabulary = search.vocabulary
-    tokens = pc.index_in(words.vocabulary, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()[words.ids]
-    phrases = [[vocabulary.index(word) for word in _words_of(phrase)] for phrase in search.phrases]
+    words, numbers = split_words(translated(texts, _FOLDED)), search.vocabulary
+    known = pc.index_in(words.vocabulary, pa.array(list(numbers), pa.string())).fill_null(-1).to_numpy()[words.ids]
+    phrases = [[numbers[word] for word in _words_of(phrase)] for phrase in search.phrases]
     return structs(
         n_words=words.counts,
-        places=_phrase_places(words, tokens, phrases, pa.array(search.phrases.values(), pa.string())),
-        blocks=_blocks(words, tokens, len(vocabulary), search.stride),
+        places=_phrase_places(words, known, phrases, pa.array(search.phrases.values(), pa.string())),
+        blocks=_blocks(words, known, search),
     )
 
 
-def _phrase_places(words: Words, tokens: np.ndarray, phrases: list[list[int]], labels: pa.Array) -> pa.ListArray:
-    is_start = np.zeros((len(tokens), len(phrases)), bool)
+def _phrase_places(words: Words, known: np.ndarray, phrases: list[list[int]], labels: pa.Array) -> pa.ListArray:
+    is_start = np.zeros((len(known), len(phrases)), bool)
     for number, phrase in enumerate(phrases):
         starts = words.window_starts(len(phrase))
-        for offset, token in enumerate(phrase):
-            starts = starts[tokens[starts + offset] == token]
+        for offset, word in enumerate(phrase):
+            starts = starts[known[starts + offset] == word]
         is_start[starts, number] = True
     starts, numbers = np.nonzero(is_start)
     return lists(words.owner[starts], len(words.counts), structs(word=words.place[starts], label=labels.take(numbers)))
 
 
-def _blocks(words: Words, tokens: np.ndarray, n_tokens: int, stride: int) -> pa.ListArray:
-    """For each text, the distinct tokens of those blocks that have any."""
-    n_blocks = np.maximum(-(-words.counts // stride) - 1, 1)
-    first_block = np.cumsum(n_blocks) - n_blocks
-    known = np.flatnonzero(tokens >= 0)
-    owner = words.owner[known]
-    both_blocks = np.clip(words.place[known] // stride - [[0], [1]], 0, n_blocks[owner] - 1) + first_block[owner]
-    entries = np.sort(both_blocks * n_tokens + tokens[known], axis=None)
-    block, token = np.divmod(entries[run_starts(entries)], n_tokens)
-    filled, of_entry = np.unique(block, return_inverse=True)
-    owner = np.searchsorted(first_block, filled, "right") - 1
-    contents = lists(of_entry, len(filled), token.astype(np.int32))
-    return lists(owner, len(n_blocks), structs(block_start=(filled - first_block[owner]) * stride, tokens=contents))
+def _blocks(words: Words, known: np.ndarray, search: Search) -> pa.ListArray:
+    """For each text, the distinct tokens of those blocks of every class that have any."""
+    numbers, starts = search.vocabulary, words.window_starts(2)
+    starts = starts[(known[starts] >= 0) & (known[starts + 1] >= 0)]
+    sought = pa.array([numbers[one] * len(numbers) + numbers[other] for one, other in search.tokens], pa.int64())
+    tokens = pc.index_in(known[starts] * np.int64(len(numbers)) + known[starts + 1], sought).fill_null(-1).to_numpy()
+    starts, tokens, entries = starts[tokens >= 0], tokens[tokens >= 0], [np.empty((4, 0), np.int64)]
+    for stride, is_used in search.classes.items():
+        owner, place, token = (values[is_used[tokens]] for values in (words.owner[starts], words.place[starts], tokens))
+        last_block = np.maximum((words.counts[owner] - 2) // stride - 1, 0)
+        for block in np.clip(place // stride - [[0], [1]], 0, last_block):
+            entries.append(np.stack([owner, np.full(len(owner), stride), block * stride, token]))
+    entries = np.hstack(entries)
+    entries = entries[:, np.lexsort(entries[::-1])]
+    owner, stride, block_start, token = entries[:, run_starts(*entries)]
+    firsts = run_starts(owner, stride, block_start)
+    contents = pa.ListArray.from_arrays(np.append(firsts, len(token)).astype(np.int32), token.astype(np.int32))
+    blocks = structs(stride=stride[firsts].astype(np.int32), block_start=block_start[firsts], tokens=contents)
+    return lists(owner[firsts], len(words.counts), blocks)

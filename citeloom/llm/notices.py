@@ -1,17 +1,18 @@
 """The wordings by which licenses are recognised."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 
 class Notice(NamedTuple):
     """A usual way of stating a license.
 
-    `naming` holds the words that name the license or set it apart from a similar notice. A wording
+    `naming` holds the phrases that name the license or set it apart from a similar notice. A wording
     that is unmistakable as a whole has none.
     """
 
     label: str
-    naming: str
+    naming: Sequence[str]
     text: str
 
 
@@ -22,47 +23,93 @@ _FREE_SOFTWARE = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
     "as published by the Free Software Foundation"
 )
-_CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License."
 
-# The notices that the licenses recommend, and their common short forms.
+# The Creative Commons licenses by their codes, and the editions in which they come.
+_COMMONS = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
+    "BY-NC": ["Attribution-NonCommercial"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+}
+_COMMONS_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The short licenses that are quoted in full, paragraph by paragraph.
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction,',
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or "
+    "sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+    "following conditions:",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+    "of the Software.",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
+    "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+    "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+    "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+    "DEALINGS IN THE SOFTWARE.",
+)
+_ISC = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted,",
+    "provided that the above copyright notice and this permission notice appear in all copies.",
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+    "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY "
+    "SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA "
+    "OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+    "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+)
+
+
+def _commons_notices(code: str) -> list[Notice]:
+    """The edition ends a name, which keeps one license from passing for another whose name goes on."""
+    label, wording = f"cc-{code.lower()}", "This work is licensed under a Creative Commons {} {} {} License."
+    return [Notice(label, [f"CC {code}"], f"Licensed under CC {code}")] + [
+        Notice(label, [f"Commons {name} {version}"], wording.format(name, version, port))
+        for name in _COMMONS[code]
+        for version, port in _COMMONS_EDITIONS.items()
+    ]
+
+
+# The notices that the licenses recommend, their common short forms, and the full texts.
 NOTICES = (
-    Notice("apache-2.0", "apache", "Licensed under the Apache License, Version 2.0."),
-    Notice("apache-2.0", "apache", "SPDX-License-Identifier: Apache-2.0"),
-    Notice("mit", "mit", "Released under the MIT License."),
-    Notice("mit", "mit", "SPDX-License-Identifier: MIT"),
-    Notice(
-        "mit",
-        "",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction",
-    ),
+    Notice("apache-2.0", ["Apache License", "2.0"], "Licensed under the Apache License, Version 2.0."),
+    Notice("apache-2.0", ["Apache-2.0"], "SPDX-License-Identifier: Apache-2.0"),
+    Notice("mit", ["MIT License"], "Released under the MIT License."),
+    Notice("mit", ["MIT License"], "Licensed under the MIT License."),
+    Notice("mit", ["Identifier: MIT"], "SPDX-License-Identifier: MIT"),
+    Notice("mit", [], _MIT[0]),
+    Notice("mit", ["free of charge"], " ".join(_MIT)),
+    Notice("bsd", [], _BSD[0]),
+    Notice("bsd-2-clause", [], " ".join(_BSD[:3])),
+    Notice("bsd-3-clause", ["endorse or promote"], " ".join(_BSD)),
+    Notice("isc", ["or without fee"], _ISC[0]),
+    Notice("isc", ["or without fee"], " ".join(_ISC)),
     Notice(
-        "bsd",
-        "",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
+        "mpl-2.0",
+        ["Mozilla Public", "2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
-    # The full MIT grant has nearly all of these words, but not "fee".
+    Notice("gpl", ["GNU General"], "This work is licensed under the GNU General Public License."),
+    Notice("gpl", ["GNU General"], _FREE_SOFTWARE.format("General")),
+    Notice("lgpl", ["GNU Lesser"], _FREE_SOFTWARE.format("Lesser General")),
+    Notice("agpl", ["GNU Affero"], _FREE_SOFTWARE.format("Affero General")),
+    *(notice for code in _COMMONS for notice in _commons_notices(code)),
+    Notice("cc0", ["CC0 1.0"], "CC0 1.0 Universal Public Domain Dedication"),
+    # Without "unencumbered" this is any dedication to the public domain.
     Notice(
-        "isc",
-        "fee",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
+        "unlicense", ["unencumbered software"], "This is free and unencumbered software released into the public domain"
     ),
-    Notice("mpl-2.0", "mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Notice("gpl", "gnu general", "This work is licensed under the GNU General Public License."),
-    Notice("gpl", "gnu general", _FREE_SOFTWARE.format("General")),
-    Notice("lgpl", "gnu lesser", _FREE_SOFTWARE.format("Lesser General")),
-    Notice("agpl", "gnu affero", _FREE_SOFTWARE.format("Affero General")),
-    Notice("cc-by", "commons attribution", _CREATIVE_COMMONS.format("Attribution")),
-    Notice("cc-by-sa", "commons sharealike", _CREATIVE_COMMONS.format("Attribution-ShareAlike")),
-    Notice("cc-by-nc", "commons noncommercial", _CREATIVE_COMMONS.format("Attribution-NonCommercial")),
-    Notice("cc-by-nd", "commons noderivatives", _CREATIVE_COMMONS.format("Attribution-NoDerivatives")),
-    Notice("cc-by-sa", "cc sa", "Licensed under CC BY-SA"),
-    Notice("cc-by-nc", "cc nc", "Licensed under CC BY-NC"),
-    Notice("cc-by-nd", "cc nd", "Licensed under CC BY-ND"),
-    Notice("cc0", "cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    # Without "unencumbered" this is any dedication to the public domain.
-    Notice("unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
-    Notice("reserved", "reserved", "All rights reserved."),
+    Notice("reserved", ["rights reserved"], "All rights reserved."),
 )

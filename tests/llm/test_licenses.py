@@ -2,6 +2,8 @@ import random
 import re
 import textwrap
 from fractions import Fraction
+from functools import cache
+from itertools import pairwise
 
 import pytest
 
@@ -16,18 +18,28 @@ def tokens_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
-def every_match(text: str | None, search: Search) -> list[tuple]:
-    words, stride, found = tokens_of(text), search.stride, []
+@cache
+def pairs_of(text: str | None) -> list[tuple]:
+    return list(pairwise(tokens_of(text)))
+
+
+def every_match(text: str | None, search: Search = Search()) -> list[tuple]:
+    pairs, found, share = pairs_of(text), [], Fraction(str(search.containment))
+    present = set(pairs)
     for number, notice in enumerate(search.notices):
-        wanted, naming = set(tokens_of(notice.text)), set(tokens_of(notice.naming))
-        needed = Fraction(str(search.containment)) * len(wanted)
-        for start in range(0, max(len(words) - stride, 1), stride):
-            block = set(words[start : start + 2 * stride])
+        wanted, naming = set(pairs_of(notice.text)), {pair for phrase in notice.naming for pair in pairs_of(phrase)}
+        stride, needed = next(2**n for n in range(20) if 2**n > len(pairs_of(notice.text))), share * len(wanted)
+        for start in range(0, max(len(pairs) - stride, 1), stride) if len(wanted & present) >= needed else ():
+            block = set(pairs[start : start + 2 * stride])
             if len(wanted & block) >= needed:
                 found.append((start, number, notice.label, len(wanted & block) / len(wanted), naming <= block))
     return found
 
 
+def named_notices(text: str | None) -> set[int]:
+    return {number for _, number, *_, is_named in every_match(text) if is_named}
+
+
 def scanned(doc_id: int | None, text: str | None) -> tuple:
     words = tokens_of(text)
     places = [
@@ -37,8 +49,10 @@ def scanned(doc_id: int | None, text: str | None) -> tuple:
         if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, base = [start for start, _ in places], {label for _, label in places}
-    matches = every_match(text, Search())
-    named = {label for *_, label, _, is_named in matches if is_named}
+    matches, notices = every_match(text), named_notices(text)
+    for outer in [NOTICES[number] for number in notices]:
+        notices -= {inner for inner in named_notices(outer.text) if NOTICES[inner].label != outer.label}
+    named = {NOTICES[number].label for number in notices}
     labels = [",".join(sorted(some)) for some in (base, base | named)]
     score = max((share for *_, share, _ in matches), default=0.0)
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), *labels, score
@@ -69,28 +83,53 @@ def test_a_notice_that_lacks_a_word_keeps_its_score_and_loses_its_label_only_wit
 
     # The damaged notices are made up for the test.
     cases = [
-        (without("hereby", "Permission is"), "mit", 23 / 24),
-        (without("charge", "Permission is"), "mit", 23 / 24),
-        (without("hereby", "Permission to"), "isc", 18 / 19),
-        (without("binary", "Redistribution"), "bsd", 18 / 19),
-        (without("spdx", "SPDX-License-Identifier: Apache"), "apache-2.0", 5 / 6),
-        (without("license", "Released under the MIT"), "mit", 4 / 5),
-        (without("licensed", "Licensed under CC BY-ND"), "cc-by,cc-by-nd", 4 / 5),
-        (without("mit", "Released under the MIT"), "", 4 / 5),
-        (without("apache", "Licensed under the Apache"), "", 7 / 8),
+        (without("hereby", "Permission is"), "mit", 25 / 27),
+        (without("charge", "Permission is"), "mit", 25 / 27),
+        (without("hereby", "Permission to"), "isc", 17 / 19),
+        (without("binary", "Redistribution"), "bsd", 18 / 20),
+        (without("spdx", "SPDX-License-Identifier: Apache"), "apache-2.0", 4 / 5),
+        (without("licensed", "Licensed under CC BY-NC-ND"), "cc-by,cc-by-nc-nd", 4 / 5),
+        (without("fee", "Permission to"), "", 17 / 19),
+        (without("mozilla", "This Source Code"), "", 14 / 16),
     ]
     found = scan_licenses(documents(spark, numbered([text for text, *_ in cases])))
     assert_same_rows(found.select("doc_id", "labels", "score"), [(n, *case[1:]) for n, case in enumerate(cases)])
 
 
+def test_only_the_most_specific_license_is_named_and_everyday_sentences_name_none(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    longest = {notice.label: notice.text for notice in sorted(NOTICES, key=lambda notice: len(notice.text))}
+    # The sentences are made up for the test.
+    cases = {
+        commons.format(""): "cc-by",
+        commons.format("-NonCommercial"): "cc-by-nc",
+        commons.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+        "The report was released on Monday by a team at MIT working under Professor Lee, without a license.": "",
+        "The rights of all passengers with reserved seats": "",
+        "Licensed under the Apache License, Version 1.0.": "",
+        **{longest[label]: label for label in ("mit", "isc", "bsd-2-clause", "bsd-3-clause")},
+        f"{longest['mit']} {longest['bsd-3-clause']}": "bsd-3-clause,mit",
+    }
+    found = scan_licenses(documents(spark, numbered(list(cases))))
+    assert_same_rows(found.select("doc_id", "labels"), numbered(list(cases.values())))
+
+
+def test_a_long_notice_does_not_widen_the_blocks_of_a_short_one(spark):
+    rng, short = random.Random(3), Notice("mit", [], "Released under the MIT License")
+    scattered = f" {prose(rng, 50)} ".join(["released under", "under the", "the MIT", "MIT license"])
+    docs = documents(spark, numbered([scattered, short.text]))
+    for notices in ([short], [short, Notice("long", [], "unrelated " * 300)]):
+        assert_same_rows(matching_blocks(docs, Search({}, notices)), [(1, 0, 0, "mit", 1.0, True)])
+
+
 @pytest.mark.parametrize("containment", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_matching_block(spark, containment):
     rng = random.Random(8)
 
     def text(n_words: int) -> str:
-        return " ".join(rng.choices([f"w{n}" for n in range(30)], [1 / (n + 2) for n in range(30)], k=n_words))
+        return " ".join(rng.choices([f"w{n}" for n in range(12)], [1 / (n + 2) for n in range(12)], k=n_words))
 
-    search = Search({}, [Notice(f"n{n}", text(1), text(rng.randint(2, 12))) for n in range(25)], containment)
+    search = Search({}, [Notice(f"n{n}", [text(2)], text(rng.randint(2, 12))) for n in range(25)], containment)
     rows = numbered([text(rng.randrange(90)) for _ in range(120)])
     expected = [(doc_id, *match) for doc_id, text in rows for match in every_match(text, search)]
     assert len(expected) > 100
