@@ -106,18 +106,22 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
         F.array_join(F.transform(masked, template.unescape), "").alias("loss"),
         F.length("text").alias("formatted_chars"),
     )
-    # Of a whole conversation only the digests are shuffled.
-    parts = read.selectExpr(
-        *("conv_id", "part", "whole", "formatted_chars", "size(lines) AS n_turns", "length(loss) AS loss_chars"),
-        "IF(whole, sha2(array_join(lines, ''), 256), array_join(lines, '')) AS turns_sha256",
-        "IF(whole, sha2(loss, 256), loss) AS loss_sha256",
+    # A whole conversation is done here. The parts of a longer one keep their texts in place of the digests.
+    parts = materialize(
+        read.selectExpr(
+            *("conv_id", "part", "whole", "formatted_chars", "size(lines) AS n_turns", "length(loss) AS loss_chars"),
+            "IF(whole, sha2(array_join(lines, ''), 256), array_join(lines, '')) AS turns_sha256",
+            "IF(whole, sha2(loss, 256), loss) AS loss_sha256",
+        ),
+        large_values=True,
     )
-    return map_rows(
-        parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"),
+    long = map_rows(
+        parts.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part"),
         _digest_parts,
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
         "formatted_chars bigint",
     )
+    return long.union(parts.where("whole").select(long.columns))
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
@@ -134,10 +138,7 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _digest_parts(rows: Iterator[dict]) -> Iterator[dict]:
-    for (conv_id, whole), parts in groupby(rows, itemgetter("conv_id", "whole")):
-        if whole:
-            yield from parts
-            continue
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
         totals = dict.fromkeys(_COUNTS, 0)
         digests = {"turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
         for part in parts:

@@ -7,6 +7,8 @@ the chosen layout converts all records that have it.
 The helpers return Spark SQL, in which lambdas nest readably.
 """
 
+import hashlib
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import sql_literal
-from citeloom.runtime.scratch import materialize_measuring
+from citeloom.runtime.scratch import materialize, materialize_measuring
 from citeloom.runtime.skew import spread_join
 
 log = logging.getLogger(__name__)
 
+# Spark's JSON parser refuses strings of over 20 million characters. Those above this length are led past it.
+_LONG_STRING = 1 << 20
+
 
 @dataclass(frozen=True)
 class Turns:
@@ -85,8 +90,7 @@ def as_record(*columns: Column | str) -> Column:
 def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """For each `fingerprint` in the column `record`: its `paths`, `n_records` and the `layout` that fits, or null.
 
-    Paths are followed as deep as any layout needs. Null records have none, and neither has JSON text
-    that is ill-formed or holds a string beyond the 20 million characters that Spark parses.
+    Paths are followed as deep as any layout needs. Null records and ill-formed JSON have none.
     """
     needs = {layout.name: ", ".join(map(sql_literal, layout.needs)) for layout in layouts}
     fits = (f"WHEN size(array_except(array({needs[name]}), paths)) = 0 THEN {sql_literal(name)}" for name in needs)
@@ -103,7 +107,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     A record may hold a whole conversation or, ordered by `turn`, a part of one; `position` counts
     the turns within it. A null role or text is empty, and repeated rows stay repeated. A record that
-    no layout fits gives no turns but a warning; `schema_census` shows those. Other columns are left out.
+    no layout fits gives no turns but a warning; `rejected_records` returns those. Long texts are kept
+    whole. An empty table stays empty, and other columns are left out.
     """
     census, found = materialize_measuring(schema_census(records, layouts), n="sum(IF(layout IS NULL, n_records, 0))")
     if found["n"]:
@@ -111,21 +116,60 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     chosen = census.select("fingerprint", "layout")
     rows = spread_join(_fingerprinted(records.select("conv_id", "turn", "record"), layouts), chosen, "fingerprint")
     converted = (f"WHEN {sql_literal(one.name)} THEN concat({', '.join(map(_convert, one.turns))})" for one in layouts)
-    turns = rows.selectExpr("conv_id", "turn", f"posexplode(CASE layout {' '.join(converted)} END) AS (position, said)")
-    return turns.select("conv_id", "turn", "position", "said.role", "said.text")
+    turns = rows.selectExpr("*", f"posexplode(CASE layout {' '.join(converted)} END) AS (position, said)")
+    text = "said.text"
+    if "long_strings" in turns.columns:
+        text = "aggregate(map_entries(long_strings), said.text, (text, long) -> replace(text, long.key, long.value))"
+    return turns.selectExpr("conv_id", "turn", "position", "said.role", f"{text} AS text")
+
+
+def rejected_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The `conv_id`, `turn` and `record` of the rows that no layout fits, with their `paths`."""
+    unfit = materialize(schema_census(records, layouts).where("layout IS NULL").select("fingerprint"))
+    rows = _fingerprinted(records.select("conv_id", "turn", "record"), layouts)
+    return spread_join(rows, unfit, "fingerprint", "left_semi").select("conv_id", "turn", "record", "paths")
 
 
 def _fingerprinted(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     depth = max(path.count(".") + path.count("[]") + 1 for layout in layouts for path in layout.needs)
     paths = f"transform({_leaf_paths(sql_literal(''), 'value', depth)}, path -> TRIM(LEADING '.' FROM path))"
-    value = "record" if dict(records.dtypes)["record"] == "variant" else "try_parse_json(record)"
     return (
-        records.selectExpr("*", f"{value} AS value")
+        _with_values(records)
         .selectExpr("*", f"sort_array(array_remove({paths}, '')) AS paths")
         .selectExpr("*", "xxhash64(paths) AS fingerprint")
     )
 
 
+def _with_values(records: DataFrame) -> DataFrame:
+    """Add each record as the variant `value`, in which digests stand in for the `long_strings` of JSON text."""
+    if dict(records.dtypes)["record"] == "variant":
+        return records.selectExpr("*", "record AS value")
+    is_long = f"coalesce(octet_length(record), 0) > {_LONG_STRING}"
+    shorten = F.udf(_shortened, "struct<json: string, long_strings: map<string, string>>", useArrow=False)
+    long = records.where(is_long).withColumn("short", shorten("record")).select(*records.columns, "short.*")
+    texts = long.union(records.where(f"NOT {is_long}").selectExpr("*", "record AS json", "map()"))
+    return texts.selectExpr("* EXCEPT (json)", "try_parse_json(json) AS value")
+
+
+def _shortened(record: str) -> tuple[str | None, dict[str, str]]:
+    long_strings = {}
+
+    def shorten(value: object) -> object:
+        if isinstance(value, dict):
+            return {key: shorten(inner) for key, inner in value.items()}
+        if isinstance(value, list):
+            return list(map(shorten, value))
+        if not isinstance(value, str) or len(value) <= _LONG_STRING:
+            return value
+        long_strings[digest := hashlib.sha256(value.encode(errors="replace")).hexdigest()] = value
+        return digest
+
+    try:
+        return json.dumps(shorten(json.loads(record))), long_strings
+    except json.JSONDecodeError:
+        return None, {}
+
+
 def _leaf_paths(path: str, value: str, depth: int) -> str:
     """The distinct paths, at most `depth` steps longer, of the leaves below a value."""
     if not depth:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm import (
+    chat,
     divergence,
+    layouts,
     licenses,
     lines,
     minhash,
@@ -51,6 +53,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str, more_records: DataFrame | None = None) -> DataFrame:
+    """Digests read back from all formatted `conversations`, and from `more_records` in any of the known layouts."""
+    turns = read_table(spark, data_dir, "conversations")
+    records = turns.select("conv_id", "turn", layouts.as_record("role", "text").alias("record"))
+    if more_records is not None:
+        records = records.unionByName(more_records)
+    return chat.conversation_digests(chat.format_conversations(layouts.canonical_turns(records)))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when sources weigh 5, 2, 1 in turn and share 150 % of all words."""
     docs = read_table(spark, data_dir, "documents")

@@ -7,8 +7,10 @@ from collections import defaultdict
 
 import pytest
 
+from citeloom.llm import queries
 from citeloom.llm.chat import Template, conversation_digests, format_conversations
-from citeloom.llm.layouts import Layout, Turns, as_record, canonical_turns, schema_census
+from citeloom.llm.layouts import Layout, Turns, as_record, canonical_turns, rejected_records, schema_census
+from tests.llm.corpus import sample_rows
 from tests.support.sessions import assert_same_rows
 
 RECORDS = "conv_id bigint, turn bigint, record string"
@@ -51,6 +53,18 @@ def records(spark):
     return spark.createDataFrame(rows, RECORDS).selectExpr("*", "1 AS layout", "2 AS fingerprint", "3 AS value")
 
 
+def test_the_query_reads_back_every_conversation(spark, data_root):
+    rows = sample_rows(data_root, "conversations", "conv_id", "turn", "role", "text")
+    result = queries.formatted_conversations(spark, str(data_root / "sf0.01"))
+    assert_same_rows(result.drop("formatted_chars"), expected_digests(rows))
+
+
+def test_records_that_fit_no_layout_are_returned(records):
+    first = len(RECORDS_AND_TURNS) - 2
+    expected = ['{"messages": []}', '{"title": "no chat"}', None, "{not json", "[1]"]
+    assert_same_rows(rejected_records(records).select("conv_id", "record"), list(enumerate(expected, first)))
+
+
 def test_each_layout_gives_its_canonical_turns(records):
     expected = [
         (conv_id, position, *turn)
@@ -107,6 +121,13 @@ def test_a_turn_too_long_for_json_text_is_kept_whole(spark):
     assert_same_rows(turns.selectExpr("length(text)"), [(20_500_000,)])
 
 
+def test_json_text_with_a_very_long_string_is_parsed_and_rejected_only_if_ill_formed(spark):
+    whole = "to_json(named_struct('role', 'user', 'text', repeat('word ', 4200000 + int(id))))"
+    records = spark.range(2).selectExpr("id AS conv_id", "id AS turn", f"concat({whole}, repeat('?', id)) AS record")
+    assert_same_rows(canonical_turns(records).selectExpr("conv_id", "role", "length(text)"), [(0, "user", 21_000_000)])
+    assert_same_rows(rejected_records(records).select("conv_id"), [(1,)])
+
+
 def test_the_mask_covers_the_assistant_text_alone(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "é[E]"), (1, 0, "user", "Q")], TURNS)
     template = Template("[B]", "[:]", "[E]", reserved=())
