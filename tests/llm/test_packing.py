@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from citeloom.llm import queries, tokens
-from citeloom.llm.packing import Packing, pack_documents, padded_sequences
+from citeloom.llm.packing import Packing, _OpenWindows, _Piece, pack_documents, padded_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, sample_rows
 from tests.support.sessions import assert_same_rows
 
@@ -90,3 +90,23 @@ def test_a_power_of_two_is_not_padded_and_an_empty_table_stays_empty(spark, defi
     two_ends = pack_documents(documents(spark, [(1, None), (2, "")]), definition)
     assert [row.ids for row in padded_sequences(two_ends).collect()] == [bytes(8)]
     assert pack_documents(documents(spark, []), definition).isEmpty()
+
+
+def test_windows_are_filled_by_best_fit_and_the_fullest_leaves_when_none_fits():
+    def plain(lengths: list[int], size: int, n_open: int) -> list[int]:
+        fills, emitted = [], []
+        for length in lengths:
+            fitting = [fill for fill in fills if fill + length <= size]
+            if not fitting and len(fills) == n_open:
+                emitted.append(max(fills))
+                fills.remove(max(fills))
+            best = max(fitting, default=0)
+            if best:
+                fills.remove(best)
+            (emitted if best + length == size else fills).append(best + length)
+        return emitted
+
+    lengths = np.random.default_rng(8).integers(1, 65, 2000).tolist()
+    packer = _OpenWindows(Packing(length=64, open_windows=5, max_padding=64))
+    emitted = packer.place(_Piece(row, row, length, 0, bytes(4 * length)) for row, length in enumerate(lengths))
+    assert [64 - window.room for window in emitted] == plain(lengths, 64, 5)

@@ -81,3 +81,11 @@ def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleared(spark, data
     assert ids["source_mixing"] in ({3: 4, None: 1}, {3: 2, None: 2})
     assert len({piece.row_id for piece in found["packing"]}) == len(rows)
     assert [piece.doc_tokens for piece in found["packing"] if piece.doc_id in (1, 2)] == [1, 1]
+
+
+def test_the_quality_stage_judges_rows_with_null_and_repeated_ids_by_their_texts(spark, data_root, stages):
+    good = max((row.text for row in stages["quality_rules"]), key=len)
+    rows = sample_rows(data_root, "documents", "doc_id", "text") + [(None, good), (None, None), (-1, good), (-1, good)]
+    kept = corpus_pipeline.keep_good_documents(spark, documents(spark, rows), str(data_root / "sf0.01"))
+    odd = kept.where("doc_id IS NULL OR doc_id < 0").select("doc_id", "text")
+    assert_same_rows(odd, [(None, good), (-1, good), (-1, good)])
