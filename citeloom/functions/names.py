@@ -30,13 +30,21 @@ def first_name(full_name: Column | str) -> Column:
 
 def name_parts(name: Column | str) -> Column:
     """The runs of letters in a name, in lower case and without accents, however these are encoded."""
-    plain = F.translate(F.lower(name), "".join(_PLAIN), "".join(_PLAIN.values()))
+    plain = F.translate(F.replace(F.lower(name), F.lit("ß"), F.lit("ss")), "".join(_PLAIN), "".join(_PLAIN.values()))
     return F.regexp_extract_all(F.regexp_replace(plain, r"\p{M}", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def without_transliteration(plain_name: Column) -> Column:
-    """A name without accents in which the usual spelled-out forms, as in Mueller for Müller, are undone too."""
-    return F.regexp_replace(F.replace(plain_name, F.lit("ß"), F.lit("ss")), "(?<=[aou])e+", "")
+def without_transliteration(plain_name: Column | str) -> Column:
+    """A name without accents and without each e that might spell out an umlaut, as in Mueller for Müller.
+
+    It also makes Xu of Xue, so names that agree in this form are only candidates for being one.
+    """
+    return F.regexp_replace(plain_name, "(?<=[aou])e+", "")
+
+
+def has_umlaut(name: Column | str) -> Column:
+    """Whether a name holds a letter that is commonly spelled out with an e."""
+    return F.coalesce(F.lower(name).rlike("[äöüø]|[aou]\N{COMBINING DIAERESIS}"), F.lit(False))
 
 
 def affiliation_key(affiliation: Column | str) -> Column:
