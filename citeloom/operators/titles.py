@@ -74,9 +74,8 @@ def _search(sought: DataFrame, on_offer: DataFrame, threshold: float, min_words:
     filed = materialize(_signatures(on_offer, f"{threshold}D", f"array_distinct(array({for_smallest}, {for_largest}))"))
     sought = sought.selectExpr("id", "size", "words", "string(NULL) AS match_id", f"{threshold}D AS similarity")
     for place, first_word in enumerate(("at = 0", "at = 1", "at >= 2")):
-        asked = materialize(_signatures(sought, "similarity", f"array({width('size')})", first_word))
-        met = tiled_join(asked, filed.toDF("match_id", "signature"), "signature")
-        improved = _best_of(materialize(met.select("id", "match_id").distinct()), sought, on_offer)
+        asked = _signatures(sought, "similarity", f"array({width('size')})", first_word)
+        improved = _best_of(_meetings(asked, sought, filed, on_offer), sought)
         sought, n_open = materialize_counting(improved, f"{_spare('similarity')} > {place}")
         if not n_open:
             break
@@ -103,14 +102,24 @@ def _signatures(titles: DataFrame, similarity: str, widths: str, first_word: str
     return choices.select("id", "signature")
 
 
-def _best_of(candidates: DataFrame, sought: DataFrame, on_offer: DataFrame) -> DataFrame:
-    """The sought titles, each with the better of its match so far and its most similar candidate."""
-    matches = on_offer.selectExpr("id AS match_id", "size AS match_size", "words AS match_words")
-    pairs = spread_join(spread_join(candidates, sought.select("id", "size", "words"), "id"), matches, "match_id")
+def _meetings(asked: DataFrame, sought: DataFrame, filed: DataFrame, on_offer: DataFrame) -> DataFrame:
+    """Both titles, with their words, for each signature that they share. Only shared signatures are given words."""
+    asked = spread_join(asked, filed.select("signature").distinct(), "signature", "left_semi")
+    asked = materialize(asked.join(sought.selectExpr("id", "size", "words", "similarity AS so_far"), "id"))
+    filed = spread_join(filed, asked.select("signature").distinct(), "signature", "left_semi").join(on_offer, "id")
+    matches = filed.selectExpr("signature", "id AS match_id", "size AS match_size", "words AS match_words")
+    return tiled_join(asked, materialize(matches), "signature")
+
+
+def _best_of(pairs: DataFrame, sought: DataFrame) -> DataFrame:
+    """The sought titles, each with the better of its match so far and the most similar title that it meets.
+
+    Pairs are scored in the tile that makes them, and only each title's best leaves it.
+    """
     n_shared = "size(array_intersect(words, match_words))"
     scored = pairs.withColumn("similarity", F.expr(f"{n_shared} / (size + match_size - {n_shared})"))
     return (
-        sought.union(scored.select(sought.columns))
+        sought.union(scored.where("similarity >= so_far").select(sought.columns))
         .groupBy("id", "size", "words")
         .agg(
             F.expr("min_by(match_id, struct(-similarity, match_id IS NULL, match_id)) AS match_id"),

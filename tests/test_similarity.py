@@ -63,7 +63,7 @@ def test_a_numbered_series_of_a_stock_title_is_not_compared_in_all_pairs(spark,
     stock, n_compared, best_of = [f"w{n}" for n in range(12)], [], titles._best_of
 
     def counting(candidates, *others):
-        n_compared.append(candidates.where("startswith(id, 'series')").count())
+        n_compared.append(candidates.where("startswith(id, 'series')").select("id", "match_id").distinct().count())
         return best_of(candidates, *others)
 
     monkeypatch.setattr(titles, "_best_of", counting)
@@ -71,3 +71,19 @@ def test_a_numbered_series_of_a_stock_title_is_not_compared_in_all_pairs(spark,
     found = titles.best_matches(*(spark.createDataFrame(rows, ["id", "words"]) for rows in sides), 0.8, 4)
     assert_same_rows(found, [(f"series {n}", f"eprint {n}", 13 / 15) for n in range(300)])
     assert sum(n_compared) == 300
+
+
+def test_titles_that_meet_without_matching_leave_no_table_of_pairs(spark, monkeypatch):
+    stock = "a study of the decay modes in heavy quark models".split()
+    written, materialize = [], titles.materialize
+
+    def counting(rows):
+        written.append((rows := materialize(rows)).count())
+        return rows
+
+    # Both series use every number, but no title has both numbers of a title in the other.
+    wanted = [(f"w{n}", [*stock, f"a{n}", f"b{n}"]) for n in range(300)]
+    offered = [(f"o{n}", [*stock, f"a{n}", f"b{(n + 1) % 300}", "x"]) for n in range(300)]
+    monkeypatch.setattr(titles, "materialize", counting)
+    sides = (spark.createDataFrame(rows, "id string, words array<string>") for rows in (wanted, offered))
+    assert titles.best_matches(*sides, 0.8, 4).isEmpty() and max(written) < 30 * len(wanted)
