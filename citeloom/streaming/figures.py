@@ -9,6 +9,7 @@ from citeloom.operators.harvests import daily_health
 from citeloom.operators.oai import page_status
 from citeloom.runtime.scratch import materialize
 from citeloom.runtime.session import SHUFFLE_PARTITIONS, task_count, with_defaults
+from citeloom.runtime.skew import is_small
 from citeloom.sources.tables import SCHEMAS
 from citeloom.sources.versioned import VersionedTables
 from citeloom.streaming.batches import Watch, unapplied_note
@@ -16,6 +17,9 @@ from citeloom.streaming.batches import Watch, unapplied_note
 # A batch writes only what it adds to the counts. After this many writes they are summed up in one.
 WRITES_BEFORE_FOLDING = 12
 
+# Each slice costs every batch a copy of the stored ids.
+CITED_SLICES = 16
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,15 +54,25 @@ def stream_citation_counts(
             change.commit(note)
 
     # Pairs that can never count are dropped first, or the state would hold them for ever.
-    rows = references.read(spark, SCHEMAS["inspire_references"])
-    for end in ("id", "ref_id"):
-        rows = rows.join(papers.selectExpr(f"id AS {end}"), end, "left_semi")
-    pairs = rows.select("id", "ref_id").dropDuplicates()
+    pairs = between_stored(references.read(spark, SCHEMAS["inspire_references"]), papers).dropDuplicates()
     # The state grows with the citations, so it is kept on disk and not on the heap.
     with with_defaults(spark, {_STATE_STORE: _ROCKS_DB, SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return references.start(pairs, count)
 
 
+def between_stored(references: DataFrame, papers: DataFrame) -> DataFrame:
+    """The `id` and `ref_id` of the rows whose both ends are among the papers.
+
+    Adaptive execution does not split the joins of a stream. So unless the papers are few enough to be
+    broadcast, the rows of each cited paper are dealt to `CITED_SLICES` tasks by the citing one.
+    """
+    n_slices = 1 if is_small(papers) else CITED_SLICES
+    citing = references.join(papers.select("id"), "id", "left_semi")
+    sliced = citing.selectExpr("id", "ref_id", f"pmod(hash(id), {n_slices}) AS slice")
+    cited = papers.selectExpr("id AS ref_id", f"explode(sequence(0, {n_slices - 1})) AS slice")
+    return sliced.join(cited, ["ref_id", "slice"], "left_semi").select("id", "ref_id")
+
+
 def stored_citation_counts(spark: SparkSession, table_folder: str) -> DataFrame:
     """`id` and `n_citations` of every cited paper, as of the stream's last batch."""
     return _totals(VersionedTables(spark, table_folder, _SCHEMAS).rows("citation_counts"))
