@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions import marc
 from citeloom.functions.text import words
+from citeloom.learning.labels import best_labels
 from citeloom.learning.linear import with_margin
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects, identified
 from citeloom.operators.versions import first_seen
@@ -77,26 +78,22 @@ def predict_category(inspire_papers: DataFrame, smoothing: float = 0.03) -> Data
     This is naive Bayes in its complement form (Rennie et al., 2003), which keeps the dominant
     category from swallowing the small ones: a word speaks for a label by how rare it is under all
     others. The model is a table of the labels and words seen together, so it has room for any
-    number of both, and papers are scored by a join.
+    number of both, and blocks of papers are scored against blocks of labels.
     """
     examples, n_train = _examples(inspire_papers.selectExpr("*", "nullif(arxiv_category, '') AS label"))
     if not n_train:
         return examples.selectExpr("id", "split", "label", "string(NULL) AS predicted")
-    # Every paper also has the empty word, which brings it together with every label.
+    # Every paper also has the empty word, so one without known words still leans to the commonest label.
     uses = examples.selectExpr("id", "split", "label", "explode(array_append(words, '')) AS word")
     counts = materialize(uses.where("split = 'train'").groupBy("label", "word").count())
     of_word, total = materialize_measuring(
         counts.groupBy("word").agg(F.expr(f"sum(count) + {smoothing}D AS overall")), n="sum(overall)"
     )
-    gains = spread_join(counts, of_word, "word").selectExpr("word", "label", "ln(overall / (overall - count)) AS gain")
-    of_label = counts.groupBy("label").agg(F.expr(f"ln({total['n']}D - sum(count)) AS per_word"))
-
-    met = spread_join(uses.select("id", "word"), materialize(gains), "word").groupBy("id", "label").sum("gain")
-    n_known = spread_join(uses, of_word, "word", "left_semi").groupBy("id").count()
-    scored = spread_join(met.toDF("id", "label", "gain"), materialize(of_label), "label").join(n_known, "id")
-    # Rounding hides the order in which tasks summed.
-    best = F.expr("min_by(label, struct(-round(gain + count * per_word, 8), label)) AS predicted")
-    return examples.select("id", "split", "label").join(scored.groupBy("id").agg(best), "id")
+    weight = "ln(overall / (overall - count)) AS weight"
+    weights = materialize(spread_join(counts, of_word, "word").selectExpr("word", "label", weight))
+    labels = materialize(counts.groupBy("label").agg(F.expr(f"ln({total['n']}D - sum(count)) AS per_word")))
+    best = best_labels(examples.selectExpr("id", "array_append(words, '') AS words"), weights, labels)
+    return examples.select("id", "split", "label").join(best.toDF("id", "predicted"), "id")
 
 
 @tidy

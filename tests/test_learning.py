@@ -1,10 +1,11 @@
 """What is held out must not leak into a model. Accuracy is checked in `test_queries`."""
 
+import random
 from itertools import permutations
 
 from pyspark.sql import functions as F
 
-from citeloom.learning import citations, texts
+from citeloom.learning import citations, labels, texts
 from citeloom.operators.citations import paper_years
 from citeloom.operators.inspire import page_payloads
 from citeloom.sources.tables import read_table, read_tables
@@ -24,6 +25,24 @@ def test_every_one_of_many_categories_can_be_predicted(spark):
     assert len(predicted) == 600 and all(row.predicted == row.label for row in predicted)
 
 
+def test_the_best_label_over_all_tiles_is_that_of_scoring_every_label(spark):
+    rng, names, vocabulary = random.Random(6), [f"c{n}" for n in range(150)], [f"w{n}" for n in range(60)]
+    per_word = {name: rng.randrange(3) / 4 for name in names}
+    weights = {(word, name): float(rng.randrange(4)) for word in vocabulary[:50] for name in rng.sample(names, 9)}
+    rows = [(str(n), rng.sample(vocabulary, rng.randrange(12))) for n in range(300)]
+
+    def best(words: list[str]) -> str:
+        known = [word for word in words if word in vocabulary[:50]]
+        return min((-sum(per_word[name] + weights.get((word, name), 0) for word in known), name) for name in names)[1]
+
+    found = labels.best_labels(
+        spark.createDataFrame(rows, "id string, words array<string>"),
+        b.frame(spark, "word string, label string, weight double", [(*key, value) for key, value in weights.items()]),
+        b.frame(spark, "label string, per_word double", list(per_word.items())),
+    )
+    assert_same_rows(found, [(paper, best(words)) for paper, words in rows])
+
+
 def test_the_subject_model_comes_nearer_to_its_optimum_with_a_finer_tolerance(spark):
     other_subject = ("650", [("2", "arXiv"), ("a", "hep-ex")])
     theory = [b.theory_paper(f"{n}2", f"strings on w{n % 3}") for n in range(1, 9)]
