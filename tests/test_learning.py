@@ -37,8 +37,8 @@ def test_the_best_label_over_all_tiles_is_that_of_scoring_every_label(spark):
 
     found = labels.best_labels(
         spark.createDataFrame(rows, "id string, words array<string>"),
-        b.frame(spark, "word string, label string, weight double", [(*key, value) for key, value in weights.items()]),
-        b.frame(spark, "label string, per_word double", list(per_word.items())),
+        spark.createDataFrame([(*key, value) for key, value in weights.items()], ["word", "label", "weight"]),
+        spark.createDataFrame(list(per_word.items()), ["label", "per_word"]),
     )
     assert_same_rows(found, [(paper, best(words)) for paper, words in rows])
 
