@@ -25,6 +25,7 @@ from citeloom.runtime.skew import deal_out, spread_join, widen
 
 # A task sends on its counts once it holds this many of them.
 COUNTS_PER_FLUSH = 2_000_000
+_ROWS_PER_BATCH = 20_000
 
 # What each byte becomes before terms are split at spaces.
 _FOLDED = re.sub(rb"[\x00-\x40\x5B-\x60\x7B-\x7F]", b" ", bytes(range(256)).lower())
@@ -167,36 +168,61 @@ def _price_tiles(subtrees: pa.Table, audit: Audit) -> pa.Table:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.Table] = []
+    tally = _Tally()
     for batch in batches:
         # In this order the texts of a group share a slice, and its counts shrink at once.
         batch, done = batch.sort_by([(name, "ascending") for name in _GROUP]), 0
         for texts in slices(batch["text"]):
-            held.append(_slice_counts(batch.slice(done, len(texts)), texts))
+            tally.add(batch.slice(done, len(texts)), texts)
             done += len(texts)
-            if sum(map(len, held)) >= COUNTS_PER_FLUSH:
-                yield from _packed(held)
-                held = []
-    yield from _packed(held) if held else ()
-
-
-def _slice_counts(docs: pa.RecordBatch, texts: pa.StringArray) -> pa.Table:
-    words = split_words(translated(texts, _FOLDED))
-    first_docs = run_starts(*(docs[name].dictionary_encode().indices.to_numpy() for name in _GROUP))
-    group_of = np.repeat(first_docs, np.diff(first_docs, append=len(docs)))
-    term, owner = np.divmod(np.sort(words.ids.astype(np.int64) * len(docs) + words.owner), len(docs))
-    starts = run_starts(term, group_of[owner])
-    in_new_document = np.searchsorted(run_starts(term, owner), np.append(starts, len(term)))
-    return pa.table(
-        {name: docs[name].take(owner[starts]) for name in _GROUP}
-        | {"term": words.vocabulary.take(term[starts]), "n_documents": np.diff(in_new_document)}
-        | {"count": np.diff(starts, append=len(term))}
-    )
-
-
-def _packed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-    by_group = pa.concat_tables(counts).group_by([*_GROUP, "term"], use_threads=False)
-    summed = by_group.aggregate([("n_documents", "sum"), ("count", "sum")])
-    by_term = summed.group_by(["lang", "term"], use_threads=False)
-    packed = by_term.aggregate([("n_documents_sum", "sum"), ("source", "list"), ("count_sum", "list")])
-    return packed.rename_columns(["lang", "term", "n_documents", "sources", "counts"]).to_batches(50_000)
+            if len(tally) >= COUNTS_PER_FLUSH:
+                yield from tally.packed()
+                tally = _Tally()
+    yield from tally.packed() if len(tally) else ()
+
+
+class _Tally:
+    """The counts of a task so far. Groups and terms are numbers, which take a fraction of the room of their names."""
+
+    def __init__(self) -> None:
+        self._groups: dict[tuple[str, str], int] = {}
+        self._spellings: list[pa.StringArray] = []
+        self._counts: list[np.ndarray] = []
+
+    def __len__(self) -> int:
+        return sum(counts.shape[1] for counts in self._counts)
+
+    def add(self, docs: pa.RecordBatch, texts: pa.StringArray) -> None:
+        names = zip(*(docs[name].to_pylist() for name in _GROUP))
+        group_of = np.array([self._groups.setdefault(name, len(self._groups)) for name in names])
+        words = split_words(translated(texts, _FOLDED))
+        term, owner = np.divmod(np.sort(words.ids.astype(np.int64) * len(docs) + words.owner), len(docs))
+        starts = run_starts(term, group_of[owner])
+        n_documents = np.diff(np.searchsorted(run_starts(term, owner), np.append(starts, len(term))))
+        spelling, count = sum(map(len, self._spellings)) + term[starts], np.diff(starts, append=len(term))
+        self._counts.append(np.array([spelling, group_of[owner[starts]], n_documents, count], np.int32))
+        self._spellings.append(words.vocabulary)
+
+    def packed(self) -> Iterator[pa.RecordBatch]:
+        """One row per language and term, with the count of each source."""
+        langs, sources = map(pa.array, zip(*self._groups))
+        terms = pa.concat_arrays(self._spellings).dictionary_encode()
+        spelling, group, n_documents, count = np.hstack(self._counts)
+        term, lang = terms.indices.to_numpy()[spelling], langs.dictionary_encode().indices.to_numpy()[group]
+        order = np.lexsort((group, lang, term))
+        starts = run_starts(term[order], group[order])
+        n_documents, count = (np.add.reduceat(values[order], starts, dtype=np.int64) for values in (n_documents, count))
+        term, lang, group = (values[order[starts]] for values in (term, lang, group))
+        bounds = np.append(run_starts(term, lang), len(term))
+        for first in range(0, len(bounds) - 1, _ROWS_PER_BATCH):
+            some = bounds[first : first + _ROWS_PER_BATCH + 1]
+            heads, inside, offsets = some[:-1], slice(some[0], some[-1]), (some - some[0]).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "lang": langs.take(group[heads]),
+                    "term": terms.dictionary.take(term[heads]),
+                    "n_documents": np.add.reduceat(n_documents[inside], offsets[:-1]),
+                    "sources": pa.ListArray.from_arrays(offsets, sources.take(group[inside])),
+                    "counts": pa.ListArray.from_arrays(offsets, count[inside]),
+                }
+            )
