@@ -23,7 +23,7 @@ from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize, materialize_counting, materialize_measuring, tidy
 from citeloom.runtime.session import side_by_side
 from citeloom.sources.chunks import EXTRACTED_SCHEMA, ChunkSource, extract_members, index_archives
-from citeloom.sources.folders import checksums, copy_files, list_files, read_listing
+from citeloom.sources.folders import checksums, copy_files, list_paths, read_listing
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.tables import read_if_present
 
@@ -158,7 +158,7 @@ def published_files(spark: SparkSession, destination: str, chunks: DataFrame | N
     folder = f"{destination}/pdfs"
     origins = files.latest_issues(extracted_files(spark, destination)).select("target", "file_path", "chunk_url")
     if chunks is None:
-        found = list_files(spark, folder)
+        found = list_paths(spark, folder)
     else:
         found = origins.join(chunks, "chunk_url", "left_semi").selectExpr("target AS file_path")
     return checksums(found, folder).withColumnRenamed("file_path", "target").join(origins, "target", "left")
@@ -217,7 +217,7 @@ def keep_category_files(
     """
     if keep_only_in and SharedPath(spark, keep_only_in).has_entries():
         raise FileExistsError(f"{keep_only_in} is not a new folder.")
-    classified = files.classify_files(list_files(spark, folder).select("file_path"), papers, category)
+    classified = files.classify_files(list_paths(spark, folder), papers, category)
     if keep_only_in:
         copy_files(classified.where("in_category"), folder, keep_only_in)
     return classified

@@ -38,9 +38,11 @@ _IMPORTS = (
 
 
 class Entry(NamedTuple):
+    """A mounted store lists names in bulk but takes a request per file for the rest, so it leaves that to `measure`."""
+
     name: str
-    n_bytes: int
-    modified: datetime
+    n_bytes: int | None
+    modified: datetime | None
     is_folder: bool
 
 
@@ -73,8 +75,11 @@ class MountedStore:
             with os.scandir(self.path(uri)) as entries:
                 for entry in entries:
                     if entry.is_file() or entry.is_dir():
-                        found = entry.stat()
-                        yield Entry(entry.name, found.st_size, _moment(found.st_mtime), entry.is_dir())
+                        yield Entry(entry.name, None, None, entry.is_dir())
+
+    def measure(self, uri: str) -> dict:
+        found = os.stat(self.path(uri))
+        return {"n_bytes": found.st_size, "modified": _moment(found.st_mtime)}
 
     def open(self, uri: str) -> io.RawIOBase:
         return io.FileIO(self.path(uri))

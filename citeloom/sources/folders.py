@@ -4,6 +4,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial, reduce
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from citeloom.runtime.scratch import materialize_counting
 from citeloom.runtime.skew import deal_out, widen
 from citeloom.runtime.tasks import for_rows, map_rows
 
-# A task that lists a tree goes on into subfolders until it has done this much, a folder counting as so many entries.
+# A task that lists a tree hands on subfolders and files once it has done this much. A folder counts as so many entries.
 ENTRIES_PER_TASK = 20_000
 ENTRIES_PER_FOLDER = 40
 
@@ -25,47 +26,73 @@ _ENTRY_SCHEMA = "file_path string, n_bytes bigint, modified timestamp_ntz, is_fo
 def list_folders(folders: DataFrame, root: str) -> DataFrame:
     """What lies directly in the folders named by `file_path`, relative to `root`, hidden files included.
 
-    Returns `file_path`, `n_bytes`, `modified` (UTC) and `is_folder`. A missing folder gives nothing.
+    Returns `file_path`, `is_folder` and, for files, `n_bytes` and `modified` (UTC). A missing folder gives nothing.
     """
-    return _listed(folders, SharedPath(folders.sparkSession, root).uri, budget=0)
+    root = SharedPath(folders.sparkSession, root).uri
+    return _listed(folders.selectExpr("file_path", "true AS is_folder"), root, enter_until=0, measure_until=inf)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """`file_path`, `n_bytes` and `modified` of every file below a folder.
+def list_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The `file_path` of every file below a folder. No store is asked about any single file.
 
     Each task lists its share of the tree, piece by piece, and hands on the subfolders that it does not
     get to. These are dealt out to all tasks. Spark's own file sources would gather the listing in one
     process, and skip names that start with a dot.
     """
+    return _walked(spark, root, "is_folder", measure_until=0).select("file_path")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Like `list_paths`, with `n_bytes` and `modified` (UTC).
+
+    Where these take a request per file, the files of a large flat folder are dealt out to all tasks as well.
+    """
+    return _walked(spark, root, "is_folder OR n_bytes IS NULL", ENTRIES_PER_TASK).drop("is_folder")
+
+
+def _walked(spark: SparkSession, root: str, is_open: str, measure_until: int) -> DataFrame:
+    """The entries below a folder. Those that meet the condition `is_open` are handed to the next level of tasks."""
     top = SharedPath(spark, root)
     if not top.exists():
         raise FileNotFoundError(root)
-    folders, n_folders, levels = spark.sql("SELECT '' AS file_path"), 1, []
-    while n_folders:
-        level, n_folders = materialize_counting(_listed(folders, top.uri, ENTRIES_PER_TASK), "is_folder")
-        folders = deal_out(level.where("is_folder"), "file_path")
+    entries, n_open, levels = spark.sql("SELECT '' AS file_path, true AS is_folder"), 1, []
+    while n_open:
+        level, n_open = materialize_counting(_listed(entries, top.uri, ENTRIES_PER_TASK, measure_until), is_open)
+        entries = deal_out(level.where(is_open), "file_path")
         levels.append(level)
-    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+    return reduce(DataFrame.union, levels).where(f"NOT ({is_open})")
+
 
+def _listed(entries: DataFrame, root: str, enter_until: float, measure_until: float) -> DataFrame:
+    """The given files with their sizes, and what lies in the given folders. A file that is gone by then gives no row.
+
+    A task enters the subfolders that it finds, and measures the files, only until it has met so many entries.
+    """
 
-def _listed(folders: DataFrame, root: str, budget: int) -> DataFrame:
-    """The files in some folders and, within a task's `budget`, below them; and the subfolders that were not entered."""
+    def measured(file: dict) -> Iterator[dict]:
+        uri = f"{root}/{file['file_path']}"
+        with suppress(FileNotFoundError):
+            yield file | storage.store_of(uri).measure(uri)
 
     def look(rows: Iterator[dict]) -> Iterator[dict]:
         subfolders, spent = deque(), 0
-        while (row := next(rows, None)) or (subfolders and spent < budget):
-            folder = row["file_path"] if row else subfolders.popleft()["file_path"]
+        while row := next(rows, None) or (subfolders and spent < enter_until and subfolders.popleft()):
+            if not row["is_folder"]:
+                yield from measured(row)
+                continue
             spent += ENTRIES_PER_FOLDER
-            for entry in storage.children(f"{root}/{folder}"):
-                found = entry._asdict() | {"file_path": f"{folder}/{entry.name}".lstrip("/")}
+            for entry in storage.children(f"{root}/{row['file_path']}"):
+                found = entry._asdict() | {"file_path": f"{row['file_path']}/{entry.name}".lstrip("/")}
                 spent += 1
-                if entry.is_folder and spent < budget:
+                if entry.is_folder and spent < enter_until:
                     subfolders.append(found)
+                elif not entry.is_folder and entry.n_bytes is None and spent < measure_until:
+                    yield from measured(found)
                 else:
                     yield found
         yield from subfolders
 
-    return map_rows(folders.select("file_path"), look, _ENTRY_SCHEMA)
+    return map_rows(entries.select("file_path", "is_folder"), look, _ENTRY_SCHEMA)
 
 
 def checksums(files: DataFrame, root: str) -> DataFrame:

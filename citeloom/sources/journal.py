@@ -22,7 +22,7 @@ from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.skew import deal_out
 from citeloom.runtime.tasks import map_rows
-from citeloom.sources.folders import list_files
+from citeloom.sources.folders import list_paths
 from citeloom.sources.tables import empty_table
 
 _STEP_SCHEMA = "harvest_id bigint, run string, step int, page_id bigint, http_status int, token string, page_uri string"
@@ -64,7 +64,7 @@ def saved_steps(spark: SparkSession, folder: str) -> DataFrame:
             found = {"harvest_id": int(harvest_id), "run": run, "step": int(step), "token": noted["token"]}
             yield noted["attempts"][-1] | found | {"page_uri": f"{place}.xml" if noted["has_body"] else None}
 
-    notes = list_files(spark, folder).where("endswith(file_path, '.json')")
+    notes = list_paths(spark, folder).where("endswith(file_path, '.json')")
     uris = notes.selectExpr(f"concat({sql_literal(root.uri)}, '/', file_path) AS uri")
     return map_rows(deal_out(uris, "uri"), read, _STEP_SCHEMA)
 

@@ -11,7 +11,7 @@ from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.skew import deal_out
 from citeloom.runtime.tasks import map_rows
-from citeloom.sources.folders import list_files, put_files
+from citeloom.sources.folders import list_paths, put_files
 
 # What Spark's source of whole files delivers.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -46,7 +46,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     root = SharedPath(spark, path)
     if root.is_file():
         return as_pages(spark.sql(f"SELECT {sql_literal(root.uri)} AS path"))
-    files = list_files(spark, path).selectExpr(f"concat({sql_literal(root.uri)}, '/', file_path) AS path")
+    files = list_paths(spark, path).selectExpr(f"concat({sql_literal(root.uri)}, '/', file_path) AS path")
     return as_pages(deal_out(files, "path"))
 
 

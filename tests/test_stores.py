@@ -22,7 +22,7 @@ from citeloom.sources.corpus import Corpus
 from citeloom.sources.ledger import Ledger
 from citeloom.sources.pages import write_pages
 from tests.support import builders as b
-from tests.support.sessions import MOUNTED, assert_same_rows, with_mount_table
+from tests.support.sessions import MOUNTED, assert_same_rows, bag, with_mount_table
 
 
 @pytest.fixture
@@ -124,6 +124,16 @@ def test_saved_pages_are_listed_by_many_tasks_and_loaded_from_there(session, mon
     assert_same_rows(stored, [(str(page_id),) for page_id, _ in pages])
 
 
+def test_the_files_of_a_large_flat_folder_are_measured_by_many_tasks(spark, tmp_path, monkeypatch):
+    files = {f"{number}.pdf": bytes(number) for number in range(300)} | {".hidden": b"1", "sub/deeper/file": b"22"}
+    folder = b.write_files(tmp_path, files)
+    monkeypatch.setattr(folders, "ENTRIES_PER_TASK", folders.ENTRIES_PER_FOLDER + 20)
+    listed = folders.list_files(spark, folder)
+    assert_same_rows(listed.dropna().select("file_path", "n_bytes"), [(path, len(own)) for path, own in files.items()])
+    assert max(bag(listed.selectExpr("input_file_name()")).values()) < 100
+    assert_same_rows(folders.list_paths(spark, folder), zip(files))
+
+
 @pytest.mark.parametrize("way", ["offsets", "concatenation"])
 def test_no_task_copies_a_month_where_the_store_allows_and_repeats_do_no_harm(spark, tmp_path, way):
     members = {f"9901/{number}.pdf": bytes([number]) * 900 for number in range(3)}
