@@ -81,12 +81,14 @@ def refresh_papers(
     return _failed(fetched)
 
 
+@tidy
 def delete_papers(
     spark: SparkSession, corpus_folder: str, ids: str | DataFrame | None = None, id_file: str | None = None
 ) -> DataFrame:
     """Remove papers with their authors and outgoing references. Returns the ids that were not found."""
     corpus = Corpus(spark, corpus_folder).require()
-    ids, papers = id_table(spark, ids, id_file), corpus.table("inspire_papers")
+    ids = id_table(spark, ids, id_file)
+    papers = named_by(corpus.table("inspire_papers"), ids)
     change = corpus.begin_feed("inspire")
     change.append("inspire_removed", papers.join(ids, "id", "left_semi"))
     change.commit()
