@@ -3,37 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime.narrowing import narrowed
+from citeloom.runtime.scratch import materialize_counting
 from citeloom.runtime.skew import spread_join
 
 
-def differing_rows(before: DataFrame, after: DataFrame, owner: str) -> DataFrame:
+def differing_rows(before: DataFrame, after: DataFrame, owner: str, suspects: DataFrame | None = None) -> DataFrame:
     """Each distinct row that the two tables hold unequally often, with `n_before` and `n_after`.
 
-    Most rows are the same in both, and are not shuffled. The hashes of the rows are summed for each
-    value of the column `owner` first, and only where the sums differ are the rows themselves compared.
-    A changed owner escapes that with a chance of one in 2^64.
+    Most rows are the same in both, and are not shuffled. Only those are compared whose column `owner` is
+    among the `suspects`, a table of that column. Without one, the hashes of the rows are summed for each
+    owner, and those whose sums differ are the suspects. A changed owner escapes that with a chance of one in 2^64.
     """
     columns = before.columns
     both = before.selectExpr("*", "-1 AS _side").union(after.selectExpr("*", "1"))
-    both = both.selectExpr("*", f"xxhash64({owner}) AS _owner")
-    row_hash = f"CAST(xxhash64(to_json(array({', '.join(columns)}))) AS decimal(20, 0))"
-    balances = both.groupBy("_owner").agg(F.expr(f"sum({row_hash} * _side) AS balance"))
-    changed = materialize(balances.where("balance <> 0").select("_owner"))
+    if suspects is None:
+        row_hash = f"CAST(xxhash64(to_json(struct({', '.join(columns)}))) AS decimal(20, 0))"
+        balances = both.groupBy(owner).agg(F.expr(f"sum({row_hash} * _side) AS _balance"))
+        suspects = balances.where("_balance <> 0").select(owner)
+    suspects, n_null = materialize_counting(suspects.distinct(), f"{owner} IS NULL")
+    both = both if n_null else narrowed(both, owner, suspects)
+    # In a struct, null meets null.
+    key = f"struct({owner}) AS _owner"
     return (
-        spread_join(both, changed, "_owner", "left_semi")
+        spread_join(both.selectExpr("*", key), suspects.selectExpr(key), "_owner")
         .groupBy(columns)
         .agg(F.expr("count_if(_side < 0) AS n_before"), F.expr("count_if(_side > 0) AS n_after"))
         .where("n_before <> n_after")
     )
 
 
-def with_occurrences(listed: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    """Add to distinct rows that have a table's columns how often the table holds each, as column `name`."""
-    counted = _with_whole_row(table, table.columns).groupBy("_row").agg(F.count("*").alias(name))
-    return _with_whole_row(listed, table.columns).join(counted, "_row", "left").drop("_row").fillna({name: 0})
-
-
 def without_rows(table: DataFrame, dropped: DataFrame) -> DataFrame:
     """A table less every occurrence of the `dropped` rows, which have its columns."""
     unwanted = _with_whole_row(dropped, table.columns).select("_row").distinct()

@@ -1,30 +1,46 @@
 """Keeping a copy of a corpus up to date by shipping only what differs.
 
-A change set has, for each table, the differing rows with how often they occur before and after. Like
-a snapshot it is bzip2-compressed JSON lines, and its manifest is written last.
+A change set has each differing row as its `table_name`, the `id` of its paper and its `row_values` in the
+order of the table's columns, with how often it occurs before and after. Like a snapshot it is
+bzip2-compressed JSON lines, and its manifest is written last. All five tables go through one plan.
 """
 
 import json
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citeloom.operators.differences import differing_rows, repeated, with_occurrences
+from citeloom.operators.differences import differing_rows, repeated
 from citeloom.runtime.narrowing import narrowed
 from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.scratch import materialize_measuring, observed, tidy
-from citeloom.runtime.session import side_by_side
+from citeloom.runtime.skew import input_bytes, spread_join
 from citeloom.sources.corpus import OWNER, PAPER_COLUMN, Corpus
-from citeloom.sources.tables import CORPUS_SCHEMAS
+from citeloom.sources.tables import CORPUS_COLUMNS
 
 _MANIFEST = "changes.json"
+_SCHEMA = "feed string, id string, table_name string, row_values array<string>, n_before bigint, n_after bigint"
+_PAPER = ["feed", "id"]
+_ROWS_PER_TABLE = {table: f"count_if(table_name = '{table}')" for table in OWNER}
 
 
 class DivergedCopy(ValueError):
     """A corpus is neither the version that a change set starts from nor the one that it leads to."""
 
 
+def corpus_differences(old: Corpus, new: Corpus) -> DataFrame:
+    """Each of `all_rows` that two corpora hold unequally often, with `n_before` and `n_after`.
+
+    Two versions of a corpus read mostly the same files, and can differ only in the papers that the other
+    files name. Then just those are looked up, so that the comparison costs what has changed.
+    """
+    before, after = old.all_rows(), new.all_rows()
+    written = old.ids_written_beyond(new).union(new.ids_written_beyond(old))
+    mostly_shared = 2 * input_bytes(written) < input_bytes(before) + input_bytes(after)
+    return differing_rows(before, after, "id", written if mostly_shared else None)
+
+
 @tidy
 def compare_corpora(
     spark: SparkSession, old_folder: str, new_folder: str, change_folder: str, old_version: int | None = None
@@ -34,61 +50,66 @@ def compare_corpora(
     Neither corpus is changed. With `old_version`, both may be the same folder.
     """
     old, new = Corpus(spark, old_folder, old_version).require(), Corpus(spark, new_folder).require()
-
-    def compare(table: str) -> int:
-        rows, counted = observed(differing_rows(old.table(table), new.table(table), OWNER[table]), n="count(*)")
-        rows.write.json(f"{change_folder}/{table}", compression="bzip2")
-        return counted.get["n"]
-
-    n_rows = dict(zip(OWNER, side_by_side(spark, [partial(compare, table) for table in OWNER])))
+    changes, counted = observed(corpus_differences(old, new), **_ROWS_PER_TABLE)
+    changes.write.json(f"{change_folder}/rows", compression="bzip2")
+    n_rows = {table: counted.get[table] for table in OWNER}
     SharedPath(spark, f"{change_folder}/{_MANIFEST}").write_new(json.dumps(n_rows, indent=1))
     return n_rows
 
 
-def read_changes(spark: SparkSession, change_folder: str, table: str) -> DataFrame:
-    """A table's rows in a change set, with `n_before` and `n_after`."""
-    schema = f"{CORPUS_SCHEMAS[table]}, n_before bigint, n_after bigint"
-    return spark.read.json(f"{change_folder}/{table}", schema, mode="FAILFAST")
+def read_changes(spark: SparkSession, change_folder: str) -> DataFrame:
+    """The rows of a change set as a scratch table, once their numbers have been found to be those of its manifest."""
+    expected = json.loads(SharedPath(spark, f"{change_folder}/{_MANIFEST}").read_text())
+    changes = spark.read.json(f"{change_folder}/rows", _SCHEMA, mode="FAILFAST")
+    changes, read = materialize_measuring(changes, **_ROWS_PER_TABLE)
+    if wrong := [table for table in OWNER if read[table] != expected[table]]:
+        problems = (f"Expected {expected[table]} changed rows of {table} but read {read[table]}." for table in wrong)
+        raise ValueError(" ".join(problems))
+    return changes
 
 
 @tidy
 def apply_changes(spark: SparkSession, change_folder: str, corpus_folder: str) -> bool:
     """Bring a copy of the old corpus to the new one, from the change set alone and in one commit.
 
-    The answer is False if the copy has these changes already. A damaged change set, or a copy that
-    holds the changed rows neither as before nor as after, is refused and changes nothing.
+    The answer is False if the copy has these changes already. A damaged change set, a changed row without
+    a paper id, or a copy that holds the changed rows neither as before nor as after, is refused and changes nothing.
     """
-    n_rows = json.loads(SharedPath(spark, f"{change_folder}/{_MANIFEST}").read_text())
-    corpus, tables = Corpus(spark, corpus_folder).require(), [table for table in OWNER if n_rows[table]]
-    checks = [partial(_held_against, corpus, change_folder, table, n_rows[table]) for table in tables]
-    checked = dict(zip(tables, side_by_side(spark, checks)))
-    if all(found["is_after"] for _, found in checked.values()):
+    corpus = Corpus(spark, corpus_folder).require()
+    rows, found = materialize_measuring(
+        _concerned_rows(corpus, read_changes(spark, change_folder)),
+        n_ownerless="count_if(id IS NULL)",
+        n_pending="count_if(n_held <> n_after)",
+        diverged="array_join(sort_array(collect_set(IF(n_held <> n_before, table_name, NULL))), ', ')",
+    )
+    if found["n_ownerless"]:
+        raise ValueError("A row without a paper id cannot be changed.")
+    if not found["n_pending"]:
         return False
-    if diverged := [table for table, (_, found) in checked.items() if not found["is_before"]]:
-        raise DivergedCopy(f"{', '.join(diverged)} in {corpus.folder} is not what the change set starts from.")
-
-    changes = {table: rows for table, (rows, _) in checked.items()}
-    edits = side_by_side(spark, [partial(_edit, corpus, feed, changes) for feed in PAPER_COLUMN])
+    if found["diverged"]:
+        raise DivergedCopy(f"{found['diverged']} in {corpus.folder} is not what the change set starts from.")
     change = corpus.begin()
-    change.append_all({table: rows for edit in edits for table, rows in edit.items()})
+    change.append_all(_rewritten(rows))
     change.commit()
     return True
 
 
-def _held_against(corpus: Corpus, change_folder: str, table: str, n_expected: int) -> tuple[DataFrame, dict]:
-    """A table's changes, and whether the corpus holds those rows as before or as after."""
-    changes, owner = read_changes(corpus.spark, change_folder, table), OWNER[table]
-    changes, found = materialize_measuring(
-        with_occurrences(changes, narrowed(corpus.table(table), owner, changes.select(owner)), "n_held"),
-        n="count(*)",
-        is_before="every(n_held = n_before)",
-        is_after="every(n_held = n_after)",
+def _concerned_rows(corpus: Corpus, changes: DataFrame) -> DataFrame:
+    """The changes and all other distinct rows of their papers, with how often the corpus holds each, `n_held`."""
+    papers = changes.select(_PAPER).distinct()
+    held = spread_join(narrowed(corpus.all_rows(), "id", changes.select("id")), papers, _PAPER)
+    both = changes.unionByName(held.withColumn("is_held", F.lit(True)), allowMissingColumns=True)
+    return both.groupBy(held.columns).agg(
+        F.expr("count(is_held) AS n_held"), F.expr("max(n_before) AS n_before"), F.expr("max(n_after) AS n_after")
     )
-    if found["n"] != n_expected:
-        raise ValueError(f"Expected {n_expected} changed rows of {table} but read {found['n']}.")
-    return changes, found
 
 
-def _edit(corpus: Corpus, feed: str, changes: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    own = {table: rows for table, rows in changes.items() if table in PAPER_COLUMN[feed]}
-    return corpus.edit(feed, own, {table: repeated(rows, "n_after") for table, rows in own.items()}) if own else {}
+def _rewritten(concerned: DataFrame) -> Mapping[str, DataFrame]:
+    """What a change must append. Rows leave only with their paper's id, so its unchanged rows are written again."""
+    rows, appended = repeated(concerned.withColumn("n", F.coalesce("n_after", "n_held")), "n"), {}
+    for feed, tables in PAPER_COLUMN.items():
+        appended[f"{feed}_removed"] = concerned.where(f"feed = '{feed}' AND n_held > 0").select("id").distinct()
+        for table in tables:
+            columns = (f"row_values[{place}] AS {name}" for place, name in enumerate(CORPUS_COLUMNS[table]))
+            appended[table] = rows.where(f"table_name = '{table}'").selectExpr(*columns)
+    return appended

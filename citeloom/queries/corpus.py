@@ -5,7 +5,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.feeds import ARXIV, FEEDS, INSPIRE, Feed
-from citeloom.operators.differences import differing_rows
 from citeloom.operators.lookups import by_source
 from citeloom.operators.quality import column_profile, id_usage
 from citeloom.plans import duplicates, load, records, shipping, snapshots, sync
@@ -14,7 +13,7 @@ from citeloom.queries import inputs
 from citeloom.runtime.ordering import with_position
 from citeloom.runtime.scratch import materialize_counting, new_folder, write_and_read
 from citeloom.runtime.session import side_by_side
-from citeloom.sources.corpus import OWNER, PAPER_COLUMN, Corpus
+from citeloom.sources.corpus import PAPER_COLUMN, Corpus
 from citeloom.sources.pages import write_pages
 from citeloom.sources.servers import LoggedPages, PageSource, PausedPages
 from citeloom.sources.tables import CORPUS_COLUMNS, empty_table, read_table
@@ -277,14 +276,7 @@ def ship_corpus_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     change_set = new_folder(spark, "changes")
     shipping.compare_corpora(spark, old.folder, new.folder, change_set)
     shipping.apply_changes(spark, change_set, copy.folder)
-    updated = Corpus(spark, copy.folder)
-
-    def changed(table: str) -> DataFrame:
-        values = f"array({', '.join(CORPUS_COLUMNS[table])}) AS row_values"
-        rows = differing_rows(old.table(table), updated.table(table), OWNER[table])
-        return rows.selectExpr(f"'{table}' AS table_name", values, "n_before", "n_after")
-
-    return reduce(DataFrame.union, side_by_side(spark, [partial(changed, table) for table in OWNER]))
+    return shipping.corpus_differences(old, Corpus(spark, copy.folder)).drop("feed", "id")
 
 
 MERGED_PAPERS_SQL = """

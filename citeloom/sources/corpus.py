@@ -6,6 +6,7 @@ so every change costs what it changes and not what the corpus holds. `compact` f
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,9 +141,32 @@ class Corpus(VersionedTables):
         paper = PAPER_COLUMN.get(feed, {}).get(name)
         if paper is None or not self.n_writes(f"{feed}_removed"):
             return rows
-        removals = self.rows(f"{feed}_removed").groupBy(F.col("id").alias(paper)).agg(F.max("version").alias("removed"))
-        kept = spread_join(rows, removals, paper, "left").where("removed IS NULL OR removed <= version")
-        return kept.select(rows.columns)
+        return _present(rows, self.rows(f"{feed}_removed").withColumnRenamed("id", paper), [paper])
+
+    def all_rows(self) -> DataFrame:
+        """The present rows of the five tables in one: their paper's `feed` and `id`, `table_name` and `row_values`."""
+        tables, removals = [], []
+        for feed, owners in PAPER_COLUMN.items():
+            for table, paper in owners.items():
+                row = f"'{table}' AS table_name", f"array({', '.join(CORPUS_COLUMNS[table])}) AS row_values"
+                tables.append(self.rows(table).selectExpr(f"'{feed}' AS feed", f"{paper} AS id", *row, "version"))
+            if self.n_writes(f"{feed}_removed"):
+                removals.append(self.rows(f"{feed}_removed").selectExpr(f"'{feed}' AS feed", "*"))
+        rows = reduce(DataFrame.union, tables)
+        return (_present(rows, reduce(DataFrame.union, removals), ["feed", "id"]) if removals else rows).drop("version")
+
+    def ids_written_beyond(self, other: "Corpus") -> DataFrame:
+        """The paper's `id` of each row and each removal in the files that this corpus reads and the other does not."""
+
+        def ids(table: str, paper: str) -> DataFrame:
+            own, theirs = self.location(table), other.location(table)
+            shared = {*theirs["writes"], *theirs["folds"]} if other.folder == self.folder else set()
+            writes, folds = ([name for name in own[kind] if name not in shared] for kind in ("writes", "folds"))
+            adopted = None if own["adopted"] == theirs["adopted"] else own["adopted"]
+            return self.read(table, writes, folds, adopted).selectExpr(f"{paper} AS id")
+
+        owners = OWNER | {f"{feed}_removed": "id" for feed in PAPER_COLUMN}
+        return reduce(DataFrame.union, starmap(ids, owners.items()))
 
     def register_views(self) -> None:
         """Make the five tables, as they are now, available to SQL under their names."""
@@ -176,6 +200,12 @@ class Corpus(VersionedTables):
         change.commit()
 
 
+def _present(rows: DataFrame, removals: DataFrame, paper: list[str]) -> DataFrame:
+    """The rows whose `version` is no older than the last removal of their paper."""
+    last = removals.groupBy(paper).agg(F.max("version").alias("removed"))
+    return spread_join(rows, last, paper, "left").where("removed IS NULL OR removed <= version").select(rows.columns)
+
+
 def _refuse_repeats(table: str, papers: DataFrame) -> None:
     repeated = papers.groupBy("id").count().where("count > 1").agg(F.min("id")).first()[0]
     if repeated is not None:

@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from citeloom.operators.differences import repeated
+from citeloom.operators.differences import differing_rows, repeated
 from citeloom.plans import shipping
 from citeloom.plans.duplicates import merge_duplicates
+from citeloom.sources import versioned
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.tables import CORPUS_COLUMNS, table_path
 from citeloom.sources.versioned import Change
@@ -70,6 +71,34 @@ def test_a_diverged_copy_and_a_damaged_change_set_are_refused(spark, tmp_path, c
     assert Corpus(spark, copy).version == 1
 
 
+def test_versions_that_share_files_are_compared_exactly_across_removals_and_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_BEFORE_FOLDING", 2)
+    session = without_broadcasts(spark, adaptive=True)
+    folder = stored(session, tmp_path / "old", OLD | {"arxiv_authors": [("Same id", "other feed", None, "1")]})
+    for appended in (
+        {"inspire_references": [("2", "7")]},
+        {"inspire_references": [("1", "2"), ("1", None), (None, "1")], "inspire_removed": [("1",)]},
+    ):
+        corpus = Corpus(session, folder)
+        change = corpus.begin()
+        change.append_all({table: b.frame(session, corpus.schemas[table], rows) for table, rows in appended.items()})
+        change.commit()
+    old, new = Corpus(session, folder, version=2), Corpus(session, folder)
+    written = old.ids_written_beyond(new).union(new.ids_written_beyond(old))
+    assert_same_rows(written.distinct(), [("1",), ("2",), (None,)])
+    expected = [
+        ("inspire_papers", ["1", None, None, "\u00e9", None, None, None, None], 1, 0),
+        ("inspire_references", ["1", "2"], 2, 1),
+        ("inspire_references", [None, "1"], 0, 1),
+    ]
+    for suspects in (written, None):
+        assert_same_rows(differing_rows(old.all_rows(), new.all_rows(), "id", suspects).drop("feed", "id"), expected)
+
+    shipping.compare_corpora(spark, folder, folder, str(tmp_path / "changes"), old_version=2)
+    with pytest.raises(ValueError, match="without a paper id"):
+        shipping.apply_changes(spark, str(tmp_path / "changes"), folder)
+
+
 def test_rows_are_repeated_in_runs(spark):
     rows = repeated(spark.range(9).selectExpr("id", "id AS times"), "times", at_once=3)
     assert_same_rows(rows.groupBy("id").count(), [(n, n) for n in range(1, 9)])

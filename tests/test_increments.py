@@ -6,7 +6,9 @@ from uuid import uuid4
 import pytest
 
 from citeloom.feeds import INSPIRE
+from citeloom.plans import shipping
 from citeloom.plans.load import load_pages
+from citeloom.plans.records import delete_papers
 from citeloom.runtime import narrowing
 from citeloom.runtime.scratch import materialize
 from citeloom.sources.corpus import Corpus
@@ -61,6 +63,16 @@ def test_a_larger_batch_still_shuffles_only_the_stored_ids_that_it_names(corpus,
     assert 0 < load(corpus, list(range(0, 2 * N_STORED, 3211)))["shuffled"] < 1_000
 
 
+def test_deleting_a_paper_and_shipping_that_cost_what_they_change(corpus, tmp_path_factory):
+    session, changes = corpus.spark, str(tmp_path_factory.mktemp("changes"))
+    with counting_work(session) as work:
+        unknown = delete_papers(session, corpus.folder, b.frame(session, "id string", [("4242",), ("4243",)]))
+        assert_same_rows(unknown, [("4243",)])
+        shipping.compare_corpora(session, corpus.folder, corpus.folder, changes, old_version=1)
+    assert_same_rows(shipping.read_changes(session, changes).select("id", "n_before", "n_after"), [("4242", 1, 0)])
+    assert work["shuffled"] < 1_000 and work["scanned"] < N_STORED
+
+
 @pytest.mark.parametrize("limits", [{}, {"MAX_LISTED_BYTES": 3}, {"MAX_LISTED_KEYS": 1, "MAX_HASHED_KEYS": 1}])
 def test_narrowing_loses_no_match_in_any_of_its_ways(spread_spark, monkeypatch, limits):
     for name, limit in limits.items():
