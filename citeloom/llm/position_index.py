@@ -5,7 +5,8 @@ through its letters once, and keeps the set of strings that match it so far with
 sets that match with one letter replaced, inserted or deleted. After an insertion or a deletion the
 letters of a match stand one position further or back, so those two sets read the shifted positions.
 
-One machine word holds 64 strings. All queries advance in step, each on just the words of its own range.
+One machine word holds 64 strings. All queries advance in step, each on just the words of its own range,
+and a query leaves a machine word as soon as no other string in it can still match.
 """
 
 from collections.abc import Iterator
@@ -29,8 +30,8 @@ class PositionIndex:
         The third array tells whether one of the two merely goes on after the other's end.
         """
         query, word = _ranges(firsts // WORD_BITS, -(-ends // WORD_BITS))
-        in_range = _low_bits(ends[query] - word * WORD_BITS) & ~_low_bits(firsts[query] - word * WORD_BITS)
-        all_but_last, exact, replaced, inserted, deleted = self._run(query, word, in_range)
+        others = _between(word, firsts[query], ends[query]) & ~_between(word, query, query + 1)
+        all_but_last, exact, replaced, inserted, deleted = self._run(query, word, others)
         found = []
         for sets, extra, at_end in (
             (replaced & ~exact, 0, False),
@@ -45,13 +46,14 @@ class PositionIndex:
             found.append((asker[fits], string[fits], np.full(fits.sum(), at_end)))
         return tuple(np.concatenate(parts) for parts in zip(*found))
 
-    def _run(self, query: np.ndarray, word: np.ndarray, in_range: np.ndarray) -> np.ndarray:
+    def _run(self, query: np.ndarray, word: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The sets after each query's last letter, led by the set without an error before that letter."""
         sets, going, slices = np.zeros((5, len(query)), np.uint64), np.arange(len(query)), self._slices()
-        sets[1] = in_range
+        sets[1] = others
         behind, here = np.zeros(self._shape, np.uint64), next(slices)
         for position, ahead in enumerate(slices):
-            if not len(going := going[self._lengths[query[going]] > position]):
+            going = going[(self._lengths[query[going]] > position) & sets[1:, going].any(axis=0)]
+            if not len(going):
                 return sets
             at = self._letters[self._starts[query[going]] + position], word[going]
             _, exact, replaced, inserted, deleted = sets[:, going]
@@ -81,9 +83,11 @@ def _ranges(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner, np.arange(len(owner)) + (ends - np.cumsum(sizes))[owner]
 
 
-def _low_bits(n_bits: np.ndarray) -> np.ndarray:
-    masks = np.array([2**n - 1 for n in range(WORD_BITS + 1)], np.uint64)
-    return masks[np.clip(n_bits, 0, WORD_BITS)]
+def _between(word: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bits of each machine word that stand for a range of strings."""
+    low_bits = np.array([2**n - 1 for n in range(WORD_BITS + 1)], np.uint64)
+    before_first, before_end = (low_bits[np.clip(bound - word * WORD_BITS, 0, WORD_BITS)] for bound in (firsts, ends))
+    return before_end & ~before_first
 
 
 def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,9 @@ from citeloom.runtime.skew import deal_out, spread_join, widen
 
 WORDS_PER_BUCKET = 4096
 
+# A search takes a step per letter, so a longer window than this is halved again unless its word is alone.
+LONGEST_WINDOW = 1 << 14
+
 # What each byte becomes before words are split at spaces, and the byte that opens U+00C0 to U+00FF in UTF-8.
 _FOLDED = re.sub(rb"[^a-z]", b" ", bytes(range(256)).lower())
 _ACCENTED_LEAD = 0xC3
@@ -86,8 +89,9 @@ def _in_buckets(counts: DataFrame, words_per_bucket: int) -> DataFrame:
     rows, placed = rows.selectExpr("*", "length(word) - extra AS shorter", "0 AS low", "shorter AS high"), []
     while True:
         rows = _halved(rows)
-        sizes = rows.where("high - low > 1").groupBy("bucket").count()
-        crowded, n_crowded = materialize_counting(sizes.where(f"count > {words_per_bucket}").select("bucket"))
+        room = F.expr(f"IF(high - low > {LONGEST_WINDOW}, 1, {words_per_bucket}) AS room")
+        sizes = rows.where("high - low > 1").groupBy("bucket", room).count()
+        crowded, n_crowded = materialize_counting(sizes.where("count > room").select("bucket"))
         if not n_crowded:
             window = "substr(word, low + 1, high - low + extra) AS window"
             rows = reduce(DataFrame.unionByName, [*placed, rows])

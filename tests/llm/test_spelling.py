@@ -2,8 +2,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from citeloom.llm import spelling
+from citeloom.llm.position_index import PositionIndex
 from citeloom.llm.spelling import group_variants, spelling_variants
 from tests.llm.corpus import ODD_TEXTS, documents, numbered
 from tests.support.sessions import assert_same_rows
@@ -50,5 +53,24 @@ def test_odd_rows_and_very_long_texts_and_words(spark):
     assert_same_rows(spelling_variants(docs), expected)
 
 
+def test_a_search_ends_once_no_other_string_can_match(monkeypatch):
+    lengths, read, slices = np.array([100_000, 100_000, 3, 3]), [], PositionIndex._slices
+    index = PositionIndex(np.array([0] * 100_000 + [1] * 100_000 + [0, 1, 2, 0, 1, 3]), lengths)
+    monkeypatch.setattr(PositionIndex, "_slices", lambda own: (read.append(1) or bits for bits in slices(own)))
+    asker, near, _ = index.one_edit_apart(np.zeros(4, int), np.full(4, 4))
+    assert sorted(zip(asker, near)) == [(2, 3), (3, 2)] and len(read) < 10
+
+
+def test_long_near_words_meet_in_a_short_window(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "LONGEST_WINDOW", 100)
+    long = "".join(random.Random(3).choices("abc", k=700))
+    counts = {long: 9, long[:350] + long[351:]: 4, long + "x": 1, "x" + long[1:]: 20, long[::-1]: 1}
+    table = spark.createDataFrame(list(counts.items()), "word string, n bigint")
+    filed = spelling._in_buckets(table, spelling.WORDS_PER_BUCKET).collect()
+    sizes = Counter(row.bucket for row in filed)
+    assert max(len(row.window) for row in filed if sizes[row.bucket] > 1) <= 101
+    assert_same_rows(group_variants(table), plain_groups(counts))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert spelling_variants(documents(spark, [])).isEmpty()
