@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from citeloom.llm import shingles
 from citeloom.llm.arrays import over_texts, raw_bytes, whole_groups
 from citeloom.llm.chosen_paths import Leaves, Recall, grow_forest, grow_subtrees
-from citeloom.llm.documents import document_key
+from citeloom.llm.documents import Carried, document_key
 from citeloom.operators.graphs import connected_components, least_connected
 from citeloom.runtime.narrowing import narrowed
 from citeloom.runtime.ordering import top_per_group
@@ -74,6 +74,23 @@ def near_copy_groups(docs: DataFrame, join: Join = Join()) -> DataFrame:
     is the least only in a group without others. Texts of any length are read whole, an empty table
     stays empty, and other columns are left out. Reruns with one `seed` agree.
     """
+    return _judged(docs, join).select("document.doc_id", "n_shingles", "component_id", "kept")
+
+
+@tidy
+def drop_near_copies(docs: DataFrame, join: Join = Join()) -> DataFrame:
+    """The rows that `near_copy_groups` keeps, with all their columns unchanged, whatever their names.
+
+    So rows that share their group's least id all stay, and so do texts without words. Only the keys of
+    the dropped rows are joined, and while these are few enough to broadcast, no text moves for that.
+    """
+    dropped = materialize(_judged(docs, join).where("NOT kept").select("document").distinct())
+    carried = Carried(docs)
+    return carried.restore(spread_join(carried.rows, dropped, "document", "left_anti"))
+
+
+def _judged(docs: DataFrame, join: Join) -> DataFrame:
+    """For each row its `document`, `n_shingles`, `component_id` and `kept`."""
     texts = widen(docs.select("doc_id", "text")).select(document_key(), "text")
     profile = over_texts(partial(shingles.profiles, shingle_words=join.shingle_words, seed=join.seed), shingles.PROFILE)
     rows = materialize(texts.withColumn("profile", profile).select("document", "profile.*"))
@@ -82,7 +99,7 @@ def near_copy_groups(docs: DataFrame, join: Join = Join()) -> DataFrame:
     named = grouped.groupBy("group").agg(F.expr("min(least_id) AS component_id"))
     components = spread_join(grouped, named, "group").select("digest", "component_id")
     return spread_join(rows, components, "digest", "left").selectExpr(
-        "document.doc_id",
+        "document",
         "n_shingles",
         "coalesce(component_id, document.doc_id) AS component_id",
         "coalesce(component_id, document.doc_id) <=> document.doc_id AS kept",

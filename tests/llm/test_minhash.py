@@ -7,9 +7,9 @@ import pytest
 
 from citeloom.llm import minhash, queries
 from citeloom.llm.chosen_paths import Recall
-from citeloom.llm.minhash import Join, near_copy_groups
+from citeloom.llm.minhash import Join, drop_near_copies, near_copy_groups
 from citeloom.llm.shingles import intersections
-from tests.llm.corpus import ODD_TEXTS, documents, numbered, sample_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, assert_carried, documents, numbered, sample_rows, words_of
 from tests.support.by_hand import islands
 from tests.support.sessions import assert_same_rows, without_broadcasts
 
@@ -54,6 +54,19 @@ def test_odd_rows_and_pairs_on_either_side_of_the_threshold(spark):
     assert_same_rows(near_copy_groups(docs, Join(threshold=0.85)), plain_groups(rows))
 
 
+def test_dropping_leaves_the_kept_rows_with_all_their_columns(spark):
+    rng = random.Random(15)
+    words = fresh(rng, 300)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *(" ".join(edited(rng, words, 1)) for _ in range(4))]
+    rows = [*numbered(texts), (16, texts[16]), (17, "another text under a dropped id"), (None, texts[18])]
+    docs = documents(spark, rows, clashing=True).selectExpr("*", "3 AS kept")
+    left = drop_near_copies(docs, Join(threshold=0.85))
+    found, expected = left.collect(), [row for row, (*_, kept) in zip(rows, plain_groups(rows)) if kept]
+    assert left.columns == docs.columns
+    assert_same_rows([(row.doc_id, row.text) for row in found], expected)
+    assert_carried(found)
+
+
 @pytest.mark.parametrize("task_sets", [64, 1000])
 def test_crowded_nodes_lose_no_link_and_a_dense_group_is_not_confirmed_pair_by_pair(spark, monkeypatch, task_sets):
     rng, shipped, confirmed = random.Random(14), [], minhash._confirmed
