@@ -17,6 +17,9 @@ NONE = -1
 VISITS_PER_STEP = 4
 LINKS_PER_PRUNING = 8
 
+# So many nodes choose their links together.
+NODES_AT_ONCE = 256
+
 # Bounds the vector components of the searches that advance in step.
 COMPONENTS_IN_STEP = 1 << 14
 
@@ -37,18 +40,16 @@ def empty_layers(n_nodes: int, degree: int) -> list[np.ndarray]:
 
 
 def build_layers(vectors: np.ndarray, degree: int, beam: int) -> list[np.ndarray]:
-    """Insert all nodes, in batches that are small against the graph so far."""
-    layers, done = empty_layers(len(vectors), degree), 1
-    while done < len(vectors):
-        top = max(level for level, links in enumerate(layers) if len(links) > done)
-        batch = np.arange(done, min(len(layers[top]), done + min(done // 16 + 1, _in_step(vectors))))
-        nearest = np.zeros((len(batch), 1), np.int32)
-        for level, links in reversed(list(enumerate(layers))):
-            nearest = _search_layer(vectors, links, vectors[batch], nearest[:, 0], beam if level <= top else 1)
-            if level <= top:
-                links[batch, :degree] = _diverse(vectors, batch, nearest, degree)
-                _link_back(vectors, links, batch)
-        done += len(batch)
+    """Link each node, in each of its layers, to a diverse choice of the `beam` nearest before it, and those back.
+
+    A shard is bounded, so matrix products find these candidates sooner than searches of the growing graph would.
+    """
+    layers = empty_layers(len(vectors), degree)
+    for links in layers:
+        nodes = np.arange(len(links))
+        for batch in np.split(nodes, nodes[NODES_AT_ONCE::NODES_AT_ONCE]):
+            links[batch, :degree] = _diverse(vectors, batch, _nearest_before(vectors, batch, beam), degree)
+        _link_back(vectors, links)
     return layers
 
 
@@ -129,6 +130,15 @@ def _first_seen(unseen: np.ndarray, active: np.ndarray, visitors: np.ndarray, ne
     return found
 
 
+def _nearest_before(vectors: np.ndarray, batch: np.ndarray, n: int) -> np.ndarray:
+    """For each of some consecutive nodes the `n` nearest among the earlier ones, filled up with `NONE`."""
+    scores = np.full((len(batch), max(batch[-1], n)), -np.inf, np.float32)
+    scores[:, : batch[-1]] = vectors[batch] @ vectors[: batch[-1]].T
+    scores[:, batch[0] :][np.arange(batch[0], scores.shape[1]) >= batch[:, None]] = -np.inf
+    nearest = np.argpartition(scores, -n, axis=1)[:, -n:].astype(np.int32)
+    return np.where(nearest < batch[:, None], nearest, NONE)
+
+
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
     """Choose each node's neighbours. Candidates that are nearer to a chosen one than to the node come last."""
     scores = _similarity(vectors, candidates, vectors[nodes])
@@ -145,13 +155,13 @@ def _diverse(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, deg
     return np.take_along_axis(candidates, np.argsort(passed_over, axis=1, kind="stable")[:, :degree], 1)
 
 
-def _link_back(vectors: np.ndarray, links: np.ndarray, batch: np.ndarray) -> None:
-    """Link the neighbours of new nodes to them in turn, and prune those that then have too many."""
+def _link_back(vectors: np.ndarray, links: np.ndarray) -> None:
+    """Link each node to the later ones that have chosen it, and prune those that then have too many."""
     width = links.shape[1]
-    sources, places = np.nonzero(links[batch] != NONE)
-    targets = links[batch[sources], places]
+    sources, places = np.nonzero(links != NONE)
+    targets = links[sources, places]
     order = np.argsort(targets, kind="stable")
-    sources, targets = batch[sources[order]], targets[order]
+    sources, targets = sources[order], targets[order]
     firsts = run_starts(targets)
     arrival = np.arange(len(targets)) - np.repeat(firsts, np.diff(firsts, append=len(targets)))
     wave, slot = np.divmod(arrival, LINKS_PER_PRUNING)

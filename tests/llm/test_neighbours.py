@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citeloom.llm import queries
 from citeloom.llm.neighbours import Effort, GraphShape, build_index, choose_effort, measure_recall, nearest_neighbours
+from citeloom.llm.small_world import NONE, build_layers, search_layers
 from tests.llm.corpus import sample_rows
 from tests.support.sessions import assert_same_rows
 
@@ -50,6 +51,18 @@ def test_recall_holds_in_full_shards_with_a_dense_cluster_and_many_copies(spark)
     assert recall(found, brute_force(rows, range(0, len(rows), 200))) >= 0.95
 
 
+@pytest.mark.parametrize("n_nodes", [1, 2, 9, 257, 700])
+def test_a_graph_links_distinct_other_nodes_of_each_layer_and_leads_to_every_node(n_nodes):
+    vectors = np.random.default_rng(n_nodes).normal(size=(n_nodes, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    layers = build_layers(vectors, degree=8, beam=32)
+    for links in layers:
+        for node, row in enumerate(links):
+            own = row[row != NONE].tolist()
+            assert len(set(own) - {node}) == len(own) >= min(8, len(links) - 1) and max(own, default=0) < len(links)
+    assert search_layers(vectors, layers, vectors, min(32, n_nodes))[:, 0].tolist() == list(range(n_nodes))
+
+
 def test_measured_recall_is_that_against_brute_force(spark):
     rows = list(enumerate(np.random.default_rng(3).normal(size=(600, 32)).tolist()))
     table = spark.createDataFrame(rows, EMBEDDINGS)
