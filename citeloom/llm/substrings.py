@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from citeloom.llm.arrays import Words, lists, over_texts, run_starts, split_words, structs
 from citeloom.llm.documents import WHITE_SPACE, WORD, Carried, document_key, words
 from citeloom.llm.spans import merge_spans, n_covered, or_none, outside
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime.scratch import materialize_measuring
+from citeloom.runtime.session import task_count
 from citeloom.runtime.skew import spread_join, widen
 
 MINIMISER_WORDS = 8
@@ -29,6 +30,9 @@ MINIMISER_WORDS = 8
 # A text that repeats itself keeps one minimiser throughout, and its run is cut after so many windows.
 LONGEST_RUN = 256
 
+# A slice holds at most one in so many of the packed words that fall to a task on average.
+SLICES_PER_TASK = 4
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,16 +69,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, windows_per_slic
 
 
 def _shared_runs(docs: DataFrame, window: int, windows_per_slice: int) -> DataFrame:
-    """For each `document`, its `runs` whose minimiser occurs in another document too."""
+    """For each `document`, its `runs` whose minimiser occurs in another document too.
+
+    A bucket is sliced by its packed words as well as by its windows, since a run of one window still carries all of it.
+    """
     found = over_texts(partial(_runs, window=window), "array<struct<minimiser: bigint, start: int, n_windows: int>>")
-    texts = widen(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
-    runs = materialize(texts.select(document_key(), "text").select("document", F.inline(found)))
+    texts = widen(docs.where("doc_id IS NOT NULL").select("doc_id", "text")).select(document_key(), "text")
+    n_words = f"coalesce(sum(n_windows + {window - 1}), 0)"
+    runs, total = materialize_measuring(texts.select("document", F.inline(found)), n_words=n_words)
+    words_per_slice = max(total["n_words"] // (SLICES_PER_TASK * task_count(docs.sparkSession)), LONGEST_RUN + window)
+    n_slices = f"ceil(greatest(sum(n_windows) / {windows_per_slice}, {n_words} / {words_per_slice}))"
     buckets = (
         runs.groupBy("minimiser")
-        .agg(
-            F.expr("min(document.doc_id) < max(document.doc_id) AS shared"),
-            F.expr(f"CAST(ceil(sum(n_windows) / {windows_per_slice}) AS int) AS n_slices"),
-        )
+        .agg(F.expr("min(document.doc_id) < max(document.doc_id) AS shared"), F.expr(f"int({n_slices}) AS n_slices"))
         .where("shared")
     )
     shared = spread_join(runs, buckets, "minimiser")
