@@ -50,10 +50,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, windows_per_slic
     """
     carried = Carried(docs)
     runs = _packed(carried.with_findings(_shared_runs(docs, window, windows_per_slice)), window)
+    # The slices of a bucket go to consecutive tasks. Settled runs only pass through, in whichever task.
+    n_tasks = task_count(docs.sparkSession)
+    task = F.expr(f"int(pmod(bigint(hash(minimiser)) + IF(packed IS NULL, hash(document, start), slice), {n_tasks}))")
     for hand_on in (True, False):
-        # Settled runs only pass through, in whichever task.
-        dealt = runs.repartition("minimiser", F.expr("IF(packed IS NULL, hash(document), slice)"))
-        in_buckets = dealt.sortWithinPartitions("minimiser", "slice", "document", "start")
+        in_buckets = runs.repartitionById(n_tasks, task).sortWithinPartitions("minimiser", "slice", "document", "start")
         runs = in_buckets.mapInArrow(partial(_judge_buckets, window=window, hand_on=hand_on), runs.schema)
     spans = merge_spans(runs.selectExpr("document", "start", f"start + n_windows + {window - 1} AS end"))
 
