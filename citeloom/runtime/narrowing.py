@@ -40,8 +40,8 @@ def narrowed(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     rows = rows.where(F.expr(key).between(found["least"], found["greatest"]))
     if found["n"] > MAX_HASHED_KEYS:
         return rows
-    hashes = F.broadcast(wanted.selectExpr("xxhash64(key) AS _wanted_hash"))
-    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted_hash"), "left_semi")
+    # As a filter, unlike a semi join, this also reaches every table that the rows were joined with on the key.
+    return rows.where(F.expr(f"xxhash64({key})").isin(F.broadcast(wanted.select(F.xxhash64("key")))))
 
 
 def _is_among(key: str, values: list[str] | list[int]) -> Column:

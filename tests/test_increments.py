@@ -63,6 +63,21 @@ def test_a_larger_batch_still_shuffles_only_the_stored_ids_that_it_names(corpus,
     assert 0 < load(corpus, list(range(0, 2 * N_STORED, 3211)))["shuffled"] < 1_000
 
 
+@pytest.mark.parametrize("max_listed_keys", [2_000, 10])
+def test_a_batch_shuffles_only_the_removals_that_it_names(corpus, monkeypatch, max_listed_keys):
+    monkeypatch.setattr(narrowing, "MAX_LISTED_KEYS", max_listed_keys)
+    change = corpus.begin_feed("inspire")
+    change.append("inspire_removed", corpus.spark.range(0, 2 * N_STORED, 4))
+    change.commit()
+    ids = range(0, 2 * N_STORED, 3211)
+    page = b.page(*(b.record(b.theory_paper(str(paper), "new")) for paper in ids))
+    with counting_work(corpus.spark) as work:
+        load_pages(corpus, INSPIRE, b.frame(corpus.spark, "page_id bigint, body string", [(1, page)]))
+    added = corpus.table("inspire_papers").where("title = 'new'").select("id")
+    assert_same_rows(added, [(str(paper),) for paper in ids if paper % 4 != 2])
+    assert 0 < work["shuffled"] < 1_000
+
+
 def test_deleting_a_paper_and_shipping_that_cost_what_they_change(corpus, tmp_path_factory):
     session, changes = corpus.spark, str(tmp_path_factory.mktemp("changes"))
     with counting_work(session) as work:
