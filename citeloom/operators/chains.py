@@ -3,12 +3,14 @@
 No chain is walked row by row, since one may hold most of the log. Requests that follow each other
 in the log form *runs*, which windows over bounded blocks find. A chain only has to be traced from
 run to run, and pointer doubling does that in a logarithmic number of joins.
+
+A source that makes requests has walked its chains already, so its attempts need only be summed up by step.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.attempts import settle_attempts
+from citeloom.operators.attempts import THROTTLED, WAIT_SECONDS, settle_attempts
 from citeloom.runtime.scratch import materialize, materialize_measuring
 from citeloom.runtime.skew import spread_join
 
@@ -39,10 +41,7 @@ def follow_chains(
 
     # A chain that ends although it was offered a token has sent that token before.
     ends = steps.groupBy("harvest_id").agg(F.expr("max(step) AS step"), F.expr("true AS is_last"))
-    if max_steps is not None:
-        pauses = cursors.selectExpr("harvest_id", f"step + {max_steps} AS pause")
-        steps = spread_join(steps, pauses, "harvest_id").where("step < pause")
-    return steps.join(ends, ["harvest_id", "step"], "left").selectExpr(
+    return _until_pause(steps, cursors, max_steps).join(ends, ["harvest_id", "step"], "left").selectExpr(
         "harvest_id",
         "CAST(step AS int) AS step",
         "IF(request = '', NULL, substr(request, 2)) AS sent_token",
@@ -54,6 +53,44 @@ def follow_chains(
     )
 
 
+def walked_steps(
+    statuses: DataFrame, cursors: DataFrame, sent_before: DataFrame | None = None, max_steps: int | None = None
+) -> DataFrame:
+    """What `follow_chains` gives, in one aggregate, for attempts that carry their `step` and whether it `ends_walk`."""
+    request = ["harvest_id", "step", "sent_token"]
+    answer = "struct(page_id, IF(ends_walk AND state = 'more', 'loop', state) AS state, token, error_code)"
+    tried = statuses.selectExpr(
+        *request, f"IF(http_status = {THROTTLED}, NULL, {answer}) AS answer", f"{WAIT_SECONDS} AS wait_seconds"
+    )
+    # A request that was due is a step even if it has left no attempt.
+    going_on = statuses.where("state = 'more' AND NOT ends_walk").selectExpr("harvest_id", "step + 1", "token")
+    due = cursors.select(request).union(going_on)
+    steps = (
+        _until_pause(tried.unionByName(due, allowMissingColumns=True), cursors, max_steps)
+        .groupBy(request)
+        .agg(F.expr("max(answer) AS answer"), F.expr("sum(wait_seconds) AS wait_seconds"))
+        .select(*request, "answer.*", "wait_seconds")
+        .fillna({"state": "unanswered", "wait_seconds": 0})
+    )
+    return steps if sent_before is None else _until_loop(steps, statuses, sent_before)
+
+
+def _until_pause(steps: DataFrame, cursors: DataFrame, max_steps: int | None) -> DataFrame:
+    if max_steps is None:
+        return steps
+    pauses = cursors.selectExpr("harvest_id", f"step + {max_steps} AS pause")
+    return spread_join(steps, pauses, "harvest_id").where("step < pause").drop("pause")
+
+
+def _until_loop(steps: DataFrame, statuses: DataFrame, sent_before: DataFrame) -> DataFrame:
+    """A walk knows only its own tokens. So it is cut where it was first offered one that an earlier walk has sent."""
+    spent = sent_before.selectExpr("harvest_id", "sent_token AS token")
+    closing = spread_join(statuses, spent, spent.columns, "left_semi")
+    loops = closing.groupBy("harvest_id").agg(F.expr("min(step) AS closing_step"))
+    cut = spread_join(steps, loops, "harvest_id", "left").where("closing_step IS NULL OR step <= closing_step")
+    return cut.withColumn("state", F.expr("IF(step = closing_step, 'loop', state)")).drop("closing_step")
+
+
 def _request(token: str) -> str:
     """A join key for the request that sends a token, or sends none."""
     return f"coalesce(concat('=', {token}), '')"

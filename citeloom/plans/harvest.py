@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citeloom.feeds import ARXIV, FEEDS, Feed, inspire_feed
 from citeloom.operators import harvests
-from citeloom.operators.chains import follow_chains
+from citeloom.operators.chains import follow_chains, walked_steps
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
 from citeloom.operators.oai import DELIVERED_BODY, RESPONSE_STATE, page_status
 from citeloom.operators.versions import new_entries, stored_entries
@@ -112,9 +112,9 @@ def harvest_report(corpus: Corpus, feed: Feed, since: int = 0) -> DataFrame:
     )
 
 
-def journal_folder(corpus: Corpus, feed: Feed) -> str:
-    """The folder with a journal for each run. Those of finished runs serve only debugging, and may be deleted."""
-    return f"{corpus.folder}/journals/{feed.name}"
+def journal_folder(corpus: Corpus, feed: Feed | None = None) -> str:
+    """The folder with a journal for each run of one feed or of both. Those of finished runs may be deleted."""
+    return f"{corpus.folder}/journals/{feed.name}" if feed else f"{corpus.folder}/journals"
 
 
 def _begin_run(corpus: Corpus, feed: Feed, source: PageSource, set_spec: str | None, retry_only: bool) -> None:
@@ -137,7 +137,8 @@ def _run_leg(corpus: Corpus, feed: Feed, source: PageSource, run: _Run, last_not
     going = _with_format(cursors.where("failure IS NULL").withColumn("feed", F.lit(feed.name)), feed)
     leg = source.fetch(going, f"{journal_folder(corpus, feed)}/{run.began:010d}", run.horizon)
     entries = _open_entries(corpus, feed, leg, run)
-    statuses = entries.where("coalesce(pos, 0) = 0").selectExpr(*_ATTEMPT, RESPONSE_STATE, "token", "error_code")
+    of_page = (*_ATTEMPT, *leg.walk_columns, RESPONSE_STATE, "token", "error_code")
+    statuses = entries.where("coalesce(pos, 0) = 0").selectExpr(*of_page)
     steps = materialize(_steps(leg, statuses, earlier_steps))
     all_steps = steps if earlier_steps is None else steps.union(earlier_steps)
     cursors = harvests.advance_cursors(cursors, steps)
@@ -174,7 +175,7 @@ def _run_leg(corpus: Corpus, feed: Feed, source: PageSource, run: _Run, last_not
 
 def _open_entries(corpus: Corpus, feed: Feed, leg: Leg, run: _Run) -> DataFrame:
     """The entries of a leg's responses, and those that earlier legs have left waiting."""
-    entries = feed.entries(leg.attempts.selectExpr(*_ATTEMPT, DELIVERED_BODY), keep_pages=True)
+    entries = feed.entries(leg.attempts.selectExpr(*_ATTEMPT, *leg.walk_columns, DELIVERED_BODY), keep_pages=True)
     if run.waiting_from is not None:
         waiting = corpus.table(feed.table("waiting")).where(f"page_id >= {run.waiting_from}")
         entries = entries.union(waiting.select(F.inline(F.array(F.from_json("entry", entries.schema)))))
@@ -187,7 +188,7 @@ def _packed(entries: DataFrame) -> DataFrame:
 
 def _steps(leg: Leg, statuses: DataFrame, earlier_steps: DataFrame | None) -> DataFrame:
     """The steps that the chains take in a leg. Short of a horizon, a request without an answer may yet get one."""
-    steps = follow_chains(statuses, leg.cursors, earlier_steps, leg.max_steps)
+    steps = (walked_steps if leg.walk_columns else follow_chains)(statuses, leg.cursors, earlier_steps, leg.max_steps)
     return steps if leg.horizon is None else steps.where("state <> 'unanswered'")
 
 

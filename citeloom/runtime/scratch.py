@@ -69,12 +69,17 @@ def write_and_read(rows: DataFrame, folder: str, large_values: bool = False) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def table_folder(spark: SparkSession) -> str:
+    """The path of a new scratch folder, which a `tidy` job removes unless its result reads it."""
+    folder = new_folder(spark, "table")
+    if tables := _enclosing_tables.get():
+        tables.written[folder] = spark
+    return folder
+
+
 def materialize(rows: DataFrame, large_values: bool = False) -> DataFrame:
     """Compute rows once, into a scratch table."""
-    folder = new_folder(rows.sparkSession, "table")
-    if tables := _enclosing_tables.get():
-        tables.written[folder] = rows.sparkSession
-    return write_and_read(rows, folder, large_values)
+    return write_and_read(rows, table_folder(rows.sparkSession), large_values)
 
 
 class Tables:

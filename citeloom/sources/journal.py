@@ -23,7 +23,9 @@ from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.skew import deal_out
 from citeloom.runtime.tasks import map_rows
 from citeloom.sources.folders import list_paths
-from citeloom.sources.tables import empty_table
+from citeloom.sources.tables import SCHEMAS, empty_table
+
+WALKED_SCHEMA = f"{SCHEMAS['oai_pages']}, step int, ends_walk boolean"
 
 _STEP_SCHEMA = "harvest_id bigint, run string, step int, page_id bigint, http_status int, token string, page_uri string"
 _NOTED = ("page_id", "fetched_at", "http_status", "retry_after")
@@ -32,7 +34,7 @@ _NOTED = ("page_id", "fetched_at", "http_status", "retry_after")
 def walk_chain(
     cursor: dict, ask: Callable[[str | None], Iterable[dict]], journal: str, max_steps: int | None = None
 ) -> Iterator[dict]:
-    """The attempts, shaped like `oai_pages`, on the chain that leads on from a cursor.
+    """The attempts on the chain that leads on from a cursor, each with its `step` and whether that `ends_walk`.
 
     `ask` makes the attempts at the request that sends a token. One that gets no answer ends the walk
     and is not saved, so a later walk makes it again.
@@ -43,7 +45,8 @@ def walk_chain(
         sent.add(token)
         is_saved = is_saved and storage.exists(f"{place}.json")
         attempts, following = _read_step(place) if is_saved else _save_step(list(ask(token)), place, journal, sent)
-        yield from (cursor | attempt | {"sent_token": token} for attempt in attempts)
+        request = {"sent_token": token, "step": step, "ends_walk": following is None}
+        yield from (cursor | attempt | request for attempt in attempts)
         if (token := following) is None:
             return
 

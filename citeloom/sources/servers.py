@@ -1,18 +1,19 @@
 """Replaceable sources of server responses: live over HTTP, or replayed from a log.
 
-A source only produces log rows, one per attempt. Which attempt is the answer, what it is worth and
-where a chain of tokens ends is decided by the same operators for every source.
+A source only produces log rows, one per attempt. What an answer is worth is decided by the same operators for
+every source. One that makes its requests in turn also numbers their steps, so its chains need not be traced again.
 """
 
 import time
 import urllib.error
 import urllib.request
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, urlencode
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from citeloom.feeds import Feed
 from citeloom.functions.text import sql_literal
 from citeloom.operators.attempts import DEFAULT_WAIT_SECONDS, THROTTLED
-from citeloom.operators.chains import follow_chains
 from citeloom.operators.harvests import harvest_windows
-from citeloom.operators.oai import page_status
-from citeloom.runtime.scratch import materialize
+from citeloom.runtime import storage
+from citeloom.runtime.paths import SharedPath
+from citeloom.runtime.scratch import materialize, table_folder
 from citeloom.runtime.skew import deal_out, spread_join, widen
 from citeloom.runtime.tasks import map_rows
-from citeloom.sources.journal import walk_chain
+from citeloom.sources.journal import WALKED_SCHEMA, walk_chain
 from citeloom.sources.pages import decode_xml
 from citeloom.sources.tables import SCHEMAS
 
@@ -57,6 +58,11 @@ class Leg(NamedTuple):
     horizon: int | None = None
     stalled: bool = False
 
+    @property
+    def walk_columns(self) -> list[str]:
+        """What the attempts tell of their place on a chain; nothing unless the source has walked it."""
+        return [name for name in ("step", "ends_walk") if name in self.attempts.columns]
+
 
 class PageSource(Protocol):
     """Where the pages of a feed come from."""
@@ -94,7 +100,7 @@ class _Replay:
         """The rows of the cursors' harvests in a range of page ids, which reaches the scan."""
         rows = self.log if since is None else self.log.where(f"page_id >= {since}")
         rows = rows if horizon is None else rows.where(f"page_id < {horizon}")
-        return widen(spread_join(rows, cursors.select("harvest_id"), "harvest_id", "left_semi"), "page_id")
+        return widen(_of_harvests(rows, cursors), "page_id")
 
 
 @dataclass(frozen=True)
@@ -128,23 +134,19 @@ class PausedPages(_Replay):
 class LoggedServer(_Replay):
     """Answers from a log request by request, so that a replay saves every page just as a live harvest does.
 
-    Each chain streams through a task in the order of its requests. `on_request` is called there with
+    Each harvest streams through a task in the order of its log. `on_request` is called there with
     the `harvest_id` and the token of every request that is really made.
     """
 
     on_request: Callable[[int, str | None], object] | None = None
 
     def fetch(self, cursors: DataFrame, journal: str, since: int | None = None) -> Leg:
-        request = "struct(harvest_id, sent_token) AS request"
-        logged = self.logged(cursors, None)
-        steps = follow_chains(materialize(page_status(logged).drop("body")), cursors)
-        attempts = logged.selectExpr(request, "page_id", "struct(* EXCEPT (harvest_id)) AS attempt")
-        script = spread_join(attempts, steps.selectExpr(request, "step", "page_id AS answer"), "request")
-        script = script.where("answer IS NULL OR page_id <= answer").selectExpr("request.harvest_id", "step", "attempt")
-        script = script.unionByName(cursors.selectExpr("harvest_id", "struct(*) AS cursor"), allowMissingColumns=True)
-        lanes = deal_out(script, "harvest_id").sortWithinPartitions("harvest_id", "step", "attempt.page_id")
-        replay = partial(_replay, journal, self.on_request)
-        return Leg(map_rows(lanes, replay, SCHEMAS["oai_pages"], _PAGES_PER_BATCH), cursors)
+        attempts = _of_harvests(self.log, cursors).selectExpr("harvest_id", "struct(* EXCEPT (harvest_id)) AS attempt")
+        script = attempts.unionByName(cursors.selectExpr("harvest_id", "struct(*) AS cursor"), allowMissingColumns=True)
+        lanes = deal_out(script, "harvest_id").sortWithinPartitions("harvest_id", "attempt.page_id")
+        aside = SharedPath(cursors.sparkSession, table_folder(cursors.sparkSession)).uri
+        replay = partial(_replay, journal, aside, self.on_request)
+        return Leg(map_rows(lanes, replay, WALKED_SCHEMA, _PAGES_PER_BATCH), cursors)
 
 
 @dataclass(frozen=True)
@@ -239,7 +241,7 @@ class OaiServer:
         served = materialize(cursors.orderBy("from_day", "harvest_id").limit(_WINDOWS_PER_TASK * n_lanes))
         lanes = served.repartition(n_lanes).sortWithinPartitions("from_day")
         walk = partial(_walk, self.base_url, self.client, journal, self.pages_per_leg)
-        return Leg(map_rows(lanes, walk, SCHEMAS["oai_pages"], _PAGES_PER_BATCH), served, self.pages_per_leg)
+        return Leg(map_rows(lanes, walk, WALKED_SCHEMA, _PAGES_PER_BATCH), served, self.pages_per_leg)
 
 
 @dataclass(frozen=True)
@@ -265,15 +267,46 @@ def _walk(base_url: str, client: Client, journal: str, max_steps: int, cursors:
         yield from walk_chain(cursor, partial(ask, cursor), journal, max_steps)
 
 
-def _replay(journal: str, on_request: Callable | None, script: Iterator[dict]) -> Iterator[dict]:
-    def ask(harvest_id: int, requests: Iterator[tuple], token: str | None) -> Iterator[dict]:
+def _of_harvests(log: DataFrame, cursors: DataFrame) -> DataFrame:
+    return spread_join(log, cursors.select("harvest_id"), "harvest_id", "left_semi")
+
+
+def _replay(journal: str, aside: str, on_request: Callable | None, script: Iterator[dict]) -> Iterator[dict]:
+    def ask(harvest_id: int, log: _LogReader, token: str | None) -> Iterator[dict]:
         if on_request:
             on_request(harvest_id, token)
-        return next((attempts for sent, attempts in requests if sent == token), iter(()))
+        return log.attempts(token)
 
     for harvest_id, rows in groupby(script, itemgetter("harvest_id")):
-        cursor, requests = next(rows)["cursor"], groupby(map(itemgetter("attempt"), rows), itemgetter("sent_token"))
-        yield from walk_chain(cursor, partial(ask, harvest_id, requests), journal)
+        cursor, log = next(rows)["cursor"], _LogReader(map(itemgetter("attempt"), rows), aside)
+        yield from walk_chain(cursor, partial(ask, harvest_id, log), journal)
+
+
+class _LogReader:
+    """One harvest's log, read once. The bodies of rows that come before their turn wait in a shared folder."""
+
+    def __init__(self, rows: Iterator[dict], folder: str):
+        self._rows, self._folder, self._early = rows, folder, defaultdict(list)
+
+    def attempts(self, token: str | None) -> Iterator[dict]:
+        """The rows that sent a token, up to the first that was not throttled."""
+        for attempt in chain(self._passed(token), self._coming(token)):
+            yield attempt
+            if attempt["http_status"] != THROTTLED:
+                return
+
+    def _passed(self, token: str | None) -> Iterator[dict]:
+        for row, uri in self._early.pop(token, ()):
+            yield row | {"body": storage.read_bytes(uri).decode()} if uri else row
+
+    def _coming(self, token: str | None) -> Iterator[dict]:
+        for row in self._rows:
+            if row["sent_token"] == token:
+                yield row
+                continue
+            if uri := row["body"] and f"{self._folder}/{row['page_id']}":
+                storage.write_bytes(uri, row.pop("body").encode(), self._folder)
+            self._early[row["sent_token"]].append((row, uri))
 
 
 def _arguments(cursor: dict, token: str | None) -> str:

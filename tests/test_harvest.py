@@ -9,6 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from citeloom.feeds import INSPIRE
 from citeloom.operators import chains, harvests
@@ -174,12 +175,35 @@ def test_a_replay_request_by_request_stores_what_a_bulk_replay_does(spark, tmp_p
     assert_same_rows(steps.select("harvest_id", "step", "page_id"), [(1, 1, 4), (1, 2, 7), (1, 3, 1), (2, 1, 3)])
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_walked_chains_take_the_steps_of_traced_ones_in_a_log_of_any_order(spark, tmp_path, monkeypatch, shuffled):
+    log = spark.read.parquet(str(b.write_tables(tmp_path, awkward_tables(seed=3)) / "oai_pages.parquet"))
+    log = materialize(log.withColumn("page_id", F.xxhash64("page_id"))) if shuffled else log
+    windows = harvests.harvest_windows(log)
+    traced = fetch_windows(windows, LoggedPages(log), str(tmp_path / "traced")).collect()
+    monkeypatch.delattr(chains, "_entry_points")
+    assert {"more", "unanswered"} < {step.state for step in traced}
+    assert_same_rows(fetch_windows(windows, LoggedServer(log), str(tmp_path / "walked")), traced)
+
+
+def test_a_live_chain_ends_where_it_is_offered_the_token_of_an_earlier_leg(spark, tmp_path):
+    offered = {"2020-01-01": "a", "a": "b", "b": "a"}
+    answers = {sent: [Response(200, paper_page("1", token=token))] for sent, token in offered.items()}
+    client = scripted_client(tmp_path / "requests", answers)
+    server = OaiServer("http://oai.example/", client, until_day="2020-01-02", pages_per_leg=2)
+    windows = server.windows(spark, INSPIRE, None, "2020-01-01").withColumn("feed", F.lit("inspire"))
+    steps = fetch_windows(windows, server, str(tmp_path / "pages")).select("step", "sent_token", "state")
+    assert_same_rows(steps, [(1, None, "more"), (2, "a", "more"), (3, "b", "loop")])
+
+
 def test_a_harvest_leaves_no_scratch_table(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_DIR, str(tmp_path / "shared"))
     harvest(session, str(tmp_path / "corpus"), INSPIRE, LoggedPages(b.frame(session, "oai_pages", LOOPING_LOG)))
     assert titles(spark, str(tmp_path / "corpus"))["2"] == "logged first" and not list((tmp_path / "shared").iterdir())
+    harvest(session, str(tmp_path / "walked"), INSPIRE, LoggedServer(b.frame(session, "oai_pages", UNORDERED_LOG)))
+    assert titles(spark, str(tmp_path / "walked"))["1"] == "least page" and not list((tmp_path / "shared").iterdir())
 
 
 def test_a_loop_is_found_across_legs(spark, tmp_path):
