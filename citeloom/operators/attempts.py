@@ -12,6 +12,9 @@ from citeloom.runtime.skew import spread_join, widen
 THROTTLED = 503
 DEFAULT_WAIT_SECONDS = 30
 
+# The status logged for a request that got no HTTP response at all.
+NO_RESPONSE = 0
+
 WAIT_SECONDS = f"IF(http_status = {THROTTLED}, coalesce(retry_after, {DEFAULT_WAIT_SECONDS}), 0)"
 
 

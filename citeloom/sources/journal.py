@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import sql_literal
-from citeloom.operators.attempts import THROTTLED
+from citeloom.operators.attempts import NO_RESPONSE, THROTTLED
 from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
 from citeloom.runtime.skew import deal_out
@@ -92,7 +92,7 @@ def last_responses(steps: DataFrame) -> DataFrame:
 
 
 def _save_step(attempts: list[dict], place: str, journal: str, sent: set) -> tuple[list[dict], str | None]:
-    if not attempts or attempts[-1]["http_status"] == THROTTLED:
+    if not attempts or attempts[-1]["http_status"] in (THROTTLED, NO_RESPONSE):
         return attempts, None
     body, staging = attempts[-1]["body"], f"{journal}/_drafts"
     if body is not None:

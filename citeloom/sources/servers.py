@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from citeloom.feeds import Feed
 from citeloom.functions.text import sql_literal
-from citeloom.operators.attempts import DEFAULT_WAIT_SECONDS, THROTTLED
+from citeloom.operators.attempts import DEFAULT_WAIT_SECONDS, NO_RESPONSE, THROTTLED
 from citeloom.operators.harvests import harvest_windows
 from citeloom.runtime import storage
 from citeloom.runtime.paths import SharedPath
@@ -35,9 +35,6 @@ from citeloom.sources.journal import WALKED_SCHEMA, walk_chain
 from citeloom.sources.pages import decode_xml
 from citeloom.sources.tables import SCHEMAS
 
-# The status logged for a request that got no HTTP response at all.
-NO_RESPONSE = 0
-
 # Log ids end in the number of the task that made the request.
 MAX_PARALLEL = 1_000
 

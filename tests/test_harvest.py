@@ -17,7 +17,7 @@ from citeloom.operators.oai import page_status
 from citeloom.plans.harvest import fetch_windows, harvest, harvest_report, journal_folder, update_corpus
 from citeloom.runtime.scratch import CHECKPOINT_DIR, materialize
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.journal import last_responses, saved_progress, saved_steps
+from citeloom.sources.journal import last_responses, saved_progress, saved_steps, walk_chain
 from citeloom.sources.servers import NO_RESPONSE, Client, LoggedPages, LoggedServer, OaiServer, Response, http_get
 from tests.support import builders as b
 from tests.support.awkward import awkward_tables
@@ -168,6 +168,20 @@ def test_a_killed_live_update_repeats_no_answered_request_and_keeps_the_last_raw
     assert_same_rows(last_responses(steps).select("last_body"), [("<cut off é",)])
 
 
+def test_a_request_that_timed_out_is_made_again_after_a_restart(tmp_path):
+    replies = [(200, paper_page("1", token="a")), (NO_RESPONSE, None), (200, paper_page("2"))]
+    cursor, asked = {"harvest_id": 1, "step": 1, "sent_token": None}, []
+
+    def ask(token):
+        status, body = replies[len(asked)]
+        asked.append(token)
+        return [b.logged(len(asked), body, token, http_status=status, retry_after=None)]
+
+    for last_status in (NO_RESPONSE, 200):
+        assert [attempt["http_status"] for attempt in walk_chain(cursor, ask, f"file:{tmp_path}")] == [200, last_status]
+    assert asked == [None, "a", "a"]
+
+
 def test_a_replay_request_by_request_stores_what_a_bulk_replay_does(spark, tmp_path):
     harvest(spark, str(tmp_path), INSPIRE, LoggedServer(b.frame(spark, "oai_pages", UNORDERED_LOG)))
     assert titles(spark, str(tmp_path)) == {"1": "least page", "2": "least reached page"}
