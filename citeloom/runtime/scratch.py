@@ -119,14 +119,18 @@ def tidy[**P, R](job: Callable[P, R]) -> Callable[P, R]:
 
 
 def _scanned_paths(rows: DataFrame) -> Iterator[str]:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for leaf in map(leaves.apply, range(leaves.size())):
+    plan = rows._jdf.queryExecution().analyzed()
+    for leaf in (leaf for part in (plan, *_items(plan.subqueriesAll())) for leaf in _items(part.collectLeaves())):
         if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
             yield from leaf.relation().location().rootPaths().mkString("\n").split("\n")
         elif leaf.nodeName() == "DataSourceV2Relation":
             yield leaf.table().name()
 
 
+def _items(scala_sequence: Any) -> Iterator[Any]:
+    return map(scala_sequence.apply, range(scala_sequence.size()))
+
+
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """Attach named SQL aggregates that the next action on the rows computes on its way."""
     observation = Observation()
