@@ -17,6 +17,7 @@ from citeloom.operators.attempts import settle_fetches
 from citeloom.operators.inspire import THEORY_SUBJECTS, Subjects
 from citeloom.operators.lookups import dateless_papers
 from citeloom.operators.versions import admitted, named_by, net_changes, new_entries, stored_entries
+from citeloom.runtime.narrowing import narrowed
 from citeloom.runtime.scratch import materialize, materialize_counting, tidy, write_and_read
 from citeloom.runtime.skew import spread_join
 from citeloom.sources.corpus import Corpus
@@ -157,17 +158,14 @@ def crawl_missing_citations(
     added papers with the number of their wave as `round_no`.
     """
     corpus = Corpus(spark, corpus_folder).require()
-    start, citing = corpus.version, corpus.table("inspire_papers")
+    start, citing = corpus.version, None
     asked, waves = empty_table(spark, "id string"), empty_table(spark, "id string, round_no int")
     for wave in count(1):
-        papers = corpus.table("inspire_papers")
-        cited = spread_join(corpus.table("inspire_references"), citing.select("id"), "id", "left_semi").select("ref_id")
-        known = asked.union(papers.select("id"))
-        missing, n_missing = materialize_counting(id_table(spark, cited).join(known, "id", "left_anti"))
+        missing, n_missing = materialize_counting(_cited_but_unstored(corpus, citing).join(asked, "id", "left_anti"))
         if not n_missing:
             break
         fetched = _fetch_entries(missing, source, subjects)
-        citing, n_added = new_entries(fetched, papers)
+        citing, n_added = new_entries(fetched, corpus.table("inspire_papers"))
         _commit(corpus, fetched, citing)
         if not n_added:
             break
@@ -175,6 +173,19 @@ def crawl_missing_citations(
     return waves.join(corpus.overview("inspire", start).where("added"), "id").drop("added")
 
 
+def _cited_but_unstored(corpus: Corpus, citing: DataFrame | None) -> DataFrame:
+    """Each `id` that the corpus lacks among those that some papers cite, or all do. A few papers cost a few lookups."""
+    papers, references = corpus.table("inspire_papers").select("id"), corpus.table("inspire_references")
+
+    def cited_by(ids: DataFrame, rows: DataFrame) -> DataFrame:
+        return id_table(corpus.spark, spread_join(rows, ids, "id", "left_semi").select("ref_id"))
+
+    if citing is None:
+        return cited_by(papers, references).join(papers, "id", "left_anti")
+    cited = materialize(cited_by(citing.select("id"), narrowed(references, "id", citing.select("id"))))
+    return cited.join(named_by(papers, cited), "id", "left_anti")
+
+
 def _fetch_entries(ids: DataFrame, source: RecordSource, subjects: Subjects) -> DataFrame:
     """One entry per asked `record_id`. Its `id` is null exactly if the fetch failed."""
     documents = settle_fetches(ids, source.fetch(ids)).select("record_id", "fetch_id", "http_status", "body")

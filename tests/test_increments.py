@@ -8,10 +8,11 @@ import pytest
 from citeloom.feeds import INSPIRE
 from citeloom.plans import shipping
 from citeloom.plans.load import load_pages
-from citeloom.plans.records import delete_papers
+from citeloom.plans.records import crawl_missing_citations, delete_papers
 from citeloom.runtime import narrowing
 from citeloom.runtime.scratch import materialize
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.servers import LoggedRecords
 from citeloom.sources.tables import CORPUS_COLUMNS
 from tests.support import builders as b
 from tests.support.sessions import assert_same_rows, without_broadcasts
@@ -88,6 +89,26 @@ def test_deleting_a_paper_and_shipping_that_cost_what_they_change(corpus, tmp_pa
     assert work["shuffled"] < 1_000 and work["scanned"] < N_STORED
 
 
+def test_the_result_of_a_larger_batch_can_be_read_after_its_job_has_tidied_up(corpus, monkeypatch):
+    monkeypatch.setattr(narrowing, "MAX_LISTED_KEYS", 1)
+    unknown = delete_papers(corpus.spark, corpus.folder, b.frame(corpus.spark, "id string", [("4242",), ("4243",)]))
+    assert_same_rows(unknown, [("4243",)])
+
+
+def test_only_the_first_wave_of_a_crawl_shuffles_the_stored_ids(corpus):
+    change = corpus.begin_feed("inspire")
+    edges = [("0", "1"), ("1", "3"), ("1", "2"), ("3", "5"), ("5", "4"), ("7", "9")]
+    change.append("inspire_references", b.frame(corpus.spark, "inspire_references", edges))
+    change.commit()
+    answers = [(n, str(n), 200, None, b.document(b.theory_paper(str(n)))) for n in (1, 3, 5, 9)]
+    schema = "fetch_id bigint, record_id string, http_status int, retry_after int, body string"
+    log = b.frame(corpus.spark, schema, answers)
+    with counting_work(corpus.spark) as work:
+        added = crawl_missing_citations(corpus.spark, corpus.folder, LoggedRecords(log))
+    assert_same_rows(added.select("id", "round_no"), [("1", 1), ("3", 2), ("5", 3)])
+    assert work["shuffled"] < 2 * N_STORED + 1_000
+
+
 @pytest.mark.parametrize("limits", [{}, {"MAX_LISTED_BYTES": 3}, {"MAX_LISTED_KEYS": 1, "MAX_HASHED_KEYS": 1}])
 def test_narrowing_loses_no_match_in_any_of_its_ways(spread_spark, monkeypatch, limits):
     for name, limit in limits.items():
