@@ -5,10 +5,19 @@ So each word keeps its best papers as *champions*. They give a floor that a sear
 reach. The weakest words of the search, which together cannot reach that floor, then bring in no papers
 of their own, and are looked up only for those that the other words have found (MaxScore; Turtle and
 Flood, 1995).
+
+Even so a search meets a fixed share of all papers. So papers are dealt into shards and searches into
+blocks, and a task scores a *tile* of one shard and one block. Only its best hits ever leave that task.
 """
 
+from itertools import groupby
+from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +25,8 @@ from citeloom.functions.text import words
 from citeloom.runtime.narrowing import narrowed
 from citeloom.runtime.ordering import top_per_group
 from citeloom.runtime.scratch import materialize, materialize_measuring, tidy
-from citeloom.runtime.skew import spread_join, tiled_join, widen
+from citeloom.runtime.skew import deal_out, spread_join, widen
+from citeloom.runtime.tasks import ROWS_PER_BATCH
 
 # BM25's usual saturation of repeated words, and its usual allowance for a paper's length.
 SATURATION = 1.2
@@ -24,9 +34,13 @@ LENGTH_ALLOWANCE = 0.75
 
 CHAMPIONS_PER_WORD = 100
 
+# How many postings, and how many words of searches, make up the two sides of a tile.
+POSTINGS_PER_SHARD = 3_000_000
+TERMS_PER_BLOCK = 1_000_000
+
 # Hits are ordered by their scores to so many decimals. Anything within one such step of a floor may still tie with it.
 DECIMALS = 6
-_MARGIN = f"{2 * 10.0**-DECIMALS}D"
+_MARGIN = 2 * 10.0**-DECIMALS
 _BEST_FIRST = f"round(score, {DECIMALS}) DESC, id"
 
 
@@ -40,6 +54,15 @@ class WordIndex(NamedTuple):
     words: DataFrame
 
 
+class _Term(NamedTuple):
+    """A word of a search inside a tile. The `papers` that hold it are numbered, and sorted, by their ids."""
+
+    papers: np.ndarray
+    weights: np.ndarray
+    best: float
+    is_weak: bool
+
+
 def weighted_postings(texts: DataFrame) -> DataFrame:
     """The postings of papers with a unique `id` and a `text`. Those without words count for the statistics too."""
     split, totals = materialize_measuring(
@@ -49,7 +72,7 @@ def weighted_postings(texts: DataFrame) -> DataFrame:
     )
     occurrences = split.selectExpr("explode(words) AS word", "id", "size(words) AS length")
     counted = materialize(occurrences.groupBy("word", "id", "length").count())
-    holders = counted.groupBy("word").agg(F.expr("count(*) AS n"))
+    holders = materialize(counted.groupBy("word").agg(F.expr("count(*) AS n")))
     rarity = f"ln(1 + ({totals['n_papers']} - n + 0.5D) / (n + 0.5D))"
     damping = f"{SATURATION}D * ({1 - LENGTH_ALLOWANCE}D + {LENGTH_ALLOWANCE}D * length / {totals['mean_length']}D)"
     weight = f"{rarity} * {SATURATION + 1}D * count / (count + {damping}) AS weight"
@@ -75,7 +98,7 @@ def best_hits(index: WordIndex, searches: DataFrame, n_hits: int = 10, skip_own_
     distinct = materialize(asked.select("spelled").distinct().withColumn("search", F.monotonically_increasing_id()))
     n_needed = n_hits + skip_own_id
     terms = _terms(index, distinct.selectExpr("search", "explode(split(spelled, ' ')) AS word"), n_needed)
-    scored = _scored(narrowed(index.postings, "word", terms.select("word")), terms)
+    scored = _scored(narrowed(index.postings, "word", terms.select("word")), terms, n_needed)
 
     hits = top_per_group(scored, "search", _BEST_FIRST, n_needed).groupBy("search")
     hits = distinct.join(hits.agg(F.expr("sort_array(collect_list(struct(place, id, score))) AS hits")), "search")
@@ -91,20 +114,78 @@ def _terms(index: WordIndex, searched: DataFrame, n_hits: int) -> DataFrame:
     at_least = met.groupBy("search", "id").agg(F.expr("sum(weight) AS floor"))
     floors = top_per_group(at_least, "search", "floor DESC", n_hits).where(f"place = {n_hits}")
     terms = known.drop("champions").join(floors, "search", "left")
-    terms = terms.selectExpr("search", "word", "best", f"coalesce(floor, 0) - {_MARGIN} AS floor")
+    terms = terms.selectExpr("search", "word", "best", f"coalesce(floor, 0) - {_MARGIN}D AS floor")
     with_all_weaker = "sum(best) OVER (PARTITION BY search ORDER BY best, word)"
     return materialize(terms.selectExpr("*", f"{with_all_weaker} < floor AS is_weak"))
 
 
-def _scored(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """The full `score` of every `search` and `id` that may reach the search's floor."""
-    found = tiled_join(terms.where("NOT is_weak").select("search", "word"), postings, "word")
-    partial = found.groupBy("search", "id").agg(F.expr("sum(weight) AS weight"))
-    outlook = terms.groupBy("search").agg(
-        F.expr("max(floor) - sum(IF(is_weak, best, 0)) AS needed"),
-        F.expr("collect_list(word) FILTER (WHERE is_weak) AS weak_words"),
+def _scored(postings: DataFrame, terms: DataFrame, n_hits: int) -> DataFrame:
+    """The full `score` of every `search` and `id` that may be among the best `n_hits` of its shard."""
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(ceil(postings.count() / POSTINGS_PER_SHARD), cores)
+    n_blocks = max(ceil(terms.count() / TERMS_PER_BLOCK), 1)
+    shards = postings.selectExpr(
+        "*", f"int(pmod(xxhash64(id), {n_shards})) AS shard", f"explode(sequence(0, {n_blocks - 1})) AS block"
+    )
+    blocks = terms.selectExpr(
+        "*", f"explode(sequence(0, {n_shards - 1})) AS shard", f"int(pmod(xxhash64(search), {n_blocks})) AS block"
+    )
+    shards, blocks = (deal_out(side, "shard", "block").groupBy("shard", "block") for side in (shards, blocks))
+    schema = f"search bigint, id {dict(postings.dtypes)['id']}, score double"
+    return shards.cogroup(blocks).applyInArrow(lambda shard, block: _scored_in_tile(shard, block, n_hits), schema)
+
+
+def _scored_in_tile(postings: pa.Table, terms: pa.Table, n_hits: int) -> pa.Table:
+    ids, vocabulary = postings["id"].unique().sort(), postings["word"].unique()
+    paper_numbers = pc.index_in(postings["id"], ids).to_numpy()
+    word_numbers = pc.index_in(postings["word"], vocabulary).to_numpy().astype(np.int64)
+    cells, places = np.unique(word_numbers << 32 | paper_numbers, return_inverse=True)
+    papers, weights = cells & 0xFFFFFFFF, np.bincount(places, postings["weight"].to_numpy())
+    starts = np.searchsorted(cells, np.arange(len(vocabulary) + 1) << 32).tolist()
+
+    def term(row: dict) -> _Term:
+        own = slice(starts[row["number"]], starts[row["number"] + 1])
+        return _Term(papers[own], weights[own], row["best"], row["is_weak"])
+
+    terms = terms.append_column("number", pc.index_in(terms["word"], vocabulary)).drop_null()
+    terms = terms.sort_by([(column, "descending") for column in ("search", "best", "word")])
+    rows = (row for batch in terms.to_batches(ROWS_PER_BATCH) for row in batch.to_pylist())
+    hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for (search, floor), own_rows in groupby(rows, itemgetter("search", "floor")):
+        searched = list(map(term, own_rows))
+        if not searched[0].is_weak:
+            found, scores = _best_papers(searched, floor, n_hits)
+            hits.append((np.full(len(found), search), found, scores))
+    searches, found, scores = map(np.concatenate, zip(*hits))
+    return pa.table({"search": searches, "id": ids.take(found), "score": scores})
+
+
+def _best_papers(terms: list[_Term], floor: float, n_hits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best papers for some terms, which come strongest first, and their scores. Near ties are all kept."""
+    strong, weak = [term for term in terms if not term.is_weak], [term for term in terms if term.is_weak]
+    partial = np.bincount(
+        np.concatenate([term.papers for term in strong]), np.concatenate([term.weights for term in strong])
     )
-    hopeful = materialize(spread_join(partial, outlook, "search").where("weight >= needed").drop("needed"))
-    rest = spread_join(hopeful.selectExpr("search", "id", "explode(weak_words) AS word"), postings, ["word", "id"])
-    weights = hopeful.select("search", "id", "weight").union(rest.select("search", "id", "weight"))
-    return weights.groupBy("search", "id").agg(F.expr("sum(weight) AS score"))
+    to_come = sum(term.best for term in weak)
+    found = np.flatnonzero(partial > max(floor - to_come, 0))
+    found, scores = _hopeful(found, partial[found], to_come, floor, n_hits)
+    for term in weak:
+        at = term.papers[:-1].searchsorted(found)
+        to_come -= term.best
+        found, scores = _hopeful(found, scores + term.weights[at] * (term.papers[at] == found), to_come, floor, n_hits)
+    order = np.argsort(-scores, kind="stable")
+    found, scores = found[order], scores[order]
+    # Of papers with the very same score, such as copies, only those with the least ids can be hits.
+    kept = np.ones(len(found), bool)
+    kept[n_hits:] = scores[n_hits:] != scores[:-n_hits]
+    return found[kept], scores[kept]
+
+
+def _hopeful(
+    found: np.ndarray, scores: np.ndarray, to_come: float, floor: float, n_hits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those papers and scores that may still be among the best if they gain all the weight that is `to_come`."""
+    if len(found) > n_hits:
+        floor = max(floor, np.partition(scores, -n_hits)[-n_hits] - _MARGIN)
+    kept = scores >= floor - to_come
+    return found[kept], scores[kept]

@@ -46,6 +46,24 @@ def test_pruning_loses_no_hit_and_common_words_bring_in_no_papers(spark):
     assert_same_rows(terms.where("NOT is_weak").select("word"), [("w90",)])
 
 
+def test_only_the_best_hits_of_each_tile_leave_it(spark, monkeypatch):
+    rng, session = random.Random(8), without_broadcasts(spark, adaptive=True)
+    session.conf.unset("spark.citeloom.rowsPerSlice")
+    # No word is rare, and a third of the papers are copies.
+    texts = {str(n): " ".join(rng.choices(WORDS[:20], k=rng.randint(1, 30))) if n % 3 else "w0 w1" for n in range(900)}
+    asked = {f"q{n}": " ".join(rng.sample(WORDS[:20], 5)) for n in range(20)} | {"copy": "w0 w1"}
+    postings = materialize(search.weighted_postings(b.frame(session, "id string, text string", texts.items())))
+    index = search.WordIndex(postings, materialize(search.champions(postings, per_word=8)))
+    scored, results = search._scored, []
+    monkeypatch.setattr(search, "_scored", lambda *arguments: results.append(scored(*arguments)) or results[-1])
+    monkeypatch.setattr(search, "POSTINGS_PER_SHARD", postings.count() // 4 + 1, raising=False)
+    monkeypatch.setattr(search, "TERMS_PER_BLOCK", 8, raising=False)
+    hits = search.best_hits(index, b.frame(session, "query_id string, text string", asked.items()), 3)
+    best = {own: ranked(texts, words)[:3] for own, words in asked.items()}
+    assert_same_rows(hits, [(own, place, *hit) for own in asked for place, hit in enumerate(best[own], 1)])
+    assert results[0].count() <= len(asked) * 4 * (3 + 1)
+
+
 def test_one_text_is_answered_from_the_index_alone(spark, tmp_path):
     papers = [{"id": "1", "title": "Black holes", "abstract": "black"}, {"id": "2", "abstract": "Holes"}, {"id": "3"}]
     corpus, index = str(tmp_path / "corpus"), str(tmp_path / "index")
