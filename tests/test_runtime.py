@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeloom.runtime import ordering, scratch, skew, storage
-from citeloom.runtime.session import with_defaults
+from citeloom.runtime.session import BROADCAST_THRESHOLD, small_broadcasts, with_defaults
 from citeloom.sources.versioned import VersionedTables
 from tests.support import builders as b
 from tests.support.sessions import MOUNTED, assert_same_rows, with_mount_table, without_broadcasts
@@ -143,3 +143,19 @@ def test_tables_work_on_a_file_system_that_only_spark_knows(spark, tmp_path):
     tables = VersionedTables(session, f"{MOUNTED}/tables", schemas)
     assert tables.version == 11
     assert_same_rows(tables.rows("numbers"), [(0, 5), (1, 5)])
+
+
+def test_a_table_of_some_megabytes_is_not_among_the_small_broadcasts(spark, tmp_path):
+    session = spark.newSession()
+    session.range(300_000).selectExpr("xxhash64(id) AS key").write.parquet(str(tmp_path / "keys"))
+
+    def is_broadcast() -> bool:
+        keys = session.read.parquet(str(tmp_path / "keys"))
+        return "Broadcast" in keys.join(keys, "key")._jdf.queryExecution().executedPlan().toString()
+
+    for chosen in (None, "20m", "-1"):
+        if chosen:
+            session.conf.set(BROADCAST_THRESHOLD, chosen)
+        with small_broadcasts(session):
+            assert not is_broadcast()
+        assert session.conf.get(BROADCAST_THRESHOLD, None) == chosen and is_broadcast() == (chosen != "-1")
