@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.runtime.scratch import Tables, materialize, materialize_counting, materialize_measuring, tidy
+from citeloom.runtime.session import small_broadcasts
 from citeloom.runtime.skew import SlicedRows, slice_rows, spread_join
 from citeloom.sources.tables import empty_table
 
 STEPS_PER_WRITE = 6
 
+# A node holds back a change of its score that is less than this share of the tolerance.
+NEGLIGIBLE_SHARE = 0.01
+
 # How many edges a task merges at a time when it looks for components.
 EDGES_PER_MERGE = 1_000_000
 
@@ -37,43 +41,56 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """The PageRank `score` of each `node`, scaled to average 1.
 
     Nodes without edges of their own would hand their score to all nodes alike, which only scales
-    the solution. So that share is left out of the steps and restored at the end. Once no score
-    changes by more than `tolerance` in a step, every score is within about that relative error.
+    the solution. So that share is left out of the steps and restored at the end.
+
+    A score is what the node has `sent` along its edges plus what is still `unsent`. Only the latter
+    travels, so the parts of the graph that have settled cost no shuffle. Once no node has more than
+    `tolerance` unsent, every score is within about that relative error.
 
-    With few cycles, errors soon drain out of the graph. Where they keep circling instead, the
-    scores are scaled to the total that they are heading for, which removes the slowest error.
+    With few cycles, errors soon drain out of the graph. Where they keep circling through most of it,
+    the scores are scaled to the total that they are heading for, which removes the slowest error.
     """
     shares = edges.groupBy("src").agg(F.expr(f"{damping}D / count(*) AS share"))
-    own = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    scores, last_gain, circling = nodes.selectExpr("node AS src", "1D AS score"), 1.0, False
-    weighted = materialize(spread_join(edges, shares, "src").unionByName(own))
-    with slice_rows(weighted, "src").pinned() as links, Tables() as states:
-        while True:
-            scores, measured = materialize_measuring(
-                _pass_scores_on(links, scores),
-                # The last digits of a huge score vary with the order of summing, and are no change.
-                change="coalesce(max(abs(score - before) - 1e-11D * score), 0)",
-                gain="avg(score - before)",
-                mean="coalesce(avg(score), 1)",
-            )
-            states.keep_only(scores)
-            if measured["change"] <= tolerance:
-                return scores.selectExpr("src AS node", f"score / {measured['mean']}D AS score")
-            circling = circling or measured["gain"] > last_gain * damping**STEPS_PER_WRITE / 2
-            last_gain = measured["gain"]
-            if circling:
-                scores = scores.selectExpr("src", f"1 + (score - 1) / {1 - last_gain}D AS score")
-
-
-def _pass_scores_on(links: SlicedRows, scores: DataFrame) -> DataFrame:
-    """The `score` some steps later, and that one step `before` it."""
+    own = nodes.selectExpr("node AS src", "node AS dst", "0D AS share").distinct()
+    scores, last_gain, circling = own.selectExpr("src", "0D AS sent", "1D AS unsent"), 1.0, False
+    sends = f"abs(unsent) > {tolerance * NEGLIGIBLE_SHARE}D"
+    with small_broadcasts(nodes.sparkSession):
+        weighted = materialize(spread_join(edges, shares, "src").unionByName(own))
+        with slice_rows(weighted, "src").pinned() as links, Tables() as states:
+            while True:
+                scores, measured = materialize_measuring(
+                    _pass_scores_on(links, scores, sends),
+                    change="coalesce(max(abs(unsent)), 0)",
+                    gain="avg(unsent)",
+                    sending=f"avg(int({sends}))",
+                    mean="coalesce(avg(sent + unsent), 1)",
+                )
+                states.keep_only(scores)
+                if measured["change"] <= tolerance:
+                    return scores.selectExpr("src AS node", f"(sent + unsent) / {measured['mean']}D AS score")
+                circling = circling or measured["gain"] > last_gain * damping**STEPS_PER_WRITE / 2
+                last_gain = measured["gain"]
+                if circling and measured["sending"] > 0.5:
+                    scale = f"{1 / (1 - last_gain)}D"
+                    unsent = f"(unsent - {last_gain}D) * {scale} AS unsent"
+                    scores = scores.selectExpr("src", f"sent * {scale} AS sent", unsent)
+
+
+def _pass_scores_on(links: SlicedRows, scores: DataFrame, sends: str) -> DataFrame:
+    """The scores some steps later. Only the nodes that meet the SQL `sends`, and those that they reach, take part."""
+    moving = scores.where(sends)
     for _ in range(STEPS_PER_WRITE):
-        scores = (
-            links.join(scores)
+        moving = (
+            links.join(moving)
+            .where(f"{sends} OR src = dst")
             .groupBy(F.expr("dst AS src"))
-            .agg(F.expr("1 + sum(share * score) AS score"), F.expr("sum(IF(src = dst, score, 0)) AS before"))
+            .agg(
+                F.expr(f"sum(IF(src = dst, sent + IF({sends}, unsent, 0), 0)) AS sent"),
+                F.expr(f"sum(IF({sends}, share * unsent, unsent)) AS unsent"),
+            )
         )
-    return scores
+    together = moving.union(scores.where(f"NOT {sends}")).groupBy("src")
+    return together.agg(F.expr("sum(sent) AS sent"), F.expr("sum(unsent) AS unsent"))
 
 
 @tidy

@@ -9,7 +9,8 @@ from citeloom.operators import graphs
 from citeloom.operators.communities import citation_communities
 from tests.support import builders as b
 from tests.support.by_hand import distances, grouped
-from tests.support.sessions import assert_same_rows
+from tests.support.sessions import assert_same_rows, without_broadcasts
+from tests.test_increments import counting_work
 
 EDGES = "src string, dst string"
 
@@ -48,6 +49,20 @@ def test_pagerank_where_no_score_drains_away(spark):
     assert scores == pytest.approx({"hub": hub} | dict.fromkeys(spokes, (10 - hub) / 9), rel=2e-7)
 
 
+def test_pagerank_shuffles_nothing_along_the_edges_of_settled_nodes(spark):
+    session, chain = without_broadcasts(spark, adaptive=True), [f"c{n}" for n in range(11)]
+    session.conf.unset("spark.citeloom.rowsPerSlice")
+    citing, cited = [f"a{n}" for n in range(20)], [f"b{n}" for n in range(500)]
+    edges = b.frame(session, EDGES, [*((one, other) for one in citing for other in cited), *pairwise(chain)])
+    exact = dict.fromkeys(citing, 1) | dict.fromkeys(cited, 1 + 0.85 * len(citing) / len(cited))
+    exact |= {node: (1 - 0.85**nth) / 0.15 for nth, node in enumerate(chain, 1)}
+    with counting_work(session) as work:
+        scores = dict(graphs.pagerank(b.frame(session, "node string", [(node,) for node in exact]), edges).collect())
+    assert scores == pytest.approx({node: own * len(exact) / sum(exact.values()) for node, own in exact.items()}, 2e-7)
+    # Putting the edges in place takes two shuffles. The chain then needs twelve steps, and the rest only two.
+    assert work["shuffled"] < 2 * edges.count() + 20 * len(exact)
+
+
 def test_labels_travel_further_than_one_write(spark):
     chain = [str(n) for n in range(2 * graphs.STEPS_PER_WRITE + 2)]
     starts = b.frame(spark, "node string, label int", [("0", 0), ("alone", 0)])
