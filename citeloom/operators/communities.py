@@ -3,20 +3,50 @@
 This is the local moving and merging of the Louvain method (Blondel et al., 2008), with all nodes
 deciding at once. Modularity discounts a link by the sizes of both its ends, so a paper that
 everybody cites does not pull the corpus into one community, as it would in label propagation.
+
+The links of a large graph stay in place, in blocks. In a step each block is told the communities of
+the nodes that it has links from, and chooses for its own nodes. So no link is shuffled.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import count
+from math import ceil
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.graphs import name_groups
 from citeloom.runtime.scratch import Tables, materialize, materialize_measuring, tidy
-from citeloom.runtime.skew import SlicedRows, slice_rows, spread_join
+from citeloom.runtime.session import small_broadcasts
+from citeloom.runtime.skew import SlicedRows, is_small, spread_join
 
 # In each step after the first this share of the nodes waits, or two neighbours would swap places for ever.
 WAITING_SHARE = 0.2
 
+LINKS_PER_BLOCK = 1_500_000
+
+# The links to a node of a greater degree lie in the blocks of their other ends, so that no block gets them all.
+HUB_DEGREE = 1_000
+
+# Times a community's number, this favours the smaller one a little, so that no choice depends on the order of rows.
+_TIE_BREAK = -1e-25
+
+_TIES = "dst bigint, community bigint, volume bigint, degree bigint, weight bigint, own boolean, barred boolean"
+_CHOICES = "dst bigint, degree bigint, present bigint, best bigint, share double"
+
+
+class _Graph(NamedTuple):
+    """Links, and if they have a `block`, the `routes` from the `home` of each `src` to the blocks that hold it."""
+
+    links: DataFrame
+    routes: DataFrame | None = None
+    n_blocks: int = 1
+
 
 @tidy
 def find_communities(citations: DataFrame, tolerance: float = 0.005, merge: bool = True) -> DataFrame:
@@ -32,27 +62,37 @@ def find_communities(citations: DataFrame, tolerance: float = 0.005, merge: bool
     )
     total = measured["total"] or 1
     edges = ends.selectExpr("xxhash64(id) AS src", "xxhash64(other) AS dst", "1L AS weight")
-    with slice_rows(_links(edges, papers.select("src", "degree")), "src").pinned() as links:
-        state, gained = _move(links, papers.selectExpr("src", "degree AS volume", "src AS community"), total, tolerance)
+    with small_broadcasts(citations.sparkSession), _in_blocks(_links(edges, papers.select("src", "degree"))) as graph:
+        state, gained = _move(graph, papers.selectExpr("src", "degree AS volume", "src AS community"), total, tolerance)
         while merge and gained > tolerance:
-            state, gained = _merge(links, state, total, tolerance)
+            state, gained = _merge(graph, state, total, tolerance)
             if gained > tolerance:
-                state, _ = _move(links, state, total, tolerance)
+                state, _ = _move(graph, state, total, tolerance)
     return papers.join(state, "src").select("id", "community")
 
 
-def _tie_break(node: str) -> str:
-    """A tiny number that favours the smaller node, so that no choice depends on the order of rows."""
-    return f"{node} * -1e-25D"
-
-
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges with the `degree` of their `dst`, and for each node a weightless one by which it can stay."""
     own = nodes.selectExpr("src", "src AS dst", "0L AS weight")
     return materialize(spread_join(edges.union(own), nodes.toDF("dst", "degree"), "dst"))
 
 
-def _move(links: SlicedRows, state: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
+@contextmanager
+def _in_blocks(links: DataFrame) -> Iterator[_Graph]:
+    """Keep the links of a large graph in blocks, by their `dst`."""
+    if is_small(links):
+        yield _Graph(links)
+        return
+    n_blocks = max(ceil(links.count() / LINKS_PER_BLOCK), links.sparkSession.sparkContext.defaultParallelism)
+    marked = links.selectExpr("*", f"degree > {HUB_DEGREE} AS to_hub")
+    dealt = marked.selectExpr("*", f"pmod(IF(to_hub, src, dst), {n_blocks}) AS block")
+    with SlicedRows(dealt, ["block"]).pinned() as blocks:
+        needs = blocks.rows.select("src", "block", "to_hub").distinct()
+        with SlicedRows(needs.selectExpr("*", f"pmod(src, {n_blocks}) AS home"), ["home"]).pinned() as routes:
+            yield _Graph(blocks.rows, routes.rows, n_blocks)
+
+
+def _move(graph: _Graph, state: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
     """Step by step, let each node join the neighbouring community that gains most. Returns the gain in modularity too.
 
     `state` has each node as `src`, its `community`, and the `volume` of link ends that it brings.
@@ -61,7 +101,7 @@ def _move(links: SlicedRows, state: DataFrame, total: int, tolerance: float) ->
     modularities, before = [], state
     with Tables() as states:
         for step in count():
-            moved, measured = materialize_measuring(_step(links, state, total, step), modularity="sum(share)")
+            moved, measured = materialize_measuring(_step(graph, state, total, step), modularity="sum(share)")
             modularities.append(measured["modularity"] or 0)
             if step and (rise := modularities[-1] - modularities[-2]) <= tolerance:
                 return state if rise > 0 else before, max(modularities) - modularities[0]
@@ -69,35 +109,124 @@ def _move(links: SlicedRows, state: DataFrame, total: int, tolerance: float) ->
             states.keep_only(before, state)
 
 
-def _step(links: SlicedRows, state: DataFrame, total: int, step: int) -> DataFrame:
-    """The next state, with each node's `share` of the modularity of the given one.
+def _step(graph: _Graph, state: DataFrame, total: int, step: int) -> DataFrame:
+    """The next state, with each node's `share` of the modularity of the given one."""
+    sizes = state.groupBy("community").agg(F.expr("sum(volume) AS volume"), F.expr("count(*) = 1 AS lone"))
+    members = spread_join(state.select("src", "community"), sizes, "community")
+    if graph.routes is None:
+        met = graph.links.join(members, "src")
+        choices = _choices(met.selectExpr("*", "src = dst AS own", "lone AND src > dst AS barred"), total)
+    else:
+        of_hubs = _choices(_from_blocks(graph, members, "to_hub", lambda ties: ties, _TIES), total)
+        choices = _from_blocks(graph, members, "NOT to_hub", partial(_choices_in_block, total=total), _CHOICES)
+        choices = choices.unionByName(of_hubs)
+    waits = f"pmod(xxhash64(dst, '{step}'), 1000) < {WAITING_SHARE * 1000 if step else 0}"
+    moved = choices.selectExpr("dst", "degree", f"IF({waits}, present, coalesce(best, present))", "share")
+    return moved.toDF("src", "volume", "community", "share")
+
+
+def _choices(ties: DataFrame, total: int) -> DataFrame:
+    """The `present` and the `best` community of each `dst`, from parts of the `weight` that ties it to them.
 
     A node joins a lone one only if that is smaller (Lu et al., 2015), or the two might just swap places.
+    A greater one is `barred`, and if that would gain most there is no `best`.
     """
-    ties = links.join(state.select("src", "community")).groupBy("dst", "degree", "community")
-    ties = ties.agg(F.expr("sum(weight) AS weight"), F.expr("max(src = dst) AS own"))
-    sizes = state.groupBy("community").agg(
-        F.expr("sum(volume) AS volume"), F.expr("IF(count(*) = 1, min(src), NULL) AS lone")
+    ties = ties.groupBy("dst", "community", "volume", "degree", "barred")
+    ties = ties.agg(F.expr("sum(weight) AS weight"), F.expr("max(own) AS own"))
+    gain = f"weight - degree / {total} * (volume - IF(own, degree, 0)) + community * {_TIE_BREAK}D"
+    return ties.groupBy("dst", "degree").agg(
+        F.expr("max(IF(own, community, NULL)) AS present"),
+        F.expr(f"max_by(IF(barred, NULL, community), {gain}) AS best"),
+        F.expr(f"sum(IF(own, weight - degree / {total} * volume, 0)) / {total} AS share"),
+    )
+
+
+def _choices_in_block(ties: pa.Table, total: int) -> pa.Table:
+    """What `_choices` gives for whole ties that are sorted by `dst`."""
+    dst, community, volume, degree, weight, own, barred = (column.to_numpy() for column in ties.columns)
+    gain = weight - degree / total * (volume - own * degree) + community * _TIE_BREAK
+    _, starts, counts = np.unique(dst, return_index=True, return_counts=True)
+    greatest = np.flatnonzero(gain == np.maximum.reduceat(gain, starts).repeat(counts))
+    best = greatest[greatest.searchsorted(starts)]
+    return pa.table(
+        {
+            "dst": dst[own],
+            "degree": degree[own],
+            "present": community[own],
+            "best": pa.array(community[best], mask=barred[best]),
+            "share": (weight - degree / total * volume)[own] / total,
+        }
+    )
+
+
+def _from_blocks(
+    graph: _Graph, members: DataFrame, which: str, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What `work` makes, in each block, of the ties along the links that meet the SQL condition `which`."""
+    n_blocks = graph.n_blocks
+    homes = members.selectExpr("src", "community", "volume", "lone", f"pmod(src, {n_blocks}) AS home")
+    news = graph.routes.where(which).groupBy("home").cogroup(homes.groupBy("home"))
+    news = news.applyInArrow(_news_from_home, "block bigint, home bigint, n_bytes bigint, packed binary")
+    blocks = graph.links.where(which).groupBy("block").cogroup(news.groupBy("block"))
+    return blocks.applyInArrow(lambda links, told: work(_ties_in_block(links, told, n_blocks)), schema)
+
+
+def _news_from_home(routes: pa.Table, members: pa.Table) -> pa.Table:
+    """One row for each block, with the communities of the nodes that it needs. Their order tells which is whose."""
+    members = members.sort_by("src")
+    values = np.array([members[column].to_numpy() for column in ("community", "volume", "lone")], np.int64)
+    routes = routes.sort_by([("block", "ascending"), ("src", "ascending")])
+    blocks, starts = np.unique(routes["block"].to_numpy(), return_index=True)
+    needed = values[:, members["src"].to_numpy().searchsorted(routes["src"].to_numpy())]
+    parts = [part.tobytes() for part in np.split(needed, starts, axis=1)[1:]]
+    return pa.table(
+        {
+            "block": blocks,
+            "home": routes["home"].take(starts),
+            "n_bytes": pa.array(map(len, parts), pa.int64()),
+            "packed": pa.array((pa.compress(part, "zstd", asbytes=True) for part in parts), pa.binary()),
+        }
+    )
+
+
+def _ties_in_block(links: pa.Table, news: pa.Table, n_blocks: int) -> pa.Table:
+    """The `weight` of a block's links from each community to each `dst`, sorted by the latter."""
+    src, dst, degree, weight = (links[column].to_numpy() for column in ("src", "dst", "degree", "weight"))
+    news = news.sort_by("home").to_pylist()
+    parts = [np.frombuffer(pa.decompress(row["packed"], row["n_bytes"], "zstd"), np.int64) for row in news]
+    nodes, numbers = np.unique(src, return_inverse=True)
+    values = np.empty((3, len(nodes)), np.int64)
+    values[:, np.argsort(nodes % n_blocks, kind="stable")] = np.hstack([part.reshape(3, -1) for part in parts])
+
+    _, communities = np.unique(values[0], return_inverse=True)
+    _, deciders = np.unique(dst, return_inverse=True)
+    _, first, ties = np.unique(deciders << 32 | communities[numbers], return_index=True, return_inverse=True)
+    community, volume, lone = values[:, numbers[first]]
+    return pa.table(
+        {
+            "dst": dst[first],
+            "community": community,
+            "volume": volume,
+            "degree": degree[first],
+            "weight": np.bincount(ties, weight).astype(np.int64),
+            "own": np.bincount(ties, src == dst) > 0,
+            "barred": (lone > 0) & (src > dst)[first],
+        }
     )
-    gain = f"weight - degree / {total} * (volume - IF(own, degree, 0)) + {_tie_break('community')}"
-    waits = f"pmod(xxhash64(dst, '{step}'), 1000) < {WAITING_SHARE * 1000 if step else 0}"
-    choice = f"coalesce(max_by(IF({waits} OR lone > dst, NULL, community), {gain}), max(IF(own, community, NULL)))"
-    share = f"sum(IF(own, weight - degree / {total} * volume, 0)) / {total}"
-    moved = spread_join(ties, sizes, "community").groupBy("dst", "degree").agg(F.expr(choice), F.expr(share))
-    return moved.toDF("src", "volume", "community", "share")
 
 
-def _merge(links: SlicedRows, state: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
+def _merge(graph: _Graph, state: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
     """Let whole communities move, as the nodes of the graph of the links between them."""
+    outgoing = spread_join(graph.links.where("src <> dst"), state.select("src", "community"), "src")
     between = (
-        spread_join(links.join(state), state.selectExpr("src AS dst", "community AS other"), "dst")
+        spread_join(outgoing, state.selectExpr("src AS dst", "community AS other"), "dst")
         .where("community <> other")
         .groupBy("community", "other")
         .agg(F.expr("sum(weight)"))
         .toDF("src", "dst", "weight")
     )
     wholes = state.groupBy("community").agg(F.expr("community AS src"), F.expr("sum(volume) AS volume"))
-    moved, gained = _move(slice_rows(_links(between, wholes.drop("community")), "src"), wholes, total, tolerance)
+    moved, gained = _move(_Graph(_links(between, wholes.drop("community"))), wholes, total, tolerance)
     merged = spread_join(state, moved.selectExpr("src AS community", "community AS merged"), "community")
     return materialize(merged.selectExpr("src", "volume", "merged AS community")), gained
 

@@ -2,9 +2,12 @@
 
 import random
 
+from citeloom.operators import communities
 from citeloom.operators.communities import find_communities
 from tests.support import builders as b
 from tests.support.by_hand import grouped
+from tests.support.sessions import assert_same_rows, without_broadcasts
+from tests.test_increments import counting_work
 
 
 def test_planted_groups_are_found_whole_although_all_cite_one_paper(spark):
@@ -14,3 +17,17 @@ def test_planted_groups_are_found_whole_although_all_cite_one_paper(spark):
     found = find_communities(b.frame(spark, "inspire_references", pairs)).where("id <> 'hub'").collect()
     members = grouped((row.community, row.id) for row in found).values()
     assert sorted(map(sorted, members)) == sorted(map(sorted, groups))
+
+
+def test_the_steps_shuffle_no_links_of_a_large_graph_and_find_the_same_communities(spark, monkeypatch):
+    rng, groups = random.Random(7), [[f"{group}-{n}" for n in range(100)] for group in range(3)]
+    pairs = {(paper, cited) for papers in groups for paper in papers for cited in [*rng.sample(papers, 60), "hub"]}
+    pairs = sorted(pair for pair in pairs if pair[0] != pair[1])
+    session = without_broadcasts(spark, adaptive=True)
+    session.conf.unset("spark.citeloom.rowsPerSlice")
+    monkeypatch.setattr(communities, "HUB_DEGREE", 200, raising=False)
+    with counting_work(session) as work:
+        found = find_communities(b.frame(session, "inspire_references", pairs), merge=False).collect()
+    assert_same_rows(found, find_communities(b.frame(spark, "inspire_references", pairs), merge=False))
+    # Putting the links in place takes two shuffles of both their directions.
+    assert work["shuffled"] < 2.5 * 2 * len(pairs)
