@@ -226,7 +226,8 @@ def _merge(graph: _Graph, state: DataFrame, total: int, tolerance: float) -> tup
         .toDF("src", "dst", "weight")
     )
     wholes = state.groupBy("community").agg(F.expr("community AS src"), F.expr("sum(volume) AS volume"))
-    moved, gained = _move(_Graph(_links(between, wholes.drop("community"))), wholes, total, tolerance)
+    with _in_blocks(_links(between, wholes.drop("community"))) as coarser:
+        moved, gained = _move(coarser, wholes, total, tolerance)
     merged = spread_join(state, moved.selectExpr("src AS community", "community AS merged"), "community")
     return materialize(merged.selectExpr("src", "volume", "merged AS community")), gained
 

@@ -4,6 +4,7 @@ import random
 
 from citeloom.operators import communities
 from citeloom.operators.communities import find_communities
+from citeloom.runtime.scratch import materialize
 from tests.support import builders as b
 from tests.support.by_hand import grouped
 from tests.support.sessions import assert_same_rows, without_broadcasts
@@ -31,3 +32,18 @@ def test_the_steps_shuffle_no_links_of_a_large_graph_and_find_the_same_communiti
     assert_same_rows(found, find_communities(b.frame(spark, "inspire_references", pairs), merge=False))
     # Putting the links in place takes two shuffles of both their directions.
     assert work["shuffled"] < 2.5 * 2 * len(pairs)
+
+
+def test_whole_communities_move_without_a_shuffle_of_their_links_in_each_step(spark):
+    session, n_nodes, size = without_broadcasts(spark, adaptive=True), 400, 200
+    session.conf.unset("spark.citeloom.rowsPerSlice")
+    nodes, total = session.range(n_nodes), n_nodes * (size - 1)
+    pairs = nodes.selectExpr("id", f"explode(sequence(id % 2, {n_nodes - 1}, 2)) AS other").where("id <> other")
+    edges = pairs.selectExpr("xxhash64(id) AS src", "xxhash64(other) AS dst", "1L AS weight")
+    state = materialize(nodes.selectExpr("xxhash64(id) AS src", f"{size - 1}L AS volume", "xxhash64(id) AS community"))
+    with communities._in_blocks(communities._links(edges, state.drop("community"))) as graph:
+        with counting_work(session) as work:
+            merged, _ = communities._merge(graph, state, total, 0.005)
+    assert_same_rows(merged.groupBy("community").count().select("count"), [(size,), (size,)])
+    # Building the coarser graph and putting it in place takes five shuffles.
+    assert work["shuffled"] < 5.5 * total
